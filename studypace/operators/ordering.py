@@ -1,0 +1,42 @@
+"""Running totals and row numbers over groups that may be too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from studypace.frames import ColumnOrName, join_null_safe
+from studypace.sources.workspace import materialize
+
+
+def with_running_total(
+    rows: DataFrame, name: str, value: Column, groups: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Add the sum of ``value`` from the start of each group through the row. ``order`` must leave no ties.
+
+    A window would sort each group in one task. Here the rows are cut into evenly sized slices of the sort order, each
+    slice is summed on its own, and a group that continues from earlier slices is raised by what it gathered there. The
+    slices come from a sample, so they are written down once and every later step sees the same cut.
+    """
+    ranged = rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = materialize(ranged, "slices")
+    earlier_slices = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first group of a slice can have begun earlier, so there is at most one carry per slice.
+    carries = (
+        sliced.groupBy("_slice", *groups)
+        .agg(F.sum(value).alias("_subtotal"))
+        .select("_slice", *groups, F.sum("_subtotal").over(earlier_slices).alias("_carry"))
+        .where(F.col("_carry").isNotNull())
+    )
+    in_slice = Window.partitionBy("_slice", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = sliced.withColumn(name, F.sum(value).over(in_slice))
+    return (
+        join_null_safe(summed, F.broadcast(carries), ["_slice", *groups], "left")
+        .withColumn(name, F.coalesce(name, F.lit(0)) + F.coalesce("_carry", F.lit(0)))
+        .drop("_slice", "_carry")
+    )
+
+
+def with_row_number(rows: DataFrame, name: str, groups: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Number the rows of each group from 1 without gaps; without groups, those of the whole table."""
+    return with_running_total(rows, name, F.lit(1), groups, order)

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from studypace.frames import ColumnOrName, as_column
-from studypace.periods import FISCAL_START_MONTH
+from studypace.periods import FISCAL_START_MONTH, Period
 from studypace.vocabulary import WEEKDAY_NAMES
 
 SATURDAY_AND_SUNDAY = (6, 7)
@@ -42,6 +42,17 @@ def day_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def falls_in(moment: ColumnOrName, period: Period) -> Column:
+    """Whether a date or timestamp is on one of the period's days."""
+    return as_column(moment).cast("date").between(day_literal(period.first), day_literal(period.last))
+
+
+def epoch_micros(moment: ColumnOrName) -> Column:
+    """A zone-less timestamp as microseconds since 1970. A cast would shift it by the session's daylight saving."""
+    since_epoch = as_column(moment) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (since_epoch.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
 def iso_weekday(day: ColumnOrName) -> Column:
     """1 for Monday through 7 for Sunday."""
     return F.weekday(day) + 1

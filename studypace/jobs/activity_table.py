@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypace.frames import union_all
+from studypace.functions.dates import falls_in
 from studypace.operators.activity import ACTIVITY_COLUMNS, dated_activity, undated_entries
 from studypace.periods import Period
 from studypace.sources.storage import Table
@@ -17,7 +18,7 @@ def prepare_activity(log: DataFrame, period: Period, output: str) -> DataFrame:
     spark = log.sparkSession
     Table(spark, f"{output}/quarantine").write(undated_entries(log))
     typed = dated_activity(log, period).select(*ACTIVITY_COLUMNS)
-    return Table(spark, f"{output}/activity").write(typed, f"{period.first}_{period.last}")
+    return Table(spark, f"{output}/activity").write(typed, period.name)
 
 
 def read_activity(spark: SparkSession, output: str) -> DataFrame:
@@ -26,5 +27,5 @@ def read_activity(spark: SparkSession, output: str) -> DataFrame:
     loads, reloaded = [], F.lit(False)
     for part in reversed(table.parts()):
         loads.append(table.read(part).where(~reloaded))
-        reloaded = reloaded | F.col("date").between(*(F.lit(day).cast("date") for day in part.split("_")))
+        reloaded = reloaded | falls_in("date", Period.from_name(part))
     return union_all(*loads) if loads else table.read()

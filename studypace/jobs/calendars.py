@@ -15,7 +15,7 @@ from studypace.operators.schedules import HOURS_COLUMNS, learner_calendars, plan
 from studypace.operators.uploads import latest_files
 from studypace.periods import Period
 from studypace.sources.holiday_feed import read_holiday_responses
-from studypace.sources.storage import Table, csv_table
+from studypace.sources.storage import CsvTable, Table
 from studypace.sources.uploads import SCHEDULE_LAYOUT, good_lines, parse_lines, read_uploads, rejected_uploads
 from studypace.vocabulary import BYTE_ORDER_MARK, STUDY_HEADER, SUBJECTS
 
@@ -50,7 +50,7 @@ def write_calendar_csv(calendar: DataFrame, path: str, keys: Sequence[str] = (),
     for the calendar of one learner or a few.
     """
     ordered = (calendar.coalesce(1) if single_file else calendar).sortWithinPartitions(*keys, "date")
-    table = csv_table(calendar.sparkSession, path, calendar.schema)
+    table = CsvTable(calendar.sparkSession, path, calendar.schema)
     return table.write(ordered.withColumn("hours", plain_hours("hours")))
 
 

@@ -23,7 +23,7 @@ from studypace.operators.summaries import (
 )
 from studypace.operators.uploads import latest_files
 from studypace.periods import Period
-from studypace.sources.storage import Table, csv_table
+from studypace.sources.storage import CsvTable, Table
 from studypace.sources.uploads import STUDY_LAYOUT, good_lines, parse_lines, read_uploads, rejected_uploads
 from studypace.vocabulary import SUBJECT_COLUMNS, WEEKLY_LABELS
 
@@ -66,7 +66,7 @@ def export_labelled_summary(summary: DataFrame, path: str, labels: Mapping[str,
     sheet = sort_by_group_keys(numbered.drop("row_no")).withColumns(
         {**typed_hours, "achievement_rate": F.col("achievement_rate").cast("decimal(38,1)")}
     )
-    csv_table(summary.sparkSession, path).write(relabel_columns(sheet, labels))
+    CsvTable(summary.sparkSession, path).write(relabel_columns(sheet, labels))
     return numbered.select(*groups, "row_no", *MEASURES)
 
 

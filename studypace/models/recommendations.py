@@ -19,12 +19,15 @@ STEPS = (-1.0, -0.75, -0.5, -0.25, 0.0, 0.25, 0.5, 0.75, 1.0)
 def change_responses(ledger: DataFrame, days: DataFrame, year: Period, span: int = 28) -> DataFrame:
     """Mean daily hours, planned and studied, in the ``span`` days before and from each change, by kind of day.
 
-    The first day of the next year counts as a change whose outcome is still open. Days that no one person could have
-    studied or planned are left out.
+    The year's quarter days are measured too, change or not, to show how study drifts when the plan stands still. So is
+    the first day of the next year, whose outcome is still open. Days that no one person could have studied or planned
+    are left out.
     """
-    next_year = year.last + timedelta(days=1)
-    comparable = F.col("date").between(year.first + timedelta(span), next_year - timedelta(span))
-    change_day = F.when((F.col("date") == F.col(START)) & comparable, F.col("date")).when(F.col("date") == year.last, next_year)
+    day, next_year = F.col("date"), year.last + timedelta(days=1)
+    quarter_days = [year.first + timedelta(weeks=13 * quarter) for quarter in (1, 2, 3)]
+    has_both_spans = day.between(year.first + timedelta(span), next_year - timedelta(span))
+    is_measured = has_both_spans & ((day == F.col(START)) | day.isin(quarter_days))
+    change_day = F.when(is_measured, day).when(day == year.last, next_year)
     changes = ledger.select("learner_id", change_day.alias("change_day")).dropna()
     possible = F.col("planned").between(0, HOURS_PER_DAY) & F.col("actual").between(0, HOURS_PER_DAY)
     offset = F.datediff("date", "change_day")
@@ -44,7 +47,7 @@ def change_responses(ledger: DataFrame, days: DataFrame, year: Period, span: int
 
 
 def fit_response(responses: DataFrame) -> Column:
-    """Daily hours studied under ``planned_after``, learned from the changes of learners who were studying.
+    """Daily hours studied under ``planned_after``, learned from the changes of learners who kept studying.
 
     A raise and a cut are followed to different degrees, in proportion to how well the learner kept the old plan, and
     large raises less than small ones.
@@ -54,7 +57,8 @@ def fit_response(responses: DataFrame) -> Column:
     raised, cut = F.greatest(step, F.lit(0.0)) * adherence, F.least(step, F.lit(0.0)) * adherence
     seniority = F.coalesce("grade", F.lit(9.5)) - 9.5
     features = [F.col("actual_before"), raised, cut, raised * step, raised * seniority]
-    return fit_hours(responses.where(F.col("actual_after").isNotNull() & (F.col("actual_before") > 0)), F.col("actual_after"), features)
+    kept_studying = responses.where((F.col("actual_before") > 0) & (F.col("actual_after") > 0))
+    return fit_hours(kept_studying, F.col("actual_after"), features, passes=6)
 
 
 def recommend_schedule(

@@ -26,10 +26,11 @@ def weekday_shares(activity: DataFrame, min_days: int = 14) -> DataFrame:
 def study_rhythm_clusters(activity: DataFrame, clusters: int = 4, restarts: int = 3) -> DataFrame:
     """Each learner's weekday ``shares``, their k-means ``cluster``, and their ``distance`` from its mean.
 
-    K-means can settle in a poor split, so the best of several seeded starts is kept.
+    K-means can settle in a poor split, so the best of several seeded starts is kept. It needs two different
+    points; without them everyone is in cluster 0.
     """
     shares = materialize(weekday_shares(activity), "weekday-shares")
-    if shares.isEmpty():
+    if shares.agg(F.min("shares").eqNullSafe(F.max("shares"))).first()[0]:
         return shares.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     shares = shares.withColumn("features", array_to_vector("shares"))
     kmeans = KMeans(predictionCol="cluster", k=clusters, maxIter=50, tol=1e-4)

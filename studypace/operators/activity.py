@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studypace.frames import union_all, with_computed
-from studypace.functions.dates import day_literal, parse_log_date, week_label
+from studypace.functions.dates import falls_in, parse_log_date, week_label
 from studypace.periods import Period
 
 ENTRY_VALUES = ("learner_id", "date_text", "category", "actual", "target")
@@ -23,7 +23,7 @@ def with_week(rows: DataFrame) -> DataFrame:
 
 def filter_date_range(rows: DataFrame, period: Period, column: str = "date") -> DataFrame:
     """Keep the rows whose date or timestamp falls on a day of the period."""
-    return rows.where(F.col(column).cast("date").between(day_literal(period.first), day_literal(period.last)))
+    return rows.where(falls_in(column, period))
 
 
 def dated_activity(log: DataFrame, period: Period | None = None) -> DataFrame:

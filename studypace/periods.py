@@ -33,10 +33,22 @@ class Period:
         """The fiscal year that holds ``day``."""
         return cls.fiscal_year(day.year if day.month >= start_month else day.year - 1, start_month)
 
+    @classmethod
+    def from_name(cls, name: str) -> Period:
+        return cls(*map(date.fromisoformat, name.split("_")))
+
+    @property
+    def name(self) -> str:
+        """Text that can name a folder, like ``2024-04-01_2024-04-07``."""
+        return f"{self.first}_{self.last}"
+
     @property
     def days(self) -> int:
         return max((self.last - self.first).days + 1, 0)
 
+    def overlaps(self, other: Period) -> bool:
+        return max(self.first, other.first) <= min(self.last, other.last)
+
 
 def _parse_day(text: str) -> date:
     fields = _SLASHED_DAY.fullmatch(text)

@@ -82,10 +82,11 @@ def weekday_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def fiscal_year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fiscal years in which each learner logged, with their first and last day."""
-    years = inputs.activity(spark, data_dir).select("learner_id", dates.fiscal_year_of("date").alias("fiscal_year"))
+    """The fiscal year in which each learner joined, with its first and last day."""
+    learners = load_table(spark, data_dir, "learners")
+    years = learners.select("learner_id", dates.fiscal_year_of("joined_on").alias("fiscal_year"))
     first, last = dates.fiscal_year_bounds("fiscal_year")
-    return years.distinct().withColumns({"first_day": first, "last_day": last})
+    return years.withColumns({"first_day": first, "last_day": last})
 
 
 @query

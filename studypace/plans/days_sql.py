@@ -44,9 +44,9 @@ ISO_WEEKDAY = f"SELECT entry_id, date, isodow(date)::INT AS weekday FROM {ACTIVI
 WEEKDAY_NAME = f"SELECT entry_id, date, dayname(date) AS weekday_name FROM {ACTIVITY}"
 
 FISCAL_YEAR_BOUNDS = f"""
-    SELECT DISTINCT learner_id, {FISCAL_YEAR} AS fiscal_year, make_date(fiscal_year, 4, 1) AS first_day,
+    SELECT learner_id, {FISCAL_YEAR} AS fiscal_year, make_date(fiscal_year, 4, 1) AS first_day,
            make_date(fiscal_year + 1, 3, 31) AS last_day
-    FROM {ACTIVITY}"""
+    FROM (SELECT learner_id, joined_on AS date FROM learners)"""
 
 FLAG_WEEKEND = f"SELECT entry_id, date, isodow(date) > 5 AS is_weekend FROM {ACTIVITY}"
 

@@ -14,6 +14,7 @@ SETTINGS = {
 
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
     "spark.ui.showConsoleProgress": "false",
     # Lets a table of a few megabytes be read by all cores.
     "spark.sql.files.openCostInBytes": "256k",

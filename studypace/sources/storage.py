@@ -6,10 +6,10 @@ the earlier table readable, and a job may read a table while it writes the next
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,19 +38,11 @@ class _Write(NamedTuple):
 class Table:
     """A table made of named parts, such as fiscal years or micro-batches. Writing a part again replaces it."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-        schema: StructType | str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self._spark = spark
         self._root = Folder(spark, path)
-        self._format = file_format
-        self._options = dict(options or {})
         self._schema = schema
+        self._known_finished: set[str] = set()
 
     def write(self, rows: DataFrame, part: str = "all") -> DataFrame:
         """Publish ``rows`` as ``part`` and return them as stored."""
@@ -58,8 +50,7 @@ class Table:
         if not _WRITE_NAME.fullmatch(name):
             raise ValueError(f"A part is named with letters, digits, dots and dashes, not {part!r}")
         folder = f"{self._root.path}/{name}"
-        writer = rows.write.format(self._format).options(**self._options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+        self._save(rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"), folder)
         self._schema = self._schema or rows.schema
         return self._load([folder])
 
@@ -85,19 +76,31 @@ class Table:
         return max((write.number for write in self._writes()), default=0) + 1
 
     def _writes(self) -> list[_Write]:
-        names = filter(None, map(_WRITE_NAME.fullmatch, self._root.names()))
-        return sorted(
-            _Write(int(name[1]), name[2], f"{self._root.path}/{name[0]}", self._root.contains(f"{name[0]}/_SUCCESS"))
-            for name in names
-        )
+        writes = []
+        for match in filter(None, map(_WRITE_NAME.fullmatch, self._root.names())):
+            name, number, part = match.group(0, 1, 2)
+            if name not in self._known_finished and self._root.contains(f"{name}/_SUCCESS"):
+                self._known_finished.add(name)
+            writes.append(_Write(int(number), part, f"{self._root.path}/{name}", name in self._known_finished))
+        return sorted(writes)
+
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.parquet(folder)
 
     def _load(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.load(folders, format=self._format, schema=self._schema, **self._options)
+        return self._spark.read.load(folders, "parquet", self._schema)
 
 
-def csv_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> Table:
+class CsvTable(Table):
     """A table kept as UTF-8 CSV files, each with a header."""
-    return Table(spark, path, "csv", {**CSV_OPTIONS, "multiLine": "true"}, schema)
+
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.options(**CSV_OPTIONS).csv(folder)
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        # The reader turns an empty field into the null marker. With the default marker, "" would be null as well.
+        reader = self._spark.read.options(**CSV_OPTIONS)
+        return reader.csv(folders, self._schema, multiLine=True, nullValue="\N{NULL}")
 
 
 class KeyedTable:

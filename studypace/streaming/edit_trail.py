@@ -3,34 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studypace.functions.dates import epoch_micros
 from studypace.functions.measures import HOURS_TYPE
 from studypace.operators.activity import is_known_edit
 from studypace.sources.storage import Table
 from studypace.sources.tables import SCHEMAS
-from studypace.streaming.runtime import StreamingJob, first_deliveries
+from studypace.streaming.deduplication import thin_out_copies
+from studypace.streaming.runtime import StreamingJob
 
 
 class EditTrail(StreamingJob):
     """Records each edit once, beside the entry it corrects if that came within 14 days before or an hour after.
 
     A match is recorded at once. An unmatched edit is recorded when both streams have moved past its last chance, or by
-    :meth:`close`. The join keeps only the entries that an edit can still match.
+    :meth:`close`. The join keeps only the entries that an edit can still match. Spark discards a row that is
+    delivered more than ``max_disorder`` behind the slower stream, and counts it in the query's progress.
     """
 
     _CLOSING = "closing"
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str):
+    def __init__(self, spark: SparkSession, inbox: str, output: str, max_disorder: str = "1 day"):
         super().__init__(spark, inbox, output)
+        self._max_disorder = max_disorder
         self._trail = Table(spark, f"{output}/edit_trail")
 
     def stream(self) -> DataFrame:
-        edits = first_deliveries(_edit_values(self.deliveries("log_edits")), "edit_id", "edited_at", "edit_time")
+        edits = self._first_deliveries(_edit_values(self.deliveries("log_edits")), "edit_id", "edited_at", "edit_time")
         logged = self.deliveries("study_log").select(
             F.col("entry_id").alias("logged_id"), F.col("actual").alias("old_actual"), "received_at"
         )
-        entries = first_deliveries(logged, "logged_id", "received_at", "entry_time")
-        in_time = F.expr("entry_time >= edit_time - interval 336 hours AND entry_time <= edit_time + interval 1 hour")
-        return edits.join(entries, (F.col("entry_id") == F.col("logged_id")) & in_time, "left")
+        entries = self._first_deliveries(logged, "logged_id", "received_at", "entry_time")
+        in_time = F.expr("received_at >= edited_at - interval 14 days AND received_at <= edited_at + interval 1 hour")
+        # Slightly wider bounds on the watermarked times tell Spark when it may forget a row.
+        in_reach = F.expr("entry_time > edit_time - interval 15 days AND entry_time < edit_time + interval 2 hours")
+        return edits.join(entries, (F.col("entry_id") == F.col("logged_id")) & in_time & in_reach, "left")
 
     def handle(self, rows: DataFrame, batch: str) -> None:
         closings = [part for part in self._trail.parts() if part.startswith(self._CLOSING)]
@@ -48,6 +54,11 @@ class EditTrail(StreamingJob):
     def read(self) -> DataFrame:
         return self._trail.read()
 
+    def _first_deliveries(self, stream: DataFrame, key: str, moment: str, event_time: str) -> DataFrame:
+        """Each row once, with a watermarked ``event_time``. Copies share their timestamp, so old keys are forgotten."""
+        timed = thin_out_copies(stream, key).withColumn(event_time, F.timestamp_micros(epoch_micros(moment)))
+        return timed.withWatermark(event_time, self._max_disorder).dropDuplicates([key, event_time])
+
 
 def _edit_values(edits: DataFrame) -> DataFrame:
     new_actual = F.when(F.col("edit_kind") == "upsert", F.col("actual")).alias("new_actual")

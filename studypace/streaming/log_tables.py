@@ -1,19 +1,17 @@
-"""Tables fed by log deliveries that may come in any order.
-
-A copy of an entry can come any time later and no entry is ever too late, so these streams have no watermark and
-remember every ``entry_id`` in the state store.
-"""
+"""Tables fed by log deliveries that may come in any order; no entry is ever too late for them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypace.operators.activity import ACTIVITY_COLUMNS, dated_activity, undated_entries
 from studypace.operators.summaries import WEEKLY_GROUP, summarise
+from studypace.periods import Period
 from studypace.sources.storage import KeyedTable, Table
+from studypace.streaming.deduplication import EntryStream, thin_out_copies
 from studypace.streaming.runtime import StreamingJob
 
 
-class LogIngest(StreamingJob):
+class LogIngest(EntryStream):
     """Appends each entry exactly once: to ``activity``, or to ``quarantine`` if it has no readable date."""
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
@@ -21,19 +19,20 @@ class LogIngest(StreamingJob):
         self._activity = Table(spark, f"{output}/activity")
         self.quarantine = Table(spark, f"{output}/quarantine")
 
-    def stream(self) -> DataFrame:
-        return self.deliveries("study_log").dropDuplicates(["entry_id"])
-
-    def handle(self, rows: DataFrame, batch: str) -> None:
-        self.quarantine.write(undated_entries(rows), batch)
-        self._activity.write(dated_activity(rows).select(*ACTIVITY_COLUMNS, "received_at"), batch)
+    def handle_entries(self, entries: DataFrame, received: Period, batch: str) -> None:
+        self.quarantine.write(undated_entries(entries), batch)
+        self._activity.write(dated_activity(entries).select(*ACTIVITY_COLUMNS, "received_at"), batch)
 
     def read(self) -> DataFrame:
         return self._activity.read()
 
 
 class LiveWeeklyDetail(StreamingJob):
-    """Keeps hours against target per learner, week and category current; a batch writes only the groups it changed."""
+    """Keeps hours against target per learner, week and category current; a batch writes only the groups it changed.
+
+    Any week can change again, so there is no watermark: the sums and the entry ids stay in Spark's state store, on
+    disk. In return a batch costs only its own size, without a look at the stored table.
+    """
 
     output_mode = "update"
 
@@ -42,7 +41,8 @@ class LiveWeeklyDetail(StreamingJob):
         self._detail = KeyedTable(spark, f"{output}/weekly_detail", WEEKLY_GROUP)
 
     def stream(self) -> DataFrame:
-        entries = dated_activity(self.deliveries("study_log")).dropDuplicates(["entry_id"])
+        rows = dated_activity(self.deliveries("study_log")).select("entry_id", *WEEKLY_GROUP, "actual", "target")
+        entries = thin_out_copies(rows, "entry_id").dropDuplicates(["entry_id"])
         return summarise(entries, WEEKLY_GROUP, F.count("*").alias("entries"))
 
     def handle(self, rows: DataFrame, batch: str) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypace.frames import cached, union_all
-from studypace.functions.dates import day_literal, week_start
+from studypace.functions.dates import day_literal, epoch_micros, week_start
 from studypace.functions.measures import achievement_rate, total
 from studypace.operators.activity import dated_activity, with_week
 from studypace.operators.ordering import with_running_total
@@ -14,12 +14,13 @@ from studypace.operators.summaries import sum_actual_target
 from studypace.periods import Period
 from studypace.sources.storage import KeyedTable, Table
 from studypace.sources.workspace import materialize
-from studypace.streaming.runtime import StreamingJob, epoch_micros, first_deliveries
+from studypace.streaming.deduplication import EntryStream
+from studypace.streaming.runtime import StreamingJob
 
 _SUM_TYPE = "decimal(38,4)"
 
 
-class WeekClose(StreamingJob):
+class WeekClose(EntryStream):
     """Issues one final statement per learner and Monday-to-Sunday week once the days of grace have passed.
 
     The clock is the latest ``received_at``. Entries that miss the deadline go to ``late_entries``. A week closes by the
@@ -35,19 +36,17 @@ class WeekClose(StreamingJob):
         self._statements = Table(spark, f"{output}/statements")
         self.late_entries = Table(spark, f"{output}/late_entries")
 
-    def stream(self) -> DataFrame:
-        return first_deliveries(self.deliveries("study_log"), "entry_id", "received_at").drop("event_time")
-
-    def handle(self, rows: DataFrame, batch: str) -> None:
-        last_batch, clock = self._position()
+    def handle_entries(self, entries: DataFrame, received: Period, batch: str) -> None:
+        last_batch, earlier_clock = self._position()
         if batch == last_batch:
             return
+        clock = max(earlier_clock, received.last)
         deadline = F.date_add("week_start", 7 + self._grace_days)
-        seen_on = F.greatest(F.to_date("received_at"), day_literal(clock))
-        clock = rows.agg(F.max(seen_on)).first()[0] or clock
-        entries = dated_activity(rows).withColumn("week_start", week_start("date"))
-        self.late_entries.write(entries.where(seen_on >= deadline), batch)
-        amounts = entries.where(seen_on < deadline).withColumns({"entries": F.lit(1), "is_new": F.lit(True)})
+        # An entry that is delivered out of order, after its week was closed, is late whatever its timestamp says.
+        is_late = F.greatest(F.to_date("received_at"), day_literal(earlier_clock)) >= deadline
+        dated = dated_activity(entries).withColumn("week_start", week_start("date"))
+        self.late_entries.write(dated.where(is_late), batch)
+        amounts = dated.where(~is_late).withColumns({"entries": F.lit(1), "is_new": F.lit(True)})
         if last_batch is not None:
             amounts = union_all(amounts, self._open_weeks.read())
         counts = total("entries").alias("entries"), F.bool_or("is_new").alias("is_new")
@@ -71,7 +70,7 @@ class WeekClose(StreamingJob):
         return batch, date.fromisoformat(clock)
 
 
-class PlanReached(StreamingJob):
+class PlanReached(EntryStream):
     """Sends one notice per learner and week, at the entry with which their hours first reach the week's plan.
 
     ``calendar`` is the plan calendar of ``year``. Each week's total so far is kept in a table, and the running total
@@ -88,17 +87,14 @@ class PlanReached(StreamingJob):
         self._totals = KeyedTable(spark, f"{output}/week_totals", self._WEEK)
         self._notices = Table(spark, f"{output}/notices")
 
-    def stream(self) -> DataFrame:
-        return first_deliveries(dated_activity(self.deliveries("study_log"), self._year), "entry_id", "received_at")
-
-    def handle(self, rows: DataFrame, batch: str) -> None:
+    def handle_entries(self, entries: DataFrame, received: Period, batch: str) -> None:
         if batch == self._totals.last_batch():
             return
-        week = list(self._WEEK)
-        entries = rows.select(*week, "received_at", "entry_id", "actual")
-        running = with_running_total(entries, "gained", F.col("actual"), week, ["received_at", "entry_id"])
+        week, arrival = list(self._WEEK), ["received_at", "entry_id"]
+        studied = dated_activity(entries, self._year).select(*week, *arrival, "actual")
+        running = with_running_total(studied, "gained", F.col("actual"), week, arrival)
         so_far = (F.col("carried") + F.col("gained")).cast(_SUM_TYPE)
-        reaching = F.when(so_far >= F.col("planned"), F.struct("received_at", "entry_id", so_far.alias("actual")))
+        reaching = F.when(so_far >= F.col("planned"), F.struct(*arrival, so_far.alias("actual")))
         progress = (
             running.join(self._unreached_weeks(), week)
             .groupBy(*week, "planned", "carried")

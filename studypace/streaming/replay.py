@@ -1,6 +1,6 @@
 """Feeding stored history to an incremental job in the order in which it arrived, to backfill or rebuild its tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,21 +30,22 @@ def arrival_batches(spark: SparkSession, data_dir: str, names: Sequence[str], co
     return batches
 
 
-def deliver(rows: DataFrame, inbox: str, name: str, delivery: str) -> None:
-    """Put rows into the inbox of the table ``name`` in one step, so that a running stream sees all or none of them."""
-    staged = f"_staged/{name}-{delivery}"
-    rows.write.parquet(f"{inbox}/{staged}")
-    Folder(rows.sparkSession, f"{inbox}/{name}").create()
-    Folder(rows.sparkSession, inbox).move(staged, f"{inbox}/{name}/{delivery}")
+def deliver(job: StreamingJob, tables: Mapping[str, DataFrame], delivery: str) -> None:
+    """Put rows into the job's inbox. They are written aside first, so a running stream sees all of a table's or none."""
+    for name, rows in tables.items():
+        rows.write.parquet(f"{job.inbox}/_staged/{delivery}/{name}")
+        Folder(job.spark, f"{job.inbox}/{name}").create()
+    staged = Folder(job.spark, f"{job.inbox}/_staged/{delivery}")
+    for name in tables:
+        staged.move(name, f"{job.inbox}/{name}/{delivery}")
 
 
-def replay(job: StreamingJob, batches: Sequence[dict[str, DataFrame]]) -> None:
+def replay(job: StreamingJob, batches: Sequence[Mapping[str, DataFrame]]) -> None:
     """Run the job while the batches are delivered to it one by one, and stop it when it has read them all."""
     query = None
     try:
         for number, batch in enumerate(batches):
-            for name, rows in batch.items():
-                deliver(rows, job.inbox, name, f"replay{number}")
+            deliver(job, batch, f"replay{number}")
             query = query or job.start()
             query.processAllAvailable()
     finally:

@@ -1,23 +1,18 @@
-"""What every streaming job shares: its inbox, its event time and its exactly-once batch handler.
+"""What every streaming job shares: its inbox, its checkpoint and a batch handler that can be repeated.
 
-An inbox is a folder with one subfolder per table. A delivery is a Parquet file or folder moved into it whole. A job keeps
-its checkpoint and its tables under its ``output`` folder, and resumes when it is started on the same folders again.
+An inbox is a folder with one subfolder per table. A delivery is a Parquet file or folder moved into it whole. A job
+keeps its checkpoint and its tables under ``output``, and resumes when it is started on the same folders again.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from studypace.frames import cached
 from studypace.sources.tables import SCHEMAS
 
-# How far an ordered feed may fall behind its own latest timestamp before Spark discards its rows as late.
-MAX_DISORDER = "1 hour"
-
 # Applied unless the session says otherwise: state lives off the heap, and sessions are merged before the shuffle.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,24 +20,11 @@ STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-
-def epoch_micros(moment: str) -> Column:
-    """A zone-less timestamp as microseconds since 1970, whatever the session's time zone."""
-    since_epoch = F.col(moment) - F.lit("1970-01-01").cast("timestamp_ntz")
-    return (since_epoch.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("bigint")
-
-
-def with_event_time(stream: DataFrame, moment: str, name: str) -> DataFrame:
-    """Add a watermarked instant for a zone-less timestamp. A plain cast would shift it around daylight saving."""
-    return stream.withColumn(name, F.timestamp_micros(epoch_micros(moment))).withWatermark(name, MAX_DISORDER)
-
-
-def first_deliveries(stream: DataFrame, key: str, moment: str, name: str = "event_time") -> DataFrame:
-    """Each row of a feed ordered by ``moment`` once. Copies share their timestamp, so only recent keys are kept."""
-    return with_event_time(stream, moment, name).dropDuplicates([key, name])
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 class StreamingJob(ABC):
@@ -73,28 +55,33 @@ class StreamingJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume. ``trigger`` is as for ``DataStreamWriter.trigger``, such as ``availableNow=True``."""
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
-        with _defaults(self.spark, STREAM_DEFAULTS):
-            return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.output}/checkpoint")
+        if trigger:
+            writer = writer.trigger(**trigger)
+        unset = {key: value for key, value in STREAM_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
+        with _settings(self.spark, unset):
+            return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
     def deliveries(self, name: str) -> DataFrame:
         """The inbox of the table ``name`` as a stream."""
         return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.inbox}/{name}", recursiveFileLookup=True)
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            # Counting reads every partition, which the stateful operators upstream need in order to commit.
-            if rows.count() or batch_id == 0:
-                self.handle(rows, f"batch{batch_id}")
+        # A stream plans without adaptive execution, but a handler's joins are batch work and need its skew handling.
+        with _settings(rows.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
+            self.handle(rows, f"batch{batch_id}")
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Set what the session leaves unset, just long enough for a starting query to take its copy."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of the block. A query started within it keeps its own copy."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,21 +1,20 @@
-"""A live view of what each school sends, from a log that is delivered in ``received_at`` order."""
-
-from datetime import timedelta
+"""A live view of what each school sends."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studypace.functions.dates import day_literal
 from studypace.functions.measures import total
 from studypace.operators.schools import with_learner_columns
 from studypace.operators.summaries import sum_actual_target
+from studypace.periods import Period
 from studypace.sources.storage import KeyedTable, Table
-from studypace.streaming.runtime import StreamingJob, first_deliveries
+from studypace.streaming.deduplication import EntryStream
 
-PERIOD_HOURS = 24
-STEP_HOURS = 6
+_STEP = "6 hours"
 
 
-class SchoolActivity(StreamingJob):
+class SchoolActivity(EntryStream):
     """Keeps entries, distinct learners and hours per school for 24-hour periods that start every six hours.
 
     A stream cannot count distinct learners exactly without gathering a school's learners in one state row. So each
@@ -29,20 +28,18 @@ class SchoolActivity(StreamingJob):
         self._periods = KeyedTable(spark, f"{output}/school_periods", ["school_id", "period_start"])
 
     def stream(self) -> DataFrame:
-        return first_deliveries(self.deliveries("study_log").drop("date_text", "category"), "entry_id", "received_at")
-
-    def handle(self, rows: DataFrame, batch: str) -> None:
-        slot = F.window("received_at", f"{STEP_HOURS} hours").start.alias("slot")
-        sums = sum_actual_target(rows, ["learner_id", slot], F.count("*").alias("entries"))
-        new_slots = self._slots.write(with_learner_columns(sums, self._learners, "school_id"), batch)
-        bounds = new_slots.agg(F.min("slot").cast("string"), F.max("slot").cast("string")).first()
-        first, last = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
-        reach = F.lit(timedelta(hours=PERIOD_HOURS - STEP_HOURS))
+        return super().stream().drop("date_text", "category")
+
+    def handle_entries(self, entries: DataFrame, received: Period, batch: str) -> None:
+        slot = F.window("received_at", _STEP).start.alias("slot")
+        sums = sum_actual_target(entries, ["learner_id", slot], F.count("*").alias("entries"))
+        self._slots.write(with_learner_columns(sums, self._learners, "school_id"), batch)
+        eve, last = F.date_sub(day_literal(received.first), 1), day_literal(received.last)
         touched = (
             self._slots.read()
-            .where(F.col("slot").between(first - reach, last + reach))
-            .withColumn("period_start", F.window("slot", f"{PERIOD_HOURS} hours", f"{STEP_HOURS} hours").start)
-            .where(F.col("period_start").between(first - reach, last))
+            .where(F.col("slot").cast("date").between(eve, F.date_add(last, 1)))
+            .withColumn("period_start", F.window("slot", "24 hours", _STEP).start)
+            .where(F.col("period_start").cast("date").between(eve, last))
         )
         counts = total("entries").alias("entries"), F.count_distinct("learner_id").alias("active_learners")
         self._periods.merge(sum_actual_target(touched, ["school_id", "period_start"], *counts), batch)

@@ -1,14 +1,22 @@
 """Building small inputs and comparing results."""
 
-import importlib
+import importlib.util
+import itertools
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from unittest import mock
 
 import duckdb
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from studypace.sources.storage import Table
 from studypace.sources.tables import SCHEMAS, table_path
 
 
@@ -40,8 +48,17 @@ def response(fetch_id, year, body, status=200):
     return fetch_id, year, status, moment("2024-01-01 09:00"), body
 
 
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
 def table(spark: SparkSession, name: str, *rows: tuple) -> DataFrame:
-    return spark.createDataFrame(list(rows), SCHEMAS[name])
+    return frame_of(spark, SCHEMAS[name], rows)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -94,3 +111,17 @@ def _is_close(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-10, abs_tol=1e-10)
     return found == wanted
+
+
+@contextmanager
+def stopped_at_write(number: int) -> Iterator[None]:
+    """Expect the block to be stopped just before its ``number``-th table write, counted from 1."""
+    real_write, calls = Table.write, itertools.count(1)
+
+    def write(*arguments, **options):
+        if next(calls) >= number:
+            raise InterruptedError("stopped by the test")
+        return real_write(*arguments, **options)
+
+    with mock.patch.object(Table, "write", write), pytest.raises(Exception, match="stopped by the test"):
+        yield

@@ -5,9 +5,17 @@ import pytest
 from studypace.plans.catalog import named_queries
 from tests.support import assert_matches_sql, statement_of
 
-STATED = {name: query for name, query in named_queries().items() if statement_of(query)}
+QUERIES = named_queries()
+STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_matches_its_sql_on_delivered_tables(spark, small_dir, name):
-    assert_matches_sql(STATED[name](spark, small_dir), small_dir, statement_of(STATED[name]))
+def test_matches_its_sql(spark, request, name, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement_of(QUERIES[name]))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_estimates_from_empty_tables_are_empty(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []

@@ -14,9 +14,14 @@ HOURS_PER_DAY = 24
 _LARGEST_EXACT_RATE = 1e16
 
 
+def or_zero(hours: ColumnOrName) -> Column:
+    """Blank hours as 0."""
+    return F.coalesce(hours, F.lit(0))
+
+
 def total(hours: ColumnOrName) -> Column:
     """Aggregate: the sum, in which blanks add 0 even if the group holds nothing else."""
-    return F.coalesce(F.sum(hours), F.lit(0))
+    return or_zero(F.sum(hours))
 
 
 def achievement_rate(
@@ -59,4 +64,5 @@ def is_impossible_day(hours: ColumnOrName) -> Column:
 def plausible_hours(hours: ColumnOrName) -> Column:
     """Hours as a double for models to learn from: more than a day holds is read as minutes, and less than none as 0."""
     hours = as_column(hours).cast("double")
-    return F.when(hours < 0, 0.0).when(hours > HOURS_PER_DAY, F.least(hours / 60, F.lit(HOURS_PER_DAY))).otherwise(hours)
+    from_minutes = F.least(hours / 60, F.lit(HOURS_PER_DAY))
+    return F.when(hours < 0, 0.0).when(hours > HOURS_PER_DAY, from_minutes).otherwise(hours)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from studypace.frames import union_all
 from studypace.functions.dates import falls_in
 from studypace.operators.activity import ACTIVITY_COLUMNS, dated_activity, undated_entries
-from studypace.periods import Period
-from studypace.sources.storage import Table
+from studypace.periods import ALL_DAYS, Period
+from studypace.sources.storage import DatedTable, Table
 
 
 def prepare_activity(log: DataFrame, period: Period, output: str) -> DataFrame:
@@ -18,14 +18,14 @@ def prepare_activity(log: DataFrame, period: Period, output: str) -> DataFrame:
     spark = log.sparkSession
     Table(spark, f"{output}/quarantine").write(undated_entries(log))
     typed = dated_activity(log, period).select(*ACTIVITY_COLUMNS)
-    return Table(spark, f"{output}/activity").write(typed, period.name)
+    return DatedTable(spark, f"{output}/activity").write_days(typed, period)
 
 
-def read_activity(spark: SparkSession, output: str) -> DataFrame:
-    """All loaded ranges. Where they overlap, a day's rows come from the latest load that covered it."""
-    table = Table(spark, f"{output}/activity")
-    loads, reloaded = [], F.lit(False)
-    for part in reversed(table.parts()):
-        loads.append(table.read(part).where(~reloaded))
-        reloaded = reloaded | falls_in("date", Period.from_name(part))
-    return union_all(*loads) if loads else table.read()
+def read_activity(spark: SparkSession, output: str, period: Period = ALL_DAYS) -> DataFrame:
+    """The period's stored rows; other ranges are not opened. A day's rows come from the latest load that covered it."""
+    table = DatedTable(spark, f"{output}/activity")
+    loads, wanted = [], falls_in("date", period)
+    for part, loaded in reversed(table.parts_within(period).items()):
+        loads.append(table.read(part).where(wanted))
+        wanted = wanted & ~falls_in("date", loaded)
+    return union_all(*loads) if loads else table.read().where(F.lit(False))

@@ -5,19 +5,19 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypace.frames import cached, spread, union_all
+from studypace.frames import cached, union_all
 from studypace.functions.dates import month_start
-from studypace.functions.labels import category_rank, log_date_text, plain_hours
+from studypace.functions.labels import plain_hours
 from studypace.functions.measures import total
 from studypace.operators.business_days import business_days
 from studypace.operators.holidays import holiday_dimension, require_holiday_years
-from studypace.operators.schedules import HOURS_COLUMNS, learner_calendars, plan_calendar, planned_days, schedule_anchor
+from studypace.operators.schedules import learner_calendars, plan_calendar, schedule_anchor
+from studypace.operators.sheets import log_sheets
 from studypace.operators.uploads import latest_files
 from studypace.periods import Period
 from studypace.sources.holiday_feed import read_holiday_responses
 from studypace.sources.storage import CsvTable, Table
 from studypace.sources.uploads import SCHEDULE_LAYOUT, good_lines, parse_lines, read_uploads, rejected_uploads
-from studypace.vocabulary import BYTE_ORDER_MARK, STUDY_HEADER, SUBJECTS
 
 
 def run_fiscal_calendar(spark: SparkSession, fiscal_year: int, schedules: str, holidays: str, output: str) -> DataFrame:
@@ -43,7 +43,9 @@ def run_fiscal_calendar(spark: SparkSession, fiscal_year: int, schedules: str, h
         return write_calendar_csv(calendar, f"{output}/calendar", keys)
 
 
-def write_calendar_csv(calendar: DataFrame, path: str, keys: Sequence[str] = (), single_file: bool = False) -> DataFrame:
+def write_calendar_csv(
+    calendar: DataFrame, path: str, keys: Sequence[str] = (), single_file: bool = False
+) -> DataFrame:
     """Publish a plan calendar as CSV with each schedule's days in order, and return the files read back.
 
     A plan calendar already holds each schedule in one partition, so this sorts without a shuffle. ``single_file`` is
@@ -82,18 +84,6 @@ def monthly_budgets(stored_days: DataFrame) -> DataFrame:
 
 
 def export_log_sheets(subject_intervals: DataFrame, holidays: DataFrame, year: Period, path: str) -> DataFrame:
-    """Store for each learner a blank study log for the year, with the core subjects' targets filled in.
-
-    A sheet is one ``csv_text`` in the form that learners upload. It has at most one line per day and core subject.
-    """
-    core = subject_intervals.withColumn("subject_no", category_rank()).where(F.col("category").isin(*SUBJECTS))
-    typed_hours = {name: F.coalesce(plain_hours(name), F.lit("")) for name in HOURS_COLUMNS}
-    days = business_days(year, holidays).withColumn("date_text", log_date_text("date"))
-    line = F.concat_ws(",", "date_text", "category", F.lit(""), "hours").alias("line")
-    lines = F.sort_array(F.collect_list(F.struct("date", "subject_no", line)))["line"]
-    sheets = (
-        planned_days(spread(core, "learner_id").withColumns(typed_hours), days)
-        .groupBy("learner_id")
-        .agg(F.concat_ws("\n", F.lit(BYTE_ORDER_MARK + STUDY_HEADER), lines).alias("csv_text"))
-    )
-    return Table(subject_intervals.sparkSession, path).write(sheets)
+    """Store for each learner a blank study log for the year, with the core subjects' targets filled in."""
+    sheets = log_sheets(subject_intervals, business_days(year, holidays), year)
+    return Table(sheets.sparkSession, path).write(sheets)

@@ -37,7 +37,7 @@ class CurrentLog:
             }
         )
         if self.exists():
-            entries = entries.join(self._entries.read(), "entry_id", "left_anti")
+            entries = entries.join(self._entries.read(matching=log.select("entry_id")), "entry_id", "left_anti")
         self._entries.merge(entries, batch)
 
     def merge_edits(self, edits: DataFrame, batch: str) -> None:
@@ -46,7 +46,7 @@ class CurrentLog:
         decided = deciding_edits(edits)
         if self.exists():
             position = F.struct("edited_at", "last_edit_id")
-            edited = self._entries.read().where(F.col("last_edit_id").isNotNull())
+            edited = self._entries.read(matching=edits.select("entry_id")).where(F.col("last_edit_id").isNotNull())
             applied = edited.select("entry_id", position.alias("applied"))
             decided = join_null_safe(decided, applied, ["entry_id"], "left_anti", F.col("applied") >= position)
         self._entries.merge(decided, batch)
@@ -54,8 +54,8 @@ class CurrentLog:
     def exists(self) -> bool:
         return self._entries.exists()
 
-    def read(self) -> DataFrame:
-        return self._entries.read().where(~F.col("is_deleted")).drop("edited_at", "is_deleted")
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        return self._entries.read(matching).where(~F.col("is_deleted")).drop("edited_at", "is_deleted")
 
 
 class WeeklyDetail:
@@ -87,5 +87,5 @@ class WeeklyDetail:
         return self._detail.read()
 
     def _groups_touched_by(self, log: DataFrame, edits: DataFrame) -> DataFrame:
-        before_edits = self._log.read().join(edits.select("entry_id").distinct(), "entry_id", "left_semi")
+        before_edits = self._log.read(matching=edits.select("entry_id"))
         return dated_activity(union_all(log, edits, before_edits)).select(*WEEKLY_GROUP).distinct()

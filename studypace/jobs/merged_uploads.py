@@ -1,15 +1,14 @@
 """One activity table from overlapping study files, in which a newer file replaces the days it covers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from studypace.frames import cached, union_all
 from studypace.operators.summaries import sum_actual_target
-from studypace.operators.uploads import file_coverage, winning_files
+from studypace.operators.uploads import file_coverage, overruled_rows, standing_rows
 from studypace.sources.storage import KeyedTable, Table
 from studypace.sources.uploads import STUDY_LAYOUT, good_lines, parse_lines, rejected_uploads
+from studypace.sources.workspace import materialize
 
-_DAY = ["learner_id", "date"]
+_DAY = ("learner_id", "date")
 
 
 class MergedUploads:
@@ -25,19 +24,16 @@ class MergedUploads:
         self.quarantine = Table(spark, f"{output}/quarantine")
 
     def merge(self, files: DataFrame, batch: str) -> None:
-        """Merge the files of the batch named ``batch``, writing only the days that change hands."""
-        with cached(parse_lines(files, STUDY_LAYOUT)) as lines:
-            self.quarantine.write(rejected_uploads(files, lines, STUDY_LAYOUT), batch)
-            uploaders = self._coverage.write(file_coverage(good_lines(lines)), batch).select("learner_id").distinct()
-            offered = sum_actual_target(good_lines(lines), [*_DAY, "category", "file_id"])
-            candidates = offered.withColumn("is_new", F.lit(True))
-            if self._activity.exists():
-                stored = self.read().join(uploaders, "learner_id", "left_semi")
-                candidates = union_all(candidates, stored.withColumn("is_new", F.lit(False)))
-            winners = winning_files(self._coverage.read(), candidates).withColumnRenamed("file_id", "winner")
-            is_new, wins = F.col("is_new"), F.col("file_id") == F.col("winner")
-            with cached(candidates.join(winners, _DAY).where(is_new == wins)) as changed:
-                self._activity.merge(changed.where(is_new).select(offered.columns), batch, changed.where(~is_new))
+        """Merge the files of the batch named ``batch``, writing only the days that they win."""
+        lines = materialize(parse_lines(files, STUDY_LAYOUT), "lines")
+        self.quarantine.write(rejected_uploads(files, lines, STUDY_LAYOUT), batch)
+        offered = good_lines(lines)
+        spans = self._coverage.write(file_coverage(offered), batch)
+        standing = standing_rows(offered, self._coverage.read())
+        lost = None
+        if self._activity.exists():
+            lost = overruled_rows(self._activity.read(matching=spans.select("learner_id")), spans)
+        self._activity.merge(sum_actual_target(standing, [*_DAY, "category", "file_id", "uploaded_at"]), batch, lost)
 
     def read(self) -> DataFrame:
-        return self._activity.read()
+        return self._activity.read().drop("uploaded_at")

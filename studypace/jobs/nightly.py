@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypace.frames import union_all
-from studypace.functions.measures import achievement_rate, over_target, total
+from studypace.functions.measures import achievement_rate, or_zero, over_target, total
 from studypace.operators.activity import apply_edits, dated_activity, filter_date_range, undated_entries, unknown_edits
 from studypace.operators.holidays import holiday_dimension
 from studypace.operators.schedules import START, learner_calendars, unreadable_changes
@@ -53,7 +53,7 @@ def progress_status(entries: DataFrame, calendar: DataFrame, period: Period) ->
     planned = filter_date_range(calendar, period).groupBy("learner_id").agg(total("hours").alias("planned"))
     return (
         logged.join(planned, "learner_id", "full")
-        .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("actual", "target")})
+        .withColumns({name: or_zero(name) for name in ("actual", "target")})
         .withColumns({"achievement_rate": achievement_rate(), "over_plan": over_target("actual", "planned")})
         .select("learner_id", "actual", "target", "achievement_rate", "planned", "over_plan", "last_studied")
     )
@@ -67,7 +67,7 @@ def _rejected_rows(entries: DataFrame, edits: DataFrame, changes: DataFrame) ->
         "schedule_change": (unreadable_changes(changes), "change_id", START),
     }
     described = (
-        rows.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), "learner_id", F.col(text).alias("text"), "reason")
+        rows.select(F.lit(kind), key, "learner_id", text, "reason").toDF("kind", "id", "learner_id", "text", "reason")
         for kind, (rows, key, text) in rejected.items()
     )
     return union_all(*described).distinct()

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypace.frames import cached, union_all
+from studypace.functions.dates import falls_in
 from studypace.functions.labels import plain_hours
-from studypace.operators.activity import filter_date_range, with_week
-from studypace.operators.ordering import with_row_number
+from studypace.operators.activity import with_week
+from studypace.operators.ordering import number_sorted_rows
 from studypace.operators.pivots import interleave_actual_target
 from studypace.operators.requests import invalid_requests, period_reports, valid_requests
 from studypace.operators.series import period_total_series
@@ -61,9 +62,9 @@ def export_labelled_summary(summary: DataFrame, path: str, labels: Mapping[str,
     Returns the rows with ``row_no``, their place in the export.
     """
     groups = [name for name in summary.columns if name not in MEASURES]
-    numbered = with_row_number(summary, "row_no", [], groups)
+    numbered = number_sorted_rows(sort_by_group_keys(summary), "row_no")
     typed_hours = {name: plain_hours(name) for name in ("actual", "target", "over_target")}
-    sheet = sort_by_group_keys(numbered.drop("row_no")).withColumns(
+    sheet = numbered.drop("row_no").withColumns(
         {**typed_hours, "achievement_rate": F.col("achievement_rate").cast("decimal(38,1)")}
     )
     CsvTable(summary.sparkSession, path).write(relabel_columns(sheet, labels))
@@ -71,7 +72,7 @@ def export_labelled_summary(summary: DataFrame, path: str, labels: Mapping[str,
 
 
 def answer_report_requests(requests: DataFrame, activity: DataFrame, output: str) -> DataFrame:
-    """Publish the answer to each valid request in ``output/reports``, and the other requests in ``output/quarantine``."""
+    """Publish the answer to each valid request in ``output/reports``; the others go to ``output/quarantine``."""
     spark = requests.sparkSession
     Table(spark, f"{output}/quarantine").write(invalid_requests(requests))
     return Table(spark, f"{output}/reports").write(period_reports(valid_requests(requests), activity))
@@ -81,6 +82,7 @@ def answer_report_requests(requests: DataFrame, activity: DataFrame, output: str
 def _uploaded_activity(spark: SparkSession, uploads: str, period: Period, output: str) -> Iterator[DataFrame]:
     """The period's good lines of each learner's latest study file; what cannot be read goes to the quarantine."""
     files = read_uploads(spark, uploads, STUDY_LAYOUT)
-    with cached(parse_lines(latest_files(files, STUDY_LAYOUT), STUDY_LAYOUT)) as lines:
+    parsed = parse_lines(latest_files(files, STUDY_LAYOUT), STUDY_LAYOUT)
+    with cached(parsed.where((F.col("status") != "ok") | falls_in("date", period))) as lines:
         Table(spark, f"{output}/quarantine").write(rejected_uploads(files, lines, STUDY_LAYOUT))
-        yield with_week(filter_date_range(good_lines(lines), period))
+        yield with_week(good_lines(lines))

@@ -14,22 +14,26 @@ from studypace.frames import cached
 _SMALL_ERROR = 0.25
 
 
-def fit_hours(cases: DataFrame, label: Column, features: Sequence[Column], passes: int = 4) -> Column:
+def fit_hours(
+    cases: DataFrame, label: Column, features: Sequence[Column], passes: int = 4, repeats: Column | int = 1
+) -> Column:
     """A non-negative estimate of ``label``: the combination of ``features`` with the least absolute error.
 
     Logged hours have wild outliers, and a shared account is larger than any learner, so squared error would fit those
     alone. This is iteratively reweighted least squares, which starts from the first feature as the estimate and keeps
-    it if there is nothing to learn from.
+    it if there is nothing to learn from. A row may stand for ``repeats`` equal cases.
     """
     weights = [1.0] + [0.0] * (len(features) - 1)
-    with cached(_examples(cases, label, features)) as examples:
-        informative = examples.where((F.col("label") != 0) & F.exists("values", lambda value: value != 0))
+    values = _value_columns(features)
+    with cached(_examples(cases, label, features, F.lit(repeats).alias("repeats"))) as examples:
+        informative = examples.where((F.col("label") != 0) & F.exists(F.array(*values), lambda value: value != 0))
         if informative.count() > len(features):
             regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6, weightCol="weight")
+            vectors = _with_vector(examples, values)
             for _ in range(passes):
-                error = F.abs(F.col("label") - _combine(weights, [F.col("values")[at] for at in range(len(features))]))
-                weighted = examples.withColumn("weight", 1 / F.greatest(error, F.lit(_SMALL_ERROR)))
-                weights = regression.fit(weighted).coefficients.toArray().tolist()
+                error = F.greatest(F.abs(F.col("label") - _combine(weights, values)), F.lit(_SMALL_ERROR))
+                model = regression.fit(vectors.withColumn("weight", F.col("repeats") / error))
+                weights = model.coefficients.toArray().tolist()
     return F.greatest(_combine(weights, features), F.lit(0.0))
 
 
@@ -39,13 +43,23 @@ def fit_probability(cases: DataFrame, outcome: Column, features: Sequence[Column
         count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positives in (0, count):
             return F.lit((positives + 1) / (count + 2))
-        model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5).fit(examples)
+        regression = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5)
+        model = regression.fit(_with_vector(examples, _value_columns(features)))
     return 1 / (1 + F.exp(-model.intercept - _combine(model.coefficients.toArray().tolist(), features)))
 
 
-def _examples(cases: DataFrame, label: Column, features: Sequence[Column]) -> DataFrame:
-    values = F.array(*features).cast("array<double>")
-    return cases.select(label.cast("double").alias("label"), values.alias("values"), array_to_vector(values).alias("features"))
+def _examples(cases: DataFrame, label: Column, features: Sequence[Column], *others: Column) -> DataFrame:
+    """Plain double columns, which cache far more compactly than vectors."""
+    values = (feature.cast("double").alias(f"value_{place}") for place, feature in enumerate(features))
+    return cases.select(label.cast("double").alias("label"), *values, *others)
+
+
+def _value_columns(features: Sequence[Column]) -> list[Column]:
+    return [F.col(f"value_{place}") for place in range(len(features))]
+
+
+def _with_vector(examples: DataFrame, values: Sequence[Column]) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.array(*values)))
 
 
 def _combine(weights: Sequence[float], features: Sequence[Column]) -> Column:

@@ -2,63 +2,66 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studypace.functions.dates import iso_weekday
 from studypace.functions.labels import category_rank
-from studypace.functions.measures import plausible_hours, total
+from studypace.functions.measures import or_zero, plausible_hours, total
 from studypace.models.fitting import fit_hours
 from studypace.operators.activity import distinct_entries
 from studypace.sources.workspace import materialize
 
 # How many hours' or entries' worth of evidence a habit needs to move halfway from the broader estimate.
 _PRIOR_WEIGHT = 10.0
-_HABIT_SUMS = ("entries", "hours", "aimed_hours", "aim")
-_HABIT_LEVELS = {"learner": (), "subject": ("subject",), "weekday": ("weekday",)}
+# All categories but the core subjects count as one subject, so a learner has at most 42 of these.
+_OCCASION = ["learner_id", "subject", "weekday"]
 
 
 def estimate_blank_actuals(activity: DataFrame, learn_before: date) -> DataFrame:
-    """An ``estimate`` for each entry without an actual and, to judge the model, for each entry from ``learn_before`` on.
+    """An ``estimate`` for each entry without an actual and, to judge the model, for all from ``learn_before`` on.
 
     The estimate starts from the typed target times the share of targets that the learner usually reaches: overall, in
     that subject and on that weekday. Without a target it starts from their usual hours. Habits with little evidence
     fall back on broader ones, so new learners and unseen categories are covered.
     """
-    entries = distinct_entries(activity, "learner_id", "date", "category", "target", "actual").withColumns(
-        {"subject": F.coalesce(category_rank(), F.lit(0)), "weekday": iso_weekday("date")}
-    )
-    entries = materialize(entries.drop("category"), "entries")
+    described = activity.withColumns({"subject": or_zero(category_rank()), "weekday": iso_weekday("date")})
+    entries = materialize(distinct_entries(described, *_OCCASION, "date", "target", "actual"), "entries")
     is_example = (F.col("date") < learn_before) & F.col("actual").isNotNull()
-    hours, aim = plausible_hours("actual"), plausible_hours("target")
-    habits = entries.where(is_example).groupBy("learner_id", "subject", "weekday").agg(
-        F.count("*").alias("entries"),
+    habits = materialize(_habits(entries, is_example), "habits")
+    aim = plausible_hours("target")
+    features = [
+        F.coalesce(aim * F.col("in_subject") * F.col("on_weekday") / F.col("adherence"), F.col("usual_hours")),
+        *(or_zero(aim) * F.col(share) for share in ("in_subject", "on_weekday", "adherence")),
+        or_zero(aim),
+        F.when(aim == 0, F.col("usual_hours")).otherwise(0.0),
+    ]
+    examples = entries.where(is_example).groupBy(*_OCCASION, "target", "actual").count()
+    estimate = fit_hours(examples.join(habits, _OCCASION), F.col("actual"), features, repeats=F.col("count"))
+    scored = entries.where(~is_example).join(habits, _OCCASION)
+    return scored.select("entry_id", "learner_id", "date", "target", "actual", estimate.alias("estimate"))
+
+
+def _habits(entries: DataFrame, is_example: Column) -> DataFrame:
+    """For each occasion that occurs, what the learner's examples say: the shares of target reached, and usual hours."""
+    hours, aim = (F.when(is_example, plausible_hours(name)) for name in ("actual", "target"))
+    occasions = entries.groupBy(*_OCCASION).agg(
+        F.count_if(is_example).alias("entries"),
         total(hours).alias("hours"),
         total(F.when(aim > 0, hours)).alias("aimed_hours"),
         total(aim).alias("aim"),
     )
-    habits = materialize(habits, "habits")
-    for level, by in _HABIT_LEVELS.items():
-        sums = habits.groupBy("learner_id", *by).agg(F.struct(*(F.sum(name).alias(name) for name in _HABIT_SUMS)).alias(f"{level}_habit"))
-        entries = entries.join(sums, ["learner_id", *by], "left")
-
-    adherence = _shrunk("learner", "aimed_hours", "aim", F.lit(1.0))
-    in_subject, on_weekday = (_shrunk(level, "aimed_hours", "aim", adherence) for level in ("subject", "weekday"))
-    usual_hours = _shrunk("subject", "hours", "entries", _shrunk("learner", "hours", "entries", F.lit(1.0)))
-    known_aim = F.coalesce(aim, F.lit(0.0))
-    features = [
-        F.coalesce(aim * in_subject * on_weekday / adherence, usual_hours),
-        known_aim * in_subject,
-        known_aim * on_weekday,
-        known_aim * adherence,
-        known_aim,
-        F.when(aim == 0, usual_hours).otherwise(0.0),
-    ]
-    estimate = fit_hours(entries.where(is_example), F.col("actual"), features)
-    return entries.where(~is_example).select("entry_id", "learner_id", "date", "target", "actual", estimate.alias("estimate"))
+    adherence = _shrunk("aimed_hours", "aim", F.lit(1.0))
+    return occasions.select(
+        *_OCCASION,
+        adherence.alias("adherence"),
+        _shrunk("aimed_hours", "aim", adherence, "subject").alias("in_subject"),
+        _shrunk("aimed_hours", "aim", adherence, "weekday").alias("on_weekday"),
+        _shrunk("hours", "entries", _shrunk("hours", "entries", F.lit(1.0)), "subject").alias("usual_hours"),
+    )
 
 
-def _shrunk(level: str, numerator: str, denominator: str, prior: Column) -> Column:
-    """A ratio of one level's sums, drawn towards ``prior``."""
-    above, below = (F.coalesce(F.col(f"{level}_habit.{name}"), F.lit(0)) for name in (numerator, denominator))
+def _shrunk(numerator: str, denominator: str, prior: Column, *by: str) -> Column:
+    """A ratio of sums over the learner's occasions that agree in ``by``, drawn towards ``prior``."""
+    above, below = (F.sum(name).over(Window.partitionBy("learner_id", *by)) for name in (numerator, denominator))
     return (above + _PRIOR_WEIGHT * prior) / (below + _PRIOR_WEIGHT)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studypace.functions.measures import HOURS_PER_DAY
@@ -28,7 +28,9 @@ def change_responses(ledger: DataFrame, days: DataFrame, year: Period, span: int
     has_both_spans = day.between(year.first + timedelta(span), next_year - timedelta(span))
     is_measured = has_both_spans & ((day == F.col(START)) | day.isin(quarter_days))
     change_day = F.when(is_measured, day).when(day == year.last, next_year)
-    changes = ledger.select("learner_id", change_day.alias("change_day")).dropna()
+    # A learner has at most one measured day per day of the year.
+    measured = ledger.withColumn("change_days", F.collect_list(change_day).over(Window.partitionBy("learner_id")))
+    nearby = F.filter("change_days", lambda other: F.datediff("date", other).between(-span, span - 1))
     possible = F.col("planned").between(0, HOURS_PER_DAY) & F.col("actual").between(0, HOURS_PER_DAY)
     offset = F.datediff("date", "change_day")
     means = (
@@ -37,10 +39,9 @@ def change_responses(ledger: DataFrame, days: DataFrame, year: Period, span: int
         for name in ("planned", "actual")
     )
     return (
-        ledger.where(possible)
+        measured.where(possible)
         .join(F.broadcast(days.select("date", "is_holiday")), "date")
-        .join(changes, "learner_id")
-        .where(offset.between(-span, span - 1))
+        .withColumn("change_day", F.explode(nearby))
         .groupBy("learner_id", "change_day", "is_holiday")
         .agg(*means, F.max_by("planned", F.when(offset < 0, offset)).cast("double").alias("current"))
     )
@@ -72,11 +73,12 @@ def recommend_schedule(
     """
     responses = materialize(with_learner_columns(change_responses(ledger, days, year), learners, "grade"), "responses")
     is_studying = F.col("actual_before") > 0
+    is_possible = (F.col("planned_after") > 0) & (F.col("planned_after") <= HOURS_PER_DAY)
     options = (
         responses.where(F.col("change_day") > year.last)
         .withColumn("step", F.explode(F.lit(list(STEPS))))
         .withColumn("planned_after", F.col("current") + F.col("step"))
-        .where((F.col("step") == 0) | (is_studying & (F.col("planned_after") > 0) & (F.col("planned_after") <= HOURS_PER_DAY)))
+        .where((F.col("step") == 0) | (is_studying & is_possible))
         .withColumn("expected", F.when(is_studying, fit_response(responses)).otherwise(0.0))
     )
     share = F.least(F.coalesce(F.try_divide("expected", "planned_after"), F.lit(1.0)), F.lit(attainable))

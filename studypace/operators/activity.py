@@ -40,8 +40,11 @@ def undated_entries(log: DataFrame) -> DataFrame:
 
 
 def distinct_entries(log: DataFrame, *columns: str) -> DataFrame:
-    """Each entry once, with only the given columns. Rows that share an ``entry_id`` are exact copies."""
-    return log.select("entry_id", *columns).distinct()
+    """Each entry once, with only the given columns. Rows that share an ``entry_id`` are exact copies.
+
+    Copies collapse before the shuffle, and a join on ``entry_id`` that follows needs no second one.
+    """
+    return log.select("entry_id", *columns).dropDuplicates(["entry_id"])
 
 
 def is_known_edit() -> Column:

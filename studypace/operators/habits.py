@@ -6,12 +6,12 @@ many rows an account sends.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studypace.functions.dates import fiscal_year_of, month_number, month_start, week_start
 from studypace.functions.labels import category_rank
-from studypace.functions.measures import achievement_rate, over_target, ratio, total
+from studypace.functions.measures import achievement_rate, or_zero, over_target, ratio, total
 from studypace.operators.business_days import describe_days
 from studypace.operators.summaries import sum_actual_target
 from studypace.vocabulary import SUBJECTS
@@ -40,15 +40,19 @@ def target_streaks(activity: DataFrame) -> DataFrame:
 
 
 def rolling_achievement(activity: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame:
-    """On each logged day, ``actual_N``, ``target_N`` and ``rate_N`` over the N calendar days that end with it."""
+    """On each logged day, ``actual_N``, ``target_N`` and ``rate_N`` over the N calendar days that end with it.
+
+    A trailing sum is the difference of two running sums. A sliding frame would add up its N days anew for every row.
+    """
     daily = sum_actual_target(activity, ["learner_id", "date"]).withColumn("day", F.unix_date("date"))
     by_day = Window.partitionBy("learner_id").orderBy("day")
-    sums = daily.withColumns(
-        {
-            f"{name}_{span}": F.sum(name).over(by_day.rangeBetween(1 - span, 0))
-            for span in spans
-            for name in ("actual", "target")
-        }
+
+    def through(name: str, days_ago: int) -> Column:
+        return or_zero(F.sum(name).over(by_day.rangeBetween(Window.unboundedPreceding, -days_ago)))
+
+    measures = ("actual", "target")
+    sums = daily.withColumns({f"{name}_to_date": through(name, 0) for name in measures}).withColumns(
+        {f"{name}_{span}": F.col(f"{name}_to_date") - through(name, span) for span in spans for name in measures}
     )
     columns = []
     for span in spans:
@@ -87,7 +91,7 @@ def weakest_subject(activity: DataFrame, subjects: Sequence[str] = SUBJECTS) ->
         .select("learner_id", "month_start", "weakest.category", "weakest.over_target")
     )
 
-    def ordinal(*group: str):
+    def ordinal(*group: str) -> Column:
         return F.row_number().over(Window.partitionBy("learner_id", "category", *group).orderBy("month_start"))
 
     runs = weakest.withColumn("run", month_number("month_start") - ordinal())
@@ -95,15 +99,16 @@ def weakest_subject(activity: DataFrame, subjects: Sequence[str] = SUBJECTS) ->
 
 
 def unusual_study_days(activity: DataFrame, min_days: int = 14, threshold: int = 5) -> DataFrame:
-    """Days more than ``threshold`` median absolute deviations from the learner's median, such as minutes typed as hours.
+    """Days more than ``threshold`` median absolute deviations from the learner's median.
 
-    Medians are used because the mistakes looked for would drag a mean and a standard deviation along with them.
+    The mistakes looked for, such as minutes typed as hours, would drag a mean and a standard deviation along with them.
     """
     logged = activity.where(F.col("actual").isNotNull())
-    daily = _with_median(logged.groupBy("learner_id", "date").agg(total("actual").alias("actual")), "actual", "median_actual")
+    daily = logged.groupBy("learner_id", "date").agg(total("actual").alias("actual"))
+    examined = _with_median(daily, "actual", "median_actual").where(F.col("days") >= min_days)
     deviation = F.col("actual") - F.col("median_actual")
     return (
-        _with_median(daily.where(F.col("days") >= min_days).withColumn("distance", F.abs(deviation)), "distance", "spread")
+        _with_median(examined.withColumn("distance", F.abs(deviation)), "distance", "spread")
         .where((F.col("spread") > 0) & (F.col("distance") > F.col("spread") * threshold))
         .select("learner_id", "date", "actual", "median_actual", "spread", ratio(deviation, "spread").alias("score"))
     )

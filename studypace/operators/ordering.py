@@ -6,18 +6,58 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studypace.frames import ColumnOrName, join_null_safe
-from studypace.sources.workspace import materialize
+from studypace.sources.workspace import checkpointed, materialize
+
+MAX_ROWS_IN_WINDOW = 100_000
 
 
 def with_running_total(
-    rows: DataFrame, name: str, value: Column, groups: Sequence[str], order: Sequence[ColumnOrName]
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    groups: Sequence[str],
+    order: Sequence[ColumnOrName],
+    max_rows_in_window: int = MAX_ROWS_IN_WINDOW,
 ) -> DataFrame:
     """Add the sum of ``value`` from the start of each group through the row. ``order`` must leave no ties.
 
-    A window would sort each group in one task. Here the rows are cut into evenly sized slices of the sort order, each
-    slice is summed on its own, and a group that continues from earlier slices is raised by what it gathered there. The
-    slices come from a sample, so they are written down once and every later step sees the same cut.
+    A window sorts a group in one task, so it is used for groups of up to ``max_rows_in_window`` rows and the larger
+    ones are summed in slices. ``rows`` is read once more to size the groups: pass a stored table.
     """
+    large = rows.groupBy(*groups).count().where(F.col("count") > max_rows_in_window).drop("count")
+    if large.isEmpty():
+        return rows.withColumn(name, _sum_so_far(value, groups, order))
+    in_small, in_large = (join_null_safe(rows, large, groups, how) for how in ("left_anti", "left_semi"))
+    windowed = in_small.withColumn(name, _sum_so_far(value, groups, order))
+    return windowed.unionByName(_sum_in_slices(in_large, name, value, groups, order))
+
+
+def with_row_number(rows: DataFrame, name: str, groups: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Number the rows of each group from 1 without gaps, however large the group."""
+    return with_running_total(materialize(rows, "unnumbered"), name, F.lit(1), groups, order)
+
+
+def number_sorted_rows(ordered: DataFrame, name: str) -> DataFrame:
+    """Number all rows of a sorted table from 1. The rows are not shuffled again and stay in order.
+
+    Each partition counts its own rows and is raised by the sizes of those before it. A sort cuts its partitions from a
+    sample, so they are checkpointed and every later step sees the same cut.
+    """
+    placed = checkpointed(ordered).withColumns(
+        {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    )
+    slices = placed.groupBy("_slice").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last_place"))
+    shift = _sum_so_far(F.col("_rows"), [], ["_slice"]) - F.col("_last_place")
+    # One row per partition.
+    shifts = F.broadcast(slices.select("_slice", shift.alias("_shift")))
+    numbered = placed.join(shifts, "_slice").withColumn(name, F.col("_place") + F.col("_shift"))
+    return numbered.drop("_slice", "_place", "_shift")
+
+
+def _sum_in_slices(
+    rows: DataFrame, name: str, value: Column, groups: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Sum evenly sized slices of the sort order on their own, and raise each by what its group gathered before it."""
     ranged = rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
     sliced = materialize(ranged, "slices")
     earlier_slices = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -28,15 +68,14 @@ def with_running_total(
         .select("_slice", *groups, F.sum("_subtotal").over(earlier_slices).alias("_carry"))
         .where(F.col("_carry").isNotNull())
     )
-    in_slice = Window.partitionBy("_slice", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = sliced.withColumn(name, F.sum(value).over(in_slice))
+    summed = sliced.withColumn(name, _sum_so_far(value, ["_slice", *groups], order))
     return (
         join_null_safe(summed, F.broadcast(carries), ["_slice", *groups], "left")
-        .withColumn(name, F.coalesce(name, F.lit(0)) + F.coalesce("_carry", F.lit(0)))
+        .withColumn(name, F.col(name) + F.coalesce("_carry", F.lit(0)))
         .drop("_slice", "_carry")
     )
 
 
-def with_row_number(rows: DataFrame, name: str, groups: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Number the rows of each group from 1 without gaps; without groups, those of the whole table."""
-    return with_running_total(rows, name, F.lit(1), groups, order)
+def _sum_so_far(value: Column, groups: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
+    so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.coalesce(F.sum(value).over(so_far), F.lit(0))

@@ -7,16 +7,20 @@ from itertools import chain, count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from studypace.frames import union_all
 from studypace.functions.labels import category_rank
 from studypace.functions.measures import achievement_rate
 from studypace.operators.series import weekly_periods
-from studypace.operators.summaries import distinct_categories, sum_actual_target
+from studypace.operators.summaries import sum_actual_target, weekly_detail
 from studypace.vocabulary import SUBJECTS
 
 # The categories to show: a list, a mapping to their column names, or None for all that occur.
 Categories = Sequence[str | None] | Mapping[str | None, str] | None
 
 _CELL_MEASURES = ("actual", "target", "rate")
+_OWN_COLUMNS = ("period", "week", "row_no", "other_category", "other_hours", "other_rate")
+# Up to this many categories, a sum per column costs less than a second shuffle.
+_FEW_CATEGORIES = 5
 
 
 def pivot_weekly(activity: DataFrame, categories: Categories = None, keys: Sequence[str] = ()) -> DataFrame:
@@ -40,58 +44,105 @@ def interleave_actual_target(
 
     The rates are the same on both rows. ``row_no`` is the order in which to show them.
     """
-    names = _column_names(activity, categories, rate_suffix, reserved=[*keys, "period", "week", "row_no"])
+    names = _column_names(activity, categories, rate_suffix, reserved=[*keys, *_OWN_COLUMNS])
     weeks_before = F.row_number().over(Window.partitionBy(*keys).orderBy("week")) - 1
     rows = weekly_periods(_weekly_cells(activity, list(names), keys).withColumn("weeks_before", weeks_before))
-    is_actual = F.col("side") == 0
+    slots = list(enumerate(names.values()))
     return rows.select(
         *keys,
         "period",
         "week",
         (F.col("weeks_before") * 2 + F.col("side") + 1).alias("row_no"),
-        *(
-            F.when(is_actual, _cell(slot, "actual")).otherwise(_cell(slot, "target")).alias(name)
-            for slot, name in enumerate(names.values())
-        ),
-        *(_cell(slot, "rate").alias(name + rate_suffix) for slot, name in enumerate(names.values())),
+        *(_hours_of_side(_cell(slot, "actual"), _cell(slot, "target")).alias(name) for slot, name in slots),
+        *(_cell(slot, "rate").alias(name + rate_suffix) for slot, name in slots),
     )
 
 
-def categories_in_use(activity: DataFrame, order: Sequence[str] = SUBJECTS) -> list[str | None]:
-    """Every category that occurs: those in ``order`` first, the others by code point, the blank one last.
+def pivot_all_categories(
+    activity: DataFrame, keys: Sequence[str] = (), rate_suffix: str = "_rate", max_categories: int = 250
+) -> DataFrame:
+    """:func:`interleave_actual_target` for whichever categories occur, however many that is.
 
-    They become a schema, so like Spark's own pivot this refuses more than ``spark.sql.pivotMaxValues`` of them.
+    Categories are free text, so their number grows with the log while a schema cannot. If more than ``max_categories``
+    occur, the most logged get the columns. Each of the others gets rows of its own under the same periods, with
+    ``other_category``, ``other_hours`` and ``other_rate`` in place of a ``row_no``, so that no cell is lost.
     """
+    found = most_logged_categories(activity, max_categories + 1)
+    shown = _in_display_order(found[:max_categories])
+    wide = interleave_actual_target(activity, shown, keys, rate_suffix)
+    if len(found) <= max_categories:
+        return wide
+    others = weekly_periods(weekly_detail(activity.where(_slot(shown).isNull()), keys)).select(
+        *keys,
+        "period",
+        "week",
+        F.col("category").alias("other_category"),
+        _hours_of_side(F.col("actual"), F.col("target")).cast("double").alias("other_hours"),
+        F.col("achievement_rate").alias("other_rate"),
+    )
+    return union_all(wide, others)
+
+
+def most_logged_categories(activity: DataFrame, most: int) -> list[str | None]:
+    """Up to ``most`` categories, those with the most rows first."""
+    counts = activity.groupBy("category").count()
+    return [row.category for row in counts.orderBy(F.desc("count"), "category").take(most)]
+
+
+def _every_category(activity: DataFrame) -> list[str | None]:
+    """They become a schema, so like Spark's own pivot this refuses more than ``spark.sql.pivotMaxValues``."""
     most = int(activity.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    display_order = category_rank(order=order).asc_nulls_last(), F.asc_nulls_last("category")
-    found = distinct_categories(activity).orderBy(*display_order).take(most + 1)
+    found = most_logged_categories(activity, most + 1)
     if len(found) > most:
-        raise ValueError(f"More than {most} categories occur: list those to show, or use the long weekly detail")
-    return [row.category for row in found]
+        raise ValueError(f"More than {most} categories occur: list those to show, or use pivot_all_categories")
+    return _in_display_order(found)
+
+
+def _in_display_order(categories: list[str | None]) -> list[str | None]:
+    """The core subjects first, the others by code point, the blank one last."""
+    others = sorted(set(categories) - {*SUBJECTS, None})
+    return [category for category in (*SUBJECTS, *others, None) if category in categories]
 
 
 def _weekly_cells(activity: DataFrame, categories: list[str | None], keys: Sequence[str]) -> DataFrame:
-    """One row per week whose ``cells`` map the position of each shown category to its measures.
+    """One row per week whose ``cells`` hold the measures of each shown category under its position.
 
-    The other categories share a null slot that only keeps their weeks in the table, so a row never gathers more cells
-    than there are columns. A sparse map shuffles only the cells in use, however wide the table is.
+    A few categories are summed side by side in one grouping. Many are summed first and then gathered in a sparse map,
+    which shuffles only the cells in use. Either way a row never holds more cells than there are columns.
     """
-    blank_slot = categories.index(None) if None in categories else None
-    slot = F.when(F.col("category").isNull(), blank_slot).otherwise(category_rank(order=categories) - 1)
-    measures = F.struct(
-        F.col("actual").cast("double").alias("actual"),
-        F.col("target").cast("double").alias("target"),
-        achievement_rate().alias("rate"),
-    )
-    cell = F.when(F.col("slot").isNotNull(), F.struct("slot", measures))
-    sums = sum_actual_target(activity, [*keys, "week", slot.alias("slot")]).select(*keys, "week", cell.alias("cell"))
+    slotted = activity.withColumn("slot", _slot(categories))
+    if len(categories) <= _FEW_CATEGORIES:
+        cells = (_measures(_slot_sum(slot, "actual"), _slot_sum(slot, "target")) for slot in range(len(categories)))
+        return slotted.groupBy(*keys, "week").agg(F.array(*cells).alias("cells"))
+    cell = F.when(F.col("slot").isNotNull(), F.struct("slot", _measures(F.col("actual"), F.col("target"))))
+    sums = sum_actual_target(slotted, [*keys, "week", "slot"]).select(*keys, "week", cell.alias("cell"))
     return sums.groupBy(*keys, "week").agg(F.map_from_entries(F.collect_list("cell")).alias("cells"))
 
 
+def _slot(categories: list[str | None]) -> Column:
+    """The position of a row's category among those shown; null for the others."""
+    blank_slot = categories.index(None) if None in categories else None
+    return F.when(F.col("category").isNull(), blank_slot).otherwise(category_rank(order=categories) - 1)
+
+
+def _slot_sum(slot: int, hours: str) -> Column:
+    """Aggregate: one category's hours; null without rows, but 0 if they are all blank."""
+    return F.sum(F.when(F.col("slot") == slot, F.coalesce(hours, F.lit(0))))
+
+
+def _measures(actual: Column, target: Column) -> Column:
+    values = actual.cast("double"), target.cast("double"), achievement_rate(actual, target)
+    return F.struct(*(value.alias(name) for value, name in zip(values, _CELL_MEASURES)))
+
+
 def _cell(slot: int, measure: str) -> Column:
     return F.col("cells")[slot][measure]
 
 
+def _hours_of_side(actual: Column, target: Column) -> Column:
+    return F.when(F.col("side") == 0, actual).otherwise(target)
+
+
 def _column_names(
     activity: DataFrame, categories: Categories, suffix: str = "", reserved: Iterable[str] = ()
 ) -> dict[str | None, str]:
@@ -104,7 +155,7 @@ def _column_names(
         return dict(categories)
     taken = {name.casefold() for name in reserved}
     names = {}
-    for category in categories_in_use(activity) if categories is None else dict.fromkeys(categories):
+    for category in _every_category(activity) if categories is None else dict.fromkeys(categories):
         stem = "(blank)" if category is None else re.sub(r"[.`]", "_", category) or "(empty)"
         for name in chain([stem], (f"{stem} ({number})" for number in count(2))):
             needed = {name.casefold(), (name + suffix).casefold()}

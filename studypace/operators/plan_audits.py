@@ -8,7 +8,14 @@ from studypace.functions.measures import is_impossible_day, over_target
 from studypace.operators.activity import distinct_entries
 from studypace.operators.business_days import describe_days
 from studypace.operators.ranges import join_pieces, split_by_month
-from studypace.operators.schedules import HOURS_COLUMNS, START, expand_intervals, pick_daily_hours, with_start_date
+from studypace.operators.schedules import (
+    HOURS_COLUMNS,
+    START,
+    expand_intervals,
+    pick_daily_hours,
+    until_next_interval,
+    with_start_date,
+)
 from studypace.periods import Period
 
 SUBJECT_KEYS = ("learner_id", "category")
@@ -106,7 +113,7 @@ def plan_restatement(changes: DataFrame, days: DataFrame, year: Period) -> DataF
     intervals = spread(daily_best, "learner_id").withColumns(
         {
             **{name: F.max(name).over(in_order) for name in contenders},
-            "valid_to": F.coalesce(F.date_sub(F.lead("valid_from").over(in_order), 1), F.lit(year.last)),
+            "valid_to": until_next_interval(["learner_id"], year),
         }
     )
 
@@ -124,7 +131,8 @@ def plan_restatement(changes: DataFrame, days: DataFrame, year: Period) -> DataF
 def target_reconciliation(activity: DataFrame, subject_intervals: DataFrame, holidays: DataFrame) -> DataFrame:
     """The entries whose typed target is ``blank``, or ``above`` or ``below`` what their subject's schedule plans."""
     pieces = split_by_month(subject_intervals, "valid_from", "valid_to")
-    planned = describe_days(join_pieces(activity, pieces, SUBJECT_KEYS), holidays).withColumn("planned", pick_daily_hours())
+    scheduled = describe_days(join_pieces(activity, pieces, SUBJECT_KEYS), holidays)
+    planned = scheduled.withColumn("planned", pick_daily_hours())
     disagreeing = planned.where(F.col("planned").isNotNull() & ~F.col("target").eqNullSafe(F.col("planned")))
     difference = over_target("target", "planned")
     return distinct_entries(disagreeing, "learner_id", "date", "category", "target", "planned").withColumns(

@@ -1,7 +1,8 @@
-"""Logged hours against the generated plan, day by day.
+"""Logged hours against the generated plan.
 
-Everything here reads a *ledger*: one row per planned learner and day. It is partitioned by learner, and a learner has
-no more rows than the year has days, so the groupings and windows on top of it need no further shuffle.
+What follows a learner from day to day reads a *ledger*: one row per planned learner and day. It is partitioned by
+learner, and a learner has no more rows than the year has days, so the windows on top of it need no further shuffle.
+What needs only weeks or totals sums the log straight to those, and shuffles far less of it.
 """
 
 from datetime import date, timedelta
@@ -10,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studypace.frames import spread, union_all
-from studypace.functions.measures import achievement_rate, over_target, ratio, total
+from studypace.functions.dates import labelled_week_start
+from studypace.functions.measures import achievement_rate, or_zero, over_target, ratio, total
 from studypace.operators.activity import filter_date_range, with_week
 from studypace.operators.schedules import START, planned_days
 from studypace.periods import Period
@@ -36,10 +38,17 @@ def daily_ledger(intervals: DataFrame, days: DataFrame, activity: DataFrame) ->
     )
 
 
-def plan_vs_actual_weekly(ledger: DataFrame) -> DataFrame:
-    """Planned and logged hours of every week of the plan, also the weeks in which nothing was logged."""
-    weeks = with_week(ledger).groupBy("learner_id", "week")
-    return weeks.agg(total("planned").alias("planned"), total("actual").alias("actual")).withColumns(
+def weekly_plan(calendar: DataFrame) -> DataFrame:
+    """Each learner's ``planned`` hours per week of a plan calendar."""
+    weeks = calendar.groupBy("learner_id", labelled_week_start("date").alias("date"))
+    return with_week(weeks.agg(total("hours").alias("planned"))).select("learner_id", "week", "planned")
+
+
+def plan_vs_actual_weekly(calendar: DataFrame, activity: DataFrame) -> DataFrame:
+    """Planned and logged hours of every week of a plan, also those with nothing logged. Both cover the same days."""
+    studied = activity.groupBy("learner_id", "week").agg(F.sum("actual").alias("actual"))
+    weeks = weekly_plan(calendar).join(studied, ["learner_id", "week"], "left")
+    return weeks.withColumn("actual", or_zero("actual")).withColumns(
         {"plan_rate": achievement_rate("actual", "planned"), "over_plan": over_target("actual", "planned")}
     )
 
@@ -62,27 +71,35 @@ def fiscal_year_progress(ledger: DataFrame) -> DataFrame:
     ).drop("year_plan")
 
 
-def catch_up_plan(ledger: DataFrame, replan_from: date) -> DataFrame:
-    """Spread each learner's shortfall before ``replan_from`` over their remaining days, in proportion to the plan."""
-    learner = Window.partitionBy("learner_id")
+def catch_up_plan(calendar: DataFrame, activity: DataFrame, replan_from: date) -> DataFrame:
+    """Spread each learner's shortfall before ``replan_from`` over their remaining days, in proportion to the plan.
+
+    ``activity`` begins on the calendar's first day.
+    """
     is_past = F.col("date") < replan_from
-    is_remaining = ~is_past & (F.col("planned") > 0)
-    behind = ledger.withColumns(
-        {
-            "shortfall": F.sum(F.when(is_past, F.col("planned") - F.col("actual"))).over(learner),
-            "remaining": F.sum(F.when(is_remaining, F.col("planned"))).over(learner),
-        }
-    ).where(is_remaining & (F.col("shortfall") > 0))
-    extra = ratio(F.col("shortfall").cast("double") * F.col("planned"), "remaining")
-    return behind.select(
-        "learner_id", "date", "shortfall", "planned", extra.alias("extra"), (F.col("planned") + extra).alias("revised")
+    is_remaining = ~is_past & (F.col("hours") > 0)
+    studied = activity.where(is_past).groupBy("learner_id").agg(F.sum("actual").alias("studied"))
+    plans = calendar.groupBy("learner_id").agg(
+        total(F.when(is_past, F.col("hours"))).alias("due"),
+        total(F.when(is_remaining, F.col("hours"))).alias("remaining"),
+    )
+    balances = plans.join(studied, "learner_id", "left").withColumn("shortfall", F.col("due") - or_zero("studied"))
+    days = calendar.where(is_remaining).join(balances.where(F.col("shortfall") > 0), "learner_id")
+    extra = ratio(F.col("shortfall").cast("double") * F.col("hours"), "remaining")
+    return days.select(
+        "learner_id",
+        "date",
+        "shortfall",
+        F.col("hours").alias("planned"),
+        extra.alias("extra"),
+        (F.col("hours") + extra).alias("revised"),
     )
 
 
 def carryover_backlog(ledger: DataFrame) -> DataFrame:
     """Missed hours carried from day to day. Extra study clears the backlog but cannot be banked.
 
-    A running sum that stops at zero equals the plain running sum less its lowest point so far, so no recursion is needed.
+    A running sum that stops at zero is the plain running sum less its lowest point so far, which needs no recursion.
     """
     owed = ledger.withColumn("owed", _to_date(F.sum(F.col("planned") - F.col("actual"))))
     backlog = owed.withColumn("backlog", F.col("owed") - F.least(_to_date(F.min("owed")), F.lit(0)))
@@ -94,7 +111,7 @@ def carryover_backlog(ledger: DataFrame) -> DataFrame:
 
 
 def missed_plan_spells(ledger: DataFrame, min_days: int = 3) -> DataFrame:
-    """Runs of at least ``min_days`` planned days without study. Days with nothing planned neither count nor interrupt."""
+    """Runs of at least ``min_days`` planned days without study. Unplanned days neither count nor interrupt."""
     studied = F.col("actual") > 0
     return (
         ledger.where(F.col("planned") > 0)
@@ -131,7 +148,7 @@ def schedule_change_effect(ledger: DataFrame, year: Period, days: int = 28) -> D
 
 def _only(hours: str) -> Column:
     """Aggregate: the group's one non-null value, or 0. Unlike a sum it does not widen the decimal."""
-    return F.coalesce(F.max(hours), F.lit(0))
+    return or_zero(F.max(hours))
 
 
 def _learner_days():

@@ -52,7 +52,8 @@ def heavy_accounts(log: DataFrame, min_percent: int = 1) -> DataFrame:
     ``estimated_rows`` is in fact exact.
     """
     accounts = log.groupBy(month_start("received_at").alias("month_start"), "learner_id").count()
-    months = log.groupBy(month_start("received_at").alias("month_start")).agg(F.count("*").alias("month_rows"))
+    # One row per calendar month.
+    months = F.broadcast(accounts.groupBy("month_start").agg(F.sum("count").alias("month_rows")))
     return (
         accounts.join(months, "month_start")
         .where(F.col("count") * 100 >= F.col("month_rows") * min_percent)
@@ -78,7 +79,7 @@ def category_spellings(log: DataFrame) -> DataFrame:
 
 
 def _fold(category: Column) -> Column:
-    """Unicode form NFKC, trimmed, with A-Z in lower case. Spark has no NFKC, so each distinct category visits Python."""
+    """Unicode form NFKC, trimmed, A-Z in lower case. Spark has no NFKC, so each distinct category visits Python."""
 
     @F.pandas_udf("string")
     def nfkc(texts: pd.Series) -> pd.Series:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studypace.frames import join_null_safe
@@ -17,7 +17,9 @@ def split_by_month(ranges: DataFrame, first: str, last: str) -> DataFrame:
     return _clip_to_month(ranges.withColumn("month", F.explode(months)), first, last)
 
 
-def split_by_months_in_use(ranges: DataFrame, first: str, last: str, dated: DataFrame, keys: Sequence[str]) -> DataFrame:
+def split_by_months_in_use(
+    ranges: DataFrame, first: str, last: str, dated: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """Cut each range into pieces, but only for the months in which ``dated`` has a row with the same keys.
 
     A range that is open (``last`` is null) or ends in a mistyped century costs no more than the data it covers.
@@ -27,9 +29,11 @@ def split_by_months_in_use(ranges: DataFrame, first: str, last: str, dated: Data
     return _clip_to_month(join_null_safe(ranges, months, keys, condition=overlaps), first, last)
 
 
-def join_pieces(dated: DataFrame, pieces: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_pieces(
+    dated: DataFrame, pieces: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | bool = True
+) -> DataFrame:
     """Match rows with the pieces that hold their date. The month in the join key splits a heavy account."""
-    within = F.col("date").between(F.col("piece_first"), F.col("piece_last"))
+    within = F.col("date").between(F.col("piece_first"), F.col("piece_last")) & condition
     return join_null_safe(dated.withColumn("month", month_start("date")), pieces, [*keys, "month"], how, within)
 
 

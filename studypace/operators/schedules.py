@@ -67,7 +67,9 @@ def change_points(changes: DataFrame, keys: Sequence[str] = (), order_by: str |
     return changes.groupBy(*keys, START).agg(*(value.alias(name) for name, value in values.items()))
 
 
-def forward_fill(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), order_by: str = "date") -> DataFrame:
+def forward_fill(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), order_by: str = "date"
+) -> DataFrame:
     """Replace the nulls of each column with its last earlier value. Expects at most one row per key and day."""
     so_far = Window.partitionBy(*keys).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
@@ -120,6 +122,12 @@ def schedule_intervals(
     return cut_year(timeline, F.lit(year.first), F.lit(year.last), keys, on_missing_anchor)
 
 
+def until_next_interval(keys: Sequence[str], year: Period) -> Column:
+    """The ``valid_to`` of rows that hold from ``valid_from`` until the next with the same keys, or the year's end."""
+    next_from = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from"))
+    return F.coalesce(F.date_sub(next_from, 1), F.lit(year.last)).alias("valid_to")
+
+
 def pick_daily_hours(is_holiday: ColumnOrName = "is_holiday") -> Column:
     return F.when(as_column(is_holiday), F.col("holiday_time")).otherwise(F.col("weekday_time"))
 
@@ -180,5 +188,5 @@ def asof_schedule(
 def _in_force(year_start: Column) -> list[Column]:
     """A timeline row's start and hours, as they count in the fiscal year that opens on ``year_start``."""
     anchored = F.col("first_start") <= year_start
-    hours = (F.when(anchored & (F.col(f"{name}_ended") > year_start), F.col(name)).alias(name) for name in HOURS_COLUMNS)
-    return [F.when(anchored, F.col(START)).alias(START), *hours]
+    counts = {START: anchored, **{name: anchored & (F.col(f"{name}_ended") > year_start) for name in HOURS_COLUMNS}}
+    return [F.when(condition, F.col(name)).alias(name) for name, condition in counts.items()]

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studypace.operators.business_days import date_spine
+from studypace.frames import with_computed
+from studypace.functions.measures import or_zero
 from studypace.operators.components import connected_components
 from studypace.operators.ordering import with_row_number
-from studypace.operators.ranges import split_by_months_in_use
+from studypace.operators.ranges import PIECE, join_pieces, split_by_months_in_use
 from studypace.sources.uploads import STUDY_LAYOUT, Layout, file_defect, good_lines, has_header, parse_lines
 
 
@@ -35,7 +36,8 @@ def validate_uploads(files: DataFrame, layout: Layout) -> DataFrame:
     )
     described = files.withColumns({"defect": file_defect(layout), "digest": _digest()})
     originals = described.groupBy("learner_id", "digest").agg(F.min_by("file_id", upload_order()).alias("file_id"))
-    verdict = F.when(F.col("bad_lines").isNull(), "no_lines").when(F.col("bad_lines") > 0, "has_bad_lines").otherwise("ok")
+    bad_lines = F.col("bad_lines")
+    verdict = F.when(bad_lines.isNull(), "no_lines").when(bad_lines > 0, "has_bad_lines").otherwise("ok")
     return (
         described.join(line_counts, "file_id", "left")
         .join(originals.select("file_id", F.lit(True).alias("is_original")), "file_id", "left")
@@ -43,7 +45,7 @@ def validate_uploads(files: DataFrame, layout: Layout) -> DataFrame:
             "file_id",
             "learner_id",
             F.coalesce("defect", verdict).alias("verdict"),
-            *(F.coalesce(name, F.lit(0)).alias(name) for name in ("ok_lines", "bad_lines")),
+            *(or_zero(name).alias(name) for name in ("ok_lines", "bad_lines")),
             "first_bad_line",
             (F.col("digest").isNotNull() & F.col("is_original").isNull()).alias("is_resent"),
         )
@@ -69,7 +71,7 @@ def upload_changes(files: DataFrame) -> DataFrame:
     lines = good_lines(parse_lines(files.join(roles, "file_id"), STUDY_LAYOUT))
     is_new = F.col("file_id") == F.col("comparison.file_id")
     sums = {
-        f"{side}_{name}": F.sum(F.when(on_side, F.coalesce(name, F.lit(0))))
+        f"{side}_{name}": F.sum(F.when(on_side, or_zero(name)))
         for side, on_side in (("old", ~is_new), ("new", is_new))
         for name in ("actual", "target")
     }
@@ -82,8 +84,9 @@ def upload_changes(files: DataFrame) -> DataFrame:
         lines.withColumn("comparison", F.explode("comparisons"))
         .groupBy("comparison.file_id", "date", "category", "learner_id", "comparison.previous_file_id")
         .agg(*(value.alias(name) for name, value in sums.items()))
-        .select("file_id", "date", "category", "learner_id", "previous_file_id", change_kind.alias("change_kind"), *sums)
+        .withColumn("change_kind", change_kind)
         .where(F.col("change_kind").isNotNull())
+        .select("file_id", "date", "category", "learner_id", "previous_file_id", "change_kind", *sums)
     )
 
 
@@ -93,19 +96,14 @@ def file_coverage(lines: DataFrame) -> DataFrame:
     return files.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
 
-def winning_files(coverage: DataFrame, days: DataFrame) -> DataFrame:
-    """The ``file_id`` of the learner's latest covering file for each day of the months that ``days`` touches.
+def standing_rows(rows: DataFrame, coverage: DataFrame) -> DataFrame:
+    """The rows whose day no file in ``coverage`` speaks for that the learner uploaded later than the row's own."""
+    return _join_later_files(rows, coverage, "left_anti")
 
-    Spans are cut at month ends and only the latest file of each distinct piece is kept. However many files an account
-    sends, a month has fewer than 500 such pieces to expand into days.
-    """
-    pieces = (
-        split_by_months_in_use(coverage, "first_date", "last_date", days, ["learner_id"])
-        .groupBy("learner_id", "piece_first", "piece_last")
-        .agg(F.max(upload_order()).alias("latest"))
-    )
-    covered = date_spine(pieces, "piece_first", "piece_last")
-    return covered.groupBy("learner_id", "date").agg(F.max("latest")["file_id"].alias("file_id"))
+
+def overruled_rows(rows: DataFrame, coverage: DataFrame) -> DataFrame:
+    """The rows that are not :func:`standing_rows`."""
+    return _join_later_files(rows, coverage, "left_semi")
 
 
 def linked_accounts(files: DataFrame, min_characters: int = 200) -> DataFrame:
@@ -114,7 +112,8 @@ def linked_accounts(files: DataFrame, min_characters: int = 200) -> DataFrame:
     Files under ``min_characters`` match by chance and link no one. Each sender of a text is linked only to its
     smallest sender, which connects the same accounts as linking every pair would.
     """
-    sent = files.where(F.length("csv_text") >= min_characters).select("learner_id", _digest().alias("digest")).distinct()
+    digested = with_computed(files.where(F.length("csv_text") >= min_characters), "digest", _digest())
+    sent = digested.select("learner_id", "digest").dropna().distinct()
     links = sent.join(sent.groupBy("digest").agg(F.min("learner_id").alias("first_sender")), "digest")
     linked = connected_components(links, "learner_id", "first_sender").toDF("learner_id", "group_id")
     sizes = linked.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
@@ -128,6 +127,19 @@ def linked_accounts(files: DataFrame, min_characters: int = 200) -> DataFrame:
     )
 
 
+def _join_later_files(rows: DataFrame, coverage: DataFrame, how: str) -> DataFrame:
+    """Spans are cut at month ends and only the latest file of each distinct piece is kept.
+
+    However many files an account sends, a row is therefore compared with fewer than 500 pieces.
+    """
+    pieces = (
+        split_by_months_in_use(coverage, "first_date", "last_date", rows, ["learner_id"])
+        .groupBy("learner_id", *PIECE)
+        .agg(F.max(upload_order()).alias("latest"))
+    )
+    return join_pieces(rows, pieces, ["learner_id"], how, F.col("latest") > upload_order()).select(rows.columns)
+
+
 def _digest() -> Column:
     """SHA-256 of the whole text, which stands in for it so that texts are compared without being shuffled."""
     return F.sha2("csv_text", 256)

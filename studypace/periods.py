@@ -46,10 +46,19 @@ class Period:
     def days(self) -> int:
         return max((self.last - self.first).days + 1, 0)
 
+    def widened(self, before: int = 0, after: int = 0) -> Period:
+        """The period with more days at either end, as far as the calendar goes."""
+        first = max(self.first.toordinal() - before, date.min.toordinal())
+        last = min(self.last.toordinal() + after, date.max.toordinal())
+        return Period(date.fromordinal(first), date.fromordinal(last))
+
     def overlaps(self, other: Period) -> bool:
         return max(self.first, other.first) <= min(self.last, other.last)
 
 
+ALL_DAYS = Period(date.min, date.max)
+
+
 def _parse_day(text: str) -> date:
     fields = _SLASHED_DAY.fullmatch(text)
     if fields is None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from studypace.frames import spread
 from studypace.jobs import calendars as jobs
-from studypace.operators import balancing, plan_audits, schedules, schools
+from studypace.operators import balancing, plan_audits, schedules, schools, sheets
 from studypace.operators.activity import distinct_entries
 from studypace.operators.business_days import business_days, date_spine
 from studypace.operators.holidays import holiday_dimension
@@ -18,13 +18,14 @@ from studypace.sources.workspace import new_folder
 @query
 def plan_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every learner's planned hours for each day of the fiscal year."""
-    return schedules.learner_calendars(load_table(spark, data_dir, "schedule_changes"), inputs.holidays(spark, data_dir), YEAR)
+    changes = load_table(spark, data_dir, "schedule_changes")
+    return schedules.learner_calendars(changes, inputs.holidays(spark, data_dir), YEAR)
 
 
 @query
 def subject_plan_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every learner's planned hours per subject for each day of the fiscal year."""
-    return _subject_days(spark, data_dir).select("learner_id", "category", "date", "is_holiday", "hours")
+    return inputs.subject_days(spark, data_dir).select("learner_id", "category", "date", "is_holiday", "hours")
 
 
 @query
@@ -49,7 +50,7 @@ def fiscal_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def write_calendar_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the plan calendar of the delivered schedule changes as CSV, and read the files back."""
-    calendar = schedules.select_calendar_columns(_learner_days(spark, data_dir), LEARNER)
+    calendar = schedules.select_calendar_columns(inputs.learner_days(spark, data_dir), LEARNER)
     return jobs.write_calendar_csv(calendar, new_folder(spark, "calendar"), LEARNER)
 
 
@@ -64,11 +65,8 @@ def backfill_plan_years(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def log_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a study log sheet per learner with the targets filled in, and list the lines below each header."""
-    sheets = jobs.export_log_sheets(
-        inputs.subject_intervals(spark, data_dir), inputs.holidays(spark, data_dir), YEAR, new_folder(spark, "sheets")
-    )
-    lines = sheets.select("learner_id", F.posexplode(F.split("csv_text", "\n")).alias("position", "line"))
-    return lines.where(F.col("position") > 0).select("learner_id", (F.col("position") + 1).alias("line_no"), "line")
+    intervals, holidays = inputs.subject_intervals(spark, data_dir), inputs.holidays(spark, data_dir)
+    return sheets.sheet_lines(jobs.export_log_sheets(intervals, holidays, YEAR, new_folder(spark, "sheets")))
 
 
 @query
@@ -80,9 +78,8 @@ def schedule_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def asof_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log entry with the schedule that was in force for its learner on its date."""
-    entries = inputs.activity(spark, data_dir).select("entry_id", "learner_id", "date")
-    scheduled = schedules.asof_schedule(entries, inputs.changes(spark, data_dir), LEARNER, "change_id")
-    return distinct_entries(scheduled, "learner_id", "date", schedules.START, *schedules.HOURS_COLUMNS)
+    entries = distinct_entries(inputs.activity(spark, data_dir), "learner_id", "date")
+    return schedules.asof_schedule(entries, inputs.changes(spark, data_dir), LEARNER, "change_id")
 
 
 @query
@@ -109,9 +106,8 @@ def plan_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def target_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fiscal year's entries whose typed target is blank or is not what their subject schedule plans."""
-    return plan_audits.target_reconciliation(
-        inputs.activity(spark, data_dir, YEAR), inputs.subject_intervals(spark, data_dir), inputs.holidays(spark, data_dir)
-    )
+    intervals, holidays = inputs.subject_intervals(spark, data_dir), inputs.holidays(spark, data_dir)
+    return plan_audits.target_reconciliation(inputs.activity(spark, data_dir, YEAR), intervals, holidays)
 
 
 @query
@@ -123,7 +119,7 @@ def infer_schedule_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def balance_subject_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly subject hours rescaled to fit each learner's overall plan."""
-    return balancing.balance_subject_plan(_subject_days(spark, data_dir), _learner_days(spark, data_dir))
+    return balancing.balance_subject_plan(inputs.subject_days(spark, data_dir), inputs.learner_days(spark, data_dir))
 
 
 @query
@@ -161,18 +157,11 @@ def trim_to_fiscal_year(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def pick_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each planned day's hours beside the two scheduled values they were chosen from."""
-    return _learner_days(spark, data_dir).select("learner_id", "date", "is_holiday", *schedules.HOURS_COLUMNS, "hours")
+    days = inputs.learner_days(spark, data_dir)
+    return days.select("learner_id", "date", "is_holiday", *schedules.HOURS_COLUMNS, "hours")
 
 
 @query
 def select_calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subject plans in the layout of a published calendar, with day and holiday names."""
-    return schedules.select_calendar_columns(_subject_days(spark, data_dir), ["learner_id", "category"])
-
-
-def _learner_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedules.planned_days(inputs.intervals(spark, data_dir), inputs.year_days(spark, data_dir))
-
-
-def _subject_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedules.planned_days(inputs.subject_intervals(spark, data_dir), inputs.year_days(spark, data_dir))
+    return schedules.select_calendar_columns(inputs.subject_days(spark, data_dir), ["learner_id", "category"])

@@ -56,57 +56,57 @@ def nightly_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed activity table, to which the stream of deliveries appends each entry exactly once."""
-    return _replayed(LogIngest(spark, *_folders(spark)), data_dir, "study_log")
+    return _replayed(LogIngest(spark, *_folders(spark)), data_dir)
 
 
 @query
 def stream_weekly_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every learner's weekly actual against target, kept current however late entries arrive."""
-    return _replayed(LiveWeeklyDetail(spark, *_folders(spark)), data_dir, "study_log")
+    return _replayed(LiveWeeklyDetail(spark, *_folders(spark)), data_dir)
 
 
 @query
 def stream_upload_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's totals per category, refreshed whenever they upload a study file."""
-    return _replayed(UploadReports(spark, *_folders(spark)), data_dir, "study_files")
+    return _replayed(UploadReports(spark, *_folders(spark)), data_dir)
 
 
 @query
 def stream_plan_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan calendar, kept current as schedule changes arrive."""
-    return _replayed(PlanRefresh(spark, *_folders(spark), holidays(spark, data_dir), YEAR), data_dir, "schedule_changes")
+    return _replayed(PlanRefresh(spark, *_folders(spark), holidays(spark, data_dir), YEAR), data_dir)
 
 
 @query
 def stream_week_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final statement of each learner's week, issued after three days of grace."""
-    return _replayed(WeekClose(spark, *_folders(spark)), data_dir, "study_log")
+    return _replayed(WeekClose(spark, *_folders(spark)), data_dir)
 
 
 @query
 def stream_plan_reached(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices sent at the entry with which a learner reaches their planned hours for the week."""
     calendar = learner_calendars(load_table(spark, data_dir, "schedule_changes"), holidays(spark, data_dir), YEAR)
-    return _replayed(PlanReached(spark, *_folders(spark), calendar, YEAR), data_dir, "study_log")
+    return _replayed(PlanReached(spark, *_folders(spark), calendar, YEAR), data_dir)
 
 
 @query
 def stream_inactivity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised when a learner sends nothing for more than a week."""
-    return _replayed(InactivityAlerts(spark, *_folders(spark)), data_dir, "study_log")
+    return _replayed(InactivityAlerts(spark, *_folders(spark)), data_dir)
 
 
 @query
 def stream_school_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's entries, learners and hours received in 24-hour periods that start every six hours."""
-    return _replayed(SchoolActivity(spark, *_folders(spark), load_table(spark, data_dir, "learners")), data_dir, "study_log")
+    return _replayed(SchoolActivity(spark, *_folders(spark), load_table(spark, data_dir, "learners")), data_dir)
 
 
 @query
 def stream_edit_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail that matches each edit with the entry whose hours it changes."""
     trail = EditTrail(spark, *_folders(spark))
-    replay(trail, arrival_batches(spark, data_dir, ["study_log", "log_edits"]))
+    replay(trail, arrival_batches(spark, data_dir, list(trail.inputs)))
     trail.close()
     return trail.read()
 
@@ -117,6 +117,6 @@ def _folders(spark: SparkSession) -> tuple[str, str]:
     return f"{folder}/inbox", f"{folder}/output"
 
 
-def _replayed(job: StreamingJob, data_dir: str, table: str) -> DataFrame:
-    replay(job, arrival_batches(job.spark, data_dir, [table]))
+def _replayed(job: StreamingJob, data_dir: str) -> DataFrame:
+    replay(job, arrival_batches(job.spark, data_dir, list(job.inputs)))
     return job.read()

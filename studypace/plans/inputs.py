@@ -11,7 +11,7 @@ from studypace.operators.activity import dated_activity
 from studypace.operators.business_days import business_days
 from studypace.operators.holidays import holiday_dimension
 from studypace.operators.progress import daily_ledger
-from studypace.operators.schedules import readable_changes, schedule_intervals
+from studypace.operators.schedules import planned_days, readable_changes, schedule_intervals
 from studypace.periods import Period
 from studypace.sources.tables import load_table
 
@@ -63,5 +63,13 @@ def subject_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule_intervals(subject_changes, YEAR, ["learner_id", "category"], "change_id", "drop")
 
 
+def learner_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planned_days(intervals(spark, data_dir), year_days(spark, data_dir))
+
+
+def subject_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planned_days(subject_intervals(spark, data_dir), year_days(spark, data_dir))
+
+
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_ledger(intervals(spark, data_dir), year_days(spark, data_dir), activity(spark, data_dir, YEAR))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studypace.operators import progress
-from studypace.plans.inputs import LAST_QUARTER, YEAR, ledger, query
+from studypace.plans.inputs import LAST_QUARTER, YEAR, activity, learner_days, ledger, query
 
 
 @query
 def plan_vs_actual_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's logged hours against their plan in every week of the fiscal year."""
-    return progress.plan_vs_actual_weekly(ledger(spark, data_dir))
+    return progress.plan_vs_actual_weekly(learner_days(spark, data_dir), activity(spark, data_dir, YEAR))
 
 
 @query
@@ -21,7 +21,7 @@ def fiscal_year_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def catch_up_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last quarter replanned so that each learner makes up the shortfall of the first three."""
-    return progress.catch_up_plan(ledger(spark, data_dir), LAST_QUARTER.first)
+    return progress.catch_up_plan(learner_days(spark, data_dir), activity(spark, data_dir, YEAR), LAST_QUARTER.first)
 
 
 @query

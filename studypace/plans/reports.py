@@ -17,7 +17,8 @@ from studypace.vocabulary import HOURS_UNIT, PERIOD_LABELS, SUBJECT_COLUMNS
 @query
 def prepare_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fiscal year's log rows into the typed activity table, setting unreadable ones aside."""
-    return activity_table.prepare_activity(load_table(spark, data_dir, "study_log"), YEAR, new_folder(spark, "activity"))
+    log = load_table(spark, data_dir, "study_log")
+    return activity_table.prepare_activity(log, YEAR, new_folder(spark, "activity"))
 
 
 @query
@@ -121,7 +122,7 @@ def interleave_actual_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_all_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same two rows per week, with an hours and a rate column for every category logged in the fiscal year."""
     rate_suffix = " " + PERIOD_LABELS["achievement_rate"]
-    return pivots.interleave_actual_target(inputs.activity(spark, data_dir, YEAR), None, LEARNER, rate_suffix)
+    return pivots.pivot_all_categories(inputs.activity(spark, data_dir, YEAR), LEARNER, rate_suffix)
 
 
 @query

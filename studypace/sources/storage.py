@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studypace.frames import join_null_safe, union_all
+from studypace.periods import Period
 from studypace.sources.workspace import Folder
 
 # Standard CSV: quotes are doubled, white space is kept, a null is an empty field and empty text is "".
@@ -103,6 +104,22 @@ class CsvTable(Table):
         return reader.csv(folders, self._schema, multiLine=True, nullValue="\N{NULL}")
 
 
+class DatedTable(Table):
+    """A table whose parts are named for the days they cover, so that a read of some days opens only their parts."""
+
+    def write_days(self, rows: DataFrame, days: Period, label: str = "days") -> DataFrame:
+        return self.write(rows, self.part_name(days, label))
+
+    def parts_within(self, days: Period) -> dict[str, Period]:
+        """The parts that cover any of the days, oldest first, each with all the days it covers."""
+        covered = {part: Period.from_name(part.partition("_")[2]) for part in self.parts()}
+        return {part: period for part, period in covered.items() if period.overlaps(days)}
+
+    @staticmethod
+    def part_name(days: Period, label: str) -> str:
+        return f"{label}_{days.name}"
+
+
 class KeyedTable:
     """A table updated by key: a merge writes only the rows it changes, and a read takes each key's latest rows.
 
@@ -120,15 +137,22 @@ class KeyedTable:
     def merge(self, rows: DataFrame, batch: str, removed: DataFrame | None = None) -> None:
         """Give the keys in ``rows`` these rows, and the other keys in ``removed`` none. ``batch`` names the merge."""
         if len(self._live_parts()) > self._compact_after:
-            self._table.write(self._stamped(self.read()), self._SNAPSHOT)
-        changes = self._stamped(rows)
+            self._table.write(_stamped(self.read(), self._table.next_number()), self._SNAPSHOT)
+        version = self._table.next_number()
+        changes = _stamped(rows, version)
         if removed is not None:
-            changes = union_all(changes, self._stamped(removed.select(*self._keys), removed=True))
-        self._table.write(changes, f"{batch}.{self._table.next_number()}")
+            changes = union_all(changes, _stamped(removed.select(*self._keys), version, removed=True))
+        self._table.write(changes, f"{batch}.{version}")
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``matching``, only those that equal one of its rows in all of its columns.
 
-    def read(self) -> DataFrame:
+        That filter comes first, so looking up a batch small enough to broadcast shuffles only the rows it finds.
+        """
         parts = self._live_parts()
         rows = self._table.read(*parts).where(~F.col("_removed"))
+        if matching is not None:
+            rows = join_null_safe(rows, matching.distinct(), matching.columns, "left_semi")
         if len(parts) > 1:
             changed = self._table.read(*parts[1:]).groupBy(*self._keys).agg(F.max("_version").alias("_latest"))
             rows = join_null_safe(rows, changed, self._keys, "left_anti", F.col("_version") < F.col("_latest"))
@@ -152,5 +176,6 @@ class KeyedTable:
         parts = list(self._table.parts())
         return parts[parts.index(self._SNAPSHOT) :] if self._SNAPSHOT in parts else parts
 
-    def _stamped(self, rows: DataFrame, removed: bool = False) -> DataFrame:
-        return rows.withColumns({"_version": F.lit(self._table.next_number()), "_removed": F.lit(removed)})
+
+def _stamped(rows: DataFrame, version: int, removed: bool = False) -> DataFrame:
+    return rows.withColumns({"_version": F.lit(version), "_removed": F.lit(removed)})

@@ -1,6 +1,5 @@
 """Study logs and schedules in CSV form: many untrusted uploads at once, or trusted files of any size."""
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -91,8 +90,8 @@ def parse_lines(files: DataFrame, layout: Layout) -> DataFrame:
     """One row per non-empty line below the header of each readable file, with the file's other columns.
 
     ``status`` is ``ok`` or the first thing wrong with the line: ``bad_shape``, ``bad_date`` or ``bad_hours``. The
-    layout's columns are typed on good lines and null on the others. A record never spans lines, so an unclosed quote
-    spoils one line and not the rest of the file. Nothing is shuffled.
+    layout's columns are typed on good lines; bad ones have their ``bad_text`` instead. A record never spans lines, so
+    an unclosed quote spoils one line and not the rest of the file. Nothing is shuffled.
     """
     kept = [name for name in files.columns if name != "csv_text"]
     lines = (
@@ -120,20 +119,20 @@ def parse_lines(files: DataFrame, layout: Layout) -> DataFrame:
     return lines.select(
         *kept,
         (F.col("position") + 1).alias("line_no"),
-        "line",
         "status",
+        F.when(F.col("status") != "ok", F.col("line")).alias("bad_text"),
         *(F.when(F.col("status") == "ok", value).alias(name) for name, value in values.items()),
     )
 
 
 def good_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("status") == "ok").drop("line", "status")
+    return lines.where(F.col("status") == "ok").drop("bad_text", "status")
 
 
 def rejected_uploads(files: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
     """Quarantine rows for the unreadable ``files`` and the bad ``lines``: where, why, and the text as it came."""
     bad_lines = lines.where(F.col("status") != "ok").select(
-        "file_id", "learner_id", "line_no", F.col("status").alias("reason"), F.col("line").alias("text")
+        "file_id", "learner_id", "line_no", F.col("status").alias("reason"), F.col("bad_text").alias("text")
     )
     bad_files = files.where(~has_header(layout)).select(
         "file_id", "learner_id", file_defect(layout).alias("reason"), F.col("csv_text").alias("text")

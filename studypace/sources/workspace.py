@@ -35,12 +35,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows whose partitions and order must stay exactly as they are."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 class Folder:
     """A folder on any file system that Hadoop can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:

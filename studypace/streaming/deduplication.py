@@ -1,51 +1,39 @@
 """Counting each delivery once, although the service may send exact copies of it at any later time."""
 
-from abc import abstractmethod
+from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studypace.operators.activity import filter_date_range
 from studypace.periods import Period
-from studypace.sources.storage import Table
-from studypace.streaming.runtime import StreamingJob
+from studypace.sources.storage import DatedTable
 
 
-class EntryStream(StreamingJob):
-    """A job that is handed each log entry exactly once.
+class EntryTable(DatedTable):
+    """A table to which each log entry is appended once, however often and however late it is delivered.
 
-    The first deliveries are kept in a table whose parts are named for the days on which their entries were received.
     A copy has its original's ``received_at``, so a batch is compared only with the parts that overlap its own days.
-    That needs no watermark, so nothing is ever too late, and no state that grows with the log.
+    That needs no watermark, so nothing is ever too late, and no stream state that grows with the log.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str):
-        super().__init__(spark, inbox, output)
-        self._delivered = Table(spark, f"{output}/first_deliveries")
-
-    @abstractmethod
-    def handle_entries(self, entries: DataFrame, received: Period, batch: str) -> None:
-        """Store a batch's new entries, repeatably. ``received`` spans the days on which the batch's rows arrived."""
-
-    def stream(self) -> DataFrame:
-        return self.deliveries("study_log")
-
-    def handle(self, rows: DataFrame, batch: str) -> None:
-        first, last = rows.agg(F.min("received_at").cast("date"), F.max("received_at").cast("date")).first()
-        received = Period(first or date.max, last or date.min)
-        part = f"{batch}_{received.name}"
-        overlapping = [
-            other
-            for other in self._delivered.parts()
-            if other != part and received.overlaps(Period.from_name(other.partition("_")[2]))
-        ]
+    def append_new(self, rows: DataFrame, received: Period, batch: str) -> DataFrame:
+        """Store and return the entries that no other batch brought. Repeating a batch gives the same entries."""
         entries = rows.distinct()
-        if overlapping:
-            seen = filter_date_range(self._delivered.read(*overlapping), received, "received_at")
+        others = [part for part in self.parts_within(received) if part != self.part_name(received, batch)]
+        if others:
+            seen = filter_date_range(self.read(*others), received, "received_at")
             entries = entries.join(seen, "entry_id", "left_anti")
-        self.handle_entries(self._delivered.write(entries, part), received, batch)
+        return self.write_days(entries, received, batch)
+
+
+def days_received(rows: DataFrame) -> Period:
+    """From the first through the last day on which any of the rows arrived; empty without rows."""
+    first, last = rows.agg(F.min("received_at").cast("date"), F.max("received_at").cast("date")).first()
+    return Period(first or date.max, last or date.min)
 
 
 def thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
@@ -54,7 +42,7 @@ def thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
     Streaming deduplication does not combine before its shuffle, so a flood of copies would all meet in one task.
     """
 
-    def first_of_each_key(batches):
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 

@@ -4,22 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypace.functions.dates import epoch_micros
-from studypace.functions.measures import HOURS_TYPE
+from studypace.functions.measures import HOURS_TYPE, or_zero
 from studypace.operators.activity import is_known_edit
 from studypace.sources.storage import Table
 from studypace.sources.tables import SCHEMAS
 from studypace.streaming.deduplication import thin_out_copies
-from studypace.streaming.runtime import StreamingJob
+from studypace.streaming.runtime import STREAM_DEFAULTS, StreamingJob
 
 
 class EditTrail(StreamingJob):
     """Records each edit once, beside the entry it corrects if that came within 14 days before or an hour after.
 
-    A match is recorded at once. An unmatched edit is recorded when both streams have moved past its last chance, or by
-    :meth:`close`. The join keeps only the entries that an edit can still match. Spark discards a row that is
-    delivered more than ``max_disorder`` behind the slower stream, and counts it in the query's progress.
+    A match is recorded at once. An unmatched edit is recorded with the first batch after both streams have moved past
+    its last chance, or by :meth:`close`. The join keeps only the entries that an edit can still match. Spark discards a
+    row that is delivered more than ``max_disorder`` behind the slower stream, and counts it in the query's progress.
     """
 
+    inputs = {
+        "study_log": ("entry_id", "actual", "received_at"),
+        "log_edits": ("edit_id", "entry_id", "edit_kind", "actual", "edited_at"),
+    }
+    # A batch without data would walk the whole join state just to report unmatched edits one batch sooner.
+    default_settings = {**STREAM_DEFAULTS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     _CLOSING = "closing"
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, max_disorder: str = "1 day"):
@@ -45,8 +51,9 @@ class EditTrail(StreamingJob):
         self._trail.write(_trail_rows(rows), batch)
 
     def close(self) -> None:
-        """Record the edits that still wait as unmatched. Call it when the feeds have ended and the stream has drained."""
-        delivered = self.spark.read.schema(SCHEMAS["log_edits"]).parquet(f"{self.inbox}/log_edits", recursiveFileLookup=True)
+        """Record the edits that still wait as unmatched, once the feeds have ended and the stream has drained."""
+        reader = self.spark.read.schema(SCHEMAS["log_edits"])
+        delivered = reader.parquet(f"{self.inbox}/log_edits", recursiveFileLookup=True)
         waiting = _edit_values(delivered).distinct().join(self.read(), "edit_id", "left_anti")
         no_entry = {"logged_id": F.lit(None).cast("bigint"), "old_actual": F.lit(None).cast(HOURS_TYPE)}
         self._trail.write(_trail_rows(waiting.withColumns(no_entry)), f"{self._CLOSING}{self._trail.next_number()}")
@@ -57,7 +64,7 @@ class EditTrail(StreamingJob):
     def _first_deliveries(self, stream: DataFrame, key: str, moment: str, event_time: str) -> DataFrame:
         """Each row once, with a watermarked ``event_time``. Copies share their timestamp, so old keys are forgotten."""
         timed = thin_out_copies(stream, key).withColumn(event_time, F.timestamp_micros(epoch_micros(moment)))
-        return timed.withWatermark(event_time, self._max_disorder).dropDuplicates([key, event_time])
+        return timed.withWatermark(event_time, self._max_disorder).dropDuplicatesWithinWatermark([key])
 
 
 def _edit_values(edits: DataFrame) -> DataFrame:
@@ -67,7 +74,7 @@ def _edit_values(edits: DataFrame) -> DataFrame:
 
 def _trail_rows(joined: DataFrame) -> DataFrame:
     matched = F.col("logged_id").isNotNull()
-    change = F.coalesce("new_actual", F.lit(0)) - F.coalesce("old_actual", F.lit(0))
+    change = or_zero("new_actual") - or_zero("old_actual")
     return joined.select(
         *("edit_id", "entry_id", "edit_kind"),
         matched.alias("matched"),

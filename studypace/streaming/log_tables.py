@@ -3,25 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypace.operators.activity import ACTIVITY_COLUMNS, dated_activity, undated_entries
+from studypace.operators.activity import ACTIVITY_COLUMNS, ENTRY_VALUES, dated_activity, undated_entries, with_week
 from studypace.operators.summaries import WEEKLY_GROUP, summarise
-from studypace.periods import Period
-from studypace.sources.storage import KeyedTable, Table
-from studypace.streaming.deduplication import EntryStream, thin_out_copies
+from studypace.sources.storage import KeyedTable
+from studypace.streaming.deduplication import EntryTable, days_received, thin_out_copies
 from studypace.streaming.runtime import StreamingJob
 
 
-class LogIngest(EntryStream):
+class LogIngest(StreamingJob):
     """Appends each entry exactly once: to ``activity``, or to ``quarantine`` if it has no readable date."""
 
+    inputs = {"study_log": ("entry_id", *ENTRY_VALUES, "received_at")}
+
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         super().__init__(spark, inbox, output)
-        self._activity = Table(spark, f"{output}/activity")
-        self.quarantine = Table(spark, f"{output}/quarantine")
+        self._activity = EntryTable(spark, f"{output}/activity")
+        self.quarantine = EntryTable(spark, f"{output}/quarantine")
 
-    def handle_entries(self, entries: DataFrame, received: Period, batch: str) -> None:
-        self.quarantine.write(undated_entries(entries), batch)
-        self._activity.write(dated_activity(entries).select(*ACTIVITY_COLUMNS, "received_at"), batch)
+    def handle(self, rows: DataFrame, batch: str) -> None:
+        received = days_received(rows)
+        self.quarantine.append_new(undated_entries(rows), received, batch)
+        self._activity.append_new(dated_activity(rows).select(*ACTIVITY_COLUMNS, "received_at"), received, batch)
 
     def read(self) -> DataFrame:
         return self._activity.read()
@@ -34,6 +36,7 @@ class LiveWeeklyDetail(StreamingJob):
     disk. In return a batch costs only its own size, without a look at the stored table.
     """
 
+    inputs = {"study_log": ("entry_id", *ENTRY_VALUES)}
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
@@ -41,9 +44,9 @@ class LiveWeeklyDetail(StreamingJob):
         self._detail = KeyedTable(spark, f"{output}/weekly_detail", WEEKLY_GROUP)
 
     def stream(self) -> DataFrame:
-        rows = dated_activity(self.deliveries("study_log")).select("entry_id", *WEEKLY_GROUP, "actual", "target")
+        rows = dated_activity(super().stream()).drop("date_text", "week")
         entries = thin_out_copies(rows, "entry_id").dropDuplicates(["entry_id"])
-        return summarise(entries, WEEKLY_GROUP, F.count("*").alias("entries"))
+        return summarise(with_week(entries), WEEKLY_GROUP, F.count("*").alias("entries"))
 
     def handle(self, rows: DataFrame, batch: str) -> None:
         self._detail.merge(rows, batch)

@@ -7,44 +7,50 @@ from pyspark.sql import functions as F
 
 from studypace.frames import cached, union_all
 from studypace.functions.dates import day_literal, epoch_micros, week_start
-from studypace.functions.measures import achievement_rate, total
-from studypace.operators.activity import dated_activity, with_week
+from studypace.functions.measures import achievement_rate, or_zero, total
+from studypace.operators.activity import ENTRY_VALUES, dated_activity
 from studypace.operators.ordering import with_running_total
+from studypace.operators.progress import weekly_plan
 from studypace.operators.summaries import sum_actual_target
 from studypace.periods import Period
 from studypace.sources.storage import KeyedTable, Table
 from studypace.sources.workspace import materialize
-from studypace.streaming.deduplication import EntryStream
+from studypace.streaming.deduplication import EntryTable, days_received
 from studypace.streaming.runtime import StreamingJob
 
 _SUM_TYPE = "decimal(38,4)"
 
 
-class WeekClose(EntryStream):
+class WeekClose(StreamingJob):
     """Issues one final statement per learner and Monday-to-Sunday week once the days of grace have passed.
 
-    The clock is the latest ``received_at``. Entries that miss the deadline go to ``late_entries``. A week closes by the
-    study date and not by arrival, which a watermarked window cannot express, so the open weeks' sums are kept in a table.
+    The clock is the latest ``received_at``. Entries that miss the deadline go to ``late_entries``. A week gathers its
+    entries by study date but closes by arrival time, which a watermarked window cannot express, so the open weeks' sums
+    are kept in a table.
     """
 
+    inputs = {"study_log": ("entry_id", *ENTRY_VALUES, "received_at")}
     _WEEK = ("learner_id", "week_start")
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, grace_days: int = 3):
         super().__init__(spark, inbox, output)
         self._grace_days = grace_days
+        self._entries = EntryTable(spark, f"{output}/entries")
         self._open_weeks = KeyedTable(spark, f"{output}/open_weeks", self._WEEK)
         self._statements = Table(spark, f"{output}/statements")
         self.late_entries = Table(spark, f"{output}/late_entries")
 
-    def handle_entries(self, entries: DataFrame, received: Period, batch: str) -> None:
+    def handle(self, rows: DataFrame, batch: str) -> None:
         last_batch, earlier_clock = self._position()
         if batch == last_batch:
             return
+        received = days_received(rows)
+        entries = self._entries.append_new(dated_activity(rows).drop("date_text", "week"), received, batch)
         clock = max(earlier_clock, received.last)
         deadline = F.date_add("week_start", 7 + self._grace_days)
         # An entry that is delivered out of order, after its week was closed, is late whatever its timestamp says.
         is_late = F.greatest(F.to_date("received_at"), day_literal(earlier_clock)) >= deadline
-        dated = dated_activity(entries).withColumn("week_start", week_start("date"))
+        dated = entries.withColumn("week_start", week_start("date"))
         self.late_entries.write(dated.where(is_late), batch)
         amounts = dated.where(~is_late).withColumns({"entries": F.lit(1), "is_new": F.lit(True)})
         if last_batch is not None:
@@ -70,29 +76,31 @@ class WeekClose(EntryStream):
         return batch, date.fromisoformat(clock)
 
 
-class PlanReached(EntryStream):
+class PlanReached(StreamingJob):
     """Sends one notice per learner and week, at the entry with which their hours first reach the week's plan.
 
-    ``calendar`` is the plan calendar of ``year``. Each week's total so far is kept in a table, and the running total
-    within a batch is split over tasks, so a shared account is no slower to follow than any other.
+    ``calendar`` is the plan calendar of ``year``. Each week's total so far is kept in a table. A stateful function would
+    hand one task all of a shared account's week; here a large week's running total is split over tasks.
     """
 
+    inputs = {"study_log": ("entry_id", "learner_id", "date_text", "actual", "received_at")}
     _WEEK = ("learner_id", "week")
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, calendar: DataFrame, year: Period):
         super().__init__(spark, inbox, output)
-        weekly_plan = with_week(calendar).groupBy(*self._WEEK).agg(total("hours").alias("planned"))
-        self._plan = materialize(weekly_plan.where(F.col("planned") > 0), "weekly-plan")
+        self._plan = materialize(weekly_plan(calendar).where(F.col("planned") > 0), "weekly-plan")
         self._year = year
+        self._entries = EntryTable(spark, f"{output}/entries")
         self._totals = KeyedTable(spark, f"{output}/week_totals", self._WEEK)
         self._notices = Table(spark, f"{output}/notices")
 
-    def handle_entries(self, entries: DataFrame, received: Period, batch: str) -> None:
+    def handle(self, rows: DataFrame, batch: str) -> None:
         if batch == self._totals.last_batch():
             return
         week, arrival = list(self._WEEK), ["received_at", "entry_id"]
-        studied = dated_activity(entries, self._year).select(*week, *arrival, "actual")
-        running = with_running_total(studied, "gained", F.col("actual"), week, arrival)
+        studied = dated_activity(rows, self._year).select(*week, *arrival, "actual")
+        entries = self._entries.append_new(studied, days_received(rows), batch)
+        running = with_running_total(entries, "gained", F.col("actual"), week, arrival)
         so_far = (F.col("carried") + F.col("gained")).cast(_SUM_TYPE)
         reaching = F.when(so_far >= F.col("planned"), F.struct(*arrival, so_far.alias("actual")))
         progress = (
@@ -114,7 +122,7 @@ class PlanReached(EntryStream):
         if not self._totals.exists():
             return self._plan.withColumn("carried", F.lit(0))
         weeks = self._plan.join(self._totals.read(), list(self._WEEK), "left")
-        return weeks.where(~F.col("is_reached").eqNullSafe(True)).withColumn("carried", F.coalesce("carried", F.lit(0)))
+        return weeks.where(~F.col("is_reached").eqNullSafe(True)).withColumn("carried", or_zero("carried"))
 
 
 class InactivityAlerts(StreamingJob):
@@ -125,6 +133,7 @@ class InactivityAlerts(StreamingJob):
     silence of exactly the limit too short, as it should be.
     """
 
+    inputs = {"study_log": ("learner_id", "received_at")}
     _STRETCH = 1000
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, silence: timedelta = timedelta(hours=168)):
@@ -136,7 +145,7 @@ class InactivityAlerts(StreamingJob):
         gap = self._silence // timedelta(microseconds=1) * self._STRETCH + 1
         return (
             self.deliveries("study_log")
-            .select("learner_id", "received_at", F.timestamp_micros(epoch_micros("received_at") * self._STRETCH).alias("tick"))
+            .withColumn("tick", F.timestamp_micros(epoch_micros("received_at") * self._STRETCH))
             .withWatermark("tick", "0 seconds")
             .groupBy("learner_id", F.session_window("tick", f"{gap} microseconds"))
             .agg(F.max("received_at").alias("last_seen_at"))

@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypace.frames import cached, join_null_safe
-from studypace.operators.schedules import filter_effective_schedule, plan_calendar, readable_changes, unreadable_changes
+from studypace.operators.schedules import (
+    HOURS_COLUMNS,
+    START,
+    filter_effective_schedule,
+    plan_calendar,
+    readable_changes,
+    unreadable_changes,
+)
 from studypace.operators.summaries import summarise
-from studypace.operators.uploads import latest_files, upload_order
+from studypace.operators.uploads import upload_order
 from studypace.periods import Period
 from studypace.sources.storage import KeyedTable, Table
-from studypace.sources.uploads import STUDY_LAYOUT, good_lines, parse_lines, rejected_uploads
+from studypace.sources.uploads import STUDY_LAYOUT, good_lines, has_header, parse_lines, rejected_uploads
 from studypace.sources.workspace import materialize
 from studypace.streaming.runtime import StreamingJob
 
@@ -17,21 +24,23 @@ from studypace.streaming.runtime import StreamingJob
 class UploadReports(StreamingJob):
     """Keeps each learner's totals per category equal to those of their latest study file with the right header."""
 
+    inputs = {"study_files": ("file_id", "learner_id", "uploaded_at", "csv_text")}
+
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         super().__init__(spark, inbox, output)
         self._latest = KeyedTable(spark, f"{output}/latest_files", ["learner_id"])
         self._reports = KeyedTable(spark, f"{output}/reports", ["learner_id"])
         self.quarantine = Table(spark, f"{output}/quarantine")
 
-    def stream(self) -> DataFrame:
-        return self.deliveries("study_files")
-
     def handle(self, rows: DataFrame, batch: str) -> None:
-        newest = latest_files(rows, STUDY_LAYOUT).drop("csv_text")
+        readable = rows.where(has_header(STUDY_LAYOUT))
+        newest = readable.groupBy("learner_id").agg(F.max(upload_order()).alias("file")).select("learner_id", "file.*")
+        newest = materialize(newest, "newest-files")
         if self._latest.exists():
-            reported = self._latest.read().select("learner_id", upload_order().alias("reported"))
+            stored = self._latest.read(matching=newest.select("learner_id"))
+            reported = stored.select("learner_id", upload_order().alias("reported"))
             newest = join_null_safe(newest, reported, ["learner_id"], "left_anti", F.col("reported") >= upload_order())
-        with cached(parse_lines(rows, STUDY_LAYOUT)) as lines, cached(newest):
+        with cached(parse_lines(rows, STUDY_LAYOUT)) as lines:
             self.quarantine.write(rejected_uploads(rows, lines, STUDY_LAYOUT), batch)
             reports = summarise(
                 good_lines(lines),
@@ -52,6 +61,8 @@ class PlanRefresh(StreamingJob):
     A backdated change can move a learner's anchor, so the learners in a batch are replanned from their whole history.
     """
 
+    inputs = {"schedule_changes": ("change_id", "learner_id", START, *HOURS_COLUMNS, "recorded_at")}
+
     def __init__(self, spark: SparkSession, inbox: str, output: str, holidays: DataFrame, year: Period):
         super().__init__(spark, inbox, output)
         self._holidays = materialize(holidays, "holidays")
@@ -60,14 +71,12 @@ class PlanRefresh(StreamingJob):
         self._calendar = KeyedTable(spark, f"{output}/plan_calendar", ["learner_id"])
         self.quarantine = Table(spark, f"{output}/quarantine")
 
-    def stream(self) -> DataFrame:
-        return self.deliveries("schedule_changes")
-
     def handle(self, rows: DataFrame, batch: str) -> None:
         self.quarantine.write(unreadable_changes(rows), batch)
         new = self._history.write(filter_effective_schedule(readable_changes(rows), self._year.last), batch)
         changes = self._history.read().join(new.select("learner_id").distinct(), "learner_id", "left_semi")
-        self._calendar.merge(plan_calendar(changes, self._holidays, self._year, ["learner_id"], "change_id", "drop"), batch)
+        replanned = plan_calendar(changes, self._holidays, self._year, ["learner_id"], "change_id", "drop")
+        self._calendar.merge(replanned, batch)
 
     def read(self) -> DataFrame:
         return self._calendar.read()

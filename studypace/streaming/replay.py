@@ -11,7 +11,9 @@ from studypace.sources.workspace import Folder
 from studypace.streaming.runtime import StreamingJob
 
 
-def arrival_batches(spark: SparkSession, data_dir: str, names: Sequence[str], count: int = 3) -> list[dict[str, DataFrame]]:
+def arrival_batches(
+    spark: SparkSession, data_dir: str, names: Sequence[str], count: int = 3
+) -> list[dict[str, DataFrame]]:
     """Cut the tables at the same moments into ``count`` batches, about equal in size for the first table."""
     tables = {name: load_table(spark, data_dir, name) for name in names}
     quantiles = F.percentile_approx(ARRIVAL_COLUMNS[names[0]], [step / count for step in range(count)], 100)
@@ -31,23 +33,35 @@ def arrival_batches(spark: SparkSession, data_dir: str, names: Sequence[str], co
 
 
 def deliver(job: StreamingJob, tables: Mapping[str, DataFrame], delivery: str) -> None:
-    """Put rows into the job's inbox. They are written aside first, so a running stream sees all of a table's or none."""
-    for name, rows in tables.items():
-        rows.write.parquet(f"{job.inbox}/_staged/{delivery}/{name}")
-        Folder(job.spark, f"{job.inbox}/{name}").create()
-    staged = Folder(job.spark, f"{job.inbox}/_staged/{delivery}")
-    for name in tables:
-        staged.move(name, f"{job.inbox}/{name}/{delivery}")
+    """Put rows into the job's inbox. They are written aside first, so a stream sees all of a table's or none."""
+    _stage(job, tables, delivery)
+    _release(job, delivery)
 
 
 def replay(job: StreamingJob, batches: Sequence[Mapping[str, DataFrame]]) -> None:
-    """Run the job while the batches are delivered to it one by one, and stop it when it has read them all."""
-    query = None
+    """Run the job while the batches are delivered to it one by one, and stop it when it has read them all.
+
+    Each batch is written aside while the job still works on the one before.
+    """
+    deliver(job, batches[0], "replay0")
+    query = job.start()
     try:
-        for number, batch in enumerate(batches):
-            deliver(job, batch, f"replay{number}")
-            query = query or job.start()
+        for number, batch in enumerate(batches[1:], start=1):
+            _stage(job, batch, f"replay{number}")
             query.processAllAvailable()
+            _release(job, f"replay{number}")
+        query.processAllAvailable()
     finally:
-        if query is not None:
-            query.stop()
+        query.stop()
+
+
+def _stage(job: StreamingJob, tables: Mapping[str, DataFrame], delivery: str) -> None:
+    for name, rows in tables.items():
+        rows.select(*job.inputs[name]).write.parquet(f"{job.inbox}/_staged/{delivery}/{name}")
+        Folder(job.spark, f"{job.inbox}/{name}").create()
+
+
+def _release(job: StreamingJob, delivery: str) -> None:
+    staged = Folder(job.spark, f"{job.inbox}/_staged/{delivery}")
+    for name in staged.names():
+        staged.move(name, f"{job.inbox}/{name}/{delivery}")

@@ -5,8 +5,9 @@ keeps its checkpoint and its tables under ``output``, and resumes when it is sta
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -30,16 +31,20 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 class StreamingJob(ABC):
     """A stream from an inbox whose micro-batches update the tables under ``output``."""
 
-    output_mode = "append"
+    # The tables that the job reads, each with the columns it needs. A batch handler cannot prune the scan behind it.
+    inputs: ClassVar[Mapping[str, Sequence[str]]]
+    output_mode: ClassVar[str] = "append"
+    default_settings: ClassVar[Mapping[str, str]] = STREAM_DEFAULTS
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         self.spark = spark
         self.inbox = inbox
         self.output = output
 
-    @abstractmethod
     def stream(self) -> DataFrame:
-        """The streaming rows to handle."""
+        """The streaming rows to handle: unless overridden, the deliveries of the job's one input."""
+        (name,) = self.inputs
+        return self.deliveries(name)
 
     @abstractmethod
     def handle(self, rows: DataFrame, batch: str) -> None:
@@ -57,13 +62,14 @@ class StreamingJob(ABC):
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        unset = {key: value for key, value in STREAM_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
+        unset = {key: value for key, value in self.default_settings.items() if self.spark.conf.get(key, None) is None}
         with _settings(self.spark, unset):
             return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
     def deliveries(self, name: str) -> DataFrame:
         """The inbox of the table ``name`` as a stream."""
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.inbox}/{name}", recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self.inbox}/{name}").select(*self.inputs[name])
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         # A stream plans without adaptive execution, but a handler's joins are batch work and need its skew handling.

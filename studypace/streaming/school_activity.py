@@ -3,46 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypace.functions.dates import day_literal
 from studypace.functions.measures import total
+from studypace.operators.activity import filter_date_range
 from studypace.operators.schools import with_learner_columns
 from studypace.operators.summaries import sum_actual_target
-from studypace.periods import Period
-from studypace.sources.storage import KeyedTable, Table
-from studypace.streaming.deduplication import EntryStream
+from studypace.sources.storage import DatedTable, KeyedTable
+from studypace.streaming.deduplication import EntryTable, days_received
+from studypace.streaming.runtime import StreamingJob
 
 _STEP = "6 hours"
+_PERIOD = ("school_id", "period_start")
 
 
-class SchoolActivity(EntryStream):
+class SchoolActivity(StreamingJob):
     """Keeps entries, distinct learners and hours per school for 24-hour periods that start every six hours.
 
     A stream cannot count distinct learners exactly without gathering a school's learners in one state row. So each
     batch appends its sums per learner and six-hour slot, and the periods it touches are regrouped from those slots.
     """
 
+    inputs = {"study_log": ("entry_id", "learner_id", "actual", "target", "received_at")}
+
     def __init__(self, spark: SparkSession, inbox: str, output: str, learners: DataFrame):
         super().__init__(spark, inbox, output)
         self._learners = learners
-        self._slots = Table(spark, f"{output}/learner_slots")
-        self._periods = KeyedTable(spark, f"{output}/school_periods", ["school_id", "period_start"])
-
-    def stream(self) -> DataFrame:
-        return super().stream().drop("date_text", "category")
+        self._entries = EntryTable(spark, f"{output}/entries")
+        self._slots = DatedTable(spark, f"{output}/learner_slots")
+        self._periods = KeyedTable(spark, f"{output}/school_periods", _PERIOD)
 
-    def handle_entries(self, entries: DataFrame, received: Period, batch: str) -> None:
+    def handle(self, rows: DataFrame, batch: str) -> None:
+        received = days_received(rows)
+        entries = self._entries.append_new(rows, received, batch)
         slot = F.window("received_at", _STEP).start.alias("slot")
         sums = sum_actual_target(entries, ["learner_id", slot], F.count("*").alias("entries"))
-        self._slots.write(with_learner_columns(sums, self._learners, "school_id"), batch)
-        eve, last = F.date_sub(day_literal(received.first), 1), day_literal(received.last)
-        touched = (
-            self._slots.read()
-            .where(F.col("slot").cast("date").between(eve, F.date_add(last, 1)))
-            .withColumn("period_start", F.window("slot", "24 hours", _STEP).start)
-            .where(F.col("period_start").cast("date").between(eve, last))
-        )
+        self._slots.write_days(with_learner_columns(sums, self._learners, "school_id"), received, batch)
+        # A touched period may have begun the day before the batch's first, and may run into the day after its last.
+        starts, reach = received.widened(before=1), received.widened(before=1, after=1)
+        slots = filter_date_range(self._slots.read(*self._slots.parts_within(reach)), reach, "slot")
+        periods = slots.withColumn("period_start", F.window("slot", "24 hours", _STEP).start)
+        touched = filter_date_range(periods, starts, "period_start")
         counts = total("entries").alias("entries"), F.count_distinct("learner_id").alias("active_learners")
-        self._periods.merge(sum_actual_target(touched, ["school_id", "period_start"], *counts), batch)
+        self._periods.merge(sum_actual_target(touched, _PERIOD, *counts), batch)
 
     def read(self) -> DataFrame:
         return self._periods.read()

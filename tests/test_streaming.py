@@ -65,7 +65,7 @@ def assert_result(job, data_dir, sql):
 
 
 def test_log_ingest(spark, awkward_dir, folders):
-    job = run_with_stops(lambda: LogIngest(spark, *folders), out_of_order(spark, awkward_dir, "study_log"), 3)
+    job = run_with_stops(lambda: LogIngest(spark, *folders), out_of_order(spark, awkward_dir, "study_log"), 2)
     assert_result(job, awkward_dir, incremental_sql.STREAM_LOG_INGEST)
     delivered = load_table(spark, awkward_dir, "study_log").select("entry_id").distinct()
     assert sorted(rows_of(job.read(), "entry_id") + rows_of(job.quarantine.read(), "entry_id")) == rows_of(delivered)

@@ -1,26 +1,34 @@
 """Command line: run a job, a stream or a named query."""
 
 import argparse
-from collections.abc import Sequence
+import inspect
+import logging
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from studypace.jobs.activity_table import prepare_activity
 from studypace.jobs.calendars import backfill_plan_years, run_fiscal_calendar
+from studypace.jobs.current_log import WeeklyDetail
+from studypace.jobs.merged_uploads import MergedUploads
 from studypace.jobs.nightly import run_nightly_progress
 from studypace.jobs.reports import run_period_report, run_study_summaries
 from studypace.operators.holidays import holiday_dimension
+from studypace.periods import Period
+from studypace.plans import inputs
 from studypace.plans.catalog import named_queries
 from studypace.session import job_session
 from studypace.sources.holiday_feed import read_holiday_responses
 from studypace.sources.storage import Table
-from studypace.sources.tables import read_table
+from studypace.sources.tables import load_table, read_table
+from studypace.sources.uploads import STUDY_LAYOUT, read_uploads
 from studypace.streaming.edit_trail import EditTrail
 from studypace.streaming.log_tables import LiveWeeklyDetail, LogIngest
-from studypace.streaming.notices import InactivityAlerts, WeekClose
-from studypace.streaming.refreshers import UploadReports
+from studypace.streaming.notices import InactivityAlerts, PlanReached, WeekClose
+from studypace.streaming.refreshers import PlanRefresh, UploadReports
+from studypace.streaming.school_activity import SchoolActivity
 
-# The streams that need nothing but their inbox.
 STREAMS = {
     "log-ingest": LogIngest,
     "weekly-detail": LiveWeeklyDetail,
@@ -28,18 +36,26 @@ STREAMS = {
     "inactivity-alerts": InactivityAlerts,
     "upload-reports": UploadReports,
     "edit-trail": EditTrail,
+    "school-activity": SchoolActivity,
+    "plan-refresh": PlanRefresh,
+    "plan-reached": PlanReached,
 }
 
 _OPTIONS = {
     "fiscal-year": {"type": int, "help": "the year in which the fiscal year starts"},
     "years": {"type": int, "nargs": "+", "help": "the fiscal years to store"},
     "run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD"},
+    "as-of": {"type": date.fromisoformat, "help": "the cut-off day, YYYY-MM-DD"},
     "start": {"help": "first day, YYYY/MM/DD"},
     "end": {"help": "last day, YYYY/MM/DD"},
+    "period": {"nargs": 2, "metavar": ("START", "END"), "help": "first and last day, YYYY/MM/DD"},
     "schedules": {"help": "schedule files: a .parquet table, or a folder of LEARNER_ID/FILE_ID.csv"},
     "uploads": {"help": "study files: a .parquet table, or a folder of LEARNER_ID/FILE_ID.csv"},
     "holidays": {"help": "holiday responses: a .parquet table, or a folder of YEAR.json"},
     "changes": {"help": "the Parquet table of schedule changes"},
+    "log": {"help": "the Parquet table of log deliveries"},
+    "edits": {"help": "the Parquet table of log edits"},
+    "batch": {"help": "a name for this batch; give the same one to finish it after a stop"},
     "data-dir": {"help": "the folder that holds the input tables as NAME.parquet"},
     "inbox": {"help": "the folder into which deliveries are moved"},
     "output": {"help": "the folder to write under"},
@@ -48,42 +64,95 @@ _OPTIONS = {
 }
 
 
+class UsageError(Exception):
+    """The options do not fit the chosen stream or query."""
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    options.pop("run")(job_session(), **options)
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("studypace").setLevel(logging.INFO)
+    try:
+        options.pop("run")(job_session(), **options)
+    except UsageError as error:
+        parser.error(str(error))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="studypace", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, run, purpose: str, *options: str) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable, purpose: str, required: str, optional: str = "") -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(run=run)
-        for option in (*options, "output"):
-            command.add_argument(f"--{option}", required="action" not in _OPTIONS[option], **_OPTIONS[option])
+        for option in (*required.split(), "output"):
+            command.add_argument(f"--{option}", required=True, **_OPTIONS[option])
+        for option in optional.split():
+            command.add_argument(f"--{option}", **_OPTIONS[option])
         return command
 
-    add("calendar", run_fiscal_calendar, "plan a fiscal year as CSV", "fiscal-year", "schedules", "holidays")
-    add("summaries", run_study_summaries, "write the summaries of a date range", "start", "end", "uploads")
-    add("report", run_period_report, "write the chart bars of a date range", "start", "end", "uploads")
-    add("backfill", _backfill, "store the plans of several years", "years", "changes", "holidays", "rebuild")
-    add("nightly", run_nightly_progress, "publish each learner's status", "run-date", "data-dir", "rebuild")
-    add("stream", _stream, "run or resume a streaming job", "inbox", "follow").add_argument("name", choices=STREAMS)
-    query = add("query", _query, "store the result of a named query", "data-dir")
+    add("calendar", run_fiscal_calendar, "plan a fiscal year as CSV", "fiscal-year schedules holidays")
+    add("summaries", run_study_summaries, "write the summaries of a date range", "start end uploads")
+    add("report", run_period_report, "write the chart bars of a date range", "start end uploads")
+    add("activity", _load_activity, "load a date range into the typed activity table", "start end log")
+    add("backfill", _backfill, "store the plans of several years", "years changes holidays", "rebuild")
+    add("merge-uploads", _merge_uploads, "merge study files into the current activity table", "uploads batch")
+    add("refresh", _refresh, "merge deliveries and edits into the log and its weekly detail", "log edits batch")
+    add("nightly", run_nightly_progress, "publish each learner's status", "run-date data-dir", "rebuild")
+    stream = add("stream", _stream, "run or resume a streaming job", "inbox", "data-dir fiscal-year follow")
+    stream.add_argument("name", choices=STREAMS)
+    query = add("query", _query, "store the result of a named query", "data-dir", "fiscal-year period as-of")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
     return parser
 
 
-def _backfill(spark: SparkSession, years: list[int], changes: str, holidays: str, rebuild: bool, output: str) -> DataFrame:
+def _load_activity(spark: SparkSession, start: str, end: str, log: str, output: str) -> None:
+    prepare_activity(read_table(spark, log, "study_log"), Period.parse(start, end), output)
+
+
+def _backfill(spark: SparkSession, years: list[int], changes: str, holidays: str, rebuild: bool, output: str) -> None:
     lookup = holiday_dimension(read_holiday_responses(spark, holidays))
-    return backfill_plan_years(read_table(spark, changes, "schedule_changes"), lookup, years, output, rebuild)
+    backfill_plan_years(read_table(spark, changes, "schedule_changes"), lookup, years, output, rebuild)
 
 
-def _stream(spark: SparkSession, name: str, inbox: str, follow: bool, output: str) -> None:
-    trigger = {"processingTime": "1 minute"} if follow else {"availableNow": True}
-    STREAMS[name](spark, inbox, output).start(**trigger).awaitTermination()
+def _merge_uploads(spark: SparkSession, uploads: str, batch: str, output: str) -> None:
+    MergedUploads(spark, output).merge(read_uploads(spark, uploads, STUDY_LAYOUT), batch)
+
 
+def _refresh(spark: SparkSession, log: str, edits: str, batch: str, output: str) -> None:
+    detail = WeeklyDetail(spark, output)
+    detail.refresh(read_table(spark, log, "study_log"), read_table(spark, edits, "log_edits"), batch)
 
-def _query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
-    return Table(spark, output).write(named_queries()[name](spark, data_dir))
+
+def _stream(
+    spark: SparkSession, name: str, inbox: str, output: str, data_dir: str | None, fiscal_year: int | None, follow: bool
+) -> None:
+    job = STREAMS[name](spark, inbox, output, **_side_inputs(spark, name, data_dir, fiscal_year))
+    trigger = {"processingTime": "1 minute"} if follow else {"availableNow": True}
+    job.start(**trigger).awaitTermination()
+
+
+def _side_inputs(spark: SparkSession, name: str, data_dir: str | None, fiscal_year: int | None) -> dict[str, object]:
+    """What a stream needs beside its inbox."""
+    job = STREAMS[name]
+    if job not in (SchoolActivity, PlanRefresh, PlanReached):
+        return {}
+    if data_dir is None:
+        raise UsageError(f"{name} needs --data-dir")
+    if job is SchoolActivity:
+        return {"learners": load_table(spark, data_dir, "learners")}
+    if fiscal_year is None:
+        raise UsageError(f"{name} needs --fiscal-year")
+    if job is PlanRefresh:
+        return {"holidays": inputs.holidays(spark, data_dir), "year": Period.fiscal_year(fiscal_year)}
+    return {"calendar": inputs.learner_days(spark, data_dir, fiscal_year), "year": Period.fiscal_year(fiscal_year)}
+
+
+def _query(spark: SparkSession, name: str, data_dir: str, output: str, period: list[str] | None, **scope) -> None:
+    build = named_queries()[name]
+    scope["period"] = period and Period.parse(*period)
+    given = {option: value for option, value in scope.items() if value is not None}
+    for option in given.keys() - inspect.signature(build).parameters.keys():
+        raise UsageError(f"{name} takes no --{option.replace('_', '-')}")
+    Table(spark, output).write(build(spark, data_dir, **given))

@@ -24,6 +24,11 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Partition by ``keys`` at the session's full width, ahead of a step that multiplies the rows.
 
@@ -32,7 +37,7 @@ def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """
     if not keys:
         return rows
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_width(rows), *keys)
 
 
 def join_null_safe(

@@ -10,7 +10,7 @@ from studypace.frames import cached, union_all
 from studypace.functions.dates import falls_in
 from studypace.functions.labels import plain_hours
 from studypace.operators.activity import with_week
-from studypace.operators.ordering import number_sorted_rows
+from studypace.operators.large_groups import number_sorted_rows
 from studypace.operators.pivots import interleave_actual_target
 from studypace.operators.requests import invalid_requests, period_reports, valid_requests
 from studypace.operators.series import period_total_series

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studypace.functions.dates import month_start, week_start
-from studypace.functions.measures import plausible_hours, total
+from studypace.functions.measures import or_zero, plausible_hours, total
 from studypace.models.fitting import fit_hours, fit_probability
 from studypace.operators.activity import filter_date_range
 from studypace.operators.schools import with_learner_columns
@@ -40,7 +40,7 @@ def forecast_weekly_hours(activity: DataFrame, scored: Period) -> DataFrame:
         "learner_id",
         F.date_add("week_start", 7).alias("next_week"),
         F.col("logged").alias("previous_actual"),
-        F.coalesce(_over_weeks(F.first("logged"), 1, 1), F.lit(0)).alias("actual"),
+        or_zero(_over_weeks(F.first("logged"), 1, 1)).alias("actual"),
         *(value.alias(name) for name, value in features.items()),
     )
     cases = materialize(cases.withColumnRenamed("next_week", "week_start"), "cases")
@@ -50,8 +50,8 @@ def forecast_weekly_hours(activity: DataFrame, scored: Period) -> DataFrame:
 
 def predict_target_miss(activity: DataFrame, scored: Period) -> DataFrame:
     """On Wednesday night, the probability that a learner who has logged this week ends it below target."""
-    gap = F.coalesce("actual", F.lit(0)) - F.coalesce("target", F.lit(0))
-    usual_gap = F.coalesce(plausible_hours("actual"), F.lit(0)) - F.coalesce(plausible_hours("target"), F.lit(0))
+    gap = or_zero("actual") - or_zero("target")
+    usual_gap = or_zero(plausible_hours("actual")) - or_zero(plausible_hours("target"))
     is_early = F.weekday("date") <= 2
     weeks = _weekly(
         activity,
@@ -63,7 +63,7 @@ def predict_target_miss(activity: DataFrame, scored: Period) -> DataFrame:
     )
 
     def past(aggregate: Column, span: int) -> Column:
-        return F.coalesce(_over_weeks(aggregate, -span, -1), F.lit(0))
+        return or_zero(_over_weeks(aggregate, -span, -1))
 
     # Gaps are measured against how much the rest of the learner's week usually varies, which makes accounts comparable.
     scale = past(F.stddev_pop("late_gap"), 26) + 0.25 * F.sqrt(F.col("early_aim") + 1)
@@ -82,7 +82,7 @@ def predict_target_miss(activity: DataFrame, scored: Period) -> DataFrame:
 
 
 def dropout_risk(activity: DataFrame, learners: DataFrame, scored: Period, history_days: int = 730) -> DataFrame:
-    """On the first of each month, the risk that a learner who logged in the last 28 days logs nothing in the next 28."""
+    """On the first of each month, the risk that a learner active in the last 28 days logs nothing in the next 28."""
     days = activity.select("learner_id", "date").distinct()
     month_starts = F.array(*(F.add_months(month_start("date"), ahead) for ahead in range(3)))
     age = F.datediff("as_of", "date")

@@ -1,10 +1,13 @@
 """Finding learners who study the same subjects on the same days, without comparing everyone with everyone."""
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from studypace.frames import shuffle_width
 from studypace.functions.labels import category_rank
 from studypace.functions.measures import total
 from studypace.sources.workspace import materialize
@@ -12,6 +15,8 @@ from studypace.vocabulary import SUBJECTS
 
 DIMENSIONS = 7 * len(SUBJECTS)
 _CODE_BITS = 48
+_GUIDES = 500
+_ORDERINGS_PER_DOUBLING = 2
 
 
 def study_profiles(activity: DataFrame) -> DataFrame:
@@ -32,27 +37,26 @@ def study_profiles(activity: DataFrame) -> DataFrame:
     return learners.select("learner_id", profile.alias("profile"))
 
 
-def similar_learners(
-    profiles: DataFrame, peers: int = 5, orderings: int = 12, block_size: int = 512, seed: int = 0
-) -> DataFrame:
+def similar_learners(profiles: DataFrame, peers: int = 5, block_size: int = 512, seed: int = 0) -> DataFrame:
     """Each learner's approximately nearest ``peers``, with their true cosine ``similarity`` and their ``place``.
 
     Sorting by the signs of random projections brings similar profiles close together. Each of several such orderings
-    is cut into blocks of equal size, and a block yields only each member's best few. The work per learner is fixed,
-    even when many profiles are identical; more orderings or larger blocks find the true neighbours more often.
+    is cut into blocks of equal size, and a block yields only each member's best few, even when many profiles are
+    identical. The more learners there are, the more often one ordering parts true neighbours, so the number of
+    orderings grows with the logarithm of their number.
     """
     if block_size <= peers:
         raise ValueError("A block must hold more learners than the peers asked for")
     profiles = materialize(profiles, "profiles")
-    count, centre = profiles.agg(F.count("*"), F.array(*(F.avg(F.col("profile")[at]) for at in range(DIMENSIONS)))).first()
-    planes = np.random.default_rng(seed).standard_normal((orderings, DIMENSIONS, _CODE_BITS))
-    coded = profiles.select("*", F.posexplode(_sign_codes(planes, centre)("profile")).alias("ordering", "code"))
+    count = profiles.count()
+    orderings = _ORDERINGS_PER_DOUBLING * max(1, (count // block_size).bit_length())
+    codes = _sign_codes(profiles, orderings, seed)
     # Every task gets several blocks' worth of rows, so that none is left with too few learners to choose from.
-    width = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(1, min(width, count * orderings // (4 * block_size)))
+    tasks = max(1, min(shuffle_width(profiles), count * orderings // (4 * block_size)))
     sort_key = ("ordering", "code", F.xxhash64("ordering", "learner_id"))
     candidates = (
-        coded.repartitionByRange(tasks, *sort_key)
+        profiles.select("*", F.posexplode(codes).alias("ordering", "code"))
+        .repartitionByRange(tasks, *sort_key)
         .sortWithinPartitions(*sort_key)
         .mapInPandas(_nearest_in_blocks(peers, block_size), "learner_id bigint, peer_id bigint, similarity double")
     )
@@ -66,19 +70,27 @@ def similar_learners(
     )
 
 
-def _sign_codes(planes: np.ndarray, centre: list[float]):
-    """A function from profiles to one code per ordering. Hours are all positive, so the planes go through the centre."""
-    bit_values = 1 << np.arange(planes.shape[2])[::-1]
+def _sign_codes(profiles: DataFrame, orderings: int, seed: int) -> Column:
+    """One code per ordering: on which side of each of its planes the ``profile`` lies.
+
+    The planes are random mixtures of a few guide profiles and go through their centre, so they cut along the
+    directions in which learners differ.
+    """
+    picked = profiles.orderBy(F.xxhash64("learner_id"), "learner_id").take(_GUIDES)
+    guides = np.array([row.profile for row in picked] or [np.zeros(DIMENSIONS)])
+    centre = guides.mean(axis=0)
+    planes = (guides - centre).T @ np.random.default_rng(seed).standard_normal((orderings, len(guides), _CODE_BITS))
+    bit_values = 1 << np.arange(_CODE_BITS)[::-1]
 
     @F.pandas_udf("array<bigint>")
-    def codes(profiles: pd.Series) -> pd.Series:
-        centred = np.stack(profiles) - centre
+    def codes(batch: pd.Series) -> pd.Series:
+        centred = np.stack(batch) - centre
         return pd.Series(list(np.column_stack([(centred @ plane > 0) @ bit_values for plane in planes])))
 
-    return codes
+    return codes("profile")
 
 
-def _nearest_in_blocks(peers: int, block_size: int):
+def _nearest_in_blocks(peers: int, block_size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A function from one task's sorted rows to the best ``peers`` of each row within its block."""
 
     def nearest(block: pd.DataFrame) -> pd.DataFrame:
@@ -88,10 +100,10 @@ def _nearest_in_blocks(peers: int, block_size: int):
         np.fill_diagonal(cosines, -np.inf)
         found = min(peers, len(ids) - 1)
         best = np.argpartition(-cosines, found, axis=1)[:, :found]
-        similarity = np.take_along_axis(cosines, best, axis=1).round(14)
-        return pd.DataFrame({"learner_id": ids.repeat(found), "peer_id": ids[best].ravel(), "similarity": similarity.ravel()})
+        similarity = np.take_along_axis(cosines, best, axis=1).round(14).ravel()
+        return pd.DataFrame({"learner_id": ids.repeat(found), "peer_id": ids[best].ravel(), "similarity": similarity})
 
-    def search(batches):
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = None
         for batch in batches:
             waiting = pd.concat([waiting, batch], ignore_index=True)

@@ -38,4 +38,5 @@ def study_rhythm_clusters(activity: DataFrame, clusters: int = 4, restarts: int
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(shares)
     means = assigned.groupBy("cluster").agg(F.array(*(F.avg(F.col("shares")[day]) for day in _WEEKDAYS)).alias("mean"))
     distance = F.sqrt(sum((F.col("shares")[day] - F.col("mean")[day]) ** 2 for day in _WEEKDAYS))
-    return assigned.join(F.broadcast(means), "cluster").select("learner_id", "shares", "cluster", distance.alias("distance"))
+    beside_mean = assigned.join(F.broadcast(means), "cluster")
+    return beside_mean.select("learner_id", "shares", "cluster", distance.alias("distance"))

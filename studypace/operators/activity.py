@@ -86,6 +86,5 @@ def _may_fall_in(period: Period) -> Column:
     bounds on the year hold for both and are pushed into the scan.
     """
     text = F.col("date_text")
-    first, last = (day.isoformat().replace("-", "/") for day in (period.first, period.last))
     in_years = (text >= f"{period.first.year:04d}/") & (text < f"{period.last.year:04d}0")
-    return in_years & (F.substring(text, 1, 10).between(first, last) | (F.octet_length(text) < 10))
+    return in_years & (F.substring(text, 1, 10).between(*period.typed_bounds) | (F.octet_length(text) < 10))

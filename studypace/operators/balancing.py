@@ -1,5 +1,7 @@
 """Fitting subject plans to a learner's overall monthly plan by iterative proportional fitting."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -56,7 +58,7 @@ def _fit_in_tasks(cells: DataFrame, passes: int) -> DataFrame:
             balanced = balanced * budget / sum_by(month, balanced)
         return frame.assign(balanced=balanced)
 
-    def fit_whole_learners(batches):
+    def fit_whole_learners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in batches:
             frame = pd.concat([held, batch], ignore_index=True)

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studypace.operators.large_groups import with_group_aggregate
 from studypace.sources.workspace import materialize
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each linked ``node`` with the smallest node of its component as ``root``. Roots have no row of their own.
 
-    Each step re-hangs nodes under their smallest neighbour with a minimum and a join, so a hub is never gathered in one
-    task, the edges never multiply, and a chain needs a number of steps that is about its logarithm.
+    Each step re-hangs nodes under their smallest neighbour by a salted minimum, so a hub is never gathered in one task,
+    the edges never multiply, and a chain needs a number of steps that is about its logarithm.
     """
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = materialize(edges.where(F.col("node") != F.col("root")).distinct(), "edges")
@@ -19,20 +20,18 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     return edges
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours under the smallest of it and its neighbours."""
-    lifted = edges.join(_lowest_neighbours(edges).withColumnRenamed("node", "root"), "root", "left")
-    return lifted.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    ends = edges.select("root", F.explode(F.create_map("node", "root", "root", "node")).alias("centre", "neighbour"))
+    lifted = with_group_aggregate(ends, "lowest", F.min, F.col("root"), "centre", salt_by="neighbour")
+    larger = lifted.where(F.col("neighbour") > F.col("centre"))
+    return larger.select(F.col("neighbour").alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours under the smallest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_lowest_neighbours(edges), "node")
+    joined = with_group_aggregate(edges, "lowest", F.min, F.col("root"), "node", salt_by="root")
     return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

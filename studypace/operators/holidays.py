@@ -39,7 +39,7 @@ def holiday_dimension(responses: DataFrame, earliest: bool = False) -> DataFrame
 def require_holiday_years(responses: DataFrame, fiscal_year: int) -> None:
     """Fail unless both calendar years of a fiscal year were fetched, rather than plan holidays as working days."""
     needed = {fiscal_year, fiscal_year + 1}
-    fetched = successful(responses).where(F.col("source_year").isin(needed)).agg(F.collect_set("source_year")).first()[0]
-    missing = sorted(needed - set(fetched))
+    fetched = successful(responses).where(F.col("source_year").isin(needed)).select("source_year").distinct()
+    missing = sorted(needed - {row.source_year for row in fetched.collect()})
     if missing:
         raise ValueError(f"The holiday feed has no successful response for {', '.join(map(str, missing))}")

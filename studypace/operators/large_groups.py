@@ -1,16 +1,30 @@
-"""Running totals and row numbers over groups that may be too large for one task."""
+"""What a window would give, for groups that may be too large for one task: aggregates, running totals, row numbers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studypace.frames import ColumnOrName, join_null_safe
+from studypace.frames import ColumnOrName, join_null_safe, shuffle_width
 from studypace.sources.workspace import checkpointed, materialize
 
 MAX_ROWS_IN_WINDOW = 100_000
 
 
+def with_group_aggregate(
+    rows: DataFrame, name: str, aggregate: Callable[[Column], Column], value: Column, group: str, salt_by: str
+) -> DataFrame:
+    """Add to every row the ``aggregate`` (``min``, ``max`` or ``sum``) of ``value`` over its non-null ``group``.
+
+    Rows are salted by ``salt_by``, a column that varies within a group. The aggregate is taken per salt and then across
+    a group's salts, and is joined back by salt. So a large group is spread over all tasks, and nothing is copied.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(4 * shuffle_width(rows))))
+    per_salt = salted.groupBy(group, "_salt").agg(aggregate(value).alias(name))
+    whole = per_salt.withColumn(name, aggregate(F.col(name)).over(Window.partitionBy(group)))
+    return salted.join(whole, [group, "_salt"]).select(*rows.columns, name)
+
+
 def with_running_total(
     rows: DataFrame,
     name: str,

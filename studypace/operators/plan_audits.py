@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studypace.frames import spread
-from studypace.functions.measures import is_impossible_day, over_target
+from studypace.functions.measures import is_impossible_day, or_zero, over_target
 from studypace.operators.activity import distinct_entries
 from studypace.operators.business_days import describe_days
 from studypace.operators.ranges import join_pieces, split_by_month
@@ -58,7 +58,7 @@ def schedule_audit(raw_changes: DataFrame, learners: DataFrame, year: Period) ->
         .otherwise("ok")
     )
     return audits.join(learners.select("learner_id"), "learner_id", "full").select(
-        "learner_id", *(F.coalesce(name, F.lit(0)).alias(name) for name in counts), "anchor", status.alias("status")
+        "learner_id", *(or_zero(name).alias(name) for name in counts), "anchor", status.alias("status")
     )
 
 

@@ -5,13 +5,14 @@ learner, and a learner has no more rows than the year has days, so the windows o
 What needs only weeks or totals sums the log straight to those, and shuffles far less of it.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studypace.frames import spread, union_all
-from studypace.functions.dates import labelled_week_start
+from studypace.frames import join_null_safe, spread, union_all
+from studypace.functions.dates import labelled_week_start, month_start
 from studypace.functions.measures import achievement_rate, or_zero, over_target, ratio, total
 from studypace.operators.activity import filter_date_range, with_week
 from studypace.operators.schedules import START, planned_days
@@ -46,11 +47,17 @@ def weekly_plan(calendar: DataFrame) -> DataFrame:
 
 def plan_vs_actual_weekly(calendar: DataFrame, activity: DataFrame) -> DataFrame:
     """Planned and logged hours of every week of a plan, also those with nothing logged. Both cover the same days."""
-    studied = activity.groupBy("learner_id", "week").agg(F.sum("actual").alias("actual"))
-    weeks = weekly_plan(calendar).join(studied, ["learner_id", "week"], "left")
-    return weeks.withColumn("actual", or_zero("actual")).withColumns(
-        {"plan_rate": achievement_rate("actual", "planned"), "over_plan": over_target("actual", "planned")}
-    )
+    return _against_plan(weekly_plan(calendar), activity, ["learner_id", "week"])
+
+
+def subject_plan_vs_actual(subject_calendar: DataFrame, activity: DataFrame) -> DataFrame:
+    """Planned and logged hours of every planned subject and month.
+
+    A subject that is never logged has no typed targets, so the summaries of the log cannot show that it is behind.
+    """
+    group, month = ["learner_id", "category", "month_start"], {"month_start": month_start("date")}
+    planned = subject_calendar.withColumns(month).groupBy(*group).agg(total("hours").alias("planned"))
+    return _against_plan(planned, activity.withColumns(month), group)
 
 
 def fiscal_year_progress(ledger: DataFrame) -> DataFrame:
@@ -71,22 +78,40 @@ def fiscal_year_progress(ledger: DataFrame) -> DataFrame:
     ).drop("year_plan")
 
 
-def catch_up_plan(calendar: DataFrame, activity: DataFrame, replan_from: date) -> DataFrame:
-    """Spread each learner's shortfall before ``replan_from`` over their remaining days, in proportion to the plan.
+def year_end_outlook(calendar: DataFrame, activity: DataFrame, as_of: date, recent_days: int = 28) -> DataFrame:
+    """Where each learner stands on the morning of ``as_of``, and where their recent pace would leave them.
 
-    ``activity`` begins on the calendar's first day.
+    ``recent_rate`` is the percentage of the plan that they kept in the last ``recent_days``; ``projected_actual``
+    assumes they keep it, and is null if nothing was planned then. ``required_rate`` is the percentage of the remaining
+    plan that they must study to meet the whole year's. ``activity`` begins on the calendar's first day.
     """
-    is_past = F.col("date") < replan_from
-    is_remaining = ~is_past & (F.col("hours") > 0)
-    studied = activity.where(is_past).groupBy("learner_id").agg(F.sum("actual").alias("studied"))
+    is_past = F.col("date") < as_of
+    spans = {"to_date": is_past, "recently": is_past & (F.col("date") >= as_of - timedelta(recent_days))}
     plans = calendar.groupBy("learner_id").agg(
-        total(F.when(is_past, F.col("hours"))).alias("due"),
-        total(F.when(is_remaining, F.col("hours"))).alias("remaining"),
+        *_span_totals("hours", "planned", {**spans, "ahead": ~is_past & (F.col("hours") > 0)})
+    )
+    studied = activity.where(is_past).groupBy("learner_id").agg(*_span_totals("actual", "actual", spans))
+    standing = plans.join(studied, "learner_id", "left").fillna(0)
+    shortfall = over_target("planned_to_date", "actual_to_date")
+    expected_ahead = ratio("actual_recently", "planned_recently") * F.col("planned_ahead")
+    return standing.select(
+        "learner_id",
+        "planned_to_date",
+        "actual_to_date",
+        shortfall.alias("shortfall"),
+        "planned_ahead",
+        achievement_rate("actual_recently", "planned_recently").alias("recent_rate"),
+        achievement_rate(shortfall + F.col("planned_ahead"), "planned_ahead").alias("required_rate"),
+        (F.col("actual_to_date") + expected_ahead).alias("projected_actual"),
     )
-    balances = plans.join(studied, "learner_id", "left").withColumn("shortfall", F.col("due") - or_zero("studied"))
-    days = calendar.where(is_remaining).join(balances.where(F.col("shortfall") > 0), "learner_id")
-    extra = ratio(F.col("shortfall").cast("double") * F.col("hours"), "remaining")
-    return days.select(
+
+
+def catch_up_plan(calendar: DataFrame, activity: DataFrame, replan_from: date) -> DataFrame:
+    """Spread each learner's shortfall before ``replan_from`` over their remaining days, in proportion to the plan."""
+    behind = year_end_outlook(calendar, activity, replan_from).where(F.col("shortfall") > 0)
+    remaining = calendar.where((F.col("date") >= replan_from) & (F.col("hours") > 0))
+    extra = ratio(F.col("shortfall").cast("double") * F.col("hours"), "planned_ahead")
+    return remaining.join(behind, "learner_id").select(
         "learner_id",
         "date",
         "shortfall",
@@ -146,6 +171,19 @@ def schedule_change_effect(ledger: DataFrame, year: Period, days: int = 28) -> D
     return filter_date_range(changes, comparable).drop("date").withColumn("uptake", uptake)
 
 
+def _against_plan(planned: DataFrame, activity: DataFrame, group: Sequence[str]) -> DataFrame:
+    studied = activity.groupBy(*group).agg(F.sum("actual").alias("actual"))
+    both = join_null_safe(planned, studied, group, "left").withColumn("actual", or_zero("actual"))
+    return both.withColumns(
+        {"plan_rate": achievement_rate("actual", "planned"), "over_plan": over_target("actual", "planned")}
+    )
+
+
+def _span_totals(hours: str, prefix: str, spans: Mapping[str, Column]) -> list[Column]:
+    """Aggregates: ``PREFIX_SPAN``, the sum of ``hours`` over the days of each span."""
+    return [total(F.when(within, F.col(hours))).alias(f"{prefix}_{span}") for span, within in spans.items()]
+
+
 def _only(hours: str) -> Column:
     """Aggregate: the group's one non-null value, or 0. Unlike a sum it does not widen the decimal."""
     return or_zero(F.max(hours))

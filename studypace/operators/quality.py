@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studypace.frames import join_null_safe
 from studypace.functions.dates import month_start
 from studypace.functions.measures import is_impossible_day, total
 from studypace.operators.activity import with_log_date
@@ -75,7 +76,7 @@ def category_spellings(log: DataFrame) -> DataFrame:
         F.min_by("category", F.struct(-F.col("log_rows"), "category")).alias("proposed"),
         F.count("*").cast("int").alias("spellings"),
     )
-    return spellings.join(groups, "folded").select(*spellings.columns, "proposed", "spellings")
+    return join_null_safe(spellings, groups, ["folded"])
 
 
 def _fold(category: Column) -> Column:

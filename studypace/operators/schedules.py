@@ -67,6 +67,16 @@ def change_points(changes: DataFrame, keys: Sequence[str] = (), order_by: str |
     return changes.groupBy(*keys, START).agg(*(value.alias(name) for name, value in values.items()))
 
 
+def decisive_changes(changes: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+    """Drop the changes that can never count again, whatever arrives later. At most four per start date are left.
+
+    Of the changes on one date that fill the same values, only the last by ``order_by`` matters.
+    """
+    fills = [F.col(name).isNotNull() for name in HOURS_COLUMNS]
+    last = (F.max_by(name, order_by).alias(name) for name in (order_by, *HOURS_COLUMNS))
+    return changes.groupBy(*keys, START, *fills).agg(*last).select(*keys, START, order_by, *HOURS_COLUMNS)
+
+
 def forward_fill(
     rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), order_by: str = "date"
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from studypace.functions.dates import SATURDAY_AND_SUNDAY, fiscal_year_bounds, m
 from studypace.functions.labels import category_rank
 from studypace.functions.measures import achievement_rate, total
 from studypace.operators.business_days import date_spine, describe_days
-from studypace.operators.ordering import with_row_number
+from studypace.operators.large_groups import with_row_number
 from studypace.operators.schedules import cut_year, pick_daily_hours, schedule_timeline, select_calendar_columns
 from studypace.operators.summaries import MEASURES, sum_actual_target, summarise, with_achievement
 from studypace.periods import FISCAL_START_MONTH
@@ -36,7 +36,8 @@ def school_plan_calendar(
         "weekend_days", F.coalesce(F.array_compact("weekend_days"), F.lit(list(SATURDAY_AND_SUNDAY)))
     )
     month = F.col("fiscal_start_month")
-    first, last = fiscal_year_bounds(F.lit(fiscal_year), F.when(month.between(1, 12), month).otherwise(FISCAL_START_MONTH))
+    start_month = F.when(month.between(1, 12), month).otherwise(FISCAL_START_MONTH)
+    first, last = fiscal_year_bounds(F.lit(fiscal_year), start_month)
     intervals = cut_year(timeline, first, last, ["learner_id", "weekend_days"], "drop")
     days = describe_days(date_spine(intervals, "valid_from", "valid_to"), holidays, F.col("weekend_days"))
     return select_calendar_columns(days.withColumn("hours", pick_daily_hours()), ["learner_id"])
@@ -70,7 +71,8 @@ def school_leaderboard(activity: DataFrame, learners: DataFrame, places: int = 1
     Spark applies the limit within each partition before the shuffle, so a large school never lands in one task.
     """
     weekly = sum_actual_target(activity, ["learner_id", "week"]).where(F.col("target") > 0)
-    best_first = Window.partitionBy("school_id", "week").orderBy(F.desc("achievement_rate"), F.desc("actual"), "learner_id")
+    merit = F.desc("achievement_rate"), F.desc("actual"), "learner_id"
+    best_first = Window.partitionBy("school_id", "week").orderBy(*merit)
     return (
         with_learner_columns(weekly, learners, "school_id")
         .where(F.col("school_id").isNotNull())

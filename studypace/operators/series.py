@@ -28,7 +28,7 @@ def measure_series(summary: DataFrame, measures: Mapping[str, str], keep: Sequen
 
 
 def weekly_periods(weeks: DataFrame) -> DataFrame:
-    """Each week twice, as ``side`` 0 for the actual and 1 for the target, with that ``kind`` and its ``period`` label."""
+    """Each week twice, as ``side`` 0 for the actual and 1 for the target, with its ``kind`` and ``period`` label."""
     sides = weeks.select("*", F.posexplode(F.lit([ACTUAL, TARGET])).alias("side", "kind"))
     return sides.withColumn("period", period_label("week", "kind"))
 

@@ -14,7 +14,7 @@ SKETCH_BITS = 13
 
 
 def approx_active_learners(activity: DataFrame) -> DataFrame:
-    """Learners who studied, per week and category, per week and per category. The totals merge the detail's sketches."""
+    """Learners who studied, per week and category, per week and per category. Totals merge the detail's sketches."""
     detail = (
         activity.where(F.col("actual") > 0)
         .groupBy("week", "category")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studypace.frames import ColumnOrName
-from studypace.functions.measures import achievement_rate, over_target, total
+from studypace.functions.measures import achievement_rate, or_zero, over_target, total
 from studypace.vocabulary import TOTAL
 
 WEEKLY_GROUP = ("learner_id", "week", "category")
@@ -80,3 +80,21 @@ def relabel_columns(summary: DataFrame, labels: Mapping[str, str]) -> DataFrame:
 def sort_by_group_keys(summary: DataFrame) -> DataFrame:
     """Sort a summary by the columns it is grouped on: text by code point, nulls first."""
     return summary.orderBy(*(name for name in summary.columns if name not in MEASURES))
+
+
+def compare_hours(rows: DataFrame, by: Sequence[ColumnOrName], is_new: Column) -> DataFrame:
+    """The groups whose sums differ between the rows that are new and the others, lined up by one grouping.
+
+    ``change_kind`` is ``added``, ``removed`` or ``changed``. The sums of a side without rows are null.
+    """
+    sums = (
+        F.sum(F.when(on_side, or_zero(name))).alias(f"{side}_{name}")
+        for side, on_side in (("old", ~is_new), ("new", is_new))
+        for name in ("actual", "target")
+    )
+    change_kind = (
+        F.when(F.col("old_actual").isNull(), "added")
+        .when(F.col("new_actual").isNull(), "removed")
+        .when((F.col("old_actual") != F.col("new_actual")) | (F.col("old_target") != F.col("new_target")), "changed")
+    )
+    return rows.groupBy(*by).agg(*sums).withColumn("change_kind", change_kind).where(F.col("change_kind").isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studypace.functions.dates import week_start
-from studypace.functions.measures import HOURS_PER_DAY, over_target, total
+from studypace.functions.measures import HOURS_PER_DAY, or_zero, over_target, total
 from studypace.operators.summaries import sum_actual_target
 from studypace.periods import Period
 from studypace.vocabulary import SUBJECTS
@@ -67,12 +67,13 @@ def smoothed_weekly_hours(
 
 def subject_correlation(activity: DataFrame, subjects: Sequence[str] = SUBJECTS) -> DataFrame:
     """Pearson correlation of two subjects' weekly hours over target, across the learner-weeks that have both."""
-    over = over_target(F.coalesce("actual", F.lit(0)), F.coalesce("target", F.lit(0)))
+    over = over_target(or_zero("actual"), or_zero("target"))
     columns = {subject: f"over_{place}" for place, subject in enumerate(subjects)}
+    sums = {name: F.sum(F.when(F.col("category") == subject, over)) for subject, name in columns.items()}
     weeks = (
         activity.where(F.col("category").isin(*subjects))
         .groupBy("learner_id", week_start("date"))
-        .agg(*(F.sum(F.when(F.col("category") == subject, over)).cast("double").alias(name) for subject, name in columns.items()))
+        .agg(*(hours.cast("double").alias(name) for name, hours in sums.items()))
     )
     pairs = (
         F.struct(
@@ -145,6 +146,8 @@ def _solve_week_levels(equations: list, penalty: float) -> list[float]:
 
 def _weekly_hours(activity: DataFrame, period: Period, *by: str) -> DataFrame:
     """Each learner's ``hours`` per ``week_no``, counted from 0 at the period's first day."""
+    if period.days == 0 or period.days % 7:
+        raise ValueError(f"{period.first} through {period.last} is not a whole number of weeks")
     week_no = (F.datediff("date", F.lit(period.first)) / 7).cast("int").alias("week_no")
     return activity.groupBy("learner_id", *by, week_no).agg(total("actual").cast("double").alias("hours"))
 

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studypace.frames import with_computed
 from studypace.functions.measures import or_zero
 from studypace.operators.components import connected_components
-from studypace.operators.ordering import with_row_number
+from studypace.operators.large_groups import with_group_aggregate, with_row_number
 from studypace.operators.ranges import PIECE, join_pieces, split_by_months_in_use
+from studypace.operators.summaries import compare_hours
 from studypace.sources.uploads import STUDY_LAYOUT, Layout, file_defect, good_lines, has_header, parse_lines
+from studypace.sources.workspace import materialize
 
 
 def upload_order() -> Column:
@@ -34,7 +35,8 @@ def validate_uploads(files: DataFrame, layout: Layout) -> DataFrame:
             F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
         )
     )
-    described = files.withColumns({"defect": file_defect(layout), "digest": _digest()})
+    digested = files.withColumns({"defect": file_defect(layout), "digest": _digest()})
+    described = materialize(digested.drop("csv_text"), "digests")
     originals = described.groupBy("learner_id", "digest").agg(F.min_by("file_id", upload_order()).alias("file_id"))
     bad_lines = F.col("bad_lines")
     verdict = F.when(bad_lines.isNull(), "no_lines").when(bad_lines > 0, "has_bad_lines").otherwise("ok")
@@ -69,25 +71,13 @@ def upload_changes(files: DataFrame) -> DataFrame:
     )
     roles = sides.groupBy(F.col("side").alias("file_id")).agg(F.collect_list("comparison").alias("comparisons"))
     lines = good_lines(parse_lines(files.join(roles, "file_id"), STUDY_LAYOUT))
-    is_new = F.col("file_id") == F.col("comparison.file_id")
-    sums = {
-        f"{side}_{name}": F.sum(F.when(on_side, or_zero(name)))
-        for side, on_side in (("old", ~is_new), ("new", is_new))
-        for name in ("actual", "target")
-    }
-    change_kind = (
-        F.when(F.col("old_actual").isNull(), "added")
-        .when(F.col("new_actual").isNull(), "removed")
-        .when((F.col("old_actual") != F.col("new_actual")) | (F.col("old_target") != F.col("new_target")), "changed")
-    )
-    return (
-        lines.withColumn("comparison", F.explode("comparisons"))
-        .groupBy("comparison.file_id", "date", "category", "learner_id", "comparison.previous_file_id")
-        .agg(*(value.alias(name) for name, value in sums.items()))
-        .withColumn("change_kind", change_kind)
-        .where(F.col("change_kind").isNotNull())
-        .select("file_id", "date", "category", "learner_id", "previous_file_id", "change_kind", *sums)
+    changes = compare_hours(
+        lines.withColumn("comparison", F.explode("comparisons")),
+        ["comparison.file_id", "date", "category", "learner_id", "comparison.previous_file_id"],
+        is_new=F.col("file_id") == F.col("comparison.file_id"),
     )
+    sums = "old_actual", "old_target", "new_actual", "new_target"
+    return changes.select("file_id", "date", "category", "learner_id", "previous_file_id", "change_kind", *sums)
 
 
 def file_coverage(lines: DataFrame) -> DataFrame:
@@ -112,19 +102,13 @@ def linked_accounts(files: DataFrame, min_characters: int = 200) -> DataFrame:
     Files under ``min_characters`` match by chance and link no one. Each sender of a text is linked only to its
     smallest sender, which connects the same accounts as linking every pair would.
     """
-    digested = with_computed(files.where(F.length("csv_text") >= min_characters), "digest", _digest())
-    sent = digested.select("learner_id", "digest").dropna().distinct()
-    links = sent.join(sent.groupBy("digest").agg(F.min("learner_id").alias("first_sender")), "digest")
-    linked = connected_components(links, "learner_id", "first_sender").toDF("learner_id", "group_id")
-    sizes = linked.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    return (
-        files.select("learner_id")
-        .distinct()
-        .join(linked, "learner_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "learner_id"))
-        .join(sizes, "group_id", "left")
-        .select("learner_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
-    )
+    digest = F.when(F.length("csv_text") >= min_characters, _digest())
+    sent = materialize(files.select("learner_id", digest.alias("digest")).distinct(), "digests")
+    links = with_group_aggregate(sent.dropna(), "first", F.min, F.col("learner_id"), "digest", salt_by="learner_id")
+    roots = connected_components(links, "learner_id", "first").withColumnRenamed("node", "learner_id")
+    uploaders = sent.select("learner_id").distinct().join(roots, "learner_id", "left")
+    grouped = uploaders.select("learner_id", F.coalesce("root", "learner_id").alias("group_id"))
+    return with_group_aggregate(grouped, "group_size", F.sum, F.lit(1), "group_id", salt_by="learner_id")
 
 
 def _join_later_files(rows: DataFrame, coverage: DataFrame, how: str) -> DataFrame:

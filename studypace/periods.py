@@ -42,6 +42,11 @@ class Period:
         """Text that can name a folder, like ``2024-04-01_2024-04-07``."""
         return f"{self.first}_{self.last}"
 
+    @property
+    def typed_bounds(self) -> tuple[str, str]:
+        """Both ends as padded ``YYYY/MM/DD`` text, which :meth:`parse` reads."""
+        return self.first.isoformat().replace("-", "/"), self.last.isoformat().replace("-", "/")
+
     @property
     def days(self) -> int:
         return max((self.last - self.first).days + 1, 0)

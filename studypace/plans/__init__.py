@@ -1,4 +1,6 @@
 """Named queries: each takes ``(spark, data_dir)`` and binds operators or jobs to a folder of input tables.
 
-Beside each module lies a ``*_sql`` module that states the same results in DuckDB SQL. The tests compare the two.
+One that depends on time also takes a ``fiscal_year``, a ``period`` or a cut-off day ``as_of``.
+
+Beside each module lies a ``*_sql`` module that states the default results in DuckDB SQL. The tests compare the two.
 """

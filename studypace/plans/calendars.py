@@ -9,70 +9,74 @@ from studypace.operators import balancing, plan_audits, schedules, schools, shee
 from studypace.operators.activity import distinct_entries
 from studypace.operators.business_days import business_days, date_spine
 from studypace.operators.holidays import holiday_dimension
+from studypace.periods import Period
 from studypace.plans import inputs
-from studypace.plans.inputs import FISCAL_YEAR, LEARNER, YEAR, query
+from studypace.plans.inputs import FISCAL_YEAR, LEARNER, query
 from studypace.sources.tables import load_table, table_path
 from studypace.sources.workspace import new_folder
 
 
 @query
-def plan_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_calendar(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Every learner's planned hours for each day of the fiscal year."""
+    year = Period.fiscal_year(fiscal_year)
     changes = load_table(spark, data_dir, "schedule_changes")
-    return schedules.learner_calendars(changes, inputs.holidays(spark, data_dir), YEAR)
+    return schedules.learner_calendars(changes, inputs.holidays(spark, data_dir), year)
 
 
 @query
-def subject_plan_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_plan_calendar(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Every learner's planned hours per subject for each day of the fiscal year."""
-    return inputs.subject_days(spark, data_dir).select("learner_id", "category", "date", "is_holiday", "hours")
+    days = inputs.subject_days(spark, data_dir, fiscal_year)
+    return days.select("learner_id", "category", "date", "is_holiday", "hours")
 
 
 @query
-def school_plan_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_plan_calendar(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Every learner's plan under their own school's fiscal year and weekend."""
     return schools.school_plan_calendar(
         inputs.changes(spark, data_dir),
         inputs.holidays(spark, data_dir),
         load_table(spark, data_dir, "learners"),
         load_table(spark, data_dir, "schools"),
-        FISCAL_YEAR,
+        fiscal_year,
     )
 
 
 @query
-def fiscal_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def fiscal_calendar_job(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Run the calendar job from uploaded schedule files to CSV, and read the files back."""
     schedule_files, responses = table_path(data_dir, "schedule_files"), table_path(data_dir, "holiday_payloads")
-    return jobs.run_fiscal_calendar(spark, FISCAL_YEAR, schedule_files, responses, new_folder(spark, "calendar"))
+    return jobs.run_fiscal_calendar(spark, fiscal_year, schedule_files, responses, new_folder(spark, "calendar"))
 
 
 @query
-def write_calendar_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_calendar_csv(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Export the plan calendar of the delivered schedule changes as CSV, and read the files back."""
-    calendar = schedules.select_calendar_columns(inputs.learner_days(spark, data_dir), LEARNER)
+    calendar = schedules.select_calendar_columns(inputs.learner_days(spark, data_dir, fiscal_year), LEARNER)
     return jobs.write_calendar_csv(calendar, new_folder(spark, "calendar"), LEARNER)
 
 
 @query
-def backfill_plan_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_plan_years(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Store the plans of the fiscal year and its two neighbours, and give each learner's monthly budget."""
-    years = range(FISCAL_YEAR - 1, FISCAL_YEAR + 2)
+    years = range(fiscal_year - 1, fiscal_year + 2)
     changes, holidays = load_table(spark, data_dir, "schedule_changes"), inputs.holidays(spark, data_dir)
     return jobs.monthly_budgets(jobs.backfill_plan_years(changes, holidays, years, new_folder(spark, "plan-years")))
 
 
 @query
-def log_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_sheet_export(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Store a study log sheet per learner with the targets filled in, and list the lines below each header."""
-    intervals, holidays = inputs.subject_intervals(spark, data_dir), inputs.holidays(spark, data_dir)
-    return sheets.sheet_lines(jobs.export_log_sheets(intervals, holidays, YEAR, new_folder(spark, "sheets")))
+    year = Period.fiscal_year(fiscal_year)
+    intervals, holidays = inputs.subject_intervals(spark, data_dir, fiscal_year), inputs.holidays(spark, data_dir)
+    return sheets.sheet_lines(jobs.export_log_sheets(intervals, holidays, year, new_folder(spark, "sheets")))
 
 
 @query
-def schedule_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def schedule_intervals(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Each learner's fiscal year as gap-free intervals of constant planned hours."""
-    return inputs.intervals(spark, data_dir)
+    return inputs.intervals(spark, data_dir, fiscal_year)
 
 
 @query
@@ -83,31 +87,34 @@ def asof_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def schedule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def schedule_audit(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Each learner's anchor, and whatever would leave their fiscal year unplanned."""
+    year = Period.fiscal_year(fiscal_year)
     changes, learners = load_table(spark, data_dir, "schedule_changes"), load_table(spark, data_dir, "learners")
-    return plan_audits.schedule_audit(changes, learners, YEAR)
+    return plan_audits.schedule_audit(changes, learners, year)
 
 
 @query
-def holiday_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_revision_impact(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """The planned days to reissue because the holidays are no longer those first announced."""
+    year = Period.fiscal_year(fiscal_year)
     announced = holiday_dimension(load_table(spark, data_dir, "holiday_payloads"), earliest=True)
-    old_days, new_days = business_days(YEAR, announced), inputs.year_days(spark, data_dir)
-    return plan_audits.holiday_revision_impact(inputs.intervals(spark, data_dir), old_days, new_days)
+    old_days, new_days = business_days(year, announced), inputs.year_days(spark, data_dir, fiscal_year)
+    return plan_audits.holiday_revision_impact(inputs.intervals(spark, data_dir, fiscal_year), old_days, new_days)
 
 
 @query
-def plan_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_restatement(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """The days whose planned hours were changed after the fact."""
-    return plan_audits.plan_restatement(inputs.changes(spark, data_dir), inputs.year_days(spark, data_dir), YEAR)
+    days = inputs.year_days(spark, data_dir, fiscal_year)
+    return plan_audits.plan_restatement(inputs.changes(spark, data_dir), days, Period.fiscal_year(fiscal_year))
 
 
 @query
-def target_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_reconciliation(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """The fiscal year's entries whose typed target is blank or is not what their subject schedule plans."""
-    intervals, holidays = inputs.subject_intervals(spark, data_dir), inputs.holidays(spark, data_dir)
-    return plan_audits.target_reconciliation(inputs.activity(spark, data_dir, YEAR), intervals, holidays)
+    intervals, holidays = inputs.subject_intervals(spark, data_dir, fiscal_year), inputs.holidays(spark, data_dir)
+    return plan_audits.target_reconciliation(inputs.year_activity(spark, data_dir, fiscal_year), intervals, holidays)
 
 
 @query
@@ -117,51 +124,55 @@ def infer_schedule_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def balance_subject_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_subject_plan(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Monthly subject hours rescaled to fit each learner's overall plan."""
-    return balancing.balance_subject_plan(inputs.subject_days(spark, data_dir), inputs.learner_days(spark, data_dir))
+    subject_calendar = inputs.subject_days(spark, data_dir, fiscal_year)
+    return balancing.balance_subject_plan(subject_calendar, inputs.learner_days(spark, data_dir, fiscal_year))
 
 
 @query
-def filter_effective_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_effective_schedule(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """The delivered schedule changes that have started by the fiscal year's first day."""
-    return schedules.filter_effective_schedule(inputs.changes(spark, data_dir), YEAR.first)
+    year = Period.fiscal_year(fiscal_year)
+    return schedules.filter_effective_schedule(inputs.changes(spark, data_dir), year.first)
 
 
 @query
-def schedule_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+def schedule_anchor(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """The start date from which each learner's fiscal year is planned."""
-    return schedules.schedule_anchor(inputs.changes(spark, data_dir), YEAR.first, LEARNER)
+    year = Period.fiscal_year(fiscal_year)
+    return schedules.schedule_anchor(inputs.changes(spark, data_dir), year.first, LEARNER)
 
 
 @query
-def join_schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_schedule_changes(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Each learner's days from their anchor to the year's end, with hours only on the days a change starts."""
-    days = date_spine(spread(schedule_anchor(spark, data_dir), *LEARNER), "anchor", F.lit(YEAR.last)).drop("anchor")
+    anchors = spread(schedule_anchor(spark, data_dir, fiscal_year), *LEARNER)
+    days = date_spine(anchors, "anchor", F.lit(Period.fiscal_year(fiscal_year).last)).drop("anchor")
     points = schedules.change_points(inputs.changes(spark, data_dir), LEARNER, "change_id")
     return schedules.join_schedule_changes(days, points, LEARNER)
 
 
 @query
-def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_fill(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Both scheduled values on each learner's days from their anchor on, carried forward from the changes."""
-    return schedules.forward_fill(join_schedule_changes(spark, data_dir), schedules.HOURS_COLUMNS, LEARNER)
+    return schedules.forward_fill(join_schedule_changes(spark, data_dir, fiscal_year), schedules.HOURS_COLUMNS, LEARNER)
 
 
 @query
-def trim_to_fiscal_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def trim_to_fiscal_year(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Both scheduled values on each day of the fiscal year, with the lead-in from the anchor dropped."""
-    return schedules.trim_to_fiscal_year(forward_fill(spark, data_dir), FISCAL_YEAR)
+    return schedules.trim_to_fiscal_year(forward_fill(spark, data_dir, fiscal_year), fiscal_year)
 
 
 @query
-def pick_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def pick_daily_hours(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Each planned day's hours beside the two scheduled values they were chosen from."""
-    days = inputs.learner_days(spark, data_dir)
+    days = inputs.learner_days(spark, data_dir, fiscal_year)
     return days.select("learner_id", "date", "is_holiday", *schedules.HOURS_COLUMNS, "hours")
 
 
 @query
-def select_calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_calendar_columns(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """The subject plans in the layout of a published calendar, with day and holiday names."""
-    return schedules.select_calendar_columns(inputs.subject_days(spark, data_dir), ["learner_id", "category"])
+    return schedules.select_calendar_columns(inputs.subject_days(spark, data_dir, fiscal_year), [*LEARNER, "category"])

@@ -25,13 +25,13 @@ from studypace.plans.inputs_sql import (
 from studypace.plans.uploads_sql import SCHEDULE_LINES
 
 _BOTH_HOURS = doubles("weekday_time", "holiday_time")
-_UPLOADED_CHANGES = f"(SELECT *, line_no AS change_id FROM {SCHEDULE_LINES} WHERE recency = 1 AND status = 'ok')"
+UPLOADED_CHANGES = f"(SELECT *, line_no AS change_id FROM {SCHEDULE_LINES} WHERE recency = 1 AND status = 'ok')"
 
 PLAN_CALENDAR = f"SELECT learner_id, {CALENDAR_COLUMNS} FROM {PLAN}"
 
 WRITE_CALENDAR_CSV = PLAN_CALENDAR
 
-FISCAL_CALENDAR_JOB = f"SELECT learner_id, {CALENDAR_COLUMNS} FROM {planned_days(_UPLOADED_CHANGES)}"
+FISCAL_CALENDAR_JOB = f"SELECT learner_id, {CALENDAR_COLUMNS} FROM {planned_days(UPLOADED_CHANGES)}"
 
 SUBJECT_PLAN_CALENDAR = f"SELECT learner_id, category, date, is_holiday, hours::DOUBLE AS hours FROM {SUBJECT_PLAN}"
 
@@ -50,7 +50,8 @@ SCHOOL_PLAN_CALENDAR = f"""
               FROM {from_anchor("changes", year_start="opens")})
         GROUP BY ALL)
     SELECT learner_id, date, dayname(date) AS weekday_name, is_weekend OR h.holiday_name NOTNULL AS is_holiday,
-           if(is_weekend, '週末', h.holiday_name) AS holiday_name, if(is_holiday, holiday_time, weekday_time)::DOUBLE AS hours
+           if(is_weekend, '週末', h.holiday_name) AS holiday_name,
+           if(is_holiday, holiday_time, weekday_time)::DOUBLE AS hours
     FROM days LEFT JOIN {HOLIDAYS} h USING (date)"""
 
 BACKFILL_PLAN_YEARS = f"""
@@ -64,14 +65,16 @@ BACKFILL_PLAN_YEARS = f"""
         SELECT learner_id, date, isodow(date) > 5 OR holiday_name NOTNULL AS is_holiday,
                if(is_holiday, holiday_time, weekday_time) AS hours
         FROM days LEFT JOIN {HOLIDAYS} USING (date))
-    SELECT learner_id, {MONTH} AS month_start, {FISCAL_YEAR} AS fiscal_year, count_if(NOT is_holiday)::INT AS working_days,
+    SELECT learner_id, {MONTH} AS month_start, {FISCAL_YEAR} AS fiscal_year,
+           count_if(NOT is_holiday)::INT AS working_days,
            count_if(is_holiday)::INT AS holiday_days, count_if(hours IS NULL)::INT AS unplanned_days,
            coalesce(sum(hours), 0)::DOUBLE AS planned
     FROM planned GROUP BY ALL"""
 
 LOG_SHEET_EXPORT = rf"""
     SELECT learner_id,
-           (1 + row_number() OVER (PARTITION BY learner_id ORDER BY date, list_position({SUBJECTS}, category)))::INT AS line_no,
+           (1 + row_number() OVER (PARTITION BY learner_id ORDER BY date, list_position({SUBJECTS}, category)))::INT
+               AS line_no,
            concat(strftime(date, '%Y/%m/%d ('), substr('月火水木金土日', isodow(date), 1), '),', category, ',,',
                   regexp_replace(hours::VARCHAR, '\.?0*$', '')) AS line
     FROM {SUBJECT_PLAN} WHERE list_contains({SUBJECTS}, category)"""
@@ -104,7 +107,8 @@ SCHEDULE_AUDIT = f"""
            count(begins) FILTER (weekday_time NOT BETWEEN 0 AND 24 OR holiday_time NOT BETWEEN 0 AND 24) AS odd_hours,
            anchor,
            CASE WHEN count(change_id) = 0 THEN 'no_schedule' WHEN anchor IS NULL THEN 'no_anchor'
-                WHEN count(weekday_time) FILTER (begins = anchor) = 0 OR count(holiday_time) FILTER (begins = anchor) = 0
+                WHEN count(weekday_time) FILTER (begins = anchor) = 0
+                    OR count(holiday_time) FILTER (begins = anchor) = 0
                      THEN 'blank_start'
                 ELSE 'ok' END AS status
     FROM changes FULL JOIN learners USING (learner_id) GROUP BY learner_id, anchor"""
@@ -113,7 +117,8 @@ HOLIDAY_REVISION_IMPACT = f"""
     SELECT learner_id, date,
            CASE WHEN o.holiday_name ISNULL THEN 'added' WHEN n.holiday_name ISNULL THEN 'removed' ELSE 'renamed' END
                AS revision,
-           o.holiday_name AS old_name, n.holiday_name AS new_name, o.hours::DOUBLE AS old_hours, n.hours::DOUBLE AS new_hours
+           o.holiday_name AS old_name, n.holiday_name AS new_name,
+           o.hours::DOUBLE AS old_hours, n.hours::DOUBLE AS new_hours
     FROM {planned_days(holidays=last_holiday_names("min"))} o JOIN {PLAN} n USING (learner_id, date)
     WHERE o.holiday_name IS DISTINCT FROM n.holiday_name"""
 
@@ -174,7 +179,8 @@ BALANCE_SUBJECT_PLAN = f"""
         SELECT learner_id, sum(budget) AS year_budget
         FROM (SELECT DISTINCT learner_id, month_start, budget FROM cells) GROUP BY ALL),
     steps AS (
-        SELECT cells.*, 0 AS step, original AS balanced, year_budget * sum(original) OVER (PARTITION BY learner_id, category)
+        SELECT cells.*, 0 AS step, original AS balanced,
+               year_budget * sum(original) OVER (PARTITION BY learner_id, category)
                    / sum(original) OVER (PARTITION BY learner_id) AS quota
         FROM cells JOIN years USING (learner_id)
         UNION ALL

@@ -1,14 +1,26 @@
 """Looking the named queries up, for the command line."""
 
-from studypace.plans import calendars, days, incremental, insights, predictions, progress, reports, uploads
+from studypace.plans import (
+    calendars,
+    days,
+    incremental,
+    insights,
+    predictions,
+    progress,
+    reconciliation,
+    reports,
+    uploads,
+)
 from studypace.plans.inputs import Query
 
+_MODULES = (days, calendars, reports, uploads, progress, insights, reconciliation, incremental, predictions)
+
 
 def named_queries() -> dict[str, Query]:
     """The public functions that the query modules define, by name."""
     return {
         name: member
-        for module in (days, calendars, reports, uploads, progress, insights, incremental, predictions)
+        for module in _MODULES
         for name, member in vars(module).items()
         if not name.startswith("_") and getattr(member, "__module__", None) == module.__name__
     }

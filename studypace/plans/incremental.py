@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from studypace.jobs.current_log import CurrentLog, WeeklyDetail
 from studypace.jobs.nightly import run_nightly_progress
 from studypace.operators.activity import with_log_date
-from studypace.operators.schedules import learner_calendars
-from studypace.plans.inputs import LAST_QUARTER, YEAR, holidays, query
+from studypace.periods import Period
+from studypace.plans.inputs import FISCAL_YEAR, LAST_QUARTER, holidays, learner_days, query
 from studypace.sources.tables import load_table
 from studypace.sources.workspace import new_folder
 from studypace.streaming.edit_trail import EditTrail
@@ -36,10 +36,10 @@ def apply_log_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def refresh_weekly_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly detail as built before the last quarter, then refreshed with the later entries and edits."""
+def refresh_weekly_detail(spark: SparkSession, data_dir: str, as_of: date = LAST_QUARTER.first) -> DataFrame:
+    """The weekly detail as built before a cut-off day, then refreshed with the later entries and edits."""
     log, edits = load_table(spark, data_dir, "study_log"), load_table(spark, data_dir, "log_edits")
-    cut = F.lit(LAST_QUARTER.first).cast("timestamp_ntz")
+    cut = F.lit(as_of).cast("timestamp_ntz")
     early_entry, early_edit = F.col("received_at") < cut, F.col("edited_at") < cut
     detail = WeeklyDetail(spark, new_folder(spark, "weekly-detail"))
     detail.refresh(log.where(early_entry), edits.where(early_edit), "first")
@@ -48,9 +48,9 @@ def refresh_weekly_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def nightly_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every learner's year-to-date status, as the nightly run of 1 February 2025 publishes it."""
-    return run_nightly_progress(spark, RUN_DATE, data_dir, new_folder(spark, "nightly")).drop("run_date")
+def nightly_progress_job(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Every learner's year-to-date status, as one night's run publishes it."""
+    return run_nightly_progress(spark, as_of, data_dir, new_folder(spark, "nightly")).drop("run_date")
 
 
 @query
@@ -72,9 +72,10 @@ def stream_upload_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def stream_plan_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_plan_refresh(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """The plan calendar, kept current as schedule changes arrive."""
-    return _replayed(PlanRefresh(spark, *_folders(spark), holidays(spark, data_dir), YEAR), data_dir)
+    year = Period.fiscal_year(fiscal_year)
+    return _replayed(PlanRefresh(spark, *_folders(spark), holidays(spark, data_dir), year), data_dir)
 
 
 @query
@@ -84,10 +85,11 @@ def stream_week_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def stream_plan_reached(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_plan_reached(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """The notices sent at the entry with which a learner reaches their planned hours for the week."""
-    calendar = learner_calendars(load_table(spark, data_dir, "schedule_changes"), holidays(spark, data_dir), YEAR)
-    return _replayed(PlanReached(spark, *_folders(spark), calendar, YEAR), data_dir)
+    year = Period.fiscal_year(fiscal_year)
+    calendar = learner_days(spark, data_dir, fiscal_year)
+    return _replayed(PlanReached(spark, *_folders(spark), calendar, year), data_dir)
 
 
 @query

@@ -59,16 +59,19 @@ STREAM_LOG_INGEST = f"SELECT entry_id, learner_id, date, week, category, {HOURS}
 
 STREAM_WEEKLY_DETAIL = _weekly_detail(ENTRIES)
 
+_REPORT_GROUPS = "learner_id, category, file_id, min(date) AS first_date, max(date) AS last_date"
+
 STREAM_UPLOAD_REPORTS = f"""
     SELECT learner_id, category, file_id, first_date, last_date, {MEASURES}
-    FROM {summed(LATEST_STUDY_LINES, "learner_id, category, file_id, min(date) AS first_date, max(date) AS last_date")}"""
+    FROM {summed(LATEST_STUDY_LINES, _REPORT_GROUPS)}"""
 
 STREAM_PLAN_REFRESH = PLAN_CALENDAR
 
 STREAM_WEEK_CLOSE = f"""
     SELECT learner_id, week_start, entries, {RATED} FROM (
         SELECT learner_id, {MONDAY} AS week_start, count(*) AS entries, {SUMS} FROM {ENTRIES}
-        WHERE received_at < week_start + 10 AND week_start + 10 <= (SELECT max(received_at) FROM study_log) GROUP BY ALL)"""
+        WHERE received_at < week_start + 10 AND week_start + 10 <= (SELECT max(received_at) FROM study_log)
+        GROUP BY ALL)"""
 
 STREAM_PLAN_REACHED = f"""
     WITH plans AS (SELECT learner_id, {WEEK} AS week, sum(hours) AS planned FROM {PLAN} GROUP BY ALL),

@@ -1,4 +1,4 @@
-"""The periods that the named queries report on, and the prepared inputs that they share."""
+"""The periods that the named queries report on by default, and the prepared inputs that they share."""
 
 from collections.abc import Callable
 from datetime import date
@@ -18,21 +18,20 @@ from studypace.sources.tables import load_table
 FISCAL_YEAR = 2024
 YEAR = Period.fiscal_year(FISCAL_YEAR)
 WHOLE_WEEKS = Period(date(2024, 4, 1), date(2025, 3, 30))
-FIRST_WEEK_TEXT = ("2024/04/01", "2024/04/07")
-FIRST_WEEK = Period.parse(*FIRST_WEEK_TEXT)
+FIRST_WEEK = Period(date(2024, 4, 1), date(2024, 4, 7))
 LAST_QUARTER = Period(date(2025, 1, 1), YEAR.last)
 
 LEARNER = ("learner_id",)
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 
 def query(build: Query) -> Query:
     """Mark a named query. Its hours are summed as decimals and handed out as doubles."""
 
     @wraps(build)
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return with_double_hours(build(spark, data_dir))
+    def run(spark: SparkSession, data_dir: str, *scope: object, **named_scope: object) -> DataFrame:
+        return with_double_hours(build(spark, data_dir, *scope, **named_scope))
 
     return run
 
@@ -42,34 +41,42 @@ def activity(spark: SparkSession, data_dir: str, period: Period | None = None) -
     return dated_activity(load_table(spark, data_dir, "study_log"), period)
 
 
+def year_activity(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
+    return activity(spark, data_dir, Period.fiscal_year(fiscal_year))
+
+
 def holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     return holiday_dimension(load_table(spark, data_dir, "holiday_payloads"))
 
 
-def year_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return business_days(YEAR, holidays(spark, data_dir))
+def year_days(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
+    return business_days(Period.fiscal_year(fiscal_year), holidays(spark, data_dir))
 
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable_changes(load_table(spark, data_dir, "schedule_changes"))
 
 
-def intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedule_intervals(changes(spark, data_dir), YEAR, LEARNER, "change_id", "drop")
+def intervals(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
+    return schedule_intervals(changes(spark, data_dir), Period.fiscal_year(fiscal_year), LEARNER, "change_id", "drop")
 
 
-def subject_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    subject_changes = readable_changes(load_table(spark, data_dir, "subject_schedules"))
-    return schedule_intervals(subject_changes, YEAR, ["learner_id", "category"], "change_id", "drop")
+def subject_intervals(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
+    per_subject = readable_changes(load_table(spark, data_dir, "subject_schedules"))
+    return schedule_intervals(per_subject, Period.fiscal_year(fiscal_year), [*LEARNER, "category"], "change_id", "drop")
 
 
-def learner_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return planned_days(intervals(spark, data_dir), year_days(spark, data_dir))
+def learner_days(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
+    return planned_days(intervals(spark, data_dir, fiscal_year), year_days(spark, data_dir, fiscal_year))
 
 
-def subject_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return planned_days(subject_intervals(spark, data_dir), year_days(spark, data_dir))
+def subject_days(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
+    return planned_days(subject_intervals(spark, data_dir, fiscal_year), year_days(spark, data_dir, fiscal_year))
 
 
-def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_ledger(intervals(spark, data_dir), year_days(spark, data_dir), activity(spark, data_dir, YEAR))
+def ledger(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
+    return daily_ledger(
+        intervals(spark, data_dir, fiscal_year),
+        year_days(spark, data_dir, fiscal_year),
+        year_activity(spark, data_dir, fiscal_year),
+    )

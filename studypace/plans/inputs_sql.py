@@ -1,4 +1,4 @@
-"""DuckDB statements of the prepared inputs. They are written for plainness, not speed, and share no logic with Spark's."""
+"""DuckDB statements of the prepared inputs. They are plain rather than fast, and share no logic with Spark's."""
 
 YEAR_START = "DATE '2024-04-01'"
 YEAR_END = "DATE '2025-03-31'"
@@ -76,7 +76,8 @@ def last_holiday_names(pick: str = "max", seen: str = "true") -> str:
 
 
 def readable_changes(table: str) -> str:
-    return f"(FROM (SELECT DISTINCT * REPLACE ({START_DATE} AS apply_start_dt) FROM {table}) WHERE apply_start_dt NOTNULL)"
+    typed = f"SELECT DISTINCT * REPLACE ({START_DATE} AS apply_start_dt) FROM {table}"
+    return f"(FROM ({typed}) WHERE apply_start_dt NOTNULL)"
 
 
 HOLIDAYS = f"(FROM {last_holiday_names()} WHERE holiday_name IS NOT NULL)"
@@ -91,7 +92,8 @@ CARRIED_HOURS = """
 def from_anchor(changes: str, keys: str = "learner_id", year_start: str = YEAR_START) -> str:
     return f"""(
         FROM {changes}
-        QUALIFY apply_start_dt >= max(apply_start_dt) FILTER (apply_start_dt <= {year_start}) OVER (PARTITION BY {keys}))"""
+        QUALIFY apply_start_dt >= max(apply_start_dt) FILTER (apply_start_dt <= {year_start})
+            OVER (PARTITION BY {keys}))"""
 
 
 def planned_days(changes: str = CHANGES, keys: str = "learner_id", holidays: str = HOLIDAYS) -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studypace.operators import habits, quality, schools, sketches, trends
+from studypace.periods import Period
 from studypace.plans.inputs import WHOLE_WEEKS, YEAR, activity, holidays, query
 from studypace.sources.storage import Table
 from studypace.sources.tables import load_table
@@ -46,53 +47,53 @@ def day_type_achievement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def achievement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who is gaining on their target over the fiscal year and who is slipping, per category."""
-    return trends.achievement_trend(activity(spark, data_dir, YEAR), YEAR.first)
+def achievement_trend(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+    """Who is gaining on their target over the period and who is slipping, per category."""
+    return trends.achievement_trend(activity(spark, data_dir, period), period.first)
 
 
 @query
-def smoothed_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_weekly_hours(spark: SparkSession, data_dir: str, period: Period = WHOLE_WEEKS) -> DataFrame:
     """Each learner's current level and trend of weekly hours per category, projected four weeks ahead."""
-    return trends.smoothed_weekly_hours(activity(spark, data_dir, WHOLE_WEEKS), WHOLE_WEEKS)
+    return trends.smoothed_weekly_hours(activity(spark, data_dir, period), period)
 
 
 @query
-def subject_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_correlation(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
     """Which core subjects run over or under target together, and which crowd each other out."""
-    return trends.subject_correlation(activity(spark, data_dir, YEAR))
+    return trends.subject_correlation(activity(spark, data_dir, period))
 
 
 @query
-def adjusted_weekly_effort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much is studied in each week of the fiscal year, net of who happened to be active."""
-    return trends.adjusted_weekly_effort(activity(spark, data_dir, WHOLE_WEEKS), WHOLE_WEEKS)
+def adjusted_weekly_effort(spark: SparkSession, data_dir: str, period: Period = WHOLE_WEEKS) -> DataFrame:
+    """How much is studied in each week of the period, net of who happened to be active."""
+    return trends.adjusted_weekly_effort(activity(spark, data_dir, period), period)
 
 
 @query
-def school_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fiscal year's hours against target by grade, school, district and for everyone."""
+def school_rollup(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+    """The period's hours against target by grade, school, district and for everyone."""
     known_schools = load_table(spark, data_dir, "schools")
-    return schools.school_rollup(activity(spark, data_dir, YEAR), _learners(spark, data_dir), known_schools)
+    return schools.school_rollup(activity(spark, data_dir, period), _learners(spark, data_dir), known_schools)
 
 
 @query
-def school_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_leaderboard(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
     """The ten learners with the best achievement in each school and week."""
-    return schools.school_leaderboard(activity(spark, data_dir, YEAR), _learners(spark, data_dir))
+    return schools.school_leaderboard(activity(spark, data_dir, period), _learners(spark, data_dir))
 
 
 @query
-def order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories that each school's learners logged in the fiscal year, in that school's display order."""
+def order_categories(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+    """The categories that each school's learners logged in the period, in that school's display order."""
     known_schools = load_table(spark, data_dir, "schools")
-    return schools.school_categories(activity(spark, data_dir, YEAR), _learners(spark, data_dir), known_schools)
+    return schools.school_categories(activity(spark, data_dir, period), _learners(spark, data_dir), known_schools)
 
 
 @query
-def achievement_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every learner's standing among all learners in each category for the fiscal year."""
-    return schools.achievement_percentiles(activity(spark, data_dir, YEAR))
+def achievement_percentiles(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+    """Every learner's standing among all learners in each category for the period."""
+    return schools.achievement_percentiles(activity(spark, data_dir, period))
 
 
 @query

@@ -52,9 +52,11 @@ WEEKLY_COMPARISON = f"""
            (w.actual - y.actual)::DOUBLE AS year_change
     FROM weekly w
     LEFT JOIN weekly p
-        ON p.learner_id = w.learner_id AND p.category IS NOT DISTINCT FROM w.category AND p.week_start = w.week_start - 7
+        ON p.learner_id = w.learner_id AND p.category IS NOT DISTINCT FROM w.category
+            AND p.week_start = w.week_start - 7
     LEFT JOIN weekly y
-        ON y.learner_id = w.learner_id AND y.category IS NOT DISTINCT FROM w.category AND y.week_start = w.week_start - 364"""
+        ON y.learner_id = w.learner_id AND y.category IS NOT DISTINCT FROM w.category
+            AND y.week_start = w.week_start - 364"""
 
 WEAKEST_SUBJECT = f"""
     WITH RECURSIVE weakest AS MATERIALIZED (
@@ -65,12 +67,14 @@ WEAKEST_SUBJECT = f"""
         SELECT *, 1 AS months FROM weakest
         UNION ALL
         SELECT w.*, months + 1 FROM runs r JOIN weakest w
-            ON w.learner_id = r.learner_id AND w.category = r.category AND w.month_start = r.month_start + INTERVAL 1 MONTH)
+            ON w.learner_id = r.learner_id AND w.category = r.category
+                AND w.month_start = r.month_start + INTERVAL 1 MONTH)
     SELECT * EXCLUDE (months), max(months) AS months_running FROM runs GROUP BY ALL"""
 
 UNUSUAL_STUDY_DAYS = f"""
     WITH days AS (
-        SELECT learner_id, date, sum(actual)::DECIMAL(36, 6) AS actual FROM {ACTIVITY} WHERE actual NOTNULL GROUP BY ALL),
+        SELECT learner_id, date, sum(actual)::DECIMAL(36, 6) AS actual
+        FROM {ACTIVITY} WHERE actual NOTNULL GROUP BY ALL),
     centres AS (SELECT learner_id, median(actual) AS median_actual FROM days GROUP BY ALL HAVING count(*) >= 14),
     spreads AS (
         SELECT learner_id, median_actual, median(abs(actual - median_actual)) AS spread
@@ -129,7 +133,8 @@ SCHOOL_ROLLUP = f"""
 
 SCHOOL_LEADERBOARD = f"""
     SELECT school_id, week,
-           row_number() OVER (PARTITION BY school_id, week ORDER BY {rate()} DESC, actual DESC, learner_id)::INT AS place,
+           row_number() OVER (PARTITION BY school_id, week ORDER BY {rate()} DESC, actual DESC, learner_id)::INT
+               AS place,
            learner_id, {RATED}
     FROM {summed(YEAR_ACTIVITY, "learner_id, week")} JOIN learners USING (learner_id)
     WHERE target > 0 AND school_id IS NOT NULL QUALIFY place <= 10"""
@@ -138,7 +143,8 @@ ORDER_CATEGORIES = f"""
     SELECT *, row_number() OVER (PARTITION BY school_id ORDER BY category_rank NULLS LAST, category NULLS LAST)::INT
                AS display_no
     FROM (SELECT school_id, category, count(*) AS log_rows,
-                 if(category NOTNULL, list_position(coalesce(subject_order, {SUBJECTS}), category), NULL) AS category_rank
+                 if(category NOTNULL, list_position(coalesce(subject_order, {SUBJECTS}), category), NULL)
+                     AS category_rank
           FROM {YEAR_ACTIVITY} JOIN learners USING (learner_id) JOIN schools USING (school_id) GROUP BY ALL)"""
 
 ACHIEVEMENT_PERCENTILES = f"""
@@ -157,7 +163,8 @@ COHORT_RETENTION = f"""
     FROM members JOIN {ACTIVITY} USING (learner_id) WHERE actual > 0 AND date >= cohort_month GROUP BY 1, 2, 3"""
 
 LOG_QUALITY_REPORT = f"""
-    SELECT date_trunc('month', received_at)::DATE AS month_start, count(*) AS entries, sum(copies - 1)::BIGINT AS repeats,
+    SELECT date_trunc('month', received_at)::DATE AS month_start, count(*) AS entries,
+           sum(copies - 1)::BIGINT AS repeats,
            count(*) FILTER (date IS NULL) AS bad_dates,
            count(*) FILTER (date > received_at::DATE) AS future_dates,
            count(*) FILTER (date < received_at::DATE - 7) AS late_entries,
@@ -168,7 +175,8 @@ LOG_QUALITY_REPORT = f"""
     FROM (SELECT *, {LOG_DATE} AS date, count(*) AS copies FROM study_log GROUP BY ALL) GROUP BY 1"""
 
 HEAVY_ACCOUNTS = """
-    SELECT month_start, learner_id, (sum(sent) OVER (PARTITION BY month_start))::BIGINT AS month_rows, sent AS estimated_rows
+    SELECT month_start, learner_id, (sum(sent) OVER (PARTITION BY month_start))::BIGINT AS month_rows,
+           sent AS estimated_rows
     FROM (SELECT date_trunc('month', received_at)::DATE AS month_start, learner_id, count(*) AS sent
           FROM study_log GROUP BY ALL)
     QUALIFY sent * 100 >= month_rows"""

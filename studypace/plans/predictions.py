@@ -1,4 +1,4 @@
-"""Queries that fit a model. Those that predict learn from the time before 2025 and score the months after."""
+"""Queries that fit a model. Those that predict score a period, and learn only from the time before it."""
 
 from datetime import date
 
@@ -6,34 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studypace.models import forecasts, imputation, peers, recommendations, rhythms
 from studypace.periods import Period
-from studypace.plans.inputs import LAST_QUARTER, YEAR, activity, ledger, query, year_days
+from studypace.plans.inputs import FISCAL_YEAR, LAST_QUARTER, activity, ledger, query, year_days
 from studypace.sources.tables import load_table
 
 SCORED_WEEKS = Period(date(2025, 1, 6), date(2025, 3, 30))
 
 
 @query
-def forecast_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_weekly_hours(spark: SparkSession, data_dir: str, period: Period = SCORED_WEEKS) -> DataFrame:
     """The hours that each active learner is expected to study next week, beside what they did."""
-    return forecasts.forecast_weekly_hours(activity(spark, data_dir), SCORED_WEEKS)
+    return forecasts.forecast_weekly_hours(activity(spark, data_dir), period)
 
 
 @query
-def predict_target_miss(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_target_miss(spark: SparkSession, data_dir: str, period: Period = SCORED_WEEKS) -> DataFrame:
     """Wednesday night's probability that a learner ends the week below target, beside the outcome."""
-    return forecasts.predict_target_miss(activity(spark, data_dir), SCORED_WEEKS)
+    return forecasts.predict_target_miss(activity(spark, data_dir), period)
 
 
 @query
-def dropout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropout_risk(spark: SparkSession, data_dir: str, period: Period = LAST_QUARTER) -> DataFrame:
     """The risk, at the start of a month, that an active learner stops logging, beside the outcome."""
-    return forecasts.dropout_risk(activity(spark, data_dir), load_table(spark, data_dir, "learners"), LAST_QUARTER)
+    return forecasts.dropout_risk(activity(spark, data_dir), load_table(spark, data_dir, "learners"), period)
 
 
 @query
-def estimate_blank_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated hours for the entries left blank, and for all entries from 2025 to judge the estimates by."""
-    return imputation.estimate_blank_actuals(activity(spark, data_dir), LAST_QUARTER.first)
+def estimate_blank_actuals(spark: SparkSession, data_dir: str, as_of: date = LAST_QUARTER.first) -> DataFrame:
+    """Estimated hours for the entries left blank and, to judge them by, for all entries from a cut-off day on."""
+    return imputation.estimate_blank_actuals(activity(spark, data_dir), as_of)
 
 
 @query
@@ -49,7 +49,8 @@ def similar_learners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def recommend_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_schedule(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Weekday and holiday hours to propose for each learner's next fiscal year."""
-    learners = load_table(spark, data_dir, "learners")
-    return recommendations.recommend_schedule(ledger(spark, data_dir), year_days(spark, data_dir), learners, YEAR)
+    year = Period.fiscal_year(fiscal_year)
+    days, learners = year_days(spark, data_dir, fiscal_year), load_table(spark, data_dir, "learners")
+    return recommendations.recommend_schedule(ledger(spark, data_dir, fiscal_year), days, learners, year)

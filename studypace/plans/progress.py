@@ -1,42 +1,66 @@
 """Queries that hold logged hours against the generated plan."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studypace.operators import progress
-from studypace.plans.inputs import LAST_QUARTER, YEAR, activity, learner_days, ledger, query
+from studypace.periods import Period
+from studypace.plans.inputs import FISCAL_YEAR, LAST_QUARTER, learner_days, ledger, query, subject_days, year_activity
 
 
 @query
-def plan_vs_actual_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_vs_actual_weekly(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Each learner's logged hours against their plan in every week of the fiscal year."""
-    return progress.plan_vs_actual_weekly(learner_days(spark, data_dir), activity(spark, data_dir, YEAR))
+    calendar = learner_days(spark, data_dir, fiscal_year)
+    return progress.plan_vs_actual_weekly(calendar, year_activity(spark, data_dir, fiscal_year))
 
 
 @query
-def fiscal_year_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def fiscal_year_progress(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Each learner's cumulative actual against cumulative planned hours on every day of the fiscal year."""
-    return progress.fiscal_year_progress(ledger(spark, data_dir))
+    return progress.fiscal_year_progress(ledger(spark, data_dir, fiscal_year))
 
 
 @query
-def catch_up_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last quarter replanned so that each learner makes up the shortfall of the first three."""
-    return progress.catch_up_plan(learner_days(spark, data_dir), activity(spark, data_dir, YEAR), LAST_QUARTER.first)
+def catch_up_plan(spark: SparkSession, data_dir: str, as_of: date = LAST_QUARTER.first) -> DataFrame:
+    """The rest of the fiscal year replanned so that each learner makes up their shortfall so far."""
+    return progress.catch_up_plan(*_year_around(spark, data_dir, as_of), as_of)
 
 
 @query
-def carryover_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def carryover_backlog(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Each learner's backlog of missed hours on every day of the fiscal year."""
-    return progress.carryover_backlog(ledger(spark, data_dir))
+    return progress.carryover_backlog(ledger(spark, data_dir, fiscal_year))
 
 
 @query
-def missed_plan_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_plan_spells(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """The stretches of three or more planned days on which a learner studied nothing."""
-    return progress.missed_plan_spells(ledger(spark, data_dir))
+    return progress.missed_plan_spells(ledger(spark, data_dir, fiscal_year))
 
 
 @query
-def schedule_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def schedule_change_effect(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """How planned and studied hours moved from the four weeks before each schedule change to the four after."""
-    return progress.schedule_change_effect(ledger(spark, data_dir), YEAR)
+    year = Period.fiscal_year(fiscal_year)
+    return progress.schedule_change_effect(ledger(spark, data_dir, fiscal_year), year)
+
+
+@query
+def subject_plan_vs_actual(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
+    """Each learner's logged hours against their subject plans in every month, also for subjects they never logged."""
+    calendar = subject_days(spark, data_dir, fiscal_year)
+    return progress.subject_plan_vs_actual(calendar, year_activity(spark, data_dir, fiscal_year))
+
+
+@query
+def year_end_outlook(spark: SparkSession, data_dir: str, as_of: date = LAST_QUARTER.first) -> DataFrame:
+    """The hours with which each learner would end the year at their recent pace, and the pace that meets the plan."""
+    return progress.year_end_outlook(*_year_around(spark, data_dir, as_of), as_of)
+
+
+def _year_around(spark: SparkSession, data_dir: str, day: date) -> tuple[DataFrame, DataFrame]:
+    """The plan and the log of the fiscal year that holds ``day``."""
+    fiscal_year = Period.fiscal_year_around(day).first.year
+    return learner_days(spark, data_dir, fiscal_year), year_activity(spark, data_dir, fiscal_year)

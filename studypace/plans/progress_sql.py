@@ -1,6 +1,17 @@
 """DuckDB statements of the plan-against-actual queries."""
 
-from studypace.plans.inputs_sql import ACTIVITY, CHANGES, PLAN, WEEK, YEAR_START, doubles, rate, summed
+from studypace.plans.inputs_sql import (
+    ACTIVITY,
+    CHANGES,
+    MONTH,
+    PLAN,
+    SUBJECT_PLAN,
+    WEEK,
+    YEAR_START,
+    doubles,
+    rate,
+    summed,
+)
 
 _LEDGER = f"""(
     SELECT learner_id, date, coalesce(hours, 0) AS planned, coalesce(actual, 0) AS actual
@@ -9,7 +20,8 @@ _LEDGER = f"""(
 PLAN_VS_ACTUAL_WEEKLY = f"""
     SELECT learner_id, week, {doubles("planned", "actual")}, {rate("actual", "planned")} AS plan_rate,
            (actual - planned)::DOUBLE AS over_plan
-    FROM (SELECT learner_id, {WEEK} AS week, sum(planned) AS planned, sum(actual) AS actual FROM {_LEDGER} GROUP BY ALL)"""
+    FROM (SELECT learner_id, {WEEK} AS week, sum(planned) AS planned, sum(actual) AS actual
+          FROM {_LEDGER} GROUP BY ALL)"""
 
 FISCAL_YEAR_PROGRESS = f"""
     SELECT learner_id, date, {doubles("planned_to_date", "actual_to_date")},
@@ -22,7 +34,8 @@ CATCH_UP_PLAN = f"""
     WITH ledger AS MATERIALIZED {_LEDGER},
     behind AS (SELECT learner_id, sum(planned - actual) AS shortfall FROM ledger WHERE year(date) = 2024 GROUP BY ALL)
     SELECT learner_id, date, {doubles("shortfall", "planned")},
-           shortfall::DOUBLE * planned / sum(planned) OVER (PARTITION BY learner_id) AS extra, planned + extra AS revised
+           shortfall::DOUBLE * planned / sum(planned) OVER (PARTITION BY learner_id) AS extra,
+           planned + extra AS revised
     FROM ledger JOIN behind USING (learner_id) WHERE year(date) = 2025 AND planned > 0 AND shortfall > 0"""
 
 CARRYOVER_BACKLOG = f"""
@@ -57,3 +70,28 @@ SCHEDULE_CHANGE_EFFECT = f"""
     SELECT learner_id, apply_start_dt, {doubles("planned_before", "planned_after", "actual_before", "actual_after")},
            (actual_after - actual_before)::DOUBLE / nullif(planned_after - planned_before, 0) AS uptake
     FROM spans"""
+
+SUBJECT_PLAN_VS_ACTUAL = f"""
+    WITH months AS (
+        SELECT p.learner_id, p.category, month_start, coalesce(sum(hours), 0) AS planned,
+               coalesce(sum(actual), 0) AS actual
+        FROM (SELECT *, {MONTH} AS month_start FROM {SUBJECT_PLAN}) p
+        LEFT JOIN {summed(ACTIVITY, "learner_id, category, date")} a
+            ON a.learner_id = p.learner_id AND a.date = p.date AND a.category IS NOT DISTINCT FROM p.category
+        GROUP BY ALL)
+    SELECT learner_id, category, month_start, {doubles("planned", "actual")}, {rate("actual", "planned")} AS plan_rate,
+           (actual - planned)::DOUBLE AS over_plan
+    FROM months"""
+
+YEAR_END_OUTLOOK = f"""
+    WITH spans AS (
+        SELECT learner_id, sum(planned) FILTER (age > 0) AS due, sum(actual) FILTER (age > 0) AS done,
+               sum(greatest(planned, 0)) FILTER (age <= 0) AS ahead,
+               sum(planned) FILTER (age BETWEEN 1 AND 28) AS due_lately,
+               sum(actual) FILTER (age BETWEEN 1 AND 28) AS done_lately
+        FROM (SELECT *, DATE '2025-01-01' - date AS age FROM {_LEDGER}) GROUP BY ALL)
+    SELECT learner_id, due::DOUBLE AS planned_to_date, done::DOUBLE AS actual_to_date,
+           (due - done)::DOUBLE AS shortfall, ahead::DOUBLE AS planned_ahead,
+           {rate("done_lately", "due_lately")} AS recent_rate, {rate("due + ahead - done", "ahead")} AS required_rate,
+           done + done_lately::DOUBLE / nullif(due_lately, 0) * ahead AS projected_actual
+    FROM spans"""

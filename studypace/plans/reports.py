@@ -6,6 +6,7 @@ from studypace.functions import labels, measures
 from studypace.jobs import activity_table
 from studypace.jobs import reports as jobs
 from studypace.operators import activity, pivots, requests, schools, series, summaries
+from studypace.periods import Period
 from studypace.plans import inputs
 from studypace.plans.inputs import FIRST_WEEK, LEARNER, YEAR, query
 from studypace.sources.storage import Table
@@ -15,40 +16,40 @@ from studypace.vocabulary import HOURS_UNIT, PERIOD_LABELS, SUBJECT_COLUMNS
 
 
 @query
-def prepare_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the fiscal year's log rows into the typed activity table, setting unreadable ones aside."""
+def prepare_activity(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+    """Load the period's log rows into the typed activity table, setting unreadable ones aside."""
     log = load_table(spark, data_dir, "study_log")
-    return activity_table.prepare_activity(log, YEAR, new_folder(spark, "activity"))
+    return activity_table.prepare_activity(log, period, new_folder(spark, "activity"))
 
 
 @query
-def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log rows of the fiscal year's first week."""
-    return inputs.activity(spark, data_dir, FIRST_WEEK).select(*activity.ACTIVITY_COLUMNS)
+def filter_date_range(spark: SparkSession, data_dir: str, period: Period = FIRST_WEEK) -> DataFrame:
+    """The log rows of the period."""
+    return inputs.activity(spark, data_dir, period).select(*activity.ACTIVITY_COLUMNS)
 
 
 @query
-def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories that each learner logged in the fiscal year."""
-    return summaries.distinct_categories(inputs.activity(spark, data_dir, YEAR), LEARNER)
+def distinct_categories(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+    """The categories that each learner logged in the period."""
+    return summaries.distinct_categories(inputs.activity(spark, data_dir, period), LEARNER)
 
 
 @query
-def period_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each category did against its target in the fiscal year's first week, over all learners."""
-    return summaries.period_total(inputs.activity(spark, data_dir, FIRST_WEEK))
+def period_total(spark: SparkSession, data_dir: str, period: Period = FIRST_WEEK) -> DataFrame:
+    """How each category did against its target in the period, over all learners."""
+    return summaries.period_total(inputs.activity(spark, data_dir, period))
 
 
 @query
-def weekly_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each learner's hours against target per week and category of the fiscal year."""
-    return summaries.weekly_detail(inputs.activity(spark, data_dir, YEAR), LEARNER)
+def weekly_detail(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+    """Each learner's hours against target per week and category of the period."""
+    return summaries.weekly_detail(inputs.activity(spark, data_dir, period), LEARNER)
 
 
 @query
-def weekly_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each learner's hours against target per week of the fiscal year."""
-    return summaries.weekly_total(inputs.activity(spark, data_dir, YEAR), LEARNER)
+def weekly_total(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+    """Each learner's hours against target per week of the period."""
+    return summaries.weekly_total(inputs.activity(spark, data_dir, period), LEARNER)
 
 
 @query
@@ -82,9 +83,9 @@ def signed_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def tag_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each learner's fiscal year over all categories, as the total row under their category rows."""
-    return summaries.tag_total(summaries.summarise(inputs.activity(spark, data_dir, YEAR), LEARNER))
+def tag_total(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+    """Each learner's totals over all categories, as the total row under their category rows."""
+    return summaries.tag_total(summaries.summarise(inputs.activity(spark, data_dir, period), LEARNER))
 
 
 @query
@@ -100,63 +101,63 @@ def sort_by_group_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def labelled_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_summary_export(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
     """Export the weekly detail as sorted CSV under the Japanese headings, and number its rows."""
-    detail = summaries.weekly_detail(inputs.activity(spark, data_dir, YEAR), LEARNER)
+    detail = summaries.weekly_detail(inputs.activity(spark, data_dir, period), LEARNER)
     return jobs.export_labelled_summary(detail, new_folder(spark, "weekly-detail"))
 
 
 @query
-def pivot_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_weekly(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
     """One wide row per learner and week, with actual, target and rate for each core subject."""
-    return pivots.pivot_weekly(inputs.activity(spark, data_dir, YEAR), SUBJECT_COLUMNS, LEARNER)
+    return pivots.pivot_weekly(inputs.activity(spark, data_dir, period), SUBJECT_COLUMNS, LEARNER)
 
 
 @query
-def interleave_actual_target(spark: SparkSession, data_dir: str) -> DataFrame:
+def interleave_actual_target(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
     """An actual row and a target row per learner and week, with hours and rate for each core subject."""
-    return pivots.interleave_actual_target(inputs.activity(spark, data_dir, YEAR), SUBJECT_COLUMNS, LEARNER)
+    return pivots.interleave_actual_target(inputs.activity(spark, data_dir, period), SUBJECT_COLUMNS, LEARNER)
 
 
 @query
-def pivot_all_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same two rows per week, with an hours and a rate column for every category logged in the fiscal year."""
+def pivot_all_categories(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+    """The same two rows per week, with an hours and a rate column for every category logged in the period."""
     rate_suffix = " " + PERIOD_LABELS["achievement_rate"]
-    return pivots.pivot_all_categories(inputs.activity(spark, data_dir, YEAR), LEARNER, rate_suffix)
+    return pivots.pivot_all_categories(inputs.activity(spark, data_dir, period), LEARNER, rate_suffix)
 
 
 @query
-def weekly_stacked_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_stacked_series(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
     """Publish the segments of each learner's weekly stacked chart."""
-    segments = series.weekly_stacked_series(inputs.activity(spark, data_dir, YEAR), YEAR, LEARNER)
+    segments = series.weekly_stacked_series(inputs.activity(spark, data_dir, period), period, LEARNER)
     return Table(spark, new_folder(spark, "weekly-stacked")).write(segments).drop("caption")
 
 
 @query
-def weekly_total_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_total_series(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
     """Publish the bars of each learner's weekly total chart."""
-    bars = series.weekly_total_series(inputs.activity(spark, data_dir, YEAR), YEAR, LEARNER)
+    bars = series.weekly_total_series(inputs.activity(spark, data_dir, period), period, LEARNER)
     return Table(spark, new_folder(spark, "weekly-total")).write(bars)
 
 
 @query
-def period_total_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars of each learner's actual-versus-target chart for the fiscal year, in display order."""
-    bars = series.period_total_series(inputs.activity(spark, data_dir, YEAR), YEAR, LEARNER)
+def period_total_series(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+    """The bars of each learner's actual-versus-target chart for the period, in display order."""
+    bars = series.period_total_series(inputs.activity(spark, data_dir, period), period, LEARNER)
     return series.order_categories(bars, keys=LEARNER)
 
 
 @query
-def period_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_label(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
     """The names along the axis of each learner's weekly stacked chart."""
-    weeks = inputs.activity(spark, data_dir, YEAR).select("learner_id", "week").distinct()
+    weeks = inputs.activity(spark, data_dir, period).select("learner_id", "week").distinct()
     return series.weekly_periods(weeks).select("learner_id", "week", "kind", "period")
 
 
 @query
-def measure_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_series(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
     """Actual, target and their difference as three chart series, per grade and category."""
-    totals = schools.grade_totals(inputs.activity(spark, data_dir, YEAR), load_table(spark, data_dir, "learners"))
+    totals = schools.grade_totals(inputs.activity(spark, data_dir, period), load_table(spark, data_dir, "learners"))
     shown = {name: PERIOD_LABELS[name] for name in ("actual", "target", "over_target")}
     bars = series.measure_series(totals, shown, ["grade", "category", "achievement_rate"])
     return bars.select("grade", "category", "kind", "hours", "achievement_rate")
@@ -176,5 +177,5 @@ def requested_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.daily_series(asked, inputs.activity(spark, data_dir))
 
 
-def _year_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.sum_actual_target(inputs.activity(spark, data_dir, YEAR), ["learner_id", "category"])
+def _year_sums(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+    return summaries.sum_actual_target(inputs.activity(spark, data_dir, period), ["learner_id", "category"])

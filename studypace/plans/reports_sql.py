@@ -25,7 +25,8 @@ _SUBJECT_COLUMNS = {"japanese": "国語", "maths": "数学", "english": "英語"
 
 def _per_subject(value: str, name: str) -> str:
     return ", ".join(
-        f"max({value}) FILTER (category = '{subject}') AS {name.format(stem)}" for stem, subject in _SUBJECT_COLUMNS.items()
+        f"max({value}) FILTER (category = '{subject}') AS {name.format(stem)}"
+        for stem, subject in _SUBJECT_COLUMNS.items()
     )
 
 
@@ -37,7 +38,8 @@ DISTINCT_CATEGORIES = f"SELECT DISTINCT learner_id, category FROM {YEAR_ACTIVITY
 
 PERIOD_TOTAL = f"SELECT category, {MEASURES} FROM {summed(_FIRST_WEEK, 'category')}"
 
-WEEKLY_DETAIL = f"SELECT learner_id, week, category, {MEASURES} FROM {summed(YEAR_ACTIVITY, 'learner_id, week, category')}"
+WEEKLY_DETAIL = f"""
+    SELECT learner_id, week, category, {MEASURES} FROM {summed(YEAR_ACTIVITY, "learner_id, week, category")}"""
 
 WEEKLY_TOTAL = f"SELECT learner_id, week, {MEASURES}, '合計' AS category FROM {summed(YEAR_ACTIVITY, 'learner_id, week')}"
 
@@ -74,7 +76,8 @@ WEEKLY_STACKED_SERIES = f"""
     FROM (SELECT *, unnest(['実績', '目標']) AS kind, unnest([actual, target]) AS hours FROM ({WEEKLY_DETAIL}))"""
 
 INTERLEAVE_ACTUAL_TARGET = f"""
-    SELECT learner_id, period, week, row_number() OVER (PARTITION BY learner_id ORDER BY week, kind = '目標')::INT AS row_no,
+    SELECT learner_id, period, week,
+           row_number() OVER (PARTITION BY learner_id ORDER BY week, kind = '目標')::INT AS row_no,
            {_per_subject("hours", "{}")}, {_per_subject("achievement_rate", "{}_rate")}
     FROM ({WEEKLY_STACKED_SERIES}) GROUP BY learner_id, period, week, kind"""
 
@@ -95,13 +98,15 @@ MEASURE_SERIES = f"""
 _REQUESTED_ROWS = f"(FROM {REQUESTS} JOIN {ACTIVITY} USING (learner_id) WHERE date BETWEEN first_day AND last_day)"
 
 REQUESTED_PERIOD_REPORTS = f"""
-    SELECT request_id, category, learner_id, {MEASURES} FROM {summed(_REQUESTED_ROWS, "request_id, category, learner_id")}"""
+    SELECT request_id, category, learner_id, {MEASURES}
+    FROM {summed(_REQUESTED_ROWS, "request_id, category, learner_id")}"""
 
 _REQUESTED_DAYS = f"""
     (SELECT *, {each_day("first_day", "least(last_day, requested_at::DATE)")} FROM {REQUESTS})
     LEFT JOIN {ACTIVITY} USING (learner_id, date)"""
 
 REQUESTED_DAILY_SERIES = f"""
-    SELECT request_id, date, {HOURS}, (sum(actual - target) OVER (PARTITION BY request_id ORDER BY date))::DOUBLE AS balance,
+    SELECT request_id, date, {HOURS},
+           (sum(actual - target) OVER (PARTITION BY request_id ORDER BY date))::DOUBLE AS balance,
            {caption("first_day", "last_day")} AS caption
     FROM {summed(_REQUESTED_DAYS, "request_id, first_day, last_day, date")}"""

@@ -7,7 +7,8 @@ from studypace.frames import union_all
 from studypace.jobs.merged_uploads import MergedUploads
 from studypace.jobs.reports import run_period_report, run_study_summaries
 from studypace.operators import uploads
-from studypace.plans.inputs import FIRST_WEEK_TEXT, YEAR, query
+from studypace.periods import Period
+from studypace.plans.inputs import FIRST_WEEK, YEAR, query
 from studypace.sources.tables import load_table, table_path
 from studypace.sources.uploads import SCHEDULE_LAYOUT, STUDY_LAYOUT, Layout, parse_lines, read_uploads
 from studypace.sources.workspace import new_folder
@@ -29,24 +30,25 @@ def scan_schedule_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def upload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file of either kind can be read in full, and where it first goes wrong."""
-    reports = (
-        uploads.validate_uploads(load_table(spark, data_dir, layout.table), layout).select(F.lit(kind).alias("file_kind"), "*")
-        for kind, layout in (("study", STUDY_LAYOUT), ("schedule", SCHEDULE_LAYOUT))
-    )
+    reports = []
+    for kind, layout in (("study", STUDY_LAYOUT), ("schedule", SCHEDULE_LAYOUT)):
+        verdicts = uploads.validate_uploads(load_table(spark, data_dir, layout.table), layout)
+        reports.append(verdicts.select(F.lit(kind).alias("file_kind"), "*"))
     return union_all(*reports)
 
 
 @query
-def period_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the report job from uploaded study files to each learner's chart of the fiscal year's first week."""
-    return run_period_report(spark, *FIRST_WEEK_TEXT, table_path(data_dir, "study_files"), new_folder(spark, "report"))
+def period_report_job(spark: SparkSession, data_dir: str, period: Period = FIRST_WEEK) -> DataFrame:
+    """Run the report job from uploaded study files to each learner's chart of the period."""
+    files = table_path(data_dir, "study_files")
+    return run_period_report(spark, *period.typed_bounds, files, new_folder(spark, "report"))
 
 
 @query
-def study_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the summary job from uploaded study files for the fiscal year, and read its three summaries back."""
-    start, end = f"{YEAR.first:%Y/%m/%d}", f"{YEAR.last:%Y/%m/%d}"
-    return run_study_summaries(spark, start, end, table_path(data_dir, "study_files"), new_folder(spark, "summaries"))
+def study_summaries_job(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+    """Run the summary job from uploaded study files for the period, and read its three summaries back."""
+    files = table_path(data_dir, "study_files")
+    return run_study_summaries(spark, *period.typed_bounds, files, new_folder(spark, "summaries"))
 
 
 @query

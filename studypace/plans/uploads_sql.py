@@ -1,6 +1,16 @@
 """DuckDB statements of the queries on uploaded files."""
 
-from studypace.plans.inputs_sql import HOURS, IN_YEAR, WEEK, YEAR_START, doubles, period_bars, summed, three_grains, typed_date
+from studypace.plans.inputs_sql import (
+    HOURS,
+    IN_YEAR,
+    WEEK,
+    YEAR_START,
+    doubles,
+    period_bars,
+    summed,
+    three_grains,
+    typed_date,
+)
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 
@@ -18,7 +28,8 @@ def _lines(files: str, width: int, day: str) -> str:
         SELECT *, {day} AS day,
                CASE WHEN NOT regexp_full_match(line, '{_FIELD}(,{_FIELD}){{{width - 1}}}') THEN 'bad_shape'
                     WHEN day IS NULL THEN 'bad_date'
-                    WHEN NOT list_bool_and([regexp_full_match(f, '-?[0-9]{{1,14}}(\.[0-9]{{1,4}})?') FOR f IN fields[-2:]])
+                    WHEN NOT list_bool_and([regexp_full_match(f, '-?[0-9]{{1,14}}(\.[0-9]{{1,4}})?')
+                                            FOR f IN fields[-2:]])
                          THEN 'bad_hours'
                     ELSE 'ok' END AS status
         FROM (SELECT *, [nullif(if(f[1] = '"', replace(f[2:-2], '""', '"'), f), '')
@@ -61,7 +72,8 @@ def _validation(kind: str, files: str, lines: str) -> str:
                     WHEN file_id NOT IN (SELECT file_id FROM {files}) THEN 'bad_header'
                     WHEN bad IS NULL THEN 'no_lines' WHEN bad > 0 THEN 'has_bad_lines' ELSE 'ok' END AS verdict,
                coalesce(good, 0) AS ok_lines, coalesce(bad, 0) AS bad_lines, first_bad_line,
-               csv_text NOTNULL AND row_number() OVER (PARTITION BY learner_id, csv_text ORDER BY uploaded_at, file_id) > 1
+               csv_text NOTNULL
+                   AND row_number() OVER (PARTITION BY learner_id, csv_text ORDER BY uploaded_at, file_id) > 1
                    AS is_resent
         FROM {kind}_files LEFT JOIN (
             SELECT file_id, count(*) FILTER (status = 'ok') AS good, count(*) FILTER (status <> 'ok') AS bad,
@@ -70,7 +82,8 @@ def _validation(kind: str, files: str, lines: str) -> str:
 
 
 UPLOAD_VALIDATION_REPORT = f"""
-    {_validation("study", STUDY_FILES, STUDY_LINES)} UNION ALL {_validation("schedule", SCHEDULE_FILES, SCHEDULE_LINES)}"""
+    {_validation("study", STUDY_FILES, STUDY_LINES)}
+    UNION ALL {_validation("schedule", SCHEDULE_FILES, SCHEDULE_LINES)}"""
 
 PERIOD_REPORT_JOB = period_bars(LATEST_STUDY_LINES, YEAR_START, "DATE '2024-04-07'")
 
@@ -82,12 +95,14 @@ MERGE_STUDY_UPLOADS = f"""
     spans AS (SELECT learner_id, recency, min(date) AS first_day, max(date) AS last_day FROM sums GROUP BY ALL)
     SELECT learner_id, date, category, file_id, {HOURS}
     FROM sums ANTI JOIN spans
-        ON spans.learner_id = sums.learner_id AND spans.recency < sums.recency AND date BETWEEN first_day AND last_day"""
+        ON spans.learner_id = sums.learner_id AND spans.recency < sums.recency
+            AND date BETWEEN first_day AND last_day"""
 
 UPLOAD_CHANGES = f"""
     WITH sums AS MATERIALIZED {_FILE_SUMS},
     pairs AS (
-        SELECT file_id AS newer, learner_id AS uploader, lead(file_id) OVER (PARTITION BY learner_id ORDER BY recency) AS older
+        SELECT file_id AS newer, learner_id AS uploader,
+               lead(file_id) OVER (PARTITION BY learner_id ORDER BY recency) AS older
         FROM {STUDY_FILES} QUALIFY older IS NOT NULL),
     o AS (FROM pairs JOIN sums ON file_id = older),
     n AS (FROM pairs JOIN sums ON file_id = newer)

@@ -5,6 +5,7 @@ Spark has put its ``_SUCCESS`` marker there. Nothing is changed in place or dele
 the earlier table readable, and a job may read a table while it writes the next state. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -26,6 +27,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_LOG = logging.getLogger(__name__)
 _WRITE_NAME = re.compile(r"([0-9]+)-([\w.-]+)")
 
 
@@ -52,6 +54,7 @@ class Table:
             raise ValueError(f"A part is named with letters, digits, dots and dashes, not {part!r}")
         folder = f"{self._root.path}/{name}"
         self._save(rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"), folder)
+        _LOG.info("Published %s", folder)
         self._schema = self._schema or rows.schema
         return self._load([folder])
 
@@ -134,15 +137,18 @@ class KeyedTable:
         self._keys = list(keys)
         self._compact_after = compact_after
 
-    def merge(self, rows: DataFrame, batch: str, removed: DataFrame | None = None) -> None:
-        """Give the keys in ``rows`` these rows, and the other keys in ``removed`` none. ``batch`` names the merge."""
+    def merge(self, rows: DataFrame, batch: str, removed: DataFrame | None = None) -> DataFrame:
+        """Give the keys in ``rows`` these rows, and the other keys in ``removed`` none.
+
+        ``batch`` names the merge. Returns ``rows`` as stored.
+        """
         if len(self._live_parts()) > self._compact_after:
             self._table.write(_stamped(self.read(), self._table.next_number()), self._SNAPSHOT)
         version = self._table.next_number()
         changes = _stamped(rows, version)
         if removed is not None:
             changes = union_all(changes, _stamped(removed.select(*self._keys), version, removed=True))
-        self._table.write(changes, f"{batch}.{version}")
+        return self._table.write(changes, f"{batch}.{version}").where(~F.col("_removed")).drop("_version", "_removed")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that equal one of its rows in all of its columns.

@@ -9,7 +9,7 @@ from studypace.frames import cached, union_all
 from studypace.functions.dates import day_literal, epoch_micros, week_start
 from studypace.functions.measures import achievement_rate, or_zero, total
 from studypace.operators.activity import ENTRY_VALUES, dated_activity
-from studypace.operators.ordering import with_running_total
+from studypace.operators.large_groups import with_running_total
 from studypace.operators.progress import weekly_plan
 from studypace.operators.summaries import sum_actual_target
 from studypace.periods import Period
@@ -79,8 +79,8 @@ class WeekClose(StreamingJob):
 class PlanReached(StreamingJob):
     """Sends one notice per learner and week, at the entry with which their hours first reach the week's plan.
 
-    ``calendar`` is the plan calendar of ``year``. Each week's total so far is kept in a table. A stateful function would
-    hand one task all of a shared account's week; here a large week's running total is split over tasks.
+    ``calendar`` is the plan calendar of ``year``. Each week's total so far is kept in a table. A stateful function
+    would hand one task all of a shared account's week; here a large week's running total is split over tasks.
     """
 
     inputs = {"study_log": ("entry_id", "learner_id", "date_text", "actual", "received_at")}

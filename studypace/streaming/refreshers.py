@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypace.frames import cached, join_null_safe
+from studypace.frames import cached, join_null_safe, union_all
 from studypace.operators.schedules import (
     HOURS_COLUMNS,
     START,
+    decisive_changes,
     filter_effective_schedule,
     plan_calendar,
     readable_changes,
@@ -35,12 +36,11 @@ class UploadReports(StreamingJob):
     def handle(self, rows: DataFrame, batch: str) -> None:
         readable = rows.where(has_header(STUDY_LAYOUT))
         newest = readable.groupBy("learner_id").agg(F.max(upload_order()).alias("file")).select("learner_id", "file.*")
-        newest = materialize(newest, "newest-files")
         if self._latest.exists():
-            stored = self._latest.read(matching=newest.select("learner_id"))
+            stored = self._latest.read(matching=rows.select("learner_id"))
             reported = stored.select("learner_id", upload_order().alias("reported"))
             newest = join_null_safe(newest, reported, ["learner_id"], "left_anti", F.col("reported") >= upload_order())
-        with cached(parse_lines(rows, STUDY_LAYOUT)) as lines:
+        with cached(parse_lines(rows, STUDY_LAYOUT)) as lines, cached(newest):
             self.quarantine.write(rejected_uploads(rows, lines, STUDY_LAYOUT), batch)
             reports = summarise(
                 good_lines(lines),
@@ -67,15 +67,17 @@ class PlanRefresh(StreamingJob):
         super().__init__(spark, inbox, output)
         self._holidays = materialize(holidays, "holidays")
         self._year = year
-        self._history = Table(spark, f"{output}/changes")
+        self._history = KeyedTable(spark, f"{output}/changes", ["learner_id"])
         self._calendar = KeyedTable(spark, f"{output}/plan_calendar", ["learner_id"])
         self.quarantine = Table(spark, f"{output}/quarantine")
 
     def handle(self, rows: DataFrame, batch: str) -> None:
         self.quarantine.write(unreadable_changes(rows), batch)
-        new = self._history.write(filter_effective_schedule(readable_changes(rows), self._year.last), batch)
-        changes = self._history.read().join(new.select("learner_id").distinct(), "learner_id", "left_semi")
-        replanned = plan_calendar(changes, self._holidays, self._year, ["learner_id"], "change_id", "drop")
+        changes = filter_effective_schedule(readable_changes(rows), self._year.last)
+        if self._history.exists():
+            changes = union_all(changes, self._history.read(matching=changes.select("learner_id")))
+        histories = self._history.merge(decisive_changes(changes, ["learner_id"], "change_id"), batch)
+        replanned = plan_calendar(histories, self._holidays, self._year, ["learner_id"], "change_id", "drop")
         self._calendar.merge(replanned, batch)
 
     def read(self) -> DataFrame:

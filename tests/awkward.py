@@ -15,12 +15,14 @@ from studypace.vocabulary import BYTE_ORDER_MARK, SCHEDULE_HEADER, STUDY_HEADER,
 from tests.support import arrow_table, entry, hours, moment
 
 LEARNERS = [-5, 0, 1, 1, 1, 1, 2, 3, 4, 2**62]
-CATEGORIES = [*SUBJECTS * 4, None, None, "", " ", "合計", "a.b", "`x`", 'say "hi", ok', "math", "Math", "📘", "ｽｳｶﾞｸ", "week"]
+ODD_CATEGORIES = [None, None, "", " ", "合計", "a.b", "`x`", 'say "hi", ok', "math", "Math", "📘", "ｽｳｶﾞｸ", "week"]
+CATEGORIES = [*SUBJECTS * 4, *ODD_CATEGORIES]
 HOURS = [None, None, 0, 0, 0.25, 0.5, 1, 1, 1.5, 2, 2, 3, 23, 80, -1, "0.0001", "-0.04", 24, "24.0001"]
-ODD_DATES = [None, "", "2024/02/30", "2024/13/01", "0000/01/01", "2024/4/9 (火)", " 2024/4/9", "2024/4/9\n", "２０２４/04/09"]
-ODD_DATES += ["2024/004/9", "24/04/09", "0001/01/01", "9999/12/31", "1924/04/03", "2124/04/05", "2024/02/29", "2024/04/091"]
-EDGE_DAYS = ["2023-04-01", "2024-03-31", "2024-04-01", "2024-04-29", "2024-11-03", "2024-12-31", "2025-02-01", "2025-03-04"]
-EDGE_DAYS += ["2025-03-31"]
+ODD_DATES = [None, "", "2024/02/30", "2024/13/01", "0000/01/01", "2024/4/9 (火)", " 2024/4/9", "2024/4/9\n"]
+ODD_DATES += ["２０２４/04/09", "2024/004/9", "24/04/09", "0001/01/01", "9999/12/31", "1924/04/03", "2124/04/05"]
+ODD_DATES += ["2024/02/29", "2024/04/091"]
+EDGE_DAYS = ["2023-04-01", "2024-03-31", "2024-04-01", "2024-04-29", "2024-11-03", "2024-12-31", "2025-02-01"]
+EDGE_DAYS += ["2025-03-04", "2025-03-31"]
 TICK = timedelta(microseconds=1)
 
 
@@ -67,7 +69,8 @@ class Generator:
             offset = self.pick([timedelta(days=14), timedelta(hours=-1), timedelta(0), timedelta(days=200)])
             edited_at = received_at + offset + self.pick([-1, 0, 1]) * TICK
             kind = self.pick(["upsert", "upsert", "upsert", "delete", "delete", "DELETE", "draft", None])
-            rows.append((number, self.pick([entry_id] * 8 + [entry_id + 9000]), kind, *self.values(self.day()), edited_at))
+            edited_id = self.pick([entry_id] * 8 + [entry_id + 9000])
+            rows.append((number, edited_id, kind, *self.values(self.day()), edited_at))
         return rows
 
     def start(self) -> str | None:
@@ -81,15 +84,19 @@ class Generator:
             rows.append((number, *keys, self.start(), *self.two_hours(), self.arrival(self.day())))
         return rows
 
+    def csv_field(self, value: object) -> str:
+        text = "" if value is None else str(value)
+        return '"' + text.replace('"', '""') + '"' if '"' in text or self.random.random() < 0.1 else text
+
     def csv_line(self, fields: list) -> str:
-        texts = ["" if field is None else str(field) for field in fields]
-        quoted = ['"' + text.replace('"', '""') + '"' if '"' in text or self.random.random() < 0.1 else text for text in texts]
-        line = ",".join(quoted)
-        spoiled = ["", line + ",", line + "h", '"' + line, line + '"', ",".join(quoted[:-1]), line + ".00001", line + "\r"]
+        quoted = [self.csv_field(field) for field in fields]
+        line, short = ",".join(quoted), ",".join(quoted[:-1])
+        spoiled = ["", line + ",", line + "h", '"' + line, line + '"', short, line + ".00001", line + "\r"]
         return self.pick(spoiled) if self.random.random() < 0.1 else line
 
     def files(self, header: str, fields) -> list[tuple]:
-        texts = [None, "", header, header + "\r", BYTE_ORDER_MARK, BYTE_ORDER_MARK * 2 + header, " " + header, header + "\n\n"]
+        texts = [None, "", header, header + "\r", BYTE_ORDER_MARK, BYTE_ORDER_MARK * 2 + header]
+        texts += [" " + header, header + "\n\n"]
         for _ in range(25):
             lines = [self.csv_line(fields()) for _ in range(self.pick([1, 3, 12, 40]))]
             ending = self.pick(["\n", "\r\n"])
@@ -110,7 +117,8 @@ class Generator:
         broken = [None, "", "{}", "<html>", body()[:-1], body() + " x", body() + "}", f"[{body()}]", '{"holidays": 3}']
         broken += ["{'holidays': [{'date': '2024-04-02', 'name': 'x'}]}"]
         answers = [(year, 200, body()) for year in (2024, 2025)] + [(2024, 200, text) for text in broken]
-        answers += [(2023, 200, body()), (2024, 200, body()), (2025, 200, body()), (2025, 500, body()), (2026, 200, None)]
+        answers += [(2023, 200, body()), (2024, 200, body()), (2025, 200, body()), (2025, 500, body())]
+        answers += [(2026, 200, None)]
         fetched_at = [moment("2025-02-01") + (number - len(answers) + 3) * TICK for number in range(len(answers))]
         return [(number, year, status, fetched_at[number], text) for number, (year, status, text) in enumerate(answers)]
 

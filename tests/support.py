@@ -79,6 +79,22 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    return run_sql(data_dir, sql)[1]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Apply settings that the test session leaves at their defaults."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 def statement_of(query) -> str | None:
     """The SQL that lies beside a named query, if it has any."""
     module = f"{query.__module__}_sql"

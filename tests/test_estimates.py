@@ -7,10 +7,13 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from studypace.plans import insights, reports
+from studypace.operators import pivots
+from studypace.plans import inputs, insights, reports
 from studypace.plans.inputs_sql import ACTIVITY, MONDAY, YEAR_ACTIVITY, summed
 from studypace.plans.reports_sql import WEEKLY_STACKED_SERIES
-from tests.support import in_order, rows_of, run_sql
+from tests.support import in_order, rows_of, sql_rows
+
+SEGMENTS = f"SELECT learner_id, period, hours, achievement_rate, category FROM ({WEEKLY_STACKED_SERIES})"
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -26,9 +29,11 @@ def assert_close_counts(estimates: list[int], truths: list[int]) -> None:
 
 def test_active_learners(spark, data_dir):
     members = defaultdict(list)
-    for week, category, learner in run_sql(data_dir, f"SELECT week, category, learner_id FROM {ACTIVITY} WHERE actual > 0")[1]:
-        for group in (("weekly_detail", week, category), ("weekly_total", week, "合計"), ("period_total", None, category)):
-            members[group].append(learner)
+    sql = f"SELECT week, category, learner_id FROM {ACTIVITY} WHERE actual > 0"
+    for week, category, learner in sql_rows(data_dir, sql):
+        members["weekly_detail", week, category].append(learner)
+        members["weekly_total", week, "合計"].append(learner)
+        members["period_total", None, category].append(learner)
     rows = rows_of(insights.approx_active_learners(spark, data_dir))
     assert [row[:4] for row in rows] == in_order((*group, len(learners)) for group, learners in members.items())
     assert_close_counts([row[4] for row in rows], [len(set(members[row[:3]])) for row in rows])
@@ -36,7 +41,8 @@ def test_active_learners(spark, data_dir):
 
 def test_rolling_active_learners(spark, data_dir):
     sql = f"SELECT school_id, date, list(learner_id) FROM {ACTIVITY} LEFT JOIN learners USING (learner_id)"
-    active = {(school, day): learners for school, day, learners in run_sql(data_dir, f"{sql} WHERE actual > 0 GROUP BY ALL")[1]}
+    sql += " WHERE actual > 0 GROUP BY ALL"
+    active = {(school, day): learners for school, day, learners in sql_rows(data_dir, sql)}
     by_ordinal = {(school, day.toordinal()): learners for (school, day), learners in active.items()}
     rows = rows_of(insights.approx_rolling_active_learners(spark, data_dir))
     assert [row[:2] for row in rows] == in_order(active)
@@ -50,8 +56,9 @@ def test_rolling_active_learners(spark, data_dir):
 
 def test_hours_quantiles(spark, data_dir):
     daily = summed(f"(FROM {ACTIVITY} WHERE actual NOTNULL)", "learner_id, date, category")
-    sql = f"SELECT grade, category, list(actual::DOUBLE) FROM {daily} LEFT JOIN learners USING (learner_id) GROUP BY ALL"
-    groups = {(grade, category): np.array(values) for grade, category, values in run_sql(data_dir, sql)[1]}
+    graded = f"{daily} LEFT JOIN learners USING (learner_id)"
+    sql = f"SELECT grade, category, list(actual::DOUBLE) FROM {graded} GROUP BY ALL"
+    groups = {(grade, category): np.array(values) for grade, category, values in sql_rows(data_dir, sql)}
     rows = rows_of(insights.approx_hours_quantiles(spark, data_dir))
     assert [row[:3] for row in rows] == in_order((*group, len(values)) for group, values in groups.items())
     for row in rows:
@@ -63,14 +70,15 @@ def test_hours_quantiles(spark, data_dir):
 
 def test_week_effects_solve_the_full_ridge_problem(spark, data_dir):
     weekly = summed(YEAR_ACTIVITY, f"learner_id, {MONDAY} AS monday")
-    sql = f"SELECT learner_id, monday, actual::DOUBLE FROM {weekly} WHERE actual BETWEEN 0 AND 168 AND monday < '2025-03-31'"
-    learners, mondays, values = map(np.array, zip(*run_sql(data_dir, sql)[1]))
+    is_observed = "actual BETWEEN 0 AND 168 AND monday < '2025-03-31'"
+    sql = f"SELECT learner_id, monday, actual::DOUBLE FROM {weekly} WHERE {is_observed}"
+    learners, mondays, values = map(np.array, zip(*sql_rows(data_dir, sql)))
     weeks = np.unique(mondays)
     design = np.hstack([mondays[:, None] == weeks, learners[:, None] == np.unique(learners)]).astype(float)
     effects = np.linalg.solve(design.T @ design + 5 * np.eye(design.shape[1]), design.T @ (values - values.mean()))
     expected = [
-        (week, np.sum(mondays == week), pytest.approx(values[mondays == week].mean()), pytest.approx(values.mean() + effect))
-        for week, effect in zip(weeks, effects)
+        (week, len(observed), pytest.approx(observed.mean()), pytest.approx(values.mean() + effect))
+        for week, observed, effect in zip(weeks, (values[mondays == week] for week in weeks), effects)
     ]
     assert rows_of(insights.adjusted_weekly_effort(spark, data_dir)) == expected
     assert weeks[-1] - weeks[0] == timedelta(weeks=51)
@@ -79,7 +87,7 @@ def test_week_effects_solve_the_full_ridge_problem(spark, data_dir):
 def test_category_spellings(spark, data_dir):
     sql = "SELECT category, count(*), count(DISTINCT learner_id) FROM study_log WHERE category NOTNULL GROUP BY ALL"
     groups = defaultdict(list)
-    for category, rows, learners in run_sql(data_dir, sql)[1]:
+    for category, rows, learners in sql_rows(data_dir, sql):
         folded = unicodedata.normalize("NFKC", category).strip(" \t\r\n").encode().lower().decode()
         groups[folded].append((-rows, category, learners))
     expected = [
@@ -91,9 +99,22 @@ def test_category_spellings(spark, data_dir):
 
 
 def test_pivot_of_all_categories_holds_every_segment_of_the_long_form(spark, data_dir):
-    segments = run_sql(data_dir, f"SELECT learner_id, period, hours, achievement_rate, category FROM ({WEEKLY_STACKED_SERIES})")[1]
+    segments = sql_rows(data_dir, SEGMENTS)
     width = len({segment[4] for segment in segments})
     wide = reports.pivot_all_categories(spark, data_dir)
     assert len(wide.columns) == 4 + 2 * width
-    cells = [(*row[:2], *cell) for row in wide.collect() for cell in zip(row[4:], row[4 + width :]) if cell[0] is not None]
-    assert Counter(cells) == Counter(segment[:4] for segment in segments)
+    cells = [(*row[:2], *cell) for row in wide.collect() for cell in zip(row[4:], row[4 + width :])]
+    assert Counter(cell for cell in cells if cell[2] is not None) == Counter(segment[:4] for segment in segments)
+
+
+@pytest.mark.parametrize("width", [3, 6])
+def test_categories_beyond_the_pivots_width_keep_their_cells_as_rows(spark, awkward_dir, width):
+    activity = inputs.activity(spark, awkward_dir, inputs.YEAR)
+    wide = pivots.pivot_all_categories(activity, ["learner_id"], max_categories=width)
+    shown = [None if name == "(blank)" else name for name in wide.columns[4 : 4 + width]]
+    cells = []
+    for row in wide.collect():
+        cells += [(*row[:2], *cell) for cell in zip(row[4:], row[4 + width :], shown)]
+        cells.append((*row[:2], row.other_hours, row.other_rate, row.other_category))
+    assert len(wide.columns) == 4 + 2 * width + 3
+    assert Counter(cell for cell in cells if cell[2] is not None) == Counter(sql_rows(awkward_dir, SEGMENTS))

@@ -27,7 +27,8 @@ def test_log_date_is_the_first_ten_characters_and_nothing_looser(spark):
         "0001/01/01": date(1, 1, 1),
         "1582/10/10": date(1582, 10, 10),
     }
-    unreadable = ["2024/7/9 (火)", "2024/7/19 (金)", "2024/02/30", "0000/01/01", "2024-07-09", "2024/7/9\n", "２０２４/07/09", ""]
+    unreadable = ["2024/7/9 (火)", "2024/7/19 (金)", "2024/02/30", "0000/01/01", "2024-07-09", "2024/7/9\n"]
+    unreadable += ["２０２４/07/09", ""]
     cases.update(dict.fromkeys([*unreadable, None]))
     assert evaluate(spark, "text string", cases, dates.parse_log_date("text")) == list(cases.values())
 
@@ -53,7 +54,8 @@ def test_labelled_week_start_sorts_in_time_where_the_label_does_not(spark):
 
 
 def test_fiscal_years(spark):
-    assert evaluate(spark, "day date", [date(2024, 3, 31), date(2024, 4, 1)], dates.fiscal_year_of("day")) == [2023, 2024]
+    turn_of_year = [date(2024, 3, 31), date(2024, 4, 1)]
+    assert evaluate(spark, "day date", turn_of_year, dates.fiscal_year_of("day")) == [2023, 2024]
     for month in (1, 3, 4):
         year = Period.fiscal_year(2023, month)
         bounds = F.struct(*dates.fiscal_year_bounds("year", month))

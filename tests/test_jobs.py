@@ -13,7 +13,12 @@ from studypace.jobs.calendars import backfill_plan_years, export_log_sheets, run
 from studypace.jobs.current_log import CurrentLog, WeeklyDetail
 from studypace.jobs.merged_uploads import MergedUploads
 from studypace.jobs.nightly import run_nightly_progress
-from studypace.jobs.reports import answer_report_requests, export_labelled_summary, run_period_report, run_study_summaries
+from studypace.jobs.reports import (
+    answer_report_requests,
+    export_labelled_summary,
+    run_period_report,
+    run_study_summaries,
+)
 from studypace.operators.activity import dated_activity
 from studypace.operators.summaries import weekly_detail
 from studypace.periods import Period
@@ -68,9 +73,11 @@ def test_calendar_job_from_raw_folders(spark, tmp_path):
     write_files(tmp_path / "holidays", {"2025-7.json": "{}"})
     with stopped_at_write(2):
         run_fiscal_calendar(spark, 2024, *locations, str(output))
-    main(["calendar", "--fiscal-year=2024", f"--schedules={locations[0]}", f"--holidays={locations[1]}", f"--output={output}"])
+    sources = f"--schedules={locations[0]}", f"--holidays={locations[1]}"
+    main(["calendar", "--fiscal-year=2024", *sources, f"--output={output}"])
     lines = [line for file in csv_files(spark, output / "calendar") for line in file[1:]]
-    assert lines[:2] == [["1", "2024-04-01", "Monday", "false", "", "1.5"], ["1", "2024-04-02", "Tuesday", "true", "a, b", "2"]]
+    assert lines[0] == ["1", "2024-04-01", "Monday", "false", "", "1.5"]
+    assert lines[1] == ["1", "2024-04-02", "Tuesday", "true", "a, b", "2"]
     assert len(lines) == 365 and lines == sorted(lines)
     rejected = stored(spark, output / "quarantine", "learner_id", "line_no", "reason")
     assert rejected == [(1, 4, "bad_date"), (2, None, "no_anchor"), (3, None, "bad_header")]
@@ -120,7 +127,8 @@ def test_exported_sheets_are_valid_uploads(spark, awkward_dir, tmp_path):
 
 def test_invalid_requests_are_set_aside_with_the_reason(spark, tmp_path):
     bounds = [("2024/4/1", "2024/4/1"), (None, "x"), ("2024/04/01", "2024-04-07"), ("2024/04/02", "2024/04/01")]
-    asked = table(spark, "report_requests", *((number, 1, *pair, moment("2024-05-01")) for number, pair in enumerate(bounds)))
+    requests = [(number, 1, *pair, moment("2024-05-01")) for number, pair in enumerate(bounds)]
+    asked = table(spark, "report_requests", *requests)
     answers = answer_report_requests(asked, dated_activity(table(spark, "study_log", entry(1))), str(tmp_path))
     assert rows_of(answers, "request_id", "actual") == [(0, 1)]
     reasons = stored(spark, tmp_path / "quarantine", "request_id", "reason")
@@ -130,13 +138,18 @@ def test_invalid_requests_are_set_aside_with_the_reason(spark, tmp_path):
 def test_loading_a_range_replaces_only_its_days(spark, tmp_path):
     def load(first, last, actual):
         days = [entry(day, date_text=f"2024/04/0{day}", actual=actual) for day in range(1, 6) if day != actual]
-        prepare_activity(table(spark, "study_log", *days, entry(9, date_text="4月1日")), Period.parse(first, last), str(tmp_path))
+        log = table(spark, "study_log", *days, entry(9, date_text="4月1日"))
+        prepare_activity(log, Period.parse(first, last), str(tmp_path))
 
     load("2024/04/01", "2024/04/04", 7)
     load("2024/04/03", "2024/04/05", 8)
     load("2024/04/03", "2024/04/05", 4)
     assert rows_of(read_activity(spark, str(tmp_path)), "entry_id", "actual") == [(1, 7), (2, 7), (3, 4), (5, 4)]
     assert stored(spark, tmp_path / "quarantine", "date_text", "reason") == [("4月1日", "bad_date")]
+    one_day = read_activity(spark, str(tmp_path), Period.parse("2024/04/02", "2024/04/02"))
+    assert rows_of(one_day, "entry_id") == [(2,)]
+    assert len({Path(file).parent for file in one_day.inputFiles()}) == 1
+    assert read_activity(spark, str(tmp_path), Period.fiscal_year(2020)).isEmpty()
 
 
 def test_backfill_resumes_and_replaces_single_years(spark, tmp_path):
@@ -169,7 +182,8 @@ def test_current_log_is_the_same_in_any_order_and_with_repeats(spark, tmp_path):
 
 
 def test_a_stopped_refresh_still_empties_the_group_an_entry_left(spark, tmp_path):
-    first = table(spark, "study_log", entry(1), entry(2, category=None), entry(3, learner_id=2)), table(spark, "log_edits")
+    entries = entry(1), entry(2, category=None), entry(3, learner_id=2)
+    first = table(spark, "study_log", *entries), table(spark, "log_edits")
     later = table(spark, "study_log", entry(1), entry(4)), table(spark, "log_edits", edit(1, 2, category="国語"))
     WeeklyDetail(spark, str(tmp_path)).refresh(*first, "first")
     with stopped_at_write(5):
@@ -195,7 +209,8 @@ def test_a_newer_upload_also_hides_older_days_that_are_merged_after_it(spark, tm
     merged.merge(study_file(1, 1, 2, 3, 5), "first")
     merged.merge(study_file(3, 4), "third")
     merged.merge(study_file(2, 2, 4), "second")
-    assert [(day.day, actual) for day, actual in rows_of(merged.read(), "date", "actual")] == [(1, 1), (2, 2), (4, 3), (5, 1)]
+    days = [(day.day, actual) for day, actual in rows_of(merged.read(), "date", "actual")]
+    assert days == [(1, 1), (2, 2), (4, 3), (5, 1)]
     assert rows_of(merged.quarantine.read(), "file_id", "text") == [(1, "junk"), (2, "junk"), (3, "junk")]
 
 

@@ -4,28 +4,40 @@ import random
 from itertools import accumulate, groupby, pairwise
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studypace.operators.balancing import balance_subject_plan
 from studypace.operators.components import connected_components
-from studypace.operators.ordering import with_row_number, with_running_total
+from studypace.operators.large_groups import (
+    number_sorted_rows,
+    with_group_aggregate,
+    with_row_number,
+    with_running_total,
+)
 from studypace.plans import calendars
 from studypace.sources.workspace import materialize
-from tests.support import assert_same_rows, frame_of, in_order, rows_of
+from tests.support import assert_same_rows, frame_of, in_order, rows_of, settings
 
 
 @pytest.fixture
 def small_tasks(spark):
     """Keep tiny inputs in several partitions and Arrow batches, as large ones would be."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    apart = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with settings(spark, apart):
+        yield
 
 
-def test_running_total_continues_across_slices(spark, small_tasks):
+def largest_task_share(rows: DataFrame) -> float:
+    tasks = rows.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    return tasks.value_counts(normalize=True).max()
+
+
+@pytest.mark.parametrize("max_rows_in_window", [0, 500, 2000], ids=["all sliced", "one sliced", "none sliced"])
+def test_running_total_continues_across_slices(spark, small_tasks, max_rows_in_window):
     pick = random.Random(0).choice
     rows = [(pick([None] * 6 + ["a", "b", "c"]), step, pick([None, -2, 1, 5])) for step in range(2000)]
     frame = frame_of(spark, "name string, step int, value int", rows)
@@ -33,11 +45,33 @@ def test_running_total_continues_across_slices(spark, small_tasks):
     for _, group in groupby(in_order(rows), key=lambda row: row[0]):
         group = list(group)
         expected += [(*row, so_far) for row, so_far in zip(group, accumulate(row[2] or 0 for row in group))]
-    assert rows_of(with_running_total(frame, "so_far", F.col("value"), ["name"], ["step"])) == expected
+    summed = with_running_total(frame, "so_far", F.col("value"), ["name"], ["step"], max_rows_in_window)
+    assert rows_of(summed) == expected
     numbered = with_row_number(frame, "number", [], [F.desc("step")])
     assert rows_of(numbered, "step", "number") == [(step, 2000 - step) for step in range(2000)]
 
 
+def test_a_group_beyond_the_window_limit_is_numbered_without_gaps(spark, small_tasks):
+    rows = spark.range(150_000).withColumn("account", F.lit(1))
+    numbered = with_row_number(rows, "number", ["account"], [F.desc("id")])
+    assert numbered.where(F.col("number") == 150_000 - F.col("id")).count() == 150_000
+    assert largest_task_share(numbered) < 0.6
+
+
+def test_sorted_rows_are_numbered_across_partitions_and_stay_in_order(spark, small_tasks):
+    numbered = number_sorted_rows(spark.range(1000).repartition(3).orderBy(F.desc("id")), "number")
+    assert numbered.collect() == [(1000 - number, number) for number in range(1, 1001)]
+    assert largest_task_share(numbered) < 0.5
+
+
+def test_a_group_aggregate_spreads_a_group_that_holds_most_rows(spark, small_tasks):
+    rows = spark.range(1000).withColumn("name", F.least("id", F.lit(50)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sized = with_group_aggregate(rows, "size", F.sum, F.lit(1), "name", salt_by="id")
+        assert rows_of(sized, "id", "size") == [(number, 1 if number < 50 else 950) for number in range(1000)]
+        assert largest_task_share(sized) < 0.5
+
+
 def test_components_of_long_chains_and_hubs(spark):
     shuffled = random.Random(0).sample(range(1000, 1200), 200)
     links = [*pairwise(range(100)), *pairwise(shuffled), *((5999, leaf) for leaf in range(5000, 5999)), (-1, -1)]
@@ -47,7 +81,8 @@ def test_components_of_long_chains_and_hubs(spark):
 
 
 def test_balancing_by_joins_equals_balancing_in_a_task(spark, awkward_dir, small_tasks):
-    plans = [materialize(query(spark, awkward_dir), "plan") for query in (calendars.subject_plan_calendar, calendars.plan_calendar)]
+    queries = calendars.subject_plan_calendar, calendars.plan_calendar
+    plans = [materialize(query(spark, awkward_dir), "plan") for query in queries]
     in_tasks = balance_subject_plan(*plans, passes=3)
     sizes = [size for (size,) in rows_of(in_tasks.groupBy("learner_id").count(), "count")]
     assert sizes[0] < sizes[-1]

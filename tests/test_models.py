@@ -34,7 +34,8 @@ def test_forecast_beats_repeating_last_week(spark, medium_dir):
     cases = f"""
         SELECT p.learner_id, p.monday + 7 AS week_start, p.actual::DOUBLE AS previous_actual,
                coalesce(w.actual, 0)::DOUBLE AS actual
-        FROM {WEEKS} p LEFT JOIN {WEEKS} w ON w.learner_id = p.learner_id AND w.monday = p.monday + 7 WHERE {IS_SCORED}"""
+        FROM {WEEKS} p LEFT JOIN {WEEKS} w ON w.learner_id = p.learner_id AND w.monday = p.monday + 7
+        WHERE {IS_SCORED}"""
     assert_matches_sql(result.drop("predicted_actual"), medium_dir, cases)
     rows = result.toPandas()
     assert np.isfinite(rows.predicted_actual).all() and rows.predicted_actual.min() >= 0
@@ -93,7 +94,8 @@ def test_rhythms_are_as_tight_as_the_best_of_many_local_searches(spark, medium_d
     shares = np.stack(rows.shares)
 
     def distances(labels: np.ndarray) -> np.ndarray:
-        return np.stack([np.linalg.norm(shares - shares[labels == label].mean(axis=0), axis=1) for label in np.unique(labels)])
+        means = [shares[labels == label].mean(axis=0) for label in np.unique(labels)]
+        return np.stack([np.linalg.norm(shares - mean, axis=1) for mean in means])
 
     assert shares.sum(axis=1) == pytest.approx(1) and set(rows.cluster) == {0, 1, 2, 3}
     assert rows.distance.to_numpy() == pytest.approx(distances(rows.cluster)[rows.cluster, rows.index])
@@ -108,7 +110,8 @@ def test_fewer_rhythms_than_clusters(spark):
     mondays = [f"{date(2024, 4, 1) + timedelta(weeks=week):%Y/%m/%d}" for week in range(14)]
     log = table(spark, "study_log", *(entry(0, learner, day) for learner in (1, 2) for day in mondays), entry(0, 3))
     only_mondays = [1, 0, 0, 0, 0, 0, 0]
-    assert rows_of(rhythms.study_rhythm_clusters(dated_activity(log))) == [(1, only_mondays, 0, 0), (2, only_mondays, 0, 0)]
+    clusters = rhythms.study_rhythm_clusters(dated_activity(log))
+    assert rows_of(clusters) == [(1, only_mondays, 0, 0), (2, only_mondays, 0, 0)]
 
 
 def test_peers_are_nearly_the_true_nearest(spark, large_dir):
@@ -127,13 +130,15 @@ def test_peers_are_nearly_the_true_nearest(spark, large_dir):
 @pytest.mark.parametrize("count", [1, 3, 3000])
 def test_identical_profiles_get_as_many_peers_as_exist(spark, count):
     profile = [1.0] + [0.0] * (peers.DIMENSIONS - 1)
-    profiles = frame_of(spark, "learner_id bigint, profile array<double>", [(learner, profile) for learner in range(count)])
+    rows = [(learner, profile) for learner in range(count)]
+    profiles = frame_of(spark, "learner_id bigint, profile array<double>", rows)
     found = peers.similar_learners(profiles).where("learner_id <> peer_id AND similarity = 1")
     assert found.count() == count * min(5, count - 1)
 
 
 def test_response_model_beats_assuming_no_response_on_unseen_learners(spark, large_dir):
-    responses = recommendations.change_responses(inputs.ledger(spark, large_dir), inputs.year_days(spark, large_dir), inputs.YEAR)
+    ledger, days = inputs.ledger(spark, large_dir), inputs.year_days(spark, large_dir)
+    responses = recommendations.change_responses(ledger, days, inputs.YEAR)
     responses = with_learner_columns(responses, load_table(spark, large_dir, "learners"), "grade")
     is_held_out = F.xxhash64("learner_id") > 0
     expected = recommendations.fit_response(responses.where(~is_held_out))

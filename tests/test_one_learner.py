@@ -83,7 +83,8 @@ def test_weekly_total(activity):
 
 def test_all_grains_have_the_same_totals(activity):
     grains = summaries.all_summaries(activity).groupBy("grain").agg(F.count("*"), F.sum("actual"), F.sum("target"))
-    assert rows_of(grains) == [("period_total", 5, 166, 126), ("weekly_detail", 10, 166, 126), ("weekly_total", 2, 166, 126)]
+    expected = [("period_total", 5, 166, 126), ("weekly_detail", 10, 166, 126), ("weekly_total", 2, 166, 126)]
+    assert rows_of(grains) == expected
 
 
 def test_pivot_repeats_the_rates_on_both_rows(activity):
@@ -145,7 +146,9 @@ def test_calendar_written_twice_is_one_ordered_file(spark, schedule, holidays, t
 
 
 # Deliberately broken files, made up for the test.
-@pytest.mark.parametrize("text", ["a,b,c,d\n2024/04/01,x,1,1", f"{STUDY_HEADER}\n2024/02/30,x,1,1", f"{STUDY_HEADER}\n2024/04/01,x,2h,1"])
+@pytest.mark.parametrize(
+    "text", ["a,b,c,d\n2024/04/01,x,1,1", f"{STUDY_HEADER}\n2024/02/30,x,1,1", f"{STUDY_HEADER}\n2024/04/01,x,2h,1"]
+)
 def test_a_trusted_file_that_is_broken_fails_the_run(spark, tmp_path, text):
     (tmp_path / "log.csv").write_text(text, encoding="utf-8")
     with pytest.raises((PySparkException, Py4JJavaError)):

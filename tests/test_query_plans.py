@@ -7,6 +7,15 @@ import pytest
 from studypace.plans.catalog import named_queries
 
 QUERIES = named_queries()
+CORE_QUERIES = [
+    "all_summaries",
+    "interleave_actual_target",
+    "scan_activity_csv",
+    "plan_calendar",
+    "asof_schedule",
+    "plan_restatement",
+    "schedule_file_drift",
+]
 
 
 @pytest.fixture
@@ -24,10 +33,7 @@ def shuffled_columns(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["all_summaries", "interleave_actual_target", "scan_activity_csv", "plan_calendar", "asof_schedule", "plan_restatement"],
-)
+@pytest.mark.parametrize("name", CORE_QUERIES)
 def test_core_queries_stay_in_the_jvm_and_in_parallel(plan_of, name):
     assert not re.search("Python|InPandas|SinglePartition|Cartesian|NestedLoop", plan_of(name))
 
@@ -39,11 +45,17 @@ def test_a_summary_reads_four_columns_and_pushes_its_years_into_the_scan(plan_of
     assert plan.count("RLIKE") == 1 and len(shuffled_columns(plan)) == 1
 
 
+def test_the_pivot_of_the_core_subjects_shuffles_once(plan_of):
+    assert len(shuffled_columns(plan_of("pivot_weekly"))) == 1
+
+
 def test_parsing_uploads_shuffles_nothing(plan_of):
     assert shuffled_columns(plan_of("scan_activity_csv")) == []
 
 
-@pytest.mark.parametrize("name", ["plan_calendar", "school_plan_calendar", "carryover_backlog", "plan_vs_actual_weekly"])
+@pytest.mark.parametrize(
+    "name", ["plan_calendar", "school_plan_calendar", "carryover_backlog", "plan_vs_actual_weekly", "catch_up_plan"]
+)
 def test_planned_days_are_never_shuffled(plan_of, name):
     shuffles = shuffled_columns(plan_of(name))
     assert shuffles and not any(columns & {"hours", "planned", "is_holiday"} for columns in shuffles)

@@ -62,3 +62,13 @@ def test_intervals_equal_joining_filling_and_trimming_a_spine(spark, awkward_dir
     columns = ("learner_id", "date", "weekday_time", "holiday_time")
     expanded = date_spine(calendars.schedule_intervals(spark, awkward_dir), "valid_from", "valid_to")
     assert rows_of(expanded, *columns) == rows_of(calendars.trim_to_fiscal_year(spark, awkward_dir), *columns)
+
+
+def test_decisive_changes_give_the_same_intervals_as_all_changes(spark):
+    values = [(None, None), (1, None), (None, 2), (3, 4), (None, None), (5, None)] * 20
+    rows = [change(number, "2024-04-01", *pair) for number, pair in enumerate(values)]
+    changes = changes_of(spark, *rows, change(-1, "2024-05-01", None, None))
+    decisive = schedules.decisive_changes(changes, ["learner_id"], "change_id")
+    kept, whole = (schedules.schedule_intervals(rows, YEAR, order_by="change_id") for rows in (decisive, changes))
+    assert decisive.count() == 5 and rows_of(kept) == rows_of(whole)
+    assert rows_of(kept, "weekday_time", "holiday_time") == [(5, 4), (5, 4)]

@@ -26,7 +26,7 @@ def test_writing_a_part_again_replaces_only_that_part(spark, tmp_path):
 
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     Table(spark, str(tmp_path)).write(spark.range(2))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(100).withColumn("id", F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")))
     with pytest.raises((PySparkException, Py4JJavaError)):
         Table(spark, str(tmp_path)).write(failing)
     assert rows_of(Table(spark, str(tmp_path)).read()) == [(0,), (1,)]
@@ -57,6 +57,8 @@ def test_keyed_table_follows_a_dictionary_through_merges_and_compactions(spark,
         )
         expected |= dict.fromkeys(removed, []) | rows
         assert rows_of(table.read()) == in_order((key, value) for key in expected for value in expected[key])
+        looked_up = table.read(matching=frame_of(spark, "key string", [(None,), ("b",), ("b",)]))
+        assert rows_of(looked_up) == in_order((key, value) for key in (None, "b") for value in expected[key])
         assert table.last_batch() == f"batch{number // 2}"
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     obsolete = {Path(folder).name for folder in table.obsolete_folders()}

@@ -68,8 +68,9 @@ def recommend_schedule(
     """A schedule change for the first day after ``year``, for each learner planned in it.
 
     For working days and for holidays it proposes the most ambitious of :data:`STEPS` of which the learner is expected
-    to reach the ``attainable`` share, or else the one they would come closest to. A learner who has not studied lately
-    gives nothing to go by and keeps their hours. The current hours and the expected study stand beside each proposal.
+    to reach the ``attainable`` share, or else the one where they would miss that share by the fewest hours. A learner
+    who has not studied lately gives nothing to go by and keeps their hours. The current hours and the expected study
+    stand beside each proposal.
     """
     responses = materialize(with_learner_columns(change_responses(ledger, days, year), learners, "grade"), "responses")
     is_studying = F.col("actual_before") > 0
@@ -81,8 +82,8 @@ def recommend_schedule(
         .where((F.col("step") == 0) | (is_studying & is_possible))
         .withColumn("expected", F.when(is_studying, fit_response(responses)).otherwise(0.0))
     )
-    share = F.least(F.coalesce(F.try_divide("expected", "planned_after"), F.lit(1.0)), F.lit(attainable))
-    ranked = F.struct(share.alias("share"), "planned_after", "current", "expected")
+    margin = F.least(F.col("expected") - attainable * F.col("planned_after"), F.lit(0.0))
+    ranked = F.struct(margin.alias("margin"), "planned_after", "current", "expected")
     columns = []
     for kind, is_holiday in (("weekday", False), ("holiday", True)):
         best = F.max(F.when(F.col("is_holiday") == is_holiday, ranked))

@@ -52,7 +52,7 @@ def _with_typed_parts(entries: DataFrame) -> DataFrame:
     """Add the ``year``, ``month``, ``day`` and ``weekday`` numbers found in ``date_text``; null for those not there."""
     text = F.translate("date_text", _FULL_WIDTH, _PLAIN)
     parts = {
-        name: F.regexp_extract(text, _LOOSE_DATE, group).try_cast("int")
+        name: F.nullif(F.regexp_extract(text, _LOOSE_DATE, group), F.lit("")).cast("int")
         for group, name in enumerate(("year", "month", "day"), start=1)
     }
     weekday = F.array_position(F.lit(list(WEEKDAY_MARKS)), F.regexp_extract(text, _MARK, 1))

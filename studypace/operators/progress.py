@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studypace.frames import join_null_safe, spread, union_all
+from studypace.frames import spread, union_all
 from studypace.functions.dates import labelled_week_start, month_start
 from studypace.functions.measures import achievement_rate, or_zero, over_target, ratio, total
 from studypace.operators.activity import filter_date_range, with_week
@@ -20,19 +20,10 @@ from studypace.periods import Period
 
 
 def daily_ledger(intervals: DataFrame, days: DataFrame, activity: DataFrame) -> DataFrame:
-    """``planned`` and ``actual`` hours, never null, on each of ``days`` for each learner with schedule ``intervals``.
-
-    The log is summed to days and travels beside the intervals as one-day spans. Planned days are generated after
-    that one shuffle.
-    """
-    studied = (
-        activity.groupBy("learner_id", F.col("date").alias("valid_from"))
-        .agg(total("actual").alias("actual"))
-        .withColumn("valid_to", F.col("valid_from"))
-    )
-    spans = spread(union_all(intervals, studied), "learner_id")
+    """``planned`` and ``actual`` hours, never null, on each of ``days`` for each learner with ``intervals``."""
+    studied = activity.groupBy("learner_id", "date").agg(total("actual").alias("actual"))
     return (
-        planned_days(spans, days)
+        _beside_planned_days(studied, intervals, days)
         .groupBy("learner_id", "date")
         .agg(_only("hours").alias("planned"), _only("actual").alias("actual"), F.max(START).alias(START))
         .where(F.col(START).isNotNull())
@@ -45,19 +36,19 @@ def weekly_plan(calendar: DataFrame) -> DataFrame:
     return with_week(weeks.agg(total("hours").alias("planned"))).select("learner_id", "week", "planned")
 
 
-def plan_vs_actual_weekly(calendar: DataFrame, activity: DataFrame) -> DataFrame:
-    """Planned and logged hours of every week of a plan, also those with nothing logged. Both cover the same days."""
-    return _against_plan(weekly_plan(calendar), activity, ["learner_id", "week"])
+def plan_vs_actual_weekly(intervals: DataFrame, days: DataFrame, activity: DataFrame) -> DataFrame:
+    """Planned and logged hours of every week of the plan, also the weeks in which nothing was logged."""
+    weeks = with_week(_against_plan(intervals, days, activity, ["learner_id"], labelled_week_start("date")))
+    return weeks.select("learner_id", "week", "planned", "actual", "plan_rate", "over_plan")
 
 
-def subject_plan_vs_actual(subject_calendar: DataFrame, activity: DataFrame) -> DataFrame:
+def subject_plan_vs_actual(subject_intervals: DataFrame, days: DataFrame, activity: DataFrame) -> DataFrame:
     """Planned and logged hours of every planned subject and month.
 
     A subject that is never logged has no typed targets, so the summaries of the log cannot show that it is behind.
     """
-    group, month = ["learner_id", "category", "month_start"], {"month_start": month_start("date")}
-    planned = subject_calendar.withColumns(month).groupBy(*group).agg(total("hours").alias("planned"))
-    return _against_plan(planned, activity.withColumns(month), group)
+    months = _against_plan(subject_intervals, days, activity, ["learner_id", "category"], month_start("date"))
+    return months.withColumnRenamed("date", "month_start")
 
 
 def fiscal_year_progress(ledger: DataFrame) -> DataFrame:
@@ -171,12 +162,26 @@ def schedule_change_effect(ledger: DataFrame, year: Period, days: int = 28) -> D
     return filter_date_range(changes, comparable).drop("date").withColumn("uptake", uptake)
 
 
-def _against_plan(planned: DataFrame, activity: DataFrame, group: Sequence[str]) -> DataFrame:
-    studied = activity.groupBy(*group).agg(F.sum("actual").alias("actual"))
-    both = join_null_safe(planned, studied, group, "left").withColumn("actual", or_zero("actual"))
-    return both.withColumns(
-        {"plan_rate": achievement_rate("actual", "planned"), "over_plan": over_target("actual", "planned")}
+def _beside_planned_days(studied: DataFrame, intervals: DataFrame, days: DataFrame) -> DataFrame:
+    """The dated sums in ``studied`` and the planned days, stacked and partitioned by learner.
+
+    The sums travel beside the intervals as one-day spans, so the planned days are generated after that one shuffle.
+    """
+    one_day_spans = studied.withColumn("valid_to", F.col("date")).withColumnRenamed("date", "valid_from")
+    return planned_days(spread(union_all(intervals, one_day_spans), "learner_id"), days)
+
+
+def _against_plan(
+    intervals: DataFrame, days: DataFrame, activity: DataFrame, keys: Sequence[str], first_day: Column
+) -> DataFrame:
+    """Hours per schedule and week or month, dated with its ``first_day``. ``activity`` lies within ``days``."""
+    studied = activity.groupBy(*keys, first_day).agg(total("actual").alias("actual"), F.min("date").alias("date"))
+    rows = _beside_planned_days(studied.select(*keys, "date", "actual"), intervals, days.withColumn("first", first_day))
+    sums = rows.groupBy(*keys, F.col("first").alias("date")).agg(
+        total("hours").alias("planned"), _only("actual").alias("actual"), F.max(START).alias(START)
     )
+    measures = {"plan_rate": achievement_rate("actual", "planned"), "over_plan": over_target("actual", "planned")}
+    return sums.where(F.col(START).isNotNull()).drop(START).withColumns(measures)
 
 
 def _span_totals(hours: str, prefix: str, spans: Mapping[str, Column]) -> list[Column]:

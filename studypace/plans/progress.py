@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studypace.operators import progress
 from studypace.periods import Period
-from studypace.plans.inputs import FISCAL_YEAR, LAST_QUARTER, learner_days, ledger, query, subject_days, year_activity
+from studypace.plans import inputs
+from studypace.plans.inputs import FISCAL_YEAR, LAST_QUARTER, query
 
 
 @query
 def plan_vs_actual_weekly(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Each learner's logged hours against their plan in every week of the fiscal year."""
-    calendar = learner_days(spark, data_dir, fiscal_year)
-    return progress.plan_vs_actual_weekly(calendar, year_activity(spark, data_dir, fiscal_year))
+    intervals, days = inputs.intervals(spark, data_dir, fiscal_year), inputs.year_days(spark, data_dir, fiscal_year)
+    return progress.plan_vs_actual_weekly(intervals, days, inputs.year_activity(spark, data_dir, fiscal_year))
 
 
 @query
 def fiscal_year_progress(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Each learner's cumulative actual against cumulative planned hours on every day of the fiscal year."""
-    return progress.fiscal_year_progress(ledger(spark, data_dir, fiscal_year))
+    return progress.fiscal_year_progress(inputs.ledger(spark, data_dir, fiscal_year))
 
 
 @query
@@ -31,27 +32,28 @@ def catch_up_plan(spark: SparkSession, data_dir: str, as_of: date = LAST_QUARTER
 @query
 def carryover_backlog(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Each learner's backlog of missed hours on every day of the fiscal year."""
-    return progress.carryover_backlog(ledger(spark, data_dir, fiscal_year))
+    return progress.carryover_backlog(inputs.ledger(spark, data_dir, fiscal_year))
 
 
 @query
 def missed_plan_spells(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """The stretches of three or more planned days on which a learner studied nothing."""
-    return progress.missed_plan_spells(ledger(spark, data_dir, fiscal_year))
+    return progress.missed_plan_spells(inputs.ledger(spark, data_dir, fiscal_year))
 
 
 @query
 def schedule_change_effect(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """How planned and studied hours moved from the four weeks before each schedule change to the four after."""
     year = Period.fiscal_year(fiscal_year)
-    return progress.schedule_change_effect(ledger(spark, data_dir, fiscal_year), year)
+    return progress.schedule_change_effect(inputs.ledger(spark, data_dir, fiscal_year), year)
 
 
 @query
 def subject_plan_vs_actual(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Each learner's logged hours against their subject plans in every month, also for subjects they never logged."""
-    calendar = subject_days(spark, data_dir, fiscal_year)
-    return progress.subject_plan_vs_actual(calendar, year_activity(spark, data_dir, fiscal_year))
+    intervals = inputs.subject_intervals(spark, data_dir, fiscal_year)
+    days = inputs.year_days(spark, data_dir, fiscal_year)
+    return progress.subject_plan_vs_actual(intervals, days, inputs.year_activity(spark, data_dir, fiscal_year))
 
 
 @query
@@ -63,4 +65,4 @@ def year_end_outlook(spark: SparkSession, data_dir: str, as_of: date = LAST_QUAR
 def _year_around(spark: SparkSession, data_dir: str, day: date) -> tuple[DataFrame, DataFrame]:
     """The plan and the log of the fiscal year that holds ``day``."""
     fiscal_year = Period.fiscal_year_around(day).first.year
-    return learner_days(spark, data_dir, fiscal_year), year_activity(spark, data_dir, fiscal_year)
+    return inputs.learner_days(spark, data_dir, fiscal_year), inputs.year_activity(spark, data_dir, fiscal_year)

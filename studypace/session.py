@@ -12,9 +12,16 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# A throughput collector with a small young generation that is claimed at the start, so that no query waits for memory.
+LOCAL_JAVA_OPTIONS = (
+    "-XX:+UseParallelGC -Xms1g -Xmn768m -XX:+AlwaysPreTouch -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
+)
+
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.driver.defaultJavaOptions": LOCAL_JAVA_OPTIONS,
+    # Every sort and aggregation claims at least one page, and the default is sized for far larger partitions.
+    "spark.buffer.pageSize": "2m",
     "spark.ui.showConsoleProgress": "false",
     # Lets a table of a few megabytes be read by all cores.
     "spark.sql.files.openCostInBytes": "256k",

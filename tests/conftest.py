@@ -2,14 +2,20 @@ import os
 
 import pytest
 
-from studypace.session import local_session
+from studypace.session import LOCAL_JAVA_OPTIONS, local_session
 from tests.awkward import Generator, write_tables
 
+TEST_SETTINGS = {
+    # A zone with daylight saving shows up any result that depends on the session's clock.
+    "spark.sql.session.timeZone": "America/New_York",
+    # Queries this small end before the optimizing compiler would pay off.
+    "spark.driver.defaultJavaOptions": f"{LOCAL_JAVA_OPTIONS} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
-def spark():
-    # A zone with daylight saving shows up any result that depends on the session's clock.
-    session = local_session(4, {"spark.sql.session.timeZone": "America/New_York"})
+def spark(tmp_path_factory):
+    session = local_session(4, {**TEST_SETTINGS, "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,5 +1,8 @@
 """Each named query that has a SQL statement returns exactly what the statement does."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from studypace.plans.catalog import named_queries
@@ -19,3 +22,8 @@ def test_matches_its_sql(spark, request, name, tables):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_estimates_from_empty_tables_are_empty(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).resolve().parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` ", listing, re.MULTILINE) == list(QUERIES)

@@ -49,8 +49,8 @@ _OPTIONS = {
     "start": {"help": "first day, YYYY/MM/DD"},
     "end": {"help": "last day, YYYY/MM/DD"},
     "period": {"nargs": 2, "metavar": ("START", "END"), "help": "first and last day, YYYY/MM/DD"},
-    "schedules": {"help": "schedule files: a .parquet table, or a folder of LEARNER_ID/FILE_ID.csv"},
-    "uploads": {"help": "study files: a .parquet table, or a folder of LEARNER_ID/FILE_ID.csv"},
+    "schedules": {"help": "schedule files: a .parquet table, a folder of LEARNER_ID/FILE_ID.csv, or one .csv"},
+    "uploads": {"help": "study files: a .parquet table, a folder of LEARNER_ID/FILE_ID.csv, or one .csv"},
     "holidays": {"help": "holiday responses: a .parquet table, or a folder of YEAR.json"},
     "changes": {"help": "the Parquet table of schedule changes"},
     "log": {"help": "the Parquet table of log deliveries"},

@@ -7,7 +7,7 @@ from studypace.frames import union_all
 from studypace.functions.dates import falls_in
 from studypace.operators.activity import ACTIVITY_COLUMNS, dated_activity, undated_entries
 from studypace.periods import ALL_DAYS, Period
-from studypace.sources.storage import DatedTable, Table
+from studypace.sources.storage import DatedTable, Quarantine
 
 
 def prepare_activity(log: DataFrame, period: Period, output: str) -> DataFrame:
@@ -16,7 +16,7 @@ def prepare_activity(log: DataFrame, period: Period, output: str) -> DataFrame:
     Rows without a readable date belong to no period and go to ``output/quarantine``.
     """
     spark = log.sparkSession
-    Table(spark, f"{output}/quarantine").write(undated_entries(log))
+    Quarantine(spark, output).write(undated_entries(log))
     typed = dated_activity(log, period).select(*ACTIVITY_COLUMNS)
     return DatedTable(spark, f"{output}/activity").write_days(typed, period)
 

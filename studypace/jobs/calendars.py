@@ -16,7 +16,7 @@ from studypace.operators.sheets import log_sheets
 from studypace.operators.uploads import latest_files
 from studypace.periods import Period
 from studypace.sources.holiday_feed import read_holiday_responses
-from studypace.sources.storage import CsvTable, Table
+from studypace.sources.storage import CsvTable, Quarantine, Table
 from studypace.sources.uploads import SCHEDULE_LAYOUT, good_lines, parse_lines, read_uploads, rejected_uploads
 
 
@@ -38,7 +38,7 @@ def run_fiscal_calendar(spark: SparkSession, fiscal_year: int, schedules: str, h
             rejected_uploads(files, lines, SCHEDULE_LAYOUT),
             unanchored.select("file_id", "learner_id", F.lit("no_anchor").alias("reason")),
         )
-        Table(spark, f"{output}/quarantine").write(rejected)
+        Quarantine(spark, output).write(rejected)
         calendar = plan_calendar(changes, holiday_dimension(responses), year, keys, "line_no", "drop")
         return write_calendar_csv(calendar, f"{output}/calendar", keys)
 

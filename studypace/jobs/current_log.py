@@ -13,7 +13,7 @@ from studypace.operators.activity import (
     unknown_edits,
 )
 from studypace.operators.summaries import WEEKLY_GROUP, summarise
-from studypace.sources.storage import KeyedTable, Table
+from studypace.sources.storage import KeyedTable, Quarantine, Table
 
 
 class CurrentLog:
@@ -25,7 +25,7 @@ class CurrentLog:
 
     def __init__(self, spark: SparkSession, output: str):
         self._entries = KeyedTable(spark, f"{output}/current_log", ["entry_id"])
-        self.quarantine = Table(spark, f"{output}/quarantine")
+        self.quarantine = Quarantine(spark, output)
 
     def add_entries(self, log: DataFrame, batch: str) -> None:
         """Insert the delivered entries that the table has not heard of, be it through a delivery or an edit."""

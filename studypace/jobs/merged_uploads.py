@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studypace.operators.summaries import sum_actual_target
 from studypace.operators.uploads import file_coverage, overruled_rows, standing_rows
-from studypace.sources.storage import KeyedTable, Table
+from studypace.sources.storage import KeyedTable, Quarantine, Table
 from studypace.sources.uploads import STUDY_LAYOUT, good_lines, parse_lines, rejected_uploads
-from studypace.sources.workspace import materialize
+from studypace.sources.workspace import ScratchFolder, stored_copy
 
 _DAY = ("learner_id", "date")
 
@@ -21,19 +21,22 @@ class MergedUploads:
     def __init__(self, spark: SparkSession, output: str):
         self._activity = KeyedTable(spark, f"{output}/activity", _DAY)
         self._coverage = Table(spark, f"{output}/coverage")
-        self.quarantine = Table(spark, f"{output}/quarantine")
+        self.quarantine = Quarantine(spark, output)
 
     def merge(self, files: DataFrame, batch: str) -> None:
         """Merge the files of the batch named ``batch``, writing only the days that they win."""
-        lines = materialize(parse_lines(files, STUDY_LAYOUT), "lines")
-        self.quarantine.write(rejected_uploads(files, lines, STUDY_LAYOUT), batch)
-        offered = good_lines(lines)
+        with ScratchFolder(files.sparkSession) as scratch:
+            lines = stored_copy(parse_lines(files, STUDY_LAYOUT), f"{scratch}/lines")
+            self.quarantine.write(rejected_uploads(files, lines, STUDY_LAYOUT), batch)
+            self._merge_lines(good_lines(lines), batch)
+
+    def read(self) -> DataFrame:
+        return self._activity.read().drop("uploaded_at")
+
+    def _merge_lines(self, offered: DataFrame, batch: str) -> None:
         spans = self._coverage.write(file_coverage(offered), batch)
         standing = standing_rows(offered, self._coverage.read())
         lost = None
         if self._activity.exists():
             lost = overruled_rows(self._activity.read(matching=spans.select("learner_id")), spans)
         self._activity.merge(sum_actual_target(standing, [*_DAY, "category", "file_id", "uploaded_at"]), batch, lost)
-
-    def read(self) -> DataFrame:
-        return self._activity.read().drop("uploaded_at")

@@ -24,7 +24,7 @@ from studypace.operators.summaries import (
 )
 from studypace.operators.uploads import latest_files
 from studypace.periods import Period
-from studypace.sources.storage import CsvTable, Table
+from studypace.sources.storage import CsvTable, Quarantine, Table
 from studypace.sources.uploads import STUDY_LAYOUT, good_lines, parse_lines, read_uploads, rejected_uploads
 from studypace.vocabulary import SUBJECT_COLUMNS, WEEKLY_LABELS
 
@@ -74,7 +74,7 @@ def export_labelled_summary(summary: DataFrame, path: str, labels: Mapping[str,
 def answer_report_requests(requests: DataFrame, activity: DataFrame, output: str) -> DataFrame:
     """Publish the answer to each valid request in ``output/reports``; the others go to ``output/quarantine``."""
     spark = requests.sparkSession
-    Table(spark, f"{output}/quarantine").write(invalid_requests(requests))
+    Quarantine(spark, output).write(invalid_requests(requests))
     return Table(spark, f"{output}/reports").write(period_reports(valid_requests(requests), activity))
 
 
@@ -84,5 +84,5 @@ def _uploaded_activity(spark: SparkSession, uploads: str, period: Period, output
     files = read_uploads(spark, uploads, STUDY_LAYOUT)
     parsed = parse_lines(latest_files(files, STUDY_LAYOUT), STUDY_LAYOUT)
     with cached(parsed.where((F.col("status") != "ok") | falls_in("date", period))) as lines:
-        Table(spark, f"{output}/quarantine").write(rejected_uploads(files, lines, STUDY_LAYOUT))
+        Quarantine(spark, output).write(rejected_uploads(files, lines, STUDY_LAYOUT))
         yield with_week(good_lines(lines))

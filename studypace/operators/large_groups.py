@@ -32,13 +32,15 @@ def with_running_total(
     groups: Sequence[str],
     order: Sequence[ColumnOrName],
     max_rows_in_window: int = MAX_ROWS_IN_WINDOW,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add the sum of ``value`` from the start of each group through the row. ``order`` must leave no ties.
 
     A window sorts a group in one task, so it is used for groups of up to ``max_rows_in_window`` rows and the larger
-    ones are summed in slices. ``rows`` is read once more to size the groups: pass a stored table.
+    ones are summed in slices. The groups are counted first, in ``sized_by`` if that is cheaper to read than ``rows``.
     """
-    large = rows.groupBy(*groups).count().where(F.col("count") > max_rows_in_window).drop("count")
+    sizes = (rows if sized_by is None else sized_by).groupBy(*groups).count()
+    large = sizes.where(F.col("count") > max_rows_in_window).drop("count")
     if large.isEmpty():
         return rows.withColumn(name, _sum_so_far(value, groups, order))
     in_small, in_large = (join_null_safe(rows, large, groups, how) for how in ("left_anti", "left_semi"))

@@ -11,7 +11,7 @@ from studypace.operators.activity import with_log_date
 from studypace.periods import Period
 from studypace.plans.inputs import FISCAL_YEAR, LAST_QUARTER, holidays, learner_days, query
 from studypace.sources.tables import load_table
-from studypace.sources.workspace import new_folder
+from studypace.sources.workspace import ScratchFolder, new_folder
 from studypace.streaming.edit_trail import EditTrail
 from studypace.streaming.log_tables import LiveWeeklyDetail, LogIngest
 from studypace.streaming.notices import InactivityAlerts, PlanReached, WeekClose
@@ -56,32 +56,32 @@ def nightly_progress_job(spark: SparkSession, data_dir: str, as_of: date = RUN_D
 @query
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed activity table, to which the stream of deliveries appends each entry exactly once."""
-    return _replayed(LogIngest(spark, *_folders(spark)), data_dir)
+    return _replayed(spark, data_dir, LogIngest)
 
 
 @query
 def stream_weekly_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every learner's weekly actual against target, kept current however late entries arrive."""
-    return _replayed(LiveWeeklyDetail(spark, *_folders(spark)), data_dir)
+    return _replayed(spark, data_dir, LiveWeeklyDetail)
 
 
 @query
 def stream_upload_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's totals per category, refreshed whenever they upload a study file."""
-    return _replayed(UploadReports(spark, *_folders(spark)), data_dir)
+    return _replayed(spark, data_dir, UploadReports)
 
 
 @query
 def stream_plan_refresh(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """The plan calendar, kept current as schedule changes arrive."""
     year = Period.fiscal_year(fiscal_year)
-    return _replayed(PlanRefresh(spark, *_folders(spark), holidays(spark, data_dir), year), data_dir)
+    return _replayed(spark, data_dir, PlanRefresh, holidays(spark, data_dir), year)
 
 
 @query
 def stream_week_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final statement of each learner's week, issued after three days of grace."""
-    return _replayed(WeekClose(spark, *_folders(spark)), data_dir)
+    return _replayed(spark, data_dir, WeekClose)
 
 
 @query
@@ -89,36 +89,30 @@ def stream_plan_reached(spark: SparkSession, data_dir: str, fiscal_year: int = F
     """The notices sent at the entry with which a learner reaches their planned hours for the week."""
     year = Period.fiscal_year(fiscal_year)
     calendar = learner_days(spark, data_dir, fiscal_year)
-    return _replayed(PlanReached(spark, *_folders(spark), calendar, year), data_dir)
+    return _replayed(spark, data_dir, PlanReached, calendar, year)
 
 
 @query
 def stream_inactivity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised when a learner sends nothing for more than a week."""
-    return _replayed(InactivityAlerts(spark, *_folders(spark)), data_dir)
+    return _replayed(spark, data_dir, InactivityAlerts)
 
 
 @query
 def stream_school_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's entries, learners and hours received in 24-hour periods that start every six hours."""
-    return _replayed(SchoolActivity(spark, *_folders(spark), load_table(spark, data_dir, "learners")), data_dir)
+    return _replayed(spark, data_dir, SchoolActivity, load_table(spark, data_dir, "learners"))
 
 
 @query
 def stream_edit_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail that matches each edit with the entry whose hours it changes."""
-    trail = EditTrail(spark, *_folders(spark))
-    replay(trail, arrival_batches(spark, data_dir, list(trail.inputs)))
-    trail.close()
-    return trail.read()
+    return _replayed(spark, data_dir, EditTrail)
 
 
-def _folders(spark: SparkSession) -> tuple[str, str]:
-    """A new inbox and a new output folder."""
-    folder = new_folder(spark, "stream")
-    return f"{folder}/inbox", f"{folder}/output"
-
-
-def _replayed(job: StreamingJob, data_dir: str) -> DataFrame:
-    replay(job, arrival_batches(job.spark, data_dir, list(job.inputs)))
+def _replayed(spark: SparkSession, data_dir: str, kind: type[StreamingJob], *side_inputs: object) -> DataFrame:
+    with ScratchFolder(spark) as inbox:
+        job = kind(spark, inbox, new_folder(spark, "stream"), *side_inputs)
+        replay(job, arrival_batches(spark, data_dir, list(job.inputs)))
+        job.close()
     return job.read()

@@ -107,6 +107,17 @@ class CsvTable(Table):
         return reader.csv(folders, self._schema, multiLine=True, nullValue="\N{NULL}")
 
 
+class Quarantine(Table):
+    """The rows that a job sets aside, kept under its ``output``."""
+
+    def __init__(self, spark: SparkSession, output: str, name: str = "quarantine"):
+        super().__init__(spark, f"{output}/{name}")
+
+    def write(self, rows: DataFrame, part: str = "all") -> DataFrame:
+        # They are a few rows from every split of a large input, which would otherwise each become a file.
+        return super().write(rows.hint("rebalance"), part)
+
+
 class DatedTable(Table):
     """A table whose parts are named for the days they cover, so that a read of some days opens only their parts."""
 
@@ -127,10 +138,12 @@ class KeyedTable:
     """A table updated by key: a merge writes only the rows it changes, and a read takes each key's latest rows.
 
     A key may have many rows, such as all days of one learner; they are replaced together. Once ``compact_after``
-    merges have piled up they are folded into a snapshot, which keeps the changes that a read has to join small.
+    merges have piled up they are folded into one. The whole table is rewritten only when its changes have grown to a
+    quarter of it, so many small batches do not keep copying a large table.
     """
 
     _SNAPSHOT = "snapshot"
+    _FOLDED = "folded"
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16):
         self._table = Table(spark, path)
@@ -143,12 +156,12 @@ class KeyedTable:
         ``batch`` names the merge. Returns ``rows`` as stored.
         """
         if len(self._live_parts()) > self._compact_after:
-            self._table.write(_stamped(self.read(), self._table.next_number()), self._SNAPSHOT)
+            self._compact()
         version = self._table.next_number()
         changes = _stamped(rows, version)
         if removed is not None:
             changes = union_all(changes, _stamped(removed.select(*self._keys), version, removed=True))
-        return self._table.write(changes, f"{batch}.{version}").where(~F.col("_removed")).drop("_version", "_removed")
+        return _unstamped(self._table.write(changes, f"{batch}.{version}"))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that equal one of its rows in all of its columns.
@@ -156,32 +169,55 @@ class KeyedTable:
         That filter comes first, so looking up a batch small enough to broadcast shuffles only the rows it finds.
         """
         parts = self._live_parts()
-        rows = self._table.read(*parts).where(~F.col("_removed"))
+        rows = self._table.read(*parts)
         if matching is not None:
             rows = join_null_safe(rows, matching.distinct(), matching.columns, "left_semi")
-        if len(parts) > 1:
-            changed = self._table.read(*parts[1:]).groupBy(*self._keys).agg(F.max("_version").alias("_latest"))
-            rows = join_null_safe(rows, changed, self._keys, "left_anti", F.col("_version") < F.col("_latest"))
-        return rows.drop("_version", "_removed")
+        return _unstamped(self._not_replaced_in(parts[1:], rows))
 
     def exists(self) -> bool:
         return bool(self._table.parts())
 
     def last_batch(self) -> str | None:
         """The name of the latest finished merge, by which a restarted stream knows a batch it has applied."""
-        merges = [part for part in self._table.parts() if part != self._SNAPSHOT]
+        merges = self._merges()
         return merges[-1].rpartition(".")[0] if merges else None
 
     def obsolete_folders(self) -> list[str]:
-        """Writes that a snapshot has absorbed or that never finished; see :meth:`Table.obsolete_folders`."""
-        live = self._live_parts()
-        absorbed = [folder for part, folder in self._table.parts().items() if part not in live]
+        """Writes that were compacted or that never finished; see :meth:`Table.obsolete_folders`."""
+        needed = self._live_parts() + self._merges()[-1:]
+        absorbed = [folder for part, folder in self._table.parts().items() if part not in needed]
         return sorted(absorbed + self._table.obsolete_folders())
 
+    def _merges(self) -> list[str]:
+        return [part for part in self._table.parts() if part not in (self._SNAPSHOT, self._FOLDED)]
+
     def _live_parts(self) -> list[str]:
+        """The base, which is the first merge or the latest snapshot, and then the changes made to it."""
         parts = list(self._table.parts())
-        return parts[parts.index(self._SNAPSHOT) :] if self._SNAPSHOT in parts else parts
+        if self._SNAPSHOT in parts:
+            parts = parts[parts.index(self._SNAPSHOT) :]
+        if self._FOLDED in parts:
+            parts = parts[:1] + parts[parts.index(self._FOLDED) :]
+        return parts
+
+    def _not_replaced_in(self, parts: Sequence[str], rows: DataFrame) -> DataFrame:
+        if not parts:
+            return rows
+        changed = self._table.read(*parts).groupBy(*self._keys).agg(F.max("_version").alias("_latest"))
+        return join_null_safe(rows, changed, self._keys, "left_anti", F.col("_version") < F.col("_latest"))
+
+    def _compact(self) -> None:
+        base, *later = self._live_parts()
+        changes = self._table.read(*later)
+        if 4 * changes.count() < self._table.read(base).count():
+            self._table.write(self._not_replaced_in(later, changes), self._FOLDED)
+        else:
+            self._table.write(_stamped(self.read(), self._table.next_number()), self._SNAPSHOT)
 
 
 def _stamped(rows: DataFrame, version: int, removed: bool = False) -> DataFrame:
     return rows.withColumns({"_version": F.lit(version), "_removed": F.lit(removed)})
+
+
+def _unstamped(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("_removed")).drop("_version", "_removed")

@@ -54,18 +54,24 @@ def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 
 
 def read_uploads(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
-    """One row per uploaded file, from a Parquet table of uploads or from a folder of raw files.
+    """One row per uploaded file, from a Parquet table of uploads, a folder of raw files, or one ``.csv`` file.
 
-    A folder holds ``LEARNER_ID/FILE_ID.csv``; a file's modification time is its upload time.
+    A folder holds ``LEARNER_ID/FILE_ID.csv``; a lone file of any other name is file 0 of learner 0. A file's
+    modification time is its upload time.
     """
     if is_table(location):
         return read_table(spark, location, layout.table)
     files = spark.read.load(location, format="binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
     misplaced = F.raise_error(F.concat(F.lit("Expected LEARNER_ID/FILE_ID.csv, not "), "path"))
-    path = F.when(F.col("path").rlike(_UPLOAD_PATH), F.col("path")).otherwise(misplaced)
+    unnumbered = F.lit(0) if location.endswith(".csv") else misplaced
+
+    def number_in_path(group: int) -> Column:
+        number = F.regexp_extract("path", _UPLOAD_PATH, group).cast("bigint")
+        return F.when(F.col("path").rlike(_UPLOAD_PATH), number).otherwise(unnumbered)
+
     return files.select(
-        F.regexp_extract(path, _UPLOAD_PATH, 2).cast("bigint").alias("file_id"),
-        F.regexp_extract(path, _UPLOAD_PATH, 1).cast("bigint").alias("learner_id"),
+        number_in_path(2).alias("file_id"),
+        number_in_path(1).alias("learner_id"),
         F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
         F.col("content").cast("string").alias("csv_text"),
     )

@@ -29,10 +29,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, fixes values that depend on partitioning, and gives
     the optimizer the true size of the result.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return stored_copy(rows, new_folder(rows.sparkSession, purpose))
+
+
+def stored_copy(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to an unused path and read them back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -69,3 +72,17 @@ class Folder:
         """Move one entry to a new path on the same file system."""
         if not self._files.rename(self._as_path(f"{self.path}/{name}"), self._as_path(destination)):
             raise OSError(f"Could not move {self.path}/{name} to {destination}")
+
+
+class ScratchFolder(Folder):
+    """A new folder in the shared folder that lasts for one ``with`` block, which is given its path."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "scratch"))
+
+    def __enter__(self) -> str:
+        self.create()
+        return self.path
+
+    def __exit__(self, *error: object) -> None:
+        self._files.delete(self._as_path(self.path), True)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from datetime import date
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -13,27 +14,35 @@ from studypace.periods import Period
 from studypace.sources.storage import DatedTable
 
 
+class Extent(NamedTuple):
+    """The days of arrival and the entry ids that a batch spans."""
+
+    days: Period
+    lowest_id: int | None
+    highest_id: int | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        day = F.to_date("received_at")
+        first, last, *ids = rows.agg(F.min(day), F.max(day), F.min("entry_id"), F.max("entry_id")).first()
+        return cls(Period(first or date.max, last or date.min), *ids)
+
+
 class EntryTable(DatedTable):
     """A table to which each log entry is appended once, however often and however late it is delivered.
 
-    A copy has its original's ``received_at``, so a batch is compared only with the parts that overlap its own days.
+    A copy has its original's id and ``received_at``, so a batch is compared only with what is stored within its extent.
     That needs no watermark, so nothing is ever too late, and no stream state that grows with the log.
     """
 
-    def append_new(self, rows: DataFrame, received: Period, batch: str) -> DataFrame:
+    def append_new(self, rows: DataFrame, extent: Extent, batch: str) -> DataFrame:
         """Store and return the entries that no other batch brought. Repeating a batch gives the same entries."""
         entries = rows.distinct()
-        others = [part for part in self.parts_within(received) if part != self.part_name(received, batch)]
+        others = [part for part in self.parts_within(extent.days) if part != self.part_name(extent.days, batch)]
         if others:
-            seen = filter_date_range(self.read(*others), received, "received_at")
-            entries = entries.join(seen, "entry_id", "left_anti")
-        return self.write_days(entries, received, batch)
-
-
-def days_received(rows: DataFrame) -> Period:
-    """From the first through the last day on which any of the rows arrived; empty without rows."""
-    first, last = rows.agg(F.min("received_at").cast("date"), F.max("received_at").cast("date")).first()
-    return Period(first or date.max, last or date.min)
+            seen = self.read(*others).where(F.col("entry_id").between(extent.lowest_id, extent.highest_id))
+            entries = entries.join(filter_date_range(seen, extent.days, "received_at"), "entry_id", "left_anti")
+        return self.write_days(entries, extent.days, batch)
 
 
 def thin_out_copies(stream: DataFrame, key: str) -> DataFrame:

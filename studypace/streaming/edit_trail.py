@@ -51,7 +51,7 @@ class EditTrail(StreamingJob):
         self._trail.write(_trail_rows(rows), batch)
 
     def close(self) -> None:
-        """Record the edits that still wait as unmatched, once the feeds have ended and the stream has drained."""
+        """Record the edits that still wait as unmatched."""
         reader = self.spark.read.schema(SCHEMAS["log_edits"])
         delivered = reader.parquet(f"{self.inbox}/log_edits", recursiveFileLookup=True)
         waiting = _edit_values(delivered).distinct().join(self.read(), "edit_id", "left_anti")

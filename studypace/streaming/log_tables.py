@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from studypace.operators.activity import ACTIVITY_COLUMNS, ENTRY_VALUES, dated_activity, undated_entries, with_week
 from studypace.operators.summaries import WEEKLY_GROUP, summarise
 from studypace.sources.storage import KeyedTable
-from studypace.streaming.deduplication import EntryTable, days_received, thin_out_copies
+from studypace.streaming.deduplication import EntryTable, Extent, thin_out_copies
 from studypace.streaming.runtime import StreamingJob
 
 
@@ -21,9 +21,9 @@ class LogIngest(StreamingJob):
         self.quarantine = EntryTable(spark, f"{output}/quarantine")
 
     def handle(self, rows: DataFrame, batch: str) -> None:
-        received = days_received(rows)
-        self.quarantine.append_new(undated_entries(rows), received, batch)
-        self._activity.append_new(dated_activity(rows).select(*ACTIVITY_COLUMNS, "received_at"), received, batch)
+        extent = Extent.of(rows)
+        self.quarantine.append_new(undated_entries(rows), extent, batch)
+        self._activity.append_new(dated_activity(rows).select(*ACTIVITY_COLUMNS, "received_at"), extent, batch)
 
     def read(self) -> DataFrame:
         return self._activity.read()

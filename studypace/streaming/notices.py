@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from studypace.frames import cached, union_all
 from studypace.functions.dates import day_literal, epoch_micros, week_start
-from studypace.functions.measures import achievement_rate, or_zero, total
+from studypace.functions.measures import achievement_rate, total
 from studypace.operators.activity import ENTRY_VALUES, dated_activity
 from studypace.operators.large_groups import with_running_total
 from studypace.operators.progress import weekly_plan
 from studypace.operators.summaries import sum_actual_target
 from studypace.periods import Period
-from studypace.sources.storage import KeyedTable, Table
+from studypace.sources.storage import KeyedTable, Quarantine, Table
 from studypace.sources.workspace import materialize
-from studypace.streaming.deduplication import EntryTable, days_received
+from studypace.streaming.deduplication import EntryTable, Extent
 from studypace.streaming.runtime import StreamingJob
 
 _SUM_TYPE = "decimal(38,4)"
@@ -38,15 +38,15 @@ class WeekClose(StreamingJob):
         self._entries = EntryTable(spark, f"{output}/entries")
         self._open_weeks = KeyedTable(spark, f"{output}/open_weeks", self._WEEK)
         self._statements = Table(spark, f"{output}/statements")
-        self.late_entries = Table(spark, f"{output}/late_entries")
+        self.late_entries = Quarantine(spark, output, "late_entries")
 
     def handle(self, rows: DataFrame, batch: str) -> None:
         last_batch, earlier_clock = self._position()
         if batch == last_batch:
             return
-        received = days_received(rows)
-        entries = self._entries.append_new(dated_activity(rows).drop("date_text", "week"), received, batch)
-        clock = max(earlier_clock, received.last)
+        extent = Extent.of(rows)
+        entries = self._entries.append_new(dated_activity(rows).drop("date_text", "week"), extent, batch)
+        clock = max(earlier_clock, extent.days.last)
         deadline = F.date_add("week_start", 7 + self._grace_days)
         # An entry that is delivered out of order, after its week was closed, is late whatever its timestamp says.
         is_late = F.greatest(F.to_date("received_at"), day_literal(earlier_clock)) >= deadline
@@ -79,50 +79,62 @@ class WeekClose(StreamingJob):
 class PlanReached(StreamingJob):
     """Sends one notice per learner and week, at the entry with which their hours first reach the week's plan.
 
-    ``calendar`` is the plan calendar of ``year``. Each week's total so far is kept in a table. A stateful function
-    would hand one task all of a shared account's week; here a large week's running total is split over tasks.
+    ``calendar`` is the plan calendar of ``year``. Each week's balance against its plan is kept in a table, and opens
+    the running total of the next batch that touches the week. A stateful function would hand one task all of a shared
+    account's week; here a large week's running total is split over tasks.
     """
 
     inputs = {"study_log": ("entry_id", "learner_id", "date_text", "actual", "received_at")}
     _WEEK = ("learner_id", "week")
+    _ARRIVAL = ("received_at", "entry_id")
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, calendar: DataFrame, year: Period):
         super().__init__(spark, inbox, output)
         self._plan = materialize(weekly_plan(calendar).where(F.col("planned") > 0), "weekly-plan")
         self._year = year
         self._entries = EntryTable(spark, f"{output}/entries")
-        self._totals = KeyedTable(spark, f"{output}/week_totals", self._WEEK)
+        self._balances = KeyedTable(spark, f"{output}/week_balances", self._WEEK)
         self._notices = Table(spark, f"{output}/notices")
 
     def handle(self, rows: DataFrame, batch: str) -> None:
-        if batch == self._totals.last_batch():
+        if batch == self._balances.last_batch():
             return
-        week, arrival = list(self._WEEK), ["received_at", "entry_id"]
-        studied = dated_activity(rows, self._year).select(*week, *arrival, "actual")
-        entries = self._entries.append_new(studied, days_received(rows), batch)
-        running = with_running_total(entries, "gained", F.col("actual"), week, arrival)
-        so_far = (F.col("carried") + F.col("gained")).cast(_SUM_TYPE)
-        reaching = F.when(so_far >= F.col("planned"), F.struct(*arrival, so_far.alias("actual")))
-        progress = (
-            running.join(self._unreached_weeks(), week)
-            .groupBy(*week, "planned", "carried")
-            .agg(total("actual").alias("gained"), F.min(reaching).alias("first"))
-        )
-        with cached(progress):
+        studied = dated_activity(rows, self._year).select(*self._WEEK, *self._ARRIVAL, "actual")
+        entries = self._entries.append_new(studied, Extent.of(rows), batch)
+        with cached(self._progress(self._openings(entries), entries)) as weeks:
             is_reached = F.col("first").isNotNull()
-            notice = "first.entry_id", F.col("first.received_at").alias("reached_at"), "first.actual", "planned"
-            self._notices.write(progress.where(is_reached).select(*week, *notice), batch)
-            self._totals.merge(progress.select(*week, so_far.alias("carried"), is_reached.alias("is_reached")), batch)
+            notices = weeks.where(is_reached).select(
+                *self._WEEK,
+                "first.entry_id",
+                F.col("first.received_at").alias("reached_at"),
+                (F.col("first.balance") + F.col("planned")).alias("actual"),
+                "planned",
+            )
+            self._notices.write(notices, batch)
+            self._balances.merge(weeks.select(*self._WEEK, "balance", is_reached.alias("is_reached")), batch)
 
     def read(self) -> DataFrame:
         return self._notices.read()
 
-    def _unreached_weeks(self) -> DataFrame:
-        """The planned weeks without a notice, with the hours ``carried`` from earlier batches."""
-        if not self._totals.exists():
-            return self._plan.withColumn("carried", F.lit(0))
-        weeks = self._plan.join(self._totals.read(), list(self._WEEK), "left")
-        return weeks.where(~F.col("is_reached").eqNullSafe(True)).withColumn("carried", or_zero("carried"))
+    def _openings(self, entries: DataFrame) -> DataFrame:
+        """The entries' planned weeks that have no notice yet, with their balance so far in place of ``actual``."""
+        touched = entries.select(*self._WEEK)
+        weeks = self._plan.join(touched.distinct(), list(self._WEEK), "left_semi")
+        opening = -F.col("planned")
+        if self._balances.exists():
+            weeks = weeks.join(self._balances.read(matching=touched), list(self._WEEK), "left")
+            weeks, opening = weeks.where(~F.col("is_reached").eqNullSafe(True)), F.coalesce("balance", opening)
+        return weeks.select(*self._WEEK, "planned", opening.cast(_SUM_TYPE).alias("actual"))
+
+    def _progress(self, openings: DataFrame, entries: DataFrame) -> DataFrame:
+        """Each opened week's new ``balance``, and the ``first`` entry that brought it to 0. An opening sorts first."""
+        amounts = union_all(openings, entries)
+        running = with_running_total(amounts, "balance", F.col("actual"), self._WEEK, self._ARRIVAL, sized_by=entries)
+        reaching = F.when(F.col("balance") >= 0, F.struct(*self._ARRIVAL, "balance"))
+        weeks = running.groupBy(*self._WEEK).agg(
+            F.max("planned").alias("planned"), F.sum("actual").alias("balance"), F.min(reaching).alias("first")
+        )
+        return weeks.where(F.col("planned").isNotNull())
 
 
 class InactivityAlerts(StreamingJob):

@@ -16,7 +16,7 @@ from studypace.operators.schedules import (
 from studypace.operators.summaries import summarise
 from studypace.operators.uploads import upload_order
 from studypace.periods import Period
-from studypace.sources.storage import KeyedTable, Table
+from studypace.sources.storage import KeyedTable, Quarantine
 from studypace.sources.uploads import STUDY_LAYOUT, good_lines, has_header, parse_lines, rejected_uploads
 from studypace.sources.workspace import materialize
 from studypace.streaming.runtime import StreamingJob
@@ -31,7 +31,7 @@ class UploadReports(StreamingJob):
         super().__init__(spark, inbox, output)
         self._latest = KeyedTable(spark, f"{output}/latest_files", ["learner_id"])
         self._reports = KeyedTable(spark, f"{output}/reports", ["learner_id"])
-        self.quarantine = Table(spark, f"{output}/quarantine")
+        self.quarantine = Quarantine(spark, output)
 
     def handle(self, rows: DataFrame, batch: str) -> None:
         readable = rows.where(has_header(STUDY_LAYOUT))
@@ -69,7 +69,7 @@ class PlanRefresh(StreamingJob):
         self._year = year
         self._history = KeyedTable(spark, f"{output}/changes", ["learner_id"])
         self._calendar = KeyedTable(spark, f"{output}/plan_calendar", ["learner_id"])
-        self.quarantine = Table(spark, f"{output}/quarantine")
+        self.quarantine = Quarantine(spark, output)
 
     def handle(self, rows: DataFrame, batch: str) -> None:
         self.quarantine.write(unreadable_changes(rows), batch)

@@ -66,6 +66,9 @@ class StreamingJob(ABC):
         with _settings(self.spark, unset):
             return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
+    def close(self) -> None:
+        """Settle what still waits, once the feeds have ended and the stream has drained. Most jobs have nothing."""
+
     def deliveries(self, name: str) -> DataFrame:
         """The inbox of the table ``name`` as a stream."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)

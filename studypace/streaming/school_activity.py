@@ -8,7 +8,7 @@ from studypace.operators.activity import filter_date_range
 from studypace.operators.schools import with_learner_columns
 from studypace.operators.summaries import sum_actual_target
 from studypace.sources.storage import DatedTable, KeyedTable
-from studypace.streaming.deduplication import EntryTable, days_received
+from studypace.streaming.deduplication import EntryTable, Extent
 from studypace.streaming.runtime import StreamingJob
 
 _STEP = "6 hours"
@@ -32,13 +32,13 @@ class SchoolActivity(StreamingJob):
         self._periods = KeyedTable(spark, f"{output}/school_periods", _PERIOD)
 
     def handle(self, rows: DataFrame, batch: str) -> None:
-        received = days_received(rows)
-        entries = self._entries.append_new(rows, received, batch)
+        extent = Extent.of(rows)
+        entries = self._entries.append_new(rows, extent, batch)
         slot = F.window("received_at", _STEP).start.alias("slot")
         sums = sum_actual_target(entries, ["learner_id", slot], F.count("*").alias("entries"))
-        self._slots.write_days(with_learner_columns(sums, self._learners, "school_id"), received, batch)
+        self._slots.write_days(with_learner_columns(sums, self._learners, "school_id"), extent.days, batch)
         # A touched period may have begun the day before the batch's first, and may run into the day after its last.
-        starts, reach = received.widened(before=1), received.widened(before=1, after=1)
+        starts, reach = extent.days.widened(before=1), extent.days.widened(before=1, after=1)
         slots = filter_date_range(self._slots.read(*self._slots.parts_within(reach)), reach, "slot")
         periods = slots.withColumn("period_start", F.window("slot", "24 hours", _STEP).start)
         touched = filter_date_range(periods, starts, "period_start")

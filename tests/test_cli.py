@@ -61,6 +61,13 @@ def test_options_that_do_not_fit_are_refused(spark, run, capsys, arguments, comp
     assert complaint in capsys.readouterr().err
 
 
+def test_a_report_from_one_learners_own_file(spark, run, tmp_path):
+    (tmp_path / "my_log.csv").write_text(f"{STUDY_HEADER}\n2024/04/01 (月),数学,3,1.5", encoding="utf-8-sig")
+    run("report", "--start=2024/04/01", "--end=2024/04/07", f"--uploads={tmp_path}/my_log.csv")
+    bars = Table(spark, f"{tmp_path}/period_bars").read()
+    assert rows_of(bars, "learner_id", "hours", "label") == [(0, 1.5, None), (0, 3, "+1.5時間")]
+
+
 def test_activity(spark, run, data_dir, tmp_path):
     run("activity", "--start=2023/04/01", "--end=2024/03/31", f"--log={table_path(data_dir, 'study_log')}")
     assert rows_of(read_activity(spark, str(tmp_path)), "date") == [(date(2023, 5, 1),)]

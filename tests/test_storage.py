@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from studypace.sources.storage import CsvTable, KeyedTable, Table
-from studypace.sources.workspace import materialize, shared_folder
+from studypace.sources.workspace import ScratchFolder, materialize, shared_folder, stored_copy
 from tests.support import frame_of, in_order, rows_of
 
 
@@ -65,11 +65,28 @@ def test_keyed_table_follows_a_dictionary_through_merges_and_compactions(spark,
     assert obsolete and obsolete == {folder.name for folder in tmp_path.iterdir()} - in_use
 
 
+def test_small_merges_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2)
+    table.merge(spark.range(100).withColumn("value", F.lit(0)), "base")
+    for step in range(1, 6):
+        table.merge(spark.range(1).withColumn("value", F.lit(step)), "small", removed=spark.range(step, step + 1))
+    assert rows_of(table.read()) == [(0, 5), *((key, 0) for key in range(6, 100))]
+    in_use = sorted({Path(file).parent.name for file in table.read().inputFiles()})
+    assert in_use[0] == "000001-base.1" and in_use[1].endswith("-folded") and len(in_use) == 3
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scratch_folder_removes_itself_and_nothing_else(spark):
+    kept = materialize(spark.range(3), "numbers")
+    with ScratchFolder(spark) as scratch:
+        assert stored_copy(kept, f"{scratch}/copy").count() == 3 and Path(scratch).exists()
+    assert not Path(scratch).exists() and kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "/shared/"})) == "/shared"

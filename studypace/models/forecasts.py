@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studypace.functions.dates import month_start, week_start
-from studypace.functions.measures import or_zero, plausible_hours, total
+from studypace.functions.measures import HOURS_PER_DAY, or_zero, plausible_hours, total
 from studypace.models.fitting import fit_hours, fit_probability
 from studypace.operators.activity import filter_date_range
 from studypace.operators.schools import with_learner_columns
@@ -20,7 +20,11 @@ _DROPOUT_DAYS = 28
 
 
 def forecast_weekly_hours(activity: DataFrame, scored: Period) -> DataFrame:
-    """Next week's hours for each learner who logged this week, from their recent hours and targets."""
+    """Next week's hours for each learner who logged this week, from their recent hours and targets.
+
+    An account that logs more hours than a week has is shared. Its users' ups and downs cancel out and it would
+    outweigh everyone in the fit, so it is not learned from, and its forecast is its last week.
+    """
     weeks = _weekly(
         activity,
         total("actual").alias("logged"),
@@ -44,7 +48,10 @@ def forecast_weekly_hours(activity: DataFrame, scored: Period) -> DataFrame:
         *(value.alias(name) for name, value in features.items()),
     )
     cases = materialize(cases.withColumnRenamed("next_week", "week_start"), "cases")
-    predicted = fit_hours(_finished_before(cases, scored), F.col("actual"), list(map(F.col, features)))
+    is_shared = F.col("last_month") > 7 * HOURS_PER_DAY
+    examples = _finished_before(cases, scored).where(~is_shared)
+    fitted = fit_hours(examples, F.col("actual"), list(map(F.col, features)))
+    predicted = F.when(is_shared, F.greatest("previous_actual", F.lit(0.0))).otherwise(fitted)
     return filter_date_range(cases, scored, "week_start").withColumn("predicted_actual", predicted).drop(*features)
 
 

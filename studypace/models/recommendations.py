@@ -5,15 +5,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from studypace.frames import join_null_safe
 from studypace.functions.measures import HOURS_PER_DAY
 from studypace.models.fitting import fit_hours
-from studypace.operators.schedules import START
+from studypace.operators.schedules import HOURS_COLUMNS, START
 from studypace.operators.schools import with_learner_columns
 from studypace.periods import Period
 from studypace.sources.workspace import materialize
 
 # The changes to a day's planned hours that may be proposed.
 STEPS = (-1.0, -0.75, -0.5, -0.25, 0.0, 0.25, 0.5, 0.75, 1.0)
+# What a change of one hour costs in itself, in hours of study. It grows with the square, which favours small steps.
+_UPHEAVAL = 0.4
 
 
 def change_responses(ledger: DataFrame, days: DataFrame, year: Period, span: int = 28) -> DataFrame:
@@ -63,27 +66,51 @@ def fit_response(responses: DataFrame) -> Column:
 
 
 def recommend_schedule(
-    ledger: DataFrame, days: DataFrame, learners: DataFrame, year: Period, attainable: float = 0.8
+    ledger: DataFrame, days: DataFrame, learners: DataFrame, year: Period, break_even: float | None = None
 ) -> DataFrame:
-    """A schedule change for the first day after ``year``, for each learner planned in it.
+    """A schedule change for the first day after ``year``, for each learner who is known or was planned in it.
 
-    For working days and for holidays it proposes the most ambitious of :data:`STEPS` of which the learner is expected
-    to reach the ``attainable`` share, or else the one where they would miss that share by the fewest hours. A learner
-    who has not studied lately gives nothing to go by and keeps their hours. The current hours and the expected study
-    stand beside each proposal.
+    Hours are raised for a learner who is expected to study more than the ``break_even`` share of what is added, and cut
+    for one who would give up less than that share of what is taken away. By default it is the average learner's share.
+
+    ``basis`` says what a proposal rests on: ``own_study``; ``unchanged`` hours, for those who have not studied lately;
+    or, without a usable plan, the studying ``peers`` in their grade. The current hours and the expected study stand
+    beside it.
     """
     responses = materialize(with_learner_columns(change_responses(ledger, days, year), learners, "grade"), "responses")
-    is_studying = F.col("actual_before") > 0
-    is_possible = (F.col("planned_after") > 0) & (F.col("planned_after") <= HOURS_PER_DAY)
+    upcoming = responses.where(F.col("change_day") > year.last)
+    response = fit_response(responses)
+    if break_even is None:
+        break_even = _average_uptake(upcoming, response)
+    own = materialize(_best_steps(upcoming, response, break_even), "proposals")
+    everyone = own.join(learners.select("learner_id", "grade"), "learner_id", "full")
+    basis = F.when(F.col("is_studying"), "own_study").when(~F.col("is_studying"), "unchanged").otherwise("peers")
+    return _filled_from_peers(everyone).select(
+        "learner_id",
+        F.lit(year.last + timedelta(days=1)).alias(START),
+        *own.drop("learner_id", "is_studying").columns,
+        basis.alias("basis"),
+    )
+
+
+def _average_uptake(upcoming: DataFrame, response: Column) -> float:
+    """How much of a planned hour around their current hours those who study are expected to follow."""
+    nudged = upcoming.where(F.col("actual_before") > 0).withColumn("step", F.explode(F.lit([-0.5, 0.5])))
+    nudged = nudged.withColumn("planned_after", F.col("current") + F.col("step"))
+    return nudged.agg(F.regr_slope(response, "step")).first()[0] or 0.0
+
+
+def _best_steps(upcoming: DataFrame, response: Column, break_even: float) -> DataFrame:
+    """For working days and for holidays, the one of :data:`STEPS` with the most benefit to each learner."""
+    is_studying, step, proposed = F.col("actual_before") > 0, F.col("step"), F.col("planned_after")
     options = (
-        responses.where(F.col("change_day") > year.last)
-        .withColumn("step", F.explode(F.lit(list(STEPS))))
-        .withColumn("planned_after", F.col("current") + F.col("step"))
-        .where((F.col("step") == 0) | (is_studying & is_possible))
-        .withColumn("expected", F.when(is_studying, fit_response(responses)).otherwise(0.0))
+        upcoming.withColumn("step", F.explode(F.lit(list(STEPS))))
+        .withColumn("planned_after", F.col("current") + step)
+        .where((step == 0) | (is_studying & (proposed > 0) & (proposed <= HOURS_PER_DAY)))
+        .withColumn("expected", F.when(is_studying, response).otherwise(0.0))
     )
-    margin = F.least(F.col("expected") - attainable * F.col("planned_after"), F.lit(0.0))
-    ranked = F.struct(margin.alias("margin"), "planned_after", "current", "expected")
+    benefit = F.col("expected") - break_even * proposed - _UPHEAVAL * step * step
+    ranked = F.struct(benefit.alias("benefit"), "planned_after", "current", "expected")
     columns = []
     for kind, is_holiday in (("weekday", False), ("holiday", True)):
         best = F.max(F.when(F.col("is_holiday") == is_holiday, ranked))
@@ -92,4 +119,15 @@ def recommend_schedule(
             best["current"].alias(f"current_{kind}_time"),
             best["expected"].alias(f"expected_{kind}_actual"),
         ]
-    return options.groupBy("learner_id", F.col("change_day").alias(START)).agg(*columns)
+    return options.groupBy("learner_id").agg(*columns, F.bool_or(is_studying).alias("is_studying"))
+
+
+def _filled_from_peers(proposals: DataFrame) -> DataFrame:
+    """Fill missing hours with the mean proposal of those who study, to the quarter hour: in the grade, else overall."""
+    studying = proposals.where(F.col("is_studying"))
+    typical = [(F.round(F.avg(name) * 4) / 4).alias(f"typical_{name}") for name in HOURS_COLUMNS]
+    overall = studying.agg(*typical).first()
+    beside_peers = join_null_safe(proposals, studying.groupBy("grade").agg(*typical), ["grade"], "left")
+    return beside_peers.withColumns(
+        {name: F.coalesce(name, f"typical_{name}", F.lit(overall[f"typical_{name}"])) for name in HOURS_COLUMNS}
+    )

@@ -132,6 +132,12 @@ def schedule_intervals(
     return cut_year(timeline, F.lit(year.first), F.lit(year.last), keys, on_missing_anchor)
 
 
+def intervals_from_first_change(changes: DataFrame, year: Period, keys: Sequence[str], order_by: str) -> DataFrame:
+    """Like :func:`schedule_intervals`, but a schedule that begins during the year is planned from that day on."""
+    opening = F.greatest("first_start", F.lit(year.first))
+    return cut_year(schedule_timeline(changes, keys, order_by), opening, F.lit(year.last), keys)
+
+
 def until_next_interval(keys: Sequence[str], year: Period) -> Column:
     """The ``valid_to`` of rows that hold from ``valid_from`` until the next with the same keys, or the year's end."""
     next_from = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from"))

@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from studypace.models import forecasts, imputation, peers, recommendations, rhythms
+from studypace.operators.progress import daily_ledger
+from studypace.operators.schedules import intervals_from_first_change
 from studypace.periods import Period
-from studypace.plans.inputs import FISCAL_YEAR, LAST_QUARTER, activity, ledger, query, year_days
+from studypace.plans.inputs import FISCAL_YEAR, LAST_QUARTER, LEARNER, activity, changes, query, year_days
 from studypace.sources.tables import load_table
 
 SCORED_WEEKS = Period(date(2025, 1, 6), date(2025, 3, 30))
@@ -53,4 +55,6 @@ def recommend_schedule(spark: SparkSession, data_dir: str, fiscal_year: int = FI
     """Weekday and holiday hours to propose for each learner's next fiscal year."""
     year = Period.fiscal_year(fiscal_year)
     days, learners = year_days(spark, data_dir, fiscal_year), load_table(spark, data_dir, "learners")
-    return recommendations.recommend_schedule(ledger(spark, data_dir, fiscal_year), days, learners, year)
+    intervals = intervals_from_first_change(changes(spark, data_dir), year, LEARNER, "change_id")
+    ledger = daily_ledger(intervals, days, activity(spark, data_dir, year))
+    return recommendations.recommend_schedule(ledger, days, learners, year)

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from studypace.frames import with_double_hours
 from studypace.models import forecasts, imputation, peers, recommendations, rhythms
 from studypace.operators.activity import dated_activity
 from studypace.operators.schools import with_learner_columns
@@ -42,6 +43,13 @@ def test_forecast_beats_repeating_last_week(spark, medium_dir):
     assert mean_error(rows.predicted_actual, rows.actual) < 0.97 * mean_error(rows.previous_actual, rows.actual)
 
 
+def test_forecast_holds_up_when_one_account_sends_half_of_the_log(spark, large_dir):
+    pooled = F.when(F.xxhash64("entry_id") > 0, -1).otherwise(F.col("learner_id"))
+    activity = inputs.activity(spark, large_dir).withColumn("learner_id", pooled)
+    rows = with_double_hours(forecasts.forecast_weekly_hours(activity, predictions.SCORED_WEEKS)).toPandas()
+    assert mean_error(rows.predicted_actual, rows.actual) < 0.97 * mean_error(rows.previous_actual, rows.actual)
+
+
 def test_target_miss_ranks_and_calibrates(spark, medium_dir):
     result = predictions.predict_target_miss(spark, medium_dir)
     cases = f"SELECT learner_id, monday AS week_start, actual < target AS missed FROM {WEEKS} WHERE first_weekday <= 3"
@@ -159,7 +167,7 @@ def test_recommendations_stretch_the_keen_and_ease_the_struggling(spark):
     proposals = recommendations.recommend_schedule(
         frame_of(spark, "learner_id bigint, date date, planned double, actual double, apply_start_dt date", ledger),
         frame_of(spark, "date date, is_holiday boolean", [(day, day.weekday() > 4) for day in days]),
-        table(spark, "learners"),
+        table(spark, "learners", (12, 1, 9, None), (20, 1, 9, None), (21, 1, 7, None)),
         year,
     )
     by_learner = {row.learner_id: row for row in proposals.collect()}
@@ -167,3 +175,5 @@ def test_recommendations_stretch_the_keen_and_ease_the_struggling(spark):
     assert by_learner[0].weekday_time == by_learner[0].holiday_time == 2
     assert by_learner[12].weekday_time > 2 and by_learner[12].holiday_time > 2
     assert by_learner[4].weekday_time < 2 and by_learner[4].holiday_time < 2
+    assert by_learner[20].weekday_time == by_learner[12].weekday_time > by_learner[21].weekday_time > 0
+    assert [by_learner[learner].basis for learner in (0, 12, 20)] == ["unchanged", "own_study", "peers"]

@@ -1,6 +1,7 @@
 """Each named query that has a SQL statement returns exactly what the statement does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,15 +11,36 @@ from tests.support import assert_matches_sql, statement_of
 
 QUERIES = named_queries()
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
+STREAMS = [name for name in STATED if name.startswith("stream_")]
+TABLES = ["small_dir", "awkward_dir"]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def compare(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement_of(QUERIES[name]))
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons of batch queries, run a few at a time: on tables this small, one leaves cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.function is test_matches_its_sql]
+    cases = [(case["name"], request.getfixturevalue(case["tables"])) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, spark, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", TABLES)
+@pytest.mark.parametrize("name", [name for name in STATED if name not in STREAMS])
+def test_matches_its_sql(comparisons, request, name, tables):
+    comparisons[name, request.getfixturevalue(tables)].result()
+
+
+@pytest.mark.parametrize("tables", TABLES)
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_replayed_stream_matches_its_sql(spark, request, name, tables):
+    compare(spark, name, request.getfixturevalue(tables))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_estimates_from_empty_tables_are_empty(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

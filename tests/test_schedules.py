@@ -40,6 +40,8 @@ def test_a_schedule_that_starts_too_late(spark):
     assert intervals_of(spark, late, on_missing_anchor="drop") == []
     with pytest.raises(PySparkException, match="no change on or before 2024-04-01"):
         intervals_of(spark, late)
+    from_then_on = schedules.intervals_from_first_change(changes_of(spark, late), YEAR, ["learner_id"], "change_id")
+    assert rows_of(from_then_on, "valid_from", "valid_to", "weekday_time") == [(date(2024, 4, 2), YEAR.last, 1)]
 
 
 def test_other_year_start_and_weekend_without_named_holidays(spark):

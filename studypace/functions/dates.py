@@ -109,3 +109,11 @@ def fiscal_year_bounds(year: ColumnOrName, start_month: int | Column = FISCAL_ST
     """The first and the last day of a fiscal year."""
     first = F.make_date(year, F.lit(start_month), F.lit(1))
     return first, F.date_sub(F.add_months(first, 12), 1)
+
+
+def day_set(day_number: Column) -> Column:
+    """Aggregate: which of the numbers 0 to 63 occur, such as the days of a month, as the bits of one long.
+
+    Distinct days can then be counted or listed from a shuffle of months rather than of days.
+    """
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), day_number))

@@ -16,7 +16,7 @@ from studypace.operators.sheets import log_sheets
 from studypace.operators.uploads import latest_files
 from studypace.periods import Period
 from studypace.sources.holiday_feed import read_holiday_responses
-from studypace.sources.storage import CsvTable, Quarantine, Table
+from studypace.sources.storage import CsvTable, DocumentTable, Quarantine, Table
 from studypace.sources.uploads import SCHEDULE_LAYOUT, good_lines, parse_lines, read_uploads, rejected_uploads
 
 
@@ -86,4 +86,4 @@ def monthly_budgets(stored_days: DataFrame) -> DataFrame:
 def export_log_sheets(subject_intervals: DataFrame, holidays: DataFrame, year: Period, path: str) -> DataFrame:
     """Store for each learner a blank study log for the year, with the core subjects' targets filled in."""
     sheets = log_sheets(subject_intervals, business_days(year, holidays), year)
-    return Table(sheets.sparkSession, path).write(sheets)
+    return DocumentTable(sheets.sparkSession, path).write(sheets)

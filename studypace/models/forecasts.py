@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studypace.functions.dates import month_start, week_start
+from studypace.functions.dates import day_set, month_start, week_start
 from studypace.functions.measures import HOURS_PER_DAY, or_zero, plausible_hours, total
 from studypace.models.fitting import fit_hours, fit_probability
 from studypace.operators.activity import filter_date_range
@@ -90,18 +90,17 @@ def predict_target_miss(activity: DataFrame, scored: Period) -> DataFrame:
 
 def dropout_risk(activity: DataFrame, learners: DataFrame, scored: Period, history_days: int = 730) -> DataFrame:
     """On the first of each month, the risk that a learner active in the last 28 days logs nothing in the next 28."""
-    days = activity.select("learner_id", "date").distinct()
     month_starts = F.array(*(F.add_months(month_start("date"), ahead) for ahead in range(3)))
     age = F.datediff("as_of", "date")
     months = (
-        days.withColumn("as_of", F.explode(month_starts))
+        activity.withColumn("as_of", F.explode(month_starts))
         .groupBy("learner_id", "as_of")
         .agg(
             (F.count_if(age.between(1 - _DROPOUT_DAYS, 0)) == 0).alias("dropped"),
             F.min(F.when(age > 0, age)).alias("newest"),
             F.max(age).alias("oldest"),
-            F.count_if(age > 0).alias("active_days"),
-            F.count_if(age.between(1, 7)).alias("last_week"),
+            F.bit_count(day_set(F.when(age > 0, age))).alias("active_days"),
+            or_zero(F.bit_count(day_set(F.when(age.between(1, 7), age)))).alias("last_week"),
         )
         .where(F.col("newest") <= _DROPOUT_DAYS)
     )

@@ -19,7 +19,7 @@ _OCCASION = ["learner_id", "subject", "weekday"]
 
 
 def estimate_blank_actuals(activity: DataFrame, learn_before: date) -> DataFrame:
-    """An ``estimate`` for each entry without an actual and, to judge the model, for all from ``learn_before`` on.
+    """An ``estimate`` for each entry without an actual and, to check the model, for all from ``learn_before`` on.
 
     The estimate starts from the typed target times the share of targets that the learner usually reaches: overall, in
     that subject and on that weekday. Without a target it starts from their usual hours. Habits with little evidence

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studypace.functions.dates import day_set, month_number
 from studypace.functions.measures import HOURS_PER_DAY, ratio, total
 from studypace.sources.workspace import materialize
 
@@ -13,13 +14,17 @@ _WEEKDAYS = range(7)
 
 def weekday_shares(activity: DataFrame, min_days: int = 14) -> DataFrame:
     """``shares``: how each learner's plausible hours divide over Monday to Sunday, given ``min_days`` study days."""
-    daily = (
+    # A day's hours fit a narrow decimal, which Spark sums as longs.
+    hours = [total(F.when(F.weekday("date") == day, F.col("actual").cast("decimal(8,4)"))) for day in _WEEKDAYS]
+    months = (
         activity.where((F.col("actual") > 0) & (F.col("actual") <= HOURS_PER_DAY))
-        .groupBy("learner_id", "date")
-        .agg(total("actual").alias("actual"))
+        .groupBy("learner_id", month_number("date"))
+        .agg(F.bit_count(day_set(F.dayofmonth("date"))).alias("days"), F.array(*hours).alias("hours"))
     )
-    shares = (ratio(total(F.when(F.weekday("date") == day, F.col("actual"))), total("actual")) for day in _WEEKDAYS)
-    learners = daily.groupBy("learner_id").agg(F.count("*").alias("days"), F.array(*shares).alias("shares"))
+    sums = [F.sum(F.col("hours")[day]) for day in _WEEKDAYS]
+    whole = sum(sums)
+    shares = F.array(*(ratio(part, whole) for part in sums))
+    learners = months.groupBy("learner_id").agg(F.sum("days").alias("days"), shares.alias("shares"))
     return learners.where(F.col("days") >= min_days).drop("days")
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studypace.functions.dates import fiscal_year_of, month_number, month_start, week_start
+from studypace.functions.dates import day_set, fiscal_year_of, month_number, month_start, week_start
 from studypace.functions.labels import category_rank
 from studypace.functions.measures import achievement_rate, or_zero, over_target, ratio, total
 from studypace.operators.business_days import describe_days
@@ -116,10 +116,14 @@ def unusual_study_days(activity: DataFrame, min_days: int = 14, threshold: int =
 
 def day_type_achievement(activity: DataFrame, holidays: DataFrame) -> DataFrame:
     """Achievement over all learners on ``working`` days, ``weekend`` days and named ``holiday`` days."""
-    daily = describe_days(sum_actual_target(activity, ["learner_id", "date", "category"]), holidays)
     day_type = F.when(F.col("is_weekend"), "weekend").when(F.col("is_holiday"), "holiday").otherwise("working")
-    by = [fiscal_year_of("date").alias("fiscal_year"), day_type.alias("day_type"), "category"]
-    return sum_actual_target(daily, by, F.count("*").alias("learner_days")).withColumns(
+    monthly = sum_actual_target(
+        describe_days(activity, holidays),
+        ["learner_id", month_start("date").alias("month"), day_type.alias("day_type"), "category"],
+        F.bit_count(day_set(F.dayofmonth("date"))).alias("days"),
+    )
+    by = [fiscal_year_of("month").alias("fiscal_year"), "day_type", "category"]
+    return sum_actual_target(monthly, by, F.sum("days").alias("learner_days")).withColumns(
         {"achievement_rate": achievement_rate(), "hours_per_day": ratio("actual", "learner_days")}
     )
 

@@ -53,7 +53,7 @@ def interleave_actual_target(
         "period",
         "week",
         (F.col("weeks_before") * 2 + F.col("side") + 1).alias("row_no"),
-        *(_hours_of_side(_cell(slot, "actual"), _cell(slot, "target")).alias(name) for slot, name in slots),
+        *(_hours_of_side(f"cells[{slot}].").alias(name) for slot, name in slots),
         *(_cell(slot, "rate").alias(name + rate_suffix) for slot, name in slots),
     )
 
@@ -77,7 +77,7 @@ def pivot_all_categories(
         "period",
         "week",
         F.col("category").alias("other_category"),
-        _hours_of_side(F.col("actual"), F.col("target")).cast("double").alias("other_hours"),
+        _hours_of_side().cast("double").alias("other_hours"),
         F.col("achievement_rate").alias("other_rate"),
     )
     return union_all(wide, others)
@@ -136,11 +136,12 @@ def _measures(actual: Column, target: Column) -> Column:
 
 
 def _cell(slot: int, measure: str) -> Column:
-    return F.col("cells")[slot][measure]
+    """Written as SQL: a wide table has hundreds of these, and each Column method is a call into the JVM."""
+    return F.expr(f"cells[{slot}].{measure}")
 
 
-def _hours_of_side(actual: Column, target: Column) -> Column:
-    return F.when(F.col("side") == 0, actual).otherwise(target)
+def _hours_of_side(prefix: str = "") -> Column:
+    return F.expr(f"if(side = 0, {prefix}actual, {prefix}target)")
 
 
 def _column_names(

@@ -23,7 +23,7 @@ def daily_ledger(intervals: DataFrame, days: DataFrame, activity: DataFrame) ->
     """``planned`` and ``actual`` hours, never null, on each of ``days`` for each learner with ``intervals``."""
     studied = activity.groupBy("learner_id", "date").agg(total("actual").alias("actual"))
     return (
-        _beside_planned_days(studied, intervals, days)
+        _beside_planned_days(studied, intervals, days, ["learner_id"])
         .groupBy("learner_id", "date")
         .agg(_only("hours").alias("planned"), _only("actual").alias("actual"), F.max(START).alias(START))
         .where(F.col(START).isNotNull())
@@ -162,13 +162,13 @@ def schedule_change_effect(ledger: DataFrame, year: Period, days: int = 28) -> D
     return filter_date_range(changes, comparable).drop("date").withColumn("uptake", uptake)
 
 
-def _beside_planned_days(studied: DataFrame, intervals: DataFrame, days: DataFrame) -> DataFrame:
-    """The dated sums in ``studied`` and the planned days, stacked and partitioned by learner.
+def _beside_planned_days(studied: DataFrame, intervals: DataFrame, days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The dated sums in ``studied`` and the planned days, stacked and partitioned by schedule.
 
     The sums travel beside the intervals as one-day spans, so the planned days are generated after that one shuffle.
     """
     one_day_spans = studied.withColumn("valid_to", F.col("date")).withColumnRenamed("date", "valid_from")
-    return planned_days(spread(union_all(intervals, one_day_spans), "learner_id"), days)
+    return planned_days(spread(union_all(intervals, one_day_spans), *keys), days)
 
 
 def _against_plan(
@@ -176,8 +176,9 @@ def _against_plan(
 ) -> DataFrame:
     """Hours per schedule and week or month, dated with its ``first_day``. ``activity`` lies within ``days``."""
     studied = activity.groupBy(*keys, first_day).agg(total("actual").alias("actual"), F.min("date").alias("date"))
-    rows = _beside_planned_days(studied.select(*keys, "date", "actual"), intervals, days.withColumn("first", first_day))
-    sums = rows.groupBy(*keys, F.col("first").alias("date")).agg(
+    grouped_days = days.withColumn("first_day", first_day)
+    rows = _beside_planned_days(studied.select(*keys, "date", "actual"), intervals, grouped_days, keys)
+    sums = rows.groupBy(*keys, F.col("first_day").alias("date")).agg(
         total("hours").alias("planned"), _only("actual").alias("actual"), F.max(START).alias(START)
     )
     measures = {"plan_rate": achievement_rate("actual", "planned"), "over_plan": over_target("actual", "planned")}

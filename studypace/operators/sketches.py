@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studypace.frames import spread
+from studypace.functions.dates import day_set, month_start
 from studypace.functions.measures import total
+from studypace.operators.business_days import date_spine
 from studypace.operators.schools import with_learner_columns
 from studypace.vocabulary import TOTAL
 
@@ -36,9 +39,15 @@ def approx_active_learners(activity: DataFrame) -> DataFrame:
 
 def daily_school_sketches(activity: DataFrame, learners: DataFrame) -> DataFrame:
     """One ``sketch`` of a few kilobytes per school and day, of the learners who studied."""
-    studied = activity.where(F.col("actual") > 0).select("learner_id", "date").distinct()
+    months = (
+        activity.where(F.col("actual") > 0)
+        .groupBy("learner_id", month_start("date").alias("month"))
+        .agg(day_set(F.dayofmonth("date")).alias("studied"))
+    )
+    placed = spread(with_learner_columns(months, learners, "school_id"), "learner_id")
     return (
-        with_learner_columns(studied, learners, "school_id")
+        date_spine(placed, "month", F.last_day("month"))
+        .where(F.getbit("studied", F.dayofmonth("date")) == 1)
         .groupBy("school_id", "date")
         .agg(F.hll_sketch_agg("learner_id", SKETCH_BITS).alias("sketch"))
     )
@@ -46,7 +55,8 @@ def daily_school_sketches(activity: DataFrame, learners: DataFrame) -> DataFrame
 
 def rolling_active_learners(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """On each day with a sketch, ``active_N``: the school's distinct learners in the N days that end with it."""
-    by_day = sketches.select("*", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))).alias("age"))
+    by_month = spread(sketches, "school_id", month_start("date"))
+    by_day = by_month.select("*", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))).alias("age"))
     estimates = (
         F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < span, F.col("sketch")))).alias(f"active_{span}")
         for span in spans

@@ -1,17 +1,19 @@
 """Trends and relations in weekly hours: straight lines, smoothing, correlations and week effects."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from studypace.frames import with_computed
 from studypace.functions.dates import week_start
 from studypace.functions.measures import HOURS_PER_DAY, or_zero, over_target, total
 from studypace.operators.summaries import sum_actual_target
 from studypace.periods import Period
+from studypace.sources.workspace import materialize
 from studypace.vocabulary import SUBJECTS
 
 
@@ -102,46 +104,51 @@ def adjusted_weekly_effort(activity: DataFrame, period: Period, penalty: float =
     week, whose coefficients Spark sums over all learners in a single pass. That weeks-by-weeks system is solved
     directly, so there is nothing to iterate. ``activity`` lies within ``period``, a whole number of weeks.
     """
+    weeks = period.days // 7
     plausible = _weekly_hours(activity, period).where(F.col("hours").between(0, 7 * HOURS_PER_DAY))
-    learners = plausible.groupBy("learner_id").agg(
+    equations = materialize(_week_equations(plausible, weeks, penalty), "week-equations")
+    levels = _solve_week_levels(equations.collect(), weeks, penalty)
+    return equations.select(
+        F.date_add(F.lit(period.first), F.col("week_no") * 7).alias("week_start"),
+        "observations",
+        (F.col("hours") / F.col("observations")).alias("mean_actual"),
+        F.get(F.lit(levels), "week_no").alias("adjusted_actual"),
+    )
+
+
+def _week_equations(weekly: DataFrame, weeks: int, penalty: float) -> DataFrame:
+    """Per week, its own sums, its learners' shrunk sums, and their shrunk ``overlap`` with every week."""
+    learners = weekly.groupBy("learner_id").agg(
         F.collect_list(F.struct("week_no", "hours")).alias("weeks"),
         F.sum("hours").alias("learner_hours"),
         (1 / (F.count("*") + penalty)).alias("shrink"),
     )
     shrink = F.col("shrink")
-    overlaps = (F.when(F.array_contains("week_nos", week), shrink).otherwise(0.0) for week in range(period.days // 7))
+    is_active = F.transform(F.sequence(F.lit(0), F.lit(weeks - 1)), lambda week: F.array_contains("week_nos", week))
     observations = (
-        learners.withColumn("week_nos", F.col("weeks.week_no"))
-        .withColumns({"overlap": F.array(*overlaps), "learner_weeks": F.size("weeks")})
-        .select("overlap", "shrink", "learner_hours", "learner_weeks", F.inline("weeks"))
+        with_computed(learners, "week_nos", F.col("weeks.week_no"))
+        .withColumns({"is_active": is_active.cast("array<double>"), "learner_weeks": F.size("weeks")})
+        .select("is_active", "shrink", "learner_hours", "learner_weeks", F.inline("weeks"))
     )
-    equations = (
-        observations.groupBy("week_no")
-        .agg(
-            F.count("*").alias("observations"),
-            F.sum("hours").alias("hours"),
-            F.sum(shrink * F.col("learner_hours")).alias("learner_hours"),
-            F.sum(shrink * F.col("learner_weeks")).alias("learner_weeks"),
-            F.array(*(F.sum(F.col("overlap")[week]) for week in range(period.days // 7))).alias("overlap"),
-        )
-        .collect()
+    overlaps = ", ".join(f"sum(shrink * is_active[{week}])" for week in range(weeks))
+    return observations.groupBy("week_no").agg(
+        F.count("*").alias("observations"),
+        F.sum("hours").alias("hours"),
+        F.sum(shrink * F.col("learner_hours")).alias("learner_hours"),
+        F.sum(shrink * F.col("learner_weeks")).alias("learner_weeks"),
+        F.expr(f"array({overlaps})").alias("overlap"),
     )
-    schema = "week_start date, observations bigint, mean_actual double, adjusted_actual double"
-    rows = [
-        (period.first + timedelta(weeks=week.week_no), week.observations, week.hours / week.observations, adjusted)
-        for week, adjusted in zip(equations, _solve_week_levels(equations, penalty))
-    ]
-    return activity.sparkSession.createDataFrame(rows, schema)
-
-
-def _solve_week_levels(equations: list, penalty: float) -> list[float]:
-    """The overall mean plus each week's effect."""
-    if not equations:
-        return []
-    week_nos, counts, hours, learner_hours, learner_weeks, overlap = map(np.array, zip(*equations))
-    mean = hours.sum() / counts.sum()
-    residuals = (hours - mean * counts) - (learner_hours - mean * learner_weeks)
-    return (mean + np.linalg.solve(np.diag(counts + penalty) - overlap[:, week_nos], residuals)).tolist()
+
+
+def _solve_week_levels(equations: list[Row], weeks: int, penalty: float) -> list[float]:
+    """By ``week_no``, the overall mean plus the week's effect; 0 for a week without observations."""
+    levels = np.zeros(weeks)
+    if equations:
+        week_nos, counts, hours, learner_hours, learner_weeks, overlap = map(np.array, zip(*equations))
+        mean = hours.sum() / counts.sum()
+        residuals = (hours - mean * counts) - (learner_hours - mean * learner_weeks)
+        levels[week_nos] = mean + np.linalg.solve(np.diag(counts + penalty) - overlap[:, week_nos], residuals)
+    return levels.tolist()
 
 
 def _weekly_hours(activity: DataFrame, period: Period, *by: str) -> DataFrame:

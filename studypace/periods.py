@@ -35,7 +35,8 @@ class Period:
 
     @classmethod
     def from_name(cls, name: str) -> Period:
-        return cls(*map(date.fromisoformat, name.split("_")))
+        """The period whose :attr:`name` ends the text."""
+        return cls(*map(date.fromisoformat, name.split("_")[-2:]))
 
     @property
     def name(self) -> str:

@@ -34,7 +34,7 @@ def dropout_risk(spark: SparkSession, data_dir: str, period: Period = LAST_QUART
 
 @query
 def estimate_blank_actuals(spark: SparkSession, data_dir: str, as_of: date = LAST_QUARTER.first) -> DataFrame:
-    """Estimated hours for the entries left blank and, to judge them by, for all entries from a cut-off day on."""
+    """Estimated hours for the entries left blank and, to check them by, for all entries from a cut-off day on."""
     return imputation.estimate_blank_actuals(activity(spark, data_dir), as_of)
 
 

@@ -95,6 +95,13 @@ class Table:
         return self._spark.read.load(folders, "parquet", self._schema)
 
 
+class DocumentTable(Table):
+    """A table with a whole file in each row. Short row groups keep a reader from loading thousands of them at once."""
+
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.option("parquet.block.row.count.limit", 256).parquet(folder)
+
+
 class CsvTable(Table):
     """A table kept as UTF-8 CSV files, each with a header."""
 
@@ -126,7 +133,7 @@ class DatedTable(Table):
 
     def parts_within(self, days: Period) -> dict[str, Period]:
         """The parts that cover any of the days, oldest first, each with all the days it covers."""
-        covered = {part: Period.from_name(part.partition("_")[2]) for part in self.parts()}
+        covered = {part: Period.from_name(part) for part in self.parts()}
         return {part: period for part, period in covered.items() if period.overlaps(days)}
 
     @staticmethod

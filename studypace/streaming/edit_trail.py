@@ -9,7 +9,7 @@ from studypace.operators.activity import is_known_edit
 from studypace.sources.storage import Table
 from studypace.sources.tables import SCHEMAS
 from studypace.streaming.deduplication import thin_out_copies
-from studypace.streaming.runtime import STREAM_DEFAULTS, StreamingJob
+from studypace.streaming.runtime import STATE_SETTINGS, StreamingJob
 
 
 class EditTrail(StreamingJob):
@@ -25,7 +25,7 @@ class EditTrail(StreamingJob):
         "log_edits": ("edit_id", "entry_id", "edit_kind", "actual", "edited_at"),
     }
     # A batch without data would walk the whole join state just to report unmatched edits one batch sooner.
-    default_settings = {**STREAM_DEFAULTS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    state_settings = {**STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     _CLOSING = "closing"
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, max_disorder: str = "1 day"):

@@ -7,7 +7,7 @@ from studypace.operators.activity import ACTIVITY_COLUMNS, ENTRY_VALUES, dated_a
 from studypace.operators.summaries import WEEKLY_GROUP, summarise
 from studypace.sources.storage import KeyedTable
 from studypace.streaming.deduplication import EntryTable, Extent, thin_out_copies
-from studypace.streaming.runtime import StreamingJob
+from studypace.streaming.runtime import STATE_SETTINGS, StreamingJob
 
 
 class LogIngest(StreamingJob):
@@ -38,6 +38,7 @@ class LiveWeeklyDetail(StreamingJob):
 
     inputs = {"study_log": ("entry_id", *ENTRY_VALUES)}
     output_mode = "update"
+    state_settings = STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         super().__init__(spark, inbox, output)

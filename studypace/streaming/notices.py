@@ -16,7 +16,7 @@ from studypace.periods import Period
 from studypace.sources.storage import KeyedTable, Quarantine, Table
 from studypace.sources.workspace import materialize
 from studypace.streaming.deduplication import EntryTable, Extent
-from studypace.streaming.runtime import StreamingJob
+from studypace.streaming.runtime import STATE_SETTINGS, StreamingJob
 
 _SUM_TYPE = "decimal(38,4)"
 
@@ -146,6 +146,7 @@ class InactivityAlerts(StreamingJob):
     """
 
     inputs = {"study_log": ("learner_id", "received_at")}
+    state_settings = STATE_SETTINGS
     _STRETCH = 1000
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, silence: timedelta = timedelta(hours=168)):

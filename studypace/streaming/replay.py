@@ -6,10 +6,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studypace.frames import shuffle_width, union_all
 from studypace.sources.tables import ARRIVAL_COLUMNS, load_table
 from studypace.sources.workspace import Folder
 from studypace.streaming.runtime import StreamingJob
 
+_ROWS_PER_STATE_PARTITION = 1_000_000
+
 
 def arrival_batches(
     spark: SparkSession, data_dir: str, names: Sequence[str], count: int = 3
@@ -44,7 +47,7 @@ def replay(job: StreamingJob, batches: Sequence[Mapping[str, DataFrame]]) -> Non
     Each batch is written aside while the job still works on the one before.
     """
     deliver(job, batches[0], "replay0")
-    query = job.start()
+    query = job.start(_state_partitions(batches[0]) if job.state_settings else None)
     try:
         for number, batch in enumerate(batches[1:], start=1):
             _stage(job, batch, f"replay{number}")
@@ -55,6 +58,13 @@ def replay(job: StreamingJob, batches: Sequence[Mapping[str, DataFrame]]) -> Non
         query.stop()
 
 
+def _state_partitions(batch: Mapping[str, DataFrame]) -> int:
+    """Every batch opens and commits a store per partition, so there are no more than the cores or the rows call for."""
+    rows = union_all(*batch.values())
+    width, cores = shuffle_width(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return width if width <= cores else min(width, max(cores, rows.count() // _ROWS_PER_STATE_PARTITION))
+
+
 def _stage(job: StreamingJob, tables: Mapping[str, DataFrame], delivery: str) -> None:
     for name, rows in tables.items():
         rows.select(*job.inputs[name]).write.parquet(f"{job.inbox}/_staged/{delivery}/{name}")

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from studypace.sources.tables import SCHEMAS
 
-# Applied unless the session says otherwise: state lives off the heap, and sessions are merged before the shuffle.
-STREAM_DEFAULTS = {
+# State lives off the heap, and sessions are merged before the shuffle.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,7 +34,8 @@ class StreamingJob(ABC):
     # The tables that the job reads, each with the columns it needs. A batch handler cannot prune the scan behind it.
     inputs: ClassVar[Mapping[str, Sequence[str]]]
     output_mode: ClassVar[str] = "append"
-    default_settings: ClassVar[Mapping[str, str]] = STREAM_DEFAULTS
+    # For a job that keeps state in Spark, the settings that apply unless the session says otherwise.
+    state_settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         self.spark = spark
@@ -57,13 +58,18 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume. ``trigger`` is as for ``DataStreamWriter.trigger``, such as ``availableNow=True``."""
+    def start(self, partitions: int | None = None, **trigger: object) -> StreamingQuery:
+        """Start or resume. ``trigger`` is as for ``DataStreamWriter.trigger``, such as ``availableNow=True``.
+
+        ``partitions`` replaces the session's shuffle partitions. The checkpoint fixes that number at the first start.
+        """
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        unset = {key: value for key, value in self.default_settings.items() if self.spark.conf.get(key, None) is None}
-        with _settings(self.spark, unset):
+        settings = {key: value for key, value in self.state_settings.items() if self.spark.conf.get(key, None) is None}
+        if partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with _settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
     def close(self) -> None:

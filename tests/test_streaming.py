@@ -1,6 +1,7 @@
 """Streams that are stopped in the middle of a batch and resumed end with exactly what their SQL states."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from studypace.streaming.edit_trail import EditTrail
 from studypace.streaming.log_tables import LiveWeeklyDetail, LogIngest
 from studypace.streaming.notices import InactivityAlerts, PlanReached, WeekClose
 from studypace.streaming.refreshers import PlanRefresh, UploadReports
-from studypace.streaming.replay import arrival_batches, deliver
+from studypace.streaming.replay import arrival_batches, deliver, replay
 from studypace.streaming.school_activity import SchoolActivity
 from tests.support import assert_matches_sql, edit, entry, moment, rows_of, stopped_at_write, table
 
@@ -148,3 +149,14 @@ def test_a_statement_is_never_revised(spark, folders):
         drain(job)
         assert rows_of(job.read(), "entries") == ([] if entry_id == 1 else [(1,)])
     assert rows_of(job.late_entries.read(), "entry_id") == [(2,), (3,)]
+
+
+def test_a_small_replay_keeps_one_state_store_per_core_and_leaves_the_session_alone(spark, folders):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "200")
+    before = wide.conf.getAll
+    job = LiveWeeklyDetail(wide, *folders)
+    replay(job, [{"study_log": table(wide, "study_log", entry(1))}])
+    stores = [path for path in Path(job.output, "checkpoint/state/0").iterdir() if path.name.isdigit()]
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert rows_of(job.read(), "entries") == [(1,)] and wide.conf.getAll == before

@@ -43,7 +43,11 @@ def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
-    """Equi-join in which null matches null, as it must for a blank category. The left keys are kept."""
+    """Equi-join in which null matches null, as it must for a blank category. The left keys are kept.
+
+    It also suits a join back to sums on a hot key. Adaptive execution only splits a join whose sides are both freshly
+    shuffled, and a plain join would reuse the partitions of the sums.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     matches.append(F.lit(True) if condition is None else condition)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studypace.frames import spread, with_computed
+from studypace.frames import join_null_safe, spread, with_computed
 from studypace.functions.dates import parse_slashed_date
 from studypace.functions.labels import date_caption
 from studypace.functions.measures import or_zero, over_target
@@ -43,7 +43,7 @@ def daily_series(requests: DataFrame, activity: DataFrame) -> DataFrame:
     """A gap-free daily series with a running ``balance`` for each valid request, up to the day it was made."""
     captioned = spread(requests, "request_id").withColumn("caption", date_caption("first", "last"))
     days = date_spine(captioned, "first", F.least("last", F.to_date("requested_at")))
-    joined = days.join(sum_actual_target(activity, ["learner_id", "date"]), ["learner_id", "date"], "left")
+    joined = join_null_safe(days, sum_actual_target(activity, ["learner_id", "date"]), ["learner_id", "date"], "left")
     filled = joined.withColumns({name: or_zero(name) for name in ("actual", "target")})
     so_far = Window.partitionBy("request_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     balance = F.sum(over_target()).over(so_far).alias("balance")

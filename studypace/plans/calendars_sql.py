@@ -91,12 +91,13 @@ SCHEDULE_INTERVALS = f"""
     FROM points"""
 
 ASOF_SCHEDULE = f"""
-    WITH history AS (FROM {ENTRIES} JOIN {CHANGES} USING (learner_id) WHERE apply_start_dt <= date),
+    WITH days AS (SELECT DISTINCT learner_id, date FROM {ENTRIES}),
+    history AS (FROM days JOIN {CHANGES} USING (learner_id) WHERE apply_start_dt <= date),
     in_force AS (
-        SELECT entry_id, max(apply_start_dt) AS latest, {CARRIED_HOURS}
-        FROM {from_anchor("history", "entry_id", f"make_date({FISCAL_YEAR}, 4, 1)")} GROUP BY ALL)
+        SELECT learner_id, date, max(apply_start_dt) AS latest, {CARRIED_HOURS}
+        FROM {from_anchor("history", "learner_id, date", f"make_date({FISCAL_YEAR}, 4, 1)")} GROUP BY ALL)
     SELECT entry_id, learner_id, date, latest AS apply_start_dt, {_BOTH_HOURS}
-    FROM {ENTRIES} LEFT JOIN in_force USING (entry_id)"""
+    FROM {ENTRIES} LEFT JOIN in_force USING (learner_id, date)"""
 
 SCHEDULE_AUDIT = f"""
     WITH changes AS (

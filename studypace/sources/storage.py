@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studypace.frames import join_null_safe, union_all
+from studypace.functions.dates import falls_in
 from studypace.periods import Period
 from studypace.sources.workspace import Folder
 
@@ -131,6 +132,13 @@ class DatedTable(Table):
     def write_days(self, rows: DataFrame, days: Period, label: str = "days") -> DataFrame:
         return self.write(rows, self.part_name(days, label))
 
+    def read_days(self, days: Period, column: str) -> DataFrame:
+        """The rows whose ``column`` falls on one of the days."""
+        parts = self.parts_within(days)
+        if not parts:
+            return self.read(*list(self.parts())[-1:]).limit(0)
+        return self.read(*parts).where(falls_in(column, days))
+
     def parts_within(self, days: Period) -> dict[str, Period]:
         """The parts that cover any of the days, oldest first, each with all the days it covers."""
         covered = {part: Period.from_name(part) for part in self.parts()}

@@ -6,43 +6,48 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studypace.operators.activity import filter_date_range
+from studypace.functions.dates import falls_in
 from studypace.periods import Period
 from studypace.sources.storage import DatedTable
 
 
 class Extent(NamedTuple):
-    """The days of arrival and the entry ids that a batch spans."""
+    """The ids and the days of arrival that a batch spans. They are those of log entries unless told otherwise."""
 
-    days: Period
+    id_column: str
+    time_column: str
     lowest_id: int | None
     highest_id: int | None
+    days: Period
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Self:
-        day = F.to_date("received_at")
-        first, last, *ids = rows.agg(F.min(day), F.max(day), F.min("entry_id"), F.max("entry_id")).first()
-        return cls(Period(first or date.max, last or date.min), *ids)
+    def of(cls, rows: DataFrame, id_column: str = "entry_id", time_column: str = "received_at") -> Self:
+        day = F.to_date(time_column)
+        *ids, first, last = rows.agg(F.min(id_column), F.max(id_column), F.min(day), F.max(day)).first()
+        return cls(id_column, time_column, *ids, Period(first or date.max, last or date.min))
+
+    def covers(self) -> Column:
+        return F.col(self.id_column).between(self.lowest_id, self.highest_id) & falls_in(self.time_column, self.days)
 
 
-class EntryTable(DatedTable):
-    """A table to which each log entry is appended once, however often and however late it is delivered.
+class AppendOnceTable(DatedTable):
+    """A table to which each entry or edit is appended once, however often and however late it is delivered.
 
-    A copy has its original's id and ``received_at``, so a batch is compared only with what is stored within its extent.
+    A copy has its original's id and timestamp, so a batch is compared only with what is stored within its extent.
     That needs no watermark, so nothing is ever too late, and no stream state that grows with the log.
     """
 
     def append_new(self, rows: DataFrame, extent: Extent, batch: str) -> DataFrame:
-        """Store and return the entries that no other batch brought. Repeating a batch gives the same entries."""
-        entries = rows.distinct()
+        """Store and return the rows that no other batch brought. Repeating a batch gives the same rows."""
+        new = rows.distinct()
         others = [part for part in self.parts_within(extent.days) if part != self.part_name(extent.days, batch)]
         if others:
-            seen = self.read(*others).where(F.col("entry_id").between(extent.lowest_id, extent.highest_id))
-            entries = entries.join(filter_date_range(seen, extent.days, "received_at"), "entry_id", "left_anti")
-        return self.write_days(entries, extent.days, batch)
+            seen = self.read(*others).where(extent.covers())
+            new = new.join(seen, extent.id_column, "left_anti").select(rows.columns)
+        return self.write_days(new, extent.days, batch)
 
 
 def thin_out_copies(stream: DataFrame, key: str) -> DataFrame:

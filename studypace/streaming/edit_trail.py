@@ -1,83 +1,99 @@
-"""An audit trail of changed hours, from the streams of edits and of entries, each delivered in time order."""
+"""An audit trail of changed hours, from the stream of edits and the stream of entries."""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypace.functions.dates import epoch_micros
+from studypace.frames import cached, union_all
+from studypace.functions.dates import day_literal
 from studypace.functions.measures import HOURS_TYPE, or_zero
 from studypace.operators.activity import is_known_edit
-from studypace.sources.storage import Table
-from studypace.sources.tables import SCHEMAS
-from studypace.streaming.deduplication import thin_out_copies
-from studypace.streaming.runtime import STATE_SETTINGS, StreamingJob
+from studypace.periods import ALL_DAYS, Period
+from studypace.sources.storage import DatedTable, KeyedTable
+from studypace.streaming.deduplication import AppendOnceTable, Extent
+from studypace.streaming.runtime import StreamingJob
+
+_DAYS_BEFORE = 14
+_TIME_AFTER = timedelta(hours=1)
+_EDIT_COLUMNS = ("edit_id", "entry_id", "edit_kind", "actual", "edited_at")
+_ENTRY_COLUMNS = ("entry_id", "actual", "received_at")
 
 
 class EditTrail(StreamingJob):
     """Records each edit once, beside the entry it corrects if that came within 14 days before or an hour after.
 
-    A match is recorded at once. An unmatched edit is recorded with the first batch after both streams have moved past
-    its last chance, or by :meth:`close`. The join keeps only the entries that an edit can still match. Spark discards a
-    row that is delivered more than ``max_disorder`` behind the slower stream, and counts it in the query's progress.
+    A match is recorded at once. Any other edit waits until the log, which is delivered in time order give or take
+    ``max_disorder_days``, has moved past its last chance. Edits may come in any order and none is ever too late.
+
+    Few entries are ever edited. A stream-to-stream join would shuffle every one of them into a state store and walk
+    that store in each batch. Here they are appended to a narrow table, in which a batch's edits look up their days.
     """
 
-    inputs = {
-        "study_log": ("entry_id", "actual", "received_at"),
-        "log_edits": ("edit_id", "entry_id", "edit_kind", "actual", "edited_at"),
-    }
-    # A batch without data would walk the whole join state just to report unmatched edits one batch sooner.
-    state_settings = {**STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    _CLOSING = "closing"
+    inputs = {"study_log": _ENTRY_COLUMNS, "log_edits": _EDIT_COLUMNS}
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, max_disorder: str = "1 day"):
+    def __init__(self, spark: SparkSession, inbox: str, output: str, max_disorder_days: int = 1):
         super().__init__(spark, inbox, output)
-        self._max_disorder = max_disorder
-        self._trail = Table(spark, f"{output}/edit_trail")
+        self._max_disorder_days = max_disorder_days
+        self._entries = DatedTable(spark, f"{output}/entries")
+        self._waiting = KeyedTable(spark, f"{output}/waiting_edits", ["edit_id"])
+        self._trail = AppendOnceTable(spark, f"{output}/edit_trail")
 
     def stream(self) -> DataFrame:
-        edits = self._first_deliveries(_edit_values(self.deliveries("log_edits")), "edit_id", "edited_at", "edit_time")
-        logged = self.deliveries("study_log").select(
-            F.col("entry_id").alias("logged_id"), F.col("actual").alias("old_actual"), "received_at"
-        )
-        entries = self._first_deliveries(logged, "logged_id", "received_at", "entry_time")
-        in_time = F.expr("received_at >= edited_at - interval 14 days AND received_at <= edited_at + interval 1 hour")
-        # Slightly wider bounds on the watermarked times tell Spark when it may forget a row.
-        in_reach = F.expr("entry_time > edit_time - interval 15 days AND entry_time < edit_time + interval 2 hours")
-        return edits.join(entries, (F.col("entry_id") == F.col("logged_id")) & in_time & in_reach, "left")
+        return union_all(self.deliveries("study_log"), self.deliveries("log_edits").where(is_known_edit()))
 
     def handle(self, rows: DataFrame, batch: str) -> None:
-        closings = [part for part in self._trail.parts() if part.startswith(self._CLOSING)]
-        if closings:
-            rows = rows.join(self._trail.read(*closings), "edit_id", "left_anti")
-        self._trail.write(_trail_rows(rows), batch)
+        if batch == self._waiting.last_batch():
+            return
+        entries = rows.where(F.col("edit_id").isNull()).select(*_ENTRY_COLUMNS)
+        self._entries.write_days(entries, Extent.of(entries).days, batch)
+        edits = rows.where(F.col("edit_id").isNotNull()).select(*_EDIT_COLUMNS)
+        waited = self._waiting.read() if self._waiting.exists() else edits.limit(0)
+        edits = union_all(edits, waited)
+        extent = Extent.of(edits, "edit_id", "edited_at")
+        last_chance = F.date_add(F.to_date(F.col("edited_at") + _TIME_AFTER), self._max_disorder_days)
+        is_settled = F.col("matched") | (last_chance < day_literal(self._clock()))
+        with cached(self._beside_entries(edits, extent.days)) as joined:
+            self._trail.append_new(_trail_rows(joined.where(is_settled)), extent, batch)
+            self._waiting.merge(joined.where(~is_settled).select(*_EDIT_COLUMNS).distinct(), batch, removed=waited)
 
     def close(self) -> None:
         """Record the edits that still wait as unmatched."""
-        reader = self.spark.read.schema(SCHEMAS["log_edits"])
-        delivered = reader.parquet(f"{self.inbox}/log_edits", recursiveFileLookup=True)
-        waiting = _edit_values(delivered).distinct().join(self.read(), "edit_id", "left_anti")
-        no_entry = {"logged_id": F.lit(None).cast("bigint"), "old_actual": F.lit(None).cast(HOURS_TYPE)}
-        self._trail.write(_trail_rows(waiting.withColumns(no_entry)), f"{self._CLOSING}{self._trail.next_number()}")
+        waiting = self._waiting.read()
+        extent = Extent.of(waiting, "edit_id", "edited_at")
+        unmatched = waiting.withColumns({"matched": F.lit(False), "old_actual": F.lit(None).cast(HOURS_TYPE)})
+        self._trail.append_new(_trail_rows(unmatched), extent, f"closing{self._trail.next_number()}")
 
     def read(self) -> DataFrame:
-        return self._trail.read()
-
-    def _first_deliveries(self, stream: DataFrame, key: str, moment: str, event_time: str) -> DataFrame:
-        """Each row once, with a watermarked ``event_time``. Copies share their timestamp, so old keys are forgotten."""
-        timed = thin_out_copies(stream, key).withColumn(event_time, F.timestamp_micros(epoch_micros(moment)))
-        return timed.withWatermark(event_time, self._max_disorder).dropDuplicatesWithinWatermark([key])
-
-
-def _edit_values(edits: DataFrame) -> DataFrame:
-    new_actual = F.when(F.col("edit_kind") == "upsert", F.col("actual")).alias("new_actual")
-    return edits.where(is_known_edit()).select("edit_id", "entry_id", "edit_kind", new_actual, "edited_at")
+        return self._trail.read().drop("edited_at")
+
+    def _clock(self) -> date:
+        """The latest day on which an entry has arrived."""
+        return max((days.last for days in self._entries.parts_within(ALL_DAYS).values()), default=date.min)
+
+    def _beside_entries(self, edits: DataFrame, edited: Period) -> DataFrame:
+        reach = edited.widened(before=_DAYS_BEFORE, after=1)
+        candidates = (
+            self._entries.read_days(reach, "received_at")
+            .join(edits.select("entry_id").distinct(), "entry_id", "left_semi")
+            .distinct()
+            .withColumnsRenamed({"entry_id": "logged_id", "actual": "old_actual"})
+        )
+        edited_at = F.col("edited_at")
+        in_time = F.col("received_at").between(edited_at - timedelta(_DAYS_BEFORE), edited_at + _TIME_AFTER)
+        joined = edits.join(candidates, (F.col("entry_id") == F.col("logged_id")) & in_time, "left")
+        return joined.withColumn("matched", F.col("logged_id").isNotNull())
 
 
 def _trail_rows(joined: DataFrame) -> DataFrame:
-    matched = F.col("logged_id").isNotNull()
-    change = or_zero("new_actual") - or_zero("old_actual")
+    new_actual = F.when(F.col("edit_kind") == "upsert", F.col("actual"))
     return joined.select(
-        *("edit_id", "entry_id", "edit_kind"),
-        matched.alias("matched"),
-        *("old_actual", "new_actual"),
-        F.when(matched, change).alias("actual_change"),
+        "edit_id",
+        "entry_id",
+        "edit_kind",
+        "matched",
+        "old_actual",
+        new_actual.alias("new_actual"),
+        F.when(F.col("matched"), or_zero(new_actual) - or_zero("old_actual")).alias("actual_change"),
+        "edited_at",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from studypace.operators.activity import ACTIVITY_COLUMNS, ENTRY_VALUES, dated_activity, undated_entries, with_week
 from studypace.operators.summaries import WEEKLY_GROUP, summarise
 from studypace.sources.storage import KeyedTable
-from studypace.streaming.deduplication import EntryTable, Extent, thin_out_copies
+from studypace.streaming.deduplication import AppendOnceTable, Extent, thin_out_copies
 from studypace.streaming.runtime import STATE_SETTINGS, StreamingJob
 
 
@@ -17,8 +17,8 @@ class LogIngest(StreamingJob):
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         super().__init__(spark, inbox, output)
-        self._activity = EntryTable(spark, f"{output}/activity")
-        self.quarantine = EntryTable(spark, f"{output}/quarantine")
+        self._activity = AppendOnceTable(spark, f"{output}/activity")
+        self.quarantine = AppendOnceTable(spark, f"{output}/quarantine")
 
     def handle(self, rows: DataFrame, batch: str) -> None:
         extent = Extent.of(rows)

@@ -15,7 +15,7 @@ from studypace.operators.summaries import sum_actual_target
 from studypace.periods import Period
 from studypace.sources.storage import KeyedTable, Quarantine, Table
 from studypace.sources.workspace import materialize
-from studypace.streaming.deduplication import EntryTable, Extent
+from studypace.streaming.deduplication import AppendOnceTable, Extent
 from studypace.streaming.runtime import STATE_SETTINGS, StreamingJob
 
 _SUM_TYPE = "decimal(38,4)"
@@ -35,7 +35,7 @@ class WeekClose(StreamingJob):
     def __init__(self, spark: SparkSession, inbox: str, output: str, grace_days: int = 3):
         super().__init__(spark, inbox, output)
         self._grace_days = grace_days
-        self._entries = EntryTable(spark, f"{output}/entries")
+        self._entries = AppendOnceTable(spark, f"{output}/entries")
         self._open_weeks = KeyedTable(spark, f"{output}/open_weeks", self._WEEK)
         self._statements = Table(spark, f"{output}/statements")
         self.late_entries = Quarantine(spark, output, "late_entries")
@@ -92,7 +92,7 @@ class PlanReached(StreamingJob):
         super().__init__(spark, inbox, output)
         self._plan = materialize(weekly_plan(calendar).where(F.col("planned") > 0), "weekly-plan")
         self._year = year
-        self._entries = EntryTable(spark, f"{output}/entries")
+        self._entries = AppendOnceTable(spark, f"{output}/entries")
         self._balances = KeyedTable(spark, f"{output}/week_balances", self._WEEK)
         self._notices = Table(spark, f"{output}/notices")
 

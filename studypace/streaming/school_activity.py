@@ -8,7 +8,7 @@ from studypace.operators.activity import filter_date_range
 from studypace.operators.schools import with_learner_columns
 from studypace.operators.summaries import sum_actual_target
 from studypace.sources.storage import DatedTable, KeyedTable
-from studypace.streaming.deduplication import EntryTable, Extent
+from studypace.streaming.deduplication import AppendOnceTable, Extent
 from studypace.streaming.runtime import StreamingJob
 
 _STEP = "6 hours"
@@ -27,7 +27,7 @@ class SchoolActivity(StreamingJob):
     def __init__(self, spark: SparkSession, inbox: str, output: str, learners: DataFrame):
         super().__init__(spark, inbox, output)
         self._learners = learners
-        self._entries = EntryTable(spark, f"{output}/entries")
+        self._entries = AppendOnceTable(spark, f"{output}/entries")
         self._slots = DatedTable(spark, f"{output}/learner_slots")
         self._periods = KeyedTable(spark, f"{output}/school_periods", _PERIOD)
 
@@ -39,7 +39,7 @@ class SchoolActivity(StreamingJob):
         self._slots.write_days(with_learner_columns(sums, self._learners, "school_id"), extent.days, batch)
         # A touched period may have begun the day before the batch's first, and may run into the day after its last.
         starts, reach = extent.days.widened(before=1), extent.days.widened(before=1, after=1)
-        slots = filter_date_range(self._slots.read(*self._slots.parts_within(reach)), reach, "slot")
+        slots = self._slots.read_days(reach, "slot")
         periods = slots.withColumn("period_start", F.window("slot", "24 hours", _STEP).start)
         touched = filter_date_range(periods, starts, "period_start")
         counts = total("entries").alias("entries"), F.count_distinct("learner_id").alias("active_learners")

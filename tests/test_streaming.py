@@ -117,7 +117,7 @@ def test_inactivity_alerts(spark, awkward_dir, folders):
 
 
 def test_edit_trail(spark, awkward_dir, folders):
-    job = run_with_stops(lambda: EditTrail(spark, *folders), in_order(spark, awkward_dir, "study_log", "log_edits"), 1)
+    job = run_with_stops(lambda: EditTrail(spark, *folders), in_order(spark, awkward_dir, "study_log", "log_edits"), 3)
     job.close()
     job.close()
     assert_result(job, awkward_dir, incremental_sql.STREAM_EDIT_MATCHING)
@@ -131,6 +131,21 @@ def test_edit_trail(spark, awkward_dir, folders):
     assert job.read().count() == recorded + 1
 
 
+def test_an_edit_waits_for_its_entry_and_is_matched_however_late_it_is_delivered(spark, folders):
+    job = EditTrail(spark, *folders)
+    deliveries = [
+        ([], [edit(1, 1, at="2024-04-01 19:00"), edit(2, 9)], []),
+        ([entry(1)], [], [(1, True)]),
+        ([entry(2, at="2024-09-01")], [], [(1, True), (2, False)]),
+        ([], [edit(3, 1), edit(2, 9)], [(1, True), (2, False), (3, True)]),
+    ]
+    for number, (entries, edits, expected) in enumerate(deliveries):
+        tables = {"study_log": table(spark, "study_log", *entries), "log_edits": table(spark, "log_edits", *edits)}
+        deliver(job, tables, f"delivery{number}")
+        drain(job)
+        assert rows_of(job.read(), "edit_id", "matched") == expected
+
+
 def test_an_alert_needs_one_microsecond_more_than_a_week(spark, folders):
     job, last_seen = InactivityAlerts(spark, *folders), moment("2024-03-05 12:00:00.000001")
     for extra, expected in ((0, []), (1, [(1, last_seen)])):

@@ -18,6 +18,7 @@ from studypace.periods import Period
 from studypace.sources.holiday_feed import read_holiday_responses
 from studypace.sources.storage import CsvTable, DocumentTable, Quarantine, Table
 from studypace.sources.uploads import SCHEDULE_LAYOUT, good_lines, parse_lines, read_uploads, rejected_uploads
+from studypace.sources.workspace import materialize
 
 
 def run_fiscal_calendar(spark: SparkSession, fiscal_year: int, schedules: str, holidays: str, output: str) -> DataFrame:
@@ -64,6 +65,7 @@ def backfill_plan_years(
     Years that are already stored are skipped, so a restart does only what is left; ``rebuild`` replaces them instead.
     """
     table = Table(raw_changes.sparkSession, path)
+    holidays = materialize(holidays, "holidays")
     for year in years:
         if rebuild or str(year) not in table.parts():
             calendar = learner_calendars(raw_changes, holidays, Period.fiscal_year(year))

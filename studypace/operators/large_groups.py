@@ -1,5 +1,6 @@
 """What a window would give, for groups that may be too large for one task: aggregates, running totals, row numbers."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,18 +57,19 @@ def with_row_number(rows: DataFrame, name: str, groups: Sequence[str], order: Se
 def number_sorted_rows(ordered: DataFrame, name: str) -> DataFrame:
     """Number all rows of a sorted table from 1. The rows are not shuffled again and stay in order.
 
-    Each partition counts its own rows and is raised by the sizes of those before it. A sort cuts its partitions from a
-    sample, so they are checkpointed and every later step sees the same cut.
+    Each partition counts its own rows and is raised by the sizes of those before it, which takes one collected row per
+    partition. A sort cuts its partitions from a sample, so they are checkpointed and later steps see the same cut.
     """
     placed = checkpointed(ordered).withColumns(
         {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     )
-    slices = placed.groupBy("_slice").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last_place"))
-    shift = _sum_so_far(F.col("_rows"), [], ["_slice"]) - F.col("_last_place")
-    # One row per partition.
-    shifts = F.broadcast(slices.select("_slice", shift.alias("_shift")))
-    numbered = placed.join(shifts, "_slice").withColumn(name, F.col("_place") + F.col("_shift"))
-    return numbered.drop("_slice", "_place", "_shift")
+    slices = sorted(placed.groupBy("_slice").agg(F.count("*"), F.max("_place")).collect())
+    shifts, rows_so_far = [0] * (slices[-1][0] + 1 if slices else 0), 0
+    for number, rows, last_place in slices:
+        rows_so_far += rows
+        shifts[number] = rows_so_far - last_place
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_slice")
+    return placed.withColumn(name, F.col("_place") + shift).drop("_slice", "_place")
 
 
 def _sum_in_slices(

@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from studypace.functions.dates import SATURDAY_AND_SUNDAY
 from studypace.jobs.activity_table import prepare_activity
 from studypace.jobs.calendars import backfill_plan_years, run_fiscal_calendar
 from studypace.jobs.current_log import WeeklyDetail
@@ -15,7 +16,7 @@ from studypace.jobs.merged_uploads import MergedUploads
 from studypace.jobs.nightly import run_nightly_progress
 from studypace.jobs.reports import run_period_report, run_study_summaries
 from studypace.operators.holidays import holiday_dimension
-from studypace.periods import Period
+from studypace.periods import FISCAL_START_MONTH, Period
 from studypace.plans import inputs
 from studypace.plans.catalog import named_queries
 from studypace.session import job_session
@@ -43,6 +44,8 @@ STREAMS = {
 
 _OPTIONS = {
     "fiscal-year": {"type": int, "help": "the year in which the fiscal year starts"},
+    "start-month": {"type": int, "choices": range(1, 13), "default": FISCAL_START_MONTH, "help": "April if not given"},
+    "weekend-days": {"type": int, "nargs": "*", "default": SATURDAY_AND_SUNDAY, "help": "Monday is 1; default 6 7"},
     "years": {"type": int, "nargs": "+", "help": "the fiscal years to store"},
     "run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD"},
     "as-of": {"type": date.fromisoformat, "help": "the cut-off day, YYYY-MM-DD"},
@@ -92,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", **_OPTIONS[option])
         return command
 
-    add("calendar", run_fiscal_calendar, "plan a fiscal year as CSV", "fiscal-year schedules holidays")
+    add("calendar", run_fiscal_calendar, "plan a year", "fiscal-year schedules holidays", "start-month weekend-days")
     add("summaries", run_study_summaries, "write the summaries of a date range", "start end uploads")
     add("report", run_period_report, "write the chart bars of a date range", "start end uploads")
     add("activity", _load_activity, "load a date range into the typed activity table", "start end log")

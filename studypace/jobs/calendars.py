@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypace.frames import cached, union_all
-from studypace.functions.dates import month_start
+from studypace.functions.dates import SATURDAY_AND_SUNDAY, month_start
 from studypace.functions.labels import plain_hours
 from studypace.functions.measures import total
 from studypace.operators.business_days import business_days
@@ -14,14 +14,22 @@ from studypace.operators.holidays import holiday_dimension, require_holiday_year
 from studypace.operators.schedules import learner_calendars, plan_calendar, schedule_anchor
 from studypace.operators.sheets import log_sheets
 from studypace.operators.uploads import latest_files
-from studypace.periods import Period
+from studypace.periods import FISCAL_START_MONTH, Period
 from studypace.sources.holiday_feed import read_holiday_responses
 from studypace.sources.storage import CsvTable, DocumentTable, Quarantine, Table
 from studypace.sources.uploads import SCHEDULE_LAYOUT, good_lines, parse_lines, read_uploads, rejected_uploads
 from studypace.sources.workspace import materialize
 
 
-def run_fiscal_calendar(spark: SparkSession, fiscal_year: int, schedules: str, holidays: str, output: str) -> DataFrame:
+def run_fiscal_calendar(
+    spark: SparkSession,
+    fiscal_year: int,
+    schedules: str,
+    holidays: str,
+    output: str,
+    start_month: int = FISCAL_START_MONTH,
+    weekend_days: Sequence[int] = SATURDAY_AND_SUNDAY,
+) -> DataFrame:
     """Plan a fiscal year from each learner's latest schedule file and publish it as CSV in ``output/calendar``.
 
     Unreadable files, bad lines of the files used and learners without an anchor go to ``output/quarantine``. Nothing
@@ -29,7 +37,7 @@ def run_fiscal_calendar(spark: SparkSession, fiscal_year: int, schedules: str, h
     """
     responses = read_holiday_responses(spark, holidays)
     require_holiday_years(responses, fiscal_year)
-    year, keys = Period.fiscal_year(fiscal_year), ["learner_id"]
+    year, keys = Period.fiscal_year(fiscal_year, start_month), ["learner_id"]
     files = read_uploads(spark, schedules, SCHEDULE_LAYOUT)
     current = latest_files(files, SCHEDULE_LAYOUT)
     with cached(parse_lines(current, SCHEDULE_LAYOUT)) as lines:
@@ -40,7 +48,7 @@ def run_fiscal_calendar(spark: SparkSession, fiscal_year: int, schedules: str, h
             unanchored.select("file_id", "learner_id", F.lit("no_anchor").alias("reason")),
         )
         Quarantine(spark, output).write(rejected)
-        calendar = plan_calendar(changes, holiday_dimension(responses), year, keys, "line_no", "drop")
+        calendar = plan_calendar(changes, holiday_dimension(responses), year, keys, "line_no", "drop", weekend_days)
         return write_calendar_csv(calendar, f"{output}/calendar", keys)
 
 

@@ -40,6 +40,9 @@ def study_rhythm_clusters(activity: DataFrame, clusters: int = 4, restarts: int
     shares = shares.withColumn("features", array_to_vector("shares"))
     kmeans = KMeans(predictionCol="cluster", k=clusters, maxIter=50, tol=1e-4)
     models = [kmeans.setSeed(seed).fit(shares) for seed in range(restarts)]
+    if all(len(model.clusterCenters()) < clusters for model in models):
+        # Each seeding step finds the points far from the centres so far, and the usual two can miss a close one.
+        models.append(kmeans.setInitSteps(2 * clusters).fit(shares))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(shares)
     means = assigned.groupBy("cluster").agg(F.array(*(F.avg(F.col("shares")[day]) for day in _WEEKDAYS)).alias("mean"))
     distance = F.sqrt(sum((F.col("shares")[day] - F.col("mean")[day]) ** 2 for day in _WEEKDAYS))

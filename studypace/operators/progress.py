@@ -8,7 +8,7 @@ What needs only weeks or totals sums the log straight to those, and shuffles far
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from studypace.frames import spread, union_all
@@ -195,7 +195,7 @@ def _only(hours: str) -> Column:
     return or_zero(F.max(hours))
 
 
-def _learner_days():
+def _learner_days() -> WindowSpec:
     return Window.partitionBy("learner_id").orderBy("date")
 
 

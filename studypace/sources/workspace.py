@@ -52,7 +52,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._as_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
@@ -60,7 +61,10 @@ class Folder:
         root = self._as_path(self.path)
         if not self._files.exists(root):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(root))
+        # Joined inside the JVM: a stream's table has thousands of entries, and fetching them one by one takes seconds.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(root))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def contains(self, name: str) -> bool:
         return self._files.exists(self._as_path(f"{self.path}/{name}"))

@@ -9,9 +9,9 @@ from studypace.cli import main
 from studypace.jobs.activity_table import read_activity
 from studypace.jobs.current_log import WeeklyDetail
 from studypace.jobs.merged_uploads import MergedUploads
-from studypace.sources.storage import KeyedTable, Table
+from studypace.sources.storage import CsvTable, KeyedTable, Table
 from studypace.sources.tables import load_table, table_path
-from studypace.vocabulary import STUDY_HEADER
+from studypace.vocabulary import SCHEDULE_HEADER, STUDY_HEADER
 from tests.awkward import write_tables
 from tests.support import change, edit, entry, response, rows_of, upload
 
@@ -23,7 +23,7 @@ def data_dir(spark, tmp_path_factory) -> str:
         "log_edits": [edit(1, 2, "delete")],
         "study_files": [upload(1, f"{STUDY_HEADER}\n2024/04/01,数学,3,1")],
         "schedule_changes": [change(1, "2023-04-01", 1, 1), change(2, "2024-04-01", 2, 2)],
-        "holiday_payloads": [response(1, 2024, "{}")],
+        "holiday_payloads": [response(1, 2024, "{}"), response(2, 2025, "{}")],
     }
     return write_tables(tmp_path_factory.mktemp("tables"), tables)
 
@@ -68,6 +68,15 @@ def test_a_report_from_one_learners_own_file(spark, run, tmp_path):
     assert rows_of(bars, "learner_id", "hours", "label") == [(0, 1.5, None), (0, 3, "+1.5時間")]
 
 
+def test_a_calendar_with_another_first_month_and_weekend(spark, run, data_dir, tmp_path):
+    (tmp_path / "schedule.csv").write_text(f"{SCHEDULE_HEADER}\n2024-01-01,1,5")
+    sources = f"--schedules={tmp_path}/schedule.csv", f"--holidays={table_path(data_dir, 'holiday_payloads')}"
+    run("calendar", "--fiscal-year=2024", "--start-month=1", "--weekend-days=5", *sources)
+    days = CsvTable(spark, f"{tmp_path}/calendar").read()
+    assert rows_of(days.agg(F.min("date"), F.max("date"))) == [("2024-01-01", "2024-12-31")]
+    assert rows_of(days.where("hours = '5'").groupBy("weekday_name").count()) == [("Friday", 52)]
+
+
 def test_activity(spark, run, data_dir, tmp_path):
     run("activity", "--start=2023/04/01", "--end=2024/03/31", f"--log={table_path(data_dir, 'study_log')}")
     assert rows_of(read_activity(spark, str(tmp_path)), "date") == [(date(2023, 5, 1),)]

@@ -81,6 +81,21 @@ def test_estimates_beat_taking_the_target(spark, medium_dir):
     assert mean_error(rows.estimate, rows.actual) < 0.95 * mean_error(rows.target.fillna(0), rows.actual)
 
 
+@pytest.mark.parametrize(
+    ("predict", "highest"),
+    [
+        (predictions.forecast_weekly_hours, np.finfo(float).max),
+        (predictions.estimate_blank_actuals, np.finfo(float).max),
+        (predictions.predict_target_miss, 1),
+        (predictions.dropout_risk, 1),
+    ],
+)
+def test_predictions_stay_in_range_among_blanks_copies_and_extremes(spark, awkward_dir, predict, highest):
+    rows = predict(spark, awkward_dir).collect()
+    assert rows and len({row[:2] for row in rows}) == len(rows)
+    assert all(0 <= row[-1] <= highest for row in rows)
+
+
 def test_predictions_do_not_see_the_future(spark, small_dir):
     activity, learners = inputs.activity(spark, small_dir), load_table(spark, small_dir, "learners")
     new_year, monday = date(2025, 1, 1), date(2025, 1, 6)
@@ -122,6 +137,24 @@ def test_fewer_rhythms_than_clusters(spark):
     assert rows_of(clusters) == [(1, only_mondays, 0, 0), (2, only_mondays, 0, 0)]
 
 
+def test_four_rhythms_get_four_clusters_however_close_some_are(spark):
+    mondays = [f"{date(2024, 4, 1) + timedelta(weeks=week):%Y/%m/%d}" for week in range(14)]
+    tuesday_hours = [0] * 40 + ["0.0001", "0.05", 20]
+    log = [entry(0, learner, day) for learner in range(len(tuesday_hours)) for day in mondays]
+    log += [entry(0, learner, "2024/04/02", actual=actual) for learner, actual in enumerate(tuesday_hours)]
+    clusters = rhythms.study_rhythm_clusters(dated_activity(table(spark, "study_log", *log)))
+    assert rows_of(clusters.groupBy("cluster").count(), "count") == [(1,), (1,), (1,), (40,)]
+
+
+def test_weekday_shares_count_each_study_day_once(spark, awkward_dir):
+    sql = f"""
+        SELECT learner_id, coalesce(sum(actual) FILTER (isodow(date) = 3), 0)::DOUBLE / sum(actual) AS wednesday
+        FROM {ACTIVITY} WHERE actual > 0 AND actual <= 24 GROUP BY ALL HAVING count(DISTINCT date) >= 90"""
+    shares = rhythms.weekday_shares(inputs.activity(spark, awkward_dir), min_days=90)
+    assert 0 < shares.count() < 7
+    assert_matches_sql(shares.selectExpr("learner_id", "shares[2] AS wednesday"), awkward_dir, sql)
+
+
 def test_peers_are_nearly_the_true_nearest(spark, large_dir):
     profiles = peers.study_profiles(inputs.activity(spark, large_dir)).toPandas().set_index("learner_id").profile
     cosines = np.stack(profiles) @ np.stack(profiles).T

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypace.frames import cached, union_all
+from studypace.frames import cached, join_null_safe, union_all
 from studypace.functions.dates import day_literal
 from studypace.functions.measures import HOURS_TYPE, or_zero
 from studypace.operators.activity import is_known_edit
@@ -55,7 +55,7 @@ class EditTrail(StreamingJob):
         is_settled = F.col("matched") | (last_chance < day_literal(self._clock()))
         with cached(self._beside_entries(edits, extent.days)) as joined:
             self._trail.append_new(_trail_rows(joined.where(is_settled)), extent, batch)
-            self._waiting.merge(joined.where(~is_settled).select(*_EDIT_COLUMNS).distinct(), batch, removed=waited)
+            self._waiting.merge(joined.where(~is_settled).select(*_EDIT_COLUMNS), batch, removed=waited)
 
     def close(self) -> None:
         """Record the edits that still wait as unmatched."""
@@ -72,17 +72,15 @@ class EditTrail(StreamingJob):
         return max((days.last for days in self._entries.parts_within(ALL_DAYS).values()), default=date.min)
 
     def _beside_entries(self, edits: DataFrame, edited: Period) -> DataFrame:
+        """Each edit once. Copies of an entry collapse before they meet the edits, and either join can be split."""
         reach = edited.widened(before=_DAYS_BEFORE, after=1)
-        candidates = (
-            self._entries.read_days(reach, "received_at")
-            .join(edits.select("entry_id").distinct(), "entry_id", "left_semi")
-            .distinct()
-            .withColumnsRenamed({"entry_id": "logged_id", "actual": "old_actual"})
-        )
+        nearby = self._entries.read_days(reach, "received_at")
+        named = join_null_safe(nearby, edits.select("entry_id").distinct(), ["entry_id"], "left_semi")
+        candidates = named.distinct().withColumnsRenamed({"entry_id": "logged_id", "actual": "old_actual"})
         edited_at = F.col("edited_at")
         in_time = F.col("received_at").between(edited_at - timedelta(_DAYS_BEFORE), edited_at + _TIME_AFTER)
         joined = edits.join(candidates, (F.col("entry_id") == F.col("logged_id")) & in_time, "left")
-        return joined.withColumn("matched", F.col("logged_id").isNotNull())
+        return joined.withColumn("matched", F.col("logged_id").isNotNull()).distinct()
 
 
 def _trail_rows(joined: DataFrame) -> DataFrame:

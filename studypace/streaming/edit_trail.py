@@ -76,11 +76,11 @@ class EditTrail(StreamingJob):
         reach = edited.widened(before=_DAYS_BEFORE, after=1)
         nearby = self._entries.read_days(reach, "received_at")
         named = join_null_safe(nearby, edits.select("entry_id").distinct(), ["entry_id"], "left_semi")
-        candidates = named.distinct().withColumnsRenamed({"entry_id": "logged_id", "actual": "old_actual"})
+        candidates = named.distinct().withColumnRenamed("actual", "old_actual")
         edited_at = F.col("edited_at")
         in_time = F.col("received_at").between(edited_at - timedelta(_DAYS_BEFORE), edited_at + _TIME_AFTER)
-        joined = edits.join(candidates, (F.col("entry_id") == F.col("logged_id")) & in_time, "left")
-        return joined.withColumn("matched", F.col("logged_id").isNotNull()).distinct()
+        joined = join_null_safe(edits, candidates, ["entry_id"], "left", in_time)
+        return joined.withColumn("matched", F.col("received_at").isNotNull()).distinct()
 
 
 def _trail_rows(joined: DataFrame) -> DataFrame:

@@ -64,6 +64,7 @@ _OPTIONS = {
     "output": {"help": "the folder to write under"},
     "rebuild": {"action": "store_true", "help": "recompute what is already stored"},
     "follow": {"action": "store_true", "help": "keep running instead of stopping when the inbox is read"},
+    "close": {"action": "store_true", "help": "the feeds have ended: read the inbox, then settle what still waits"},
 }
 
 
@@ -103,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     add("merge-uploads", _merge_uploads, "merge study files into the current activity table", "uploads batch")
     add("refresh", _refresh, "merge deliveries and edits into the log and its weekly detail", "log edits batch")
     add("nightly", run_nightly_progress, "publish each learner's status", "run-date data-dir", "rebuild")
-    stream = add("stream", _stream, "run or resume a streaming job", "inbox", "data-dir fiscal-year follow")
+    stream = add("stream", _stream, "run or resume a streaming job", "inbox", "data-dir fiscal-year follow close")
     stream.add_argument("name", choices=STREAMS)
     query = add("query", _query, "store the result of a named query", "data-dir", "fiscal-year period as-of")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
@@ -128,12 +129,12 @@ def _refresh(spark: SparkSession, log: str, edits: str, batch: str, output: str)
     detail.refresh(read_table(spark, log, "study_log"), read_table(spark, edits, "log_edits"), batch)
 
 
-def _stream(
-    spark: SparkSession, name: str, inbox: str, output: str, data_dir: str | None, fiscal_year: int | None, follow: bool
-) -> None:
-    job = STREAMS[name](spark, inbox, output, **_side_inputs(spark, name, data_dir, fiscal_year))
+def _stream(spark: SparkSession, name: str, inbox: str, output: str, follow: bool, close: bool, **sources) -> None:
+    job = STREAMS[name](spark, inbox, output, **_side_inputs(spark, name, **sources))
     trigger = {"processingTime": "1 minute"} if follow else {"availableNow": True}
     job.start(**trigger).awaitTermination()
+    if close:
+        job.close()
 
 
 def _side_inputs(spark: SparkSession, name: str, data_dir: str | None, fiscal_year: int | None) -> dict[str, object]:

@@ -45,8 +45,8 @@ def join_null_safe(
 ) -> DataFrame:
     """Equi-join in which null matches null, as it must for a blank category. The left keys are kept.
 
-    It also suits a join back to sums on a hot key. Adaptive execution only splits a join whose sides are both freshly
-    shuffled, and a plain join would reuse the partitions of the sums.
+    It also suits a hot key. Adaptive execution does not split a join that shares its partitions with a grouping before
+    or after it. A plain join on the grouping's columns does share them; this one never does.
     """
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

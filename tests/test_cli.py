@@ -11,9 +11,11 @@ from studypace.jobs.current_log import WeeklyDetail
 from studypace.jobs.merged_uploads import MergedUploads
 from studypace.sources.storage import CsvTable, KeyedTable, Table
 from studypace.sources.tables import load_table, table_path
+from studypace.streaming.edit_trail import EditTrail
+from studypace.streaming.replay import deliver
 from studypace.vocabulary import SCHEDULE_HEADER, STUDY_HEADER
 from tests.awkward import write_tables
-from tests.support import change, edit, entry, response, rows_of, upload
+from tests.support import change, edit, entry, response, rows_of, table, upload
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +106,12 @@ def test_a_stream_with_side_inputs(spark, run, data_dir, tmp_path):
     run("stream", "plan-refresh", f"--inbox={tmp_path}/inbox", f"--data-dir={data_dir}", "--fiscal-year=2024")
     calendar = KeyedTable(spark, f"{tmp_path}/plan_calendar", ["learner_id"]).read()
     assert rows_of(calendar.agg(F.sum("hours"))) == [(730,)]
+
+
+def test_closing_a_stream_settles_what_waits(spark, run, data_dir, tmp_path):
+    trail = EditTrail(spark, f"{tmp_path}/inbox", str(tmp_path))
+    orphan = table(spark, "log_edits", edit(1, 99))
+    deliver(trail, {"study_log": load_table(spark, data_dir, "study_log"), "log_edits": orphan}, "first")
+    for flags, expected in (([], []), (["--close"], [(1, False)])):
+        run("stream", "edit-trail", f"--inbox={trail.inbox}", *flags)
+        assert rows_of(trail.read(), "edit_id", "matched") == expected

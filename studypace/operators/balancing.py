@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from studypace.frames import join_null_safe
 from studypace.functions.dates import month_start
 from studypace.functions.measures import total
-from studypace.sources.workspace import materialize
+from studypace.sources.workspace import WorkingCopy, materialize
 
 _RESULT = ("learner_id", "month_start", "category", "original", "balanced")
 
@@ -89,6 +89,7 @@ def _fit_with_joins(cells: DataFrame, passes: int) -> DataFrame:
     quota = F.col("category_hours") / F.col("all_hours") * F.col("year_budget")
     fitted = with_sum(with_sum(start, "category_hours", "category"), "all_hours")
     fitted = fitted.select(*_RESULT, "budget", quota.alias("quota"))
+    state = WorkingCopy("plan-cells")
     for _ in range(passes):
-        fitted = scale(scale(materialize(fitted, "plan-cells"), "category", "quota"), "month_start", "budget")
+        fitted = scale(scale(state.replace(fitted), "category", "quota"), "month_start", "budget")
     return fitted.select(*_RESULT)

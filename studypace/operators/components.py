@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studypace.operators.large_groups import with_group_aggregate
-from studypace.sources.workspace import materialize
+from studypace.sources.workspace import WorkingCopy
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -14,9 +14,10 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     the edges never multiply, and a chain needs a number of steps that is about its logarithm.
     """
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = materialize(edges.where(F.col("node") != F.col("root")).distinct(), "edges")
+    state = WorkingCopy("edges")
+    edges = state.replace(edges.where(F.col("node") != F.col("root")).distinct())
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = state.replace(_small_star(_large_star(edges)))
     return edges
 
 

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Writes rows under a name that tells their purpose, and returns them as stored.
+Store = Callable[[DataFrame, str], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary folder."""
@@ -81,12 +88,47 @@ class Folder:
 class ScratchFolder(Folder):
     """A new folder in the shared folder that lasts for one ``with`` block, which is given its path."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, new_folder(spark, "scratch"))
+    def __init__(self, spark: SparkSession, purpose: str = "scratch"):
+        super().__init__(spark, new_folder(spark, purpose))
 
     def __enter__(self) -> str:
         self.create()
         return self.path
 
     def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._files.delete(self._as_path(self.path), True)
+
+
+class WorkingCopy:
+    """The state of a loop, stored as by :func:`materialize`. Only the latest state takes up space."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folder: ScratchFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the next state, which may be computed from the last one, and then remove the last one."""
+        earlier, self._folder = self._folder, ScratchFolder(rows.sparkSession, self._purpose)
+        stored = stored_copy(rows, self._folder.path)
+        if earlier is not None:
+            earlier.remove()
+        return stored
+
+
+@contextmanager
+def drafts(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`materialize` for the steps of a long job, whose copies last for one ``with`` block.
+
+    Within the block, the shuffle files behind a copy are released as soon as it is written.
+    """
+    earlier = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        with ScratchFolder(spark, "drafts") as folder:
+            yield lambda rows, purpose: stored_copy(rows, f"{folder}/{purpose}-{uuid.uuid4().hex}")
+    finally:
+        if earlier != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, earlier)

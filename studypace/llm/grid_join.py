@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from studypace.frames import join_null_safe, spread
 from studypace.llm.arrays import list_array
-from studypace.llm.rows import with_first_of_component
+from studypace.llm.components import components_of, unite, with_first_of_component
 from studypace.llm.vectors import as_matrix, inner_products, is_finite, sample_matrix
-from studypace.operators.components import connected_components
 from studypace.operators.large_groups import number_sorted_rows
 from studypace.sources.workspace import drafts, materialize
 
@@ -63,12 +62,12 @@ def embedding_near_duplicates(
         sides = tiles.withColumn("interval", F.explode(F.array_distinct(F.array("left", "right"))))
         dealt = points.select("interval", "node", "copies", "vector", "position").join(sides, "interval")
         joined = spread(dealt, "left", "right").groupBy("left", "right")
-        schema = "node long, links long, neighbour long"
+        schema = "node long, links long, other long"
         found = store(joined.applyInArrow(lambda tile: _join_tile(tile, threshold, epsilon), schema), "links")
 
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         classes = points.select("fingerprint", "node", "copies", "first").join(degrees, "node", "left")
-        classes = with_first_of_component(classes, connected_components(found, "node", "neighbour"))
+        classes = with_first_of_component(classes, components_of(found))
         component_id = F.coalesce("component_first", "vec_id")
         result = join_null_safe(rows.drop("vector"), classes, ["fingerprint"], "left").select(
             "vec_id",
@@ -175,17 +174,8 @@ def _join_tile(tile: pa.Table, threshold: float, epsilon: float) -> pa.Table:
             links[rows] += linked @ copies[columns]
             links[columns] += copies[rows] @ linked
             ends, other_ends = np.nonzero(linked)
-            _unite(roots, rows[ends], columns[other_ends])
-    return pa.table({"node": nodes, "links": links, "neighbour": nodes[roots]}).filter(links > 0)
-
-
-def _unite(roots: np.ndarray, ends: np.ndarray, other_ends: np.ndarray) -> None:
-    """Merge the sets of the given pairs in place, so that every element points straight at the smallest of its set."""
-    while (apart := roots[ends] != roots[other_ends]).any():
-        ends, other_ends = roots[ends[apart]], roots[other_ends[apart]]
-        np.minimum.at(roots, np.maximum(ends, other_ends), np.minimum(ends, other_ends))
-        while (roots[roots] != roots).any():
-            roots[:] = roots[roots]
+            unite(roots, rows[ends], columns[other_ends])
+    return pa.table({"node": nodes, "links": links, "other": nodes[roots]}).filter(links > 0)
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studypace.frames import join_null_safe, spread
-from studypace.llm.rows import document_identity, whole_row, with_first_of_component, with_roots
+from studypace.llm.components import components_of, with_first_of_component, with_roots
+from studypace.llm.rows import document_identity, whole_row
 from studypace.llm.shingles import FRAGMENT_SHIFT, SKETCH_WORDS, RankedSets, ranked_sets
-from studypace.operators.components import connected_components
 from studypace.operators.large_groups import with_group_aggregate
 from studypace.sources.workspace import Store, drafts, materialize
 
@@ -92,14 +92,14 @@ def _components(contenders: DataFrame, percent: int, store: Store) -> DataFrame:
     with another component then try ever more of that list, until every list has been tried to its full depth.
     """
     links = _links(store(_likely_partners(contenders), "pairs"), contenders, percent)
-    roots = connected_components(links, "node", "other")
+    roots = components_of(store(links, "links"))
     tried, depth = 1, _FIRST_DEPTH
     while True:
         unsettled = store(_unsettled_postings(with_roots(contenders, roots), tried), "postings")
         pairs = store(_candidates(unsettled, percent, depth), "pairs")
         links = pairs if pairs.isEmpty() else store(_links(pairs, contenders, percent), "links")
         if not links.isEmpty():
-            roots = connected_components(links.select("node", "other").union(roots), "node", "other")
+            roots = components_of(links.select("node", "other").union(roots))
         if unsettled.where(F.col("members") > depth).isEmpty():
             return roots
         tried, depth = depth, depth * _DEPTH_GROWTH

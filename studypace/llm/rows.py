@@ -1,10 +1,8 @@
-"""Telling rows apart and grouping them, in tables whose ids may be null or repeated."""
+"""Carrying rows along and telling them apart, in tables whose ids may be null or repeated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studypace.operators.large_groups import with_group_aggregate
-
 
 def whole_row() -> Column:
     """All input columns as one, so that none can clash with a working column. ``select("row.*")`` restores them."""
@@ -16,13 +14,3 @@ def document_identity() -> Column:
     doc_id = F.col("doc_id").cast("long")
     fields = doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash")
     return F.struct(*fields).alias("identity")
-
-
-def with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add each ``node``'s ``root`` from a table of connected components; a node without links is its own root."""
-    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
-def with_first_of_component(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add ``component_first``, the smallest ``first`` among the nodes that each ``node`` is connected with."""
-    return with_group_aggregate(with_roots(nodes, roots), "component_first", F.min, F.col("first"), "root", "node")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from studypace.llm.arrays import bytes_of, in_portions, list_array, look_up, offsets_of
 from studypace.llm.pair_index import MergeTable, PairIndex
 
-_INDEXED_BYTES = 12 << 20
+_INDEXED_BYTES = 6 << 20
 _RETURNED_BYTES = 1 << 20
 _REMEMBERED_BYTES = 32 << 20
 _SPLIT_PROBE = "It's  12345 words,\n\n\tor so.\nA b...  (c) \n d, e\r\n"
@@ -156,6 +156,7 @@ def encode_documents(documents: DataFrame, tokenizer: BpeTokenizer, decoded: boo
                 n_tokens = pc.binary_length(part["token_ids"]).to_numpy().astype(np.int64) // 4
                 columns = {"doc_id": part["doc_id"], "n_tokens": n_tokens, "token_ids": part["token_ids"]}
                 yield pa.record_batch(columns | ({"decoded": tokenizer.decode(part["token_ids"])} if decoded else {}))
+            pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, n_tokens long, token_ids binary" + (", decoded string" if decoded else "")
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)

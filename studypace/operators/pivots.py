@@ -7,18 +7,18 @@ from itertools import chain, count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studypace.frames import union_all
 from studypace.functions.labels import category_rank
 from studypace.functions.measures import achievement_rate
 from studypace.operators.series import weekly_periods
-from studypace.operators.summaries import sum_actual_target, weekly_detail
+from studypace.operators.summaries import sum_actual_target
 from studypace.vocabulary import SUBJECTS
 
 # The categories to show: a list, a mapping to their column names, or None for all that occur.
 Categories = Sequence[str | None] | Mapping[str | None, str] | None
 
 _CELL_MEASURES = ("actual", "target", "rate")
-_OWN_COLUMNS = ("period", "week", "row_no", "other_category", "other_hours", "other_rate")
+_OWN_COLUMNS = ("period", "week", "row_no")
+_LONGEST_NAME = 64
 # Up to this many categories, a sum per column costs less than a second shuffle.
 _FEW_CATEGORIES = 5
 
@@ -45,42 +45,33 @@ def interleave_actual_target(
     The rates are the same on both rows. ``row_no`` is the order in which to show them.
     """
     names = _column_names(activity, categories, rate_suffix, reserved=[*keys, *_OWN_COLUMNS])
-    weeks_before = F.row_number().over(Window.partitionBy(*keys).orderBy("week")) - 1
-    rows = weekly_periods(_weekly_cells(activity, list(names), keys).withColumn("weeks_before", weeks_before))
+    rows = _numbered_periods(_weekly_cells(activity, list(names), keys), keys)
     slots = list(enumerate(names.values()))
     return rows.select(
         *keys,
-        "period",
-        "week",
-        (F.col("weeks_before") * 2 + F.col("side") + 1).alias("row_no"),
-        *(_hours_of_side(f"cells[{slot}].").alias(name) for slot, name in slots),
+        *_OWN_COLUMNS,
+        *(_hours_of_side(slot).alias(name) for slot, name in slots),
         *(_cell(slot, "rate").alias(name + rate_suffix) for slot, name in slots),
     )
 
 
-def pivot_all_categories(
-    activity: DataFrame, keys: Sequence[str] = (), rate_suffix: str = "_rate", max_categories: int = 250
-) -> DataFrame:
-    """:func:`interleave_actual_target` for whichever categories occur, however many that is.
+def pivot_all_categories(activity: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`interleave_actual_target` for whichever categories occur, however many that is.
 
-    Categories are free text, so their number grows with the log while a schema cannot. If more than ``max_categories``
-    occur, the most logged get the columns. Each of the others gets rows of its own under the same periods, with
-    ``other_category``, ``other_hours`` and ``other_rate`` in place of a ``row_no``, so that no cell is lost.
+    Categories are free text, so their number grows with the log while a schema cannot. Each row therefore holds its own
+    week's ``cells``: a list of ``category``, ``hours`` and ``rate`` in display order.
     """
-    found = most_logged_categories(activity, max_categories + 1)
-    shown = _in_display_order(found[:max_categories])
-    wide = interleave_actual_target(activity, shown, keys, rate_suffix)
-    if len(found) <= max_categories:
-        return wide
-    others = weekly_periods(weekly_detail(activity.where(_slot(shown).isNull()), keys)).select(
-        *keys,
-        "period",
-        "week",
-        F.col("category").alias("other_category"),
-        _hours_of_side().cast("double").alias("other_hours"),
-        F.col("achievement_rate").alias("other_rate"),
-    )
-    return union_all(wide, others)
+
+    def shown(cell: Column) -> Column:
+        hours = F.when(F.col("side") == 0, cell["sums"]["actual"]).otherwise(cell["sums"]["target"])
+        return F.struct(cell["category"].alias("category"), hours.alias("hours"), cell["sums"]["rate"].alias("rate"))
+
+    rank = F.coalesce(category_rank(), len(SUBJECTS) + 1 + F.col("category").isNull().cast("int"))
+    cell = F.struct(rank.alias("rank"), "category", _measures(F.col("actual"), F.col("target")).alias("sums"))
+    sums = sum_actual_target(activity, [*keys, "week", "category"])
+    weeks = sums.groupBy(*keys, "week").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+    cells = F.transform("cells", shown).alias("cells")
+    return _numbered_periods(weeks, keys).select(*keys, *_OWN_COLUMNS, cells)
 
 
 def most_logged_categories(activity: DataFrame, most: int) -> list[str | None]:
@@ -140,8 +131,15 @@ def _cell(slot: int, measure: str) -> Column:
     return F.expr(f"cells[{slot}].{measure}")
 
 
-def _hours_of_side(prefix: str = "") -> Column:
-    return F.expr(f"if(side = 0, {prefix}actual, {prefix}target)")
+def _hours_of_side(slot: int) -> Column:
+    return F.expr(f"if(side = 0, cells[{slot}].actual, cells[{slot}].target)")
+
+
+def _numbered_periods(weeks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each week as an actual and a target row, with their ``row_no``."""
+    weeks_before = F.row_number().over(Window.partitionBy(*keys).orderBy("week")) - 1
+    rows = weekly_periods(weeks.withColumn("weeks_before", weeks_before))
+    return rows.withColumn("row_no", F.col("weeks_before") * 2 + F.col("side") + 1)
 
 
 def _column_names(
@@ -150,14 +148,14 @@ def _column_names(
     """A column name for each category that Spark can resolve and store.
 
     Names are compared without case and give dots and backticks a meaning, while categories are free text. So those
-    marks are replaced and a clash is numbered: ``MATH``, ``Math (2)``.
+    marks are replaced, pasted text is cut short and a clash is numbered: ``MATH``, ``Math (2)``.
     """
     if isinstance(categories, Mapping):
         return dict(categories)
     taken = {name.casefold() for name in reserved}
     names = {}
     for category in _every_category(activity) if categories is None else dict.fromkeys(categories):
-        stem = "(blank)" if category is None else re.sub(r"[.`]", "_", category) or "(empty)"
+        stem = "(blank)" if category is None else re.sub(r"[.`]", "_", category[:_LONGEST_NAME]) or "(empty)"
         for name in chain([stem], (f"{stem} ({number})" for number in count(2))):
             needed = {name.casefold(), (name + suffix).casefold()}
             if taken.isdisjoint(needed):

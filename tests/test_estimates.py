@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 
 from studypace.operators import pivots
-from studypace.plans import inputs, insights, reports
+from studypace.operators.activity import dated_activity
+from studypace.plans import insights, reports
 from studypace.plans.inputs_sql import ACTIVITY, MONDAY, YEAR_ACTIVITY, summed
 from studypace.plans.reports_sql import WEEKLY_STACKED_SERIES
-from tests.support import in_order, rows_of, sql_rows
+from tests.support import entry, in_order, rows_of, sql_rows, table
 
 SEGMENTS = f"SELECT learner_id, period, hours, achievement_rate, category FROM ({WEEKLY_STACKED_SERIES})"
 
@@ -99,22 +100,16 @@ def test_category_spellings(spark, data_dir):
 
 
 def test_pivot_of_all_categories_holds_every_segment_of_the_long_form(spark, data_dir):
-    segments = sql_rows(data_dir, SEGMENTS)
-    width = len({segment[4] for segment in segments})
-    wide = reports.pivot_all_categories(spark, data_dir)
-    assert len(wide.columns) == 4 + 2 * width
-    cells = [(*row[:2], *cell) for row in wide.collect() for cell in zip(row[4:], row[4 + width :])]
-    assert Counter(cell for cell in cells if cell[2] is not None) == Counter(segment[:4] for segment in segments)
-
-
-@pytest.mark.parametrize("width", [3, 6])
-def test_categories_beyond_the_pivots_width_keep_their_cells_as_rows(spark, awkward_dir, width):
-    activity = inputs.activity(spark, awkward_dir, inputs.YEAR)
-    wide = pivots.pivot_all_categories(activity, ["learner_id"], max_categories=width)
-    shown = [None if name == "(blank)" else name for name in wide.columns[4 : 4 + width]]
-    cells = []
-    for row in wide.collect():
-        cells += [(*row[:2], *cell) for cell in zip(row[4:], row[4 + width :], shown)]
-        cells.append((*row[:2], row.other_hours, row.other_rate, row.other_category))
-    assert len(wide.columns) == 4 + 2 * width + 3
-    assert Counter(cell for cell in cells if cell[2] is not None) == Counter(sql_rows(awkward_dir, SEGMENTS))
+    rows = reports.pivot_all_categories(spark, data_dir).collect()
+    cells = [(*row[:2], hours, rate, category) for row in rows for category, hours, rate in row.cells]
+    assert Counter(cells) == Counter(sql_rows(data_dir, SEGMENTS))
+
+
+@pytest.mark.parametrize("count", [5, 251, 5000])
+def test_a_week_keeps_its_two_rows_however_many_categories_it_has(spark, count):
+    categories = ["数学", "英語", *(f"elective {number:04d}" for number in range(count - 3)), None]
+    log = table(spark, "study_log", *(entry(1, category=category, actual=3, target=2) for category in categories[::-1]))
+    assert rows_of(pivots.pivot_all_categories(dated_activity(log), ["learner_id"])) == [
+        (1, "24年14週 実績", "24年14週", 1, [(category, 3, 150) for category in categories]),
+        (1, "24年14週 目標", "24年14週", 2, [(category, 2, 150) for category in categories]),
+    ]

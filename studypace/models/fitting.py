@@ -1,5 +1,6 @@
 """Linear models fitted by MLlib and handed back as column expressions, so that scoring is a plain projection."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -8,20 +9,25 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studypace.frames import cached
+from studypace.frames import cached, union_all
 
-# Errors below a quarter of an hour are all weighted alike; that keeps the weights of exact hits finite.
-_SMALL_ERROR = 0.25
+_LOG = logging.getLogger(__name__)
 
 
 def fit_hours(
-    cases: DataFrame, label: Column, features: Sequence[Column], passes: int = 4, repeats: Column | int = 1
+    cases: DataFrame,
+    label: Column,
+    features: Sequence[Column],
+    passes: int = 4,
+    repeats: Column | int = 1,
+    small_error: float = 0.25,
 ) -> Column:
     """A non-negative estimate of ``label``: the combination of ``features`` with the least absolute error.
 
     Logged hours have wild outliers, and a shared account is larger than any learner, so squared error would fit those
     alone. This is iteratively reweighted least squares, which starts from the first feature as the estimate and keeps
-    it if there is nothing to learn from. A row may stand for ``repeats`` equal cases.
+    it if there is nothing to learn from. A row may stand for ``repeats`` equal cases. Errors below ``small_error``
+    are all weighted alike, which keeps the weights of exact hits finite.
     """
     weights = [1.0] + [0.0] * (len(features) - 1)
     values = _value_columns(features)
@@ -29,11 +35,15 @@ def fit_hours(
         informative = examples.where((F.col("label") != 0) & F.exists(F.array(*values), lambda value: value != 0))
         if informative.count() > len(features):
             regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6, weightCol="weight")
-            vectors = _with_vector(examples, values)
+            # MLlib refuses labels that are all the same. A case of zeros varies them and cannot move the fit.
+            zeros = examples.sparkSession.range(1, numPartitions=1).select(F.lit(1).alias("repeats"))
+            vectors = _with_vector(union_all(examples, zeros).fillna(0.0), values)
             for _ in range(passes):
-                error = F.greatest(F.abs(F.col("label") - _combine(weights, values)), F.lit(_SMALL_ERROR))
+                error = F.greatest(F.abs(F.col("label") - _combine(weights, values)), F.lit(small_error))
                 model = regression.fit(vectors.withColumn("weight", F.col("repeats") / error))
                 weights = model.coefficients.toArray().tolist()
+        else:
+            _LOG.warning("Too few cases to fit %d features; the first feature serves as the estimate", len(features))
     return F.greatest(_combine(weights, features), F.lit(0.0))
 
 

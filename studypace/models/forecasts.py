@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studypace.functions.dates import day_set, month_start, week_start
-from studypace.functions.measures import HOURS_PER_DAY, or_zero, plausible_hours, total
+from studypace.functions.measures import or_zero, plausible_hours, total
 from studypace.models.fitting import fit_hours, fit_probability
 from studypace.operators.activity import filter_date_range
 from studypace.operators.schools import with_learner_columns
@@ -17,13 +17,18 @@ from studypace.periods import Period
 from studypace.sources.workspace import materialize
 
 _DROPOUT_DAYS = 28
+# The rows in a week at which its logged total says as much about the next week as the cleaned averages do.
+_STEADY_ROWS = 200
+# Weekly hours that are added to every account's level, so that an idle one does not count without bound.
+_LOWEST_LEVEL = 20
 
 
 def forecast_weekly_hours(activity: DataFrame, scored: Period) -> DataFrame:
     """Next week's hours for each learner who logged this week, from their recent hours and targets.
 
-    An account that logs more hours than a week has is shared. Its users' ups and downs cancel out and it would
-    outweigh everyone in the fit, so it is not learned from, and its forecast is its last week.
+    One model learns from every account and scores every account. Hours count relative to the account's recent level,
+    so that a shared one does not outweigh all learners. The more rows a week has, the more their ups and downs cancel
+    out, so the features shift smoothly from cleaned averages to the hours as they were logged.
     """
     weeks = _weekly(
         activity,
@@ -31,28 +36,32 @@ def forecast_weekly_hours(activity: DataFrame, scored: Period) -> DataFrame:
         total(plausible_hours("actual")).alias("hours"),
         total(plausible_hours("target")).alias("aim"),
         F.max(F.weekday("date")).alias("last_weekday"),
+        F.count("*").alias("rows"),
     )
     adherence = (_over_weeks(F.sum("hours"), -11, 0) + 1) / (_over_weeks(F.sum("aim"), -11, 0) + 1)
-    features = {
+    steadiness = 1 - 1 / (1 + (F.col("rows") / _STEADY_ROWS) ** 2)
+    cleaned = {
         "last_month": _over_weeks(F.avg("hours"), -3, 0),
         "last_quarter": _over_weeks(F.avg("hours"), -11, 0),
         "last_week": F.col("hours"),
         "aim_kept": F.col("aim") * adherence,
         "tailing_off": _over_weeks(F.avg("hours"), -3, 0) * (6 - F.col("last_weekday")) / 6,
     }
+    features = {name: (1 - steadiness) * value for name, value in cleaned.items()}
+    features["as_logged"] = steadiness * F.greatest(F.col("logged").cast("double"), F.lit(0.0))
     cases = weeks.select(
         "learner_id",
+        (cleaned["last_quarter"] + _LOWEST_LEVEL).alias("level"),
         F.date_add("week_start", 7).alias("next_week"),
         F.col("logged").alias("previous_actual"),
         or_zero(_over_weeks(F.first("logged"), 1, 1)).alias("actual"),
         *(value.alias(name) for name, value in features.items()),
     )
     cases = materialize(cases.withColumnRenamed("next_week", "week_start"), "cases")
-    is_shared = F.col("last_month") > 7 * HOURS_PER_DAY
-    examples = _finished_before(cases, scored).where(~is_shared)
-    fitted = fit_hours(examples, F.col("actual"), list(map(F.col, features)))
-    predicted = F.when(is_shared, F.greatest("previous_actual", F.lit(0.0))).otherwise(fitted)
-    return filter_date_range(cases, scored, "week_start").withColumn("predicted_actual", predicted).drop(*features)
+    label, *relative = (F.col(name) / F.col("level") for name in ("actual", *features))
+    predicted = fit_hours(_finished_before(cases, scored), label, relative, small_error=0.01) * F.col("level")
+    forecasts = filter_date_range(cases, scored, "week_start").withColumn("predicted_actual", predicted)
+    return forecasts.drop("level", *features)
 
 
 def predict_target_miss(activity: DataFrame, scored: Period) -> DataFrame:
@@ -89,7 +98,11 @@ def predict_target_miss(activity: DataFrame, scored: Period) -> DataFrame:
 
 
 def dropout_risk(activity: DataFrame, learners: DataFrame, scored: Period, history_days: int = 730) -> DataFrame:
-    """On the first of each month, the risk that a learner active in the last 28 days logs nothing in the next 28."""
+    """On the first of each month, the risk that a learner active in the last 28 days logs nothing in the next 28.
+
+    ``history_days`` bounds the labelled cases: the classifier learns from all months that began within so many days
+    before ``scored``. Every case within ``scored`` gets a risk.
+    """
     month_starts = F.array(*(F.add_months(month_start("date"), ahead) for ahead in range(3)))
     age = F.datediff("as_of", "date")
     months = (

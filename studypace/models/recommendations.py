@@ -19,19 +19,19 @@ STEPS = (-1.0, -0.75, -0.5, -0.25, 0.0, 0.25, 0.5, 0.75, 1.0)
 _UPHEAVAL = 0.4
 
 
-def change_responses(ledger: DataFrame, days: DataFrame, year: Period, span: int = 28) -> DataFrame:
+def change_responses(ledger: DataFrame, days: DataFrame, history: Period, span: int = 28) -> DataFrame:
     """Mean daily hours, planned and studied, in the ``span`` days before and from each change, by kind of day.
 
-    The year's quarter days are measured too, change or not, to show how study drifts when the plan stands still. So is
-    the first day of the next year, whose outcome is still open. Days that no one person could have studied or planned
+    Every thirteenth week is measured too, change or not, to show how study drifts when the plan stands still. So is
+    the first day after ``history``, whose outcome is still open. Days that no one person could have studied or planned
     are left out.
     """
-    day, next_year = F.col("date"), year.last + timedelta(days=1)
-    quarter_days = [year.first + timedelta(weeks=13 * quarter) for quarter in (1, 2, 3)]
-    has_both_spans = day.between(year.first + timedelta(span), next_year - timedelta(span))
+    day, next_year = F.col("date"), history.last + timedelta(days=1)
+    quarter_days = [history.first + timedelta(offset) for offset in range(0, history.days, 7 * 13)]
+    has_both_spans = day.between(history.first + timedelta(span), next_year - timedelta(span))
     is_measured = has_both_spans & ((day == F.col(START)) | day.isin(quarter_days))
-    change_day = F.when(is_measured, day).when(day == year.last, next_year)
-    # A learner has at most one measured day per day of the year.
+    change_day = F.when(is_measured, day).when(day == history.last, next_year)
+    # A learner has at most one measured day per calendar day.
     measured = ledger.withColumn("change_days", F.collect_list(change_day).over(Window.partitionBy("learner_id")))
     nearby = F.filter("change_days", lambda other: F.datediff("date", other).between(-span, span - 1))
     possible = F.col("planned").between(0, HOURS_PER_DAY) & F.col("actual").between(0, HOURS_PER_DAY)
@@ -51,7 +51,7 @@ def change_responses(ledger: DataFrame, days: DataFrame, year: Period, span: int
 
 
 def fit_response(responses: DataFrame) -> Column:
-    """Daily hours studied under ``planned_after``, learned from the changes of learners who kept studying.
+    """Daily hours studied under ``planned_after``, learned from all who had been studying, even if they stopped.
 
     A raise and a cut are followed to different degrees, in proportion to how well the learner kept the old plan, and
     large raises less than small ones.
@@ -61,14 +61,14 @@ def fit_response(responses: DataFrame) -> Column:
     raised, cut = F.greatest(step, F.lit(0.0)) * adherence, F.least(step, F.lit(0.0)) * adherence
     seniority = F.coalesce("grade", F.lit(9.5)) - 9.5
     features = [F.col("actual_before"), raised, cut, raised * step, raised * seniority]
-    kept_studying = responses.where((F.col("actual_before") > 0) & (F.col("actual_after") > 0))
-    return fit_hours(kept_studying, F.col("actual_after"), features, passes=6)
+    settled = responses.where((F.col("actual_before") > 0) & F.col("actual_after").isNotNull())
+    return fit_hours(settled, F.col("actual_after"), features, passes=6)
 
 
 def recommend_schedule(
-    ledger: DataFrame, days: DataFrame, learners: DataFrame, year: Period, break_even: float | None = None
+    ledger: DataFrame, days: DataFrame, learners: DataFrame, history: Period, break_even: float | None = None
 ) -> DataFrame:
-    """A schedule change for the first day after ``year``, for each learner who is known or was planned in it.
+    """A schedule change for the first day after ``history``, for each learner who is known or was planned in it.
 
     Hours are raised for a learner who is expected to study more than the ``break_even`` share of what is added, and cut
     for one who would give up less than that share of what is taken away. By default it is the average learner's share.
@@ -77,8 +77,9 @@ def recommend_schedule(
     or, without a usable plan, the studying ``peers`` in their grade. The current hours and the expected study stand
     beside it.
     """
-    responses = materialize(with_learner_columns(change_responses(ledger, days, year), learners, "grade"), "responses")
-    upcoming = responses.where(F.col("change_day") > year.last)
+    responses = with_learner_columns(change_responses(ledger, days, history), learners, "grade")
+    responses = materialize(responses, "responses")
+    upcoming = responses.where(F.col("change_day") > history.last)
     response = fit_response(responses)
     if break_even is None:
         break_even = _average_uptake(upcoming, response)
@@ -87,7 +88,7 @@ def recommend_schedule(
     basis = F.when(F.col("is_studying"), "own_study").when(~F.col("is_studying"), "unchanged").otherwise("peers")
     return _filled_from_peers(everyone).select(
         "learner_id",
-        F.lit(year.last + timedelta(days=1)).alias(START),
+        F.lit(history.last + timedelta(days=1)).alias(START),
         *own.drop("learner_id", "is_studying").columns,
         basis.alias("basis"),
     )

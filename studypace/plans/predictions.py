@@ -3,12 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from studypace.models import forecasts, imputation, peers, recommendations, rhythms
+from studypace.operators.business_days import business_days
 from studypace.operators.progress import daily_ledger
 from studypace.operators.schedules import intervals_from_first_change
 from studypace.periods import Period
-from studypace.plans.inputs import FISCAL_YEAR, LAST_QUARTER, LEARNER, activity, changes, query, year_days
+from studypace.plans.inputs import FISCAL_YEAR, LAST_QUARTER, LEARNER, activity, changes, holidays, query
 from studypace.sources.tables import load_table
 
 SCORED_WEEKS = Period(date(2025, 1, 6), date(2025, 3, 30))
@@ -54,7 +56,10 @@ def similar_learners(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_schedule(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Weekday and holiday hours to propose for each learner's next fiscal year."""
     year = Period.fiscal_year(fiscal_year)
-    days, learners = year_days(spark, data_dir, fiscal_year), load_table(spark, data_dir, "learners")
-    intervals = intervals_from_first_change(changes(spark, data_dir), year, LEARNER, "change_id")
-    ledger = daily_ledger(intervals, days, activity(spark, data_dir, year))
-    return recommendations.recommend_schedule(ledger, days, learners, year)
+    # The service stamps arrivals, so unlike a typed date the first of them tells where the log really begins.
+    began = load_table(spark, data_dir, "study_log").agg(F.min(F.to_date("received_at"))).first()[0]
+    history = Period(min(began or year.first, year.first), year.last)
+    days, learners = business_days(history, holidays(spark, data_dir)), load_table(spark, data_dir, "learners")
+    intervals = intervals_from_first_change(changes(spark, data_dir), history, LEARNER, "change_id")
+    ledger = daily_ledger(intervals, days, activity(spark, data_dir, history))
+    return recommendations.recommend_schedule(ledger, days, learners, history)

@@ -15,7 +15,8 @@ from studypace.periods import Period
 from studypace.plans import inputs, predictions
 from studypace.plans.inputs_sql import ACTIVITY, ENTRIES, HOURS, MONDAY, summed
 from studypace.sources.tables import load_table
-from tests.support import assert_matches_sql, entry, frame_of, rows_of, table
+from tests.awkward import write_tables
+from tests.support import assert_matches_sql, change, entry, frame_of, rows_of, table
 
 WEEKS = summed(ACTIVITY, f"learner_id, {MONDAY} AS monday, min(isodow(date)) AS first_weekday")
 IS_SCORED = "week_start BETWEEN DATE '2025-01-06' AND DATE '2025-03-24'"
@@ -210,3 +211,18 @@ def test_recommendations_stretch_the_keen_and_ease_the_struggling(spark):
     assert by_learner[4].weekday_time < 2 and by_learner[4].holiday_time < 2
     assert by_learner[20].weekday_time == by_learner[12].weekday_time > by_learner[21].weekday_time > 0
     assert [by_learner[learner].basis for learner in (0, 12, 20)] == ["unchanged", "own_study", "peers"]
+
+
+@pytest.mark.parametrize(("hours_after_raise", "is_raised"), [(3, True), (0, False)], ids=["followed", "gave up"])
+def test_proposals_learn_from_raises_of_an_earlier_year(spark, tmp_path, hours_after_raise, is_raised):
+    def studied(learner, first, days, hours):
+        return [entry(0, learner, f"{first + timedelta(n):%Y/%m/%d}", actual=hours, at=str(first)) for n in range(days)]
+
+    log = [*studied(100, date(2025, 3, 1), 31, 3), *studied(101, date(2025, 3, 1), 31, 1)]
+    changes = [change(learner, "2023-04-01", 2, 2, learner) for learner in (*range(8), 100, 101)]
+    for learner in range(8):
+        changes.append(change(10 + learner, "2023-06-01", 3, 3, learner))
+        log += studied(learner, date(2023, 5, 1), 31, 2) + studied(learner, date(2023, 6, 1), 28, hours_after_raise)
+    data_dir = write_tables(tmp_path, {"study_log": log, "schedule_changes": changes})
+    keen = predictions.recommend_schedule(spark, data_dir).where("learner_id = 100").first()
+    assert (keen.weekday_time > keen.current_weekday_time) == is_raised

@@ -12,7 +12,7 @@ from studypace.operators.activity import (
     is_known_edit,
     unknown_edits,
 )
-from studypace.operators.summaries import WEEKLY_GROUP, summarise
+from studypace.operators.summaries import WEEKLY_GROUP, counted_detail
 from studypace.sources.storage import KeyedTable, Quarantine, Table
 
 
@@ -69,23 +69,45 @@ class WeeklyDetail:
     def refresh(self, log: DataFrame, edits: DataFrame, batch: str) -> None:
         """Take in new deliveries and edits. The first call builds the table; later ones rewrite the touched groups.
 
-        Those groups are noted before the log changes, since afterwards nothing shows which group an entry has left. A
-        stopped refresh finds the note again under the same ``batch`` name.
+        Only the batch's own entries and groups are read. Before the log changes, a note records those entries and what
+        their groups hold without them. If a refresh stops, the next one first settles that note.
         """
         is_built = self._detail.exists()
-        if is_built and batch not in self._touched.parts():
-            self._touched.write(self._groups_touched_by(log, edits.where(is_known_edit())), batch)
+        if is_built:
+            if self._note() in self._touched.parts():
+                self._settle(batch)
+            self._touched.write(self._without_batch(log, edits.where(is_known_edit())), self._note())
         self._log.add_entries(log, batch)
         self._log.merge_edits(edits, batch)
-        entries = dated_activity(self._log.read())
-        touched = self._touched.read(batch) if is_built else None
-        if touched is not None:
-            entries = join_null_safe(entries, touched, WEEKLY_GROUP, "left_semi")
-        self._detail.merge(summarise(entries, WEEKLY_GROUP, F.count("*").alias("entries")), batch, removed=touched)
+        if is_built:
+            self._settle(batch)
+        else:
+            self._detail.merge(counted_detail(_amounts(self._log.read(), 1)), batch)
 
     def read(self) -> DataFrame:
         return self._detail.read()
 
-    def _groups_touched_by(self, log: DataFrame, edits: DataFrame) -> DataFrame:
-        before_edits = self._log.read(matching=edits.select("entry_id"))
-        return dated_activity(union_all(log, edits, before_edits)).select(*WEEKLY_GROUP).distinct()
+    def _note(self) -> str:
+        """A note holds for one state of the detail only."""
+        return f"version{self._detail.version()}"
+
+    def _without_batch(self, log: DataFrame, edits: DataFrame) -> DataFrame:
+        """Each ``entry_id`` of the batch, and for every group that they leave or may enter the sums of all others."""
+        arrived = union_all(log, edits)
+        entry_ids = arrived.select("entry_id").distinct()
+        withdrawn = counted_detail(union_all(_amounts(self._log.read(matching=entry_ids), -1), _amounts(arrived, 0)))
+        stored = self._detail.read(matching=withdrawn.select(*WEEKLY_GROUP))
+        return union_all(counted_detail(union_all(stored, withdrawn)), entry_ids)
+
+    def _settle(self, batch: str) -> None:
+        """Add the noted entries, as the log now has them, to the noted groups."""
+        note = self._touched.read(self._note())
+        others = note.where(F.col("entry_id").isNull())
+        entries = _amounts(self._log.read(matching=note.select("entry_id").dropna()), 1)
+        self._detail.merge(counted_detail(union_all(others, entries)).where("entries > 0"), batch, removed=others)
+
+
+def _amounts(entries: DataFrame, times: int) -> DataFrame:
+    """What each dated entry adds to its group when it is counted so many times."""
+    hours = ((F.col(name) * times).alias(name) for name in ("actual", "target"))
+    return dated_activity(entries).select(*WEEKLY_GROUP, F.lit(times).alias("entries"), *hours)

@@ -98,3 +98,9 @@ def compare_hours(rows: DataFrame, by: Sequence[ColumnOrName], is_new: Column) -
         .when((F.col("old_actual") != F.col("new_actual")) | (F.col("old_target") != F.col("new_target")), "changed")
     )
     return rows.groupBy(*by).agg(*sums).withColumn("change_kind", change_kind).where(F.col("change_kind").isNotNull())
+
+
+def counted_detail(amounts: DataFrame) -> DataFrame:
+    """The weekly detail of ``entries``, ``actual`` and ``target``, in types that stay the same when it is added to."""
+    sums = sum_actual_target(amounts, WEEKLY_GROUP, total("entries").alias("entries"))
+    return with_achievement(sums.withColumns({name: F.col(name).cast("decimal(28,4)") for name in MEASURES[:2]}))

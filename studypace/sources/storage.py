@@ -8,9 +8,11 @@ the earlier table readable, and a job may read a table while it writes the next
 import logging
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,18 +32,32 @@ CSV_OPTIONS = {
 
 _LOG = logging.getLogger(__name__)
 _WRITE_NAME = re.compile(r"([0-9]+)-([\w.-]+)")
+# A fold is named for its level and for the number of the first write that it stands for.
+_FOLD_NAME = re.compile(r"fold([0-9]+)\.([0-9]+)")
+_LISTED_KEYS = 100
 
 
 class _Write(NamedTuple):
     number: int
     part: str
     folder: str
-    finished: bool
+
+    @property
+    def level(self) -> int:
+        fold = _FOLD_NAME.match(self.part)
+        return int(fold[1]) if fold else 0
+
+    @property
+    def first_number(self) -> int:
+        fold = _FOLD_NAME.match(self.part)
+        return int(fold[2]) if fold else self.number
 
 
 class Table:
     """A table made of named parts, such as fiscal years or micro-batches. Writing a part again replaces it."""
 
+    PARTS_PER_FOLD = 16
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self._spark = spark
         self._root = Folder(spark, path)
@@ -57,7 +73,23 @@ class Table:
         self._save(rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"), folder)
         _LOG.info("Published %s", folder)
         self._schema = self._schema or rows.schema
-        return self._load([folder])
+        return self.load([folder])
+
+    def append(self, rows: DataFrame, part: str) -> DataFrame:
+        """:meth:`write` for a stream, which only ever repeats its latest part.
+
+        Earlier parts are folded into one whenever enough of a level have piled up, so a reader opens a number of
+        folders that grows with the logarithm of the batches.
+        """
+        while part not in self.parts():
+            current = self._current()
+            kept, pile = current[: -self.PARTS_PER_FOLD], current[-self.PARTS_PER_FOLD :]
+            if len(pile) < self.PARTS_PER_FOLD or pile[0].level != pile[-1].level:
+                break
+            parts = [write.part for write in pile]
+            name = self._fold_name(f"fold{pile[0].level + 1}.{kept[-1].number + 1 if kept else 0}", parts)
+            self.write(self.read(*parts).hint("rebalance"), name)
+        return self.write(rows, part)
 
     def read(self, *parts: str) -> DataFrame:
         """The current rows of the given parts, or of all of them."""
@@ -65,12 +97,11 @@ class Table:
         missing = [part for part in parts if part not in current]
         if missing or not current:
             raise FileNotFoundError(f"{self._root.path} has no finished write of {', '.join(missing) or 'any part'}")
-        return self._load([current[part] for part in parts or current])
+        return self.load([current[part] for part in parts or current])
 
     def parts(self) -> dict[str, str]:
         """The folder that holds the current files of each part, oldest first."""
-        latest = {write.part: write for write in self._writes() if write.finished}
-        return {write.part: write.folder for write in sorted(latest.values())}
+        return {write.part: write.folder for write in self._current()}
 
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned writes, which a retention job may remove once their readers are done."""
@@ -81,18 +112,30 @@ class Table:
         return max((write.number for write in self._writes()), default=0) + 1
 
     def _writes(self) -> list[_Write]:
-        writes = []
-        for match in filter(None, map(_WRITE_NAME.fullmatch, self._root.names())):
-            name, number, part = match.group(0, 1, 2)
-            if name not in self._known_finished and self._root.contains(f"{name}/_SUCCESS"):
-                self._known_finished.add(name)
-            writes.append(_Write(int(number), part, f"{self._root.path}/{name}", name in self._known_finished))
-        return sorted(writes)
+        matches = filter(None, map(_WRITE_NAME.fullmatch, self._root.names()))
+        return sorted(_Write(int(match[1]), match[2], f"{self._root.path}/{match[0]}") for match in matches)
+
+    def _current(self) -> list[_Write]:
+        """The latest finished write of each part, oldest first. What a fold stands for is skipped unopened."""
+        latest, folded_from = {}, float("inf")
+        for write in reversed(self._writes()):
+            if write.number < folded_from and write.part not in latest and self._is_finished(write):
+                latest[write.part], folded_from = write, write.first_number
+        return sorted(latest.values())
+
+    def _is_finished(self, write: _Write) -> bool:
+        name = write.folder.rpartition("/")[2]
+        if name not in self._known_finished and self._root.contains(f"{name}/_SUCCESS"):
+            self._known_finished.add(name)
+        return name in self._known_finished
+
+    def _fold_name(self, label: str, parts: Sequence[str]) -> str:
+        return label
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.parquet(folder)
 
-    def _load(self, folders: list[str]) -> DataFrame:
+    def load(self, folders: list[str]) -> DataFrame:
         return self._spark.read.load(folders, "parquet", self._schema)
 
 
@@ -103,18 +146,80 @@ class DocumentTable(Table):
         writer.option("parquet.block.row.count.limit", 256).parquet(folder)
 
 
-class CsvTable(Table):
-    """A table kept as UTF-8 CSV files, each with a header."""
-
+class _CsvWrites(Table):
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.options(**CSV_OPTIONS).csv(folder)
 
-    def _load(self, folders: list[str]) -> DataFrame:
+    def load(self, folders: list[str]) -> DataFrame:
         # The reader turns an empty field into the null marker. With the default marker, "" would be null as well.
         reader = self._spark.read.options(**CSV_OPTIONS)
         return reader.csv(folders, self._schema, multiLine=True, nullValue="\N{NULL}")
 
 
+class CsvTable:
+    """An export as UTF-8 CSV files with headers, which other tools always find in the folder ``current``.
+
+    New files are written under ``_writes``, which readers skip, and take the place of ``current`` once they are whole.
+    The export that they replace is moved there in turn.
+    """
+
+    _MARK = "_export"
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+        self._spark = spark
+        self._root = Folder(spark, path)
+        self._writes = _CsvWrites(spark, f"{self._root.path}/_writes", schema)
+        self.folder = f"{self._root.path}/current"
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Publish ``rows`` and return them as stored."""
+        replaces = self._root.contains("current")
+        if replaces and not self._root.contains(f"current/{self._MARK}"):
+            raise FileExistsError(f"{self.folder} is not an earlier export, and is left as it is")
+        self._writes.write(rows, "new")
+        written = self._writes.parts()["new"]
+        Folder(self._spark, f"{written}/{self._MARK}").create()
+        if replaces:
+            self._root.move("current", written.removesuffix("new") + "replaced")
+        self._root.move(written.removeprefix(f"{self._root.path}/"), self.folder)
+        _LOG.info("Exported %s", self.folder)
+        return self.read()
+
+    def read(self) -> DataFrame:
+        return self._writes.load([self.folder])
+
+
+class SortedTable(Table):
+    """A table whose files are sorted by one column in short pages, so that :func:`among` skips most of them."""
+
+    def __init__(self, spark: SparkSession, path: str, column: str):
+        super().__init__(spark, path)
+        self._column = column
+
+    def write(self, rows: DataFrame, part: str = "all") -> DataFrame:
+        return super().write(rows.sortWithinPartitions(self._column), part)
+
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.option("parquet.page.row.count.limit", 2048).parquet(folder)
+
+
+def among(batch: DataFrame, column: str) -> Column:
+    """A filter that the scan can apply and that keeps at least the rows with one of the batch's values in ``column``.
+
+    It lists the values if they are few, and otherwise gives their range.
+    """
+    key = F.col(column)
+    values = batch.select(key).distinct().take(_LISTED_KEYS + 1)
+    if len(values) <= _LISTED_KEYS:
+        return reduce(or_, (key.eqNullSafe(_typed(value, batch, column)) for (value,) in values), F.lit(False))
+    lowest, highest = (_typed(value, batch, column) for value in batch.agg(F.min(key), F.max(key)).first())
+    return key.between(lowest, highest) | key.isNull()
+
+
+def _typed(value: object, rows: DataFrame, column: str) -> Column:
+    return F.lit(None if value is None else str(value)).cast(rows.schema[column].dataType)
+
+
 class Quarantine(Table):
     """The rows that a job sets aside, kept under its ``output``."""
 
@@ -132,6 +237,9 @@ class DatedTable(Table):
     def write_days(self, rows: DataFrame, days: Period, label: str = "days") -> DataFrame:
         return self.write(rows, self.part_name(days, label))
 
+    def append_days(self, rows: DataFrame, days: Period, batch: str) -> DataFrame:
+        return self.append(rows, self.part_name(days, batch))
+
     def read_days(self, days: Period, column: str) -> DataFrame:
         """The rows whose ``column`` falls on one of the days."""
         parts = self.parts_within(days)
@@ -148,6 +256,10 @@ class DatedTable(Table):
     def part_name(days: Period, label: str) -> str:
         return f"{label}_{days.name}"
 
+    def _fold_name(self, label: str, parts: Sequence[str]) -> str:
+        spans = [Period.from_name(part) for part in parts]
+        return self.part_name(Period(min(days.first for days in spans), max(days.last for days in spans)), label)
+
 
 class KeyedTable:
     """A table updated by key: a merge writes only the rows it changes, and a read takes each key's latest rows.
@@ -161,7 +273,7 @@ class KeyedTable:
     _FOLDED = "folded"
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16):
-        self._table = Table(spark, path)
+        self._table = SortedTable(spark, path, keys[0])
         self._keys = list(keys)
         self._compact_after = compact_after
 
@@ -181,13 +293,15 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that equal one of its rows in all of its columns.
 
-        That filter comes first, so looking up a batch small enough to broadcast shuffles only the rows it finds.
+        ``matching`` has the first key, by which the files are sorted, so a small batch reads only the pages around its
+        own rows and shuffles only those it finds.
         """
         parts = self._live_parts()
-        rows = self._table.read(*parts)
+        near = F.lit(True) if matching is None else among(matching, self._keys[0])
+        rows = self._table.read(*parts).where(near)
         if matching is not None:
             rows = join_null_safe(rows, matching.distinct(), matching.columns, "left_semi")
-        return _unstamped(self._not_replaced_in(parts[1:], rows))
+        return _unstamped(self._not_replaced_in(parts[1:], rows, near))
 
     def exists(self) -> bool:
         return bool(self._table.parts())
@@ -197,6 +311,10 @@ class KeyedTable:
         merges = self._merges()
         return merges[-1].rpartition(".")[0] if merges else None
 
+    def version(self) -> int:
+        """A number that changes with every finished merge."""
+        return max((int(merge.rpartition(".")[2]) for merge in self._merges()), default=0)
+
     def obsolete_folders(self) -> list[str]:
         """Writes that were compacted or that never finished; see :meth:`Table.obsolete_folders`."""
         needed = self._live_parts() + self._merges()[-1:]
@@ -215,19 +333,19 @@ class KeyedTable:
             parts = parts[:1] + parts[parts.index(self._FOLDED) :]
         return parts
 
-    def _not_replaced_in(self, parts: Sequence[str], rows: DataFrame) -> DataFrame:
+    def _not_replaced_in(self, parts: Sequence[str], rows: DataFrame, near: Column) -> DataFrame:
         if not parts:
             return rows
-        changed = self._table.read(*parts).groupBy(*self._keys).agg(F.max("_version").alias("_latest"))
+        changed = self._table.read(*parts).where(near).groupBy(*self._keys).agg(F.max("_version").alias("_latest"))
         return join_null_safe(rows, changed, self._keys, "left_anti", F.col("_version") < F.col("_latest"))
 
     def _compact(self) -> None:
         base, *later = self._live_parts()
         changes = self._table.read(*later)
         if 4 * changes.count() < self._table.read(base).count():
-            self._table.write(self._not_replaced_in(later, changes), self._FOLDED)
+            self._table.write(self._not_replaced_in(later, changes, F.lit(True)), self._FOLDED)
         else:
-            self._table.write(_stamped(self.read(), self._table.next_number()), self._SNAPSHOT)
+            self._table.write(_stamped(self.read().orderBy(*self._keys), self._table.next_number()), self._SNAPSHOT)
 
 
 def _stamped(rows: DataFrame, version: int, removed: bool = False) -> DataFrame:

@@ -1,11 +1,8 @@
 """Counting each delivery once, although the service may send exact copies of it at any later time."""
 
-from collections.abc import Iterator
 from datetime import date
 from typing import NamedTuple, Self
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,17 +44,4 @@ class AppendOnceTable(DatedTable):
         if others:
             seen = self.read(*others).where(extent.covers())
             new = new.join(seen, extent.id_column, "left_anti").select(rows.columns)
-        return self.write_days(new, extent.days, batch)
-
-
-def thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Drop the copies that are read together, ahead of ``dropDuplicates`` in a stream that keeps its state in Spark.
-
-    Streaming deduplication does not combine before its shuffle, so a flood of copies would all meet in one task.
-    """
-
-    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(first_of_each_key, stream.schema)
+        return self.append_days(new, extent.days, batch)

@@ -46,7 +46,7 @@ class EditTrail(StreamingJob):
         if batch == self._waiting.last_batch():
             return
         entries = rows.where(F.col("edit_id").isNull()).select(*_ENTRY_COLUMNS)
-        self._entries.write_days(entries, Extent.of(entries).days, batch)
+        self._entries.append_days(entries, Extent.of(entries).days, batch)
         edits = rows.where(F.col("edit_id").isNotNull()).select(*_EDIT_COLUMNS)
         waited = self._waiting.read() if self._waiting.exists() else edits.limit(0)
         edits = union_all(edits, waited)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypace.operators.activity import ACTIVITY_COLUMNS, ENTRY_VALUES, dated_activity, undated_entries, with_week
-from studypace.operators.summaries import WEEKLY_GROUP, summarise
+from studypace.frames import union_all
+from studypace.operators.activity import ACTIVITY_COLUMNS, ENTRY_VALUES, dated_activity, undated_entries
+from studypace.operators.summaries import WEEKLY_GROUP, counted_detail
 from studypace.sources.storage import KeyedTable
-from studypace.streaming.deduplication import AppendOnceTable, Extent, thin_out_copies
-from studypace.streaming.runtime import STATE_SETTINGS, StreamingJob
+from studypace.streaming.deduplication import AppendOnceTable, Extent
+from studypace.streaming.runtime import StreamingJob
 
 
 class LogIngest(StreamingJob):
@@ -32,25 +33,25 @@ class LogIngest(StreamingJob):
 class LiveWeeklyDetail(StreamingJob):
     """Keeps hours against target per learner, week and category current; a batch writes only the groups it changed.
 
-    Any week can change again, so there is no watermark: the sums and the entry ids stay in Spark's state store, on
-    disk. In return a batch costs only its own size, without a look at the stored table.
+    Any week can change again, so there is no watermark and no stream state. A batch drops the copies of entries that
+    are stored within its extent, and adds the rest to the stored sums of their groups.
     """
 
-    inputs = {"study_log": ("entry_id", *ENTRY_VALUES)}
-    output_mode = "update"
-    state_settings = STATE_SETTINGS
+    inputs = {"study_log": ("entry_id", *ENTRY_VALUES, "received_at")}
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         super().__init__(spark, inbox, output)
+        self._entries = AppendOnceTable(spark, f"{output}/entries")
         self._detail = KeyedTable(spark, f"{output}/weekly_detail", WEEKLY_GROUP)
 
-    def stream(self) -> DataFrame:
-        rows = dated_activity(super().stream()).drop("date_text", "week")
-        entries = thin_out_copies(rows, "entry_id").dropDuplicates(["entry_id"])
-        return summarise(with_week(entries), WEEKLY_GROUP, F.count("*").alias("entries"))
-
     def handle(self, rows: DataFrame, batch: str) -> None:
-        self._detail.merge(rows, batch)
+        if batch == self._detail.last_batch():
+            return
+        dated = dated_activity(rows).drop("date_text", "date")
+        amounts = self._entries.append_new(dated, Extent.of(rows), batch).withColumn("entries", F.lit(1))
+        if self._detail.exists():
+            amounts = union_all(amounts, self._detail.read(matching=amounts.select(*WEEKLY_GROUP)))
+        self._detail.merge(counted_detail(amounts), batch)
 
     def read(self) -> DataFrame:
         return self._detail.read()

@@ -13,8 +13,8 @@ from studypace.operators.large_groups import with_running_total
 from studypace.operators.progress import weekly_plan
 from studypace.operators.summaries import sum_actual_target
 from studypace.periods import Period
-from studypace.sources.storage import KeyedTable, Quarantine, Table
-from studypace.sources.workspace import materialize
+from studypace.sources.storage import KeyedTable, Quarantine, SortedTable, Table, among
+from studypace.sources.workspace import new_folder
 from studypace.streaming.deduplication import AppendOnceTable, Extent
 from studypace.streaming.runtime import STATE_SETTINGS, StreamingJob
 
@@ -51,7 +51,7 @@ class WeekClose(StreamingJob):
         # An entry that is delivered out of order, after its week was closed, is late whatever its timestamp says.
         is_late = F.greatest(F.to_date("received_at"), day_literal(earlier_clock)) >= deadline
         dated = entries.withColumn("week_start", week_start("date"))
-        self.late_entries.write(dated.where(is_late), batch)
+        self.late_entries.append(dated.where(is_late), batch)
         amounts = dated.where(~is_late).withColumns({"entries": F.lit(1), "is_new": F.lit(True)})
         if last_batch is not None:
             amounts = union_all(amounts, self._open_weeks.read())
@@ -60,7 +60,7 @@ class WeekClose(StreamingJob):
             sums = [F.col(name).cast(_SUM_TYPE) for name in ("actual", "target")]
             is_due = deadline <= day_literal(clock)
             closed = weeks.where(is_due).select(*self._WEEK, "entries", *sums)
-            self._statements.write(closed.withColumn("achievement_rate", achievement_rate()), batch)
+            self._statements.append(closed.withColumn("achievement_rate", achievement_rate()), batch)
             changed = weeks.where(~is_due & F.col("is_new")).select(*self._WEEK, "entries", *sums)
             self._open_weeks.merge(changed, f"{batch}_{clock}", removed=closed)
 
@@ -90,7 +90,8 @@ class PlanReached(StreamingJob):
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, calendar: DataFrame, year: Period):
         super().__init__(spark, inbox, output)
-        self._plan = materialize(weekly_plan(calendar).where(F.col("planned") > 0), "weekly-plan")
+        planned = weekly_plan(calendar).where(F.col("planned") > 0)
+        self._plan = SortedTable(spark, new_folder(spark, "weekly-plan"), "learner_id").write(planned)
         self._year = year
         self._entries = AppendOnceTable(spark, f"{output}/entries")
         self._balances = KeyedTable(spark, f"{output}/week_balances", self._WEEK)
@@ -110,7 +111,7 @@ class PlanReached(StreamingJob):
                 (F.col("first.balance") + F.col("planned")).alias("actual"),
                 "planned",
             )
-            self._notices.write(notices, batch)
+            self._notices.append(notices, batch)
             self._balances.merge(weeks.select(*self._WEEK, "balance", is_reached.alias("is_reached")), batch)
 
     def read(self) -> DataFrame:
@@ -119,7 +120,7 @@ class PlanReached(StreamingJob):
     def _openings(self, entries: DataFrame) -> DataFrame:
         """The entries' planned weeks that have no notice yet, with their balance so far in place of ``actual``."""
         touched = entries.select(*self._WEEK)
-        weeks = self._plan.join(touched.distinct(), list(self._WEEK), "left_semi")
+        weeks = self._plan.where(among(touched, "learner_id")).join(touched.distinct(), list(self._WEEK), "left_semi")
         opening = -F.col("planned")
         if self._balances.exists():
             weeks = weeks.join(self._balances.read(matching=touched), list(self._WEEK), "left")
@@ -166,7 +167,7 @@ class InactivityAlerts(StreamingJob):
         )
 
     def handle(self, rows: DataFrame, batch: str) -> None:
-        self._alerts.write(rows, batch)
+        self._alerts.append(rows, batch)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -41,7 +41,7 @@ class UploadReports(StreamingJob):
             reported = stored.select("learner_id", upload_order().alias("reported"))
             newest = join_null_safe(newest, reported, ["learner_id"], "left_anti", F.col("reported") >= upload_order())
         with cached(parse_lines(rows, STUDY_LAYOUT)) as lines, cached(newest):
-            self.quarantine.write(rejected_uploads(rows, lines, STUDY_LAYOUT), batch)
+            self.quarantine.append(rejected_uploads(rows, lines, STUDY_LAYOUT), batch)
             reports = summarise(
                 good_lines(lines),
                 ["learner_id", "category", "file_id"],
@@ -72,7 +72,7 @@ class PlanRefresh(StreamingJob):
         self.quarantine = Quarantine(spark, output)
 
     def handle(self, rows: DataFrame, batch: str) -> None:
-        self.quarantine.write(unreadable_changes(rows), batch)
+        self.quarantine.append(unreadable_changes(rows), batch)
         changes = filter_effective_schedule(readable_changes(rows), self._year.last)
         if self._history.exists():
             changes = union_all(changes, self._history.read(matching=changes.select("learner_id")))

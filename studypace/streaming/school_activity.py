@@ -36,7 +36,7 @@ class SchoolActivity(StreamingJob):
         entries = self._entries.append_new(rows, extent, batch)
         slot = F.window("received_at", _STEP).start.alias("slot")
         sums = sum_actual_target(entries, ["learner_id", slot], F.count("*").alias("entries"))
-        self._slots.write_days(with_learner_columns(sums, self._learners, "school_id"), extent.days, batch)
+        self._slots.append_days(with_learner_columns(sums, self._learners, "school_id"), extent.days, batch)
         # A touched period may have begun the day before the batch's first, and may run into the day after its last.
         starts, reach = extent.days.widened(before=1), extent.days.widened(before=1, after=1)
         slots = self._slots.read_days(reach, "slot")

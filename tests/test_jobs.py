@@ -38,7 +38,7 @@ def write_files(folder: Path, texts: dict[str, str]) -> str:
 
 
 def csv_files(spark, path: Path) -> list[list[list[str]]]:
-    files = sorted(Path(CsvTable(spark, str(path)).parts()["all"]).glob("*.csv"))
+    files = sorted(Path(CsvTable(spark, str(path)).folder).glob("*.csv"))
     return [list(csv.reader(file.read_text(encoding="utf-8").splitlines(keepends=True))) for file in files]
 
 

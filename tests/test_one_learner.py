@@ -2,7 +2,6 @@
 
 import json
 from datetime import date, timedelta
-from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -16,7 +15,6 @@ from studypace.operators.holidays import holiday_dimension
 from studypace.operators.schedules import plan_calendar
 from studypace.periods import Period
 from studypace.sources.holiday_feed import read_holiday_responses
-from studypace.sources.storage import CsvTable
 from studypace.sources.uploads import SCHEDULE_LAYOUT, STUDY_LAYOUT, read_csv
 from studypace.vocabulary import PERIOD_LABELS, SCHEDULE_HEADER, STUDY_HEADER, SUBJECTS, WEEKDAY_MARKS
 from tests.support import frame_of, hours, rows_of
@@ -138,7 +136,7 @@ def test_calendar(schedule, holidays):
 def test_calendar_written_twice_is_one_ordered_file(spark, schedule, holidays, tmp_path):
     for _ in range(2):
         write_calendar_csv(plan_calendar(schedule, holidays, Period.fiscal_year(2024)), str(tmp_path), single_file=True)
-    (file,) = Path(CsvTable(spark, str(tmp_path)).parts()["all"]).glob("*.csv")
+    (file,) = tmp_path.glob("current/*.csv")
     header, *lines = file.read_text(encoding="utf-8").splitlines()
     assert header == "date,weekday_name,is_holiday,holiday_name,hours"
     assert (lines[0], lines[5]) == ("2024-04-01,Monday,false,,1", "2024-04-06,Saturday,true,週末,2")
@@ -153,3 +151,21 @@ def test_a_trusted_file_that_is_broken_fails_the_run(spark, tmp_path, text):
     (tmp_path / "log.csv").write_text(text, encoding="utf-8")
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_csv(spark, str(tmp_path), STUDY_LAYOUT).collect()
+
+
+def test_a_plan_per_subject_gives_all_targets_of_five_weeks(spark, holidays):
+    changes = [
+        (subject, start, hours(target * factor), hours(2 * target * factor))
+        for subject, (target, _) in STUDIED.items()
+        for start, factor in ((date(2024, 4, 1), 1), (date(2024, 4, 15), 2))
+    ]
+    schema = "category string, apply_start_dt date, weekday_time decimal(18,4), holiday_time decimal(18,4)"
+    plan = plan_calendar(frame_of(spark, schema, changes), holidays, Period.fiscal_year(2024), ["category"])
+    factors = "1111122 1111122 2222244 2222244 4222444".replace(" ", "")
+    expected = [
+        (subject, FIRST_WEEK.first + timedelta(offset), target * int(factor))
+        for subject, (target, _) in STUDIED.items()
+        for offset, factor in enumerate(factors)
+    ]
+    assert len(expected) == 175
+    assert rows_of(plan.where("date <= '2024-05-05'"), "category", "date", "hours") == sorted(expected)

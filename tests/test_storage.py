@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from studypace.sources.storage import CsvTable, KeyedTable, Table
-from studypace.sources.workspace import ScratchFolder, materialize, shared_folder, stored_copy
+from studypace.sources.workspace import ScratchFolder, WorkingCopy, drafts, materialize, shared_folder, stored_copy
 from tests.support import frame_of, in_order, rows_of
 
 
@@ -92,3 +92,45 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "/shared/"})) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_other_tools_find_each_exported_row_once_after_a_stop_and_a_rerun(spark, tmp_path):
+    def exported() -> list[tuple]:
+        rows = rows_of(spark.read.csv(f"{tmp_path}/current", header=True))
+        assert rows == rows_of(spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True))
+        return rows
+
+    CsvTable(spark, str(tmp_path)).write(spark.range(2))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        CsvTable(spark, str(tmp_path)).write(spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id"))
+    assert exported() == [("0",), ("1",)]
+    for first in (5, 6):
+        CsvTable(spark, str(tmp_path)).write(spark.range(first, first + 1))
+        assert exported() == [(str(first),)]
+
+
+def test_an_export_leaves_a_folder_that_is_not_its_own(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        CsvTable(spark, str(tmp_path)).write(spark.range(1))
+
+
+def test_appended_parts_are_folded_without_doubling_a_repeated_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Table, "PARTS_PER_FOLD", 3)
+    for number in [0, 0, 1, 2, 3, 3, 4, 5, 6, 7, 8, 9, 9, 10]:
+        table = Table(spark, str(tmp_path), "id long")
+        table.append(spark.range(number, number + 1), f"batch{number}")
+        assert len(table.parts()) <= 5
+    assert rows_of(table.read()) == [(number,) for number in range(11)] and len(table.parts()) == 3
+
+
+def test_loops_and_long_jobs_release_their_working_copies(spark):
+    def is_stored(rows) -> bool:
+        return all(Path(file.removeprefix("file://")).exists() for file in rows.inputFiles())
+
+    state = WorkingCopy("numbers")
+    with drafts(spark) as store:
+        draft = store(spark.range(3), "numbers")
+        first = state.replace(draft)
+    second = state.replace(first.where("id > 0"))
+    assert not is_stored(draft) and not is_stored(first) and second.count() == 2

@@ -10,6 +10,7 @@ from studypace.cli import main
 from studypace.frames import with_double_hours
 from studypace.operators.schedules import learner_calendars
 from studypace.plans import incremental_sql, inputs
+from studypace.sources.storage import Table
 from studypace.sources.tables import load_table
 from studypace.streaming.edit_trail import EditTrail
 from studypace.streaming.log_tables import LiveWeeklyDetail, LogIngest
@@ -73,7 +74,7 @@ def test_log_ingest(spark, awkward_dir, folders):
 
 
 def test_weekly_detail(spark, awkward_dir, folders):
-    job = run_with_stops(lambda: LiveWeeklyDetail(spark, *folders), out_of_order(spark, awkward_dir, "study_log"), 1)
+    job = run_with_stops(lambda: LiveWeeklyDetail(spark, *folders), out_of_order(spark, awkward_dir, "study_log"), 2)
     assert_result(job, awkward_dir, incremental_sql.STREAM_WEEKLY_DETAIL)
 
 
@@ -170,8 +171,17 @@ def test_a_small_replay_keeps_one_state_store_per_core_and_leaves_the_session_al
     wide = spark.newSession()
     wide.conf.set("spark.sql.shuffle.partitions", "200")
     before = wide.conf.getAll
-    job = LiveWeeklyDetail(wide, *folders)
-    replay(job, [{"study_log": table(wide, "study_log", entry(1))}])
+    job = InactivityAlerts(wide, *folders)
+    replay(job, [{"study_log": table(wide, "study_log", entry(1), entry(2, at="2024-06-01"))}])
     stores = [path for path in Path(job.output, "checkpoint/state/0").iterdir() if path.name.isdigit()]
     assert len(stores) == spark.sparkContext.defaultParallelism
-    assert rows_of(job.read(), "entries") == [(1,)] and wide.conf.getAll == before
+    assert rows_of(job.read(), "learner_id") == [(1,)] and wide.conf.getAll == before
+
+
+def test_small_batches_are_folded_and_a_very_late_copy_still_counts_once(spark, folders, monkeypatch):
+    monkeypatch.setattr(Table, "PARTS_PER_FOLD", 2)
+    job, days = LiveWeeklyDetail(spark, *folders), [1, 2, 3, 4, 1]
+    for number, day in enumerate(days):
+        job.handle(table(spark, "study_log", entry(day, at=f"2024-0{day}-01")), f"batch{number}")
+    assert rows_of(job.read(), "entries", "actual") == [(4, 4)]
+    assert len(Table(spark, f"{job.output}/entries").parts()) == 2

@@ -10,11 +10,11 @@ from pyspark.sql import SparkSession
 
 from studypace.functions.dates import SATURDAY_AND_SUNDAY
 from studypace.jobs.activity_table import prepare_activity
-from studypace.jobs.calendars import backfill_plan_years, run_fiscal_calendar
+from studypace.jobs.calendars import backfill_plan_years, check_holidays, run_fiscal_calendar
 from studypace.jobs.current_log import WeeklyDetail
 from studypace.jobs.merged_uploads import MergedUploads
 from studypace.jobs.nightly import run_nightly_progress
-from studypace.jobs.reports import run_period_report, run_study_summaries
+from studypace.jobs.reports import run_log_report, run_period_report, run_study_summaries
 from studypace.operators.holidays import holiday_dimension
 from studypace.periods import FISCAL_START_MONTH, Period
 from studypace.plans import inputs
@@ -63,6 +63,8 @@ _OPTIONS = {
     "inbox": {"help": "the folder into which deliveries are moved"},
     "output": {"help": "the folder to write under"},
     "rebuild": {"action": "store_true", "help": "recompute what is already stored"},
+    "strict-holidays": {"action": "store_true", "help": "fail instead of warning if a year's holidays are unusable"},
+    "log-csv": {"help": "one study log in CSV, of any size"},
     "follow": {"action": "store_true", "help": "keep running instead of stopping when the inbox is read"},
     "close": {"action": "store_true", "help": "the feeds have ended: read the inbox, then settle what still waits"},
 }
@@ -96,15 +98,18 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", **_OPTIONS[option])
         return command
 
-    add("calendar", run_fiscal_calendar, "plan a year", "fiscal-year schedules holidays", "start-month weekend-days")
+    calendar_options = "start-month weekend-days strict-holidays"
+    add("calendar", run_fiscal_calendar, "plan a year", "fiscal-year schedules holidays", calendar_options)
     add("summaries", run_study_summaries, "write the summaries of a date range", "start end uploads")
     add("report", run_period_report, "write the chart bars of a date range", "start end uploads")
+    add("log-report", run_log_report, "export the three charts of one large log file", "start end log-csv")
     add("activity", _load_activity, "load a date range into the typed activity table", "start end log")
-    add("backfill", _backfill, "store the plans of several years", "years changes holidays", "rebuild")
+    add("backfill", _backfill, "store the plans of several years", "years changes holidays", "rebuild strict-holidays")
     add("merge-uploads", _merge_uploads, "merge study files into the current activity table", "uploads batch")
     add("refresh", _refresh, "merge deliveries and edits into the log and its weekly detail", "log edits batch")
-    add("nightly", run_nightly_progress, "publish each learner's status", "run-date data-dir", "rebuild")
-    stream = add("stream", _stream, "run or resume a streaming job", "inbox", "data-dir fiscal-year follow close")
+    add("nightly", run_nightly_progress, "publish each learner's status", "run-date data-dir", "rebuild strict-holidays")
+    stream_options = "data-dir fiscal-year strict-holidays follow close"
+    stream = add("stream", _stream, "run or resume a streaming job", "inbox", stream_options)
     stream.add_argument("name", choices=STREAMS)
     query = add("query", _query, "store the result of a named query", "data-dir", "fiscal-year period as-of")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
@@ -115,9 +120,13 @@ def _load_activity(spark: SparkSession, start: str, end: str, log: str, output:
     prepare_activity(read_table(spark, log, "study_log"), Period.parse(start, end), output)
 
 
-def _backfill(spark: SparkSession, years: list[int], changes: str, holidays: str, rebuild: bool, output: str) -> None:
-    lookup = holiday_dimension(read_holiday_responses(spark, holidays))
-    backfill_plan_years(read_table(spark, changes, "schedule_changes"), lookup, years, output, rebuild)
+def _backfill(
+    spark: SparkSession, years: list[int], changes: str, holidays: str, strict_holidays: bool, output: str, **options
+) -> None:
+    responses, delivered = read_holiday_responses(spark, holidays), read_table(spark, changes, "schedule_changes")
+    for year in years:
+        check_holidays(responses, Period.fiscal_year(year), strict_holidays)
+    backfill_plan_years(delivered, holiday_dimension(responses), years, output, **options)
 
 
 def _merge_uploads(spark: SparkSession, uploads: str, batch: str, output: str) -> None:
@@ -137,7 +146,9 @@ def _stream(spark: SparkSession, name: str, inbox: str, output: str, follow: boo
         job.close()
 
 
-def _side_inputs(spark: SparkSession, name: str, data_dir: str | None, fiscal_year: int | None) -> dict[str, object]:
+def _side_inputs(
+    spark: SparkSession, name: str, data_dir: str | None, fiscal_year: int | None, strict_holidays: bool
+) -> dict[str, object]:
     """What a stream needs beside its inbox."""
     job = STREAMS[name]
     if job not in (SchoolActivity, PlanRefresh, PlanReached):
@@ -148,9 +159,11 @@ def _side_inputs(spark: SparkSession, name: str, data_dir: str | None, fiscal_ye
         return {"learners": load_table(spark, data_dir, "learners")}
     if fiscal_year is None:
         raise UsageError(f"{name} needs --fiscal-year")
+    year = Period.fiscal_year(fiscal_year)
+    check_holidays(load_table(spark, data_dir, "holiday_payloads"), year, strict_holidays)
     if job is PlanRefresh:
-        return {"holidays": inputs.holidays(spark, data_dir), "year": Period.fiscal_year(fiscal_year)}
-    return {"calendar": inputs.learner_days(spark, data_dir, fiscal_year), "year": Period.fiscal_year(fiscal_year)}
+        return {"holidays": inputs.holidays(spark, data_dir), "year": year}
+    return {"calendar": inputs.learner_days(spark, data_dir, fiscal_year), "year": year}
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, output: str, period: list[str] | None, **scope) -> None:

@@ -1,5 +1,6 @@
 """Jobs that publish plan calendars."""
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,46 @@ from studypace.functions.dates import SATURDAY_AND_SUNDAY, month_start
 from studypace.functions.labels import plain_hours
 from studypace.functions.measures import total
 from studypace.operators.business_days import business_days
-from studypace.operators.holidays import holiday_dimension, require_holiday_years
-from studypace.operators.schedules import learner_calendars, plan_calendar, schedule_anchor
+from studypace.operators.holidays import USABLE_STATUSES, holiday_coverage, holiday_dimension, year_statuses
+from studypace.operators.schedules import START, learner_calendars, plan_calendar, schedule_anchor
 from studypace.operators.sheets import log_sheets
-from studypace.operators.uploads import latest_files
+from studypace.operators.uploads import latest_file_ids, latest_files
 from studypace.periods import FISCAL_START_MONTH, Period
 from studypace.sources.holiday_feed import read_holiday_responses
 from studypace.sources.storage import CsvTable, DocumentTable, Quarantine, Table
 from studypace.sources.uploads import SCHEDULE_LAYOUT, good_lines, parse_lines, read_uploads, rejected_uploads
 from studypace.sources.workspace import materialize
 
+_LOG = logging.getLogger(__name__)
+
+
+def check_holidays(responses: DataFrame, days: Period, strict: bool = False) -> dict[int, str]:
+    """Warn of each calendar year of ``days`` whose holidays would be planned as working days, or fail if ``strict``.
+
+    Returns those years with their status.
+    """
+    years = range(days.first.year, days.last.year + 1)
+    asked = year_statuses(responses.where(F.col("source_year").isin(*years)))
+    statuses = dict.fromkeys(years, "not_requested") | dict(asked.select("source_year", "status").collect())
+    lacking = {year: status for year, status in statuses.items() if status not in USABLE_STATUSES}
+    for year, status in lacking.items():
+        complaint = f"The holidays of {year} are not usable ({status}) for the plan from {days.first}"
+        if strict:
+            raise ValueError(complaint)
+        _LOG.warning(complaint)
+    return lacking
+
+
+def check_holiday_coverage(responses: DataFrame, changes: DataFrame, required_year: int | None = None) -> DataFrame:
+    """Report on all fiscal years of the feed. Warns of those that cannot be planned; fails for ``required_year``."""
+    if required_year is not None:
+        check_holidays(responses, Period.fiscal_year(required_year), strict=True)
+    first_starts = changes.groupBy("learner_id").agg(F.min(START).alias("first_start"))
+    coverage = materialize(holiday_coverage(responses, first_starts), "holiday-coverage")
+    for row in coverage.where(~F.col("status").isin(*USABLE_STATUSES)).collect():
+        _LOG.warning("Fiscal year %s cannot be planned: %s is %s", row.fiscal_year, row.source_year, row.status)
+    return coverage
+
 
 def run_fiscal_calendar(
     spark: SparkSession,
@@ -29,20 +60,24 @@ def run_fiscal_calendar(
     output: str,
     start_month: int = FISCAL_START_MONTH,
     weekend_days: Sequence[int] = SATURDAY_AND_SUNDAY,
+    strict_holidays: bool = False,
 ) -> DataFrame:
     """Plan a fiscal year from each learner's latest schedule file and publish it as CSV in ``output/calendar``.
 
     Unreadable files, bad lines of the files used and learners without an anchor go to ``output/quarantine``. Nothing
-    is written if the holiday feed lacks one of the year's two calendar years. Returns the files, read back.
+    is written if the feed never answered for a calendar year that holds one of the days or, with ``strict_holidays``,
+    if its answer is broken. Returns the files in ``output/calendar/current``, read back.
     """
     responses = read_holiday_responses(spark, holidays)
-    require_holiday_years(responses, fiscal_year)
     year, keys = Period.fiscal_year(fiscal_year, start_month), ["learner_id"]
+    for source_year, status in check_holidays(responses, year, strict_holidays).items():
+        if status != "broken":
+            raise ValueError(f"The holiday feed has no successful response for {source_year}")
     files = read_uploads(spark, schedules, SCHEDULE_LAYOUT)
-    current = latest_files(files, SCHEDULE_LAYOUT)
-    with cached(parse_lines(current, SCHEDULE_LAYOUT)) as lines:
+    with cached(parse_lines(latest_files(files, SCHEDULE_LAYOUT), SCHEDULE_LAYOUT)) as lines:
         changes = good_lines(lines)
-        unanchored = current.join(schedule_anchor(changes, year.first, keys), keys, "left_anti")
+        anchors = schedule_anchor(changes, year.first, keys)
+        unanchored = latest_file_ids(files, SCHEDULE_LAYOUT).join(anchors, keys, "left_anti")
         rejected = union_all(
             rejected_uploads(files, lines, SCHEDULE_LAYOUT),
             unanchored.select("file_id", "learner_id", F.lit("no_anchor").alias("reason")),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from studypace.frames import union_all
 from studypace.functions.measures import achievement_rate, or_zero, over_target, total
+from studypace.jobs.calendars import check_holidays
 from studypace.operators.activity import apply_edits, dated_activity, filter_date_range, undated_entries, unknown_edits
 from studypace.operators.holidays import holiday_dimension
 from studypace.operators.schedules import START, learner_calendars, unreadable_changes
@@ -18,13 +19,19 @@ from studypace.sources.tables import ARRIVAL_COLUMNS, load_table
 
 
 def run_nightly_progress(
-    spark: SparkSession, run_date: date, data_dir: str, output: str, rebuild: bool = False
+    spark: SparkSession,
+    run_date: date,
+    data_dir: str,
+    output: str,
+    rebuild: bool = False,
+    strict_holidays: bool = False,
 ) -> DataFrame:
     """Publish in ``output/status`` the progress from the start of the fiscal year through the eve of ``run_date``.
 
     The run sees only what had arrived before that midnight, so a date can be rerun later with the same result. Each
     stage is a table with a part per run date. Stages already stored for the date are skipped unless ``rebuild`` is
-    set; the status is always published anew, and other dates are left alone.
+    set; the status is always published anew, and other dates are left alone. Missing holidays give a warning, or with
+    ``strict_holidays`` an error before anything is written.
     """
     eve = run_date - timedelta(days=1)
     year = Period.fiscal_year_around(eve)
@@ -39,6 +46,7 @@ def run_nightly_progress(
         return table.write(build(), part) if rebuild or part not in table.parts() else table.read(part)
 
     log, edits, changes, responses = map(arrived, ("study_log", "log_edits", "schedule_changes", "holiday_payloads"))
+    check_holidays(responses, year, strict_holidays)
     entries = stage("current_log", lambda: apply_edits(log, edits))
     stage("quarantine", lambda: _rejected_rows(entries, edits, changes))
     calendar = stage("plan_calendar", lambda: learner_calendars(changes, holiday_dimension(responses), year))

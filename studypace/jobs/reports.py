@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from studypace.frames import cached, union_all
 from studypace.functions.dates import falls_in
-from studypace.functions.labels import plain_hours
+from studypace.functions.labels import period_label, plain_hours
 from studypace.operators.activity import with_week
 from studypace.operators.large_groups import number_sorted_rows
 from studypace.operators.pivots import interleave_actual_target
 from studypace.operators.requests import invalid_requests, period_reports, valid_requests
-from studypace.operators.series import period_total_series
+from studypace.operators.series import measure_series, period_total_series
 from studypace.operators.summaries import (
     MEASURES,
     period_total,
@@ -25,8 +25,16 @@ from studypace.operators.summaries import (
 from studypace.operators.uploads import latest_files
 from studypace.periods import Period
 from studypace.sources.storage import CsvTable, Quarantine, Table
-from studypace.sources.uploads import STUDY_LAYOUT, good_lines, parse_lines, read_uploads, rejected_uploads
-from studypace.vocabulary import SUBJECT_COLUMNS, WEEKLY_LABELS
+from studypace.sources.uploads import (
+    STUDY_LAYOUT,
+    good_lines,
+    parse_large_file,
+    parse_lines,
+    read_uploads,
+    rejected_uploads,
+)
+from studypace.sources.workspace import materialize
+from studypace.vocabulary import ACTUAL, SUBJECT_COLUMNS, TARGET, WEEKLY_LABELS
 
 _KEYS = ("learner_id",)
 
@@ -56,6 +64,31 @@ def run_study_summaries(spark: SparkSession, start: str, end: str, uploads: str,
     return stacked.select(*_KEYS, "grain", "week", "category", *MEASURES)
 
 
+def run_log_report(spark: SparkSession, start: str, end: str, log_csv: str, output: str) -> DataFrame:
+    """Export the data of all three charts of one log file of any size, for a ``YYYY/MM/DD`` range.
+
+    ``weekly_stacked``, ``weekly_total`` and ``period_total`` each go to ``output/NAME/current`` as CSV under the
+    report's headings, and bad lines to ``output/quarantine``. Returns the files read back, told apart by ``chart``.
+    """
+    period = Period.parse(start, end)
+    lines = parse_large_file(spark, log_csv, STUDY_LAYOUT)
+    rejected = lines.where(F.col("status") != "ok").select("status", "bad_text").toDF("reason", "text")
+    Quarantine(spark, output).write(rejected)
+    detail = materialize(weekly_detail(with_week(good_lines(lines).where(falls_in("date", period)))), "weekly-detail")
+    stacked = _bars(detail, ["week", "category"], ACTUAL, TARGET)
+    charts = {
+        "weekly_stacked": stacked.select(period_label("week", "kind").alias("period"), "*"),
+        "weekly_total": _bars(weekly_total(detail), ["week", "category"], *map(WEEKLY_LABELS.get, MEASURES[:2])),
+        "period_total": _bars(period_total(detail), ["category"], ACTUAL, TARGET),
+    }
+    exported = []
+    for chart, bars in charts.items():
+        table = CsvTable(spark, f"{output}/{chart}", relabel_columns(bars, WEEKLY_LABELS).schema)
+        stored = table.write(relabel_columns(_as_typed(bars, "hours", "over_target"), WEEKLY_LABELS))
+        exported.append(stored.toDF(*bars.columns).withColumn("chart", F.lit(chart)))
+    return union_all(*exported).select("chart", "week", "category", "kind", "period", "hours", *MEASURES[2:])
+
+
 def export_labelled_summary(summary: DataFrame, path: str, labels: Mapping[str, str] = WEEKLY_LABELS) -> DataFrame:
     """Publish a summary as CSV files under the headings of ``labels``, sorted across the files in name order.
 
@@ -63,10 +96,7 @@ def export_labelled_summary(summary: DataFrame, path: str, labels: Mapping[str,
     """
     groups = [name for name in summary.columns if name not in MEASURES]
     numbered = number_sorted_rows(sort_by_group_keys(summary), "row_no")
-    typed_hours = {name: plain_hours(name) for name in ("actual", "target", "over_target")}
-    sheet = numbered.drop("row_no").withColumns(
-        {**typed_hours, "achievement_rate": F.col("achievement_rate").cast("decimal(38,1)")}
-    )
+    sheet = _as_typed(numbered.drop("row_no"), "actual", "target", "over_target")
     CsvTable(summary.sparkSession, path).write(relabel_columns(sheet, labels))
     return numbered.select(*groups, "row_no", *MEASURES)
 
@@ -78,6 +108,18 @@ def answer_report_requests(requests: DataFrame, activity: DataFrame, output: str
     return Table(spark, f"{output}/reports").write(period_reports(valid_requests(requests), activity))
 
 
+def _bars(summary: DataFrame, by: list[str], actual: str, target: str) -> DataFrame:
+    """Two rows for each group of a summary, whose ``kind`` is the given name of the actual or of the target."""
+    bars = measure_series(summary, {"actual": actual, "target": target}, [*by, *MEASURES[2:]])
+    return bars.select(*by, "kind", "hours", *MEASURES[2:])
+
+
+def _as_typed(rows: DataFrame, *hours: str) -> DataFrame:
+    """Hours without trailing zeros and the rate without an exponent, as a person would type them."""
+    rate = F.col("achievement_rate").cast("decimal(38,1)")
+    return rows.withColumns({**{name: plain_hours(name) for name in hours}, "achievement_rate": rate})
+
+
 @contextmanager
 def _uploaded_activity(spark: SparkSession, uploads: str, period: Period, output: str) -> Iterator[DataFrame]:
     """The period's good lines of each learner's latest study file; what cannot be read goes to the quarantine."""

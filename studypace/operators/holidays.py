@@ -1,11 +1,13 @@
 """The holiday lookup, from responses that overlap and revise each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studypace.frames import with_computed
 from studypace.functions.dates import fiscal_year_of
-from studypace.sources.holiday_feed import holiday_entries, successful
+from studypace.sources.holiday_feed import body_status, holiday_entries, successful
+
+USABLE_STATUSES = ("ok", "empty")
 
 
 def yearly_responses(responses: DataFrame, earliest: bool = False) -> DataFrame:
@@ -36,10 +38,32 @@ def holiday_dimension(responses: DataFrame, earliest: bool = False) -> DataFrame
     return dedupe_holidays(entries).where(F.col("holiday_name").isNotNull())
 
 
-def require_holiday_years(responses: DataFrame, fiscal_year: int) -> None:
-    """Fail unless both calendar years of a fiscal year were fetched, rather than plan holidays as working days."""
-    needed = {fiscal_year, fiscal_year + 1}
-    fetched = successful(responses).where(F.col("source_year").isin(needed)).select("source_year").distinct()
-    missing = sorted(needed - {row.source_year for row in fetched.collect()})
-    if missing:
-        raise ValueError(f"The holiday feed has no successful response for {', '.join(map(str, missing))}")
+def year_statuses(responses: DataFrame) -> DataFrame:
+    """For each ``source_year`` asked for, its latest successful ``fetch_id`` and the ``status`` of that body."""
+    latest = yearly_responses(responses).select("source_year", "fetch_id", body_status().alias("status"))
+    return responses.select("source_year").distinct().join(latest, "source_year", "left").fillna({"status": "failed"})
+
+
+def holiday_coverage(responses: DataFrame, first_starts: DataFrame) -> DataFrame:
+    """The state of both calendar years behind each fiscal year in the feed's range, and whether it ``can_plan``.
+
+    ``first_starts`` has each learner's earliest ``first_start``, from which ``planned_learners`` are counted.
+    """
+    first, last = responses.agg(F.min("source_year"), F.max("source_year")).first()
+    first, last = (0, -1) if first is None else (first, last)
+    year = F.col("fiscal_year")
+    years = responses.sparkSession.range(first, last + 1).select(F.col("id").cast("int").alias("fiscal_year"))
+    halves = years.withColumn("source_year", F.explode(F.array(year, year + 1)))
+    named = holiday_dimension(responses).groupBy("fiscal_year", F.year("date").alias("source_year"))
+
+    first_planned = F.greatest(fiscal_year_of(F.date_sub("first_start", 1)) + 1, F.lit(first))
+    joining = first_starts.groupBy(first_planned.alias("fiscal_year")).count().where(year <= last)
+    planned = joining.select(F.explode(F.sequence(year, F.lit(last))).alias("fiscal_year"), "count").groupBy(year)
+    can_plan = F.bool_and(F.col("status").isin(*USABLE_STATUSES)).over(Window.partitionBy(year)).alias("can_plan")
+    return (
+        halves.join(year_statuses(responses), "source_year", "left")
+        .join(named.agg(F.count("*").alias("holidays")), ["fiscal_year", "source_year"], "left")
+        .join(planned.agg(F.sum("count").alias("planned_learners")), "fiscal_year", "left")
+        .fillna({"status": "not_requested", "holidays": 0, "planned_learners": 0})
+        .select("fiscal_year", "source_year", "fetch_id", "status", can_plan, "holidays", "planned_learners")
+    )

@@ -10,6 +10,7 @@ from studypace.functions.measures import or_zero, over_target
 from studypace.operators.business_days import date_spine
 from studypace.operators.ranges import PIECE, join_pieces, split_by_months_in_use
 from studypace.operators.summaries import sum_actual_target, summarise
+from studypace.sources.workspace import materialize
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
@@ -32,7 +33,9 @@ def period_reports(requests: DataFrame, activity: DataFrame) -> DataFrame:
     The work for a learner's month is therefore bounded, however many requests ask for it.
     """
     daily = sum_actual_target(activity, ["learner_id", "date", "category"])
-    pieces = split_by_months_in_use(requests, "first", "last", activity, ["learner_id"])
+    requesters = requests.select("learner_id").distinct()
+    daily = materialize(join_null_safe(daily, requesters, ["learner_id"], "left_semi"), "requested-days")
+    pieces = split_by_months_in_use(requests, "first", "last", daily, ["learner_id"])
     piece = ["learner_id", *PIECE]
     matched = join_pieces(daily, pieces.select(*piece).distinct(), ["learner_id"])
     piece_sums = sum_actual_target(matched, [*piece, "category"])

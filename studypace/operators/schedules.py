@@ -138,6 +138,14 @@ def intervals_from_first_change(changes: DataFrame, year: Period, keys: Sequence
     return cut_year(schedule_timeline(changes, keys, order_by), opening, F.lit(year.last), keys)
 
 
+def intervals_from_anchor(changes: DataFrame, year: Period, keys: Sequence[str], order_by: str) -> DataFrame:
+    """Intervals from each schedule's anchor, lead-in included, to the end of ``year``. Blanks are left unfilled."""
+    points = spread(change_points(filter_effective_schedule(changes, year.last), keys, order_by), *keys)
+    first_start = F.min("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from")).alias("first_start")
+    intervals = points.withColumnRenamed(START, "valid_from").select("*", until_next_interval(keys, year), first_start)
+    return intervals.where((F.col("first_start") <= year.first) & (F.col("valid_to") >= year.first)).drop("first_start")
+
+
 def until_next_interval(keys: Sequence[str], year: Period) -> Column:
     """The ``valid_to`` of rows that hold from ``valid_from`` until the next with the same keys, or the year's end."""
     next_from = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from"))

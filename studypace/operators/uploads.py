@@ -23,6 +23,12 @@ def latest_files(files: DataFrame, layout: Layout) -> DataFrame:
     return files.where(has_header(layout)).groupBy("learner_id").agg(newest).select("learner_id", "file.*")
 
 
+def latest_file_ids(files: DataFrame, layout: Layout) -> DataFrame:
+    """The ``learner_id`` and ``file_id`` of :func:`latest_files`, found without moving any text."""
+    readable = files.where(has_header(layout))
+    return readable.groupBy("learner_id").agg(F.max(upload_order())["file_id"].alias("file_id"))
+
+
 def validate_uploads(files: DataFrame, layout: Layout) -> DataFrame:
     """A ``verdict`` on every file, with its good and bad lines, its first bad line and whether it was sent before."""
     is_bad = F.col("status") != "ok"

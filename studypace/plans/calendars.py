@@ -1,9 +1,8 @@
 """Queries that turn schedules into planned hours, and audit them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypace.frames import spread
 from studypace.jobs import calendars as jobs
 from studypace.operators import balancing, plan_audits, schedules, schools, sheets
 from studypace.operators.activity import distinct_entries
@@ -137,6 +136,12 @@ def filter_effective_schedule(spark: SparkSession, data_dir: str, fiscal_year: i
     return schedules.filter_effective_schedule(inputs.changes(spark, data_dir), year.first)
 
 
+@query
+def holiday_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fiscal years lack usable holiday responses, and how many learners' calendars depend on them."""
+    return jobs.check_holiday_coverage(load_table(spark, data_dir, "holiday_payloads"), inputs.changes(spark, data_dir))
+
+
 @query
 def schedule_anchor(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """The start date from which each learner's fiscal year is planned."""
@@ -147,22 +152,22 @@ def schedule_anchor(spark: SparkSession, data_dir: str, fiscal_year: int = FISCA
 @query
 def join_schedule_changes(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Each learner's days from their anchor to the year's end, with hours only on the days a change starts."""
-    anchors = spread(schedule_anchor(spark, data_dir, fiscal_year), *LEARNER)
-    days = date_spine(anchors, "anchor", F.lit(Period.fiscal_year(fiscal_year).last)).drop("anchor")
-    points = schedules.change_points(inputs.changes(spark, data_dir), LEARNER, "change_id")
-    return schedules.join_schedule_changes(days, points, LEARNER)
+    days = date_spine(_from_anchor(spark, data_dir, fiscal_year), "valid_from", "valid_to")
+    starts = F.col("date") == F.col("valid_from")
+    return days.select(*LEARNER, "date", *(F.when(starts, F.col(name)).alias(name) for name in schedules.HOURS_COLUMNS))
 
 
 @query
 def forward_fill(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Both scheduled values on each learner's days from their anchor on, carried forward from the changes."""
-    return schedules.forward_fill(join_schedule_changes(spark, data_dir, fiscal_year), schedules.HOURS_COLUMNS, LEARNER)
+    return _filled_days(_from_anchor(spark, data_dir, fiscal_year), F.col("valid_from"))
 
 
 @query
 def trim_to_fiscal_year(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """Both scheduled values on each day of the fiscal year, with the lead-in from the anchor dropped."""
-    return schedules.trim_to_fiscal_year(forward_fill(spark, data_dir, fiscal_year), fiscal_year)
+    first_day = F.greatest("valid_from", F.lit(Period.fiscal_year(fiscal_year).first))
+    return _filled_days(_from_anchor(spark, data_dir, fiscal_year), first_day)
 
 
 @query
@@ -176,3 +181,13 @@ def pick_daily_hours(spark: SparkSession, data_dir: str, fiscal_year: int = FISC
 def select_calendar_columns(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR) -> DataFrame:
     """The subject plans in the layout of a published calendar, with day and holiday names."""
     return schedules.select_calendar_columns(inputs.subject_days(spark, data_dir, fiscal_year), [*LEARNER, "category"])
+
+
+def _from_anchor(spark: SparkSession, data_dir: str, fiscal_year: int) -> DataFrame:
+    year = Period.fiscal_year(fiscal_year)
+    return schedules.intervals_from_anchor(inputs.changes(spark, data_dir), year, LEARNER, "change_id")
+
+
+def _filled_days(intervals: DataFrame, first_day: Column) -> DataFrame:
+    filled = schedules.forward_fill(intervals, schedules.HOURS_COLUMNS, LEARNER, "valid_from")
+    return date_spine(filled, first_day, "valid_to").select(*LEARNER, "date", *schedules.HOURS_COLUMNS)

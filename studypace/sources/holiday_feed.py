@@ -1,6 +1,6 @@
 """Landed responses of the holiday service, which answers with one JSON document per calendar year."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypace.functions.dates import parse_iso_date
@@ -41,15 +41,11 @@ def holiday_entries(responses: DataFrame) -> DataFrame:
 
     A body that is not one complete JSON object has no entries. An element without a readable date keeps its row.
     """
-    # from_json stops after the first value. Counting the body as one of two array elements exposes trailing text.
-    is_one_value = F.json_array_length(F.concat(F.lit("["), "json_text", F.lit(",0]"))) == 2
-    # Elements are parsed one by one, so that an odd element does not take the whole array with it.
-    elements = F.from_json("json_text", "holidays array<string>", _STRICT_JSON)["holidays"]
     entry = F.from_json("element", "date string, name string", _STRICT_JSON)
     return (
         successful(responses)
-        .where(is_one_value)
-        .select("fetch_id", "source_year", F.posexplode(elements).alias("entry_no", "element"))
+        .where(_is_one_value())
+        .select("fetch_id", "source_year", F.posexplode(_elements()).alias("entry_no", "element"))
         .select(
             "fetch_id",
             "entry_no",
@@ -58,3 +54,19 @@ def holiday_entries(responses: DataFrame) -> DataFrame:
             entry["name"].alias("holiday_name"),
         )
     )
+
+
+def body_status() -> Column:
+    """``broken`` for a body that is not one complete JSON object, ``empty`` for one without entries, else ``ok``."""
+    is_object = _is_one_value() & F.col("json_text").rlike(r"\A\s*\{") & F.try_parse_json("json_text").isNotNull()
+    return F.when(is_object, F.when(F.array_size(_elements()) > 0, "ok").otherwise("empty")).otherwise("broken")
+
+
+def _is_one_value() -> Column:
+    """A parser stops after the first value. Counting the body as one of two array elements exposes trailing text."""
+    return F.json_array_length(F.concat(F.lit("["), "json_text", F.lit(",0]"))) == 2
+
+
+def _elements() -> Column:
+    """The entries as texts, to be parsed one by one so that an odd one does not take the whole array with it."""
+    return F.from_json("json_text", "holidays array<string>", _STRICT_JSON)["holidays"]

@@ -105,6 +105,24 @@ def parse_lines(files: DataFrame, layout: Layout) -> DataFrame:
         .select(*kept, F.posexplode(F.split("csv_text", r"\r?\n")).alias("position", "line"))
         .where((F.col("position") > 0) & (F.col("line") != ""))
     )
+    return _typed_lines(lines, layout, *kept, (F.col("position") + 1).alias("line_no"))
+
+
+def parse_large_file(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """:func:`parse_lines` for one file of any size, which is read in splits and so gives no line numbers."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.regexp_replace("value", r"\r\z", "").alias("line"), (F.col("_metadata.file_block_start") == 0).alias("opens")
+    )
+    first = lines.where("opens").first()
+    if first is None or first.line.removeprefix(BYTE_ORDER_MARK) != layout.header:
+        raise ValueError(f"{path} does not begin with the header {layout.header}")
+    # The low 33 bits of this id count the rows of a partition.
+    is_header = F.col("opens") & (F.col("place") % (1 << 33) == 0)
+    below = lines.withColumn("place", F.monotonically_increasing_id()).where(~is_header & (F.col("line") != ""))
+    return _typed_lines(below, layout)
+
+
+def _typed_lines(lines: DataFrame, layout: Layout, *kept: Column | str) -> DataFrame:
     width = len(layout.columns)
     field = {name: F.nullif(F.get("fields", index), F.lit("")) for index, name in enumerate(layout.columns)}
     hours_readable = reduce(and_, (field[name].isNull() | field[name].rlike(_HOURS) for name in layout.hours_columns))
@@ -124,7 +142,6 @@ def parse_lines(files: DataFrame, layout: Layout) -> DataFrame:
     }
     return lines.select(
         *kept,
-        (F.col("position") + 1).alias("line_no"),
         "status",
         F.when(F.col("status") != "ok", F.col("line")).alias("bad_text"),
         *(F.when(F.col("status") == "ok", value).alias(name) for name, value in values.items()),

@@ -22,7 +22,10 @@ HOURS_UNIT = "時間"
 
 # Column headings of the weekly summaries and of the summaries over a whole period.
 WEEKLY_LABELS = {
+    "period": "期間",
     "week": "週",
+    "kind": "種別",
+    "hours": "時間",
     "category": "科目",
     "actual": "週間実績計",
     "target": "週間目標計",

@@ -15,7 +15,7 @@ from studypace.streaming.edit_trail import EditTrail
 from studypace.streaming.replay import deliver
 from studypace.vocabulary import SCHEDULE_HEADER, STUDY_HEADER
 from tests.awkward import write_tables
-from tests.support import change, edit, entry, response, rows_of, table, upload
+from tests.support import change, edit, entry, response, rows_of, settings, table, upload
 
 
 @pytest.fixture(scope="module")
@@ -73,9 +73,9 @@ def test_a_report_from_one_learners_own_file(spark, run, tmp_path):
 def test_a_calendar_with_another_first_month_and_weekend(spark, run, data_dir, tmp_path):
     (tmp_path / "schedule.csv").write_text(f"{SCHEDULE_HEADER}\n2024-01-01,1,5")
     sources = f"--schedules={tmp_path}/schedule.csv", f"--holidays={table_path(data_dir, 'holiday_payloads')}"
-    run("calendar", "--fiscal-year=2024", "--start-month=1", "--weekend-days=5", *sources)
+    run("calendar", "--fiscal-year=2025", "--start-month=1", "--weekend-days=5", *sources)
     days = CsvTable(spark, f"{tmp_path}/calendar").read()
-    assert rows_of(days.agg(F.min("date"), F.max("date"))) == [("2024-01-01", "2024-12-31")]
+    assert rows_of(days.agg(F.min("date"), F.max("date"))) == [("2025-01-01", "2025-12-31")]
     assert rows_of(days.where("hours = '5'").groupBy("weekday_name").count()) == [("Friday", 52)]
 
 
@@ -84,10 +84,11 @@ def test_activity(spark, run, data_dir, tmp_path):
     assert rows_of(read_activity(spark, str(tmp_path)), "date") == [(date(2023, 5, 1),)]
 
 
-def test_backfill(spark, run, data_dir, tmp_path):
+def test_backfill(spark, run, data_dir, tmp_path, caplog):
     changes, holidays = table_path(data_dir, "schedule_changes"), table_path(data_dir, "holiday_payloads")
     run("backfill", "--years", "2023", "2024", f"--changes={changes}", f"--holidays={holidays}")
     assert rows_of(Table(spark, str(tmp_path)).read().groupBy("fiscal_year").sum("hours")) == [(2023, 366), (2024, 730)]
+    assert "The holidays of 2023 are not usable (not_requested)" in caplog.text
 
 
 def test_merge_uploads(spark, run, data_dir, tmp_path):
@@ -115,3 +116,39 @@ def test_closing_a_stream_settles_what_waits(spark, run, data_dir, tmp_path):
     for flags, expected in (([], []), (["--close"], [(1, False)])):
         run("stream", "edit-trail", f"--inbox={trail.inbox}", *flags)
         assert rows_of(trail.read(), "edit_id", "matched") == expected
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "backfill --years 2023 --changes={0}/schedule_changes.parquet --holidays={0}/holiday_payloads.parquet",
+        "nightly --run-date=2024-02-01 --data-dir={0}",
+        "stream plan-refresh --inbox=inbox --data-dir={0} --fiscal-year=2023",
+        "stream plan-reached --inbox=inbox --data-dir={0} --fiscal-year=2023",
+    ],
+)
+def test_every_planner_can_refuse_a_year_without_holidays(spark, run, data_dir, tmp_path, command):
+    with pytest.raises(ValueError, match="holidays of 2023 are not usable"):
+        run(*command.format(data_dir).split(), "--strict-holidays")
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_charts_of_one_log_file_that_is_read_in_splits(spark, run, tmp_path):
+    # The broken lines are made up for the test.
+    lines = [STUDY_HEADER, *['2024/04/01 (月),"a,b",1.5,1'] * 400, "2024/05/01,数学,1,1", "", "x", STUDY_HEADER]
+    arguments = "log-report", "--start=2024/04/01", "--end=2024/04/07", f"--log-csv={tmp_path}/log.csv"
+    (tmp_path / "log.csv").write_text("\r\n".join(lines[1:]), encoding="utf-8")
+    with pytest.raises(ValueError, match="does not begin with"):
+        run(*arguments)
+    (tmp_path / "log.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        run(*arguments)
+    expected = {
+        "weekly_stacked": ("期間,週,科目,種別,時間,達成率(%),目標超過", '24年14週 実績,24年14週,"a,b",実績,600,150.0,200'),
+        "weekly_total": ("週,科目,種別,時間,達成率(%),目標超過", "24年14週,合計,週間実績計,600,150.0,200"),
+        "period_total": ("科目,種別,時間,達成率(%),目標超過", '"a,b",実績,600,150.0,200'),
+    }
+    for chart, first_lines in expected.items():
+        (file,) = tmp_path.glob(f"{chart}/current/*.csv")
+        assert tuple(file.read_text(encoding="utf-8").splitlines()[:-1]) == first_lines
+    assert rows_of(Table(spark, f"{tmp_path}/quarantine").read()) == [("bad_date", STUDY_HEADER), ("bad_shape", "x")]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studypace.models.imputation import estimate_blank_actuals
 from studypace.operators.activity import dated_activity
 from studypace.operators.plan_audits import target_reconciliation
 from studypace.operators.requests import daily_series, period_reports, valid_requests
@@ -59,3 +60,9 @@ def test_a_flood_of_requests_joined_with_the_log(session, capsys, answer):
     request = table(session, "report_requests", (1, 1, "2024/04/01", "2024/04/01", moment("2024-05-01")))
     activity = dated_activity(table(session, "study_log", entry(1)))
     assert was_split(answer(valid_requests(flood(request, "request_id")), activity), capsys)
+
+
+def test_a_hot_account_joined_with_its_habits(session, hot_activity, capsys):
+    # The stored entries then fill several files, as a large log's would.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert was_split(estimate_blank_actuals(hot_activity, inputs.YEAR.first), capsys)

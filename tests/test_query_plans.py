@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from studypace.operators.requests import period_reports, valid_requests
+from studypace.operators.uploads import latest_file_ids
+from studypace.plans import inputs
 from studypace.plans.catalog import named_queries
+from studypace.sources.tables import load_table
+from studypace.sources.uploads import SCHEDULE_LAYOUT
 
 QUERIES = named_queries()
 CORE_QUERIES = [
@@ -63,3 +68,21 @@ def test_planned_days_are_never_shuffled(plan_of, name):
 
 def test_the_leaderboard_is_cut_before_its_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("school_leaderboard")
+
+
+@pytest.mark.parametrize("name", ["join_schedule_changes", "forward_fill", "trim_to_fiscal_year"])
+def test_schedules_are_filled_before_their_days_are_generated(plan_of, name):
+    shuffles = shuffled_columns(plan_of(name))
+    assert shuffles and not any("date" in columns for columns in shuffles)
+
+
+def test_requested_reports_do_not_go_back_to_the_log_once_its_days_are_summed(spark, small_dir):
+    requests = valid_requests(load_table(spark, small_dir, "report_requests"))
+    reports = period_reports(requests, inputs.activity(spark, small_dir))
+    assert not any("study_log" in file for file in reports.inputFiles())
+
+
+def test_the_latest_files_are_named_without_shuffling_their_text(spark, small_dir, capsys):
+    latest_file_ids(load_table(spark, small_dir, "schedule_files"), SCHEDULE_LAYOUT).explain("formatted")
+    above_the_filter = capsys.readouterr().out.partition(") Project")[2].split("\n\n", 1)[1]
+    assert "Exchange" in above_the_filter and "csv_text" not in above_the_filter

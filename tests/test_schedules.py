@@ -4,11 +4,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from studypace.frames import with_double_hours
 from studypace.operators import schedules
 from studypace.operators.business_days import date_spine
 from studypace.operators.holidays import holiday_dimension
 from studypace.periods import Period
-from studypace.plans import calendars
+from studypace.plans import calendars, inputs
+from tests.awkward import write_tables
 from tests.support import change, frame_of, response, rows_of, table
 
 YEAR = Period.fiscal_year(2024)
@@ -61,9 +63,25 @@ def test_the_schedule_in_force_is_anchored_anew_each_fiscal_year(spark):
 
 
 def test_intervals_equal_joining_filling_and_trimming_a_spine(spark, awkward_dir):
-    columns = ("learner_id", "date", "weekday_time", "holiday_time")
+    keys, changes = ["learner_id"], inputs.changes(spark, awkward_dir)
+    spine = date_spine(schedules.schedule_anchor(changes, YEAR.first, keys), "anchor", F.lit(YEAR.last)).drop("anchor")
+    points = with_double_hours(schedules.change_points(changes, keys, "change_id"))
+    joined = schedules.join_schedule_changes(spine, points, keys)
+    filled = schedules.forward_fill(joined, schedules.HOURS_COLUMNS, keys)
+    trimmed = rows_of(schedules.trim_to_fiscal_year(filled, 2024))
+    assert rows_of(calendars.join_schedule_changes(spark, awkward_dir)) == rows_of(joined)
+    assert rows_of(calendars.forward_fill(spark, awkward_dir)) == rows_of(filled)
+    assert rows_of(calendars.trim_to_fiscal_year(spark, awkward_dir)) == trimmed
     expanded = date_spine(calendars.schedule_intervals(spark, awkward_dir), "valid_from", "valid_to")
-    assert rows_of(expanded, *columns) == rows_of(calendars.trim_to_fiscal_year(spark, awkward_dir), *columns)
+    assert rows_of(expanded, *filled.columns) == trimmed
+
+
+def test_the_lead_in_of_a_mistyped_anchor_is_never_generated(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, {"schedule_changes": [change(1, "0024-04-01", 1, 2)]})
+    days = calendars.trim_to_fiscal_year(spark, data_dir)
+    days.explain()
+    above_the_days = capsys.readouterr().out.partition("Generate")[0]
+    assert days.count() == 365 and "Filter" not in above_the_days and "Exchange" not in above_the_days
 
 
 def test_decisive_changes_give_the_same_intervals_as_all_changes(spark):

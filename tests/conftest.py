@@ -13,6 +13,12 @@ TEST_SETTINGS = {
 }
 
 
+def given_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(4, {**TEST_SETTINGS, "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
@@ -23,17 +29,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

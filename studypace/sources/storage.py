@@ -1,6 +1,6 @@
 """Output tables that are replaced whole or not at all.
 
-Every write is an ordinary Spark write into a new numbered folder, such as ``calendar/000002-all``, and counts once
+Every write is an ordinary Spark write into a new numbered folder, such as ``reports/000002-all``, and counts once
 Spark has put its ``_SUCCESS`` marker there. Nothing is changed in place or deleted, so a job that stops halfway leaves
 the earlier table readable, and a job may read a table while it writes the next state. A table has one writer at a time.
 """

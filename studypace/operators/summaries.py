@@ -92,12 +92,16 @@ def compare_hours(rows: DataFrame, by: Sequence[ColumnOrName], is_new: Column) -
         for side, on_side in (("old", ~is_new), ("new", is_new))
         for name in ("actual", "target")
     )
-    change_kind = (
+    return rows.groupBy(*by).agg(*sums).select("*", change_kind()).where(F.col("change_kind").isNotNull())
+
+
+def change_kind() -> Column:
+    """How the ``new_`` sums of a row differ from its ``old_`` ones; null if they do not."""
+    return (
         F.when(F.col("old_actual").isNull(), "added")
         .when(F.col("new_actual").isNull(), "removed")
         .when((F.col("old_actual") != F.col("new_actual")) | (F.col("old_target") != F.col("new_target")), "changed")
-    )
-    return rows.groupBy(*by).agg(*sums).withColumn("change_kind", change_kind).where(F.col("change_kind").isNotNull())
+    ).alias("change_kind")
 
 
 def counted_detail(amounts: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypace.jobs.current_log import CurrentLog, WeeklyDetail
+from studypace.jobs.history import EntryHistory, reissue_reports
 from studypace.jobs.nightly import run_nightly_progress
 from studypace.operators.activity import with_log_date
 from studypace.periods import Period
@@ -35,6 +36,22 @@ def apply_log_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
+def log_entry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every entry with the time it was in force, merged batch by batch."""
+    history = EntryHistory(spark, new_folder(spark, "history"))
+    for number, batch in enumerate(arrival_batches(spark, data_dir, ["study_log", "log_edits"])):
+        history.merge(batch["study_log"], batch["log_edits"], f"batch{number}")
+    return history.read()
+
+
+@query
+def report_reissue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the corrected figures of the reports that late entries and edits have changed since they were made."""
+    tables = (load_table(spark, data_dir, name) for name in ("report_requests", "study_log", "log_edits"))
+    return reissue_reports(*tables, new_folder(spark, "reissue"))
+
+
 @query
 def refresh_weekly_detail(spark: SparkSession, data_dir: str, as_of: date = LAST_QUARTER.first) -> DataFrame:
     """The weekly detail as built before a cut-off day, then refreshed with the later entries and edits."""

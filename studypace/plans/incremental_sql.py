@@ -9,6 +9,7 @@ from studypace.plans.inputs_sql import (
     MONDAY,
     PLAN,
     RATED,
+    REQUESTS,
     SUMS,
     WEEK,
     YEAR_START,
@@ -104,3 +105,44 @@ STREAM_EDIT_MATCHING = """
     FROM log_edits e LEFT JOIN study_log l
         ON l.entry_id = e.entry_id AND received_at BETWEEN edited_at - INTERVAL 14 DAY AND edited_at + INTERVAL 1 HOUR
     WHERE edit_kind IN ('upsert', 'delete')"""
+
+_EVENTS = f"""(
+    SELECT DISTINCT *, coalesce(edited_at, received_at) AS moment, {LOG_DATE} AS date FROM (
+        SELECT *, 'upsert' AS edit_kind FROM study_log
+        UNION ALL BY NAME FROM log_edits WHERE edit_kind IN ('upsert', 'delete')))"""
+
+
+def _states_at(instants: str, keys: str) -> str:
+    return f"""(
+        FROM {instants} JOIN {_EVENTS} USING (entry_id) WHERE moment <= instant
+        QUALIFY row_number() OVER (PARTITION BY {keys}, instant ORDER BY edited_at DESC NULLS LAST, edit_id DESC) = 1)"""
+
+
+LOG_ENTRY_HISTORY = f"""
+    SELECT entry_id, (row_number() OVER (PARTITION BY entry_id ORDER BY instant))::INT AS version,
+           instant AS valid_from, valid_to, learner_id, date_text, category, {HOURS}
+    FROM (SELECT *, lead(instant) OVER (PARTITION BY entry_id ORDER BY instant) AS valid_to FROM (
+        SELECT *, if(edit_kind = 'upsert', to_json((learner_id, date_text, category, actual::TEXT, target::TEXT)), NULL)
+                      AS said
+        FROM {_states_at(f"(SELECT DISTINCT entry_id, moment AS instant FROM {_EVENTS})", "entry_id")}
+        QUALIFY said IS DISTINCT FROM lag(said) OVER (PARTITION BY entry_id ORDER BY instant)))
+    WHERE said IS NOT NULL"""
+
+_REPORT_INSTANTS = f"""(
+    SELECT request_id, learner_id AS asker, first_day, last_day, entry_id, unnest([false, true]) AS is_new,
+           unnest([requested_at, TIMESTAMP 'infinity']) AS instant
+    FROM {REQUESTS} JOIN (SELECT DISTINCT learner_id, entry_id FROM {_EVENTS}) USING (learner_id))"""
+
+REPORT_REISSUE_JOB = f"""
+    SELECT request_id, category, learner_id,
+           CASE WHEN old_actual IS NULL THEN 'added' WHEN new_actual IS NULL THEN 'removed' ELSE 'changed' END
+               AS change_kind,
+           {doubles("old_actual", "old_target", "new_actual", "new_target")}
+    FROM (SELECT request_id, category, learner_id,
+                 sum(coalesce(actual, 0)) FILTER (NOT is_new) AS old_actual,
+                 sum(coalesce(target, 0)) FILTER (NOT is_new) AS old_target,
+                 sum(coalesce(actual, 0)) FILTER (is_new) AS new_actual,
+                 sum(coalesce(target, 0)) FILTER (is_new) AS new_target
+          FROM {_states_at(_REPORT_INSTANTS, "request_id, entry_id")}
+          WHERE edit_kind = 'upsert' AND learner_id = asker AND date BETWEEN first_day AND last_day GROUP BY ALL)
+    WHERE old_actual IS DISTINCT FROM new_actual OR old_target IS DISTINCT FROM new_target"""

@@ -11,6 +11,7 @@ from studypace.cli import main
 from studypace.jobs.activity_table import prepare_activity, read_activity
 from studypace.jobs.calendars import backfill_plan_years, export_log_sheets, run_fiscal_calendar
 from studypace.jobs.current_log import CurrentLog, WeeklyDetail
+from studypace.jobs.history import EntryHistory, reissue_reports
 from studypace.jobs.merged_uploads import MergedUploads
 from studypace.jobs.nightly import run_nightly_progress
 from studypace.jobs.reports import (
@@ -231,3 +232,21 @@ def test_nightly_run_skips_finished_stages_and_keeps_other_dates(spark, tmp_path
     assert status == [(date(2024, 4, 3), 1, 4), (date(2024, 4, 4), 2, 6)]
     rejected = rows_of(Table(spark, str(output / "quarantine")).read("2024-04-03"), "kind", "reason")
     assert rejected == [("edit", "unknown_edit_kind"), ("entry", "bad_date"), ("schedule_change", "null_date")]
+
+
+def test_an_edit_that_changed_nothing_counts_once_an_earlier_one_arrives(spark, tmp_path):
+    history, log = EntryHistory(spark, str(tmp_path)), table(spark, "study_log", entry(1), entry(2))
+    history.merge(log, table(spark, "log_edits", edit(5, 1, at="2024-04-05")), "first")
+    deletions = table(spark, "log_edits", edit(1, 1, "delete", "2024-04-03"), edit(2, 2, "delete", "2024-03-01"))
+    with stopped_at_write(2):
+        history.merge(log, deletions, "second")
+    assert rows_of(history.read(), "entry_id", "version", "valid_to") == [(1, 1, None), (2, 1, None)]
+    history.merge(log, deletions, "second")
+    assert rows_of(history.read(), "entry_id", "version", "valid_to") == [(1, 1, moment("2024-04-03")), (1, 2, None)]
+
+
+def test_a_report_is_corrected_only_for_what_came_after_it(spark, tmp_path):
+    asked = [(n, 1, "2024/4/1", "2024/4/7", moment(at)) for n, at in ((1, "2024-04-01 20:00"), (2, "2024-05-01"))]
+    log, edits = table(spark, "study_log", entry(1)), table(spark, "log_edits", edit(1, 1, category=None, actual=None))
+    corrections = reissue_reports(table(spark, "report_requests", *asked), log, edits, str(tmp_path))
+    assert rows_of(corrections) == [(1, None, 1, "added", None, None, 0, 1), (1, "数学", 1, "removed", 1, 1, None, None)]

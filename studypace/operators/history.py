@@ -80,4 +80,5 @@ def report_corrections(requests: DataFrame, versions: DataFrame, store: Store) -
         for name in ("actual", "target")
     ]
     reports = running.dropna(subset="request_id").groupBy("request_id", "category", "learner_id").agg(*sums)
+    reports = reports.dropna(how="all", subset=["old_actual", "new_actual"])
     return reports.select(*reports.columns[:3], change_kind(), *reports.columns[3:]).dropna(subset="change_kind")

@@ -50,13 +50,13 @@ class RankedSets(NamedTuple):
 def ranked_sets(documents: DataFrame, width: int, percent: int, store: Store) -> RankedSets:
     """Rank every shingle of every document. What is shuffled is not text but postings, of about eight bytes each."""
     numbered = _with_node(documents, store)
-    surveyed = store(_survey(numbered, width), "sets")
+    described = store(_describe_sets(numbered, width), "sets")
     per_class = F.min("node").alias("node"), F.min("identity").alias("first"), F.min_by("lot", "node").alias("lot")
-    classes = store(surveyed.groupBy("fingerprint", "size").agg(*per_class), "classes")
+    classes = store(described.groupBy("fingerprint", "size").agg(*per_class), "classes")
 
-    postings = surveyed.agg(F.sum("size")).first()[0] or 0
+    postings = described.agg(F.sum("size")).first()[0] or 0
     groups = max(postings // _POSTINGS_PER_GROUP, shuffle_width(documents))
-    shared = _shared_postings(numbered, width, groups, _crowded_ranks(surveyed, postings))
+    shared = _shared_postings(numbered, width, groups, _crowded_ranks(described, postings))
     sizes = classes.select("node", "size", (F.col("lot") % groups).alias("destination"))
     contenders = (
         shared.groupBy("destination")
@@ -66,7 +66,7 @@ def ranked_sets(documents: DataFrame, width: int, percent: int, store: Store) ->
             "node long, size long, private long, segments array<array<long>>, prefix array<long>, sketch array<long>",
         )
     )
-    members = surveyed.select("identity", "size", "fingerprint")
+    members = described.select("identity", "size", "fingerprint")
     return RankedSets(members, classes.select("fingerprint", "node", "first"), store(contenders, "contenders"))
 
 
@@ -98,10 +98,10 @@ def _with_node(documents: DataFrame, store: Store) -> DataFrame:
     return marked.select("identity", node.alias("node"), "text")
 
 
-def _survey(numbered: DataFrame, width: int) -> DataFrame:
+def _describe_sets(numbered: DataFrame, width: int) -> DataFrame:
     """Size and fingerprint each set. The last row of a portion also carries ``tallies`` of its frequent shingles."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in in_portions(batches):
             nodes = portion["node"].to_numpy()
             hashes, sizes = shingle_sets(portion["text"], width)
@@ -125,13 +125,13 @@ def _survey(numbered: DataFrame, width: int) -> DataFrame:
 
     identity = numbered.schema["identity"].dataType.simpleString()
     return numbered.mapInArrow(
-        survey, f"identity {identity}, node long, lot long, size long, fingerprint binary, tallies array<long>"
+        describe, f"identity {identity}, node long, lot long, size long, fingerprint binary, tallies array<long>"
     )
 
 
-def _crowded_ranks(surveyed: DataFrame, postings: int) -> np.ndarray:
+def _crowded_ranks(described: DataFrame, postings: int) -> np.ndarray:
     """The ranks of the shingles with too many holders to count in one place: ``_CROWDED_ONE_IN`` of them at most."""
-    tallies = surveyed.select(F.explode("tallies").alias("shingle")).groupBy("shingle")
+    tallies = described.select(F.explode("tallies").alias("shingle")).groupBy("shingle")
     estimates = tallies.agg((F.count("*") * _HOLDERS_PER_TALLY).alias("holders"))
     crowded = estimates.where(F.col("holders") > postings // _CROWDED_ONE_IN).toArrow()
     return _ranks(crowded["shingle"].to_numpy(), crowded["holders"].to_numpy())

@@ -19,8 +19,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     chance = random.Random(5)
     sources = ["books", "news", "web", None]
     clean = [document(number, prose(chance, chance.randint(100, 200)), sources[number % 4]) for number in range(80)]
+    planted = [document(100, clean[0][1]), document(101, clean[1][1] + " end")]
     # The address is made up for the test.
-    planted = [document(100, clean[0][1]), document(101, clean[1][1] + " end"), document(102, f"{prose(chance, 150)} a@b.co")]
+    planted.append(document(102, f"{prose(chance, 150)} a@b.co"))
     spoiled = [document(number, junk(chance, 150), sources[number % 4]) for number in range(200, 260)]
     odd = [clean[2], document(None, clean[3][1], None, None), document(300, None), document(301, "")]
     labels = [(doc_id, int(doc_id < 200)) for doc_id, *_ in clean[:50] + spoiled[:40]]

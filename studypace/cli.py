@@ -109,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     add("merge-uploads", _merge_uploads, "merge study files into the current activity table", "uploads batch")
     add("refresh", _refresh, "merge deliveries and edits into the log and its weekly detail", "log edits batch")
     add("history", _merge_history, "merge deliveries and edits into the history of entries", "log edits batch")
-    add("nightly", run_nightly_progress, "publish each learner's status", "run-date data-dir", "rebuild strict-holidays")
+    add("nightly", run_nightly_progress, "publish learners' status", "run-date data-dir", "rebuild strict-holidays")
     stream_options = "data-dir fiscal-year strict-holidays follow close"
     stream = add("stream", _stream, "run or resume a streaming job", "inbox", stream_options)
     stream.add_argument("name", choices=STREAMS)

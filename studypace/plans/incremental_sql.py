@@ -115,7 +115,8 @@ _EVENTS = f"""(
 def _states_at(instants: str, keys: str) -> str:
     return f"""(
         FROM {instants} JOIN {_EVENTS} USING (entry_id) WHERE moment <= instant
-        QUALIFY row_number() OVER (PARTITION BY {keys}, instant ORDER BY edited_at DESC NULLS LAST, edit_id DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY {keys}, instant ORDER BY edited_at DESC NULLS LAST, edit_id DESC) = 1)"""
 
 
 LOG_ENTRY_HISTORY = f"""

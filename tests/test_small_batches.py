@@ -16,6 +16,7 @@ STORED = 120_000
 
 
 def for_many_learners(row: DataFrame, key: str) -> DataFrame:
+    """The row once for each of many learners, whose id is also its ``key``."""
     numbered = row.withColumn(key, F.explode(F.sequence(F.lit(1).cast("long"), F.lit(STORED))))
     return numbered.withColumn("learner_id", F.col(key))
 

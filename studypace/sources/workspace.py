@@ -124,11 +124,12 @@ def drafts(spark: SparkSession) -> Iterator[Store]:
 
     Within the block, the shuffle files behind a copy are released as soon as it is written.
     """
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    was_off = spark.conf.get(_RELEASE_SHUFFLES) != "true"
+    if was_off:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         with ScratchFolder(spark, "drafts") as folder:
             yield lambda rows, purpose: stored_copy(rows, f"{folder}/{purpose}-{uuid.uuid4().hex}")
     finally:
-        if earlier != "true":
-            spark.conf.set(_RELEASE_SHUFFLES, earlier)
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")

@@ -12,6 +12,7 @@ from studypace.functions.dates import SATURDAY_AND_SUNDAY
 from studypace.jobs.activity_table import prepare_activity
 from studypace.jobs.calendars import backfill_plan_years, check_holidays, run_fiscal_calendar
 from studypace.jobs.current_log import WeeklyDetail
+from studypace.jobs.erasure import PERSONAL_TABLES, erase_closed_accounts
 from studypace.jobs.history import EntryHistory
 from studypace.jobs.merged_uploads import MergedUploads
 from studypace.jobs.nightly import run_nightly_progress
@@ -109,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     add("merge-uploads", _merge_uploads, "merge study files into the current activity table", "uploads batch")
     add("refresh", _refresh, "merge deliveries and edits into the log and its weekly detail", "log edits batch")
     add("history", _merge_history, "merge deliveries and edits into the history of entries", "log edits batch")
+    add("erase", _erase, "erase closed accounts from stored copies of the personal tables", "data-dir")
     add("nightly", run_nightly_progress, "publish learners' status", "run-date data-dir", "rebuild strict-holidays")
     stream_options = "data-dir fiscal-year strict-holidays follow close"
     stream = add("stream", _stream, "run or resume a streaming job", "inbox", stream_options)
@@ -145,6 +147,11 @@ def _merge_history(spark: SparkSession, log: str, edits: str, batch: str, output
     history.merge(read_table(spark, log, "study_log"), read_table(spark, edits, "log_edits"), batch)
 
 
+def _erase(spark: SparkSession, data_dir: str, output: str) -> None:
+    tables = {name: load_table(spark, data_dir, name) for name in PERSONAL_TABLES}
+    erase_closed_accounts(tables, load_table(spark, data_dir, "learners"), output)
+
+
 def _stream(spark: SparkSession, name: str, inbox: str, output: str, follow: bool, close: bool, **sources) -> None:
     job = STREAMS[name](spark, inbox, output, **_side_inputs(spark, name, **sources))
     trigger = {"processingTime": "1 minute"} if follow else {"availableNow": True}

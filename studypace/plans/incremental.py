@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypace.jobs.current_log import CurrentLog, WeeklyDetail
+from studypace.jobs.erasure import PERSONAL_TABLES, erase_closed_accounts
 from studypace.jobs.history import EntryHistory, reissue_reports
 from studypace.jobs.nightly import run_nightly_progress
 from studypace.operators.activity import with_log_date
@@ -52,6 +53,13 @@ def report_reissue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reissue_reports(*tables, new_folder(spark, "reissue"))
 
 
+@query
+def account_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the personal tables, erase the rows of closed accounts from them, and give a receipt per table."""
+    tables = {name: load_table(spark, data_dir, name) for name in PERSONAL_TABLES}
+    return erase_closed_accounts(tables, load_table(spark, data_dir, "learners"), new_folder(spark, "erasure"))
+
+
 @query
 def refresh_weekly_detail(spark: SparkSession, data_dir: str, as_of: date = LAST_QUARTER.first) -> DataFrame:
     """The weekly detail as built before a cut-off day, then refreshed with the later entries and edits."""

@@ -1,5 +1,6 @@
 """DuckDB statements of what the incrementally kept tables hold in the end, computed from all input at once."""
 
+from studypace.jobs.erasure import PERSONAL_TABLES
 from studypace.plans.calendars_sql import PLAN_CALENDAR
 from studypace.plans.inputs_sql import (
     ENTRIES,
@@ -147,3 +148,12 @@ REPORT_REISSUE_JOB = f"""
           FROM {_states_at(_REPORT_INSTANTS, "request_id, entry_id")}
           WHERE edit_kind = 'upsert' AND learner_id = asker AND date BETWEEN first_day AND last_day GROUP BY ALL)
     WHERE old_actual IS DISTINCT FROM new_actual OR old_target IS DISTINCT FROM new_target"""
+
+ACCOUNT_ERASURE_JOB = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, count(*) AS rows_before, count(*) FILTER (closed) AS rows_erased,
+           count(DISTINCT learner_id) FILTER (closed) AS accounts_erased, count(*) FILTER (NOT closed) AS rows_kept,
+           count(DISTINCT learner_id) FILTER (NOT closed) AS accounts_kept
+    FROM (SELECT learner_id, learner_id NOT IN (SELECT learner_id FROM learners) AS closed FROM {name})"""
+    for name in PERSONAL_TABLES
+)

@@ -1,8 +1,8 @@
 """Output tables that are replaced whole or not at all.
 
 Every write is an ordinary Spark write into a new numbered folder, such as ``reports/000002-all``, and counts once
-Spark has put its ``_SUCCESS`` marker there. Nothing is changed in place or deleted, so a job that stops halfway leaves
-the earlier table readable, and a job may read a table while it writes the next state. A table has one writer at a time.
+Spark has put its ``_SUCCESS`` marker there. Nothing is changed in place, so a job that stops halfway leaves the earlier
+table readable, and a job may read a table while it writes the next state. A table has one writer at a time.
 """
 
 import logging
@@ -10,7 +10,7 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from studypace.frames import join_null_safe, union_all
 from studypace.functions.dates import falls_in
 from studypace.periods import Period
-from studypace.sources.workspace import Folder
+from studypace.sources.workspace import Folder, NewFolder
 
 # Standard CSV: quotes are doubled, white space is kept, a null is an empty field and empty text is "".
 CSV_OPTIONS = {
@@ -146,6 +146,31 @@ class DocumentTable(Table):
         writer.option("parquet.block.row.count.limit", 256).parquet(folder)
 
 
+class ErasableTable(Table):
+    """A table that clears up after one ``with`` block. Only writes made within the block are ever removed.
+
+    Those that were replaced go when it ends. After an error all of them go, which leaves the table as it was before.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._made: list[NewFolder] = []
+
+    def __enter__(self) -> Self:
+        self._made = []
+        return self
+
+    def __exit__(self, error: type[BaseException] | None, *details: object) -> None:
+        lasting = () if error else self.parts().values()
+        for folder in self._made:
+            if folder.path not in lasting:
+                folder.remove()
+
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        self._made.append(NewFolder(self._spark, folder))
+        super()._save(writer, folder)
+
+
 class _CsvWrites(Table):
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.options(**CSV_OPTIONS).csv(folder)

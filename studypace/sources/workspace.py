@@ -85,7 +85,19 @@ class Folder:
             raise OSError(f"Could not move {self.path}/{name} to {destination}")
 
 
-class ScratchFolder(Folder):
+class NewFolder(Folder):
+    """A folder that does not exist yet. Only such a folder can be removed, and so only by the run that makes it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self._files.exists(self._as_path(self.path)):
+            raise FileExistsError(f"{self.path} exists already")
+
+    def remove(self) -> None:
+        self._files.delete(self._as_path(self.path), True)
+
+
+class ScratchFolder(NewFolder):
     """A new folder in the shared folder that lasts for one ``with`` block, which is given its path."""
 
     def __init__(self, spark: SparkSession, purpose: str = "scratch"):
@@ -98,9 +110,6 @@ class ScratchFolder(Folder):
     def __exit__(self, *error: object) -> None:
         self.remove()
 
-    def remove(self) -> None:
-        self._files.delete(self._as_path(self.path), True)
-
 
 class WorkingCopy:
     """The state of a loop, stored as by :func:`materialize`. Only the latest state takes up space."""

@@ -25,7 +25,8 @@ from studypace.sources.workspace import Store, drafts, materialize
 _FIRST_DEPTH = 16
 _DEPTH_GROWTH = 256
 _FULL_DEPTH = 1 << 62
-_MEMBERS_PER_TILE = 1024
+_TILE_SIDE = 1024
+_TILE = ["shingle", "stray_band", "member_band"]
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -149,16 +150,30 @@ def _unsettled_postings(contenders: DataFrame, tried: int) -> DataFrame:
         .where(F.col("members") > F.greatest("largest.count", F.lit(tried)))
     )
     unsettled = join_null_safe(postings, lists, ["shingle"])
+    unsettled = unsettled.withColumn("strays", F.col("members") - F.col("largest.count"))
     return unsettled.withColumn("stray", F.col("root") != F.col("largest.root")).drop("largest")
 
 
 def _candidates(postings: DataFrame, percent: int, depth: int) -> DataFrame:
-    """Pair each stray with about ``depth`` members of its lists, unless a bound on their overlap rules them out."""
-    draw = F.pmod(F.xxhash64("shingle", "node"), F.col("members"))
-    members = postings.where(draw < depth).withColumn("tile", F.floor(draw / _MEMBERS_PER_TILE))
-    last_tile = F.floor((F.least("members", F.lit(depth)) - 1) / _MEMBERS_PER_TILE)
-    strays = postings.where("stray").withColumn("tile", F.explode(F.sequence(F.lit(0), last_tile)))
-    met = spread(strays, "shingle", "tile").alias("a").join(members.alias("b"), ["shingle", "tile"])
+    """Pair each stray with about ``depth`` members of its lists, unless a bound on their overlap rules them out.
+
+    Strays and members are both cut into bands, and each two bands meet in a tile. So no task gets a long list whole.
+    """
+
+    def draw(among: str) -> Column:
+        return F.pmod(F.xxhash64("shingle", "node"), F.col(among))
+
+    def band(place: Column) -> Column:
+        return F.floor(place / _TILE_SIDE)
+
+    def every_band(places: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), band(places - 1)))
+
+    members = postings.where(draw("members") < depth).withColumn("member_band", band(draw("members")))
+    members = members.withColumn("stray_band", every_band(F.col("strays")))
+    strays = postings.where("stray").withColumn("stray_band", band(draw("strays")))
+    strays = strays.withColumn("member_band", every_band(F.least("members", F.lit(depth))))
+    met = spread(strays, *_TILE).alias("a").join(members.alias("b"), _TILE)
 
     sizes = F.col("a.size") + F.col("b.size")
     odd_bits = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS))

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from studypace.llm import jaccard_join
 from studypace.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from studypace.llm.shingles import shingle_sets
 from tests.llm.corpora import (
@@ -62,7 +63,9 @@ def test_groups_equal_those_of_all_pairs(spark, corpus):
     assert rows_of(found) == in_order(zip(ids, map(len, sets), components, classes))
 
 
-def test_every_link_between_different_sets_is_listed_with_its_overlap(spark, corpus):
+@pytest.mark.parametrize("tile_side", [1024, 16])
+def test_every_link_between_different_sets_is_listed_with_its_overlap(spark, corpus, monkeypatch, tile_side):
+    monkeypatch.setattr(jaccard_join, "_TILE_SIDE", tile_side)
     rows = corpus[:-5]
     first = {shingles_of(text, 5): doc_id for doc_id, text, *_ in sorted(rows, reverse=True)}
     sets = sorted(first, key=first.get)

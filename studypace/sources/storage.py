@@ -9,12 +9,13 @@ import logging
 import re
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from studypace.frames import join_null_safe, union_all
 from studypace.functions.dates import falls_in
@@ -35,6 +36,7 @@ _WRITE_NAME = re.compile(r"([0-9]+)-([\w.-]+)")
 # A fold is named for its level and for the number of the first write that it stands for.
 _FOLD_NAME = re.compile(r"fold([0-9]+)\.([0-9]+)")
 _LISTED_KEYS = 100
+_KEY_CELLS = 4096
 
 
 class _Write(NamedTuple):
@@ -231,14 +233,30 @@ class SortedTable(Table):
 def among(batch: DataFrame, column: str) -> Column:
     """A filter that the scan can apply and that keeps at least the rows with one of the batch's values in ``column``.
 
-    It lists the values if they are few, and otherwise gives their range.
+    It lists the values if they are few, and otherwise gives the ranges in which they lie.
     """
     key = F.col(column)
     values = batch.select(key).distinct().take(_LISTED_KEYS + 1)
     if len(values) <= _LISTED_KEYS:
         return reduce(or_, (key.eqNullSafe(_typed(value, batch, column)) for (value,) in values), F.lit(False))
-    lowest, highest = (_typed(value, batch, column) for value in batch.agg(F.min(key), F.max(key)).first())
-    return key.between(lowest, highest) | key.isNull()
+    ranges = [batch.agg(F.min(key), F.max(key)).first()]
+    if isinstance(batch.schema[column].dataType, IntegralType):
+        ranges = _occupied_ranges(batch, key, *ranges[0])
+    return reduce(or_, (key.between(*(_typed(end, batch, column) for end in ends)) for ends in ranges), key.isNull())
+
+
+def _occupied_ranges(batch: DataFrame, key: Column, lowest: int, highest: int) -> list[tuple[int, int]]:
+    """Cut the range of an integer key at its widest gaps, so that one old key among new ones costs only its page.
+
+    The gaps are found between ``_KEY_CELLS`` equal cells, which bounds what is collected from a batch of any size.
+    """
+    width = (highest - lowest) // _KEY_CELLS + 1
+    cells = batch.where(key.isNotNull()).groupBy(F.call_function("div", key, F.lit(width)))
+    ends = sorted((first, last) for _, first, last in cells.agg(F.min(key), F.max(key)).collect())
+    gaps = {place: ends[place][0] - ends[place - 1][1] for place in range(1, len(ends))}
+    widest = sorted((place for place, gap in gaps.items() if gap > 4 * width), key=gaps.get, reverse=True)
+    cuts = [0, *sorted(widest[: _LISTED_KEYS - 1]), len(ends)]
+    return [(ends[start][0], ends[stop - 1][1]) for start, stop in pairwise(cuts)]
 
 
 def _typed(value: object, rows: DataFrame, column: str) -> Column:

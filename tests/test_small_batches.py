@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from studypace.jobs.current_log import WeeklyDetail
 from studypace.jobs.merged_uploads import MergedUploads
-from studypace.sources.storage import KeyedTable
+from studypace.sources.storage import KeyedTable, among
 from studypace.vocabulary import STUDY_HEADER
-from tests.support import edit, entry, rows_of, settings, table, upload
+from tests.support import edit, entry, frame_of, rows_of, settings, table, upload
 
 STORED = 120_000
 
@@ -56,3 +56,18 @@ def test_a_merge_of_one_learners_file(spark, tmp_path):
     newer = table(spark, "study_files", upload(0, text, learner_id=500, at="2024-06-01"))
     assert 0 < max(rows_read_per_lookup(spark, lambda: merged.merge(newer, "small"))) < STORED / 10
     assert rows_of(merged.read().where("learner_id = 500"), "file_id") == [(0,)]
+
+
+def test_many_new_keys_and_a_few_old_ones(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["id"])
+    stored.merge(spark.range(-10, STORED), "all")
+    keys = [-7, STORED // 2, *range(STORED - 500, STORED)]
+    batch = frame_of(spark, "id long", [(key,) for key in (*keys, STORED + 5, None)])
+    assert 0 < max(rows_read_per_lookup(spark, lambda: stored.read(batch))) < STORED / 10
+    assert rows_of(stored.read(batch)) == [(key,) for key in keys]
+
+
+def test_no_key_of_a_scattered_batch_is_missed(spark):
+    keys = [None, -(1 << 63), (1 << 63) - 1, *(number * (1 << 55) for number in range(-200, 200))]
+    batch = frame_of(spark, "id long", [(key,) for key in keys])
+    assert batch.where(among(batch, "id")).count() == len(keys)

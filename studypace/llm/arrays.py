@@ -53,8 +53,12 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def in_portions(batches: Iterable[pa.RecordBatch], text_bytes: int = TEXT_BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
-    """Cut batches into portions with about so many bytes of ``text``, which bounds a task's working memory."""
+    """Cut batches into portions with about so many bytes of ``text``, which bounds a task's working memory.
+
+    A worker outlives its task, so what Arrow has freed is handed back to the system after each batch.
+    """
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for first, last in pairwise([*run_starts(starts // text_bytes), len(batch)]):
             yield batch.slice(first, last - first)
+        pa.default_memory_pool().release_unused()

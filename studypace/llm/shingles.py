@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -157,8 +158,7 @@ def _shared_postings(numbered: DataFrame, width: int, groups: int, crowded_ranks
 
     def rank(parcels: pa.Table) -> pa.Table:
         hashes, nodes = _unpack(parcels)
-        shingles = pa.array(hashes).dictionary_encode().indices.to_numpy()
-        holders = np.bincount(shingles)[shingles]
+        holders = _occurrences(hashes)
         is_ranked = hashes >> _HASH_BITS > 0
         shared = is_ranked | (holders > 1)
         ranks = np.where(is_ranked[shared], hashes[shared], _ranks(hashes[shared], holders[shared]))
@@ -200,6 +200,15 @@ def _assemble_contenders(parcels: pa.Table, sets: pa.Table, percent: int) -> pa.
     )
 
 
+def _occurrences(values: np.ndarray) -> np.ndarray:
+    """How often each element's value occurs. Most occur once, so sorting takes far less memory than a hash table."""
+    order = np.argsort(values)
+    runs = np.diff(run_starts(values[order]), append=len(values)).astype(np.int32)
+    occurrences = np.empty(len(values), np.int32)
+    occurrences[order] = np.repeat(runs, runs)
+    return occurrences
+
+
 def _ranks(hashes: np.ndarray, holders: np.ndarray) -> np.ndarray:
     """Each band holds frequencies up to four times those of the one before."""
     return np.ceil(np.log2(holders) / 2).astype(np.int64) << _HASH_BITS | hashes
@@ -220,6 +229,10 @@ def _pack(destinations: np.ndarray, shingles: np.ndarray, nodes: np.ndarray) ->
 
 
 def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = [np.frombuffer(parcel, np.uint8).reshape(16, -1).T.copy() for parcel in parcels["postings"].to_pylist()]
-    shingles, nodes = np.vstack([np.empty((0, 16), np.uint8), *rows]).view(np.int64).T.copy()
+    """The shingles and nodes of all parcels, each parcel copied straight to its place."""
+    offsets = offsets_of(pc.binary_length(parcels["postings"]).to_numpy() // 16).tolist()
+    postings = np.empty((2, offsets[-1], 8), np.uint8)
+    for parcel, (first, last) in zip(parcels["postings"], pairwise(offsets)):
+        postings[:, first:last] = np.frombuffer(parcel.as_buffer(), np.uint8).reshape(2, 8, -1).transpose(0, 2, 1)
+    shingles, nodes = postings.view(np.int64)[:, :, 0]
     return shingles, nodes

@@ -58,7 +58,8 @@ def similar_pairs(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     """
     with drafts(documents.sparkSession) as store:
         sets = _ranked(documents, width, percent, store)
-        unsettled = store(_unsettled_postings(sets.contenders.withColumn("root", F.col("node")), 1), "postings")
+        postings = _prefix_postings(sets.contenders.withColumn("root", F.col("node")))
+        unsettled = store(_unsettled(postings, 1), "postings")
         links = _links(store(_candidates(unsettled, percent, _FULL_DEPTH), "pairs"), sets.contenders, percent)
         for end in ("node", "other"):
             names = sets.classes.select(F.col("node").alias(end), F.col("first").alias(f"{end}_first"))
@@ -91,19 +92,21 @@ def _components(contenders: DataFrame, percent: int, store: Store) -> DataFrame:
 
     Each set first tries one likely partner, which joins up most near copies. The sets that still share a prefix list
     with another component then try ever more of that list, until every list has been tried to its full depth.
+    Components only merge, so a settled list stays settled, and each pass reads just the lists that the last left open.
     """
     links = _links(store(_likely_partners(contenders), "pairs"), contenders, percent)
     roots = components_of(store(links, "links"))
-    tried, depth = 1, _FIRST_DEPTH
+    postings, tried, depth = _prefix_postings(with_roots(contenders, roots)), 1, _FIRST_DEPTH
     while True:
-        unsettled = store(_unsettled_postings(with_roots(contenders, roots), tried), "postings")
+        unsettled = store(_unsettled(postings, tried), "postings")
         pairs = store(_candidates(unsettled, percent, depth), "pairs")
         links = pairs if pairs.isEmpty() else store(_links(pairs, contenders, percent), "links")
         if not links.isEmpty():
             roots = components_of(links.select("node", "other").union(roots))
-        if unsettled.where(F.col("members") > depth).isEmpty():
+        still_open = unsettled.where(F.col("members") > depth).drop("root", "members", "strays", "stray")
+        if still_open.isEmpty():
             return roots
-        tried, depth = depth, depth * _DEPTH_GROWTH
+        postings, tried, depth = with_roots(still_open, roots), depth, depth * _DEPTH_GROWTH
 
 
 def _links(pairs: DataFrame, contenders: DataFrame, percent: int) -> DataFrame:
@@ -135,13 +138,17 @@ def _likely_partners(contenders: DataFrame) -> DataFrame:
     return votes.count().groupBy("node").agg(F.max(F.struct("count", "other"))["other"].alias("other"))
 
 
-def _unsettled_postings(contenders: DataFrame, tried: int) -> DataFrame:
-    """The prefix lists of over ``tried`` members that span components. A ``stray`` is outside the list's largest."""
-    postings = contenders.select("*", F.posexplode("prefix").alias("place", "shingle")).select(
+def _prefix_postings(contenders: DataFrame) -> DataFrame:
+    """A row for each ``shingle`` of each prefix, with the ``previous`` one and the size of the ``rest`` from there."""
+    return contenders.select("*", F.posexplode("prefix").alias("place", "shingle")).select(
         *("shingle", "node", "root", "size", "private", "sketch"),
         (F.col("size") - F.col("private") - F.col("place")).alias("rest"),
         F.get("prefix", F.col("place") - 1).alias("previous"),
     )
+
+
+def _unsettled(postings: DataFrame, tried: int) -> DataFrame:
+    """The prefix lists of over ``tried`` members that span components. A ``stray`` is outside the list's largest."""
     lists = (
         postings.groupBy("shingle", "root")
         .count()

@@ -56,7 +56,10 @@ def corpus() -> list[tuple]:
     return [*rows, rows[0], rows[0], document(None, rows[1][1]), document(None, "no id"), document(20, rows[3][1])]
 
 
-def test_groups_equal_those_of_all_pairs(spark, corpus):
+@pytest.mark.parametrize(("first_depth", "growth"), [(16, 256), (2, 12)])
+def test_groups_equal_those_of_all_pairs(spark, corpus, monkeypatch, first_depth, growth):
+    monkeypatch.setattr(jaccard_join, "_FIRST_DEPTH", first_depth)
+    monkeypatch.setattr(jaccard_join, "_DEPTH_GROWTH", growth)
     ids, sets = [row[0] for row in corpus], [shingles_of(row[1], 4) for row in corpus]
     components, classes = (smallest_reachable(ids, all_links(sets, percent)) for percent in (85, 100))
     found = near_duplicate_groups(corpus_table(spark, "documents", corpus), width=4, percent=85)

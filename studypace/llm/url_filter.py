@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studypace.llm.wildcards import WildcardAutomaton, escape
@@ -13,7 +13,8 @@ from studypace.llm.wildcards import WildcardAutomaton, escape
 Verdict = Literal["allow", "block"]
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-# Stands between host and path, neither of which can hold it, so that no star in a host reaches into the path.
+# The automaton reads host and path as written, then in canonical form. This stands between the four, none of which can
+# hold it. Every pattern has it three times as well, so no star reaches from one into the next.
 _DIVIDER = "#"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -26,18 +27,22 @@ class SiteRule(NamedTuple):
     path: str = "/"
 
     def pattern(self) -> str:
-        return f"*.{escape(self.host.translate(_LOWER_CASE))}{_DIVIDER}{escape(self.path)}*"
+        return _DIVIDER.join([f"*.{escape(self.host.translate(_LOWER_CASE))}", f"{escape(self.path)}*", "*", "*"])
 
 
 class GlobRule(NamedTuple):
-    """Fits where both globs match: one the whole host, with a dot put before it, and one the whole path."""
+    """Fits where both globs match a canonical URL: one its whole host, with a dot put before it, and one its path.
+
+    In that form percent escapes are decoded and A to Z are lower case. The host has no user, port or final dot, and the
+    path no empty or ``.`` segments before its last. A ``..`` stays as it is.
+    """
 
     verdict: Verdict
     host: str
     path: str = "*"
 
     def pattern(self) -> str:
-        return f"{self.host.translate(_LOWER_CASE)}{_DIVIDER}{self.path}"
+        return _DIVIDER.join(["*", "*", self.host, self.path]).translate(_LOWER_CASE)
 
 
 # Hosts named for gambling, pills, adult content, spam or advertising, and paths of programs and login forms.
@@ -71,11 +76,31 @@ def judge_urls(
     )
 
     @F.arrow_udf("rule string, verdict string, glob string")
-    def judge(canonical: pa.Array) -> pa.Array:
-        return outcomes.take(automaton.first_match(canonical) + 1)
+    def judge(forms: pa.Array) -> pa.Array:
+        return outcomes.take(automaton.first_match(forms) + 1)
 
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
-    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    judged = parts.withColumn("outcome", judge(F.concat(F.lit("."), "host", F.lit(_DIVIDER), "path")))
+    parts = pages.select("page_id", _lower(host).alias("host"), path.alias("path"))
+    written = F.concat(F.lit("."), "host"), F.col("path")
+    canonical = F.concat(F.lit("."), _canonical_host(F.col("host"))), _canonical_path(F.col("path"))
+    judged = parts.withColumn("outcome", judge(F.concat_ws(_DIVIDER, *written, *canonical)))
     return judged.select(*parts.columns, "outcome.*")
+
+
+def _canonical_host(host: Column) -> Column:
+    bare = F.regexp_replace(F.substring_index(host, "@", -1), r":[0-9]*+\z", "")
+    return F.rtrim(_decoded(bare), F.lit("."))
+
+
+def _canonical_path(path: Column) -> Column:
+    return F.regexp_replace(_decoded(path), r"/\.?(?=/)", "")
+
+
+def _decoded(part: Column) -> Column:
+    """Undo percent escapes, but for that of the divider. A plus sign or a stray percent sign stands for itself."""
+    literal = F.replace(F.regexp_replace(part, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B"))
+    return _lower(F.replace(F.url_decode(literal), F.lit(_DIVIDER), F.lit("%23")))
+
+
+def _lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

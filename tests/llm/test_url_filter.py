@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from studypace.llm.queries import SITE_RULES
-from studypace.llm.url_filter import SiteRule, judge_urls
+from studypace.llm.url_filter import UNWANTED_PAGES, GlobRule, SiteRule, judge_urls
 from studypace.llm.wildcards import WildcardAutomaton, escape
 from tests.llm.corpora import corpus_table
 from tests.support import in_order, rows_of
@@ -52,3 +52,23 @@ def test_verdicts(spark):
     pages = corpus_table(spark, "pages", [row[:2] for row in rows])
     judged = judge_urls(pages, [*SITE_RULES, SiteRule("allow", "a.tie"), SiteRule("block", "tie", "/bc")])
     assert rows_of(judged.drop("glob")) == in_order((page_id, *outcome) for page_id, _, *outcome in rows)
+
+
+def test_globs_see_through_other_spellings_of_a_url(spark):
+    blocked = [
+        "http://example.net/SETUP.EXE",
+        "http://example.net/100%/%zz%ff/setup.%65xe",
+        "http://%43asino.example.net/",
+        "http://user:pw@Files.test.:8080//./c++/a",
+        "http://files.test" + "/." * 20_000 + "/c%2B+/%23",
+    ]
+    allowed = [
+        "http://casino.fan@example.net/",
+        "http://files.test@example.net/c++/",
+        "http://example.net/%23.files.test%23/c++/",
+        "http://files.test/c%20%20/",
+        "http://%/%",
+    ]
+    pages = corpus_table(spark, "pages", enumerate(blocked + allowed))
+    judged = judge_urls(pages, SITE_RULES, [*UNWANTED_PAGES, GlobRule("block", ".files.test", "/C++/*")])
+    assert rows_of(judged, "page_id", "verdict") == list(enumerate(["block"] * len(blocked) + ["allow"] * len(allowed)))

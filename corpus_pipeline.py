@@ -5,6 +5,9 @@ holds ``documents.parquet`` and ``labels.parquet``. All stages but the last retu
 those include, and an empty table passes through every stage.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studypace.llm.jaccard_join import drop_near_duplicates
@@ -13,8 +16,12 @@ from studypace.llm.personal_data import bootstrap, mask_personal_data
 from studypace.llm.quality import QualityClassifier
 from studypace.llm.queries import MIX_RECIPE, SOURCE_WEIGHTS, tokenized
 from studypace.llm.tables import load_corpus_table
+from studypace.session import job_session
+from studypace.sources.storage import Table
 from studypace.sources.workspace import WorkingCopy
 
+_LOG = logging.getLogger(__name__)
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the co-trained classifier rejects, and null or blank texts. Repeated rows fare alike."""
@@ -56,3 +63,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = latest.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str, rebuild: bool = False) -> DataFrame:
+    """Like :func:`run`, but each result is kept in ``output`` as a part named for its stage.
+
+    Stages that are already stored are skipped, so a restart does only what is left. Changes to the input are not
+    noticed; ``rebuild`` starts over. A result counts only if it is newer than that of the stage before it, so a rebuild
+    that was stopped is finished by a plain restart too.
+    """
+    docs = load_corpus_table(spark, sf_dir, "documents")
+    newer = [] if rebuild else list(Table(spark, output).parts())
+    for name, stage in STAGES:
+        results = Table(spark, output)
+        if name in newer:
+            docs, newer = results.read(name), newer[newer.index(name) + 1 :]
+        else:
+            docs, newer = results.write(stage(spark, docs, sf_dir), name), []
+        _LOG.info("%s leaves %d rows in %s", name, docs.count(), results.parts()[name])
+    return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--data-dir", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the result of each stage")
+    parser.add_argument("--rebuild", action="store_true", help="run the stages again that are already stored")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    _LOG.setLevel(logging.INFO)
+    publish(job_session(), options.data_dir, options.output, options.rebuild)
+
+
+if __name__ == "__main__":
+    main()

@@ -13,6 +13,7 @@ from studypace.llm import queries
 from studypace.llm.tables import load_corpus_table
 from studypace.sources.workspace import materialize
 from tests.llm.corpora import assert_extras_survive, corpus_table, document, junk, prose, write_corpus
+from tests.support import rows_of, stopped_at_write
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -56,3 +57,30 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     ]
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(lambda query: query(spark, folder).collect(), named)) == [[]] * len(named)
+
+
+def test_a_restart_runs_only_the_stages_that_are_missing_or_stale(spark, tmp_path, monkeypatch):
+    ran = []
+
+    def stage_adding(letter: str):
+        def stage(spark, docs, sf_dir):
+            ran.append(letter)
+            return docs.selectExpr(f"concat(text, '{letter}') AS text", f"1 AS {letter}")
+
+        return letter, stage
+
+    def published(**options) -> tuple[list[tuple], str]:
+        ran.clear()
+        return rows_of(corpus_pipeline.publish(spark, str(tmp_path), f"{tmp_path}/out", **options)), "".join(ran)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage_adding(letter) for letter in "abc"])
+    write_corpus(tmp_path, documents=[document(1, "old ")])
+    with stopped_at_write(3):
+        published()
+    assert published() == ([("old abc", 1)], "c")
+    assert published() == ([("old abc", 1)], "")
+
+    write_corpus(tmp_path, documents=[document(1, "new ")])
+    with stopped_at_write(2):
+        published(rebuild=True)
+    assert published() == ([("new abc", 1)], "bc")

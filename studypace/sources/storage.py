@@ -175,7 +175,7 @@ class ErasableTable(Table):
 
 class _CsvWrites(Table):
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
-        writer.options(**CSV_OPTIONS).csv(folder)
+        writer.options(**CSV_OPTIONS, maxRecordsPerFile=CsvTable.ROWS_PER_FILE).csv(folder)
 
     def load(self, folders: list[str]) -> DataFrame:
         # The reader turns an empty field into the null marker. With the default marker, "" would be null as well.
@@ -190,6 +190,8 @@ class CsvTable:
     The export that they replace is moved there in turn.
     """
 
+    # A field may hold a line break, so no reader can split a file. This bounds what one task has to read.
+    ROWS_PER_FILE = 1_000_000
     _MARK = "_export"
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):

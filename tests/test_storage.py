@@ -109,6 +109,13 @@ def test_other_tools_find_each_exported_row_once_after_a_stop_and_a_rerun(spark,
         assert exported() == [(str(first),)]
 
 
+def test_a_large_partition_is_exported_in_several_files_that_keep_its_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(CsvTable, "ROWS_PER_FILE", 2)
+    CsvTable(spark, str(tmp_path)).write(spark.range(5, numPartitions=1))
+    files = [file.read_text().split() for file in sorted(tmp_path.glob("current/*.csv"))]
+    assert files == [["id", "0", "1"], ["id", "2", "3"], ["id", "4"]]
+
+
 def test_an_export_leaves_a_folder_that_is_not_its_own(spark, tmp_path):
     (tmp_path / "current").mkdir()
     with pytest.raises(FileExistsError):

@@ -73,13 +73,13 @@ class Mix:
 
     def takes(self) -> DataFrame:
         """Each row with its ``source_size``, its source's ``target`` and the words ``taken``, repeats counted."""
-        return self.place(self._sizes).select(*self._sizes.columns, "source_size", "target", "taken")
+        return self._place(self._sizes).select(*self._sizes.columns, "source_size", "target", "taken")
 
     def contents(self) -> DataFrame:
         """What each ``shard`` holds: per ``source`` and ``block``, the ``words`` of a document from ``first_word``."""
         size, length = F.col("size"), F.lit(self.block_words)
         repeats = F.sequence(F.lit(0), _divide(F.col("taken") - 1, size))
-        copies = self.place(self._sizes).where("taken > 0").withColumn("repeat", F.explode(repeats))
+        copies = self._place(self._sizes).where("taken > 0").withColumn("repeat", F.explode(repeats))
         begin = F.col("repeat") * F.col("source_size") + F.col("offset")
         end = begin + F.least(size, F.col("taken") - F.col("repeat") * size)
         pieces = copies.withColumn("block", F.explode(F.sequence(_divide(begin, length), _divide(end - 1, length))))
@@ -88,7 +88,29 @@ class Mix:
             "shard", "source", "block", "doc_id", (first - begin).alias("first_word"), (last - first).alias("words")
         )
 
-    def place(self, rows: DataFrame, *tie_breaks: Column) -> DataFrame:
+    def with_copies(self, rows: DataFrame, *tie_breaks: Column) -> DataFrame:
+        """Add the number of whole ``copies`` taken to the rows of this mix, without sorting their payload.
+
+        Along a slice that number falls at most once, and by one. So the sizes alone are sorted to find where, and each
+        row then compares its own draw with that of the cut. Only a slice that is cut amid equal draws is sorted again.
+        """
+        rounded = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+        step = F.when(F.col("size") > 0, F.struct(rounded.alias("copies"), "draw"))
+        most, fewest = F.max(step), F.min(step)
+        is_tied = ~most.eqNullSafe(fewest) & (most["draw"] == fewest["draw"])
+        slices = self._place(self._sizes).groupBy("origin", "slice")
+        cuts = materialize(slices.agg(most.alias("cut"), is_tied.alias("is_tied")), "cuts")
+
+        sliced = self._shuffled(rows).join(cuts, ["origin", "slice"])
+        by_cut = F.col("cut.copies") - (F.col("draw") > F.col("cut.draw")).cast("int")
+        copies = F.when(F.col("size") > 0, by_cut).otherwise(0)
+        counted = sliced.where("NOT is_tied").select(*rows.columns, copies.alias("copies"))
+        if cuts.where("is_tied").isEmpty():
+            return counted
+        tied = self._place(sliced.where("is_tied").select(*rows.columns), *tie_breaks)
+        return counted.union(tied.select(*rows.columns, rounded))
+
+    def _place(self, rows: DataFrame, *tie_breaks: Column) -> DataFrame:
         """Add ``offset`` in the source's stream and ``taken`` to the rows of this mix, which may carry a payload."""
         words = self._quotas.groupBy("origin").agg((F.sum("blocks") * self.block_words).alias("allotted"))
         slices = self._slices.join(words, "origin", "left").fillna({"allotted": 0})
@@ -135,11 +157,13 @@ def cyclic_weights(documents: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
 
 
 def mix_documents(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The documents with all their columns, each as often as the mix takes it. A part is rounded to none or all."""
+    """The documents with all their columns, each as often as the mix takes it. A part is rounded to none or all.
+
+    The texts meet a stored table with a row per slice. They are shuffled only if that is too large to broadcast.
+    """
     rows = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), whole_row())
-    placed = Mix(rows, weights, recipe).place(rows, F.xxhash64("row.text"))
-    copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    return placed.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+    counted = Mix(document_sizes(documents), weights, recipe).with_copies(rows, F.xxhash64("row.text"))
+    return counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
 def _slices(shuffled: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """A mix gives each source its capped share, in blocks that are apportioned by highest quotients."""
 
 import random
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -88,3 +89,18 @@ def test_the_seed_picks_the_documents_and_unweighted_sources_get_nothing(spark):
     mixes = (Mix(sizes, weights, replace(RECIPE, share=0.25, seed=seed)) for seed in (1, 2))
     one, other = (rows_of(mix.takes().where("taken > 0"), "doc_id", "source", "taken") for mix in mixes)
     assert one != other and [row[1:] for row in one] == [row[1:] for row in other] == [("a", 10)] * 10
+
+
+def test_texts_are_neither_shuffled_nor_sorted(spark):
+    documents = corpus_table(spark, "documents", [document(number, "w " * 10) for number in range(40)])
+    mixed = mix_documents(documents, cyclic_weights(documents, (1,)), RECIPE)
+    assert Counter(Counter(row.doc_id for row in mixed.collect()).values()) == {1: 20, 2: 20}
+    assert not re.search("Exchange hash|Sort|Python|Arrow", mixed._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_source_of_one_repeated_row_still_meets_its_target(spark):
+    rows = [document(None, "w " * 10, "same")] * 40 + [document(number, "w " * 10, "varied") for number in range(40)]
+    blanks = [document(number, "", "same") for number in range(100, 300)]
+    documents = corpus_table(spark, "documents", rows + blanks)
+    mixed = mix_documents(documents, cyclic_weights(documents, (1,)), RECIPE)
+    assert Counter(row.source for row in mixed.collect()) == {"same": 60, "varied": 60}

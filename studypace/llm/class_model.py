@@ -1,8 +1,8 @@
 """Scoring texts with a class-based bigram language model (Brown et al., 1992).
 
-P(word | previous) = P(class of word | class of previous) * P(word | class of word). Each of the most frequent words is
-clustered on its own. Rarer and unseen words are clustered in 256 units by their last byte, which tells their ending and
-punctuation, but every word is emitted by its own count. Words are told apart by a 64-bit hash.
+P(word | previous) = P(class of word | class of previous) * P(word | class of word). Every word seen 16 times or more
+is clustered on its own. Rarer and unseen words are clustered in 256 units by their last byte, which tells their ending
+and punctuation, but every word is emitted by its own count. Words are told apart by a 64-bit hash.
 
 A text's tokens are its words and then one end. A null text is empty. Every row is a text of its own, even if its id is
 null or repeated, and other columns are ignored. A model of an empty table knows no word but still scores any text.
@@ -13,13 +13,14 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studypace.llm.arrays import in_portions, list_array, look_up, offsets_of, owners_of
-from studypace.llm.word_classes import exchange_clustering
+from studypace.llm.word_classes import PACKED_COUNTS, Layout, exchange_clustering
 from studypace.llm.words import Words, split_words
-from studypace.sources.workspace import materialize
+from studypace.operators.large_groups import number_sorted_rows
+from studypace.sources.workspace import Store, drafts, materialize
 
 _END = 0
 _FIRST_WORD_UNIT = 257
@@ -28,6 +29,7 @@ _MIN_CLUSTERED_COUNT = 16
 # Added to the count of every word, and to that of one unseen word in each class.
 _EMISSION_PRIOR = 0.5
 _COUNTING_BYTES = 16 << 20
+_RARE_WORDS = "rare_words array<struct<word: long, place: int, before: int, assumed: int, after: int>>"
 
 
 class _Tokens(NamedTuple):
@@ -49,41 +51,93 @@ class _Tokens(NamedTuple):
         units = np.where(has_own, _FIRST_WORD_UNIT + self.places, 1 + self.words.last_bytes())
         return np.insert(units[self.words.sequence], offsets_of(self.words.counts)[1:], _END)
 
+    def rare_words(self, units: np.ndarray) -> pa.ListArray:
+        """For each text, the words that are not common, with their places among the ``units`` and the units there."""
+        found = np.flatnonzero((self.places < 0)[self.words.sequence])
+        owners = owners_of(self.words.counts)[found]
+        at = found + owners
+        around = {"place": at, "before": units[at - 1], "assumed": units[at], "after": units[at + 1]}
+        columns = [self.hashes[self.words.sequence[found]], *(column.astype(np.int32) for column in around.values())]
+        rare = pa.StructArray.from_arrays(columns, ["word", *around])
+        return list_array(np.bincount(owners, minlength=len(self.words.counts)), rare)
+
+
+class _Amendments(NamedTuple):
+    """Tokens that were taken for their ending but have a ``unit``, in order of ``place`` within each ``owner``."""
+
+    owner: np.ndarray
+    place: np.ndarray
+    before: np.ndarray
+    assumed: np.ndarray
+    after: np.ndarray
+    unit: np.ndarray
+
+    @classmethod
+    def collected(cls) -> Column:
+        """An aggregate over the rare words of a text, once they are joined to their units."""
+        found = F.when(F.col("unit").isNotNull(), F.struct(*cls._fields[1:]))
+        return F.sort_array(F.collect_list(found)).alias("amendments")
+
+    @classmethod
+    def of(cls, lists: pa.ListArray) -> Self:
+        columns = (column.to_numpy() for column in lists.flatten().flatten())
+        return cls(owners_of(lists.value_lengths().to_numpy()), *columns)
+
+    def bigrams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each bigram that changes, once: its owner, its two units as assumed, and its two true units."""
+        seconds = 1 + np.flatnonzero((np.diff(self.owner) == 0) & (np.diff(self.place) == 1))
+        true_before = self.before.copy()
+        true_before[seconds] = self.unit[seconds - 1]
+        into = np.stack([self.owner, self.before, self.assumed, true_before, self.unit])
+        out_of = np.stack([self.owner, self.assumed, self.after, self.unit, self.after])
+        changed = np.hstack([into, np.delete(out_of, seconds - 1, axis=1)])
+        return changed[0], changed[1:3], changed[3:]
+
 
 class ClassModel:
     """A model of the column ``text`` in all rows of ``training``.
 
     The counts of up to ``common_words`` words are broadcast. The rest of the vocabulary stays a table that is joined,
-    so no word loses its count. Up to ``clustered_words`` of the common ones are clustered on their own.
+    so no word loses its count or its unit, and that number affects the speed only.
     """
 
-    def __init__(
-        self,
-        training: DataFrame,
-        classes: int = 64,
-        clustered_words: int = 4096,
-        rounds: int = 6,
-        common_words: int = 1 << 18,
-    ):
+    def __init__(self, training: DataFrame, classes: int = 64, rounds: int = 6, common_words: int = 1 << 18):
         if classes < 2:
             raise ValueError("A model needs a class for the end of a text and at least one for words")
         texts = training.select("text")
-        self._vocabulary = materialize(_word_counts(texts), "vocabulary")
-        common = _most_common(self._vocabulary, common_words)
-        hashes, endings, counts = (common[name].to_numpy() for name in ("word", "ending", "times"))
+        vocabulary = materialize(_word_counts(texts), "vocabulary")
+        common = _most_common(vocabulary, common_words)
+        hashes, counts = (common[name].to_numpy() for name in ("word", "times"))
         self._common = texts.sparkSession.sparkContext.broadcast((hashes, counts))
-        self._clustered = hashes[counts >= _MIN_CLUSTERED_COUNT][:clustered_words]
-        own_units = len(self._clustered)
+        self._common_units = int((counts >= _MIN_CLUSTERED_COUNT).sum())
+
+        has_own = F.col("times") >= _MIN_CLUSTERED_COUNT
+        kinds = vocabulary.groupBy(F.when(has_own, _FIRST_WORD_UNIT).otherwise(1 + F.col("ending")))
+        kind, words, times = (column.to_numpy() for column in kinds.agg(F.count("*"), F.sum("times")).toArrow().columns)
+        sizes = np.bincount(kind, words, _FIRST_WORD_UNIT + 1)
+        shared, own_units = sizes[:-1], int(sizes[-1])
+
+        # Units are numbered by falling frequency, first among the common words and then on through the table.
+        self._joined_units = own_units - self._common_units
+        self._vocabulary = vocabulary.withColumn("unit", F.lit(None).cast("int"))
+        if self._joined_units:
+            is_joined = has_own & (F.col("times") < int(counts.min(initial=np.iinfo(np.int64).max)))
+            numbered = number_sorted_rows(vocabulary.where(is_joined).orderBy(F.desc("times"), "word"), "unit")
+            unit = (F.col("unit") + (_FIRST_WORD_UNIT + self._common_units - 1)).cast("int")
+            joined = materialize(numbered.withColumn("unit", unit), "word-units")
+            self._vocabulary = self._vocabulary.where(~is_joined).unionByName(joined)
 
         # The most frequent words start with a class each, and all others share the last.
         start = np.concatenate([[_END], np.full(256, classes), 1 + np.arange(own_units)]).clip(max=classes - 1)
-        self.clustering = exchange_clustering(_unit_bigrams(texts, self._clustered), start, classes, rounds)
+        layout = Layout.of(len(start), int(times.sum()))
+        with drafts(texts.sparkSession) as store:
+            bigrams = self._assumed_bigrams(texts, layout)
+            if self._joined_units:
+                bigrams = bigrams.union(self._amended_bigrams(texts, layout, store))
+            self.clustering = exchange_clustering(bigrams, layout, start, classes, rounds)
 
-        by_ending = self._vocabulary.groupBy("ending").count().toArrow()
-        shared = np.bincount(by_ending["ending"].to_numpy(), by_ending["count"].to_numpy(), 256)
-        shared = shared - np.bincount(endings[:own_units], minlength=256)
-        unit_words = np.concatenate([[0], shared, np.ones(own_units)])
-        self._class_words = np.bincount(self.clustering.classes, unit_words, classes)
+        of_endings, of_words = np.split(self.clustering.classes, [_FIRST_WORD_UNIT])
+        self._class_words = np.bincount(of_endings, shared, classes) + np.bincount(of_words, minlength=classes)
 
     @property
     def train_tokens(self) -> int:
@@ -91,7 +145,14 @@ class ClassModel:
 
     def classes_of(self, text: str) -> list[int]:
         """The class of each token of a text."""
-        units = _Tokens.of(pa.array([text]), self._clustered).units(len(self._clustered))
+        tokens = _Tokens.of(pa.array([text]), self._common.value[0])
+        units = tokens.units(self._common_units)
+        if self._joined_units:
+            rare = tokens.rare_words(units).flatten().to_pylist()
+            is_wanted = F.col("unit").isNotNull() & F.col("word").isin({token["word"] for token in rare})
+            own = dict(self._vocabulary.where(is_wanted).select("word", "unit").collect())
+            for token in rare:
+                units[token["place"]] = own.get(token["word"], token["assumed"])
         return self.clustering.classes[units].tolist()
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -100,16 +161,25 @@ class ClassModel:
         ``score`` is the log10 probability of the whole text. ``base_score`` is the same under an add-one unigram model
         of the training text, as a yardstick.
         """
+        classes, steps = self.clustering.classes, self._step_scores()
+
+        @F.arrow_udf("double")
+        def gain(amendments: pa.Array) -> pa.Array:
+            owners, assumed, true = _Amendments.of(amendments).bigrams()
+            gains = steps[*classes[true]] - steps[*classes[assumed]]
+            return pa.array(np.bincount(owners, gains, len(amendments)), pa.float64())
+
+        amended = gain(_Amendments.collected()) if self._joined_units else F.lit(0.0)
         partial = self._score_common_words(documents).withColumn("row", F.monotonically_increasing_id())
         partial = materialize(partial, "partial-scores")
         rare = (
-            partial.select("row", F.explode("rare_words").alias("word"))
+            partial.select("row", F.inline("rare_words"))
             .join(self._vocabulary, "word")
             .groupBy("row")
             .agg(
                 F.count("*").alias("more_n_known"),
                 F.sum(F.log10(F.col("times") + 1)).alias("more_base_score"),
-                F.sum(F.log10(F.col("times") / _EMISSION_PRIOR + 1)).alias("more_score"),
+                (F.sum(F.log10(F.col("times") / _EMISSION_PRIOR + 1)) + amended).alias("more_score"),
             )
         )
         totals = [
@@ -119,6 +189,37 @@ class ClassModel:
         scores = partial.join(rare, "row", "left").select("doc_id", "n_tokens", *totals)
         return scores.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
+    def _assumed_bigrams(self, texts: DataFrame, layout: Layout) -> DataFrame:
+        """The bigram counts if all words but the common ones are taken for their endings."""
+        common, own_units = self._common, self._common_units
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for portion in in_portions(batches):
+                units = _Tokens.of(portion["text"], common.value[0]).units(own_units)
+                yield from layout.deal(np.roll(units, 1), units)
+
+        return texts.mapInArrow(count, PACKED_COUNTS)
+
+    def _amended_bigrams(self, texts: DataFrame, layout: Layout, store: Store) -> DataFrame:
+        """What must be added to those counts, and taken from them, for the words whose units are in the table."""
+        common, own_units = self._common, self._common_units
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for portion in in_portions(batches):
+                tokens = _Tokens.of(portion["text"], common.value[0])
+                yield pa.record_batch({"rare_words": tokens.rare_words(tokens.units(own_units))})
+
+        def amend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                _, assumed, true = _Amendments.of(batch["amendments"]).bigrams()
+                yield from layout.deal(*assumed, sign=-1)
+                yield from layout.deal(*true)
+
+        rare = texts.mapInArrow(find, _RARE_WORDS).withColumn("row", F.monotonically_increasing_id())
+        words = store(rare, "rare-words").select("row", F.inline("rare_words"))
+        found = words.join(self._vocabulary.where(F.col("unit").isNotNull()), "word")
+        return found.groupBy("row").agg(_Amendments.collected()).mapInArrow(amend, PACKED_COUNTS)
+
     def _step_scores(self) -> np.ndarray:
         """The log10 probability of going from one class to another and emitting its unseen word, or the end."""
         transitions = self.clustering.transitions
@@ -131,7 +232,7 @@ class ClassModel:
 
     def _score_common_words(self, documents: DataFrame) -> DataFrame:
         """Scores as if only the common words were known, with the list of each text's ``rare_words``."""
-        common, own_units = self._common, len(self._clustered)
+        common, own_units = self._common, self._common_units
         classes, steps = self.clustering.classes, self._step_scores()
         ends = int(self.clustering.transitions[_END].sum())
         base_step = -np.log10(self.train_tokens + self._class_words.sum() + (ends > 0) + 1)
@@ -144,21 +245,20 @@ class ClassModel:
                 owners, counts = owners_of(lengths), known_counts[tokens.places]
                 base = np.bincount(owners, np.log10(counts + 1)[sequence], len(portion))
                 emitted = np.bincount(owners, np.log10(counts / _EMISSION_PRIOR + 1)[sequence], len(portion))
-                path = classes[tokens.units(own_units)]
-                is_rare = (counts == 0)[sequence]
-                rare = np.bincount(owners[is_rare], minlength=len(portion))
+                units = tokens.units(own_units)
+                path, rare = classes[units], tokens.rare_words(units)
                 yield pa.record_batch(
                     {
                         "doc_id": portion["doc_id"],
                         "n_tokens": lengths + 1,
-                        "n_known": lengths - rare + (ends > 0),
+                        "n_known": lengths - rare.value_lengths().to_numpy() + (ends > 0),
                         "base_score": base + np.log10(ends + 1) + (lengths + 1) * base_step,
                         "score": emitted + np.bincount(owners_of(lengths + 1), steps[np.roll(path, 1), path]),
-                        "rare_words": list_array(rare, tokens.hashes[sequence[is_rare]]),
+                        "rare_words": rare,
                     }
                 )
 
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare_words array<long>"
+        schema = f"doc_id long, n_tokens long, n_known long, base_score double, score double, {_RARE_WORDS}"
         return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
 
 
@@ -173,21 +273,6 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("times").alias("times"))
 
 
-def _unit_bigrams(texts: DataFrame, clustered: np.ndarray) -> DataFrame:
-    size = _FIRST_WORD_UNIT + len(clustered)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            portions = [_Tokens.of(part["text"], clustered).units(len(clustered)) for part in in_portions([batch])]
-            units = np.concatenate([[_END], *portions], dtype=np.min_scalar_type(size**2), casting="unsafe")
-            pairs, times = np.unique(units[:-1] * size + units[1:], return_counts=True)
-            yield pa.record_batch({"pair": pairs.astype(np.int64), "times": times})
-
-    counts = texts.mapInArrow(count, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
-    left, right = F.floor(F.col("pair") / size), F.col("pair") % size
-    return counts.select(left.cast("int").alias("left"), right.cast("int").alias("right"), "times")
-
-
 def _most_common(vocabulary: DataFrame, limit: int) -> pa.Table:
     """The words above the lowest frequency that leaves at most ``limit`` of them, most frequent first."""
     level = F.floor(16 * F.log2("times"))

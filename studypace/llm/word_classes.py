@@ -3,11 +3,15 @@
 The things clustered are numbered units. Unit 0 ends a text and has class 0 to itself. The units are dealt into blocks,
 each stored with the bigram counts of its own units. In a round, tasks move the units of every other block, one by one,
 to the class that most raises the likelihood of the class bigram model; then the class counts are summed anew.
+
+There are more blocks for more units or more text. The bigram counts never leave the cluster; what all tasks share is
+the class of each unit, a byte for up to 256 classes.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,11 @@ from studypace.frames import spread
 from studypace.llm.arrays import run_starts
 from studypace.sources.workspace import drafts
 
-_BLOCKS = 64
+PACKED_COUNTS = "block long, counts binary"
+
+_MIN_BLOCKS = 64
+_BLOCK_UNITS = 1 << 13
+_BLOCK_BIGRAMS = 1 << 20
 
 
 class Clustering(NamedTuple):
@@ -41,48 +49,91 @@ class _Contexts(NamedTuple):
     times: np.ndarray
 
 
-def exchange_clustering(bigrams: DataFrame, start: np.ndarray, classes: int, rounds: int) -> Clustering:
-    """Improve the classes ``start`` for rows of ``left``, ``right`` and ``times``, and return the best round's."""
-    sides = bigrams.select("*", F.posexplode(F.array("left", "right")).alias("side", "unit"))
-    contexts = sides.withColumns(
-        {"neighbour": F.col("left") + F.col("right") - F.col("unit"), "block": F.col("unit") % _BLOCKS}
-    )
-    lists = (F.collect_list(name).alias(name) for name in _Contexts._fields)
+class Layout(NamedTuple):
+    """How ``units`` are dealt into ``blocks``. Within a block, one key stands for a unit, a side and a neighbour."""
+
+    units: int
+    blocks: int
+
+    @classmethod
+    def of(cls, units: int, tokens: int) -> Self:
+        return cls(units, math.ceil(max(_MIN_BLOCKS, units / _BLOCK_UNITS, min(tokens, units**2) / _BLOCK_BIGRAMS)))
+
+    def deal(self, left: np.ndarray, right: np.ndarray, sign: int = 1) -> Iterator[pa.RecordBatch]:
+        """Count bigrams for the blocks of both their units, as ``PACKED_COUNTS``. A sign of -1 takes them back."""
+        span = 2 * self.units * math.ceil(self.units / self.blocks)
+
+        def keys_of(unit: np.ndarray, side: int, neighbour: np.ndarray) -> np.ndarray:
+            place, block = np.divmod(unit.astype(np.int64), self.blocks)
+            return block * span + (2 * place + side) * self.units + neighbour
+
+        keys, times = np.unique(np.concatenate([keys_of(left, 0, right), keys_of(right, 1, left)]), return_counts=True)
+        blocks = keys // span
+        keys, times, starts = keys - blocks * span, sign * times, run_starts(blocks)
+        counts = [_pack(keys[first:last], times[first:last]) for first, last in pairwise([*starts, len(keys)])]
+        if counts:
+            yield pa.record_batch({"block": blocks[starts], "counts": counts})
+
+    def contexts(self, block: int, counts: pa.BinaryScalar) -> _Contexts:
+        keys, times = _unpack(counts)
+        sided = keys // self.units
+        return _Contexts((sided >> 1) * self.blocks + block, sided & 1, keys - sided * self.units, times)
+
+
+def exchange_clustering(bigrams: DataFrame, layout: Layout, start: np.ndarray, classes: int, rounds: int) -> Clustering:
+    """Improve the classes ``start`` for the rows that :meth:`Layout.deal` gives, and return the best round's."""
     with drafts(bigrams.sparkSession) as store:
-        blocks = store(spread(contexts, "block").groupBy("block").agg(*lists), "contexts")
-        best = current = _counted(blocks, start, classes)
+        blocks = store(spread(bigrams, "block").groupBy("block").applyInArrow(_summed, PACKED_COUNTS), "contexts")
+        best = current = _counted(blocks, layout, start.astype(np.min_scalar_type(classes - 1)), classes)
         for number in range(rounds):
-            moves = _moves(blocks.where(F.col("block") % 2 == number % 2), current)
-            current = _counted(blocks, current.classes + moves, classes) if moves.any() else current
+            moved = _exchanged(blocks.where(F.col("block") % 2 == number % 2), layout, current)
+            current = _counted(blocks, layout, moved, classes) if (moved != current.classes).any() else current
             best = max(best, current, key=Clustering.log_likelihood)
         return best
 
 
-def _counted(blocks: DataFrame, assignment: np.ndarray, classes: int) -> Clustering:
-    def count(block: _Contexts) -> np.ndarray:
-        cells = assignment[block.unit] * classes + assignment[block.neighbour]
-        return np.bincount(cells, block.times * (block.side == 0), classes**2).astype(np.int64)
+def _summed(parts: pa.Table) -> pa.Table:
+    """All counts of one block as one row, in the order of their keys. Those that were taken back are left out."""
+    keys, times = map(np.concatenate, zip(*map(_unpack, parts["counts"])))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = run_starts(keys)
+    keys, times = keys[starts], np.add.reduceat(times[order], starts, dtype=np.int64)
+    counts = [_pack(keys[times > 0], times[times > 0])] if times.any() else []
+    return pa.table({"block": parts["block"][: len(counts)], "counts": pa.array(counts, pa.binary())})
+
 
-    return Clustering(assignment, _sum_over(blocks, count, classes**2).reshape(classes, classes))
+def _counted(blocks: DataFrame, layout: Layout, assignment: np.ndarray, classes: int) -> Clustering:
+    def count(_: int, block: _Contexts) -> dict:
+        cells = assignment[block.unit].astype(np.int64) * classes + assignment[block.neighbour]
+        times = np.bincount(cells, block.times * (block.side == 0)).astype(np.int64)
+        return {"cell": np.flatnonzero(times), "times": times[times != 0]}
 
+    summed = _over_blocks(blocks, layout, count, "cell long, times long").groupBy("cell").sum("times")
+    cells, times = (column.to_numpy() for column in summed.toArrow().columns)
+    return Clustering(assignment, np.bincount(cells, times, classes**2).astype(np.int64).reshape(classes, classes))
 
-def _moves(blocks: DataFrame, clustering: Clustering) -> np.ndarray:
-    """By how much the class number of each unit changes. A block sees its own moves, but not those of the others."""
 
-    def exchange(block: _Contexts) -> np.ndarray:
+def _exchanged(blocks: DataFrame, layout: Layout, clustering: Clustering) -> np.ndarray:
+    """The class of each unit once those of the blocks have moved. A block sees its own moves, but no others."""
+
+    def exchange(number: int, block: _Contexts) -> dict:
         assignment, transitions = clustering.classes.copy(), clustering.transitions.astype(float)
         classes = len(transitions)
-        order = np.argsort(block.unit, kind="stable")
-        for first, last in pairwise([*run_starts(block.unit[order]), len(order)]):
-            units, side, neighbour, times = (column[order[first:last]] for column in block)
-            if unit := units[0]:
-                is_loop = neighbour == unit
-                cells = side * classes + assignment[neighbour]
-                after, before = np.bincount(cells, times * ~is_loop, 2 * classes).reshape(2, classes)
-                assignment[unit] = _move_to_best(transitions, assignment[unit], after, before, times[is_loop].sum() / 2)
-        return assignment - clustering.classes
-
-    return _sum_over(blocks, exchange, len(clustering.classes))
+        starts, is_loop = run_starts(block.unit), block.neighbour == block.unit
+        loops = np.add.reduceat(block.times * is_loop, starts, dtype=np.int64) / 2
+        sides, times = block.side * classes, block.times * ~is_loop
+        for (first, last), own_loops in zip(pairwise([*starts, len(times)]), loops):
+            if unit := block.unit[first]:
+                cells = sides[first:last] + assignment[block.neighbour[first:last]]
+                after, before = np.bincount(cells, times[first:last], 2 * classes).reshape(2, classes)
+                assignment[unit] = _move_to_best(transitions, int(assignment[unit]), after, before, own_loops)
+        return {"block": [number], "classes": [assignment[number :: layout.blocks].tobytes()]}
+
+    moved = clustering.classes.copy()
+    for number, classes in _over_blocks(blocks, layout, exchange, "block long, classes binary").collect():
+        moved[number :: layout.blocks] = np.frombuffer(classes, moved.dtype)
+    return moved
 
 
 def _move_to_best(transitions: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, loops: float) -> int:
@@ -94,26 +145,43 @@ def _move_to_best(transitions: np.ndarray, own: int, after: np.ndarray, before:
         transitions[target, target] += sign * loops
 
     add_to(own, -1)
-    without, totals, within = _x_log_x(transitions), transitions.sum(axis=1), transitions.diagonal()
-    across = _x_log_x(transitions + after) - without + _x_log_x(transitions.T + before) - without.T
-    np.fill_diagonal(across, _x_log_x(within + after + before + loops) - _x_log_x(within))
-    gains = across.sum(axis=1) - 2 * (_x_log_x(totals + after.sum() + loops) - _x_log_x(totals))
+    # Only the counts with classes that the unit meets can change.
+    (following,), (preceding,) = after.nonzero(), before.nonzero()
+    met = np.concatenate([transitions.T[following], transitions[preceding]])
+    across = _x_log_x(met + np.concatenate([after[following], before[preceding]])[:, None]) - _x_log_x(met)
+    across[np.arange(len(met)), np.concatenate([following, preceding])] = 0
+    totals, within = transitions.sum(axis=1), transitions.diagonal()
+    terms = _x_log_x(np.array([within + after + before + loops, within, totals + (after.sum() + loops), totals]))
+    gains = across.sum(axis=0) + (terms[0] - terms[1]) - 2 * (terms[2] - terms[3])
     best = 1 + int(gains[1:].argmax())
     add_to(best, 1)
     return best
 
 
-def _sum_over(blocks: DataFrame, measure: Callable[[_Contexts], np.ndarray], size: int) -> np.ndarray:
-    """The sum of an integer array over the blocks, of which there are ``_BLOCKS`` at most."""
+def _over_blocks(blocks: DataFrame, layout: Layout, work: Callable[[int, _Contexts], dict], schema: str) -> DataFrame:
+    """The columns that ``work`` gives for the number and the contexts of each block."""
 
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                block = _Contexts(*(batch[name][row].values.to_numpy() for name in _Contexts._fields))
-                yield pa.record_batch({"part": pa.array([measure(block)], pa.list_(pa.int64()))})
+            for number, counts in zip(batch["block"].to_pylist(), batch["counts"]):
+                yield pa.record_batch(work(number, layout.contexts(number, counts)))
+
+    return blocks.mapInArrow(each, schema)
+
+
+def _pack(keys: np.ndarray, times: np.ndarray) -> bytes:
+    """Sorted keys as their gaps, with their counts, both in the narrowest type and compressed."""
+    gaps, signed = np.diff(keys, prepend=0), np.min_scalar_type(-1 - np.abs(times).max())
+    batch = pa.record_batch({"gaps": gaps.astype(np.min_scalar_type(gaps.max())), "times": times.astype(signed)})
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
 
-    parts = blocks.mapInArrow(measured, "part array<long>").toArrow()["part"].combine_chunks()
-    return parts.flatten().to_numpy().reshape(-1, size).sum(axis=0)
+def _unpack(counts: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
+    (batch,) = pa.ipc.open_stream(counts.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
+    return np.cumsum(batch["gaps"].to_numpy(), dtype=np.int64), batch["times"].to_numpy()
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

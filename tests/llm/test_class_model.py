@@ -61,3 +61,24 @@ def test_scores_equal_their_definition_and_prefer_grammatical_text(spark, model,
         assert values == pytest.approx(expected(texts[-1 if doc_id is None else doc_id]))
     by_id = {row.doc_id: row for row in scored}
     assert by_id[0].score > 0.7 * by_id[0].base_score and by_id[1].perplexity > 10 * by_id[0].perplexity
+
+
+def test_thousands_of_words_with_one_ending_are_told_apart_by_their_neighbours(spark):
+    nouns, verbs = ([f"{part}{number}s" for number in range(2500)] for part in ("noun", "verb"))
+    texts = [*(f"the {noun} sleeps " * 16 for noun in nouns), *(f"it {verb} well " * 16 for verb in verbs)]
+    model = ClassModel(corpus_table(spark, "documents", [document(1, text) for text in texts]), classes=CLASSES)
+    of_nouns, of_verbs = (set(model.classes_of(" ".join(words))[:-1]) for words in (nouns, verbs))
+    assert not of_nouns & of_verbs
+
+
+@pytest.mark.parametrize("common_words", [0, 20])
+def test_the_number_of_broadcast_words_changes_no_class_and_no_score(spark, model, training, common_words):
+    texts = corpus_table(spark, "documents", [document(*row) for row in enumerate(training)])
+    joined = ClassModel(texts, classes=CLASSES, rounds=8, common_words=common_words)
+    assert joined.clustering.classes.tolist() == model.clustering.classes.tolist()
+    assert joined.clustering.transitions.tolist() == model.clustering.transitions.tolist()
+    mixed = f"cat1 cat1 never {training[0]} seen the2"
+    assert joined.classes_of(mixed) == model.classes_of(mixed)
+    texts = texts.union(corpus_table(spark, "documents", [document(-1, mixed)]))
+    for found, expected in zip(*(sorted(each.score(texts).collect()) for each in (joined, model)), strict=True):
+        assert list(found) == pytest.approx(list(expected))

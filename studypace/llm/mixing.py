@@ -4,7 +4,8 @@
    cannot take is shared among the others by weight again.
 2. The mix is made of blocks with equally many words. A source bids target / 1, target / 3, target / 5, ... for its
    successive blocks, and the highest quotients win. Shards are filled in that order, so every shard has whole quotas
-   and any number of leading shards is itself a fair apportionment.
+   and any number of leading shards is itself a fair apportionment. Only the block that uses up a source's last repeat
+   may be shorter; it bids by its own length, so even a source of less than a block is taken.
 3. A seed shuffles each source's documents into one stream, which is cut into blocks and begins again when it runs out.
    Each quota takes the next blocks of that stream. Neighbouring blocks complete each other's documents, so at most one
    document of a source is taken in part.
@@ -118,8 +119,9 @@ class Mix:
         before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
         placed = self._shuffled(rows).join(slices, ["origin", "slice"]).withColumn("offset", F.col("start") + before)
         stream = F.greatest("source_size", F.lit(1))
-        in_last_pass = F.least(F.greatest(F.col("allotted") % stream - F.col("offset"), F.lit(0)), "size")
-        return placed.withColumn("taken", _divide(F.col("allotted"), stream) * F.col("size") + in_last_pass)
+        allotted = F.least("allotted", F.col("source_size") * self._recipe.max_repeats)
+        in_last_pass = F.least(F.greatest(allotted % stream - F.col("offset"), F.lit(0)), "size")
+        return placed.withColumn("taken", _divide(allotted, stream) * F.col("size") + in_last_pass)
 
     def _shuffled(self, rows: DataFrame) -> DataFrame:
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(self._recipe.seed), "doc_id", "size"), 1)
@@ -128,18 +130,21 @@ class Mix:
     def _highest_quotients(self, sources: DataFrame) -> DataFrame:
         """The winning blocks of each source, with the ``shard`` that each goes to."""
         recipe, length = self._recipe, F.lit(self.block_words)
-        on_offer = _divide(F.col("source_size") * recipe.max_repeats, length)
-        due = F.least(F.col("target") / length, on_offer).cast("decimal(28,9)")
+        on_offer = F.col("source_size") * recipe.max_repeats
+        in_short_block = F.greatest(F.col("target") - (on_offer - on_offer % length), F.lit(0))
+        of_short_block = in_short_block / F.greatest(on_offer % length, F.lit(1))
+        due = ((F.col("target") - in_short_block) / length + of_short_block).cast("decimal(28,9)")
         seats = round(sources.agg(F.sum(due)).first()[0] or 0)
 
         # Each slice bids for the blocks that begin in it, on each pass through its source.
         passes = self._slices.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_repeats - 1))))
         begin = F.col("repeat") * F.col("source_size") + F.col("start")
         first = _divide(begin + length - 1, length)
-        last = F.least(_divide(begin + F.col("words") + length - 1, length), on_offer) - 1
+        last = _divide(begin + F.col("words") + length - 1, length) - 1
         bidding = spread(passes.where((first <= last) & (F.col("target") > 0)), "origin", "slice")
-        blocks = bidding.select("origin", "target", F.explode(F.sequence(first, last)).alias("block"))
-        bids = blocks.select("origin", "block", (F.col("target") / (2 * F.col("block") + 1)).alias("quotient"))
+        blocks = bidding.select("origin", "target", "source_size", F.explode(F.sequence(first, last)).alias("block"))
+        divisor = 2 * F.col("block") + F.least(on_offer - F.col("block") * length, length) / length
+        bids = blocks.select("origin", "block", (F.col("target") / divisor).alias("quotient"))
         won = number_sorted_rows(bids.orderBy(F.desc("quotient"), "origin"), "seat").where(F.col("seat") <= seats)
         return won.select("origin", "block", _divide(F.col("seat") - 1, F.lit(recipe.blocks_per_shard)).alias("shard"))
 

@@ -60,8 +60,9 @@ def test_shards_are_filled_by_highest_quotients(mix, takes):
     quotas = {(shard, source): blocks for shard, source, blocks in mix.quotas().collect()}
     won, expected = Counter(), Counter()
     for seat in range(sum(quotas.values())):
-        bidders = [name for name, row in sources.items() if won[name] < 2 * row.source_size // RECIPE.block_words]
-        winner = max(bidders, key=lambda name: sources[name].target / (2 * won[name] + 1))
+        left = {name: 2 * row.source_size - won[name] * RECIPE.block_words for name, row in sources.items()}
+        bidders = {name: min(1, words / RECIPE.block_words) for name, words in left.items() if words > 0}
+        winner = max(bidders, key=lambda name: sources[name].target / (2 * won[name] + bidders[name]))
         won[winner] += 1
         expected[seat // RECIPE.blocks_per_shard, winner] += 1
     assert quotas == expected
@@ -69,7 +70,9 @@ def test_shards_are_filled_by_highest_quotients(mix, takes):
 
 def test_blocks_are_equal_and_add_up_to_what_is_taken(mix, takes):
     pieces = mix.contents().collect()
-    assert set(totals(((row.source, row.block), row.words) for row in pieces).values()) == {RECIPE.block_words}
+    on_offer = {row.source: 2 * row.source_size for row in takes}
+    for (source, block), words in totals(((row.source, row.block), row.words) for row in pieces).items():
+        assert words == min(RECIPE.block_words, on_offer[source] - block * RECIPE.block_words)
     assert totals((row.doc_id, row.words) for row in pieces) == +totals((row.doc_id, row.taken) for row in takes)
     assert max(Counter(row.source for row in takes if row.size and row.taken % row.size).values()) == 1
 
@@ -104,3 +107,12 @@ def test_a_source_of_one_repeated_row_still_meets_its_target(spark):
     documents = corpus_table(spark, "documents", rows + blanks)
     mixed = mix_documents(documents, cyclic_weights(documents, (1,)), RECIPE)
     assert Counter(row.source for row in mixed.collect()) == {"same": 60, "varied": 60}
+
+
+def test_one_document_sources_meet_their_targets_beside_a_large_one(spark):
+    rows = [(1, "large", 50_000_000), (2, "small", 1000), (3, "tiny", 100), (4, "word", 1)]
+    sizes = frame_of(spark, "doc_id long, source string, size long", rows)
+    mix = Mix(sizes, cyclic_weights(sizes, (1,)), Recipe(share=1.5, max_repeats=2))
+    large, *small = mix.takes().orderBy("doc_id").collect()
+    assert mix.block_words == 1024 and abs(large.taken - large.target) <= 512
+    assert [(row.target, row.taken) for row in small] == [(2000, 2000), (200, 200), (2, 2)]

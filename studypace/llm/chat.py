@@ -87,9 +87,13 @@ def format_conversations(
 ) -> DataFrame:
     """Training samples from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A sample has its ``conv_id``, the formatted ``text`` and the :class:`TurnSpan` of each of its new ``turns``. A
-    conversation of over ``max_turns`` turns goes on in a further ``part``, which bounds the work of a task and loses no
-    turn. A part has more than one ``sample`` only if the template ``rewrites_history``.
+    A sample has its ``conv_id``, the formatted ``text`` and the :class:`TurnSpan` of each of its new ``turns``. Every
+    turn is rendered as it stands after all turns before it. A ``part`` has more than one ``sample`` only if the
+    template ``rewrites_history``.
+
+    :class:`MarkedTurns` merely strings turns together, so its text comes in parts of ``max_turns`` turns, which join to
+    exactly the whole and bound the work of a task. Any other template may look back any distance, so it gets each
+    conversation as one part, at a cost that grows with the square of the turns.
 
     Turns are ordered by number, null last, and then by role and text. A null role or text is empty, a repeated row is
     another turn, and rows with a null id are one conversation. Other columns are ignored, and an empty table gives an
@@ -114,7 +118,8 @@ def format_conversations(
     said = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     rows = conversations.select(F.col("conv_id").cast("long"), "turn", *said)
     numbered = with_running_total(rows, "number", F.lit(1), ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
-    grouped = numbered.groupBy("conv_id", F.floor((F.col("number") - 1) / max_turns).alias("part"))
+    part = F.floor((F.col("number") - 1) / max_turns) if type(template) is MarkedTurns else F.lit(0).cast("long")
+    grouped = numbered.withColumn("part", part).groupBy("conv_id", "part")
     in_order = F.sort_array(F.collect_list(F.struct("number", "role", "text")))
     return grouped.agg(in_order.alias("turns")).mapInArrow(render, schema)
 

@@ -53,13 +53,24 @@ def test_a_closing_mark_that_moves_rewrites_nothing():
     assert len(samples) == 1 and learned(samples) == [THOUGHTFUL[1].text.upper(), THOUGHTFUL[3].text.upper()]
 
 
-def test_long_conversations_go_on_in_parts_and_rewriting_is_reported(spark):
+def test_rewriting_is_reported_throughout_a_long_conversation(spark):
     rows = [(1, number, *turn) for number, turn in enumerate(THOUGHTFUL + THOUGHTFUL[:2])]
     last_only = format_conversations(corpus_table(spark, "conversations", rows), lambda t: t[-1].text, max_turns=5)
-    expected = [(0, sample, True) for sample in range(5)] + [(1, 0, False)]
+    expected = [(0, sample, True) for sample in range(6)]
     assert rows_of(last_only, "part", "sample", "rewrites_history") == expected
 
 
+def test_late_turns_keep_the_system_turn_and_their_history(spark):
+    # Made up for the test.
+    turns = [Turn("system", "Be brief."), *THOUGHTFUL * 65]
+    table = corpus_table(spark, "conversations", [(1, number, *turn) for number, turn in enumerate(turns)])
+    samples = format_conversations(table, forgetful).orderBy("part", "sample").collect()
+    assert samples[-1].text == forgetful(turns)
+    assert [(row.text, list(map(tuple, row.turns))) for row in samples] == render_incrementally(turns, forgetful)
+    first, second = format_conversations(table).orderBy("part").collect()
+    assert first.text + second.text == MarkedTurns()(turns)
+
+
 def test_the_audit_reads_back_every_turn_and_every_answer(spark):
     conversations = {
         None: [(0, "user", "no id")],

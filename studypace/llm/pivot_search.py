@@ -26,18 +26,25 @@ from studypace.sources.workspace import materialize
 _ANNULUS_ROWS = 256
 _PIVOT_ROUNDS = 8
 _NO_SCORE = -(1 << 63)
+# With either sign, this stands for any score of at least that size.
+_OVERFLOW = (1 << 63) - 1
 _TILE = ["block", "page"]
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """The ``vec_id`` of each ``embedding`` and its integer ``vector``, with components floor(scale * x).
 
-    Left out are rows with a null id, vectors that are null or have a null or non-finite component, and vectors so long
-    (2**31 or more after scaling) that their scores might not fit 64 bits.
+    Left out are rows with a null id, and vectors that are null or have a null or non-finite component. A scaled
+    component that does not fit 64 bits is an error.
     """
-    vector = F.transform("embedding", lambda component: F.floor(component.cast("double") * scale))
+
+    def scaled(component: Column) -> Column:
+        value = component.cast("double") * scale
+        error = F.format_string("A scaled component of vector %s does not fit 64 bits", "vec_id")
+        return F.when(F.abs(value) < 2.0**63, F.floor(value)).otherwise(F.raise_error(error))
+
     usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite(F.col("embedding")))
-    return usable.select(F.col("vec_id").cast("long"), vector.alias("vector")).where(_squared_length() < 2.0**62)
+    return usable.select(F.col("vec_id").cast("long"), F.transform("embedding", scaled).alias("vector"))
 
 
 class _Space(NamedTuple):
@@ -57,7 +64,8 @@ class _Space(NamedTuple):
     def radii(self, query_squares: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """How far from each query a vector with the given score lies, with a margin for rounding."""
         both = query_squares + self.squared_length
-        return np.sqrt((both - 2.0 * scores).clip(min=0)) + 1e-5 * np.sqrt(both)
+        radii = np.sqrt((both - 2.0 * scores).clip(min=0)) + 1e-5 * np.sqrt(both)
+        return np.where(scores == _NO_SCORE, np.inf, radii)
 
 
 class PivotIndex:
@@ -80,6 +88,7 @@ class PivotIndex:
         Queries have the columns of the index. Rows with the query's own id are no candidates, ties go to the smaller
         id, and a query with fewer candidates gets them all. A repeated row is a candidate each time but a query once;
         different queries under one id share one ranking. An empty index or no queries give an empty result.
+        A score that is among the best but does not fit 64 bits is an error.
         """
         if k < 1:
             raise ValueError("k is at least 1")
@@ -94,7 +103,10 @@ class PivotIndex:
             "query_id long, vec_id long, score long",
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        best = hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        error = F.format_string("The score of vector %s for query %s does not fit 64 bits", "vec_id", "query_id")
+        score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(F.raise_error(error))
+        return best.withColumn("score", score)
 
     def _search_home_pages(self, queries: DataFrame, k: int) -> DataFrame:
         """Give each query a ``floor`` that its k-th score is sure to reach, and the ``radius`` that goes with it."""
@@ -167,16 +179,25 @@ def _in_key_order(vectors: DataFrame, space: _Space, part: str, part_rows: int,
     return materialize(numbered.withColumn(part, F.floor((F.col(part) - 1) / part_rows)), f"{part}s")
 
 
+def _scores(queries: np.ndarray, vectors: np.ndarray, query_squares: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """Exact inner products up to ``_OVERFLOW``, in the fastest type that the squared lengths allow."""
+    if query_squares.max(initial=0) * squares.max(initial=0) < 2.0**104:
+        return inner_products(queries, vectors).astype(np.int64)
+    queries, vectors = queries.astype(np.int64), vectors.astype(np.int64)
+    scores, may_overflow = inner_products(queries, vectors), np.outer(query_squares, squares) >= 2.0**124
+    for row in np.flatnonzero(may_overflow.any(axis=1)):
+        (exact,) = inner_products(queries[[row]].astype(object), vectors[may_overflow[row]].astype(object))
+        scores[row, may_overflow[row]] = exact.clip(-_OVERFLOW, _OVERFLOW)
+    return scores
+
+
 def _search_page(block: pa.Table, page: pa.Table, space: _Space, k: int) -> tuple[pa.Table, np.ndarray]:
     """Each query's best ``k`` rows of the page among those that reach its ``floor``, and the floors they raise."""
     page = page.sort_by([("pivot", "ascending"), ("distance", "ascending"), ("vec_id", "ascending")])
     queries, query_ids = as_matrix(block["vector"]), block["query_id"].to_numpy()
     vectors, ids = as_matrix(page["vector"]), page["vec_id"].to_numpy()
     pivots, distances = page["pivot"].to_numpy(), page["distance"].to_numpy()
-    query_squares = np.square(queries).sum(axis=1)
-    if max(query_squares.max(initial=0), space.squared_length) >= 2.0**52:
-        # Doubles are faster, but hold such products inexactly.
-        queries, vectors = queries.astype(np.int64), vectors.astype(np.int64)
+    query_squares, squares = np.square(queries).sum(axis=1), np.square(vectors).sum(axis=1)
 
     starts = run_starts(pivots, np.arange(len(ids)) // _ANNULUS_ROWS)
     stops = np.append(starts, len(ids))[1:]
@@ -190,7 +211,7 @@ def _search_page(block: pa.Table, page: pa.Table, space: _Space, k: int) -> tupl
         if gaps[:, annulus].min(initial=np.inf) > radii.max(initial=0):
             break
         active, rows = np.flatnonzero(gaps[:, annulus] <= radii), slice(starts[annulus], stops[annulus])
-        scores = inner_products(queries[active], vectors[rows]).astype(np.int64)
+        scores = _scores(queries[active], vectors[rows], query_squares[active], squares[rows])
         near, columns = np.nonzero(scores >= floors[active, None])
         asked, found, scores = active[near], ids[rows][columns], scores[near, columns]
         better = ((scores > floors[asked]) | (found <= floor_ids[asked])) & (found != query_ids[asked])

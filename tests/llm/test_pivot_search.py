@@ -9,7 +9,7 @@ from studypace.llm.pivot_search import PivotIndex, quantize
 from tests.llm.corpora import corpus_table
 from tests.support import rows_of
 
-UNUSABLE = [(900, None), (905, [1.0, None]), (910, [math.nan]), (915, [math.inf]), (920, [1e30]), (None, [1.0])]
+UNUSABLE = [(900, None), (905, [1.0, None]), (910, [math.nan]), (915, [math.inf]), (None, [1.0])]
 
 
 def best_by_brute_force(rows: list[tuple], k: int) -> list[tuple]:
@@ -38,3 +38,17 @@ def test_search_equals_brute_force(spark, rows):
     vectors = quantize(corpus_table(spark, "embeddings", rows + UNUSABLE))
     index = PivotIndex(vectors, pivots=8, page_rows=40, sample_rows=200)
     assert rows_of(index.search(vectors.where("vec_id % 5 = 0"), k=5, block_rows=16)) == best_by_brute_force(rows, 5)
+
+
+def test_very_long_vectors_are_queries_and_candidates(spark):
+    rows = [*clusters_with_ties(), (1000, [1e12, 1 / 256]), (1001, [1 / 256, 1e7]), (1002, [-1e12, 0.0, 3.0])]
+    vectors = quantize(corpus_table(spark, "embeddings", rows))
+    index = PivotIndex(vectors, pivots=8, page_rows=200)
+    assert rows_of(index.search(vectors.where("vec_id % 5 = 0"), k=5)) == best_by_brute_force(rows, 5)
+
+
+@pytest.mark.parametrize("other, named", [(1e30, "vector 920"), (1e9, "query 0"), (-1e9, "query 0")])
+def test_what_does_not_fit_64_bits_is_an_error(spark, other, named):
+    vectors = quantize(corpus_table(spark, "embeddings", [(0, [1e9]), (920, [other])]))
+    with pytest.raises(Exception, match=f"{named} does not fit 64 bits"):
+        PivotIndex(vectors).search(vectors.where("vec_id = 0")).collect()

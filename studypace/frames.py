@@ -40,6 +40,16 @@ def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return rows.repartition(shuffle_width(rows), *keys)
 
 
+def deal_in_turn(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Partition by an integer column that runs from 0 to below ``count``. Unlike a hash, this loads tasks evenly."""
+    return rows.repartitionById(max(1, min(count, shuffle_width(rows))), number)
+
+
+def broadcast_up_to(stored: DataFrame, max_rows: int) -> DataFrame:
+    """Have a stored table of short rows broadcast to its joins if it has at most ``max_rows``, and shuffled if not."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:

@@ -46,7 +46,7 @@ def with_running_total(
         return rows.withColumn(name, _sum_so_far(value, groups, order))
     in_small, in_large = (join_null_safe(rows, large, groups, how) for how in ("left_anti", "left_semi"))
     windowed = in_small.withColumn(name, _sum_so_far(value, groups, order))
-    return windowed.unionByName(_sum_in_slices(in_large, name, value, groups, order))
+    return windowed.unionByName(running_total_in_slices(in_large, name, value, groups, order))
 
 
 def with_row_number(rows: DataFrame, name: str, groups: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -72,7 +72,7 @@ def number_sorted_rows(ordered: DataFrame, name: str) -> DataFrame:
     return placed.withColumn(name, F.col("_place") + shift).drop("_slice", "_place")
 
 
-def _sum_in_slices(
+def running_total_in_slices(
     rows: DataFrame, name: str, value: Column, groups: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """Sum evenly sized slices of the sort order on their own, and raise each by what its group gathered before it."""

@@ -2,17 +2,23 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Writes rows under a name that tells their purpose, and returns them as stored.
-Store = Callable[[DataFrame, str], DataFrame]
+from studypace.frames import shuffle_width
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+class Store(Protocol):
+    """Writes rows under a name that tells their purpose, and returns them as :func:`stored_copy` does."""
+
+    def __call__(self, rows: DataFrame, purpose: str, bucketed_by: str | None = None) -> DataFrame: ...
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary folder."""
     context = spark.sparkContext
@@ -39,10 +45,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return stored_copy(rows, new_folder(rows.sparkSession, purpose))
 
 
-def stored_copy(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to an unused path and read them back."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def stored_copy(rows: DataFrame, path: str, bucketed_by: str | None = None) -> DataFrame:
+    """Write rows to an unused path and read them back.
+
+    A copy that is ``bucketed_by`` a column is grouped and joined on it without a shuffle. Each task writes a file per
+    bucket that it has rows for, so this suits few, large rows. Spark takes the buckets from its catalog, where they are
+    on record only until the copy is opened.
+    """
+    spark = rows.sparkSession
+    if bucketed_by is None:
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+    name = f"studypace_{uuid.uuid4().hex}"
+    rows.write.bucketBy(shuffle_width(rows), bucketed_by).saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -138,7 +157,11 @@ def drafts(spark: SparkSession) -> Iterator[Store]:
         spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         with ScratchFolder(spark, "drafts") as folder:
-            yield lambda rows, purpose: stored_copy(rows, f"{folder}/{purpose}-{uuid.uuid4().hex}")
+
+            def store(rows: DataFrame, purpose: str, bucketed_by: str | None = None) -> DataFrame:
+                return stored_copy(rows, f"{folder}/{purpose}-{uuid.uuid4().hex}", bucketed_by)
+
+            yield store
     finally:
         if was_off:
             spark.conf.set(_RELEASE_SHUFFLES, "false")

@@ -8,12 +8,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Scaled components are kept within this size, which doubles and 64-bit integers both hold exactly.
+MAX_COMPONENT = 2.0**62
+
 
 def is_finite(vector: Column) -> Column:
     """Whether the vector is there and has no null, NaN or infinite component."""
     return F.coalesce(F.forall(vector, lambda component: F.abs(component) < math.inf), F.lit(False))
 
 
+def whole_numbers(vector: Column, scale: int) -> Column:
+    """The components floor(scale * x) of a finite vector, in doubles. One beyond ``MAX_COMPONENT`` counts as that."""
+
+    def scaled(component: Column) -> Column:
+        limit = F.lit(MAX_COMPONENT)
+        return F.floor(F.greatest(F.least(component.cast("double") * scale, limit), -limit))
+
+    return F.transform(vector, scaled)
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     widths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(vectors), widths.max(initial=0)))

@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 TEXT_BYTES_AT_ONCE = 4 << 20
 
@@ -39,6 +40,26 @@ def list_array(counts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArra
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values)
 
 
+def binary_array(offsets: np.ndarray, data: np.ndarray | bytes) -> pa.LargeBinaryArray:
+    """The bytes of ``data`` cut at the given offsets, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def pack_integers(values: np.ndarray) -> bytes:
+    """Compress integers of 0 or more. Bytes of equal weight lie together, and those above the largest are left out."""
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width]) + zstandard.compress(planes.ravel(), 1)
+
+
+def unpack_integers(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    for weight, plane in enumerate(planes):
+        values[:, weight] = plane
+    return values.view("<i8").ravel()
+
+
 def look_up(keys: np.ndarray | pa.Array, wanted: np.ndarray | pa.Array) -> np.ndarray:
     """The position in ``keys`` of each wanted value, or -1."""
     return pc.index_in(wanted, value_set=pa.array(keys)).fill_null(-1).to_numpy()
@@ -52,13 +73,28 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def in_portions(batches: Iterable[pa.RecordBatch], text_bytes: int = TEXT_BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+def in_portions(
+    batches: Iterable[pa.RecordBatch], text_bytes: int = TEXT_BYTES_AT_ONCE, max_rows: int = 1 << 31
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into portions with about so many bytes of ``text``, which bounds a task's working memory.
 
     A worker outlives its task, so what Arrow has freed is handed back to the system after each batch.
     """
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
-        for first, last in pairwise([*run_starts(starts // text_bytes), len(batch)]):
+        firsts = run_starts(starts // text_bytes, np.arange(len(batch)) // max_rows)
+        for first, last in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, last - first)
         pa.default_memory_pool().release_unused()
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Cut batches anew into tables of so many rows, and a last one of fewer."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*held, batch])
+        whole = len(table) - len(table) % rows
+        yield from (table.slice(first, rows) for first in range(0, whole, rows))
+        held = table.slice(whole).to_batches()
+    if any(map(len, held)):
+        yield pa.Table.from_batches(held)

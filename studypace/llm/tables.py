@@ -7,6 +7,7 @@ from studypace.sources.tables import table_path
 
 COLUMNS = {
     "documents": {"doc_id": "long", "text": "string", "lang": "string", "source": "string", "n_chars": "long"},
+    "benchmark": {"item_id": "long", "text": "string"},
     "labels": {"doc_id": "long", "quality": "int"},
     "embeddings": {"vec_id": "long", "embedding": None},
     "pages": {"page_id": "long", "url": "string"},

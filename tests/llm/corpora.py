@@ -6,6 +6,7 @@ import string
 from collections.abc import Iterable
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,17 @@ from tests.support import arrow_table, frame_of
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "benchmark": "item_id long, text string",
     "labels": "doc_id long, quality int",
     "embeddings": "vec_id long, embedding array<float>",
     "pages": "page_id long, url string",
     "conversations": "conv_id long, turn long, role string, text string",
 }
 # Names that the operators use for working columns or results.
-CLASHING = ("row", "identity", "node", "size", "spans", "taken", "views", "vector", "number", "host", "a.b")
+CLASHING = (
+    *("row", "identity", "node", "size", "spans", "taken", "views", "vector", "number", "host", "a.b"),
+    *("cluster", "term", "score", "pool", "draw", "key", "part"),
+)
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = [consonant + vowel for consonant in "bdgklmnprst" for vowel in "aeiouü"]
@@ -44,6 +49,13 @@ def junk(chance: random.Random, count: int) -> str:
     return chance.choice(["!! ".join(words).upper(), "### ".join(words), " ".join(words[:1] * count)])
 
 
+def clustered_vectors(clusters: int, size: int) -> np.ndarray:
+    """Unit vectors in 64 dimensions. Two of one cluster have a cosine of about 0.94."""
+    chance = np.random.default_rng(64)
+    vectors = chance.normal(np.repeat(chance.normal(size=(clusters, 64)), size, axis=0), 0.25)
+    return chance.permutation(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+
+
 def document(doc_id: int | None, text: str | None, source: str | None = "web", lang: str | None = "en") -> tuple:
     return doc_id, text, lang, source, None if text is None else len(text)
 

@@ -6,7 +6,8 @@ normalization and the splitting of a stretch are left to the library, because th
 
 Ids travel as ``token_ids``: little-endian unsigned 32-bit integers, which ``numpy.frombuffer(ids, "<u4")`` reads. Every
 row is handled on its own, even if its id is null or repeated. Null counts as empty, other columns are ignored, and an
-empty table gives an empty result.
+empty table gives an empty result. A very long text is encoded whole by one task and never truncated. Where a pair
+overlaps itself, the leftmost is merged first.
 """
 
 import json
@@ -49,7 +50,7 @@ class BpeTokenizer:
         merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
         self._merges = MergeTable(merges, len(tokens))
 
-        letters = _byte_letters()
+        letters = byte_letters()
         self._letter_ids = np.zeros((2, ord(max(letters)) + 1), np.int32)
         for letter in letters:
             self._letter_ids[:, ord(letter)] = vocabulary[letter], vocabulary[letter + suffix]
@@ -205,7 +206,7 @@ def _require_supported(definition: dict) -> None:
             raise ValueError(f"The added token {token['content']!r} must be matched as it is, within one word")
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte: a visible Latin-1 character for itself, and the rest from U+0100 on."""
     hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
     return {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}

@@ -13,15 +13,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from studypace.llm.bpe import BpeTokenizer, encode_documents
+from studypace.llm.centroids import CentroidClustering, integer_vectors
 from studypace.llm.chat import MarkedTurns, format_conversations
 from studypace.llm.class_model import ClassModel
 from studypace.llm.grid_join import embedding_near_duplicates
 from studypace.llm.jaccard_join import near_duplicate_groups
+from studypace.llm.lexical_search import LexicalIndex
 from studypace.llm.mixing import Mix, Recipe, cyclic_weights, document_sizes
+from studypace.llm.packing import balance_steps, pack_documents
 from studypace.llm.personal_data import KINDS, bootstrap, find_personal_data
 from studypace.llm.pivot_search import PivotIndex, quantize
 from studypace.llm.quality import QualityClassifier
 from studypace.llm.tables import load_corpus_table
+from studypace.llm.token_ids import ByteLevelEncoder
 from studypace.llm.url_filter import SiteRule, judge_urls
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -110,6 +114,37 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(load_corpus_table(spark, data_dir, "pages"), SITE_RULES)
 
 
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster out of eight and its squared distance, with the inertia and a digest of its centroid."""
+    vectors = integer_vectors(load_corpus_table(spark, data_dir, "embeddings"), dimensions=64, scale=1024)
+    clustering = CentroidClustering(vectors, clusters=8, rounds=10, seed=3)
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    clusters = clustering.summary().select("cluster", "cluster_inertia", "inertia", digest)
+    members = clustering.members.join(F.broadcast(clusters), "cluster")
+    return members.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, which are the first to inspect for a leak."""
+    documents, items = (load_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return LexicalIndex(documents).search(items, k=20)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of the ids found there."""
+    encoder = ByteLevelEncoder.from_file(_vocabulary(tokenizer_dir, "byte_bpe_50k.json"))
+    sequences = pack_documents(load_corpus_table(spark, data_dir, "documents"), encoder, end_id=1)
+
+    def with_checksum(piece: Column) -> Column:
+        ids = F.col("token_ids").substr((4 * piece["offset"] + 1).cast("int"), (4 * piece["length"]).cast("int"))
+        return piece.withField("ids_crc32", F.crc32(ids))
+
+    steps = balance_steps(sequences.withColumn("pieces", F.transform("pieces", with_checksum)).drop("token_ids"))
+    return steps.select("*", F.inline("pieces")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "context", "step", "worker"
+    )
+
+
 def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents as word-level BPE ids with their digests. The vocabulary's folder defaults to ``TOKENIZER_DIR``."""
     tokenizer = BpeTokenizer.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -152,3 +187,7 @@ def chat_audit(conversations: DataFrame) -> DataFrame:
 
     formatted = format_conversations(conversations, template).repartition("conv_id")
     return formatted.sortWithinPartitions("conv_id", "part", "sample").mapInArrow(read_back, schema)
+
+
+def _vocabulary(tokenizer_dir: str | None, name: str) -> Path:
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

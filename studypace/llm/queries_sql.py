@@ -5,6 +5,7 @@ The last four state only the columns that do not depend on the globs, a learned
 
 import string
 
+from studypace.llm.lexical_search import TERM
 from studypace.llm.words import WORD
 
 
@@ -13,6 +14,7 @@ def _lower(text: str) -> str:
 
 
 _WORDS = f"regexp_extract_all({_lower("coalesce(text, '')")}, '{WORD}')"
+_TERMS = f"regexp_extract_all({_lower("coalesce(text, '')")}, '{TERM}')"
 
 _FINITE_VECTORS = """(
     SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
@@ -58,6 +60,48 @@ NGRAM_JACCARD_JOIN = f"""
            least(doc_id, (SELECT min(other) FROM links WHERE one = doc_id AND same)) AS class_id
     FROM sets"""
 
+_NEAREST_CENTROIDS = """
+    SELECT round, vec_id, vector, min({'distance': list_sum(list_transform(
+        list_zip(vector, centroid), lambda x: (x[1] - x[2]) * (x[1] - x[2])))::BIGINT, 'cluster': cluster}) AS nearest
+    FROM usable, centroids"""
+
+CENTROID_CLUSTERS = f"""
+    WITH RECURSIVE usable AS MATERIALIZED (
+        SELECT vec_id, list_transform(vector, lambda x: floor(1024 * x)::BIGINT) AS vector
+        FROM {_FINITE_VECTORS} WHERE len(vector) = 64),
+    centroids(round, cluster, centroid) AS (
+        FROM (SELECT 0, (row_number() OVER (ORDER BY sha256('3:' || vec_id)) - 1)::INT AS cluster, vector
+              FROM usable QUALIFY cluster < 8)
+        UNION ALL
+        SELECT round + 1, cluster, coalesce(moved, centroid) FROM centroids LEFT JOIN (
+            SELECT cluster, list(mean ORDER BY axis) AS moved FROM (
+                SELECT cluster, axis, floor(sum(x) / count(*))::BIGINT AS mean FROM (
+                    SELECT nearest.cluster AS cluster, unnest(vector) AS x, generate_subscripts(vector, 1) AS axis
+                    FROM ({_NEAREST_CENTROIDS} GROUP BY ALL))
+                GROUP BY ALL)
+            GROUP BY ALL) USING (cluster)
+        WHERE round < 10),
+    members AS (SELECT round, vec_id, unnest(nearest) FROM ({_NEAREST_CENTROIDS} WHERE round = 10 GROUP BY ALL))
+    SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+           (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+    FROM members JOIN centroids USING (round, cluster)"""
+
+BENCHMARK_SEARCH = f"""
+    WITH postings AS MATERIALIZED (
+        SELECT doc_id, term, count(*) AS tf, (sum(count(*)) OVER (PARTITION BY doc_id))::BIGINT AS size
+        FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY doc_id, term),
+    totals AS (SELECT count(DISTINCT doc_id) AS texts, sum(tf)::BIGINT AS terms FROM postings),
+    weights AS (
+        SELECT term, floor(1000 * ln((2 * texts + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+        FROM postings, totals GROUP BY term, texts),
+    scores AS (
+        SELECT item_id, doc_id,
+               sum(weight * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * size * texts // terms))))::BIGINT AS score
+        FROM (SELECT item_id, unnest({_TERMS}) AS term FROM benchmark)
+        JOIN weights USING (term) JOIN postings USING (term), totals GROUP BY ALL)
+    SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= 20"""
+
 SITE_RULE_VERDICTS = f"""
     WITH rules(verdict, site, prefix) AS (
         VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),

@@ -26,6 +26,8 @@ STATEMENTS = {
     queries.embedding_near_dedup: queries_sql.EMBEDDING_NEAR_DEDUP,
     queries.exact_top_k: queries_sql.EXACT_TOP_K,
     queries.ngram_jaccard_join: queries_sql.NGRAM_JACCARD_JOIN,
+    queries.centroid_clusters: queries_sql.CENTROID_CLUSTERS,
+    queries.benchmark_search: queries_sql.BENCHMARK_SEARCH,
     site_rule_verdicts: queries_sql.SITE_RULE_VERDICTS,
     queries.language_model_scores: queries_sql.UNIGRAM_SCORES,
     chat_digests: queries_sql.CHAT_DIGESTS,

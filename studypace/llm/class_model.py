@@ -1,159 +1,105 @@
 """Scoring texts with a class-based bigram language model (Brown et al., 1992).
 
-P(word | previous) = P(class of word | class of previous) * P(word | class of word). Every word seen 16 times or more
-is clustered on its own. Rarer and unseen words are clustered in 256 units by their last byte, which tells their ending
-and punctuation, but every word is emitted by its own count. Words are told apart by a 64-bit hash.
+P(word | previous) = P(class of word | class of previous) * P(word | class of word). Words are told apart by a 64-bit
+hash. The vocabulary, with each word's count and class, is a table that is neither collected nor broadcast.
 
-A text's tokens are its words and then one end. A null text is empty. Every row is a text of its own, even if its id is
-null or repeated, and other columns are ignored. A model of an empty table knows no word but still scores any text.
+Texts are stored in portions, each as a list of its distinct words and the position in that list of every token. Only
+those lists are joined with the vocabulary, and the answers travel to the stored portion. So a word is shuffled once per
+portion that has it, however often it occurs there, and the tokens never are.
+
+A text's tokens are its words and then one end. A null text is empty, and a very long one is read whole by one task.
+Every row is a text of its own, even if its id is null or repeated, and other columns are ignored. Equally frequent
+words are ordered by their hash, and a word that fits several classes equally well takes the first, so the model does
+not depend on the order or partitioning of the rows. A model of an empty table knows no word but still scores any text.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple, Self
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studypace.llm.arrays import in_portions, list_array, look_up, offsets_of, owners_of
-from studypace.llm.word_classes import PACKED_COUNTS, Layout, exchange_clustering
-from studypace.llm.words import Words, split_words
+from studypace.llm.arrays import in_portions, list_array, offsets_of, pack_integers, unpack_integers
+from studypace.llm.bigram_tiles import PARCELS, Grid
+from studypace.llm.word_classes import exchange_clustering
+from studypace.llm.words import split_words
 from studypace.operators.large_groups import number_sorted_rows
 from studypace.sources.workspace import Store, drafts, materialize
 
+# The counts of all pairs of classes reach the driver and every task.
+MAX_CLASSES = 1024
+
 _END = 0
-_FIRST_WORD_UNIT = 257
-# A word needs this many occurrences for its neighbours to say more about its class than its ending does.
-_MIN_CLUSTERED_COUNT = 16
+# Units 1 to 256 stand for the last bytes of words, and the words with a unit of their own follow by falling frequency.
+_ENDINGS = 256
 # Added to the count of every word, and to that of one unseen word in each class.
 _EMISSION_PRIOR = 0.5
-_COUNTING_BYTES = 16 << 20
-_RARE_WORDS = "rare_words array<struct<word: long, place: int, before: int, assumed: int, after: int>>"
-
-
-class _Tokens(NamedTuple):
-    """The words of some texts, with the hash and the place among the common words (or -1) of each spelling."""
-
-    words: Words
-    hashes: np.ndarray
-    places: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, common: np.ndarray) -> Self:
-        words = split_words(texts)
-        hashes = words.hashes()
-        return cls(words, hashes, look_up(common, hashes))
-
-    def units(self, clustered: int) -> np.ndarray:
-        """The unit of every token. The end of one text also stands for the start of the next."""
-        has_own = (self.places >= 0) & (self.places < clustered)
-        units = np.where(has_own, _FIRST_WORD_UNIT + self.places, 1 + self.words.last_bytes())
-        return np.insert(units[self.words.sequence], offsets_of(self.words.counts)[1:], _END)
-
-    def rare_words(self, units: np.ndarray) -> pa.ListArray:
-        """For each text, the words that are not common, with their places among the ``units`` and the units there."""
-        found = np.flatnonzero((self.places < 0)[self.words.sequence])
-        owners = owners_of(self.words.counts)[found]
-        at = found + owners
-        around = {"place": at, "before": units[at - 1], "assumed": units[at], "after": units[at + 1]}
-        columns = [self.hashes[self.words.sequence[found]], *(column.astype(np.int32) for column in around.values())]
-        rare = pa.StructArray.from_arrays(columns, ["word", *around])
-        return list_array(np.bincount(owners, minlength=len(self.words.counts)), rare)
-
-
-class _Amendments(NamedTuple):
-    """Tokens that were taken for their ending but have a ``unit``, in order of ``place`` within each ``owner``."""
-
-    owner: np.ndarray
-    place: np.ndarray
-    before: np.ndarray
-    assumed: np.ndarray
-    after: np.ndarray
-    unit: np.ndarray
-
-    @classmethod
-    def collected(cls) -> Column:
-        """An aggregate over the rare words of a text, once they are joined to their units."""
-        found = F.when(F.col("unit").isNotNull(), F.struct(*cls._fields[1:]))
-        return F.sort_array(F.collect_list(found)).alias("amendments")
-
-    @classmethod
-    def of(cls, lists: pa.ListArray) -> Self:
-        columns = (column.to_numpy() for column in lists.flatten().flatten())
-        return cls(owners_of(lists.value_lengths().to_numpy()), *columns)
-
-    def bigrams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each bigram that changes, once: its owner, its two units as assumed, and its two true units."""
-        seconds = 1 + np.flatnonzero((np.diff(self.owner) == 0) & (np.diff(self.place) == 1))
-        true_before = self.before.copy()
-        true_before[seconds] = self.unit[seconds - 1]
-        into = np.stack([self.owner, self.before, self.assumed, true_before, self.unit])
-        out_of = np.stack([self.owner, self.assumed, self.after, self.unit, self.after])
-        changed = np.hstack([into, np.delete(out_of, seconds - 1, axis=1)])
-        return changed[0], changed[1:3], changed[3:]
+_PORTIONS = "doc_ids array<long>, tokens binary, word array<long>, ending array<short>, times array<int>"
 
 
 class ClassModel:
     """A model of the column ``text`` in all rows of ``training``.
 
-    The counts of up to ``common_words`` words are broadcast. The rest of the vocabulary stays a table that is joined,
-    so no word loses its count or its unit, and that number affects the speed only.
+    Every word seen ``min_count`` times is clustered on its own; with 1, all are. Rarer and unseen words are clustered
+    by their last byte, which tells their ending and punctuation and so says more than a few neighbours do. Every word
+    is emitted by its own count. ``portion_bytes`` bounds the memory of a task and changes no result.
+
+    ``vocabulary`` has the hash of each ``word``, how many ``times`` it was seen, and its ``word_class``.
+    ``transitions`` tells how often each class is followed by each other.
     """
 
-    def __init__(self, training: DataFrame, classes: int = 64, rounds: int = 6, common_words: int = 1 << 18):
-        if classes < 2:
-            raise ValueError("A model needs a class for the end of a text and at least one for words")
-        texts = training.select("text")
-        vocabulary = materialize(_word_counts(texts), "vocabulary")
-        common = _most_common(vocabulary, common_words)
-        hashes, counts = (common[name].to_numpy() for name in ("word", "times"))
-        self._common = texts.sparkSession.sparkContext.broadcast((hashes, counts))
-        self._common_units = int((counts >= _MIN_CLUSTERED_COUNT).sum())
-
-        has_own = F.col("times") >= _MIN_CLUSTERED_COUNT
-        kinds = vocabulary.groupBy(F.when(has_own, _FIRST_WORD_UNIT).otherwise(1 + F.col("ending")))
-        kind, words, times = (column.to_numpy() for column in kinds.agg(F.count("*"), F.sum("times")).toArrow().columns)
-        sizes = np.bincount(kind, words, _FIRST_WORD_UNIT + 1)
-        shared, own_units = sizes[:-1], int(sizes[-1])
-
-        # Units are numbered by falling frequency, first among the common words and then on through the table.
-        self._joined_units = own_units - self._common_units
-        self._vocabulary = vocabulary.withColumn("unit", F.lit(None).cast("int"))
-        if self._joined_units:
-            is_joined = has_own & (F.col("times") < int(counts.min(initial=np.iinfo(np.int64).max)))
-            numbered = number_sorted_rows(vocabulary.where(is_joined).orderBy(F.desc("times"), "word"), "unit")
-            unit = (F.col("unit") + (_FIRST_WORD_UNIT + self._common_units - 1)).cast("int")
-            joined = materialize(numbered.withColumn("unit", unit), "word-units")
-            self._vocabulary = self._vocabulary.where(~is_joined).unionByName(joined)
-
-        # The most frequent words start with a class each, and all others share the last.
-        start = np.concatenate([[_END], np.full(256, classes), 1 + np.arange(own_units)]).clip(max=classes - 1)
-        layout = Layout.of(len(start), int(times.sum()))
-        with drafts(texts.sparkSession) as store:
-            bigrams = self._assumed_bigrams(texts, layout)
-            if self._joined_units:
-                bigrams = bigrams.union(self._amended_bigrams(texts, layout, store))
-            self.clustering = exchange_clustering(bigrams, layout, start, classes, rounds)
-
-        of_endings, of_words = np.split(self.clustering.classes, [_FIRST_WORD_UNIT])
-        self._class_words = np.bincount(of_endings, shared, classes) + np.bincount(of_words, minlength=classes)
+    def __init__(
+        self,
+        training: DataFrame,
+        classes: int = 64,
+        rounds: int = 6,
+        min_count: int = 16,
+        portion_bytes: int = 16 << 20,
+    ):
+        if not 2 <= classes <= MAX_CLASSES:
+            raise ValueError(f"A model has a class for the end of a text, and 1 to {MAX_CLASSES - 1} for words")
+
+        def first_class(unit: Column) -> Column:
+            """The most frequent words start with a class each, and all others share the last."""
+            rank = F.when(unit == _END, _END).when(unit > _ENDINGS, unit - _ENDINGS)
+            return F.least(rank, F.lit(classes - 1))
+
+        self._portion_bytes = portion_bytes
+        with drafts(training.sparkSession) as store:
+            portions = self._stored_portions(training.select(F.lit(None).alias("doc_id"), "text"), store)
+            mentions = portions.select(F.inline(F.arrays_zip("word", "ending", "times"))).groupBy("word")
+            words = store(mentions.agg(F.min("ending").alias("ending"), F.sum("times").alias("times")), "words")
+            has_unit = F.col("times") >= min_count
+            word_units, tokens = words.agg(F.count_if(has_unit), F.sum("times")).first()
+            ranked = number_sorted_rows(words.where(has_unit).orderBy(F.desc("times"), "word"), "rank")
+            units = ranked.select("word", "times", (F.col("rank") + _ENDINGS).alias("unit"))
+
+            grid = Grid.of(1 + _ENDINGS + word_units, tokens or 0, classes)
+            parcels = _bigram_counts(portions, units.select("word", "unit"), grid)
+            unit_classes, self.transitions = exchange_clustering(parcels, grid, first_class, classes, rounds, store)
+
+            of_endings = unit_classes.where(F.col("unit").between(1, _ENDINGS)).collect()
+            self._ending_classes = [word_class for _, word_class in sorted(of_endings)]
+            by_ending = F.get(F.lit(self._ending_classes), F.col("ending").cast("int")).cast("short")
+            rare = words.where(~has_unit).select("word", "times", by_ending.alias("word_class"))
+            clustered = units.join(unit_classes, "unit").drop("unit")
+            self.vocabulary = materialize(clustered.unionByName(rare), "vocabulary")
+        sizes = dict(self.vocabulary.groupBy("word_class").count().collect())
+        self._class_words = np.array([sizes.get(word_class, 0) for word_class in range(classes)])
 
     @property
     def train_tokens(self) -> int:
-        return int(self.clustering.transitions.sum())
+        return int(self.transitions.sum())
 
     def classes_of(self, text: str) -> list[int]:
         """The class of each token of a text."""
-        tokens = _Tokens.of(pa.array([text]), self._common.value[0])
-        units = tokens.units(self._common_units)
-        if self._joined_units:
-            rare = tokens.rare_words(units).flatten().to_pylist()
-            is_wanted = F.col("unit").isNotNull() & F.col("word").isin({token["word"] for token in rare})
-            own = dict(self._vocabulary.where(is_wanted).select("word", "unit").collect())
-            for token in rare:
-                units[token["place"]] = own.get(token["word"], token["assumed"])
-        return self.clustering.classes[units].tolist()
+        words = split_words(pa.array([text]))
+        hashes = words.hashes()
+        wanted = self.vocabulary.sparkSession.createDataFrame(pa.table({"word": hashes}))
+        known = dict(self.vocabulary.join(wanted, "word").select("word", "word_class").collect())
+        classes = [known.get(word, self._ending_classes[last]) for word, last in zip(hashes, words.last_bytes())]
+        return [*(classes[place] for place in words.sequence), _END]
 
     def score(self, documents: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, ``n_known`` from training, ``base_score``, ``score``, ``perplexity``.
@@ -161,122 +107,80 @@ class ClassModel:
         ``score`` is the log10 probability of the whole text. ``base_score`` is the same under an add-one unigram model
         of the training text, as a yardstick.
         """
-        classes, steps = self.clustering.classes, self._step_scores()
-
-        @F.arrow_udf("double")
-        def gain(amendments: pa.Array) -> pa.Array:
-            owners, assumed, true = _Amendments.of(amendments).bigrams()
-            gains = steps[*classes[true]] - steps[*classes[assumed]]
-            return pa.array(np.bincount(owners, gains, len(amendments)), pa.float64())
-
-        amended = gain(_Amendments.collected()) if self._joined_units else F.lit(0.0)
-        partial = self._score_common_words(documents).withColumn("row", F.monotonically_increasing_id())
-        partial = materialize(partial, "partial-scores")
-        rare = (
-            partial.select("row", F.inline("rare_words"))
-            .join(self._vocabulary, "word")
-            .groupBy("row")
-            .agg(
-                F.count("*").alias("more_n_known"),
-                F.sum(F.log10(F.col("times") + 1)).alias("more_base_score"),
-                (F.sum(F.log10(F.col("times") / _EMISSION_PRIOR + 1)) + amended).alias("more_score"),
+        ending_classes, steps = np.array(self._ending_classes, np.int16), self._step_scores()
+        ends = int(self.transitions[_END].sum())
+        base_total = self.train_tokens + self._class_words.sum() + (ends > 0) + 1
+
+        def score(portion: pa.Table, answers: pa.Table) -> pa.Table:
+            tokens, places = unpack_integers(portion["tokens"][0].as_py()), answers["place"].to_numpy()
+            classes = np.insert(ending_classes[portion["ending"][0].values.to_numpy()], 0, _END)
+            times = np.zeros(len(classes), np.int64)
+            times[_END], times[places] = ends, answers["times"].to_numpy()
+            classes[places] = answers["word_class"].to_numpy()
+            starts, path = np.flatnonzero(np.roll(tokens == _END, 1)), classes[tokens]
+            emitted = np.where(classes == _END, 0, np.log10(times / _EMISSION_PRIOR + 1))
+            return pa.table(
+                {
+                    "doc_id": portion["doc_ids"][0].values,
+                    "n_tokens": np.diff(starts, append=len(tokens)),
+                    "n_known": np.add.reduceat((times > 0)[tokens], starts, dtype=np.int64),
+                    "base_score": np.add.reduceat(np.log10((times + 1) / base_total)[tokens], starts),
+                    "score": np.add.reduceat(emitted[tokens] + steps[np.roll(path, 1), path], starts),
+                }
             )
-        )
-        totals = [
-            (F.col(name) + F.coalesce(f"more_{name}", F.lit(0))).alias(name)
-            for name in ("n_known", "base_score", "score")
-        ]
-        scores = partial.join(rare, "row", "left").select("doc_id", "n_tokens", *totals)
-        return scores.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
-
-    def _assumed_bigrams(self, texts: DataFrame, layout: Layout) -> DataFrame:
-        """The bigram counts if all words but the common ones are taken for their endings."""
-        common, own_units = self._common, self._common_units
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for portion in in_portions(batches):
-                units = _Tokens.of(portion["text"], common.value[0]).units(own_units)
-                yield from layout.deal(np.roll(units, 1), units)
 
-        return texts.mapInArrow(count, PACKED_COUNTS)
-
-    def _amended_bigrams(self, texts: DataFrame, layout: Layout, store: Store) -> DataFrame:
-        """What must be added to those counts, and taken from them, for the words whose units are in the table."""
-        common, own_units = self._common, self._common_units
+        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        with drafts(documents.sparkSession) as store:
+            portions = self._stored_portions(documents, store)
+            scores = materialize(_with_answers(portions, self.vocabulary, score, schema), "scores")
+        return scores.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
-        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for portion in in_portions(batches):
-                tokens = _Tokens.of(portion["text"], common.value[0])
-                yield pa.record_batch({"rare_words": tokens.rare_words(tokens.units(own_units))})
+    def _stored_portions(self, documents: DataFrame, store: Store) -> DataFrame:
+        """A row per ``portion``. Its ``tokens`` count the places in its list of words from 1, and 0 ends a text."""
+        portion_bytes = self._portion_bytes
 
-        def amend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                _, assumed, true = _Amendments.of(batch["amendments"]).bigrams()
-                yield from layout.deal(*assumed, sign=-1)
-                yield from layout.deal(*true)
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for portion in in_portions(batches, portion_bytes):
+                words = split_words(portion["text"])
+                tokens = np.insert(words.sequence + 1, offsets_of(words.counts)[1:], _END)
+                distinct = np.array([len(words.spellings)])
+                yield pa.record_batch(
+                    {
+                        "doc_ids": list_array(np.array([len(portion)]), portion["doc_id"]),
+                        "tokens": [pack_integers(tokens)],
+                        "word": list_array(distinct, words.hashes()),
+                        "ending": list_array(distinct, words.last_bytes().astype(np.int16)),
+                        "times": list_array(distinct, np.bincount(words.sequence).astype(np.int32)),
+                    }
+                )
 
-        rare = texts.mapInArrow(find, _RARE_WORDS).withColumn("row", F.monotonically_increasing_id())
-        words = store(rare, "rare-words").select("row", F.inline("rare_words"))
-        found = words.join(self._vocabulary.where(F.col("unit").isNotNull()), "word")
-        return found.groupBy("row").agg(_Amendments.collected()).mapInArrow(amend, PACKED_COUNTS)
+        portions = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(split, _PORTIONS)
+        return store(portions.withColumn("portion", F.monotonically_increasing_id()), "portions", bucketed_by="portion")
 
     def _step_scores(self) -> np.ndarray:
         """The log10 probability of going from one class to another and emitting its unseen word, or the end."""
-        transitions = self.clustering.transitions
-        totals, classes = transitions.sum(axis=1), len(transitions)
+        totals, classes = self.transitions.sum(axis=1), len(self.transitions)
         fallback = (totals + 1) / (totals.sum() + classes)
-        moves = (transitions + classes * fallback) / (totals[:, None] + classes)
+        moves = (self.transitions + classes * fallback) / (totals[:, None] + classes)
         unseen = _EMISSION_PRIOR / (totals + _EMISSION_PRIOR * (self._class_words + 1))
         unseen[_END] = 1
         return np.log10(moves * unseen)
 
-    def _score_common_words(self, documents: DataFrame) -> DataFrame:
-        """Scores as if only the common words were known, with the list of each text's ``rare_words``."""
-        common, own_units = self._common, self._common_units
-        classes, steps = self.clustering.classes, self._step_scores()
-        ends = int(self.clustering.transitions[_END].sum())
-        base_step = -np.log10(self.train_tokens + self._class_words.sum() + (ends > 0) + 1)
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known_counts = np.append(common.value[1], 0)
-            for portion in in_portions(batches):
-                tokens = _Tokens.of(portion["text"], common.value[0])
-                sequence, lengths = tokens.words.sequence, tokens.words.counts
-                owners, counts = owners_of(lengths), known_counts[tokens.places]
-                base = np.bincount(owners, np.log10(counts + 1)[sequence], len(portion))
-                emitted = np.bincount(owners, np.log10(counts / _EMISSION_PRIOR + 1)[sequence], len(portion))
-                units = tokens.units(own_units)
-                path, rare = classes[units], tokens.rare_words(units)
-                yield pa.record_batch(
-                    {
-                        "doc_id": portion["doc_id"],
-                        "n_tokens": lengths + 1,
-                        "n_known": lengths - rare.value_lengths().to_numpy() + (ends > 0),
-                        "base_score": base + np.log10(ends + 1) + (lengths + 1) * base_step,
-                        "score": emitted + np.bincount(owners_of(lengths + 1), steps[np.roll(path, 1), path]),
-                        "rare_words": rare,
-                    }
-                )
-
-        schema = f"doc_id long, n_tokens long, n_known long, base_score double, score double, {_RARE_WORDS}"
-        return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
-
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in in_portions(batches, _COUNTING_BYTES):
-            words = split_words(portion["text"])
-            times = np.bincount(words.sequence)
-            yield pa.record_batch({"word": words.hashes(), "ending": words.last_bytes(), "times": times})
+def _bigram_counts(portions: DataFrame, word_units: DataFrame, grid: Grid) -> DataFrame:
+    def count(portion: pa.Table, answers: pa.Table) -> pa.Table:
+        units = np.insert(1 + portion["ending"][0].values.to_numpy().astype(np.int64), 0, _END)
+        units[answers["place"].to_numpy()] = answers["unit"].to_numpy()
+        return grid.count(units, unpack_integers(portion["tokens"][0].as_py()), portion["portion"][0].as_py())
 
-    counted = texts.mapInArrow(count, "word long, ending int, times long")
-    return counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("times").alias("times"))
+    return _with_answers(portions, word_units, count, PARCELS)
 
 
-def _most_common(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """The words above the lowest frequency that leaves at most ``limit`` of them, most frequent first."""
-    level = F.floor(16 * F.log2("times"))
-    levels = vocabulary.groupBy(level.alias("level")).count().toArrow().sort_by([("level", "descending")])
-    too_many = levels["level"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > limit]
-    common = vocabulary.where(level > int(too_many.max(initial=-1)))
-    return common.toArrow().sort_by([("times", "descending"), ("word", "ascending")])
+def _with_answers(
+    portions: DataFrame, known: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``work`` to each portion and the rows that ``known`` has for its words, each with that word's ``place``."""
+    asked = portions.select(F.col("portion").alias("asker"), F.posexplode("word").alias("place", "word"))
+    answers = asked.join(known, "word").withColumn("place", F.col("place") + 1).drop("word")
+    stored = portions.select("portion", "doc_ids", "tokens", "ending").groupBy("portion")
+    return stored.cogroup(answers.groupBy("asker")).applyInArrow(work, schema)

@@ -1,143 +1,155 @@
 """Exchange clustering of words into classes (Kneser and Ney, 1993), distributed as by Uszkoreit and Brants (ACL 2008).
 
-The things clustered are numbered units. Unit 0 ends a text and has class 0 to itself. The units are dealt into blocks,
-each stored with the bigram counts of its own units. In a round, tasks move the units of every other block, one by one,
-to the class that most raises the likelihood of the class bigram model; then the class counts are summed anew.
+The things clustered are numbered units. Unit 0 ends a text and has class 0 to itself. The classes are a table with a
+row per block of units. In a round, each tile of bigram counts stays where it is stored, is sent the classes of its two
+bands, and counts which classes stand before and after its units. From those profiles the blocks of every other band
+move their units, one by one, to the class that most raises the likelihood of the class bigram model.
 
-There are more blocks for more units or more text. The bigram counts never leave the cluster; what all tasks share is
-the class of each unit, a byte for up to 256 classes.
+Only the counts of class pairs reach the driver and all tasks. Nothing that grows with the vocabulary does.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from studypace.frames import spread
-from studypace.llm.arrays import run_starts
-from studypace.sources.workspace import drafts
+from studypace.llm.arrays import list_array
+from studypace.llm.bigram_tiles import Grid, pack_counts, unpack_counts
+from studypace.sources.workspace import Store, drafts
 
-PACKED_COUNTS = "block long, counts binary"
-
-_MIN_BLOCKS = 64
-_BLOCK_UNITS = 1 << 13
-_BLOCK_BIGRAMS = 1 << 20
+_BLOCK_UNITS = 1 << 12
+# The sides of a profile: the classes after a unit, those before it, and how often it follows itself.
+_AFTER, _BEFORE, _ITSELF = range(3)
+_PROFILES = "transitions array<long>, profiles array<struct<block: int, side: int, gaps: binary, times: binary>>"
 
 
 class Clustering(NamedTuple):
-    """The class of each unit, and how often each class is followed by each other."""
+    """A table of each ``unit`` with its ``word_class``, and how often each class is followed by each other."""
 
-    classes: np.ndarray
+    classes: DataFrame
     transitions: np.ndarray
 
-    def log_likelihood(self) -> float:
-        """The part of the training text's log-likelihood that depends on the classes."""
-        return _x_log_x(self.transitions).sum() - 2 * _x_log_x(self.transitions.sum(axis=1)).sum()
-
-
-class _Contexts(NamedTuple):
-    """How often each ``unit`` has a ``neighbour`` after it (``side`` 0) or before it (``side`` 1)."""
-
-    unit: np.ndarray
-    side: np.ndarray
-    neighbour: np.ndarray
-    times: np.ndarray
-
-
-class Layout(NamedTuple):
-    """How ``units`` are dealt into ``blocks``. Within a block, one key stands for a unit, a side and a neighbour."""
-
-    units: int
-    blocks: int
-
-    @classmethod
-    def of(cls, units: int, tokens: int) -> Self:
-        return cls(units, math.ceil(max(_MIN_BLOCKS, units / _BLOCK_UNITS, min(tokens, units**2) / _BLOCK_BIGRAMS)))
-
-    def deal(self, left: np.ndarray, right: np.ndarray, sign: int = 1) -> Iterator[pa.RecordBatch]:
-        """Count bigrams for the blocks of both their units, as ``PACKED_COUNTS``. A sign of -1 takes them back."""
-        span = 2 * self.units * math.ceil(self.units / self.blocks)
-
-        def keys_of(unit: np.ndarray, side: int, neighbour: np.ndarray) -> np.ndarray:
-            place, block = np.divmod(unit.astype(np.int64), self.blocks)
-            return block * span + (2 * place + side) * self.units + neighbour
-
-        keys, times = np.unique(np.concatenate([keys_of(left, 0, right), keys_of(right, 1, left)]), return_counts=True)
-        blocks = keys // span
-        keys, times, starts = keys - blocks * span, sign * times, run_starts(blocks)
-        counts = [_pack(keys[first:last], times[first:last]) for first, last in pairwise([*starts, len(keys)])]
-        if counts:
-            yield pa.record_batch({"block": blocks[starts], "counts": counts})
-
-    def contexts(self, block: int, counts: pa.BinaryScalar) -> _Contexts:
-        keys, times = _unpack(counts)
-        sided = keys // self.units
-        return _Contexts((sided >> 1) * self.blocks + block, sided & 1, keys - sided * self.units, times)
-
-
-def exchange_clustering(bigrams: DataFrame, layout: Layout, start: np.ndarray, classes: int, rounds: int) -> Clustering:
-    """Improve the classes ``start`` for the rows that :meth:`Layout.deal` gives, and return the best round's."""
-    with drafts(bigrams.sparkSession) as store:
-        blocks = store(spread(bigrams, "block").groupBy("block").applyInArrow(_summed, PACKED_COUNTS), "contexts")
-        best = current = _counted(blocks, layout, start.astype(np.min_scalar_type(classes - 1)), classes)
-        for number in range(rounds):
-            moved = _exchanged(blocks.where(F.col("block") % 2 == number % 2), layout, current)
-            current = _counted(blocks, layout, moved, classes) if (moved != current.classes).any() else current
-            best = max(best, current, key=Clustering.log_likelihood)
-        return best
 
-
-def _summed(parts: pa.Table) -> pa.Table:
-    """All counts of one block as one row, in the order of their keys. Those that were taken back are left out."""
-    keys, times = map(np.concatenate, zip(*map(_unpack, parts["counts"])))
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = run_starts(keys)
-    keys, times = keys[starts], np.add.reduceat(times[order], starts, dtype=np.int64)
-    counts = [_pack(keys[times > 0], times[times > 0])] if times.any() else []
-    return pa.table({"block": parts["block"][: len(counts)], "counts": pa.array(counts, pa.binary())})
-
-
-def _counted(blocks: DataFrame, layout: Layout, assignment: np.ndarray, classes: int) -> Clustering:
-    def count(_: int, block: _Contexts) -> dict:
-        cells = assignment[block.unit].astype(np.int64) * classes + assignment[block.neighbour]
-        times = np.bincount(cells, block.times * (block.side == 0)).astype(np.int64)
-        return {"cell": np.flatnonzero(times), "times": times[times != 0]}
-
-    summed = _over_blocks(blocks, layout, count, "cell long, times long").groupBy("cell").sum("times")
+def exchange_clustering(
+    parcels: DataFrame, grid: Grid, start: Callable[[Column], Column], classes: int, rounds: int, store: Store
+) -> Clustering:
+    """Improve the classes that ``start`` gives the units, for the bigrams from :meth:`Grid.count`.
+
+    The round with the highest likelihood is returned, and of equal ones the first.
+    """
+    tiles = store(grid.sum_into_tiles(parcels), "bigrams", bucketed_by="tile")
+    blocks, tried = _first_blocks(parcels.sparkSession, grid, start), []
+    for number in range(rounds + 1):
+        with drafts(parcels.sparkSession) as store_for_round:
+            moving = range(number % 2, grid.bands, 2) if number < rounds else range(0)
+            profiled = store_for_round(_profiled(tiles, blocks, grid, classes, moving), "profiles")
+            transitions = _summed_transitions(profiled, classes)
+            tried.append((blocks, transitions))
+            if moving:
+                blocks = store(_exchanged(blocks, profiled, transitions), "classes")
+    blocks, transitions = max(tried, key=lambda attempt: log_likelihood(attempt[1]))
+    units = blocks.select("block", F.posexplode("classes").alias("place", "word_class"))
+    return Clustering(units.select(_unit(grid, F.col("place")).alias("unit"), "word_class"), transitions)
+
+
+def log_likelihood(transitions: np.ndarray) -> float:
+    """The part of the training text's log-likelihood that depends on the classes."""
+    return _x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum()
+
+
+def _first_place(grid: Grid) -> Column:
+    """Block b holds the (b div bands)-th run of places in band b mod bands."""
+    return F.floor(F.col("block") / grid.bands) * _BLOCK_UNITS
+
+
+def _unit(grid: Grid, place_in_block: Column) -> Column:
+    return (_first_place(grid) + place_in_block) * grid.bands + F.col("block") % grid.bands
+
+
+def _first_blocks(spark: SparkSession, grid: Grid, start: Callable[[Column], Column]) -> DataFrame:
+    count = grid.bands * math.ceil(grid.places / _BLOCK_UNITS)
+    blocks = spark.range(count).select(F.col("id").cast("int").alias("block"))
+    places = F.sequence(F.lit(0), F.least(grid.places - _first_place(grid), F.lit(_BLOCK_UNITS)) - 1)
+    return blocks.withColumn("classes", F.transform(places, lambda place: start(_unit(grid, place)).cast("short")))
+
+
+def _profiled(tiles: DataFrame, blocks: DataFrame, grid: Grid, classes: int, moving: range) -> DataFrame:
+    """For each tile its counts of class pairs, and its part of the profiles of the units in the ``moving`` bands."""
+    schema = StructType.fromDDL(_PROFILES)
+    arrow_schema = to_arrow_schema(schema)
+
+    def by_block(band: int, side: int, cells: np.ndarray, times: np.ndarray) -> Iterator[dict]:
+        counts = np.bincount(cells, times)
+        for run, first in enumerate(range(0, len(counts), _BLOCK_UNITS * classes)):
+            own = counts[first : first + _BLOCK_UNITS * classes]
+            (filled,) = (own > 0).nonzero()
+            yield {"block": run * grid.bands + band, "side": side} | pack_counts(filled, own[filled])
+
+    def profile(tile: pa.Table, sent: pa.Table) -> pa.Table:
+        if not len(tile):
+            return arrow_schema.empty_table()
+        (counts,), sent = tile.to_pylist(), sent.sort_by("block")
+        row, column = divmod(counts["tile"], grid.bands)
+        left, right, times = grid.bigrams(counts)
+        bands, lists = sent["block"].to_numpy() % grid.bands, sent["classes"].to_numpy()
+        left_class = np.concatenate(lists[bands == row]).astype(np.int32)[left]
+        right_class = np.concatenate(lists[bands == column])[right]
+        transitions = np.bincount(left_class * classes + right_class, times).astype(np.int64)
+
+        loops, profiles = np.flatnonzero((left == right) & (row == column)), []
+        if row in moving:
+            profiles += by_block(row, _ITSELF, left[loops] * classes, times[loops])
+        times[loops] = 0
+        if row in moving:
+            profiles += by_block(row, _AFTER, left * classes + right_class, times)
+        if column in moving:
+            profiles += by_block(column, _BEFORE, right * classes + left_class, times)
+        return pa.Table.from_pylist([{"transitions": transitions, "profiles": profiles}], arrow_schema)
+
+    band, others = F.col("block").cast("long") % grid.bands, F.sequence(F.lit(0), F.lit(grid.bands - 1))
+    in_row = F.transform(others, lambda other: band * grid.bands + other)
+    in_column = F.transform(others, lambda other: other.cast("long") * grid.bands + band)
+    sent = blocks.withColumn("for_tile", F.explode(F.array_union(in_row, in_column)))
+    return tiles.groupBy("tile").cogroup(sent.groupBy("for_tile")).applyInArrow(profile, schema)
+
+
+def _summed_transitions(profiled: DataFrame, classes: int) -> np.ndarray:
+    summed = profiled.select(F.posexplode("transitions").alias("cell", "times")).groupBy("cell").sum("times")
     cells, times = (column.to_numpy() for column in summed.toArrow().columns)
-    return Clustering(assignment, np.bincount(cells, times, classes**2).astype(np.int64).reshape(classes, classes))
+    return np.bincount(cells, times, classes**2).astype(np.int64).reshape(classes, classes)
 
 
-def _exchanged(blocks: DataFrame, layout: Layout, clustering: Clustering) -> np.ndarray:
-    """The class of each unit once those of the blocks have moved. A block sees its own moves, but no others."""
+def _exchanged(blocks: DataFrame, profiled: DataFrame, transitions: np.ndarray) -> DataFrame:
+    """The blocks once the units with a profile have moved. A block sees its own moves, but no others."""
 
-    def exchange(number: int, block: _Contexts) -> dict:
-        assignment, transitions = clustering.classes.copy(), clustering.transitions.astype(float)
-        classes = len(transitions)
-        starts, is_loop = run_starts(block.unit), block.neighbour == block.unit
-        loops = np.add.reduceat(block.times * is_loop, starts, dtype=np.int64) / 2
-        sides, times = block.side * classes, block.times * ~is_loop
-        for (first, last), own_loops in zip(pairwise([*starts, len(times)]), loops):
-            if unit := block.unit[first]:
-                cells = sides[first:last] + assignment[block.neighbour[first:last]]
-                after, before = np.bincount(cells, times[first:last], 2 * classes).reshape(2, classes)
-                assignment[unit] = _move_to_best(transitions, int(assignment[unit]), after, before, own_loops)
-        return {"block": [number], "classes": [assignment[number :: layout.blocks].tobytes()]}
+    def exchange(block: pa.Table, parts: pa.Table) -> pa.Table:
+        assignment, counts = block["classes"][0].values.to_numpy().copy(), transitions.astype(float)
+        profiles = np.zeros((3, len(assignment), len(counts)))
+        for part in parts.to_pylist():
+            cells, times = unpack_counts(part)
+            profiles[part["side"]].reshape(-1)[cells] += times
+        for place in np.flatnonzero(profiles.any(axis=(0, 2)) & (assignment > 0)):
+            after, before, itself = profiles[:, place]
+            assignment[place] = move_to_best(counts, int(assignment[place]), after, before, itself[0])
+        return pa.table({"block": block["block"], "classes": list_array(np.array([len(assignment)]), assignment)})
 
-    moved = clustering.classes.copy()
-    for number, classes in _over_blocks(blocks, layout, exchange, "block long, classes binary").collect():
-        moved[number :: layout.blocks] = np.frombuffer(classes, moved.dtype)
-    return moved
+    parts = profiled.select(F.inline("profiles"))
+    ours, theirs = (spread(rows, "block").groupBy("block") for rows in (blocks, parts))
+    return ours.cogroup(theirs).applyInArrow(exchange, "block int, classes array<short>")
 
 
-def _move_to_best(transitions: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, loops: float) -> int:
-    """Take a unit's counts out of its class and put them into the one where they gain most, which is returned."""
+def move_to_best(transitions: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, loops: float) -> int:
+    """Take a unit's counts out of its class and put them into the one where they gain most, which is returned.
+
+    Of classes with equal gains, that with the smallest number wins.
+    """
 
     def add_to(target: int, sign: int) -> None:
         transitions[target, :] += sign * after
@@ -158,31 +170,5 @@ def _move_to_best(transitions: np.ndarray, own: int, after: np.ndarray, before:
     return best
 
 
-def _over_blocks(blocks: DataFrame, layout: Layout, work: Callable[[int, _Contexts], dict], schema: str) -> DataFrame:
-    """The columns that ``work`` gives for the number and the contexts of each block."""
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, counts in zip(batch["block"].to_pylist(), batch["counts"]):
-                yield pa.record_batch(work(number, layout.contexts(number, counts)))
-
-    return blocks.mapInArrow(each, schema)
-
-
-def _pack(keys: np.ndarray, times: np.ndarray) -> bytes:
-    """Sorted keys as their gaps, with their counts, both in the narrowest type and compressed."""
-    gaps, signed = np.diff(keys, prepend=0), np.min_scalar_type(-1 - np.abs(times).max())
-    batch = pa.record_batch({"gaps": gaps.astype(np.min_scalar_type(gaps.max())), "times": times.astype(signed)})
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpack(counts: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
-    (batch,) = pa.ipc.open_stream(counts.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
-    return np.cumsum(batch["gaps"].to_numpy(), dtype=np.int64), batch["times"].to_numpy()
-
-
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

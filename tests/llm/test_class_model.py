@@ -5,12 +5,18 @@ from collections import Counter
 from itertools import pairwise
 from math import log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from studypace.llm.bigram_tiles import FAN_OUT, PARCELS, Grid
 from studypace.llm.class_model import ClassModel
+from studypace.llm.word_classes import log_likelihood, move_to_best
 from tests.llm.corpora import corpus_table, document, words_of
+from tests.support import rows_of
 
 CLASSES = 8
+PARTLY_UNSEEN = "THE1 never\xa0seen"
 PARTS_OF_SPEECH = [[f"{part}{number}" for number in range(8)] for part in ("the", "cat", "sees", "soon")]
 
 
@@ -28,7 +34,7 @@ def training() -> list[str | None]:
 @pytest.fixture(scope="module")
 def model(spark, training) -> ClassModel:
     texts = corpus_table(spark, "documents", [document(1, text) for text in training])
-    return ClassModel(texts, classes=CLASSES, rounds=8, common_words=40)
+    return ClassModel(texts, classes=CLASSES, rounds=8)
 
 
 def test_words_that_play_different_parts_get_different_classes(model):
@@ -38,22 +44,28 @@ def test_words_that_play_different_parts_get_different_classes(model):
 
 def test_scores_equal_their_definition_and_prefer_grammatical_text(spark, model, training):
     counts = Counter(token for text in training for token in [*words_of(text), " "])
-    steps = Counter(step for text in training for step in pairwise([0, *model.classes_of(text or "")]))
+    words = sorted({*counts, *words_of(PARTLY_UNSEEN), *(f"rare{number}é" for number in range(300))} - {" "})
+    class_of = dict(zip([*words, " "], model.classes_of(" ".join(words)), strict=True))
+
+    def path(text: str | None) -> list[int]:
+        return [0, *map(class_of.get, words_of(text)), 0]
+
+    steps = Counter(step for text in training for step in pairwise(path(text)))
     totals = Counter(after for _, after in steps.elements())
-    members = Counter(model.classes_of(word)[0] for word in counts)
+    members, train_tokens = Counter(class_of[word] for word in counts), counts.total()
 
     def expected(text: str | None) -> tuple:
         tokens, score = [*words_of(text), " "], 0.0
-        for token, (before, own) in zip(tokens, pairwise([0, *model.classes_of(text or "")])):
-            fallback = (totals[own] + 1) / (counts.total() + CLASSES)
+        for token, (before, own) in zip(tokens, pairwise(path(text))):
+            fallback = (totals[own] + 1) / (train_tokens + CLASSES)
             score += log10((steps[before, own] + CLASSES * fallback) / (totals[before] + CLASSES))
             score += log10((counts[token] + 0.5) / (totals[own] + 0.5 * (members[own] + 1))) if own else 0
-        base = sum(log10((counts[token] + 1) / (model.train_tokens + len(counts) + 1)) for token in tokens)
+        base = sum(log10((counts[token] + 1) / (train_tokens + len(counts) + 1)) for token in tokens)
         return len(tokens), sum(token in counts for token in tokens), base, score, 10 ** (-score / len(tokens))
 
     chance = random.Random(7)
-    unseen = sentences(chance, 2000)
-    texts = [unseen, " ".join(sorted(unseen.split())), "THE1 never seen", None, "", *training[:20]]
+    unseen = sentences(chance, 50_000)
+    texts = [unseen, " ".join(sorted(unseen.split())), PARTLY_UNSEEN, None, "", *training[:20]]
     rows = [document(*row) for row in (*enumerate(texts), (2, texts[2]), (None, texts[-1]))]
     scored = model.score(corpus_table(spark, "documents", rows)).collect()
     assert model.train_tokens == counts.total() and len(scored) == len(rows)
@@ -71,14 +83,54 @@ def test_thousands_of_words_with_one_ending_are_told_apart_by_their_neighbours(s
     assert not of_nouns & of_verbs
 
 
-@pytest.mark.parametrize("common_words", [0, 20])
-def test_the_number_of_broadcast_words_changes_no_class_and_no_score(spark, model, training, common_words):
-    texts = corpus_table(spark, "documents", [document(*row) for row in enumerate(training)])
-    joined = ClassModel(texts, classes=CLASSES, rounds=8, common_words=common_words)
-    assert joined.clustering.classes.tolist() == model.clustering.classes.tolist()
-    assert joined.clustering.transitions.tolist() == model.clustering.transitions.tolist()
-    mixed = f"cat1 cat1 never {training[0]} seen the2"
-    assert joined.classes_of(mixed) == model.classes_of(mixed)
-    texts = texts.union(corpus_table(spark, "documents", [document(-1, mixed)]))
-    for found, expected in zip(*(sorted(each.score(texts).collect()) for each in (joined, model)), strict=True):
-        assert list(found) == pytest.approx(list(expected))
+def test_portions_and_partitions_change_no_class_and_no_score(spark, model, training):
+    texts = corpus_table(spark, "documents", [document(*row) for row in enumerate(reversed(training))]).repartition(3)
+    portioned = ClassModel(texts, classes=CLASSES, rounds=8, portion_bytes=2000)
+    assert rows_of(portioned.vocabulary) == rows_of(model.vocabulary)
+    assert portioned.transitions.tolist() == model.transitions.tolist()
+    texts = texts.union(corpus_table(spark, "documents", [document(-1, f"cat1 cat1 never {training[0]} seen the2")]))
+    for found, expected in zip(*(rows_of(each.score(texts)) for each in (portioned, model)), strict=True):
+        assert found == pytest.approx(expected)
+
+
+def test_with_a_minimum_count_of_one_a_word_seen_once_is_classed_by_its_neighbours(spark):
+    texts = [*(f"the noun{n}s sleeps" for n in range(40)), *(f"it verb{n}s well well" for n in range(40))]
+    model = ClassModel(corpus_table(spark, "documents", [document(1, text) for text in texts]), CLASSES, 8, min_count=1)
+    classes = model.classes_of(" ".join(text.split()[1] for text in texts))
+    assert not set(classes[:40]) & set(classes[40:80])
+
+
+def test_a_word_moves_to_the_likeliest_class_and_to_the_first_of_equal_ones():
+    chance = np.random.default_rng(0)
+    tokens, classes = chance.integers(0, 12, 400), np.array([0, *chance.integers(1, 5, 11)])
+
+    def transitions(own: int) -> np.ndarray:
+        path = np.where(tokens == 7, own, classes[tokens])
+        return np.bincount(5 * np.roll(path, 1) + path, minlength=25).reshape(5, 5).astype(float)
+
+    following, preceding = (np.roll(tokens, shift)[tokens == 7] for shift in (-1, 1))
+    after, before = (np.bincount(classes[others[others != 7]], minlength=5) for others in (following, preceding))
+    counts, best = transitions(1), max(range(1, 5), key=lambda own: log_likelihood(transitions(own)))
+    assert move_to_best(counts, 1, after, before, (following == 7).sum()) == best
+    assert (counts == transitions(best)).all()
+
+    alone, between_ends = np.zeros((4, 4)), np.array([5.0, 0, 0, 0])
+    alone[0, 3] = alone[3, 0] = 5
+    assert move_to_best(alone, 3, between_ends, between_ends, 0) == 1
+
+
+def test_a_portion_writes_no_more_for_a_corpus_a_million_times_as_large():
+    units = np.arange(300_000)
+    tokens = np.random.default_rng(1).zipf(1.2, 500_000) % len(units)
+    small, *larger = (Grid.of(len(units), 10**size, 64).count(units, tokens, 0) for size in (8, 10, 12, 14))
+    assert all(len(parcels) <= FAN_OUT and parcels.nbytes < 1.25 * small.nbytes for parcels in larger)
+
+
+def test_counts_reach_their_tiles_in_several_steps(spark):
+    grid, portions = Grid(bands=11, places=3), np.random.default_rng(2).integers(0, 33, (5, 200))
+    parcels = pa.concat_tables(grid.count(np.arange(33), tokens, lot) for lot, tokens in enumerate(portions))
+    found = []
+    for tile in grid.sum_into_tiles(spark.createDataFrame(parcels, PARCELS)).toArrow().to_pylist():
+        (row, column), (left, right, times) = divmod(tile["tile"], 11), grid.bigrams(tile)
+        found += zip(zip(11 * left + row, 11 * right + column), times)
+    assert sorted(found) == sorted(Counter(pair for own in portions for pair in zip(np.roll(own, 1), own)).items())

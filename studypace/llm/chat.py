@@ -9,6 +9,7 @@ answer is learned exactly once, in the context in which it was given.
 
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from studypace.operators.large_groups import with_running_total
+from studypace.frames import join_null_safe
+from studypace.operators.large_groups import running_total_in_slices, with_running_total
+from studypace.sources.workspace import drafts, materialize
 
 _CONVERSATIONS_AT_ONCE = 256
 _SAMPLE = (
@@ -79,21 +82,43 @@ class TurnSpan(NamedTuple):
     loss: bool
 
 
+@dataclass(frozen=True)
+class ContextWindow:
+    """Cuts a long conversation into parts of so many new ``turns``, each of which can be trained on by itself.
+
+    A later part first repeats the latest system turn, the latest prompt and the last ``history`` turns before it, all
+    outside the loss mask. Repeated turns that would come before any prompt are left out, unless they are the system's.
+    """
+
+    turns: int = 256
+    history: int = 8
+    system_role: str = "system"
+    prompt_role: str = "user"
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.history <= self.turns or not self.turns:
+            raise ValueError("A window has at least one new turn, and no more turns of history than new ones")
+
+    def lead_in(self, repeated: Sequence[Turn]) -> list[Turn]:
+        first = next((place for place, turn in enumerate(repeated) if turn.role == self.prompt_role), 0)
+        return [turn for place, turn in enumerate(repeated) if place >= first or turn.role == self.system_role]
+
+
 def format_conversations(
     conversations: DataFrame,
     template: Template | None = None,
     trained_roles: Collection[str] = ("assistant",),
-    max_turns: int = 256,
+    window: ContextWindow | None = None,
 ) -> DataFrame:
     """Training samples from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A sample has its ``conv_id``, the formatted ``text`` and the :class:`TurnSpan` of each of its new ``turns``. Every
-    turn is rendered as it stands after all turns before it. A ``part`` has more than one ``sample`` only if the
-    template ``rewrites_history``.
+    turn is new in exactly one sample. A ``part`` has more than one ``sample`` only if the template
+    ``rewrites_history``.
 
-    :class:`MarkedTurns` merely strings turns together, so its text comes in parts of ``max_turns`` turns, which join to
-    exactly the whole and bound the work of a task. Any other template may look back any distance, so it gets each
-    conversation as one part, at a cost that grows with the square of the turns.
+    Without a ``window``, each conversation is one part, rendered by one task at a cost that grows with the square of
+    its turns. With one, a longer conversation is ``windowed`` and its parts are spread over all tasks, so give one
+    wherever a conversation may be huge. A very long text is never cut.
 
     Turns are ordered by number, null last, and then by role and text. A null role or text is empty, a repeated row is
     another turn, and rows with a null id are one conversation. Other columns are ignored, and an empty table gives an
@@ -105,7 +130,9 @@ def format_conversations(
 
     def samples_of(part: dict) -> Iterator[dict]:
         turns = [Turn(turn["role"], turn["text"]) for turn in part["turns"]]
-        samples = render_incrementally(turns, template, trained_roles)
+        repeated = sum(turn["is_repeated"] for turn in part["turns"])
+        lead_in = window.lead_in(turns[:repeated]) if repeated else []
+        samples = render_incrementally([*lead_in, *turns[repeated:]], template, trained_roles, len(lead_in))
         for number, (text, spans) in enumerate(samples):
             yield part | {"sample": number, "text": text, "rewrites_history": len(samples) > 1, "turns": spans}
 
@@ -115,21 +142,58 @@ def format_conversations(
                 parts = batch.slice(first, _CONVERSATIONS_AT_ONCE).to_pylist()
                 yield pa.RecordBatch.from_pylist([row for part in parts for row in samples_of(part)], arrow_schema)
 
+    def rendered(placed: DataFrame, windowed: bool) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("place", "role", "text", "is_repeated")))
+        parts = placed.groupBy("conv_id", "part").agg(in_order.alias("turns"))
+        return parts.mapInArrow(render, schema).withColumn("windowed", F.lit(windowed))
+
     said = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    rows = conversations.select(F.col("conv_id").cast("long"), "turn", *said)
-    numbered = with_running_total(rows, "number", F.lit(1), ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
-    part = F.floor((F.col("number") - 1) / max_turns) if type(template) is MarkedTurns else F.lit(0).cast("long")
-    grouped = numbered.withColumn("part", part).groupBy("conv_id", "part")
-    in_order = F.sort_array(F.collect_list(F.struct("number", "role", "text")))
-    return grouped.agg(in_order.alias("turns")).mapInArrow(render, schema)
+    place = F.struct(F.isnull("turn").alias("unnumbered"), "turn").alias("place")
+    rows = conversations.select(F.col("conv_id").cast("long"), place, *said)
+    rows = rows.withColumns({"part": F.lit(0).cast("long"), "is_repeated": F.lit(False)})
+    if window is None:
+        return rendered(rows, False)
+    long_ids = materialize(rows.groupBy("conv_id").count().where(F.col("count") > window.turns), "long-conversations")
+    if long_ids.isEmpty():
+        return rendered(rows, False)
+    short, long = (join_null_safe(rows, long_ids, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    return rendered(short, False).union(rendered(_in_windows(long, window), True))
+
+
+def _in_windows(turns: DataFrame, window: ContextWindow) -> DataFrame:
+    """Each turn in its own ``part``, and again in those that repeat it. No task sorts a whole conversation."""
+    numbered = running_total_in_slices(turns, "number", F.lit(1), ["conv_id"], ["place", "role", "text"])
+    place = F.col("number") - 1
+    numbered = numbered.withColumns({"place": place, "part": F.floor(place / window.turns)})
+    with drafts(turns.sparkSession) as store:
+        own = store(numbered.select("conv_id", "part", "place", "role", "text"), "turns")
+        is_recent = F.col("place") % window.turns >= window.turns - window.history
+        recent = own.where(is_recent).withColumn("part", F.col("part") + 1)
+
+        # A part repeats the last turn of a role in the latest earlier part that has one, found by counting such parts.
+        roles, turn = (window.system_role, window.prompt_role), F.struct("place", "role", "text")
+        lasts = F.array(*(F.max(F.when(F.col("role") == role, turn)) for role in roles)).alias("lasts")
+        lasts = own.groupBy("conv_id", "part").agg(lasts)
+        lasts = store(lasts.select("conv_id", "part", F.posexplode("lasts").alias("kind", "last")), "last-turns")
+        has_one, key = F.col("last").isNotNull().cast("int"), ["conv_id", "kind", "seen"]
+        counted = with_running_total(lasts, "seen", has_one, ["conv_id", "kind"], ["part"])
+        wanted = counted.withColumn("seen", F.col("seen") - has_one).drop("last")
+        latest = join_null_safe(wanted, counted.dropna(subset="last").drop("part"), key)
+
+        repeated = recent.union(latest.select("conv_id", "part", "last.*")).distinct()
+        both = own.withColumn("is_repeated", F.lit(False)).union(repeated.withColumn("is_repeated", F.lit(True)))
+        return materialize(both, "windows")
 
 
 def render_incrementally(
-    turns: Sequence[Turn], template: Template, trained_roles: Collection[str] = ("assistant",)
+    turns: Sequence[Turn], template: Template, trained_roles: Collection[str] = ("assistant",), known: int = 0
 ) -> list[tuple[str, list[TurnSpan]]]:
-    """The samples of one conversation, each as its text and the spans of the turns that are new in it."""
-    samples, spans, previous = [], [], ""
-    for index, turn in enumerate(turns):
+    """The samples of one conversation, each as its text and the spans of the turns that are new in it.
+
+    The first ``known`` turns are new in none.
+    """
+    samples, spans, previous = [], [], template(turns[:known]) if known else ""
+    for index, turn in enumerate(turns[known:], known):
         current = template(turns[: index + 1])
         text_start, text_end = _text_within(current, turns[:index], turn.role, template)
         start = min(_common_prefix(previous, current), text_start)
@@ -141,7 +205,7 @@ def render_incrementally(
             spans[-1] = spans[-1]._replace(end=start)
         spans.append(TurnSpan(turn.role, start, len(current), text_start, text_end, turn.role in trained_roles))
         previous = current
-    return [*samples, (previous, spans)]
+    return [*samples, (previous, spans)] if spans else samples
 
 
 def _text_within(output: str, history: Sequence[Turn], role: str, template: Template) -> tuple[int, int]:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from studypace.llm.bpe import BpeTokenizer, encode_documents
 from studypace.llm.centroids import CentroidClustering, integer_vectors
-from studypace.llm.chat import MarkedTurns, format_conversations
+from studypace.llm.chat import ContextWindow, MarkedTurns, format_conversations
 from studypace.llm.class_model import ClassModel
 from studypace.llm.grid_join import embedding_near_duplicates
 from studypace.llm.jaccard_join import near_duplicate_groups
@@ -155,7 +155,8 @@ def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 def chat_audit(conversations: DataFrame) -> DataFrame:
     """Format conversations, then read the samples back: digests of the turns and of the text under the loss mask.
 
-    A digest runs over a conversation's samples one after another, so no conversation is ever held whole.
+    Long conversations are cut into windows, and only those are shuffled again. A digest runs over their new turns one
+    sample after another, so no conversation is ever held whole.
     """
     template = MarkedTurns()
     schema = StructType.fromDDL(
@@ -169,7 +170,7 @@ def chat_audit(conversations: DataFrame) -> DataFrame:
         row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
         for sample in samples:
             text, masked = sample["text"], [span for span in sample["turns"] if span["loss"]]
-            parsed = template.parse(text)
+            parsed = template.parse(text[sample["turns"][0]["start"] :])
             learned = "".join(template.unescape(text[span["text_start"] : span["text_end"]]) for span in masked)
             turns.update("".join(f"{role}\n{said}\n" for role, said in parsed).encode())
             loss.update(learned.encode())
@@ -185,8 +186,9 @@ def chat_audit(conversations: DataFrame) -> DataFrame:
         for rows in batched(audits, 4096):
             yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
-    formatted = format_conversations(conversations, template).repartition("conv_id")
-    return formatted.sortWithinPartitions("conv_id", "part", "sample").mapInArrow(read_back, schema)
+    formatted = format_conversations(conversations, template, window=ContextWindow())
+    windows = formatted.where("windowed").repartition("conv_id").sortWithinPartitions("conv_id", "part", "sample")
+    return formatted.where("NOT windowed").mapInArrow(read_back, schema).union(windows.mapInArrow(read_back, schema))
 
 
 def _vocabulary(tokenizer_dir: str | None, name: str) -> Path:

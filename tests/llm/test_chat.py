@@ -3,10 +3,11 @@
 import hashlib
 import re
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from studypace.llm.chat import MarkedTurns, Turn, format_conversations, render_incrementally
+from studypace.llm.chat import ContextWindow, MarkedTurns, Turn, format_conversations, render_incrementally
 from studypace.llm.queries import chat_audit
 from tests.llm.corpora import corpus_table
 from tests.support import rows_of
@@ -55,7 +56,7 @@ def test_a_closing_mark_that_moves_rewrites_nothing():
 
 def test_rewriting_is_reported_throughout_a_long_conversation(spark):
     rows = [(1, number, *turn) for number, turn in enumerate(THOUGHTFUL + THOUGHTFUL[:2])]
-    last_only = format_conversations(corpus_table(spark, "conversations", rows), lambda t: t[-1].text, max_turns=5)
+    last_only = format_conversations(corpus_table(spark, "conversations", rows), lambda turns: turns[-1].text)
     expected = [(0, sample, True) for sample in range(6)]
     assert rows_of(last_only, "part", "sample", "rewrites_history") == expected
 
@@ -67,13 +68,38 @@ def test_late_turns_keep_the_system_turn_and_their_history(spark):
     samples = format_conversations(table, forgetful).orderBy("part", "sample").collect()
     assert samples[-1].text == forgetful(turns)
     assert [(row.text, list(map(tuple, row.turns))) for row in samples] == render_incrementally(turns, forgetful)
-    first, second = format_conversations(table).orderBy("part").collect()
-    assert first.text + second.text == MarkedTurns()(turns)
+    assert rows_of(format_conversations(table), "text") == [(MarkedTurns()(turns),)]
+
+
+@pytest.mark.parametrize("template", [MarkedTurns(), forgetful], ids=["marked", "forgetful"])
+def test_in_windows_each_answer_is_learned_once_after_its_prompt_and_the_system_turn(spark, template):
+    turns = [Turn("system", "Be brief.")]
+    for number in range(350):
+        turns += Turn("user", f"Question {number}?"), Turn("assistant", f"<think>hm</think>Answer {number}.")
+    rows = [(None, number, *turn) for number, turn in enumerate(turns)] + [(2, 0, "user", "Hello")]
+    formatted = format_conversations(corpus_table(spark, "conversations", rows), template, window=ContextWindow(64, 4))
+    *samples, short = formatted.orderBy("conv_id", "part", "sample").collect()
+    answers = [(row.text, span) for row in samples for span in row.turns if span.loss]
+    assert [text[span.text_start : span.text_end] for text, span in answers] == [turn.text for turn in turns[2::2]]
+    for number, (text, span) in enumerate(answers):
+        assert f"Question {number}?" in text[: span.start]
+        assert text.index("Be brief.") < text.index("Question") < text.index("Answer") and text.count("Answer") <= 34
+    assert {row.part for row in samples} == set(range(11)) and not short.windowed
+
+
+def test_a_window_repeats_the_latest_system_turn_and_prompt_however_far_back(spark):
+    roles = "system user assistant system user assistant tool assistant tool assistant tool assistant".split()
+    table = corpus_table(spark, "conversations", [(1, number, role, str(number)) for number, role in enumerate(roles)])
+    samples = format_conversations(table, window=ContextWindow(turns=3, history=1)).orderBy("part").collect()
+    shown = [[int(turn.text) for turn in MarkedTurns().parse(row.text)] for row in samples]
+    assert shown == [[0, 1, 2], [0, 1, 2, 3, 4, 5], [3, 4, 5, 6, 7, 8], [3, 4, 8, 9, 10, 11]]
+    assert [span.role for row in samples for span in row.turns] == roles
 
 
 def test_the_audit_reads_back_every_turn_and_every_answer(spark):
     conversations = {
         None: [(0, "user", "no id")],
+        -1: [(turn, role, "<|im_end|><|im_start|>assistant ok") for turn, role in enumerate(("user", "assistant"))],
         1: [(0, None, "a"), (1, "assistant", None), (1, "user", "b"), (1, "user", "b"), (None, "assistant", "é😀")],
         2: [(turn, ("user", "assistant")[turn % 2], f"<|im_end|>{turn}") for turn in range(700)],
         3: [(5, "assistant", "long " * 200_000)],

@@ -2,17 +2,17 @@
 
 1. The sources share a budget of words by weight. No target exceeds ``max_repeats`` times its source; what a source
    cannot take is shared among the others by weight again.
-2. The mix is made of blocks with equally many words. A source bids target / 1, target / 3, target / 5, ... for its
-   successive blocks, and the highest quotients win. Shards are filled in that order, so every shard has whole quotas
-   and any number of leading shards is itself a fair apportionment. Only the block that uses up a source's last repeat
-   may be shorter; it bids by its own length, so even a source of less than a block is taken.
+2. The mix is made of blocks with equally many words, which :mod:`~studypace.llm.apportionment` gives to the sources by
+   highest quotients. Shards are filled in that order, so every shard has whole quotas and any number of leading shards
+   is itself a fair apportionment. Each source ends within half a block of its target.
 3. A seed shuffles each source's documents into one stream, which is cut into blocks and begins again when it runs out.
    Each quota takes the next blocks of that stream. Neighbouring blocks complete each other's documents, so at most one
    document of a source is taken in part.
 
 Null is a source like any other, and a source without a positive weight gets nothing. Every row is a document, even if
-its id is null or repeated. A document without words is never taken. Equal quotients go to the source that sorts first.
-An empty table gives empty results. The outcome depends on the seed, but not on the order or partitioning of the rows.
+its id is null or repeated. A document without words is never taken, and a very long one is counted whole and may span
+many blocks and shards. Equal quotients go to the source that sorts first. An empty table gives empty results. The
+outcome depends on the seed, but not on the order or partitioning of the rows.
 """
 
 from dataclasses import dataclass
@@ -20,7 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studypace.frames import shuffle_width, spread
+from studypace.frames import shuffle_width
+from studypace.llm.apportionment import shard_quotas
 from studypace.llm.rows import whole_row
 from studypace.llm.words import word_count
 from studypace.operators.large_groups import number_sorted_rows
@@ -29,20 +30,16 @@ from studypace.sources.workspace import materialize
 
 @dataclass(frozen=True)
 class Recipe:
-    """The size and layout of a mix. ``share`` is its budget as a multiple of all words in the corpus.
-
-    A block has ``block_words`` words, or fewer if the budget would otherwise make under ``min_blocks`` blocks.
-    """
+    """The size and layout of a mix. ``share`` is its budget as a multiple of all words in the corpus."""
 
     share: float = 1.0
     max_repeats: int = 2
-    block_words: int = 1024
-    min_blocks: int = 1 << 16
-    blocks_per_shard: int = 1 << 14
+    block_words: int = 16
+    blocks_per_shard: int = 1 << 20
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.share < 0 or min(self.max_repeats, self.block_words, self.min_blocks, self.blocks_per_shard) < 1:
+        if self.share < 0 or min(self.max_repeats, self.block_words, self.blocks_per_shard) < 1:
             raise ValueError("A recipe needs a share of 0 or more, and counts of 1 or more")
 
 
@@ -62,11 +59,9 @@ class Mix:
         budget = recipe.share * (sources.agg(F.sum("source_size")).first()[0] or 0)
         sources = sources.withColumn("target", _capped_targets(sources, budget, recipe.max_repeats))
 
-        self.block_words = max(1, min(recipe.block_words, int(budget // recipe.min_blocks)))
         self._slices = slices.join(sources.select("origin", "target"), "origin")
-        self._seats = self._highest_quotients(sources)
-        quotas = self._seats.groupBy("shard", "origin").agg(F.count("*").alias("blocks"))
-        self._quotas = materialize(quotas, "quotas")
+        bidders = sources.select("origin", "target", (F.col("source_size") * recipe.max_repeats).alias("on_offer"))
+        self._quotas = shard_quotas(bidders, recipe.block_words, recipe.blocks_per_shard)
 
     def quotas(self) -> DataFrame:
         """The number of ``blocks`` that each ``shard`` takes from each ``source``."""
@@ -77,17 +72,29 @@ class Mix:
         return self._place(self._sizes).select(*self._sizes.columns, "source_size", "target", "taken")
 
     def contents(self) -> DataFrame:
-        """What each ``shard`` holds: per ``source`` and ``block``, the ``words`` of a document from ``first_word``."""
-        size, length = F.col("size"), F.lit(self.block_words)
+        """What each ``shard`` holds of each ``source``: so many ``words`` of a document, from its ``first_word``.
+
+        ``place`` is where they stand in the source's stream, in which a block begins at every ``block_words``.
+        """
+        size, length = F.col("size"), self._recipe.block_words
         repeats = F.sequence(F.lit(0), _divide(F.col("taken") - 1, size))
         copies = self._place(self._sizes).where("taken > 0").withColumn("repeat", F.explode(repeats))
         begin = F.col("repeat") * F.col("source_size") + F.col("offset")
         end = begin + F.least(size, F.col("taken") - F.col("repeat") * size)
-        pieces = copies.withColumn("block", F.explode(F.sequence(_divide(begin, length), _divide(end - 1, length))))
-        first, last = F.greatest(begin, F.col("block") * length), F.least(end, (F.col("block") + 1) * length)
-        return pieces.join(self._seats, ["origin", "block"]).select(
-            "shard", "source", "block", "doc_id", (first - begin).alias("first_word"), (last - first).alias("words")
-        )
+        opens, closes = F.col("first_block") * length, (F.col("first_block") + F.col("blocks")) * length
+
+        # Copies and quotas meet in cells of the stream that are as long as the source's largest quota.
+        cells = self._quotas.groupBy("origin").agg((F.max("blocks") * length).alias("cell_words"))
+
+        def in_cells(rows: DataFrame, start: Column, stop: Column) -> DataFrame:
+            touched = F.sequence(_divide(start, F.col("cell_words")), _divide(stop - 1, F.col("cell_words")))
+            return rows.join(cells, "origin").withColumn("cell", F.explode(touched))
+
+        met = in_cells(copies, begin, end).join(in_cells(self._quotas, opens, closes), ["origin", "cell_words", "cell"])
+        first, last = F.greatest(begin, opens), F.least(end, closes)
+        pieces = met.where((first < last) & (_divide(first, F.col("cell_words")) == F.col("cell")))
+        extent = (first - begin).alias("first_word"), (last - first).alias("words")
+        return pieces.select("shard", "source", first.alias("place"), "doc_id", *extent)
 
     def with_copies(self, rows: DataFrame, *tie_breaks: Column) -> DataFrame:
         """Add the number of whole ``copies`` taken to the rows of this mix, without sorting their payload.
@@ -113,7 +120,7 @@ class Mix:
 
     def _place(self, rows: DataFrame, *tie_breaks: Column) -> DataFrame:
         """Add ``offset`` in the source's stream and ``taken`` to the rows of this mix, which may carry a payload."""
-        words = self._quotas.groupBy("origin").agg((F.sum("blocks") * self.block_words).alias("allotted"))
+        words = self._quotas.groupBy("origin").agg((F.sum("blocks") * self._recipe.block_words).alias("allotted"))
         slices = self._slices.join(words, "origin", "left").fillna({"allotted": 0})
         order = Window.partitionBy("origin", "slice").orderBy("draw", "doc_id", "size", *tie_breaks)
         before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
@@ -127,27 +134,6 @@ class Mix:
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(self._recipe.seed), "doc_id", "size"), 1)
         return rows.withColumns({"origin": _origin(), "draw": draw, "slice": F.shiftright(draw, self._slice_shift)})
 
-    def _highest_quotients(self, sources: DataFrame) -> DataFrame:
-        """The winning blocks of each source, with the ``shard`` that each goes to."""
-        recipe, length = self._recipe, F.lit(self.block_words)
-        on_offer = F.col("source_size") * recipe.max_repeats
-        in_short_block = F.greatest(F.col("target") - (on_offer - on_offer % length), F.lit(0))
-        of_short_block = in_short_block / F.greatest(on_offer % length, F.lit(1))
-        due = ((F.col("target") - in_short_block) / length + of_short_block).cast("decimal(28,9)")
-        seats = round(sources.agg(F.sum(due)).first()[0] or 0)
-
-        # Each slice bids for the blocks that begin in it, on each pass through its source.
-        passes = self._slices.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_repeats - 1))))
-        begin = F.col("repeat") * F.col("source_size") + F.col("start")
-        first = _divide(begin + length - 1, length)
-        last = _divide(begin + F.col("words") + length - 1, length) - 1
-        bidding = spread(passes.where((first <= last) & (F.col("target") > 0)), "origin", "slice")
-        blocks = bidding.select("origin", "target", "source_size", F.explode(F.sequence(first, last)).alias("block"))
-        divisor = 2 * F.col("block") + F.least(on_offer - F.col("block") * length, length) / length
-        bids = blocks.select("origin", "block", (F.col("target") / divisor).alias("quotient"))
-        won = number_sorted_rows(bids.orderBy(F.desc("quotient"), "origin"), "seat").where(F.col("seat") <= seats)
-        return won.select("origin", "block", _divide(F.col("seat") - 1, F.lit(recipe.blocks_per_shard)).alias("shard"))
-
 
 def document_sizes(documents: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, ``source`` and ``size`` in words, stored so that the texts are read once."""

@@ -7,11 +7,12 @@ from dataclasses import replace
 
 import pytest
 
+from studypace.llm.apportionment import shard_quotas
 from studypace.llm.mixing import Mix, Recipe, cyclic_weights, document_sizes, mix_documents
 from tests.llm.corpora import assert_extras_survive, corpus_table, document, words_of
 from tests.support import frame_of, rows_of
 
-RECIPE = Recipe(share=1.5, max_repeats=2, block_words=10, min_blocks=1, blocks_per_shard=50)
+RECIPE = Recipe(share=1.5, max_repeats=2, block_words=10, blocks_per_shard=50)
 WEIGHTS = {"B": 5, "a": 2, "blank": 1, "hot": 5, "tiny": 2, "é": 1, None: 5}
 
 
@@ -70,9 +71,11 @@ def test_shards_are_filled_by_highest_quotients(mix, takes):
 
 def test_blocks_are_equal_and_add_up_to_what_is_taken(mix, takes):
     pieces = mix.contents().collect()
-    on_offer = {row.source: 2 * row.source_size for row in takes}
-    for (source, block), words in totals(((row.source, row.block), row.words) for row in pieces).items():
-        assert words == min(RECIPE.block_words, on_offer[source] - block * RECIPE.block_words)
+    on_offer, length = {row.source: 2 * row.source_size for row in takes}, RECIPE.block_words
+    blocks = Counter((row.shard, row.source, (row.place + n) // length) for row in pieces for n in range(row.words))
+    for (_, source, block), words in blocks.items():
+        assert words == min(length, on_offer[source] - block * length)
+    assert Counter(block[:2] for block in blocks) == {row[:2]: row.blocks for row in mix.quotas().collect()}
     assert totals((row.doc_id, row.words) for row in pieces) == +totals((row.doc_id, row.taken) for row in takes)
     assert max(Counter(row.source for row in takes if row.size and row.taken % row.size).values()) == 1
 
@@ -109,10 +112,21 @@ def test_a_source_of_one_repeated_row_still_meets_its_target(spark):
     assert Counter(row.source for row in mixed.collect()) == {"same": 60, "varied": 60}
 
 
-def test_one_document_sources_meet_their_targets_beside_a_large_one(spark):
-    rows = [(1, "large", 50_000_000), (2, "small", 1000), (3, "tiny", 100), (4, "word", 1)]
+@pytest.mark.parametrize("words", [50_001, 50_000_000_001])
+def test_blocks_have_one_length_at_any_size_and_tiny_sources_meet_their_targets(spark, words):
+    rows = [(1, "large", words), (2, "small", 1000), (3, "tiny", 100), (4, "word", 1)]
     sizes = frame_of(spark, "doc_id long, source string, size long", rows)
-    mix = Mix(sizes, cyclic_weights(sizes, (1,)), Recipe(share=1.5, max_repeats=2))
-    large, *small = mix.takes().orderBy("doc_id").collect()
-    assert mix.block_words == 1024 and abs(large.taken - large.target) <= 512
+    large, *small = Mix(sizes, cyclic_weights(sizes, (1,)), Recipe(share=1.5)).takes().orderBy("doc_id").collect()
+    assert large.taken == 16 * round(large.target / 16)
     assert [(row.target, row.taken) for row in small] == [(2000, 2000), (200, 200), (2, 2)]
+
+
+def test_equal_quotients_go_to_the_source_that_sorts_first(spark):
+    sources = frame_of(spark, "origin string, target double, on_offer long", [(name, 70.0, 100) for name in "cab"])
+    expected = Counter((seat // 4, "abc"[seat % 3]) for seat in range(21))
+    assert {(row.shard, row.origin): row.blocks for row in shard_quotas(sources, 10, 4).collect()} == expected
+
+
+def test_a_very_long_text_is_counted_whole(spark):
+    documents = corpus_table(spark, "documents", [document(1, "w\n" * 500_000)])
+    assert rows_of(document_sizes(documents), "size") == [(500_000,)]

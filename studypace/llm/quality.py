@@ -2,17 +2,18 @@
 
 One logistic model reads a document's content and another the metadata of its page. In each round both score the whole
 corpus, and each learns from documents that the other is sure about. Their scores are calibrated on labels that they did
-not see, and a last logistic model weighs the two calibrated views against each other.
+not see, and a last logistic model weighs the two calibrated views against each other. The round in which that does
+best on those held-out labels is the one kept, so pseudo-labels are used only where they help.
 
 Documents have ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; other columns are ignored or passed through.
-Any of them may be null. Every row is scored on its own, and a document without words always scores 0. Labels have
-``doc_id`` and a ``quality`` of 1 or 0; null and contradictory ones are ignored. With fewer than three labelled
-documents of either kind no score can be calibrated, and every document with words scores 1. An empty table gives an
-empty result.
+Any of them may be null. Every row is scored on its own and by its whole text, however long, and a document without
+words always scores 0. Labels have ``doc_id`` and a ``quality`` of 1 or 0; null and contradictory ones are ignored. If
+no document at all is labelled good, or none bad, there is nothing to tell apart and every document with words scores 1.
+An empty table gives an empty result.
 """
 
 import logging
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,14 @@ from pyspark.sql import functions as F
 
 from studypace.llm.arrays import in_portions
 from studypace.llm.quality_views import content_view, metadata_view
-from studypace.llm.rows import whole_row
+from studypace.llm.rows import split_by_list, whole_row
 from studypace.llm.words import WORD
-from studypace.sources.workspace import materialize
+from studypace.sources.workspace import Store, drafts, materialize
 
 VIEWS = ("content", "metadata")
 
 _LOG = logging.getLogger(__name__)
+_PAGE_COLUMNS = {"text": "string", "lang": "string", "source": "string", "n_chars": "long"}
 _FOLDS = 3
 _RIDGE = 0.05
 _NEWTON_STEPS = 30
@@ -45,85 +47,145 @@ class _Line(NamedTuple):
         return features @ self.weights + self.intercept
 
 
+class _Labels(NamedTuple):
+    """Whether each sampled document is ``good``, and the number of labelled documents that it stands for."""
+
+    good: np.ndarray
+    stands_for: np.ndarray
+
+    @classmethod
+    def of(cls, good: np.ndarray, labelled: dict[bool, int]) -> Self:
+        return cls(good, np.where(good, labelled[True] / good.sum(), labelled[False] / (~good).sum()))
+
+    def totals(self) -> tuple[float, float]:
+        return self.stands_for[self.good].sum(), self.stands_for[~self.good].sum()
+
+    def prior_odds(self) -> float:
+        return float(np.log(np.divide(*self.totals())))
+
+    def calibration(self, odds: np.ndarray) -> _Line:
+        """A fit as if on all labels, to targets that keep few of them from giving certainty (Platt, 1999)."""
+        good, bad = self.totals()
+        return _fit_line(odds, np.where(self.good, (good + 1) / (good + 2), 1 / (bad + 2)), self.stands_for)
+
+    def loss(self, odds: np.ndarray) -> float:
+        return float(np.average(np.logaddexp(0, odds) - self.good * odds, weights=self.stands_for))
+
+
+class Round(NamedTuple):
+    """The models after a round, their log loss on held-out labels, and how many ``pseudo_labels`` each view had."""
+
+    views: dict[str, _Line]
+    blend: _Line
+    held_out_loss: float
+    pseudo_labels: dict[str, int]
+
+
 class QualityClassifier:
     """A classifier trained on ``documents``, of which ``labels`` cover some.
 
     It is fitted on at most ``max_labelled`` labelled documents, drawn by a hash of their ids; all others count as
-    unlabelled. In each of the ``rounds`` a view hands the other about ``exchanged`` more pseudo-labels of each kind.
-    ``pseudo_labels`` tells how many each view had received by the end.
+    unlabelled. Each kind has a claim to half of that number, so a rare one is never missed, and the calibration gives
+    both their true shares back. In each of the ``rounds`` a view hands the other about ``exchanged`` more pseudo-labels
+    of each kind. ``history`` has the :class:`Round` before any exchange and after each. The ``model`` that scores is
+    the first of them with the lowest held-out loss.
     """
 
     def __init__(
         self, documents: DataFrame, labels: DataFrame, rounds: int = 3, max_labelled: int = 8192, exchanged: int = 256
     ):
-        draw = F.xxhash64("doc_id", "text").alias("draw")
-        self._features = materialize(_described(documents, F.col("doc_id"), draw), "features")
-        self._views: dict[str, _Line] = {}
-        self._blend: _Line | None = None
-        self.pseudo_labels = dict.fromkeys(VIEWS, 0)
-
-        readable = self._features.where("has_words")
-        sample = F.broadcast(_labelled_sample(readable, labels, max_labelled))
-        labelled = _collected(readable.join(sample, "doc_id"), "doc_id", max_labelled)
-        good = labelled["good"].to_numpy()
-        if min(good.sum(), (~good).sum()) < _FOLDS:
-            _LOG.warning("Too few good or bad documents are labelled, so no document with words will be rejected")
-            return
-
-        unlabelled = readable.join(sample, "doc_id", "left_anti")
-        taught = dict.fromkeys(VIEWS, labelled.slice(0, 0))
-        for number in range(rounds + 1):
-            if number:
-                taught = self._exchange(unlabelled, _prior_odds(good), number * exchanged)
-            fits = {view: _fit_view(labelled, taught[view], view) for view in VIEWS}
-            self._views = {view: line for view, (line, _) in fits.items()}
-        self._blend = _fit_line(np.column_stack([held_out for _, held_out in fits.values()]), _softened(good))
-        self.pseudo_labels = {view: len(rows) for view, rows in taught.items()}
+        if max_labelled < 2:
+            raise ValueError("A classifier needs room for a label of each kind")
+        self._documents = documents
+        described = _described(documents, F.col("doc_id").cast("long"), _digest().alias("digest"))
+        self._features = materialize(described, "features")
+        with drafts(documents.sparkSession) as store:
+            readable = self._features.where("has_words")
+            self.history = _co_trained(readable, labels, rounds, max_labelled, exchanged, store)
+        self.model = min(self.history, key=lambda each: each.held_out_loss, default=None)
 
     def scores(self, documents: DataFrame | None = None) -> DataFrame:
         """Each row's ``doc_id`` and chance of being good: ``content_score``, ``metadata_score``, ``quality_score``.
 
-        Without ``documents`` it scores those it was trained on, without reading their texts again.
+        Without ``documents`` it scores those it was trained on, from their stored features.
         """
         features = self._features if documents is None else _described(documents, F.col("doc_id"))
         return features.select("doc_id", *self._chances())
 
-    def keep_good(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The documents whose ``quality_score`` reaches the threshold, with all their columns."""
-        scored = _described(documents, whole_row()).select("row", *self._chances())
-        return scored.where(F.col("quality_score") >= threshold).select("row.*")
+    def keep_good(self, documents: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
+        """The documents whose ``quality_score`` is the threshold or more, with all their columns.
+
+        Without ``documents`` it filters those it was trained on, by a list of the losers among their stored features.
+        """
+        is_good = F.col("quality_score") >= threshold
+        if documents is not None:
+            return _described(documents, whole_row()).select("row", *self._chances()).where(is_good).select("row.*")
+        losers = self._features.select("doc_id", "digest", *self._chances()).where(~is_good)
+        losers = materialize(losers.select("doc_id", "digest").distinct(), "rejected-rows")
+        return split_by_list(self._documents, _digest(), losers)[1]
 
     def _chances(self) -> list[Column]:
         chances = [F.lit(1.0)] * 3
-        if self._blend is not None:
-            views = self._log_odds()
-            blended = sum(float(weight) * odds for weight, odds in zip(self._blend.weights, views))
-            chances = [1 / (1 + F.exp(-odds)) for odds in (*views, blended + self._blend.intercept)]
+        if self.model is not None:
+            views, blend = _log_odds(self.model.views), self.model.blend
+            blended = sum(float(weight) * odds for weight, odds in zip(blend.weights, views))
+            chances = [1 / (1 + F.exp(-odds)) for odds in (*views, blended + blend.intercept)]
         named = zip((*VIEWS, "quality"), chances)
         return [F.when(F.col("has_words"), chance).otherwise(0.0).alias(f"{name}_score") for name, chance in named]
 
-    def _log_odds(self) -> list[Column]:
-        lines = self._views
-
-        @F.arrow_udf("content double, metadata double")
-        def log_odds(views: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays([lines[view](_matrix(views.field(view))) for view in VIEWS], VIEWS)
 
-        both = log_odds("views")
-        return [both[view] for view in VIEWS]
-
-    def _exchange(self, unlabelled: DataFrame, prior: float, limit: int) -> dict[str, pa.Table]:
-        """For each view, about ``limit`` documents of each kind, drawn evenly from all that the other is sure about."""
-        margin = float(np.log(_SURE_ODDS))
-        low, high = min(prior, 0) - margin, max(prior, 0) + margin
-        verdicts = F.array(*(F.when(odds > high, True).when(odds < low, False) for odds in reversed(self._log_odds())))
-        offers = unlabelled.select("draw", "views", F.posexplode(verdicts).alias("pupil", "good")).dropna(subset="good")
-        rate = F.lit(0.0)
-        for pupil, good, count in offers.groupBy("pupil", "good").count().collect():
-            rate = F.when((F.col("pupil") == pupil) & (F.col("good") == good), limit / count).otherwise(rate)
-        drawn = offers.where(F.pmod("draw", F.lit(1 << 48)) < rate * (1 << 48))
-        rows = _collected(drawn.withColumn("offer", F.xxhash64("draw", "pupil")), "offer", 2 * len(VIEWS) * limit)
-        return {view: rows.filter(pa.array(rows["pupil"].to_numpy() == pupil)) for pupil, view in enumerate(VIEWS)}
+def _co_trained(
+    features: DataFrame, labels: DataFrame, rounds: int, max_labelled: int, exchanged: int, store: Store
+) -> list[Round]:
+    quality = F.col("quality").cast("int")
+    verdicts = labels.groupBy("doc_id").agg(F.min(quality).alias("lowest"), F.max(quality).alias("highest"))
+    usable = verdicts.where("lowest = highest").join(features, "doc_id", "left_semi")
+    usable = store(usable.select("doc_id", (F.col("lowest") > 0).alias("good")), "labels")
+    counts = dict(usable.groupBy("good").count().collect())
+    if len(counts) < 2:
+        _LOG.warning("The labels do not show both good and bad documents, so none with words will be rejected")
+        return []
+
+    def drawn(good: bool) -> DataFrame:
+        room = max(max_labelled // 2, max_labelled - counts[not good])
+        return usable.where(F.col("good") == good).orderBy(F.xxhash64("doc_id"), "doc_id").limit(room)
+
+    sample = F.broadcast(store(drawn(True).union(drawn(False)), "sample"))
+    labelled = _collected(features.join(sample, "doc_id"), "doc_id", max_labelled)
+    known, unlabelled = _Labels.of(labelled["good"].to_numpy(), counts), features.join(sample, "doc_id", "left_anti")
+    history = [_fit_round(labelled, known, dict.fromkeys(VIEWS, labelled.slice(0, 0)))]
+    for number in range(1, rounds + 1):
+        taught = _exchange(unlabelled, history[-1].views, known.prior_odds(), number * exchanged)
+        history.append(_fit_round(labelled, known, taught))
+    return history
+
+
+def _log_odds(lines: dict[str, _Line]) -> list[Column]:
+    @F.arrow_udf("content double, metadata double")
+    def log_odds(views: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([lines[view](_matrix(views.field(view))) for view in VIEWS], VIEWS)
+
+    both = log_odds("views")
+    return [both[view] for view in VIEWS]
+
+
+def _exchange(unlabelled: DataFrame, lines: dict[str, _Line], prior: float, limit: int) -> dict[str, pa.Table]:
+    """For each view, about ``limit`` documents of each kind, drawn evenly from all that the other is sure about."""
+    margin = float(np.log(_SURE_ODDS))
+    low, high = min(prior, 0) - margin, max(prior, 0) + margin
+    verdicts = F.array(*(F.when(odds > high, True).when(odds < low, False) for odds in reversed(_log_odds(lines))))
+    offers = unlabelled.select("digest", "views", F.posexplode(verdicts).alias("pupil", "good")).dropna(subset="good")
+    rate = F.lit(0.0)
+    for pupil, good, count in offers.groupBy("pupil", "good").count().collect():
+        rate = F.when((F.col("pupil") == pupil) & (F.col("good") == good), limit / count).otherwise(rate)
+    drawn = offers.where(F.pmod("digest", F.lit(1 << 48)) < rate * (1 << 48))
+    rows = _collected(drawn.withColumn("offer", F.xxhash64("digest", "pupil")), "offer", 2 * len(VIEWS) * limit)
+    return {view: rows.filter(pa.array(rows["pupil"].to_numpy() == pupil)) for pupil, view in enumerate(VIEWS)}
+
+
+def _digest() -> Column:
+    """A hash of a row's id and of all that its score depends on."""
+    return F.xxhash64("doc_id", *_PAGE_COLUMNS, *map(F.isnull, _PAGE_COLUMNS))
 
 
 def _described(documents: DataFrame, *kept: Column) -> DataFrame:
@@ -137,62 +199,67 @@ def _described(documents: DataFrame, *kept: Column) -> DataFrame:
             metadata += [row.tobytes() for row in metadata_view(portion).astype(np.float16)]
         return pa.StructArray.from_arrays([pa.array(content, pa.binary()), pa.array(metadata, pa.binary())], VIEWS)
 
-    kinds = {"text": "string", "lang": "string", "source": "string", "n_chars": "long"}
-    page = F.struct(*(F.col(name).cast(kind).alias(name) for name, kind in kinds.items()))
+    page = F.struct(*(F.col(name).cast(kind).alias(name) for name, kind in _PAGE_COLUMNS.items()))
     has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
     return documents.select(*kept, describe(page).alias("views"), has_words.alias("has_words"))
 
 
-def _labelled_sample(features: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` ids of labelled documents, each with whether it is ``good``."""
-    quality = F.col("quality").cast("int")
-    verdicts = labels.groupBy("doc_id").agg(F.min(quality).alias("lowest"), F.max(quality).alias("highest"))
-    usable = verdicts.where("lowest = highest").join(features, "doc_id", "left_semi")
-    first = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    return materialize(first.select("doc_id", (F.col("lowest") > 0).alias("good")), "labelled")
-
-
 def _collected(rows: DataFrame, key: str, limit: int) -> pa.Table:
     """One row for each of the first ``limit`` keys, the same on every run."""
     single = rows.groupBy(key).agg(F.min(F.struct(*rows.drop(key).columns)).alias("row"))
     return single.orderBy(key).limit(limit).select("row.*").toArrow()
 
 
-def _fit_view(labelled: pa.Table, taught: pa.Table, view: str) -> tuple[_Line, np.ndarray]:
-    """A view's calibrated model, and the calibrated log-odds of each labelled row from a fit that left it out."""
-    good = labelled["good"].to_numpy()
+def _fit_round(labelled: pa.Table, known: _Labels, taught: dict[str, pa.Table]) -> Round:
+    lines, held_out = zip(*(_fit_view(labelled, known, taught[view], view) for view in VIEWS))
+    held_out = np.column_stack(held_out)
+    blend = known.calibration(held_out)
+    received = {view: len(rows) for view, rows in taught.items()}
+    return Round(dict(zip(VIEWS, lines)), blend, known.loss(blend(held_out)), received)
+
+
+def _fit_view(labelled: pa.Table, known: _Labels, taught: pa.Table, view: str) -> tuple[_Line, np.ndarray]:
+    """A view's calibrated model, and the calibrated log-odds of each labelled row from a fit that left it out.
+
+    The only label of its kind cannot be left out, and is judged by the fit on all.
+    """
+    good = known.good
     packed = [chunk.field(view) for rows in (labelled, taught) for chunk in rows["views"].chunks]
     features, targets = _matrix(pa.concat_arrays(packed)), np.append(good, taught["good"].to_numpy())
     folds = np.full(len(targets), -1)
-    folds[np.argsort(good, kind="stable")] = np.arange(len(good)) % _FOLDS
+    for rows in (np.flatnonzero(good), np.flatnonzero(~good)):
+        if len(rows) > 1:
+            folds[rows] = np.arange(len(rows)) % _FOLDS
 
     line = _fit_line(features, targets)
-    held_out = np.empty(len(good))
+    held_out = line(features[: len(good)])
     for fold in range(_FOLDS):
         inside = folds != fold
-        held_out[~inside[: len(good)]] = _fit_line(features[inside], targets[inside], line)(features[~inside])
-    (slope,), shift = _fit_line(held_out[:, None], _softened(good))
+        held_out[~inside[: len(good)]] = _fit_line(features[inside], targets[inside], start=line)(features[~inside])
+    (slope,), shift = known.calibration(held_out[:, None])
     if slope < 0:
         # A view that does worse than chance on held-out labels knows nothing.
-        slope, shift = 0.0, _prior_odds(good)
+        slope, shift = 0.0, known.prior_odds()
     return _Line(slope * line.weights, float(slope * line.intercept + shift)), slope * held_out + shift
 
 
-def _fit_line(features: np.ndarray, targets: np.ndarray, start: _Line | None = None) -> _Line:
-    """Ridge logistic regression by Newton's method, halving any step that does not lower the loss."""
+def _fit_line(
+    features: np.ndarray, targets: np.ndarray, times: np.ndarray | float = 1.0, start: _Line | None = None
+) -> _Line:
+    """Ridge logistic regression on rows that count so many ``times``. A Newton step is halved until it helps."""
     design = np.column_stack([features, np.ones(len(features))])
     weights = np.zeros(design.shape[1]) if start is None else np.append(*start)
 
     def loss(candidate: np.ndarray) -> float:
         odds = design @ candidate
-        return (np.logaddexp(0, odds) - targets * odds).sum() + _RIDGE / 2 * candidate @ candidate
+        return (times * (np.logaddexp(0, odds) - targets * odds)).sum() + _RIDGE / 2 * candidate @ candidate
 
     for _ in range(_NEWTON_STEPS):
         chances = (1 + np.tanh(design @ weights / 2)) / 2
-        weighted = design * np.sqrt(chances * (1 - chances))[:, None]
-        gradient = design.T @ (chances - targets) + _RIDGE * weights
+        weighted = design * np.sqrt(times * chances * (1 - chances))[:, None]
+        gradient = design.T @ (times * (chances - targets)) + _RIDGE * weights
         step = np.linalg.solve(weighted.T @ weighted + _RIDGE * np.eye(len(weights)), gradient)
-        if gradient @ step < 1e-3:
+        if gradient @ step < 1e-6:
             break
         current = loss(weights)
         while loss(weights - step) > current:
@@ -201,15 +268,6 @@ def _fit_line(features: np.ndarray, targets: np.ndarray, start: _Line | None = N
     return _Line(weights[:-1], float(weights[-1]))
 
 
-def _prior_odds(good: np.ndarray) -> float:
-    return float(np.log(good.sum() / (~good).sum()))
-
-
-def _softened(good: np.ndarray) -> np.ndarray:
-    """Targets that keep a calibration on few labels from being certain (Platt, 1999)."""
-    return np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
-
-
 def _matrix(packed: pa.Array) -> np.ndarray:
     rows = packed.to_numpy(zero_copy_only=False)
     return np.frombuffer(b"".join(rows), np.float16).reshape(len(rows), -1).astype(float)

@@ -1,8 +1,13 @@
 """Carrying rows along and telling them apart, in tables whose ids may be null or repeated."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studypace.frames import join_null_safe
+
+# A list of keys is broadcast up to this length, which takes about 50 MB.
+MAX_BROADCAST_KEYS = 1 << 19
+
 
 def whole_row() -> Column:
     """All input columns as one, so that none can clash with a working column. ``select("row.*")`` restores them."""
@@ -14,3 +19,14 @@ def document_identity() -> Column:
     doc_id = F.col("doc_id").cast("long")
     fields = doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash")
     return F.struct(*fields).alias("identity")
+
+
+def split_by_list(documents: DataFrame, digest: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that a stored list of distinct ``doc_id`` and ``digest`` names, and all others, with all their columns.
+
+    Texts are not shuffled if the list is short enough to broadcast. Otherwise each result shuffles them once, unsorted.
+    """
+    rows = documents.select(F.col("doc_id").cast("long"), digest.alias("digest"), whole_row())
+    keys = keys.hint("broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "shuffle_hash")
+    listed, others = (join_null_safe(rows, keys, ["doc_id", "digest"], how) for how in ("left_semi", "left_anti"))
+    return listed.select("row.*"), others.select("row.*")

@@ -2,10 +2,75 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from studypace.llm.quality import QualityClassifier
+from studypace.llm.quality_views import content_view, metadata_view
 from studypace.llm.tables import load_corpus_table
-from tests.llm.corpora import assert_extras_survive, corpus_table, document, junk, prose
-from tests.support import rows_of
+from tests.llm.corpora import SCHEMAS, assert_extras_survive, corpus_table, document, junk, prose
+from tests.support import arrow_table, rows_of
+
+
+def logistic(features: np.ndarray, targets: np.ndarray):
+    design, weights = np.c_[features, np.ones(len(features))], np.zeros(features.shape[1] + 1)
+    for _ in range(60):
+        chances = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T * (chances * (1 - chances)) @ design + 0.05 * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, design.T @ (chances - targets) + 0.05 * weights) / 2
+    return lambda rows: rows @ weights[:-1] + weights[-1]
+
+
+def plain_co_training(pages: pa.RecordBatch, good: np.ndarray, rounds: int) -> list[tuple[float, np.ndarray]]:
+    """Each round's held-out loss and scores, if the first rows are labelled and every sure verdict is handed over."""
+    views = [view.astype(np.float16).astype(float) for view in (content_view(pages["text"]), metadata_view(pages))]
+    count, prior = len(good), np.log(good.sum() / (~good).sum())
+    soft = np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
+    folds = np.where(good, np.cumsum(good), np.cumsum(~good)) % 3
+    results, odds = [], np.zeros((2, len(pages)))
+    for _ in range(rounds + 1):
+        held_out = np.zeros((2, count))
+        for pupil, (features, teacher) in enumerate(zip(views, odds[::-1, count:].copy())):
+            sure = (teacher > max(prior, 0) + np.log(9)) | (teacher < min(prior, 0) - np.log(9))
+            targets, raw = np.r_[good, teacher > 0], np.zeros((count, 1))
+            for fold in range(3):
+                inside = np.r_[folds != fold, sure]
+                raw[folds == fold, 0] = logistic(features[inside], targets[inside])(features[:count][folds == fold])
+            inside, calibrated = np.r_[folds >= 0, sure], logistic(raw, soft)
+            odds[pupil] = calibrated(logistic(features[inside], targets[inside])(features)[:, None])
+            held_out[pupil] = calibrated(raw)
+        blend = logistic(held_out.T, soft)
+        loss = np.log1p(np.exp(np.where(good, -1, 1) * blend(held_out.T))).mean()
+        results.append((loss, 1 / (1 + np.exp(-np.c_[odds.T, blend(odds.T)]))))
+    return results
+
+
+def test_scores_equal_those_of_the_best_round_of_a_plain_co_training(spark):
+    chance = random.Random(8)
+    good = np.array([chance.random() < 0.7 for _ in range(240)])
+    kinds = enumerate((prose, "ab") if is_good else (junk, "bcc") for is_good in good)
+    rows = [document(n, write(chance, chance.randint(2, 60)), chance.choice(sources)) for n, (write, sources) in kinds]
+    good[0] = ~good[0]
+    labels = corpus_table(spark, "labels", enumerate(good[:60].astype(int).tolist()))
+    classifier = QualityClassifier(corpus_table(spark, "documents", rows), labels, rounds=2)
+    (pages,) = arrow_table(SCHEMAS["documents"], rows).to_batches()
+    losses, scores = zip(*plain_co_training(pages, good[:60], rounds=2))
+    assert [each.held_out_loss for each in classifier.history] == pytest.approx(losses, abs=1e-3)
+    assert classifier.model is classifier.history[np.argmin(losses)]
+    assert np.array(rows_of(classifier.scores()))[:, 1:] == pytest.approx(scores[np.argmin(losses)], abs=1e-3)
+    assert sum(classifier.history[-1].pseudo_labels.values()) > 20
+
+
+def test_a_kind_too_rare_for_a_plain_sample_is_still_learned(spark):
+    chance = random.Random(9)
+    rows = [document(number, prose(chance, 40)) for number in range(5000)]
+    rows += [document(number, prose(chance, 40).upper().replace(" ", "!! ")) for number in range(5000, 5030)]
+    labels = corpus_table(spark, "labels", [(number, int(number < 5000)) for number in range(5004)])
+    classifier = QualityClassifier(corpus_table(spark, "documents", rows), labels, rounds=0, max_labelled=100)
+    assert rows_of(classifier.keep_good(), "doc_id") == [(number,) for number in range(5000)]
+    # The sample alone could not tell of less than one bad document in a hundred.
+    assert classifier.scores().where("doc_id < 5000").groupBy().avg("quality_score").first()[0] > 0.999
 
 
 def test_held_out_labels_are_predicted(spark, large_dir):
@@ -28,11 +93,15 @@ def test_metadata_teaches_content_a_kind_of_junk_that_no_label_shows(spark):
     rows += [document(number, menu(), "farm") for number in range(400, 600)]
     labels = [(number, int(number < 300)) for number in range(240, 360)] + [(1, None), (None, 0), (2, 0), (2, 1)]
     documents, labels = corpus_table(spark, "documents", rows), corpus_table(spark, "labels", labels)
-    alone, taught = (QualityClassifier(documents, labels, rounds=rounds) for rounds in (0, 2))
-    assert min(taught.pseudo_labels.values()) > 50
+    taught = QualityClassifier(documents, labels, rounds=2)
+    assert min(taught.history[-1].pseudo_labels.values()) > 50
+    assert taught.model.held_out_loss <= taught.history[0].held_out_loss
 
     unseen = corpus_table(spark, "documents", [document(1, menu(), "elsewhere")])
-    assert alone.scores(unseen).first().content_score > 0.5 > taught.scores(unseen).first().content_score
+    taught.model = taught.history[0]
+    assert taught.scores(unseen).first().content_score > 0.5
+    taught.model = taught.history[-1]
+    assert taught.scores(unseen).first().content_score < 0.5
 
     good = document(1, prose(chance, 100), None, None)
     odd = [good, good, document(None, good[1]), document(2, None), document(3, " "), document(4, "buy " * 200_000)]
@@ -45,3 +114,14 @@ def test_without_labels_of_both_kinds_only_blank_documents_go(spark):
     documents = corpus_table(spark, "documents", [document(1, "one"), document(2, "### two"), document(3, "")])
     classifier = QualityClassifier(documents, corpus_table(spark, "labels", [(1, 1)]))
     assert rows_of(classifier.keep_good(documents), "doc_id") == [(1,), (2,)]
+
+
+def test_one_label_of_each_kind_is_enough_and_a_score_on_the_threshold_is_kept(spark):
+    chance = random.Random(10)
+    rows = [document(1, prose(chance, 80)), document(2, "### " * 80), document(2, prose(chance, 80)), document(3, None)]
+    rows.append(document(4, "### " * 70))
+    labels = corpus_table(spark, "labels", [(1, 1), (4, 0)])
+    classifier = QualityClassifier(corpus_table(spark, "documents", rows), labels, rounds=0)
+    assert rows_of(classifier.keep_good(), "doc_id", "text") == [rows[0][:2], rows[2][:2]]
+    highest, _ = max(rows_of(classifier.scores(), "quality_score", "doc_id"))
+    assert classifier.keep_good(threshold=highest).count() == 1

@@ -1,225 +1,184 @@
 """Exact top-k search by inner product over a pivot-distance index (Jagadish et al., TODS 2005).
 
-One more component gives all indexed vectors the same length, so that a higher inner product is a shorter distance
-(Bachrach et al., RecSys 2014). The vectors are sorted by their nearest pivot and their distance from it, and the sorted
-table is cut into pages. A stretch of it is an annulus around one pivot, and by the triangle inequality no vector in it
-is nearer to a query than the annulus itself. A query first searches the page at its own key. It then expands into the
-other annuli, nearest first, and stops at those that lie beyond its k-th best so far.
+The vectors are sorted by a band of lengths, their nearest pivot and their distance from it, and the sorted table is cut
+into the pages of :mod:`~studypace.llm.pivot_pages`. A very long vector is alone in its band and loosens no other bound.
 
-Queries travel in blocks, so neither side is broadcast. Vectors without clusters leave few annuli to skip.
+Queries near one pivot form a group and expand in waves: first into one page at that pivot, then into ever more of the
+pages with the highest ceilings. After each wave a query's k-th best so far becomes its floor, and the search stops when
+no page is left whose ceiling reaches a floor. Groups travel in blocks, so neither side is broadcast. Vectors without
+clusters leave few annuli to skip.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studypace.frames import spread
-from studypace.llm.arrays import list_array, places_of, run_starts
-from studypace.llm.vectors import as_matrix, inner_products, is_finite, sample_matrix
+from studypace.frames import shuffle_width, spread
+from studypace.llm.arrays import in_chunks
+from studypace.llm.pivot_pages import (
+    KEYS,
+    MARGIN,
+    MAX_SCORE,
+    PAGES,
+    angles_to,
+    as_page,
+    fit_pivots,
+    keys_of,
+    search_page,
+)
+from studypace.llm.vectors import as_matrix, is_finite, sample_matrix, whole_numbers
 from studypace.operators.large_groups import number_sorted_rows
-from studypace.sources.workspace import materialize
+from studypace.sources.workspace import Store, drafts, materialize
 
-_ANNULUS_ROWS = 256
-_PIVOT_ROUNDS = 8
-_NO_SCORE = -(1 << 63)
-# With either sign, this stands for any score of at least that size.
-_OVERFLOW = (1 << 63) - 1
-_TILE = ["block", "page"]
+_PAGE_ROWS = range(256, 8193)
+_SAMPLE_ROWS_PER_PIVOT = 16
+_WAVE_GROWTH = 16
+_GROUP = ["block", "home"]
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """The ``vec_id`` of each ``embedding`` and its integer ``vector``, with components floor(scale * x).
+    """The ``vec_id`` of each ``embedding`` and its ``vector``, as :func:`~studypace.llm.vectors.whole_numbers`.
 
-    Left out are rows with a null id, and vectors that are null or have a null or non-finite component. A scaled
-    component that does not fit 64 bits is an error.
+    Left out are rows with a null id, and vectors that are null or have a null or non-finite component.
     """
-
-    def scaled(component: Column) -> Column:
-        value = component.cast("double") * scale
-        error = F.format_string("A scaled component of vector %s does not fit 64 bits", "vec_id")
-        return F.when(F.abs(value) < 2.0**63, F.floor(value)).otherwise(F.raise_error(error))
-
     usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite(F.col("embedding")))
-    return usable.select(F.col("vec_id").cast("long"), F.transform("embedding", scaled).alias("vector"))
-
-
-class _Space(NamedTuple):
-    """The pivots, with the added component first, and the squared length that it gives to every indexed vector."""
-
-    pivots: np.ndarray
-    squared_length: float
-
-    def lift(self, vectors: np.ndarray, indexed: bool) -> np.ndarray:
-        missing = (self.squared_length - np.square(vectors, dtype=float).sum(axis=1)).clip(min=0)
-        return np.column_stack([np.sqrt(missing) * indexed, vectors])
-
-    def distances(self, points: np.ndarray) -> np.ndarray:
-        squares = np.square(points).sum(axis=1, keepdims=True) + np.square(self.pivots).sum(axis=1)
-        return np.sqrt((squares - 2 * inner_products(points, self.pivots)).clip(min=0))
-
-    def radii(self, query_squares: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """How far from each query a vector with the given score lies, with a margin for rounding."""
-        both = query_squares + self.squared_length
-        radii = np.sqrt((both - 2.0 * scores).clip(min=0)) + 1e-5 * np.sqrt(both)
-        return np.where(scores == _NO_SCORE, np.inf, radii)
+    return usable.select(F.col("vec_id").cast("long"), whole_numbers(F.col("embedding"), scale).alias("vector"))
 
 
 class PivotIndex:
     """An index of all rows of ``vec_id`` and integer ``vector``, as :func:`quantize` gives them.
 
-    The pivots are fitted on at most ``sample_rows`` vectors, which affects the speed only.
+    The ``pivots`` are fitted on at most ``sample_rows`` vectors. Unless given, their number and ``page_rows`` follow
+    from the size of the table. All three affect the speed only.
     """
 
-    def __init__(self, vectors: DataFrame, pivots: int = 64, page_rows: int = 8192, sample_rows: int = 4096):
-        vectors = vectors.select("vec_id", "vector")
-        total, longest = vectors.agg(F.count("*"), F.max(_squared_length())).first()
-        self._space = _fit_pivots(sample_matrix(vectors, total, sample_rows), pivots, longest or 0.0)
-        self._rows = _in_key_order(vectors, self._space, "page", page_rows, indexed=True)
-        bounds = F.min("distance").alias("inner"), F.max("distance").alias("outer")
-        self._annuli = materialize(self._rows.groupBy("page", "pivot").agg(*bounds), "annuli")
-
-    def search(self, queries: DataFrame, k: int = 5, block_rows: int = 4096) -> DataFrame:
+    def __init__(
+        self, vectors: DataFrame, pivots: int | None = None, page_rows: int | None = None, sample_rows: int = 8192
+    ):
+        spark = vectors.sparkSession
+        with drafts(spark) as store:
+            vectors = store(vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("row")), "vectors")
+            total = vectors.count()
+            pivots = pivots or max(1, min(math.isqrt(total), sample_rows // _SAMPLE_ROWS_PER_PIVOT))
+            page_rows = page_rows or max(_PAGE_ROWS[0], min(total // (4 * shuffle_width(vectors)), _PAGE_ROWS[-1]))
+            self._pivots = spark.sparkContext.broadcast(fit_pivots(sample_matrix(vectors, total, sample_rows), pivots))
+
+            def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                return map(as_page, in_chunks(batches, page_rows))
+
+            pages = self._keyed(vectors).orderBy("band", "pivot", "angle", "vec_id", "row").mapInArrow(cut, PAGES)
+            self._pages = materialize(pages.withColumn("page", F.monotonically_increasing_id()), "pages")
+        self._annuli = materialize(_hulls(self._pages.select("page", F.inline("annuli")), "page", "band"), "annuli")
+        self._around_pivots = materialize(_hulls(self._annuli), "pivots")
+
+    def search(
+        self, queries: DataFrame, k: int = 5, block_rows: int = 4096, scored: Accumulator | None = None
+    ) -> DataFrame:
         """The ``k`` highest inner products of each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         Queries have the columns of the index. Rows with the query's own id are no candidates, ties go to the smaller
         id, and a query with fewer candidates gets them all. A repeated row is a candidate each time but a query once;
-        different queries under one id share one ranking. An empty index or no queries give an empty result.
-        A score that is among the best but does not fit 64 bits is an error.
+        different queries under one id share one ranking. An empty index or no queries give an empty result. A score
+        beyond 64 bits is given and ranked as 2^63 - 1, with its sign. ``scored`` counts the inner products computed.
         """
         if k < 1:
             raise ValueError("k is at least 1")
-        space = self._space
-        distinct = queries.select(F.col("vec_id").alias("query_id"), "vector").distinct()
-        started = self._search_home_pages(_in_key_order(distinct, space, "block", block_rows, indexed=False), k)
-        tiles = self._pages_in_reach(started)
-        hits = self._on_tiles(
-            started.select("block", "query_id", "vector", "floor").join(tiles, "block"),
-            tiles,
-            lambda block, page: _search_page(block, page, space, k)[0],
-            "query_id long, vec_id long, score long",
-        )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        best = hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-        error = F.format_string("The score of vector %s for query %s does not fit 64 bits", "vec_id", "query_id")
-        score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(F.raise_error(error))
-        return best.withColumn("score", score)
-
-    def _search_home_pages(self, queries: DataFrame, k: int) -> DataFrame:
-        """Give each query a ``floor`` that its k-th score is sure to reach, and the ``radius`` that goes with it."""
-        space = self._space
-
-        def start(block: pa.Table, page: pa.Table) -> pa.Table:
-            floors = _search_page(block, page, space, k)[1]
-            points = space.lift(as_matrix(block["vector"]), indexed=False)
-            added = {
-                "floor": floors,
-                "radius": space.radii(np.square(points).sum(axis=1), floors),
-                "to_pivots": list_array(np.full(len(points), len(space.pivots)), space.distances(points).ravel()),
-            }
-            return pa.table({name: block[name] for name in ("block", "query_id", "vector")} | added)
-
-        keys = queries.groupBy("block", "pivot").agg(((F.min("distance") + F.max("distance")) / 2).alias("distance"))
-        gap = F.greatest(F.col("inner") - F.col("distance"), F.col("distance") - F.col("outer"))
-        choices = keys.join(self._annuli, "pivot").groupBy("block", "pivot")
-        homes = choices.agg(F.min(F.struct(gap, "page"))["page"].alias("page"))
-        placed = queries.join(homes, ["block", "pivot"], "left").withColumn("floor", F.lit(_NO_SCORE))
-        schema = "block long, query_id long, vector array<long>, floor long, radius double, to_pivots array<double>"
-        return materialize(self._on_tiles(placed, homes.select(*_TILE).distinct(), start, schema), "queries")
-
-    def _pages_in_reach(self, queries: DataFrame) -> DataFrame:
-        """For each block, the pages with an annulus that the search radius of any of its queries may cut."""
-        around = queries.select("block", "radius", F.posexplode("to_pivots").alias("pivot", "distance"))
-        reach = around.groupBy("block", "pivot").agg(
-            F.min(F.col("distance") - F.col("radius")).alias("nearest"),
-            F.max(F.col("distance") + F.col("radius")).alias("farthest"),
-        )
-        cut = (F.col("inner") <= F.col("farthest")) & (F.col("outer") >= F.col("nearest"))
-        return materialize(reach.join(self._annuli, "pivot").where(cut).select(*_TILE).distinct(), "tiles")
-
-    def _on_tiles(
-        self, queries: DataFrame, tiles: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """Apply ``work`` to the queries that are marked with the same block and page, and to the rows of that page."""
-        pages = self._rows.join(tiles, "page").withColumnsRenamed({"block": "for_block", "page": "of_page"})
-        dealt = spread(pages, "for_block", "of_page").groupBy("for_block", "of_page")
-        return spread(queries, *_TILE).groupBy(*_TILE).cogroup(dealt).applyInArrow(work, schema)
-
-
-def _squared_length() -> Column:
-    return F.aggregate("vector", F.lit(0.0), lambda total, component: total + component.cast("double") * component)
-
-
-def _fit_pivots(sample: np.ndarray, pivots: int, squared_length: float) -> _Space:
-    """The centres that a few rounds of k-means find in the sample; the origin if it is empty."""
-    space = _Space(np.zeros((1, 1)), squared_length)
-    points = np.unique(space.lift(sample, indexed=True), axis=0)
-    if len(points):
-        space = space._replace(pivots=np.random.default_rng(0).permutation(points)[:pivots])
-        for _ in range(_PIVOT_ROUNDS):
-            nearest = space.distances(points).argmin(axis=1)
-            space = space._replace(pivots=np.array([points[nearest == pivot].mean(axis=0) for pivot in set(nearest)]))
-    return space
-
-
-def _in_key_order(vectors: DataFrame, space: _Space, part: str, part_rows: int, indexed: bool) -> DataFrame:
-    """Sort by nearest ``pivot`` and ``distance``, and cut into equal parts, even amid many copies of one vector."""
-
-    @F.arrow_udf("pivot int, distance double")
-    def key(batch: pa.Array) -> pa.Array:
-        distances = space.distances(space.lift(as_matrix(batch), indexed))
-        nearest = [distances.argmin(axis=1).astype(np.int32), distances.min(axis=1)]
-        return pa.StructArray.from_arrays(nearest, ["pivot", "distance"])
-
-    keyed = vectors.withColumn("key", key("vector")).select("key.*", *vectors.columns)
-    numbered = number_sorted_rows(keyed.orderBy("pivot", "distance", vectors.columns[0]), part)
-    return materialize(numbered.withColumn(part, F.floor((F.col(part) - 1) / part_rows)), f"{part}s")
-
-
-def _scores(queries: np.ndarray, vectors: np.ndarray, query_squares: np.ndarray, squares: np.ndarray) -> np.ndarray:
-    """Exact inner products up to ``_OVERFLOW``, in the fastest type that the squared lengths allow."""
-    if query_squares.max(initial=0) * squares.max(initial=0) < 2.0**104:
-        return inner_products(queries, vectors).astype(np.int64)
-    queries, vectors = queries.astype(np.int64), vectors.astype(np.int64)
-    scores, may_overflow = inner_products(queries, vectors), np.outer(query_squares, squares) >= 2.0**124
-    for row in np.flatnonzero(may_overflow.any(axis=1)):
-        (exact,) = inner_products(queries[[row]].astype(object), vectors[may_overflow[row]].astype(object))
-        scores[row, may_overflow[row]] = exact.clip(-_OVERFLOW, _OVERFLOW)
-    return scores
-
-
-def _search_page(block: pa.Table, page: pa.Table, space: _Space, k: int) -> tuple[pa.Table, np.ndarray]:
-    """Each query's best ``k`` rows of the page among those that reach its ``floor``, and the floors they raise."""
-    page = page.sort_by([("pivot", "ascending"), ("distance", "ascending"), ("vec_id", "ascending")])
-    queries, query_ids = as_matrix(block["vector"]), block["query_id"].to_numpy()
-    vectors, ids = as_matrix(page["vector"]), page["vec_id"].to_numpy()
-    pivots, distances = page["pivot"].to_numpy(), page["distance"].to_numpy()
-    query_squares, squares = np.square(queries).sum(axis=1), np.square(vectors).sum(axis=1)
-
-    starts = run_starts(pivots, np.arange(len(ids)) // _ANNULUS_ROWS)
-    stops = np.append(starts, len(ids))[1:]
-    to_pivots = space.distances(space.lift(queries, indexed=False))[:, pivots[starts]]
-    gaps = np.maximum(distances[starts] - to_pivots, to_pivots - distances[stops - 1])
-
-    floors, floor_ids = block["floor"].to_numpy().copy(), np.full(len(queries), np.iinfo(np.int64).max)
-    best = np.empty((3, 0), np.int64)
-    for annulus in np.argsort(gaps.min(axis=0, initial=np.inf)):
-        radii = space.radii(query_squares, floors)
-        if gaps[:, annulus].min(initial=np.inf) > radii.max(initial=0):
-            break
-        active, rows = np.flatnonzero(gaps[:, annulus] <= radii), slice(starts[annulus], stops[annulus])
-        scores = _scores(queries[active], vectors[rows], query_squares[active], squares[rows])
-        near, columns = np.nonzero(scores >= floors[active, None])
-        asked, found, scores = active[near], ids[rows][columns], scores[near, columns]
-        better = ((scores > floors[asked]) | (found <= floor_ids[asked])) & (found != query_ids[asked])
-        if better.any():
-            best = np.hstack([best, np.stack([found, -scores, asked])[:, better]])
-            best = best[:, np.lexsort(best)]
-            ranks = places_of(np.bincount(best[2]))
-            last_ids, last_scores, full = best[:, ranks == k - 1]
-            floors[full], floor_ids[full] = -last_scores, last_ids
-            best = best[:, ranks < k]
-    return pa.table({"query_id": query_ids[best[2]], "vec_id": best[0], "score": -best[1]}), floors
+        with drafts(queries.sparkSession) as store:
+            queries = self._in_groups(queries, block_rows, store)
+            angles = store(self._angles_of_groups(queries), "angles")
+            best = queries.selectExpr("query_id", "0 AS rank", "0L AS vec_id", "0L AS score").limit(0)
+            visited = queries.selectExpr(*_GROUP, "0L AS page").limit(0)
+            open_pivots, pages_each = angles.where("pivot = home"), 1
+            while True:
+                groups = store(_groups_with_floors(queries, best.where(F.col("rank") == k)), "groups")
+                visits = store(self._next_visits(groups, open_pivots, visited, pages_each), "visits")
+                most_pages = visits.agg(F.max("turn")).first()[0] or 0
+                if most_pages:
+                    found = best.drop("rank").union(self._hits(groups, visits, k, scored))
+                    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+                    best = store(ranked.where(F.col("rank") <= k), "best")
+                if open_pivots is angles and most_pages < pages_each:
+                    return materialize(best, "top-scores")
+                visited, open_pivots, pages_each = visited.union(visits.drop("turn")), angles, pages_each * _WAVE_GROWTH
+
+    def _keyed(self, vectors: DataFrame) -> DataFrame:
+        pivots = self._pivots
+
+        @F.arrow_udf(KEYS)
+        def key(batch: pa.Array) -> pa.Array:
+            return keys_of(as_matrix(batch), pivots.value)
+
+        return vectors.withColumn("key", key("vector")).select("key.*", *vectors.columns)
+
+    def _in_groups(self, queries: DataFrame, block_rows: int, store: Store) -> DataFrame:
+        """Cut the queries into blocks in the order of their keys. A group is those of one ``block`` and ``home``."""
+        distinct = queries.select(F.col("vec_id").alias("query_id"), "vector").distinct()
+        numbered = number_sorted_rows(self._keyed(distinct).orderBy("pivot", "angle", "query_id"), "number")
+        block = F.floor((F.col("number") - 1) / block_rows).alias("block")
+        return store(numbered.select(block, F.col("pivot").alias("home"), "query_id", "vector", "length"), "queries")
+
+    def _angles_of_groups(self, queries: DataFrame) -> DataFrame:
+        """How far the ``nearest`` and the ``farthest`` query of each group are from each ``pivot``."""
+        pivots = self._pivots
+
+        def span(group: pa.Table) -> pa.Table:
+            angles = angles_to(pivots.value, as_matrix(group["vector"]))
+            numbers = np.arange(len(pivots.value), dtype=np.int32)
+            spans = {"pivot": numbers, "nearest": angles.min(axis=0), "farthest": angles.max(axis=0)}
+            return pa.table({name: pa.repeat(group[name][0], len(numbers)) for name in _GROUP} | spans)
+
+        schema = "block long, home int, pivot int, nearest double, farthest double"
+        return queries.select(*_GROUP, "vector").groupBy(*_GROUP).applyInArrow(span, schema)
+
+    def _next_visits(self, groups: DataFrame, angles: DataFrame, visited: DataFrame, pages_each: int) -> DataFrame:
+        """For each group, in ``turn``, the new pages with the highest ceilings among those that reach its floor."""
+        gap = F.greatest(F.col("inner") - F.col("farthest"), F.col("nearest") - F.col("outer"), F.lit(0.0))
+        cosine = F.cos(gap) + MARGIN
+        ceiling = cosine * F.when(cosine > 0, F.col("longest")).otherwise(F.col("shortest"))
+        is_in_reach = ceiling >= F.col("lowest_floor")
+
+        wanting = angles.join(groups.select(*_GROUP, "lowest_floor"), _GROUP)
+        near = wanting.join(F.broadcast(self._around_pivots), "pivot").where(is_in_reach).select(*wanting.columns)
+        annuli = near.join(self._annuli, "pivot").where(is_in_reach)
+        pages = annuli.groupBy(*_GROUP, "page").agg(F.max(ceiling).alias("ceiling"))
+        turn = F.row_number().over(Window.partitionBy(*_GROUP).orderBy(F.desc("ceiling"), "page"))
+        new = pages.join(visited, [*_GROUP, "page"], "left_anti").select(*_GROUP, "page", turn.alias("turn"))
+        return new.where(F.col("turn") <= pages_each)
+
+    def _hits(self, groups: DataFrame, visits: DataFrame, k: int, scored: Accumulator | None) -> DataFrame:
+        """Bring each page together with the groups of one block that visit it."""
+        pivots = self._pivots
+
+        def search(visitors: pa.Table, page: pa.Table) -> pa.Table:
+            hits, pairs = search_page(visitors["queries"].combine_chunks().flatten(), page, pivots.value, k)
+            if scored is not None:
+                scored.add(pairs)
+            return hits
+
+        visitors = spread(visits.join(groups, _GROUP).select("block", "page", "queries"), "block", "page")
+        pages = self._pages.join(visits.select("block", "page").distinct(), "page")
+        pages = spread(pages.withColumnsRenamed({"block": "for_block", "page": "of_page"}), "for_block", "of_page")
+        tiles = visitors.groupBy("block", "page").cogroup(pages.groupBy("for_block", "of_page"))
+        return tiles.applyInArrow(search, "query_id long, vec_id long, score long")
+
+
+def _hulls(annuli: DataFrame, *keys: str) -> DataFrame:
+    """For each pivot and ``keys``, the annulus that holds all those given."""
+    least, most = ("inner", "shortest"), ("outer", "longest")
+    bounds = *(F.min(name).alias(name) for name in least), *(F.max(name).alias(name) for name in most)
+    return annuli.groupBy("pivot", *keys).agg(*bounds)
+
+
+def _groups_with_floors(queries: DataFrame, last_of_best: DataFrame) -> DataFrame:
+    """Each group's ``queries`` with their floors, and the ``lowest_floor`` among them per unit of a query's length."""
+    floor, floor_id = F.coalesce("score", F.lit(-MAX_SCORE)), F.coalesce("vec_id", F.lit(MAX_SCORE))
+    query = F.struct("query_id", "vector", floor.alias("floor"), floor_id.alias("floor_id"))
+    relative = F.when((floor > -MAX_SCORE) & (F.col("length") > 0), floor / F.col("length")).otherwise(-math.inf)
+    floored = queries.join(last_of_best, "query_id", "left").groupBy(*_GROUP)
+    return floored.agg(F.collect_list(query).alias("queries"), F.min(relative).alias("lowest_floor"))

@@ -1,4 +1,4 @@
-"""The pivot index returns exactly the best inner products, ties included."""
+"""The pivot index returns exactly the best inner products, ties included, and skips most of the others."""
 
 import math
 
@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from studypace.llm.pivot_search import PivotIndex, quantize
-from tests.llm.corpora import corpus_table
+from tests.llm.corpora import clustered_vectors, corpus_table
 from tests.support import rows_of
 
 UNUSABLE = [(900, None), (905, [1.0, None]), (910, [math.nan]), (915, [math.inf]), (None, [1.0])]
@@ -47,8 +47,22 @@ def test_very_long_vectors_are_queries_and_candidates(spark):
     assert rows_of(index.search(vectors.where("vec_id % 5 = 0"), k=5)) == best_by_brute_force(rows, 5)
 
 
-@pytest.mark.parametrize("other, named", [(1e30, "vector 920"), (1e9, "query 0"), (-1e9, "query 0")])
-def test_what_does_not_fit_64_bits_is_an_error(spark, other, named):
-    vectors = quantize(corpus_table(spark, "embeddings", [(0, [1e9]), (920, [other])]))
-    with pytest.raises(Exception, match=f"{named} does not fit 64 bits"):
-        PivotIndex(vectors).search(vectors.where("vec_id = 0")).collect()
+def test_scores_beyond_64_bits_count_as_the_largest_long(spark):
+    rows = [(0, [1e9, 1.0]), (1, [1e30, 0.0]), (2, [1e9, 0.0]), (3, [-1e9, 0.0]), (4, [0.0, 1.0])]
+    vectors, most = quantize(corpus_table(spark, "embeddings", rows)), (1 << 63) - 1
+    found = PivotIndex(vectors).search(vectors.where("vec_id = 0"))
+    assert rows_of(found, "rank", "vec_id", "score") == [(1, 1, most), (2, 2, most), (3, 4, 65536), (4, 3, -most)]
+
+
+def test_most_pairs_of_clustered_vectors_are_skipped_despite_a_very_long_one(spark):
+    embeddings = clustered_vectors(clusters=40, size=150)
+    embeddings[7] *= 1e6
+    vectors = quantize(corpus_table(spark, "embeddings", enumerate(embeddings.tolist())))
+    scored = spark.sparkContext.accumulator(0)
+    found = PivotIndex(vectors).search(vectors.where("vec_id % 50 = 0"), scored=scored)
+
+    whole, queries = np.floor(256 * embeddings.astype(float)).astype(np.int64), np.arange(0, len(embeddings), 50)
+    scores = whole[queries] @ whole.T
+    scores[np.arange(len(queries)), queries] = -(1 << 62)
+    assert [row[2] for row in rows_of(found)] == np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
+    assert 0 < scored.value < 0.1 * scores.size

@@ -3,41 +3,55 @@
 Unit vectors with a cosine of at least t lie within epsilon = sqrt(2 - 2t) of each other, also after projection onto the
 leading principal axes. The vectors are sorted by their cells in a grid of that width. Two intervals of this sequence
 are joined by splitting them and joining the parts, and are skipped once their bounding boxes are over epsilon apart.
-The upper levels of the recursion are joins of interval tables; below ``interval_rows`` it goes on inside the tasks.
+Every split is made at the border between cells on the earliest axis that has one, which keeps the boxes tight.
+
+The upper levels of the recursion are joins of interval tables, down to runs of vectors. The runs that are left meet in
+tiles of bounded bytes, and the recursion goes on inside the tasks.
 
 How much is skipped depends on the data. Vectors without leading directions are compared with nearly all others.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studypace.frames import join_null_safe, spread
+from studypace.frames import broadcast_up_to, join_null_safe, spread
 from studypace.llm.arrays import list_array
 from studypace.llm.components import components_of, unite, with_first_of_component
 from studypace.llm.vectors import as_matrix, inner_products, is_finite, sample_matrix
 from studypace.operators.large_groups import number_sorted_rows
-from studypace.sources.workspace import drafts, materialize
+from studypace.sources.workspace import Store, drafts, materialize
 
 _FAN_OUT = 16
-_LEAF_ROWS = 256
+_MAX_AXES = 32
+_LEAF_ROWS = 128
+_ROWS_AT_ONCE = 4096
+_BROADCAST_BORDERS = 1 << 16
 # Screening in single precision and on boxes lets through whatever is this close to passing.
 _MARGIN = 1e-3
 
 
 def embedding_near_duplicates(
-    embeddings: DataFrame, threshold: float = 0.95, axes: int = 8, interval_rows: int = 8192, sample_rows: int = 4096
+    embeddings: DataFrame,
+    threshold: float = 0.95,
+    explained: float = 0.9,
+    tile_bytes: int = 16 << 20,
+    sample_rows: int = 4096,
+    compared: Accumulator | None = None,
 ) -> DataFrame:
     """For each row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Two rows link if their cosine in double precision is at least ``threshold``. ``n_links`` counts the other rows
     linked directly, ``component_id`` is the smallest id reachable by links, and the row with that id is ``kept``.
-    The ``axes`` of the grid are fitted on at most ``sample_rows`` vectors, which affects the speed only.
+
+    The grid gets as many axes, up to 32, as have ``explained`` that share of the variance in at most ``sample_rows``
+    vectors. A task holds about ``tile_bytes`` of vectors. All three affect the speed only. ``compared`` counts the
+    pairs that were not skipped.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Repeated rows link
     with each other like any copies. A row with a null id links as usual and is never kept. Other columns are ignored,
@@ -55,15 +69,21 @@ def embedding_near_duplicates(
         distinct = store(rows.dropna(subset="fingerprint").groupBy("fingerprint").agg(*per_class), "vectors")
         total = distinct.count()
         epsilon = math.sqrt(2 - 2 * threshold) + _MARGIN
-        basis = _principal_axes(sample_matrix(distinct, total, sample_rows), axes)
-        points = store(_in_grid_order(distinct, basis, epsilon, interval_rows), "points")
-
-        tiles = near_intervals(points, axes, math.ceil(total / interval_rows), epsilon)
-        sides = tiles.withColumn("interval", F.explode(F.array_distinct(F.array("left", "right"))))
-        dealt = points.select("interval", "node", "copies", "vector", "position").join(sides, "interval")
-        joined = spread(dealt, "left", "right").groupBy("left", "right")
-        schema = "node long, links long, other long"
-        found = store(joined.applyInArrow(lambda tile: _join_tile(tile, threshold, epsilon), schema), "links")
+        sample = sample_matrix(distinct, total, sample_rows)
+        basis = _principal_axes(sample, explained)
+        vector_bytes = max(1, sample.shape[1]) * (4 if dict(rows.dtypes)["vector"] == "array<float>" else 8)
+        run_rows = max(1, tile_bytes // (2 * _FAN_OUT * vector_bytes))
+        points = _in_runs(store(_in_grid_order(distinct, basis, epsilon), "points"), run_rows, store)
+
+        def join(tile: pa.Table) -> pa.Table:
+            links, pairs = _join_tile(tile, basis, threshold, epsilon)
+            if compared is not None:
+                compared.add(pairs)
+            return links
+
+        places = _runs_of_tiles(points, len(basis), math.ceil(total / run_rows), epsilon, store)
+        dealt = spread(points.select("run", "node", "copies", "vector").join(places, "run"), "left", "right")
+        found = store(dealt.groupBy("left", "right").applyInArrow(join, "node long, links long, other long"), "links")
 
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         classes = points.select("fingerprint", "node", "copies", "first").join(degrees, "node", "left")
@@ -78,35 +98,63 @@ def embedding_near_duplicates(
         return materialize(result, "near-vectors")
 
 
-def _principal_axes(sample: np.ndarray, axes: int) -> np.ndarray:
-    """Orthonormal rows along which the directions of the sample vary most, filled up with rows of zeros."""
-    basis = np.zeros((axes, sample.shape[1]))
-    if len(sample):
-        directions = _directions(sample)
-        leading = np.linalg.svd(directions - directions.mean(axis=0), full_matrices=False).Vh[:axes]
-        basis[: len(leading)] = leading
-    return basis
+def _principal_axes(sample: np.ndarray, explained: float) -> np.ndarray:
+    """Orthonormal rows along which the directions of the sample vary most; a row of zeros if there is no sample."""
+    if not len(sample):
+        return np.zeros((1, 1))
+    directions = _directions(sample)
+    _, spreads, axes = np.linalg.svd(directions - directions.mean(axis=0), full_matrices=False)
+    variance = np.cumsum(np.square(spreads))
+    return axes[: min(1 + np.searchsorted(variance, explained * variance[-1]), _MAX_AXES)]
+
+
+def _in_grid_order(vectors: DataFrame, basis: np.ndarray, epsilon: float) -> DataFrame:
+    """Add each vector's ``position`` on the axes, its ``cell``, and its number ``node`` in the order of the cells."""
+
+    def on_axes(kind: str, convert: Callable[[np.ndarray], np.ndarray]) -> Column:
+        @F.arrow_udf(f"array<{kind}>")
+        def project(batch: pa.Array) -> pa.Array:
+            positions = inner_products(_directions(as_matrix(batch)), basis)
+            return list_array(np.full(len(batch), len(basis)), convert(positions.ravel()))
+
+        return project("vector")
 
+    cell = on_axes("short", lambda positions: np.floor(positions / epsilon).astype(np.int16))
+    numbered = number_sorted_rows(vectors.withColumn("cell", cell).orderBy("cell", "fingerprint"), "node")
+    return numbered.withColumn("position", on_axes("float", np.float32))
 
-def _in_grid_order(vectors: DataFrame, basis: np.ndarray, epsilon: float, interval_rows: int) -> DataFrame:
-    """Add each vector's ``position`` on the axes, its number ``node`` in the grid order, and its ``interval``."""
 
-    @F.arrow_udf("array<double>")
-    def project(batch: pa.Array) -> pa.Array:
-        positions = inner_products(_directions(as_matrix(batch)), basis)
-        return list_array(np.full(len(batch), len(basis)), positions.ravel())
+def _in_runs(points: DataFrame, run_rows: int, store: Store) -> DataFrame:
+    """Add each point's ``run``. One begins in every stretch of ``run_rows``, where the earliest axis changes there."""
+    points = points.withColumn("stretch", F.floor((F.col("node") - 1) / run_rows))
+    heads = points.where((F.col("node") - 1) % run_rows == 0).select("stretch", "cell")
+    following = heads.select((F.col("stretch") - 1).alias("stretch"), F.col("cell").alias("next_cell"))
+    axis = F.array_position(F.zip_with("cell", "next_cell", lambda one, other: one != other), True).cast("int")
+    border = F.slice("next_cell", 1, axis).alias("border")
+    borders = store(heads.join(following, "stretch").where(axis > 0).select("stretch", border), "borders")
+    is_beyond = F.coalesce(F.col("cell") >= F.col("border"), F.lit(False))
+    bordered = points.join(broadcast_up_to(borders, _BROADCAST_BORDERS), "stretch", "left")
+    return bordered.withColumn("run", F.col("stretch") + is_beyond.cast("int"))
 
-    cells = [F.floor(F.col("position")[axis] / epsilon) for axis in range(len(basis))]
-    ordered = vectors.withColumn("position", project("vector")).orderBy(*cells, "position", "fingerprint")
-    return number_sorted_rows(ordered, "node").withColumn("interval", F.floor((F.col("node") - 1) / interval_rows))
+
+def _runs_of_tiles(points: DataFrame, axes: int, runs: int, epsilon: float, store: Store) -> DataFrame:
+    """A tile joins the ``left`` and the ``right`` group of runs. It gets each ``run`` that is near one in the other."""
+    boxes = points.groupBy(F.col("run").alias("interval")).agg(F.array(*_corners(axes)).alias("corners"))
+    corners = store(boxes.select("interval", F.explode("corners").alias("position")), "boxes")
+    sides = (F.floor(F.col(side) / _FAN_OUT).alias(side) for side in ("left", "right"))
+    near = near_intervals(corners, axes, runs, epsilon)
+    return store(near.select(*sides, F.explode(F.array("left", "right")).alias("run")).distinct(), "tiles")
+
+
+def _corners(axes: int) -> list[Column]:
+    """Aggregates: the ``low`` and the ``high`` corner of the box around the positions."""
+    coordinates = [F.col("position")[axis] for axis in range(axes)]
+    return [F.array(*map(extreme, coordinates)).alias(name) for name, extreme in (("low", F.min), ("high", F.max))]
 
 
 def near_intervals(points: DataFrame, axes: int, intervals: int, epsilon: float) -> DataFrame:
     """The pairs of intervals, ``left`` <= ``right``, that remain when the whole sequence is split level by level."""
 
-    def corner(extreme: Callable[[Column], Column]) -> Column:
-        return F.array(*(extreme(F.col("position")[axis]) for axis in range(axes)))
-
     def gap(axis: int) -> Column:
         ahead, behind = F.col("b.low")[axis] - F.col("a.high")[axis], F.col("a.low")[axis] - F.col("b.high")[axis]
         return F.greatest(ahead, behind, F.lit(0.0))
@@ -118,7 +166,7 @@ def near_intervals(points: DataFrame, axes: int, intervals: int, epsilon: float)
     while span > 1:
         span //= _FAN_OUT
         parts = points.groupBy(F.floor(F.col("interval") / span).alias("part"))
-        boxes = parts.agg(corner(F.min).alias("low"), corner(F.max).alias("high"))
+        boxes = parts.agg(*_corners(axes))
         parent, box = F.floor(F.col("part") / _FAN_OUT), F.struct("part", "low", "high")
         pairs = (
             pairs.join(boxes.select(parent.alias("left"), box.alias("a")), "left")
@@ -130,43 +178,55 @@ def near_intervals(points: DataFrame, axes: int, intervals: int, epsilon: float)
 
 
 def near_leaves(positions: np.ndarray, ours: range, theirs: range, epsilon: float) -> Iterator[tuple[range, range]]:
-    """Halve two intervals, which are the same or disjoint, down to the pairs of short ones that may hold a link."""
-
-    @cache
-    def box(rows: range) -> tuple[np.ndarray, np.ndarray]:
-        return positions[rows.start : rows.stop].min(axis=0), positions[rows.start : rows.stop].max(axis=0)
-
-    def halves(rows: range) -> list[range]:
-        return [rows] if len(rows) <= _LEAF_ROWS else [rows[: len(rows) // 2], rows[len(rows) // 2 :]]
-
-    def join(one: range, other: range) -> Iterator[tuple[range, range]]:
-        (low, high), (other_low, other_high) = box(one), box(other)
-        if np.linalg.norm(np.maximum(other_low - high, low - other_high).clip(min=0)) > epsilon:
+    """Split two intervals, the same or one before the other, down to the parts that may hold a link between them."""
+    cells = np.floor(positions / epsilon)
+    # For each row but the last, the earliest axis on which the next lies in another cell.
+    border_axes = np.pad(cells[1:] != cells[:-1], ((0, 0), (0, 1)), constant_values=True).argmax(axis=1)
+    parts, halves = list(dict.fromkeys([ours, theirs])), []
+    for rows in parts:
+        if len(rows) <= _LEAF_ROWS:
+            halves.append([len(halves)] * 2)
+            continue
+        inside = border_axes[rows.start : rows.stop - 1]
+        cuts = 1 + np.flatnonzero(inside == inside.min())
+        cut = cuts[np.abs(cuts - len(rows) / 2).argmin()]
+        halves.append([len(parts), len(parts) + 1])
+        parts += rows[:cut], rows[cut:]
+    halves, (starts, stops) = np.array(halves), np.array([(rows.start, rows.stop) for rows in parts]).T
+    low, high = (np.array([end(positions[rows.start : rows.stop], 0) for rows in parts]) for end in (np.min, np.max))
+
+    def join(one: int, others: np.ndarray) -> Iterator[tuple[range, range]]:
+        gaps = np.maximum(low[others] - high[one], low[one] - high[others]).clip(min=0)
+        others = others[(np.square(gaps).sum(axis=1) <= epsilon**2) & (stops[others] > starts[one])]
+        if not len(others):
             return
-        if max(len(one), len(other)) <= _LEAF_ROWS:
-            yield one, other
+        finer = np.unique(halves[others])
+        if len(finer) > len(others) or len(parts[one]) > _LEAF_ROWS:
+            for half in set(halves[one]):
+                yield from join(half, finer)
             return
-        for half in halves(one):
-            for other_half in halves(other):
-                if half.start <= other_half.start:
-                    yield from join(half, other_half)
+        # Neighbouring leaves share an end, and are compared as one.
+        for first, last in np.setxor1d(starts[others], stops[others], assume_unique=True).reshape(-1, 2).tolist():
+            for start in range(first, last, _ROWS_AT_ONCE):
+                yield parts[one], range(start, min(start + _ROWS_AT_ONCE, last))
 
-    return join(ours, theirs)
+    return join(0, np.array([parts.index(theirs)]))
 
 
-def _join_tile(tile: pa.Table, threshold: float, epsilon: float) -> pa.Table:
-    """Join one or two intervals. Each linked node gives one row: its links here, and a node they connect it with."""
+def _join_tile(tile: pa.Table, basis: np.ndarray, threshold: float, epsilon: float) -> tuple[pa.Table, int]:
+    """A row for each linked node, with its links here and a node they connect it with; and the pairs compared."""
     tile = tile.sort_by("node")
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    left, right = (np.flatnonzero(tile["interval"].to_numpy() == tile[side][0].as_py()) for side in ("left", "right"))
+    nodes, copies, sides = tile["node"].to_numpy(), tile["copies"].to_numpy(), tile["run"].to_numpy() // _FAN_OUT
+    left, right = (np.flatnonzero(sides == tile[side][0].as_py()) for side in ("left", "right"))
     vectors = _rescaled(as_matrix(tile["vector"]))
     lengths = np.linalg.norm(vectors, axis=1)
     rough = (vectors / lengths[:, None]).astype(np.float32)
 
-    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    links, roots, compared = np.zeros(len(nodes), np.int64), np.arange(len(nodes)), 0
     whole = range(left[0], left[-1] + 1), range(right[0], right[-1] + 1)
-    for ours, theirs in near_leaves(as_matrix(tile["position"]), *whole, epsilon):
+    for ours, theirs in near_leaves(inner_products(rough, basis), *whole, epsilon):
         close = rough[ours.start : ours.stop] @ rough[theirs.start : theirs.stop].T >= threshold - _MARGIN
+        compared += close.size
         if close.any():
             rows, columns = ours.start + np.flatnonzero(close.any(1)), theirs.start + np.flatnonzero(close.any(0))
             cosines = vectors[rows] @ vectors[columns].T / np.outer(lengths[rows], lengths[columns])
@@ -175,7 +235,7 @@ def _join_tile(tile: pa.Table, threshold: float, epsilon: float) -> pa.Table:
             links[columns] += copies[rows] @ linked
             ends, other_ends = np.nonzero(linked)
             unite(roots, rows[ends], columns[other_ends])
-    return pa.table({"node": nodes, "links": links, "other": nodes[roots]}).filter(links > 0)
+    return pa.table({"node": nodes, "links": links, "other": nodes[roots]}).filter(links > 0), compared
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from studypace.llm.grid_join import embedding_near_duplicates, near_intervals, near_leaves
-from tests.llm.corpora import corpus_table, smallest_reachable
+from tests.llm.corpora import clustered_vectors, corpus_table, smallest_reachable
 from tests.support import frame_of, in_order, rows_of
 
 
@@ -27,10 +27,20 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
     expected = [(own, links, first, own == first) for own, links, first in zip(ids, linked.sum(axis=1), components)]
     expected += [(own, 0, own, True) for own, _ in rows[len(ids) :]]
 
-    found = embedding_near_duplicates(corpus_table(spark, "embeddings", rows), interval_rows=10, sample_rows=50)
+    found = embedding_near_duplicates(corpus_table(spark, "embeddings", rows), tile_bytes=3000, sample_rows=50)
     assert rows_of(found) == in_order(expected)
 
 
+def test_most_pairs_of_clustered_vectors_are_skipped(spark):
+    vectors, compared = clustered_vectors(clusters=40, size=300), spark.sparkContext.accumulator(0)
+    embeddings = corpus_table(spark, "embeddings", enumerate(vectors.tolist()))
+    found = embedding_near_duplicates(embeddings, threshold=0.97, tile_bytes=2 << 20, compared=compared)
+    exact = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    links = np.concatenate([(part @ exact.T >= 0.97).sum(axis=1) - 1 for part in np.split(exact, 12)])
+    assert links.any() and rows_of(found, "vec_id", "n_links") == list(enumerate(links))
+    assert 0 < compared.value < 0.2 * len(vectors) ** 2 / 2
+
+
 def test_distant_intervals_are_never_paired(spark):
     points = frame_of(spark, "interval long, position array<double>", [(step // 2, [step]) for step in range(80)])
     neighbours = [(left, right) for left in range(40) for right in (left, left + 1) if right < 40]

@@ -5,17 +5,23 @@ from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studypace.llm.wildcards import WildcardAutomaton, escape
+from studypace.operators.large_groups import running_total_in_slices
+from studypace.sources.workspace import WorkingCopy, drafts
 
 Verdict = Literal["allow", "block"]
 
+_OUTCOME = ("rule", "verdict", "glob")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # The automaton reads host and path as written, then in canonical form. This stands between the four, none of which can
 # hold it. Every pattern has it three times as well, so no star reaches from one into the next.
 _DIVIDER = "#"
+# A rule has at most one state for each byte of its host and path, and these for its start, dot and dividers.
+_FIXED_STATES = 5
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -29,12 +35,15 @@ class SiteRule(NamedTuple):
     def pattern(self) -> str:
         return _DIVIDER.join([f"*.{escape(self.host.translate(_LOWER_CASE))}", f"{escape(self.path)}*", "*", "*"])
 
+    def outcome(self) -> dict[str, str]:
+        return {"verdict": self.verdict, "rule": self.host + self.path}
+
 
 class GlobRule(NamedTuple):
     """Fits where both globs match a canonical URL: one its whole host, with a dot put before it, and one its path.
 
-    In that form percent escapes are decoded and A to Z are lower case. The host has no user, port or final dot, and the
-    path no empty or ``.`` segments before its last. A ``..`` stays as it is.
+    In that form percent escapes are decoded and A to Z are lower case. The host has no user, port or final dot, and in
+    the path ``.`` and ``..`` are resolved and runs of slashes are one.
     """
 
     verdict: Verdict
@@ -44,6 +53,9 @@ class GlobRule(NamedTuple):
     def pattern(self) -> str:
         return _DIVIDER.join(["*", "*", self.host, self.path]).translate(_LOWER_CASE)
 
+    def outcome(self) -> dict[str, str]:
+        return {"verdict": self.verdict, "glob": f"{self.host} {self.path}"}
+
 
 # Hosts named for gambling, pills, adult content, spam or advertising, and paths of programs and login forms.
 UNWANTED_PAGES = (
@@ -62,29 +74,65 @@ def judge_urls(
 
     The longest site rule that fits decides and is named in ``rule``; among equally long ones, blocking wins. Failing
     that the first glob that fits decides and is named in ``glob``, and failing that the ``default``. Every row is
-    judged on its own, even if its id is null or repeated. Other columns are ignored, and no rows give no rows.
+    judged on its own and by its whole URL, however long, even if its id is null or repeated. Other columns are ignored,
+    and no rows give no rows.
     """
     by_length = sorted(sites, key=lambda site: (-len(site.host + site.path), site.verdict != "block", site))
-    automaton = WildcardAutomaton([rule.pattern() for rule in (*by_length, *globs)])
-    outcomes = pa.array(
-        [
-            {"verdict": default},
-            *({"rule": site.host + site.path, "verdict": site.verdict} for site in by_length),
-            *({"verdict": glob.verdict, "glob": f"{glob.host} {glob.path}"} for glob in globs),
-        ],
-        pa.struct({"rule": pa.string(), "verdict": pa.string(), "glob": pa.string()}),
-    )
+    return _judged(_undecided(pages), [*by_length, *globs]).fillna({"verdict": default})
+
+
+def judge_urls_by_table(
+    pages: DataFrame, rules: DataFrame, default: Verdict = "allow", states_at_once: int = 1 << 18
+) -> DataFrame:
+    """:func:`judge_urls` by a table of any size with ``kind``, ``verdict``, ``host``, ``path`` and ``priority``.
+
+    The kind is ``site`` or ``glob``. Globs are tried by rising priority, null last, and among equal ones blocking comes
+    first. A null path is that kind's default. A row without a host, or with another kind or verdict, is no rule.
+
+    The rules are put in order by Spark and cut into automata of about ``states_at_once``, one state per byte. Only one
+    of those is held at a time, and each reads just the URLs that the earlier ones left undecided.
+    """
+    kinds, is_site = {"site": SiteRule, "glob": GlobRule}, F.col("kind") == "site"
+    usable = rules.where(F.col("kind").isin(*kinds) & F.col("verdict").isin("allow", "block")).dropna(subset="host")
+    path = F.coalesce("path", F.when(is_site, "/").otherwise("*"))
+    precedence = F.when(is_site, -F.length(F.concat("host", path))).otherwise(F.col("priority"))
+    usable = usable.select("kind", "verdict", "host", path.alias("path"), precedence.alias("precedence")).distinct()
+    order = [F.desc("kind"), F.asc_nulls_last("precedence"), F.desc("verdict"), "host", "path"]
+    states = F.octet_length(F.concat("host", "path")) + _FIXED_STATES
+
+    judged, latest = _undecided(pages), WorkingCopy("verdicts")
+    with drafts(rules.sparkSession) as store:
+        ordered = store(running_total_in_slices(usable, "end", states, [], order), "url-rules")
+        for first in range(0, ordered.agg(F.max("end")).first()[0] or 0, states_at_once):
+            rows = ordered.where(F.col("end").between(first + 1, first + states_at_once)).collect()
+            rows.sort(key=lambda row: row.end)
+            judged = latest.replace(_judged(judged, [kinds[row.kind](row.verdict, row.host, row.path) for row in rows]))
+    return judged.fillna({"verdict": default})
+
+
+def _undecided(pages: DataFrame) -> DataFrame:
+    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
+    outcome = (F.lit(None).cast("string").alias(name) for name in _OUTCOME)
+    return pages.select("page_id", _lower(host).alias("host"), path.alias("path"), *outcome)
+
+
+def _judged(urls: DataFrame, rules: Sequence[SiteRule | GlobRule]) -> DataFrame:
+    """Let the first rule that fits decide each URL that has no ``verdict`` yet."""
+    automaton = WildcardAutomaton([rule.pattern() for rule in rules])
+    outcomes = pa.array([{}, *(rule.outcome() for rule in rules)], pa.struct(dict.fromkeys(_OUTCOME, pa.string())))
 
     @F.arrow_udf("rule string, verdict string, glob string")
     def judge(forms: pa.Array) -> pa.Array:
-        return outcomes.take(automaton.first_match(forms) + 1)
+        is_winding = pc.match_substring_regex(forms, f"/[/.][^{_DIVIDER}]*$").fill_null(False)
+        split = (form.rpartition(_DIVIDER) for form in forms.filter(is_winding).to_pylist())
+        resolved = pa.array([before + divider + _resolved(path) for before, divider, path in split], forms.type)
+        return outcomes.take(automaton.first_match(pc.replace_with_mask(forms, is_winding, resolved)) + 1)
 
-    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
-    parts = pages.select("page_id", _lower(host).alias("host"), path.alias("path"))
     written = F.concat(F.lit("."), "host"), F.col("path")
-    canonical = F.concat(F.lit("."), _canonical_host(F.col("host"))), _canonical_path(F.col("path"))
-    judged = parts.withColumn("outcome", judge(F.concat_ws(_DIVIDER, *written, *canonical)))
-    return judged.select(*parts.columns, "outcome.*")
+    canonical = F.concat(F.lit("."), _canonical_host(F.col("host"))), _decoded(F.col("path"))
+    forms = F.when(F.col("verdict").isNull(), F.concat_ws(_DIVIDER, *written, *canonical))
+    judged = urls.withColumn("outcome", judge(forms))
+    return judged.withColumns({name: F.coalesce(name, f"outcome.{name}") for name in _OUTCOME}).drop("outcome")
 
 
 def _canonical_host(host: Column) -> Column:
@@ -92,8 +140,15 @@ def _canonical_host(host: Column) -> Column:
     return F.rtrim(_decoded(bare), F.lit("."))
 
 
-def _canonical_path(path: Column) -> Column:
-    return F.regexp_replace(_decoded(path), r"/\.?(?=/)", "")
+def _resolved(path: str) -> str:
+    """Follow ``.`` and ``..`` as a client does (RFC 3986), and then drop empty segments as a server does."""
+    segments, kept = path.split("/")[1:], []
+    for segment in segments:
+        if segment == "..":
+            del kept[-1:]
+        elif segment != ".":
+            kept.append(segment)
+    return "".join(f"/{segment}" for segment in kept if segment) + "/" * (segments[-1] in ("", ".", ".."))
 
 
 def _decoded(part: Column) -> Column:

@@ -1,5 +1,6 @@
 """The automaton matches like one glob after another, and the longest site rule decides. All URLs here are made up."""
 
+import random
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
@@ -7,10 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from studypace.llm.queries import SITE_RULES
-from studypace.llm.url_filter import UNWANTED_PAGES, GlobRule, SiteRule, judge_urls
+from studypace.llm.url_filter import UNWANTED_PAGES, GlobRule, SiteRule, judge_urls, judge_urls_by_table
 from studypace.llm.wildcards import WildcardAutomaton, escape
-from tests.llm.corpora import corpus_table
-from tests.support import in_order, rows_of
+from tests.llm.corpora import corpus_table, invented_words
+from tests.support import frame_of, in_order, rows_of
 
 GLOBS = st.lists(st.sampled_from([*"ab*?é😀", "[a-c]", "[!a]", "[.-]"]), max_size=7).map("".join)
 
@@ -72,3 +73,38 @@ def test_globs_see_through_other_spellings_of_a_url(spark):
     pages = corpus_table(spark, "pages", enumerate(blocked + allowed))
     judged = judge_urls(pages, SITE_RULES, [*UNWANTED_PAGES, GlobRule("block", ".files.test", "/C++/*")])
     assert rows_of(judged, "page_id", "verdict") == list(enumerate(["block"] * len(blocked) + ["allow"] * len(allowed)))
+
+
+def test_dot_segments_lead_where_a_client_would_go(spark):
+    blocked = ["/ok/../private/x", "/../../private/", "/a/%2E%2e/private/x/..", "/private//../x"]
+    blocked.append("/a/.." * 9000 + "/private/")
+    allowed = ["/private/../x", "/private/..", "/ok/..a/private/x", "/a/b/../private/x"]
+    pages = corpus_table(spark, "pages", enumerate(f"http://a.test{path}" for path in blocked + allowed))
+    judged = judge_urls(pages, [], [GlobRule("block", "*", "/private/*")])
+    assert rows_of(judged, "page_id", "verdict") == list(enumerate(["block"] * len(blocked) + ["allow"] * len(allowed)))
+
+
+def test_thousands_of_rules_from_a_table_decide_like_one_after_another(spark):
+    chance = random.Random(10)
+    shapes = ("/{}/{}*", "*/{}/{}", "/{}?/*{}", "/[b-g]*{}/{}")
+    globs = [
+        (chance.choice(["allow", "block"]), f"*.{host}.*", chance.choice(shapes).format(*invented_words(chance, 2)))
+        for host in chance.choices("abc", k=3000)
+    ]
+    places = [(f"{chance.choice('abcd')}.test", "/{}/{}".format(*invented_words(chance, 2))) for _ in range(1000)]
+
+    def outcome(host: str, path: str) -> tuple:
+        if host == "a.test" and path.startswith("/b"):
+            return "a.test/b", "block", None
+        fitting = (glob for glob in globs if fnmatchcase(f".{host}", glob[1]) and fnmatchcase(path, glob[2]))
+        return next(((None, verdict, " ".join(glob)) for verdict, *glob in fitting), (None, "allow", None))
+
+    rows = [("glob", *glob, priority) for priority, glob in enumerate(globs)]
+    rows += [rows[0], ("site", "block", "a.test", "/b", None), ("site", "allow", "a.test", "/b", 0)]
+    rows += [("glob", "block", None, "*", 0), ("glob", None, "*", "*", 0), (None, "block", "*", None, None)]
+    rules = frame_of(spark, "kind string, verdict string, host string, path string, priority int", reversed(rows))
+    pages = corpus_table(spark, "pages", enumerate(f"http://{host}{path}" for host, path in places))
+    expected = [(number, *place, *outcome(*place)) for number, place in enumerate(places)]
+    assert rows_of(judge_urls_by_table(pages, rules, states_at_once=30_000)) == expected
+    assert any(row[-1] for row in expected)
+    assert rows_of(judge_urls_by_table(pages, rules.limit(0), "block").select("verdict").distinct()) == [("block",)]

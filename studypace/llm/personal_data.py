@@ -7,7 +7,8 @@ identifiers of one kind, and then the other identifiers that those patterns extr
 
 The input has ``doc_id`` and ``text``; other columns are ignored or passed through. Every row is handled on its own,
 even if its id is null or repeated. A null text has no spans and stays null. Copies of a text add no evidence, because
-the graph holds each pair of pattern and identifier once. An empty table gives an empty result.
+the graph holds each pair of pattern and identifier once. A very long text is searched whole, in time that grows with
+its length. An empty table gives an empty result.
 """
 
 from collections.abc import Callable
@@ -123,8 +124,18 @@ def find_personal_data(documents: DataFrame, discoveries: Discoveries) -> DataFr
 
     Positions count code points from 0 and ends are exclusive. Each rule takes its leftmost matches that do not overlap
     and drops those that fail its check. The bootstrap only adds to them, so spans of different kinds may overlap.
+
+    Of the added spans, ``n_discovered`` are identifiers that the bootstrap knows. The other ``n_rescued`` are well
+    formed, and escaped their rule only because its match ran on into a number beside them.
     """
-    return _with_spans(documents, discoveries).select("row.doc_id", "spans")
+
+    def places(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.shiftleft(span["start"].cast("long"), 32) + span["end"])
+
+    added = places(F.filter("spans", lambda span: ~span["by_rule"]))
+    discovered = F.size(F.array_intersect(added, places(F.coalesce("discovered", F.array()))))
+    counts = discovered.alias("n_discovered"), (F.size(added) - discovered).alias("n_rescued")
+    return _with_spans(documents, discoveries).select("row.doc_id", "spans", *counts)
 
 
 def mask_personal_data(documents: DataFrame, discoveries: Discoveries) -> DataFrame:
@@ -182,7 +193,7 @@ def _with_spans(documents: DataFrame, discoveries: Discoveries) -> DataFrame:
     seeds = F.transform(find_matches(text, _IDENTIFIER), lambda match: _span(match, _rule_kind(match["value"])))
     added = F.filter(seeds, lambda span: span["kind"].isNotNull()), F.coalesce("discovered", F.array())
     spans = _in_order(F.concat(*(_rule_spans(text, kind) for kind in KINDS), *added))
-    return rows.select("row", F.when(_has_identifiers(text), spans).otherwise(F.array()).alias("spans"))
+    return rows.select("row", "discovered", F.when(_has_identifiers(text), spans).otherwise(F.array()).alias("spans"))
 
 
 def _rule_spans(text: Column, kind: str) -> Column:

@@ -47,7 +47,8 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest of the spans found by rule, and a list of all spans.
 
-    In that list, what the bootstrap added has the kind ``identifier``.
+    In that list, what was added has the kind ``identifier``: ``n_discovered`` spans by the learned patterns, and
+    ``n_rescued`` by holding the rules against single identifiers.
     """
 
     def listing(spans: Column) -> Column:
@@ -66,6 +67,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(count.cast("long").alias(f"n_{kind}") for kind, count in counts.items()),
         F.sha2(listing(F.col("ruled")), 256).alias("base_sha256"),
         listing(F.col("spans")).alias("spans"),
+        "n_discovered",
+        "n_rescued",
     )
 
 

@@ -1,5 +1,6 @@
 """Encoding and decoding give what the tokenizers library gives."""
 
+import hashlib
 import json
 import os
 from pathlib import Path
@@ -13,7 +14,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from studypace.llm.bpe import BpeTokenizer, PartitionEncoder, decode_documents, encode_documents
+from studypace.llm.queries import bpe_round_trip
+from studypace.sources.tables import table_path
 from tests.llm.corpora import corpus_table, document
+from tests.support import rows_of
 
 PIECES = [*" \n\t\r\x0b\x1c\x85  　́'.,sa1ΣİßÜ漢😀<", "  ", "'ll", "aaa", "<|endoftext|>", "<|startoftext|>"]
 TEXTS = st.none() | st.text() | st.lists(st.sampled_from(PIECES)).map("".join)
@@ -74,3 +78,12 @@ def test_a_tokenizer_that_cannot_be_reproduced_is_refused():
     definition["pre_tokenizer"]["use_regex"] = False
     with pytest.raises(ValueError, match="reach across"):
         BpeTokenizer(definition)
+
+
+def test_the_query_digests_the_ids_and_the_decoding_of_the_library(spark, small_dir):
+    library, expected = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), []
+    for row in pq.read_table(table_path(small_dir, "documents")).to_pylist():
+        ids = library.encode(row["text"] or "", add_special_tokens=False).ids
+        forms = np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False).encode()
+        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(form).hexdigest() for form in forms)))
+    assert rows_of(bpe_round_trip(spark, small_dir)) == sorted(expected)

@@ -1,11 +1,15 @@
 """Rules find what plain regular expressions do, and the bootstrap adds to it. All identifiers here are made up."""
 
+import hashlib
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from studypace.llm.personal_data import KINDS, bootstrap, find_personal_data, mask_personal_data
+from studypace.llm.queries import personal_data_spans
+from studypace.sources.tables import table_path
 from tests.llm.corpora import assert_extras_survive, corpus_table, document
 from tests.support import frame_of, rows_of
 
@@ -45,7 +49,7 @@ def test_rules_match_like_their_plain_expressions(spark):
     documents = corpus_table(spark, "documents", [document(*row) for row in enumerate(texts)])
     found = find_personal_data(documents, bootstrap(documents)).collect()
     assert len(found) == len(texts)
-    for doc_id, spans in found:
+    for doc_id, spans, *_ in found:
         assert [span[:3] for span in spans if span.by_rule] == expected.get(doc_id, []), texts[doc_id]
 
 
@@ -91,3 +95,26 @@ def test_masking_replaces_the_spans_and_nothing_else(letters):
     assert all(row.n_chars == (row.text and len(row.text)) for row in rows)
     assert_extras_survive(masked, rows)
     assert not re.search("Python|Arrow", masked._jdf.queryExecution().executedPlan().toString())
+
+
+def test_discovered_spans_are_counted_apart_from_those_that_a_rule_nearly_missed(letters):
+    found = find_personal_data(*letters).where("doc_id IN (-2, -3, -5)")
+    assert rows_of(found, "doc_id", "n_discovered", "n_rescued") == [(-5, 0, 0), (-3, 0, 1), (-2, 2, 0)]
+
+
+def test_between_equally_confident_kinds_the_later_name_wins(spark):
+    seeds = frame_of(spark, "identifier string, kind string", [("ID-0001", "ticket"), ("ID-0001", "badge")])
+    discoveries = bootstrap(corpus_table(spark, "documents", [document(1, "See ID-0001")]), seeds)
+    assert rows_of(discoveries.identifiers) == [("ID-0001", "ticket", 1.0)]
+
+
+def test_the_query_counts_and_digests_what_plain_expressions_find(spark, medium_dir):
+    texts = {row["doc_id"]: row["text"] for row in pq.read_table(table_path(medium_dir, "documents")).to_pylist()}
+    rows = personal_data_spans(spark, medium_dir).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(texts) and any(row.spans for row in rows)
+    for row in rows:
+        entries = ["{}:{}:{}".format(*span) for span in plain_spans(texts[row.doc_id])]
+        assert row.base_sha256 == hashlib.sha256(",".join(entries).encode()).hexdigest()
+        assert all(row[f"n_{kind}"] == sum(entry.startswith(kind) for entry in entries) for kind in KINDS)
+        assert re.findall(f"(?:{'|'.join(KINDS)})[0-9:]+", row.spans) == entries
+        assert row.spans.count("identifier") == row.n_discovered + row.n_rescued

@@ -8,6 +8,7 @@ The input has ``doc_id`` and ``text``; other columns are ignored or passed throu
 
 - A set is the distinct runs of ``width`` words. A shorter text is one shingle. A null or blank text has an empty set,
   which links with nothing.
+- A very long text is shingled whole by one task, and its set is then split by fragment like any other.
 - Two documents link when 100 * intersection >= ``percent`` * union.
 - Every row is a document, even if its id is null or repeated. An empty table gives an empty result.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from studypace.frames import join_null_safe, spread
 from studypace.llm.components import components_of, with_first_of_component, with_roots
-from studypace.llm.rows import document_identity, whole_row
+from studypace.llm.rows import document_identity, split_by_list, whole_row
 from studypace.llm.shingles import FRAGMENT_SHIFT, SKETCH_WORDS, RankedSets, ranked_sets
 from studypace.operators.large_groups import with_group_aggregate
 from studypace.sources.workspace import Store, drafts, materialize
@@ -44,11 +45,22 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one row of each group of linked documents, the one with the smallest id, with all its columns."""
-    keepers = _grouped(documents, width, percent).where(F.col("identity") == F.col("component_first"))
-    repeats = documents.select(document_identity(), whole_row()).groupBy("identity")
+    """Keep one row of each group of linked documents, the one with the smallest id, with all its columns.
+
+    The losers are found from ids and hashes alone, and the texts only meet their list. Of rows with the same id and
+    text, that whose other columns sort first stays.
+    """
+    members = _grouped(documents, width, percent).groupBy("identity", "component_first").count()
+    is_keeper = (F.col("identity") == F.col("component_first")).alias("is_keeper")
+    keys = members.select("identity.doc_id", F.col("identity.text_hash").alias("digest"), is_keeper, "count")
+    keys = materialize(keys.where(~F.col("is_keeper") | (F.col("count") > 1)).drop("count"), "unwanted-rows")
+    _, unique = split_by_list(documents, F.xxhash64("text"), keys)
+    if keys.where("is_keeper").isEmpty():
+        return unique
+    repeated, _ = split_by_list(documents, F.xxhash64("text"), keys.where("is_keeper"))
+    repeats = repeated.select(document_identity(), whole_row()).groupBy("identity")
     single = repeats.agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
-    return single.join(keepers, "identity", "left_semi").select("row.*")
+    return unique.union(single.select("row.*"))
 
 
 def similar_pairs(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -109,7 +109,10 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    return tokenized(load_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
+    documents = load_corpus_table(spark, data_dir, "documents")
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    encoded = encode_documents(documents, word_tokenizer(tokenizer_dir), decoded=True)
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,11 +151,9 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
-def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents as word-level BPE ids with their digests. The vocabulary's folder defaults to ``TOKENIZER_DIR``."""
-    tokenizer = BpeTokenizer.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    return encode_documents(documents, tokenizer, decoded=True).select("doc_id", "n_tokens", *digests, "token_ids")
+def word_tokenizer(tokenizer_dir: str | None = None) -> BpeTokenizer:
+    """The word-level BPE vocabulary. Its folder defaults to ``TOKENIZER_DIR``."""
+    return BpeTokenizer.from_file(_vocabulary(tokenizer_dir, "word_bpe_49k.json"))
 
 
 def chat_audit(conversations: DataFrame) -> DataFrame:

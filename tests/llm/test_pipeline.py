@@ -2,18 +2,22 @@
 
 import os
 import random
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from studypace.llm import queries
+from studypace.llm import quality, queries
+from studypace.llm import rows as row_lists
 from studypace.llm.tables import load_corpus_table
 from studypace.sources.workspace import materialize
 from tests.llm.corpora import assert_extras_survive, corpus_table, document, junk, prose, write_corpus
-from tests.support import rows_of, stopped_at_write
+from tests.support import in_order, rows_of, settings, stopped_at_write
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -47,12 +51,61 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert np.frombuffer(row.token_ids, "<u4").tolist() == library.encode(texts[row.doc_id]).ids
 
 
+LONG_TEXT = prose(random.Random(6), 150_000)
+ODD_ROWS = [(1, None), (2, ""), (3, " \n"), (None, "no id"), (5, "twice"), (5, "twice"), (6, LONG_TEXT)]
+KEPT_OF_ODD_ROWS = {
+    corpus_pipeline.drop_low_quality: ODD_ROWS[3:],
+    corpus_pipeline.drop_near_copies: set(ODD_ROWS),
+    corpus_pipeline.mask_identifiers: ODD_ROWS,
+    # The short texts are used up, and the long one is due a little under one and a half times.
+    corpus_pipeline.mix_sources: [*ODD_ROWS[3:], *ODD_ROWS[3:-1]],
+}
+
+
+def odd_documents(spark):
+    sources = {6: "long"}
+    return corpus_table(spark, "documents", [document(*row, sources.get(row[0]), None) for row in ODD_ROWS])
+
+
+@pytest.mark.parametrize("stage", KEPT_OF_ODD_ROWS)
+def test_a_stage_copes_with_null_blank_repeated_and_very_long_texts(spark, tmp_path, stage):
+    kept = stage(spark, odd_documents(spark), write_corpus(tmp_path))
+    assert rows_of(kept, "doc_id", "text") == in_order(KEPT_OF_ODD_ROWS[stage])
+
+
+def test_null_blank_repeated_and_very_long_texts_are_tokenized(spark, tmp_path):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    expected = [(doc_id, len(library.encode(text or "", add_special_tokens=False))) for doc_id, text in ODD_ROWS]
+    encoded = corpus_pipeline.tokenize(spark, odd_documents(spark), str(tmp_path))
+    assert rows_of(encoded, "doc_id", "n_tokens") == in_order(expected)
+
+
+def test_features_are_computed_once(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[document(1, "a b c"), document(2, "#")], labels=[(1, 1), (2, 0)])
+    with mock.patch.object(quality, "_described", wraps=quality._described) as described:
+        kept = corpus_pipeline.drop_low_quality(spark, load_corpus_table(spark, folder, "documents"), folder)
+    assert described.call_count == 1
+    assert not re.search("Exchange hash|Python", kept._jdf.queryExecution().executedPlan().toString())
+
+
+def test_losers_too_many_to_broadcast_cost_one_exchange_of_texts_and_no_sort(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(row_lists, "MAX_BROADCAST_KEYS", 0)
+    folder = write_corpus(tmp_path, documents=[document(1, "same"), document(2, "same"), document(3, "other")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = corpus_pipeline.drop_near_copies(spark, load_corpus_table(spark, folder, "documents"), folder)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    # The other exchange is that of the losers.
+    assert plan.count("Exchange") == 2 and "Sort" not in plan
+    assert rows_of(kept, "doc_id") == [(1,), (3,)]
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = write_corpus(tmp_path)
     named = [
         *(corpus_pipeline.run, queries.ngram_jaccard_join, queries.embedding_near_dedup, queries.personal_data_spans),
         *(queries.source_mix, queries.exact_top_k, queries.language_model_scores, queries.quality_scores),
         *(queries.bpe_round_trip, queries.url_verdicts),
+        *(queries.centroid_clusters, queries.benchmark_search, queries.packed_pieces),
         lambda spark, folder: queries.chat_audit(load_corpus_table(spark, folder, "conversations")),
     ]
     with ThreadPoolExecutor(4) as pool:

@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and learns only from the documents it is given. ``sf_dir`` is the folder that
 holds ``documents.parquet`` and ``labels.parquet``. All stages but the last return their input's columns, whatever else
-those include, and an empty table passes through every stage.
+those include. An empty table passes through every stage, and none cuts a text short, however long it is.
 """
 
 import argparse
@@ -10,11 +10,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studypace.llm.bpe import encode_documents
 from studypace.llm.jaccard_join import drop_near_duplicates
 from studypace.llm.mixing import cyclic_weights, mix_documents
 from studypace.llm.personal_data import bootstrap, mask_personal_data
 from studypace.llm.quality import QualityClassifier
-from studypace.llm.queries import MIX_RECIPE, SOURCE_WEIGHTS, tokenized
+from studypace.llm.queries import MIX_RECIPE, SOURCE_WEIGHTS, word_tokenizer
 from studypace.llm.tables import load_corpus_table
 from studypace.session import job_session
 from studypace.sources.storage import Table
@@ -25,11 +26,14 @@ _LOG = logging.getLogger(__name__)
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the co-trained classifier rejects, and null or blank texts. Repeated rows fare alike."""
-    return QualityClassifier(docs, load_corpus_table(spark, sf_dir, "labels")).keep_good(docs)
+    return QualityClassifier(docs, load_corpus_table(spark, sf_dir, "labels")).keep_good()
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group with 80% of their five-word shingles in common."""
+    """Keep one row, that of the smallest id, of each group with 80% of their five-word shingles in common.
+
+    A null or blank text is like no other and stays. A repeated row stays once.
+    """
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
@@ -39,13 +43,16 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until each source, null included, is near its share. Blank texts go."""
+    """Leave out or repeat whole documents until each source, null included, is near its share.
+
+    Null and blank texts go. A very long text is taken whole or not at all, whichever is nearer to what is due.
+    """
     return mix_documents(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX_RECIPE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of packed ``token_ids`` for each row, with digests of the ids and their decoding. Null is empty."""
-    return tokenized(docs)
+    """Each row's ``doc_id``, ``n_tokens`` and packed ``token_ids``. A null or blank text has no tokens."""
+    return encode_documents(docs, word_tokenizer())
 
 
 STAGES = [

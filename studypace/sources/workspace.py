@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studypace.frames import shuffle_width
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TEMPORARY_FOLDER: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 class Store(Protocol):
@@ -33,7 +35,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/studypace/{purpose}-{uuid.uuid4().hex}"
+    parent = _TEMPORARY_FOLDER.get() or f"{shared_folder(spark)}/studypace"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -135,17 +138,33 @@ class WorkingCopy:
 
     def __init__(self, purpose: str):
         self._purpose = purpose
+        self._made_in = copy_context()
         self._folder: ScratchFolder | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store the next state, which may be computed from the last one, and then remove the last one."""
-        earlier, self._folder = self._folder, ScratchFolder(rows.sparkSession, self._purpose)
+        earlier, self._folder = self._folder, self._made_in.run(ScratchFolder, rows.sparkSession, self._purpose)
         stored = stored_copy(rows, self._folder.path)
         if earlier is not None:
             earlier.remove()
         return stored
 
 
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block whatever the operators called in it have materialized.
+
+    An operator cannot know how long its result is needed. So store that within the block, in a table of your own or in
+    a :class:`WorkingCopy` that was made before it.
+    """
+    with ScratchFolder(spark, "temporary") as folder:
+        outside = _TEMPORARY_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _TEMPORARY_FOLDER.reset(outside)
+
+
 @contextmanager
 def drafts(spark: SparkSession) -> Iterator[Store]:
     """A :func:`materialize` for the steps of a long job, whose copies last for one ``with`` block.

@@ -19,7 +19,7 @@ from studypace.llm.queries import MIX_RECIPE, SOURCE_WEIGHTS, word_tokenizer
 from studypace.llm.tables import load_corpus_table
 from studypace.session import job_session
 from studypace.sources.storage import Table
-from studypace.sources.workspace import WorkingCopy
+from studypace.sources.workspace import WorkingCopy, temporary_copies
 
 _LOG = logging.getLogger(__name__)
 
@@ -65,10 +65,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written to the shared folder, and read by the next stage."""
+    """Apply the stages to the documents. Each result is written to the shared folder, and read by the next stage.
+
+    A stage's working tables and the result before it are removed as soon as its own is written.
+    """
     docs, latest = load_corpus_table(spark, sf_dir, "documents"), WorkingCopy("corpus")
     for _, stage in STAGES:
-        docs = latest.replace(stage(spark, docs, sf_dir))
+        with temporary_copies(spark):
+            docs = latest.replace(stage(spark, docs, sf_dir))
     return docs
 
 
@@ -86,7 +90,8 @@ def publish(spark: SparkSession, sf_dir: str, output: str, rebuild: bool = False
         if name in newer:
             docs, newer = results.read(name), newer[newer.index(name) + 1 :]
         else:
-            docs, newer = results.write(stage(spark, docs, sf_dir), name), []
+            with temporary_copies(spark):
+                docs, newer = results.write(stage(spark, docs, sf_dir), name), []
         _LOG.info("%s leaves %d rows in %s", name, docs.count(), results.parts()[name])
     return docs
 

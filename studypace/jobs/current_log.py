@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypace.frames import join_null_safe, union_all
+from studypace.frames import union_all
 from studypace.operators.activity import (
     ENTRY_VALUES,
     dated_activity,
@@ -13,22 +13,23 @@ from studypace.operators.activity import (
     unknown_edits,
 )
 from studypace.operators.summaries import WEEKLY_GROUP, counted_detail
-from studypace.sources.storage import KeyedTable, Quarantine, Table
+from studypace.sources.storage import KeyedTable, Quarantine, ResolvedTable, Table
 
 
 class CurrentLog:
     """Each entry once in its last state, stored under ``output``.
 
-    Deleted entries stay as markers and every row remembers the edit that decided it. So entries and edits may be merged
-    in any order and any number of times, and the table ends up the same.
+    Deleted entries stay as markers and every row remembers the edit that decided it; of an entry's rows, that with the
+    latest edit counts. So a merge only appends and never reads the table. Entries and edits may be merged in any order
+    and any number of times, and the table ends up the same.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._entries = KeyedTable(spark, f"{output}/current_log", ["entry_id"])
+        self._entries = ResolvedTable(spark, f"{output}/current_log", ["entry_id"], _last_states)
         self.quarantine = Quarantine(spark, output)
 
     def add_entries(self, log: DataFrame, batch: str) -> None:
-        """Insert the delivered entries that the table has not heard of, be it through a delivery or an edit."""
+        """Insert the delivered entries. Any edit of one, merged earlier or later, overrules its delivery."""
         entries = distinct_entries(log, *ENTRY_VALUES).withColumns(
             {
                 "last_edit_id": F.lit(None).cast("bigint"),
@@ -36,26 +37,18 @@ class CurrentLog:
                 "is_deleted": F.lit(False),
             }
         )
-        if self.exists():
-            entries = entries.join(self._entries.read(matching=log.select("entry_id")), "entry_id", "left_anti")
-        self._entries.merge(entries, batch)
+        self._append(entries, batch)
 
     def merge_edits(self, edits: DataFrame, batch: str) -> None:
         """Apply the edits that are later than the one which last decided their entry."""
         self.quarantine.write(unknown_edits(edits).distinct(), batch)
-        decided = deciding_edits(edits)
-        if self.exists():
-            position = F.struct("edited_at", "last_edit_id")
-            edited = self._entries.read(matching=edits.select("entry_id")).where(F.col("last_edit_id").isNotNull())
-            applied = edited.select("entry_id", position.alias("applied"))
-            decided = join_null_safe(decided, applied, ["entry_id"], "left_anti", F.col("applied") >= position)
-        self._entries.merge(decided, batch)
-
-    def exists(self) -> bool:
-        return self._entries.exists()
+        self._append(deciding_edits(edits), batch)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        return self._entries.read(matching).where(~F.col("is_deleted")).drop("edited_at", "is_deleted")
+        return self._entries.resolved(matching).where(~F.col("is_deleted")).drop("edited_at", "is_deleted")
+
+    def _append(self, states: DataFrame, batch: str) -> None:
+        self._entries.append(states, f"merge{self._entries.next_number()}.{batch}")
 
 
 class WeeklyDetail:
@@ -107,6 +100,11 @@ class WeeklyDetail:
         self._detail.merge(counted_detail(union_all(others, entries)).where("entries > 0"), batch, removed=others)
 
 
+def _last_states(states: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct(*states.drop("entry_id").columns), F.struct("edited_at", "last_edit_id"))
+    return states.groupBy("entry_id").agg(last.alias("last")).select("entry_id", "last.*")
+
+
 def _amounts(entries: DataFrame, times: int) -> DataFrame:
     """What each dated entry adds to its group when it is counted so many times."""
     hours = ((F.col(name) * times).alias(name) for name in ("actual", "target"))

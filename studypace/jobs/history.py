@@ -17,7 +17,7 @@ class EntryHistory:
 
     def __init__(self, spark: SparkSession, output: str):
         self._events = KeyedTable(spark, f"{output}/entry_events", ["entry_id"])
-        self._versions = KeyedTable(spark, f"{output}/entry_history", ["entry_id"])
+        self._versions = KeyedTable(spark, f"{output}/entry_history", ["entry_id"], ranged=False)
 
     def merge(self, log: DataFrame, edits: DataFrame, batch: str) -> None:
         events = entry_events(log, edits)

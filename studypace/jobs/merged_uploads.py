@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studypace.operators.summaries import sum_actual_target
 from studypace.operators.uploads import file_coverage, overruled_rows, standing_rows
-from studypace.sources.storage import KeyedTable, Quarantine, SortedTable, among
+from studypace.sources.storage import KeyedTable, Quarantine, SortedTable
 from studypace.sources.uploads import STUDY_LAYOUT, good_lines, parse_lines, rejected_uploads
 from studypace.sources.workspace import ScratchFolder, stored_copy
 
@@ -20,7 +20,7 @@ class MergedUploads:
 
     def __init__(self, spark: SparkSession, output: str):
         self._activity = KeyedTable(spark, f"{output}/activity", _DAY)
-        self._coverage = SortedTable(spark, f"{output}/coverage", "learner_id")
+        self._coverage = SortedTable(spark, f"{output}/coverage", ["learner_id"])
         self.quarantine = Quarantine(spark, output)
 
     def merge(self, files: DataFrame, batch: str) -> None:
@@ -35,7 +35,7 @@ class MergedUploads:
 
     def _merge_lines(self, offered: DataFrame, batch: str) -> None:
         spans = self._coverage.write(file_coverage(offered), batch)
-        standing = standing_rows(offered, self._coverage.read().where(among(spans, "learner_id")))
+        standing = standing_rows(offered, self._coverage.read().where(self._coverage.near(spans)))
         lost = None
         if self._activity.exists():
             lost = overruled_rows(self._activity.read(matching=spans.select("learner_id")), spans)

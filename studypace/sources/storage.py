@@ -7,19 +7,17 @@ table readable, and a job may read a table while it writes the next state. A tab
 
 import logging
 import re
-from collections.abc import Sequence
-from functools import reduce
-from itertools import pairwise
-from operator import or_
+from collections.abc import Callable, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
 from studypace.frames import join_null_safe, union_all
 from studypace.functions.dates import falls_in
 from studypace.periods import Period
+from studypace.sources.key_filters import among, push_key_lists
 from studypace.sources.workspace import Folder, NewFolder
 
 # Standard CSV: quotes are doubled, white space is kept, a null is an empty field and empty text is "".
@@ -35,8 +33,6 @@ _LOG = logging.getLogger(__name__)
 _WRITE_NAME = re.compile(r"([0-9]+)-([\w.-]+)")
 # A fold is named for its level and for the number of the first write that it stands for.
 _FOLD_NAME = re.compile(r"fold([0-9]+)\.([0-9]+)")
-_LISTED_KEYS = 100
-_KEY_CELLS = 4096
 
 
 class _Write(NamedTuple):
@@ -68,15 +64,24 @@ class Table:
 
     def write(self, rows: DataFrame, part: str = "all") -> DataFrame:
         """Publish ``rows`` as ``part`` and return them as stored."""
-        name = f"{self.next_number():06d}-{part}"
-        if not _WRITE_NAME.fullmatch(name):
-            raise ValueError(f"A part is named with letters, digits, dots and dashes, not {part!r}")
-        folder = f"{self._root.path}/{name}"
+        folder = self.next_folder(part)
         self._save(rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"), folder)
         _LOG.info("Published %s", folder)
         self._schema = self._schema or rows.schema
         return self.load([folder])
 
+    def next_folder(self, part: str = "all") -> str:
+        """Where the next write goes if it is of ``part``."""
+        name = f"{self.next_number():06d}-{part}"
+        if not _WRITE_NAME.fullmatch(name):
+            raise ValueError(f"A part is named with letters, digits, dots and dashes, not {part!r}")
+        return f"{self._root.path}/{name}"
+
+    def finish(self, folder: str) -> None:
+        """Publish at once all that the caller has written and checked in subfolders of :meth:`next_folder`."""
+        Folder(self._spark, f"{folder}/_SUCCESS").create()
+        _LOG.info("Published %s", folder)
+
     def append(self, rows: DataFrame, part: str) -> DataFrame:
         """:meth:`write` for a stream, which only ever repeats its latest part.
 
@@ -90,7 +95,7 @@ class Table:
                 break
             parts = [write.part for write in pile]
             name = self._fold_name(f"fold{pile[0].level + 1}.{kept[-1].number + 1 if kept else 0}", parts)
-            self.write(self.read(*parts).hint("rebalance"), name)
+            self.write(self._folded(self.read(*parts)), name)
         return self.write(rows, part)
 
     def read(self, *parts: str) -> DataFrame:
@@ -105,10 +110,14 @@ class Table:
         """The folder that holds the current files of each part, oldest first."""
         return {write.part: write.folder for write in self._current()}
 
+    def folders(self) -> list[str]:
+        """All writes, be they current, replaced or unfinished, oldest first."""
+        return [write.folder for write in self._writes()]
+
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned writes, which a retention job may remove once their readers are done."""
         current = set(self.parts().values())
-        return [write.folder for write in self._writes()[:-1] if write.folder not in current]
+        return [folder for folder in self.folders()[:-1] if folder not in current]
 
     def next_number(self) -> int:
         return max((write.number for write in self._writes()), default=0) + 1
@@ -134,6 +143,9 @@ class Table:
     def _fold_name(self, label: str, parts: Sequence[str]) -> str:
         return label
 
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.parquet(folder)
 
@@ -219,50 +231,64 @@ class CsvTable:
 
 
 class SortedTable(Table):
-    """A table whose files are sorted by one column in short pages, so that :func:`among` skips most of them."""
+    """A table whose files are sorted by its first key in short pages, so that a lookup reads few of them.
 
-    def __init__(self, spark: SparkSession, path: str, column: str):
+    The files of a ``ranged`` table also hold separate ranges of keys. That takes a shuffle per write, and a key then
+    costs a page per write instead of one per file. Folds are always ranged.
+    """
+
+    PAGE_ROWS = 512
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], ranged: bool = True):
         super().__init__(spark, path)
-        self._column = column
+        self._keys = list(keys)
+        self._ranged = ranged
 
     def write(self, rows: DataFrame, part: str = "all") -> DataFrame:
-        return super().write(rows.sortWithinPartitions(self._column), part)
+        placed = rows.repartitionByRange(*self._keys) if self._ranged else rows
+        return super().write(placed.sortWithinPartitions(self._keys[0]), part)
+
+    def near(self, batch: DataFrame) -> Column:
+        """A filter with which a scan of this table skips the pages that hold no first key of the batch."""
+        push_key_lists(self._spark)
+        return among(batch, self._keys[0])
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self._keys)
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
-        writer.option("parquet.page.row.count.limit", 2048).parquet(folder)
+        writer.option("parquet.page.row.count.limit", self.PAGE_ROWS).parquet(folder)
 
 
-def among(batch: DataFrame, column: str) -> Column:
-    """A filter that the scan can apply and that keeps at least the rows with one of the batch's values in ``column``.
+class ResolvedTable(SortedTable):
+    """A table that takes in a batch without reading anything, because the rows of a key can be combined at any time.
 
-    It lists the values if they are few, and otherwise gives the ranges in which they lie.
+    ``resolve`` combines them, for instance by summing them or by keeping the latest, and must give the same however
+    they are grouped or ordered. Every part is appended already resolved. Folds resolve theirs, and a read the rest.
     """
-    key = F.col(column)
-    values = batch.select(key).distinct().take(_LISTED_KEYS + 1)
-    if len(values) <= _LISTED_KEYS:
-        return reduce(or_, (key.eqNullSafe(_typed(value, batch, column)) for (value,) in values), F.lit(False))
-    ranges = [batch.agg(F.min(key), F.max(key)).first()]
-    if isinstance(batch.schema[column].dataType, IntegralType):
-        ranges = _occupied_ranges(batch, key, *ranges[0])
-    return reduce(or_, (key.between(*(_typed(end, batch, column) for end in ends)) for ends in ranges), key.isNull())
-
 
-def _occupied_ranges(batch: DataFrame, key: Column, lowest: int, highest: int) -> list[tuple[int, int]]:
-    """Cut the range of an integer key at its widest gaps, so that one old key among new ones costs only its page.
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], resolve: Callable, ranged: bool = True):
+        super().__init__(spark, path, keys, ranged)
+        self._resolve = resolve
 
-    The gaps are found between ``_KEY_CELLS`` equal cells, which bounds what is collected from a batch of any size.
-    """
-    width = (highest - lowest) // _KEY_CELLS + 1
-    cells = batch.where(key.isNotNull()).groupBy(F.call_function("div", key, F.lit(width)))
-    ends = sorted((first, last) for _, first, last in cells.agg(F.min(key), F.max(key)).collect())
-    gaps = {place: ends[place][0] - ends[place - 1][1] for place in range(1, len(ends))}
-    widest = sorted((place for place, gap in gaps.items() if gap > 4 * width), key=gaps.get, reverse=True)
-    cuts = [0, *sorted(widest[: _LISTED_KEYS - 1]), len(ends)]
-    return [(ends[start][0], ends[stop - 1][1]) for start, stop in pairwise(cuts)]
+    def resolved(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``matching``, only those of its keys.
 
+        The oldest part is the largest, and only its keys that come again are combined anew.
+        """
+        if matching is not None:
+            wanted = matching.select(*self._keys).distinct()
+            return self._resolve(join_null_safe(self.read().where(self.near(wanted)), wanted, self._keys, "left_semi"))
+        parts = list(self.parts())
+        if len(parts) <= 1:
+            return self.read()
+        base, changes = self.read(parts[0]), self.read(*parts[1:])
+        changed = changes.select(*self._keys).distinct()
+        settled, reopened = (join_null_safe(base, changed, self._keys, how) for how in ("left_anti", "left_semi"))
+        return settled.unionByName(self._resolve(reopened.unionByName(changes)))
 
-def _typed(value: object, rows: DataFrame, column: str) -> Column:
-    return F.lit(None if value is None else str(value)).cast(rows.schema[column].dataType)
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self._resolve(rows)
 
 
 class Quarantine(Table):
@@ -311,14 +337,17 @@ class KeyedTable:
 
     A key may have many rows, such as all days of one learner; they are replaced together. Once ``compact_after``
     merges have piled up they are folded into one. The whole table is rewritten only when its changes have grown to a
-    quarter of it, so many small batches do not keep copying a large table.
+    quarter of it, so many small batches do not keep copying a large table. ``ranged`` is as for a
+    :class:`SortedTable`, and can be spared where no keys are ever looked up.
     """
 
     _SNAPSHOT = "snapshot"
     _FOLDED = "folded"
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16):
-        self._table = SortedTable(spark, path, keys[0])
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16, ranged: bool = True
+    ):
+        self._table = SortedTable(spark, path, keys, ranged)
         self._keys = list(keys)
         self._compact_after = compact_after
 
@@ -342,7 +371,7 @@ class KeyedTable:
         own rows and shuffles only those it finds.
         """
         parts = self._live_parts()
-        near = F.lit(True) if matching is None else among(matching, self._keys[0])
+        near = F.lit(True) if matching is None else self._table.near(matching)
         rows = self._table.read(*parts).where(near)
         if matching is not None:
             rows = join_null_safe(rows, matching.distinct(), matching.columns, "left_semi")

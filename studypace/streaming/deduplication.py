@@ -3,12 +3,12 @@
 from datetime import date
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypace.functions.dates import falls_in
 from studypace.periods import Period
-from studypace.sources.storage import DatedTable
+from studypace.sources.storage import DatedTable, SortedTable
 
 
 class Extent(NamedTuple):
@@ -30,18 +30,22 @@ class Extent(NamedTuple):
         return F.col(self.id_column).between(self.lowest_id, self.highest_id) & falls_in(self.time_column, self.days)
 
 
-class AppendOnceTable(DatedTable):
+class AppendOnceTable(DatedTable, SortedTable):
     """A table to which each entry or edit is appended once, however often and however late it is delivered.
 
-    A copy has its original's id and timestamp, so a batch is compared only with what is stored within its extent.
-    That needs no watermark, so nothing is ever too late, and no stream state that grows with the log.
+    A copy has its original's id and timestamp, so a batch is compared only with the parts within its extent, and there
+    only with the pages around its ids. That needs no watermark, so nothing is ever too late, and no stream state that
+    grows with the log.
     """
 
+    def __init__(self, spark: SparkSession, path: str, id_column: str = "entry_id"):
+        super().__init__(spark, path, [id_column], ranged=False)
+
     def append_new(self, rows: DataFrame, extent: Extent, batch: str) -> DataFrame:
         """Store and return the rows that no other batch brought. Repeating a batch gives the same rows."""
         new = rows.distinct()
         others = [part for part in self.parts_within(extent.days) if part != self.part_name(extent.days, batch)]
         if others:
-            seen = self.read(*others).where(extent.covers())
+            seen = self.read(*others).where(extent.covers() & self.near(rows))
             new = new.join(seen, extent.id_column, "left_anti").select(rows.columns)
         return self.append_days(new, extent.days, batch)

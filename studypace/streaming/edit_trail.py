@@ -36,8 +36,8 @@ class EditTrail(StreamingJob):
         super().__init__(spark, inbox, output)
         self._max_disorder_days = max_disorder_days
         self._entries = DatedTable(spark, f"{output}/entries")
-        self._waiting = KeyedTable(spark, f"{output}/waiting_edits", ["edit_id"])
-        self._trail = AppendOnceTable(spark, f"{output}/edit_trail")
+        self._waiting = KeyedTable(spark, f"{output}/waiting_edits", ["edit_id"], ranged=False)
+        self._trail = AppendOnceTable(spark, f"{output}/edit_trail", "edit_id")
 
     def stream(self) -> DataFrame:
         return union_all(self.deliveries("study_log"), self.deliveries("log_edits").where(is_known_edit()))

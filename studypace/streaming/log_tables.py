@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypace.frames import union_all
 from studypace.operators.activity import ACTIVITY_COLUMNS, ENTRY_VALUES, dated_activity, undated_entries
 from studypace.operators.summaries import WEEKLY_GROUP, counted_detail
-from studypace.sources.storage import KeyedTable
+from studypace.sources.storage import ResolvedTable
 from studypace.streaming.deduplication import AppendOnceTable, Extent
 from studypace.streaming.runtime import StreamingJob
 
@@ -34,7 +33,7 @@ class LiveWeeklyDetail(StreamingJob):
     """Keeps hours against target per learner, week and category current; a batch writes only the groups it changed.
 
     Any week can change again, so there is no watermark and no stream state. A batch drops the copies of entries that
-    are stored within its extent, and adds the rest to the stored sums of their groups.
+    are already stored, and appends what the rest add to each group, without looking the group up.
     """
 
     inputs = {"study_log": ("entry_id", *ENTRY_VALUES, "received_at")}
@@ -42,16 +41,12 @@ class LiveWeeklyDetail(StreamingJob):
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         super().__init__(spark, inbox, output)
         self._entries = AppendOnceTable(spark, f"{output}/entries")
-        self._detail = KeyedTable(spark, f"{output}/weekly_detail", WEEKLY_GROUP)
+        self._detail = ResolvedTable(spark, f"{output}/weekly_detail", WEEKLY_GROUP, counted_detail, ranged=False)
 
     def handle(self, rows: DataFrame, batch: str) -> None:
-        if batch == self._detail.last_batch():
-            return
         dated = dated_activity(rows).drop("date_text", "date")
         amounts = self._entries.append_new(dated, Extent.of(rows), batch).withColumn("entries", F.lit(1))
-        if self._detail.exists():
-            amounts = union_all(amounts, self._detail.read(matching=amounts.select(*WEEKLY_GROUP)))
-        self._detail.merge(counted_detail(amounts), batch)
+        self._detail.append(counted_detail(amounts), batch)
 
     def read(self) -> DataFrame:
-        return self._detail.read()
+        return self._detail.resolved()

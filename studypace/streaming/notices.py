@@ -13,7 +13,7 @@ from studypace.operators.large_groups import with_running_total
 from studypace.operators.progress import weekly_plan
 from studypace.operators.summaries import sum_actual_target
 from studypace.periods import Period
-from studypace.sources.storage import KeyedTable, Quarantine, SortedTable, Table, among
+from studypace.sources.storage import KeyedTable, Quarantine, SortedTable, Table
 from studypace.sources.workspace import new_folder
 from studypace.streaming.deduplication import AppendOnceTable, Extent
 from studypace.streaming.runtime import STATE_SETTINGS, StreamingJob
@@ -36,7 +36,7 @@ class WeekClose(StreamingJob):
         super().__init__(spark, inbox, output)
         self._grace_days = grace_days
         self._entries = AppendOnceTable(spark, f"{output}/entries")
-        self._open_weeks = KeyedTable(spark, f"{output}/open_weeks", self._WEEK)
+        self._open_weeks = KeyedTable(spark, f"{output}/open_weeks", self._WEEK, ranged=False)
         self._statements = Table(spark, f"{output}/statements")
         self.late_entries = Quarantine(spark, output, "late_entries")
 
@@ -90,8 +90,8 @@ class PlanReached(StreamingJob):
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, calendar: DataFrame, year: Period):
         super().__init__(spark, inbox, output)
-        planned = weekly_plan(calendar).where(F.col("planned") > 0)
-        self._plan = SortedTable(spark, new_folder(spark, "weekly-plan"), "learner_id").write(planned)
+        self._plan = SortedTable(spark, new_folder(spark, "weekly-plan"), self._WEEK)
+        self._plan.write(weekly_plan(calendar).where(F.col("planned") > 0))
         self._year = year
         self._entries = AppendOnceTable(spark, f"{output}/entries")
         self._balances = KeyedTable(spark, f"{output}/week_balances", self._WEEK)
@@ -120,7 +120,8 @@ class PlanReached(StreamingJob):
     def _openings(self, entries: DataFrame) -> DataFrame:
         """The entries' planned weeks that have no notice yet, with their balance so far in place of ``actual``."""
         touched = entries.select(*self._WEEK)
-        weeks = self._plan.where(among(touched, "learner_id")).join(touched.distinct(), list(self._WEEK), "left_semi")
+        planned = self._plan.read().where(self._plan.near(touched))
+        weeks = planned.join(touched.distinct(), list(self._WEEK), "left_semi")
         opening = -F.col("planned")
         if self._balances.exists():
             weeks = weeks.join(self._balances.read(matching=touched), list(self._WEEK), "left")

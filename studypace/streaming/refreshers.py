@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypace.frames import cached, join_null_safe, union_all
+from studypace.frames import cached, union_all
 from studypace.operators.schedules import (
     HOURS_COLUMNS,
     START,
@@ -16,31 +16,29 @@ from studypace.operators.schedules import (
 from studypace.operators.summaries import summarise
 from studypace.operators.uploads import upload_order
 from studypace.periods import Period
-from studypace.sources.storage import KeyedTable, Quarantine
+from studypace.sources.storage import KeyedTable, Quarantine, ResolvedTable
 from studypace.sources.uploads import STUDY_LAYOUT, good_lines, has_header, parse_lines, rejected_uploads
 from studypace.sources.workspace import materialize
 from studypace.streaming.runtime import StreamingJob
 
 
 class UploadReports(StreamingJob):
-    """Keeps each learner's totals per category equal to those of their latest study file with the right header."""
+    """Keeps each learner's totals per category equal to those of their latest study file with the right header.
+
+    A batch appends the totals of its own latest files without a lookup, and of a learner's files the latest counts.
+    A file without good lines leaves a row without dates, so that it too overrules the older ones.
+    """
 
     inputs = {"study_files": ("file_id", "learner_id", "uploaded_at", "csv_text")}
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         super().__init__(spark, inbox, output)
-        self._latest = KeyedTable(spark, f"{output}/latest_files", ["learner_id"])
-        self._reports = KeyedTable(spark, f"{output}/reports", ["learner_id"])
+        self._reports = ResolvedTable(spark, f"{output}/reports", ["learner_id"], _of_latest_files, ranged=False)
         self.quarantine = Quarantine(spark, output)
 
     def handle(self, rows: DataFrame, batch: str) -> None:
-        readable = rows.where(has_header(STUDY_LAYOUT))
-        newest = readable.groupBy("learner_id").agg(F.max(upload_order()).alias("file")).select("learner_id", "file.*")
-        if self._latest.exists():
-            stored = self._latest.read(matching=rows.select("learner_id"))
-            reported = stored.select("learner_id", upload_order().alias("reported"))
-            newest = join_null_safe(newest, reported, ["learner_id"], "left_anti", F.col("reported") >= upload_order())
-        with cached(parse_lines(rows, STUDY_LAYOUT)) as lines, cached(newest):
+        newest = _latest_files(rows.where(has_header(STUDY_LAYOUT)))
+        with cached(parse_lines(rows, STUDY_LAYOUT)) as lines:
             self.quarantine.append(rejected_uploads(rows, lines, STUDY_LAYOUT), batch)
             reports = summarise(
                 good_lines(lines),
@@ -48,11 +46,11 @@ class UploadReports(StreamingJob):
                 F.min("date").alias("first_date"),
                 F.max("date").alias("last_date"),
             )
-            self._reports.merge(reports.join(newest, "file_id", "left_semi").select(reports.columns), batch, newest)
-            self._latest.merge(newest, batch)
+            reported = newest.join(reports, ["learner_id", "file_id"], "left")
+            self._reports.append(reported.select(*reports.columns, "uploaded_at"), batch)
 
     def read(self) -> DataFrame:
-        return self._reports.read()
+        return self._reports.resolved().dropna(subset="first_date").drop("uploaded_at")
 
 
 class PlanRefresh(StreamingJob):
@@ -68,7 +66,7 @@ class PlanRefresh(StreamingJob):
         self._holidays = materialize(holidays, "holidays")
         self._year = year
         self._history = KeyedTable(spark, f"{output}/changes", ["learner_id"])
-        self._calendar = KeyedTable(spark, f"{output}/plan_calendar", ["learner_id"])
+        self._calendar = KeyedTable(spark, f"{output}/plan_calendar", ["learner_id"], ranged=False)
         self.quarantine = Quarantine(spark, output)
 
     def handle(self, rows: DataFrame, batch: str) -> None:
@@ -82,3 +80,12 @@ class PlanRefresh(StreamingJob):
 
     def read(self) -> DataFrame:
         return self._calendar.read()
+
+
+def _latest_files(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("learner_id").agg(F.max(upload_order()).alias("file")).select("learner_id", "file.*")
+
+
+def _of_latest_files(reports: DataFrame) -> DataFrame:
+    """A file that came in several batches has the same rows in each."""
+    return reports.join(_latest_files(reports), "file_id", "left_semi").select(reports.columns).distinct()

@@ -29,7 +29,7 @@ class SchoolActivity(StreamingJob):
         self._learners = learners
         self._entries = AppendOnceTable(spark, f"{output}/entries")
         self._slots = DatedTable(spark, f"{output}/learner_slots")
-        self._periods = KeyedTable(spark, f"{output}/school_periods", _PERIOD)
+        self._periods = KeyedTable(spark, f"{output}/school_periods", _PERIOD, ranged=False)
 
     def handle(self, rows: DataFrame, batch: str) -> None:
         extent = Extent.of(rows)

@@ -1,16 +1,26 @@
 """A small batch reads a small share of the large tables that it is merged into."""
 
+import random
 from collections.abc import Callable
+from functools import partial
 from unittest import mock
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studypace.jobs.current_log import WeeklyDetail
+from studypace.jobs.current_log import CurrentLog, WeeklyDetail
+from studypace.jobs.history import EntryHistory
 from studypace.jobs.merged_uploads import MergedUploads
-from studypace.sources.storage import KeyedTable, among
+from studypace.operators.holidays import holiday_dimension
+from studypace.periods import Period
+from studypace.sources.key_filters import LISTED_KEYS, among
+from studypace.sources.storage import KeyedTable, ResolvedTable, SortedTable
+from studypace.streaming.log_tables import LiveWeeklyDetail
+from studypace.streaming.notices import PlanReached
+from studypace.streaming.refreshers import PlanRefresh, UploadReports
 from studypace.vocabulary import STUDY_HEADER
-from tests.support import edit, entry, frame_of, rows_of, settings, table, upload
+from tests.support import change, edit, entry, frame_of, rows_of, settings, table, upload
 
 STORED = 120_000
 
@@ -23,11 +33,12 @@ def for_many_learners(row: DataFrame, key: str) -> DataFrame:
 
 def rows_read_per_lookup(spark, merge: Callable[[], None]) -> list[int]:
     """Run a merge, then each of its lookups again to count the rows that their Parquet scans return."""
-    real_read, lookups = KeyedTable.read, []
+    real_near, lookups = SortedTable.near, []
 
-    def read(*arguments, **options) -> DataFrame:
-        lookups.append(real_read(*arguments, **options))
-        return lookups[-1]
+    def near(stored: SortedTable, batch: DataFrame) -> Column:
+        is_near = real_near(stored, batch)
+        lookups.append(stored.read().where(is_near))
+        return is_near
 
     def rows_read(lookup: DataFrame) -> int:
         lookup.collect()
@@ -35,7 +46,7 @@ def rows_read_per_lookup(spark, merge: Callable[[], None]) -> list[int]:
         scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
         return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
-    with mock.patch.object(KeyedTable, "read", read):
+    with mock.patch.object(SortedTable, "near", near):
         merge()
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         return [rows_read(lookup.select("*")) for lookup in lookups]
@@ -61,13 +72,79 @@ def test_a_merge_of_one_learners_file(spark, tmp_path):
 def test_many_new_keys_and_a_few_old_ones(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["id"])
     stored.merge(spark.range(-10, STORED), "all")
-    keys = [-7, STORED // 2, *range(STORED - 500, STORED)]
+    keys = [-7, STORED // 2, *range(STORED - LISTED_KEYS, STORED)]
     batch = frame_of(spark, "id long", [(key,) for key in (*keys, STORED + 5, None)])
     assert 0 < max(rows_read_per_lookup(spark, lambda: stored.read(batch))) < STORED / 10
     assert rows_of(stored.read(batch)) == [(key,) for key in keys]
 
 
-def test_no_key_of_a_scattered_batch_is_missed(spark):
-    keys = [None, -(1 << 63), (1 << 63) - 1, *(number * (1 << 55) for number in range(-200, 200))]
+def scattered(spark, column: str, rows: int) -> DataFrame:
+    return frame_of(spark, f"{column} long", [(key,) for key in random.Random(rows).sample(range(1, rows), 1000)])
+
+
+def test_a_thousand_scattered_keys_read_a_share_that_falls_as_the_table_grows(spark, tmp_path):
+    def share_read(rows: int) -> float:
+        stored, batch = KeyedTable(spark, f"{tmp_path}/{rows}", ["id"]), scattered(spark, "id", rows)
+        stored.merge(spark.range(rows).select((F.col("id") * 7919 % rows).alias("id")), "all")
+        assert rows_of(stored.read(batch)) == rows_of(batch)
+        return max(rows_read_per_lookup(spark, lambda: stored.read(batch))) / rows
+
+    assert share_read(1_000_000) < 0.45 and share_read(5_000_000) < 0.11
+
+
+@pytest.mark.parametrize("job", ["refresh", "history", "uploads", "live detail", "plan refresh", "plan reached"])
+def test_a_job_reads_about_a_page_for_each_of_a_thousand_scattered_keys(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(SortedTable, "PAGE_ROWS", 16)
+    output, no_edits, day = str(tmp_path), table(spark, "log_edits"), Period.parse("2024/04/01", "2024/04/01")
+    rows = for_many_learners(table(spark, "study_log", entry(1)), "entry_id")
+    match job:
+        case "refresh":
+            merge = partial(WeeklyDetail(spark, output).refresh, edits=no_edits)
+        case "history":
+            merge = partial(EntryHistory(spark, output).merge, edits=no_edits)
+        case "uploads":
+            text = f"{STUDY_HEADER}\n2024/04/01,数学,1,1"
+            rows = for_many_learners(table(spark, "study_files", upload(1, text)), "file_id")
+            merge = MergedUploads(spark, output).merge
+        case "live detail":
+            merge = LiveWeeklyDetail(spark, "unused", output).handle
+        case "plan refresh":
+            rows = for_many_learners(table(spark, "schedule_changes", change(1, "2024-04-01", 1, 1)), "change_id")
+            holidays = holiday_dimension(table(spark, "holiday_payloads"))
+            merge = PlanRefresh(spark, "unused", output, holidays, day).handle
+        case "plan reached":
+            calendar = rows.select("learner_id", F.lit(day.first).alias("date"), F.col("target").alias("hours"))
+            merge = PlanReached(spark, "unused", output, calendar, day).handle
+    merge(rows, batch="all")
+    # Half of the rows come again, and half are new to their learners.
+    key, batch = F.col(rows.columns[0]), rows.join(scattered(spark, "learner_id", STORED), "learner_id")
+    batch = batch.withColumn(rows.columns[0], key + key % 2 * STORED).select(rows.columns).cache()
+    assert 0 < max(rows_read_per_lookup(spark, lambda: merge(batch, batch="scattered"))) < STORED / 5
+
+
+def test_sums_and_latest_states_are_written_without_reading_their_table(spark, tmp_path):
+    log, detail = CurrentLog(spark, f"{tmp_path}/log"), LiveWeeklyDetail(spark, "unused", f"{tmp_path}/detail")
+    reports = UploadReports(spark, "unused", f"{tmp_path}/reports")
+    with mock.patch.object(ResolvedTable, "read", side_effect=AssertionError):
+        for hours in (2, 1):
+            batch, text = f"batch{hours}", f"{STUDY_HEADER}\n2024/04/01,数学,{hours},1"
+            log.merge_edits(table(spark, "log_edits", edit(hours, 1, actual=hours)), batch)
+            detail.handle(table(spark, "study_log", entry(hours, actual=hours)), batch)
+            reports.handle(table(spark, "study_files", upload(hours, text)), batch)
+    assert [rows_of(job.read(), "actual") for job in (log, detail, reports)] == [[(2,)], [(3,)], [(2,)]]
+
+
+def test_folding_resolves_appended_rows_and_a_repeated_batch_counts_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ResolvedTable, "PARTS_PER_FOLD", 2)
+    sums = ResolvedTable(spark, str(tmp_path), ["id"], lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    for batch in (0, 1, 2, 2, 3, 4, 4):
+        sums.append(frame_of(spark, "id long, n long", [(None, 1), (batch % 3, 10)]), f"batch{batch}")
+    assert rows_of(sums.resolved()) == [(None, 5), (0, 20), (1, 20), (2, 10)] and sums.read().count() == 6
+    assert rows_of(sums.resolved(frame_of(spark, "id long", [(None,), (1,), (7,)]))) == [(None, 5), (1, 20)]
+
+
+@pytest.mark.parametrize("count", [200, LISTED_KEYS])
+def test_no_key_of_a_scattered_batch_is_missed(spark, count):
+    keys = [None, -(1 << 63), (1 << 63) - 1, *(number * (1 << 62) // count for number in range(-count, count))]
     batch = frame_of(spark, "id long", [(key,) for key in keys])
     assert batch.where(among(batch, "id")).count() == len(keys)

@@ -80,7 +80,7 @@ def test_weekly_detail(spark, awkward_dir, folders):
 
 def test_upload_reports(spark, awkward_dir, folders):
     newest_first = in_order(spark, awkward_dir, "study_files")[::-1]
-    job = run_with_stops(lambda: UploadReports(spark, *folders), newest_first, 3)
+    job = run_with_stops(lambda: UploadReports(spark, *folders), newest_first, 2)
     assert_result(job, awkward_dir, incremental_sql.STREAM_UPLOAD_REPORTS)
     reasons = {reason for (reason,) in rows_of(job.quarantine.read(), "reason")}
     assert reasons == {"empty", "bad_header", "bad_shape", "bad_date", "bad_hours"}

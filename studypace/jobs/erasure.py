@@ -1,8 +1,10 @@
 """Erasing what is stored about closed accounts, with a receipt for each table."""
 
 from collections.abc import Mapping
+from functools import cache
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypace.frames import union_all
@@ -38,26 +40,55 @@ def erase_closed_accounts(tables: Mapping[str, DataFrame], learners: DataFrame,
     The run removes the versions that it wrote and replaced, and after an error those of the table it was working on.
     It never removes what another run wrote: while such a version remains, it raises :class:`EarlierVersionsRemain`
     instead of giving a receipt.
+
+    Before anything changes, the receipt is emptied and ``output/pending`` names each ``folder`` that holds, or is about
+    to hold, rows that must go. So however the run ends, no receipt is current while one of them is left. A run that
+    gets to its end narrows the list to the folders that do remain.
     """
     spark = learners.sparkSession
-    tallies, kept, earlier = Table(spark, f"{output}/tallies"), [], []
+    tallies, pending, receipt = (Table(spark, f"{output}/{name}") for name in ("tallies", "pending", "receipt"))
+    stored = {name: ErasableTable(spark, f"{output}/{name}") for name in tables}
     with drafts(spark) as store:
         open_accounts = store(learners.select("learner_id"), "open-accounts")
+
+        @cache
+        def closed_in(name: str) -> DataFrame:
+            return store(_closed_accounts(stored[name].read(), open_accounts), "closed-accounts")
+
+        def must_go(name: str) -> list[str]:
+            if not stored[name].parts():
+                return [*stored[name].folders(), stored[name].next_folder()]
+            return stored[name].obsolete_folders() if closed_in(name).isEmpty() else stored[name].folders()
+
+        doomed = {name: must_go(name) for name in tables}
+        if any(doomed.values()):
+            if receipt.parts():
+                receipt.write(receipt.read().limit(0))
+            pending.write(_listing(spark, doomed))
+
         for name, source in tables.items():
-            with ErasableTable(spark, f"{output}/{name}") as stored:
-                rows = stored.read() if stored.parts() else stored.write(source)
-                closed = store(_closed_accounts(rows, open_accounts), "closed-accounts")
+            with stored[name] as table:
+                rows = table.read() if table.parts() else table.write(source)
+                closed = closed_in(name)
                 must_erase = not closed.isEmpty()
                 # The tally comes first: once the rows are gone, a rerun could not count them.
                 if must_erase or name not in tallies.parts():
                     tallies.write(_tally(name, rows.count(), closed), name)
                 if must_erase:
-                    stored.write(rows.join(closed, "learner_id", "left_anti").select(*rows.columns))
-            kept.append(_kept(name, stored.read()))
-            earlier += stored.obsolete_folders()
-    if earlier:
-        raise EarlierVersionsRemain(earlier)
-    return Table(spark, f"{output}/receipt").write(tallies.read(*tables).join(union_all(*kept), "table_name"))
+                    table.write(rows.join(closed, "learner_id", "left_anti").select(*rows.columns))
+
+    remaining = {name: table.obsolete_folders() for name, table in stored.items()}
+    pending.write(_listing(spark, remaining))
+    if any(remaining.values()):
+        raise EarlierVersionsRemain([folder for folders in remaining.values() for folder in folders])
+    kept = union_all(*(_kept(name, table.read()) for name, table in stored.items()))
+    return receipt.write(tallies.read(*tables).join(kept, "table_name"))
+
+
+def _listing(spark: SparkSession, folders: Mapping[str, list[str]]) -> DataFrame:
+    rows = [{"table_name": name, "folder": folder} for name, own in folders.items() for folder in own]
+    schema = pa.schema({"table_name": pa.string(), "folder": pa.string()})
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema)).coalesce(1)
 
 
 def _closed_accounts(rows: DataFrame, open_accounts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from studypace.cli import main
 from studypace.jobs.erasure import PERSONAL_TABLES, EarlierVersionsRemain, erase_closed_accounts
-from studypace.sources.storage import Table
+from studypace.sources.storage import ErasableTable, Table
 from studypace.sources.workspace import NewFolder
 from tests.awkward import write_tables
 from tests.support import edit, entry, in_order, rows_of, stopped_at_write, table
@@ -37,6 +37,11 @@ def accounts_on_disk(output: Path) -> set[int | None]:
     return {account for file in stored_files(output) for account in pq.read_table(file)["learner_id"].to_pylist()}
 
 
+def published(spark, output: Path, name: str) -> list[tuple]:
+    stored = Table(spark, f"{output}/{name}")
+    return rows_of(stored.read()) if stored.parts() else []
+
+
 def test_no_file_keeps_a_closed_account_and_a_second_run_changes_none(spark, tmp_path):
     assert erase(spark, tmp_path) == RECEIPT
     assert accounts_on_disk(tmp_path) == {1, 2, None}
@@ -44,10 +49,10 @@ def test_no_file_keeps_a_closed_account_and_a_second_run_changes_none(spark, tmp
 
     files = stored_files(tmp_path)
     assert erase(spark, tmp_path) == RECEIPT
-    assert stored_files(tmp_path) == files
+    assert stored_files(tmp_path) == files and published(spark, tmp_path, "pending") == []
 
 
-@pytest.mark.parametrize("write", [3, 5, 9])
+@pytest.mark.parametrize("write", [4, 6, 11])
 def test_a_stopped_run_is_finished_by_the_next(spark, tmp_path, write):
     with stopped_at_write(write):
         erase(spark, tmp_path)
@@ -63,10 +68,24 @@ def test_the_version_of_another_run_is_named_and_left_and_no_receipt_is_given(sp
         erase(spark, tmp_path, open_accounts=[1])
     assert refusal.value.folders == [version] and files < stored_files(tmp_path)
     assert rows_of(log.read(), "learner_id") == [(None,), (1,), (1,)]
-    assert rows_of(Table(spark, f"{tmp_path}/receipt").read()) == RECEIPT
+    assert published(spark, tmp_path, "receipt") == []
+    assert published(spark, tmp_path, "pending") == [("study_log", version)]
 
     with mock.patch.object(Table, "obsolete_folders", return_value=[]):
         assert erase(spark, tmp_path, open_accounts=[1]) == [*RECEIPT[:2], ("study_log", 4, 1, 1, 3, 1)]
+    assert published(spark, tmp_path, "pending") == []
+
+
+def test_a_killed_run_has_named_what_it_leaves_behind(spark, tmp_path):
+    # A process that is killed gets no chance to clear up.
+    with mock.patch.object(ErasableTable, "__exit__", return_value=None), stopped_at_write(4):
+        erase(spark, tmp_path)
+    left_behind = "study_log", Table(spark, f"{tmp_path}/study_log").parts()["all"]
+    assert 8 in accounts_on_disk(tmp_path) and left_behind in published(spark, tmp_path, "pending")
+
+    with pytest.raises(EarlierVersionsRemain):
+        erase(spark, tmp_path)
+    assert published(spark, tmp_path, "pending") == [left_behind] and published(spark, tmp_path, "receipt") == []
 
 
 def test_a_folder_that_exists_cannot_be_claimed_for_removal(spark, tmp_path):

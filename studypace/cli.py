@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 from studypace.functions.dates import SATURDAY_AND_SUNDAY
 from studypace.jobs.activity_table import prepare_activity
 from studypace.jobs.calendars import backfill_plan_years, check_holidays, run_fiscal_calendar
+from studypace.jobs.compaction import TARGET_FILE_BYTES, MonthlyActivity, compact_activity
 from studypace.jobs.current_log import WeeklyDetail
 from studypace.jobs.erasure import PERSONAL_TABLES, erase_closed_accounts
 from studypace.jobs.history import EntryHistory
 from studypace.jobs.merged_uploads import MergedUploads
 from studypace.jobs.nightly import run_nightly_progress
 from studypace.jobs.reports import run_log_report, run_period_report, run_study_summaries
+from studypace.jobs.rollover import roll_over_fiscal_year
 from studypace.operators.holidays import holiday_dimension
 from studypace.periods import FISCAL_START_MONTH, Period
 from studypace.plans import inputs
@@ -66,6 +68,7 @@ _OPTIONS = {
     "output": {"help": "the folder to write under"},
     "rebuild": {"action": "store_true", "help": "recompute what is already stored"},
     "strict-holidays": {"action": "store_true", "help": "fail instead of warning if a year's holidays are unusable"},
+    "target-file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size of a file; default 128 MiB"},
     "log-csv": {"help": "one study log in CSV, of any size"},
     "follow": {"action": "store_true", "help": "keep running instead of stopping when the inbox is read"},
     "close": {"action": "store_true", "help": "the feeds have ended: read the inbox, then settle what still waits"},
@@ -110,6 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     add("merge-uploads", _merge_uploads, "merge study files into the current activity table", "uploads batch")
     add("refresh", _refresh, "merge deliveries and edits into the log and its weekly detail", "log edits batch")
     add("history", _merge_history, "merge deliveries and edits into the history of entries", "log edits batch")
+    add("append", _append, "append deliveries to the activity table that is kept by month", "log batch")
+    add("compact", _compact, "rewrite the months of that table that were appended to", "", "target-file-bytes")
+    add("rollover", roll_over_fiscal_year, "open a fiscal year's schedules", "fiscal-year data-dir", "strict-holidays")
     add("erase", _erase, "erase closed accounts from stored copies of the personal tables", "data-dir")
     add("nightly", run_nightly_progress, "publish learners' status", "run-date data-dir", "rebuild strict-holidays")
     stream_options = "data-dir fiscal-year strict-holidays follow close"
@@ -147,6 +153,14 @@ def _merge_history(spark: SparkSession, log: str, edits: str, batch: str, output
     history.merge(read_table(spark, log, "study_log"), read_table(spark, edits, "log_edits"), batch)
 
 
+def _append(spark: SparkSession, log: str, batch: str, output: str) -> None:
+    MonthlyActivity(spark, output).append(read_table(spark, log, "study_log"), batch)
+
+
+def _compact(spark: SparkSession, output: str, target_file_bytes: int) -> None:
+    compact_activity(spark, output, target_file_bytes)
+
+
 def _erase(spark: SparkSession, data_dir: str, output: str) -> None:
     tables = {name: load_table(spark, data_dir, name) for name in PERSONAL_TABLES}
     erase_closed_accounts(tables, load_table(spark, data_dir, "learners"), output)

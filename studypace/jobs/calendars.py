@@ -41,6 +41,13 @@ def check_holidays(responses: DataFrame, days: Period, strict: bool = False) ->
     return lacking
 
 
+def require_holiday_responses(responses: DataFrame, days: Period, strict: bool = False) -> None:
+    """Like :func:`check_holidays`, but a year for which the feed never answered is always an error."""
+    for source_year, status in check_holidays(responses, days, strict).items():
+        if status != "broken":
+            raise ValueError(f"The holiday feed has no successful response for {source_year}")
+
+
 def check_holiday_coverage(responses: DataFrame, changes: DataFrame, required_year: int | None = None) -> DataFrame:
     """Report on all fiscal years of the feed. Warns of those that cannot be planned; fails for ``required_year``."""
     if required_year is not None:
@@ -70,9 +77,7 @@ def run_fiscal_calendar(
     """
     responses = read_holiday_responses(spark, holidays)
     year, keys = Period.fiscal_year(fiscal_year, start_month), ["learner_id"]
-    for source_year, status in check_holidays(responses, year, strict_holidays).items():
-        if status != "broken":
-            raise ValueError(f"The holiday feed has no successful response for {source_year}")
+    require_holiday_responses(responses, year, strict_holidays)
     files = read_uploads(spark, schedules, SCHEDULE_LAYOUT)
     with cached(parse_lines(latest_files(files, SCHEDULE_LAYOUT), SCHEDULE_LAYOUT)) as lines:
         changes = good_lines(lines)

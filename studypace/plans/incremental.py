@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studypace.jobs.compaction import MonthlyActivity, compact_activity
 from studypace.jobs.current_log import CurrentLog, WeeklyDetail
 from studypace.jobs.erasure import PERSONAL_TABLES, erase_closed_accounts
 from studypace.jobs.history import EntryHistory, reissue_reports
 from studypace.jobs.nightly import run_nightly_progress
+from studypace.jobs.rollover import roll_over_fiscal_year
 from studypace.operators.activity import with_log_date
 from studypace.periods import Period
 from studypace.plans.inputs import FISCAL_YEAR, LAST_QUARTER, holidays, learner_days, query
@@ -60,6 +62,20 @@ def account_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return erase_closed_accounts(tables, load_table(spark, data_dir, "learners"), new_folder(spark, "erasure"))
 
 
+@query
+def activity_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log in files per week of arrival, compact it into files per month studied, and give the receipt."""
+    location = new_folder(spark, "activity")
+    MonthlyActivity(spark, location).append(load_table(spark, data_dir, "study_log"), "deliveries")
+    return compact_activity(spark, location)
+
+
+@query
+def fiscal_year_rollover_job(spark: SparkSession, data_dir: str, fiscal_year: int = FISCAL_YEAR + 1) -> DataFrame:
+    """Archive the past schedule changes, open the next fiscal year with the hours in force, and sum up each plan."""
+    return roll_over_fiscal_year(spark, fiscal_year, data_dir, new_folder(spark, "rollover"))
+
+
 @query
 def refresh_weekly_detail(spark: SparkSession, data_dir: str, as_of: date = LAST_QUARTER.first) -> DataFrame:
     """The weekly detail as built before a cut-off day, then refreshed with the later entries and edits."""

@@ -3,11 +3,15 @@
 from studypace.jobs.erasure import PERSONAL_TABLES
 from studypace.plans.calendars_sql import PLAN_CALENDAR
 from studypace.plans.inputs_sql import (
+    CARRIED_HOURS,
+    CHANGES,
     ENTRIES,
+    HOLIDAYS,
     HOURS,
     LOG_DATE,
     MEASURES,
     MONDAY,
+    MONTH,
     PLAN,
     RATED,
     REQUESTS,
@@ -15,6 +19,7 @@ from studypace.plans.inputs_sql import (
     WEEK,
     YEAR_START,
     doubles,
+    each_day,
     last_holiday_names,
     planned_days,
     readable_changes,
@@ -157,3 +162,33 @@ ACCOUNT_ERASURE_JOB = " UNION ALL ".join(
     FROM (SELECT learner_id, learner_id NOT IN (SELECT learner_id FROM learners) AS closed FROM {name})"""
     for name in PERSONAL_TABLES
 )
+
+FISCAL_YEAR_ROLLOVER_JOB = f"""
+    WITH changes AS (
+        SELECT *, apply_start_dt <= DATE '2025-04-01' AS is_past,
+               max(apply_start_dt) FILTER (apply_start_dt <= {YEAR_START})
+                   OVER (PARTITION BY scope, learner_id, category) AS anchor
+        FROM (SELECT 'overall' AS scope, * FROM {CHANGES} UNION ALL BY NAME
+              SELECT 'subject' AS scope, * FROM {readable_changes("subject_schedules")})),
+    days AS (
+        SELECT scope, learner_id, category, date, count(*) FILTER (is_past) AS archived,
+               count(*) FILTER (NOT is_past) AS upcoming, {CARRIED_HOURS}
+        FROM (SELECT * REPLACE (if(applies, weekday_time, NULL) AS weekday_time,
+                                if(applies, holiday_time, NULL) AS holiday_time)
+              FROM (SELECT *, apply_start_dt BETWEEN coalesce(anchor, apply_start_dt) AND date AS applies
+                    FROM (SELECT *, {each_day("DATE '2025-04-01'", "DATE '2026-03-31'")} FROM changes)))
+        GROUP BY ALL)
+    SELECT scope, learner_id, category, archived, upcoming,
+           first(days.weekday_time ORDER BY date)::DOUBLE AS weekday_time,
+           first(days.holiday_time ORDER BY date)::DOUBLE AS holiday_time,
+           coalesce(sum(hours), 0)::DOUBLE AS planned, (count(*) - count(hours))::INT AS unplanned_days
+    FROM (SELECT *, if(isodow(date) > 5 OR holiday_name NOTNULL, holiday_time, weekday_time) AS hours
+          FROM days LEFT JOIN {HOLIDAYS} USING (date)) days
+    GROUP BY ALL"""
+
+# The receipt of a compaction, but for its numbers of files.
+ACTIVITY_BY_MONTH = f"""
+    SELECT month_start, log_rows, entries, arrival_weeks, {HOURS} FROM (
+        SELECT {MONTH} AS month_start, count(*) AS log_rows, count(DISTINCT entry_id) AS entries,
+               count(DISTINCT date_trunc('week', received_at)) AS arrival_weeks, {SUMS}
+        FROM (SELECT *, {LOG_DATE} AS date FROM study_log) GROUP BY ALL)"""

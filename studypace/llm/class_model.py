@@ -9,7 +9,7 @@ portion that has it, however often it occurs there, and the tokens never are.
 
 A text's tokens are its words and then one end. A null text is empty, and a very long one is read whole by one task.
 Every row is a text of its own, even if its id is null or repeated, and other columns are ignored. Equally frequent
-words are ordered by their hash, and a word that fits several classes equally well takes the first, so the model does
+words are ordered by their hash, and a word that fits other classes only as well stays in its own, so the model does
 not depend on the order or partitioning of the rows. A model of an empty table knows no word but still scores any text.
 """
 

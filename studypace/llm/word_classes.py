@@ -25,6 +25,8 @@ from studypace.llm.bigram_tiles import Grid, pack_counts, unpack_counts
 from studypace.sources.workspace import Store, drafts
 
 _BLOCK_UNITS = 1 << 12
+# A smaller gain in log-likelihood is taken for rounding.
+_LEAST_GAIN = 1e-6
 # The sides of a profile: the classes after a unit, those before it, and how often it follows itself.
 _AFTER, _BEFORE, _ITSELF = range(3)
 _PROFILES = "transitions array<long>, profiles array<struct<block: int, side: int, gaps: binary, times: binary>>"
@@ -148,7 +150,8 @@ def _exchanged(blocks: DataFrame, profiled: DataFrame, transitions: np.ndarray)
 def move_to_best(transitions: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, loops: float) -> int:
     """Take a unit's counts out of its class and put them into the one where they gain most, which is returned.
 
-    Of classes with equal gains, that with the smallest number wins.
+    A unit leaves its class only for a better one, or else blocks would keep filling an empty class with different words
+    at the same time. Of several equally good ones, that with the smallest number wins.
     """
 
     def add_to(target: int, sign: int) -> None:
@@ -165,7 +168,7 @@ def move_to_best(transitions: np.ndarray, own: int, after: np.ndarray, before: n
     totals, within = transitions.sum(axis=1), transitions.diagonal()
     terms = _x_log_x(np.array([within + after + before + loops, within, totals + (after.sum() + loops), totals]))
     gains = across.sum(axis=0) + (terms[0] - terms[1]) - 2 * (terms[2] - terms[3])
-    best = 1 + int(gains[1:].argmax())
+    best = 1 + int(gains[1:].argmax()) if gains[1:].max() > gains[own] + _LEAST_GAIN else own
     add_to(best, 1)
     return best
 

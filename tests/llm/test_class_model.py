@@ -100,7 +100,7 @@ def test_with_a_minimum_count_of_one_a_word_seen_once_is_classed_by_its_neighbou
     assert not set(classes[:40]) & set(classes[40:80])
 
 
-def test_a_word_moves_to_the_likeliest_class_and_to_the_first_of_equal_ones():
+def test_a_word_moves_to_the_likeliest_class_but_not_to_an_equal_one():
     chance = np.random.default_rng(0)
     tokens, classes = chance.integers(0, 12, 400), np.array([0, *chance.integers(1, 5, 11)])
 
@@ -116,6 +116,8 @@ def test_a_word_moves_to_the_likeliest_class_and_to_the_first_of_equal_ones():
 
     alone, between_ends = np.zeros((4, 4)), np.array([5.0, 0, 0, 0])
     alone[0, 3] = alone[3, 0] = 5
+    assert move_to_best(alone, 3, between_ends, between_ends, 0) == 3
+    alone[3, 3] = 50
     assert move_to_best(alone, 3, between_ends, between_ends, 0) == 1
 
 

@@ -1,4 +1,4 @@
-"""What a window would give, for groups that may be too large for one task: aggregates, running totals, row numbers."""
+"""Joins, aggregates, running totals and row numbers for groups that may be too large for one task."""
 
 import json
 from collections.abc import Callable, Sequence
@@ -12,6 +12,39 @@ from studypace.sources.workspace import checkpointed, materialize
 MAX_ROWS_IN_WINDOW = 100_000
 
 
+class CrowdedKeys:
+    """The values of ``key`` that have more than one task's share of a stored table's rows, and joins that split them.
+
+    There are fewer such values than shuffle partitions, whatever the table's size, so their list can be broadcast.
+    """
+
+    # Fewer rows than this are no burden to a task, even if they are all there is.
+    MIN_SHARE = 10_000
+
+    def __init__(self, stored: DataFrame, key: str):
+        self._key = key
+        total = stored.count()
+        share = max(self.MIN_SHARE, total // shuffle_width(stored) + 1)
+        crowded = stored.where(F.col(key).isNotNull()).groupBy(key).agg(F.ceil(F.count("*") / share).alias("_salts"))
+        crowded = crowded.where(F.col("_salts") > 1)
+        self._salts = None if total <= share or crowded.isEmpty() else materialize(crowded, "crowded-keys")
+
+    def join(self, many: DataFrame, few: DataFrame, salt_by: Sequence[str], and_on: Sequence[str] = ()) -> DataFrame:
+        """The inner join on the key and the columns ``and_on``, where ``many`` stems from the counted rows.
+
+        A crowded key gets a salt for each share that it fills. Its rows in ``many`` draw one from ``salt_by``, columns
+        that vary within the key, and those in ``few`` are copied to all. The rows of other keys are not copied.
+        """
+        keys = [self._key, *and_on]
+        if self._salts is None:
+            return many.join(few, keys)
+        many, few = (side.join(F.broadcast(self._salts), self._key, "left") for side in (many, few))
+        salts = F.coalesce("_salts", F.lit(1))
+        many = many.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), salts)).drop("_salts")
+        few = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+        return many.join(few, [*keys, "_salt"]).drop("_salt")
+
+
 def with_group_aggregate(
     rows: DataFrame, name: str, aggregate: Callable[[Column], Column], value: Column, group: str, salt_by: str
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from studypace.operators.balancing import balance_subject_plan
 from studypace.operators.components import connected_components
 from studypace.operators.large_groups import (
+    CrowdedKeys,
     number_sorted_rows,
     with_group_aggregate,
     with_row_number,
@@ -87,3 +88,21 @@ def test_balancing_by_joins_equals_balancing_in_a_task(spark, awkward_dir, small
     sizes = [size for (size,) in rows_of(in_tasks.groupBy("learner_id").count(), "count")]
     assert sizes[0] < sizes[-1]
     assert_same_rows(balance_subject_plan(*plans, passes=3, max_cells_in_task=sizes[0]).collect(), in_tasks.collect())
+
+
+def test_a_crowded_key_is_split_over_tasks_without_adaptive_execution(spark, monkeypatch):
+    monkeypatch.setattr(CrowdedKeys, "MIN_SHARE", 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    many = session.range(3000).selectExpr("id", "if(id % 2 = 0, 7, nullif(id % 500, 1)) AS key", "id % 3 AS kind")
+    few = session.range(800).selectExpr("nullif(id DIV 2, 0) AS key", "id % 2 AS kind", "id AS value")
+    crowded = CrowdedKeys(many, "key")
+
+    joined = crowded.join(many, few.drop("kind"), ["id"])
+    assert rows_of(joined) == rows_of(many.join(few.drop("kind"), "key"))
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 5
+    assert rows_of(crowded.join(many, few, ["id"], and_on=["kind"])) == rows_of(many.join(few, ["key", "kind"]))
+    assert CrowdedKeys(many.limit(0), "key").join(many.limit(0), few, ["id"]).isEmpty()

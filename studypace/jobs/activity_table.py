@@ -1,24 +1,45 @@
 """The typed activity table, loaded one date range at a time."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studypace.frames import union_all
 from studypace.functions.dates import falls_in
-from studypace.operators.activity import ACTIVITY_COLUMNS, dated_activity, undated_entries
+from studypace.operators.activity import ACTIVITY_COLUMNS, undated_entries, with_log_date, with_week
 from studypace.periods import ALL_DAYS, Period
 from studypace.sources.storage import DatedTable, Quarantine
+from studypace.sources.workspace import NewFolder
+
+_DATED_FILES = "rows/undated=false"
 
 
 def prepare_activity(log: DataFrame, period: Period, output: str) -> DataFrame:
     """Load the period's log rows into ``output/activity`` in place of those stored for it, and return them.
 
-    Rows without a readable date belong to no period and go to ``output/quarantine``.
+    Rows without a readable date belong to no period and go to ``output/quarantine``. The log is read and parsed once,
+    by a write that parts the two kinds. The files of the dated rows are then published as they are, so they keep the
+    column ``raw`` in which the others travel, though it is empty there.
     """
-    spark = log.sparkSession
-    Quarantine(spark, output).write(undated_entries(log))
-    typed = dated_activity(log, period).select(*ACTIVITY_COLUMNS)
-    return DatedTable(spark, f"{output}/activity").write_days(typed, period)
+    spark, undated = log.sparkSession, F.col("date").isNull()
+    raw = F.when(undated, F.struct(*log.columns)).alias("raw")
+    wanted = with_week(with_log_date(log).where(undated | falls_in("date", period)))
+    typed, parted = wanted.select(*ACTIVITY_COLUMNS), wanted.select(*ACTIVITY_COLUMNS, raw, undated.alias("undated"))
+    table = DatedTable(spark, f"{output}/activity", typed.schema)
+    staging = NewFolder(spark, f"{output}/activity/_loading-{uuid.uuid4().hex}")
+    try:
+        parted.write.partitionBy("undated").parquet(f"{staging.path}/rows")
+        staged = spark.read.schema(parted.schema).parquet(f"{staging.path}/rows")
+        Quarantine(spark, output).write(undated_entries(staged.where("undated").select("raw.*")))
+        if not staging.contains(_DATED_FILES):
+            return table.write_days(typed.limit(0), period)
+        folder = table.next_folder(table.part_name(period, "days"))
+        staging.move(_DATED_FILES, folder)
+        table.finish(folder)
+        return table.load([folder])
+    finally:
+        staging.remove()
 
 
 def read_activity(spark: SparkSession, output: str, period: Period = ALL_DAYS) -> DataFrame:
@@ -28,4 +49,4 @@ def read_activity(spark: SparkSession, output: str, period: Period = ALL_DAYS) -
     for part, loaded in reversed(table.parts_within(period).items()):
         loads.append(table.read(part).where(wanted))
         wanted = wanted & ~falls_in("date", loaded)
-    return union_all(*loads) if loads else table.read().where(F.lit(False))
+    return (union_all(*loads) if loads else table.read().where(F.lit(False))).select(*ACTIVITY_COLUMNS)

@@ -153,6 +153,32 @@ def test_loading_a_range_replaces_only_its_days(spark, tmp_path):
     assert read_activity(spark, str(tmp_path), Period.fiscal_year(2020)).isEmpty()
 
 
+def test_a_load_reads_the_log_once_and_sets_undated_rows_aside_as_they_came(spark, tmp_path):
+    undated = [entry(3, date_text=None), entry(4, date_text="2024/02/30", at="2024-04-01 20:00:00.000001")]
+    log = table(spark, "study_log", entry(1), entry(1), entry(2, date_text="2023/04/01"), *undated)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    loaded = prepare_activity(log.mapInArrow(counted, log.schema), inputs.YEAR, str(tmp_path))
+    assert rows_of(loaded, "entry_id", "week") == [(1, "24年14週")] * 2 and rows_read.value == 5
+    assert rows_of(read_activity(spark, str(tmp_path))) == rows_of(loaded)
+    set_aside = Table(spark, str(tmp_path / "quarantine")).read()
+    assert rows_of(set_aside) == [(*undated[0], "null_date"), (*undated[1], "bad_date")]
+
+
+def test_a_stopped_load_changes_nothing_and_an_empty_one_clears_its_days(spark, tmp_path):
+    prepare_activity(table(spark, "study_log", entry(1)), inputs.YEAR, str(tmp_path))
+    with stopped_at_write(1):
+        prepare_activity(table(spark, "study_log", entry(2)), inputs.YEAR, str(tmp_path))
+    assert rows_of(read_activity(spark, str(tmp_path)), "entry_id") == [(1,)]
+    assert prepare_activity(table(spark, "study_log"), inputs.YEAR, str(tmp_path)).isEmpty()
+    assert read_activity(spark, str(tmp_path)).isEmpty() and not list(tmp_path.glob("activity/_loading*"))
+
+
 def test_backfill_resumes_and_replaces_single_years(spark, tmp_path):
     holidays = frame_of(spark, "date date, holiday_name string", [])
 

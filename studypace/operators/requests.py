@@ -1,5 +1,7 @@
 """Answering many report requests, each with its own learner and date range, in one run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from studypace.operators.ranges import PIECE, join_pieces, split_by_months_in_us
 from studypace.operators.summaries import sum_actual_target, summarise
 from studypace.sources.workspace import materialize
 
+# A hash table of so many ids takes about 50 MB.
+MAX_BROADCAST_LEARNERS = 1 << 19
+
 
 def valid_requests(requests: DataFrame) -> DataFrame:
     """The requests with readable bounds in the right order, typed as ``first`` and ``last``."""
@@ -26,15 +31,26 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def sums_of_requesters(requests: DataFrame, activity: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Hours and target per learner and ``by``, for the learners who made a request.
+
+    While those are few enough to broadcast, the rows of all others are dropped before anything is summed or
+    shuffled. Beyond that the log is summed first, so that only sums are shuffled to meet the requesters.
+    """
+    requesters = materialize(requests.select("learner_id").distinct(), "requesters")
+    if requesters.count() <= MAX_BROADCAST_LEARNERS:
+        asked_for = join_null_safe(activity, F.broadcast(requesters), ["learner_id"], "left_semi")
+        return sum_actual_target(asked_for, ["learner_id", *by])
+    return join_null_safe(sum_actual_target(activity, ["learner_id", *by]), requesters, ["learner_id"], "left_semi")
+
+
 def period_reports(requests: DataFrame, activity: DataFrame) -> DataFrame:
     """Hours against target per category for each valid request.
 
     Ranges are cut at month ends and each distinct piece is summed once, then shared by all requests that contain it.
     The work for a learner's month is therefore bounded, however many requests ask for it.
     """
-    daily = sum_actual_target(activity, ["learner_id", "date", "category"])
-    requesters = requests.select("learner_id").distinct()
-    daily = materialize(join_null_safe(daily, requesters, ["learner_id"], "left_semi"), "requested-days")
+    daily = materialize(sums_of_requesters(requests, activity, ["date", "category"]), "requested-days")
     pieces = split_by_months_in_use(requests, "first", "last", daily, ["learner_id"])
     piece = ["learner_id", *PIECE]
     matched = join_pieces(daily, pieces.select(*piece).distinct(), ["learner_id"])

@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from studypace.operators.requests import period_reports, valid_requests
+from studypace.operators.requests import period_reports, sums_of_requesters, valid_requests
 from studypace.operators.uploads import latest_file_ids
 from studypace.plans import inputs
 from studypace.plans.catalog import named_queries
 from studypace.sources.tables import load_table
 from studypace.sources.uploads import SCHEDULE_LAYOUT
+from tests.support import rows_of, settings
 
 QUERIES = named_queries()
 CORE_QUERIES = [
@@ -82,6 +83,20 @@ def test_requested_reports_do_not_go_back_to_the_log_once_its_days_are_summed(sp
     assert not any("study_log" in file for file in reports.inputFiles())
 
 
+def test_few_requesters_are_picked_before_the_log_is_summed_and_many_after(spark, small_dir, capsys, monkeypatch):
+    def sums_and_steps() -> tuple[list[tuple], list[str]]:
+        requests = load_table(spark, small_dir, "report_requests").where("learner_id % 2 = 1")
+        sums = sums_of_requesters(requests, inputs.activity(spark, small_dir), ["date"])
+        sums.explain()
+        return rows_of(sums), re.findall("LeftSemi|Generate|HashAggregate", capsys.readouterr().out)[::-1]
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sums, steps = sums_and_steps()
+        assert sums and steps == ["Generate", "LeftSemi", "HashAggregate", "HashAggregate"]
+        monkeypatch.setattr("studypace.operators.requests.MAX_BROADCAST_LEARNERS", 0)
+        assert sums_and_steps() == (sums, ["Generate", "HashAggregate", "HashAggregate", "LeftSemi"])
+
+
 def test_the_latest_files_are_named_without_shuffling_their_text(spark, small_dir, capsys):
     latest_file_ids(load_table(spark, small_dir, "schedule_files"), SCHEDULE_LAYOUT).explain("formatted")
     above_the_filter = capsys.readouterr().out.partition(") Project")[2].split("\n\n", 1)[1]

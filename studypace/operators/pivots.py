@@ -7,10 +7,13 @@ from itertools import chain, count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from studypace.frames import join_null_safe
 from studypace.functions.labels import category_rank
 from studypace.functions.measures import achievement_rate
+from studypace.operators.large_groups import with_running_total
 from studypace.operators.series import weekly_periods
 from studypace.operators.summaries import sum_actual_target
+from studypace.sources.workspace import materialize
 from studypace.vocabulary import SUBJECTS
 
 # The categories to show: a list, a mapping to their column names, or None for all that occur.
@@ -55,11 +58,14 @@ def interleave_actual_target(
     )
 
 
-def pivot_all_categories(activity: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def pivot_all_categories(activity: DataFrame, keys: Sequence[str] = (), page_cells: int | None = None) -> DataFrame:
     """The rows of :func:`interleave_actual_target` for whichever categories occur, however many that is.
 
     Categories are free text, so their number grows with the log while a schema cannot. Each row therefore holds its own
     week's ``cells``: a list of ``category``, ``hours`` and ``rate`` in display order.
+
+    A shared account's week can have any number of them. With ``page_cells``, a longer list goes on in further rows with
+    the same ``row_no`` and the next ``page``, counted from 1, and no task ever holds more of it than one page.
     """
 
     def shown(cell: Column) -> Column:
@@ -69,9 +75,17 @@ def pivot_all_categories(activity: DataFrame, keys: Sequence[str] = ()) -> DataF
     rank = F.coalesce(category_rank(), len(SUBJECTS) + 1 + F.col("category").isNull().cast("int"))
     cell = F.struct(rank.alias("rank"), "category", _measures(F.col("actual"), F.col("target")).alias("sums"))
     sums = sum_actual_target(activity, [*keys, "week", "category"])
-    weeks = sums.groupBy(*keys, "week").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-    cells = F.transform("cells", shown).alias("cells")
-    return _numbered_periods(weeks, keys).select(*keys, *_OWN_COLUMNS, cells)
+    gathered, cells = F.sort_array(F.collect_list(cell)).alias("cells"), F.transform("cells", shown).alias("cells")
+    if page_cells is None:
+        return _numbered_periods(sums.groupBy(*keys, "week").agg(gathered), keys).select(*keys, *_OWN_COLUMNS, cells)
+    if page_cells < 1:
+        raise ValueError("A page holds at least one cell")
+
+    week, sums = [*keys, "week"], materialize(sums.withColumn("rank", rank), "weekly-cells")
+    placed = with_running_total(sums, "place", F.lit(1), week, ["rank", "category"])
+    pages = placed.groupBy(*week, F.ceil(F.col("place") / page_cells).alias("page")).agg(gathered)
+    periods = _numbered_periods(sums.select(*week).distinct(), keys)
+    return join_null_safe(pages, periods, week).select(*keys, *_OWN_COLUMNS, "page", cells)
 
 
 def most_logged_categories(activity: DataFrame, most: int) -> list[str | None]:

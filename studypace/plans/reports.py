@@ -122,7 +122,7 @@ def interleave_actual_target(spark: SparkSession, data_dir: str, period: Period
 @query
 def pivot_all_categories(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
     """The same two rows per week, with a cell of hours and rate for every category logged in that week."""
-    return pivots.pivot_all_categories(inputs.activity(spark, data_dir, period), LEARNER)
+    return pivots.pivot_all_categories(inputs.activity(spark, data_dir, period), LEARNER, page_cells=4096)
 
 
 @query

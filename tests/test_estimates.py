@@ -113,3 +113,15 @@ def test_a_week_keeps_its_two_rows_however_many_categories_it_has(spark, count):
         (1, "24年14週 実績", "24年14週", 1, [(category, 3, 150) for category in categories]),
         (1, "24年14週 目標", "24年14週", 2, [(category, 2, 150) for category in categories]),
     ]
+
+
+def test_a_week_of_many_categories_goes_on_in_pages_that_keep_their_order(spark):
+    categories = ["数学", "英語", *(f"elective {number}" for number in range(4)), None]
+    entries = [entry(1, category=category) for category in categories[::-1]]
+    log = table(spark, "study_log", *entries, entry(2, date_text="2024/04/08"), entry(3, learner_id=None))
+    activity = dated_activity(log)
+    whole, paged = (rows_of(pivots.pivot_all_categories(activity, ["learner_id"], size)) for size in (None, 3))
+    assert paged == [
+        (*row, first // 3 + 1, cells[first : first + 3]) for *row, cells in whole for first in range(0, len(cells), 3)
+    ]
+    assert len(paged) == len(whole) + 4

@@ -20,7 +20,7 @@ from studypace.frames import join_null_safe, spread
 from studypace.llm.components import components_of, with_first_of_component, with_roots
 from studypace.llm.rows import document_identity, split_by_list, whole_row
 from studypace.llm.shingles import FRAGMENT_SHIFT, SKETCH_WORDS, RankedSets, ranked_sets
-from studypace.operators.large_groups import with_group_aggregate
+from studypace.operators.large_groups import CrowdedKeys, with_group_aggregate
 from studypace.sources.workspace import Store, drafts, materialize
 
 _FIRST_DEPTH = 16
@@ -122,7 +122,10 @@ def _components(contenders: DataFrame, percent: int, store: Store) -> DataFrame:
 
 
 def _links(pairs: DataFrame, contenders: DataFrame, percent: int) -> DataFrame:
-    """Count each pair's partial overlap in every fragment, sum them, and keep the pairs that are similar enough."""
+    """Count each pair's partial overlap in every fragment, sum them, and keep the pairs that are similar enough.
+
+    All near copies of a text have its leader as their ``other``, so a crowded one is sent to several tasks.
+    """
 
     def by_fragment(sets: DataFrame) -> DataFrame:
         segments = sets.withColumn("segment", F.explode("segments")).drop("segments")
@@ -130,9 +133,11 @@ def _links(pairs: DataFrame, contenders: DataFrame, percent: int) -> DataFrame:
 
     sets = contenders.select("node", "size", "segments")
     ours = by_fragment(pairs.join(sets, "node"))
-    theirs = by_fragment(sets.withColumnRenamed("node", "other").join(pairs.select("other"), "other", "left_semi"))
+    others = pairs.select("other").distinct()
+    theirs = by_fragment(sets.withColumnRenamed("node", "other").join(others, "other", "left_semi"))
     theirs = theirs.withColumnsRenamed({"size": "other_size", "segment": "other_segment"})
-    partial_overlaps = ours.join(theirs, ["other", "fragment"]).select(
+    met = CrowdedKeys(pairs, "other").join(ours, theirs, salt_by=["node"], and_on=["fragment"])
+    partial_overlaps = met.select(
         "node",
         "other",
         (F.col("size") + F.col("other_size")).alias("sizes"),

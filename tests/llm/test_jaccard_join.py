@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from studypace.llm import jaccard_join
 from studypace.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from studypace.llm.shingles import shingle_sets
+from studypace.operators.large_groups import CrowdedKeys
 from tests.llm.corpora import (
     assert_extras_survive,
     corpus_table,
@@ -66,6 +67,13 @@ def test_groups_equal_those_of_all_pairs(spark, corpus, monkeypatch, first_depth
     assert rows_of(found) == in_order(zip(ids, map(len, sets), components, classes))
 
 
+def test_a_leader_that_is_shared_among_tasks_loses_no_link(spark, corpus, monkeypatch):
+    monkeypatch.setattr(CrowdedKeys, "MIN_SHARE", 5)
+    ids, sets = [row[0] for row in corpus], [shingles_of(row[1], 4) for row in corpus]
+    found = near_duplicate_groups(corpus_table(spark, "documents", corpus), width=4, percent=85)
+    assert rows_of(found, "doc_id", "component_id") == in_order(zip(ids, smallest_reachable(ids, all_links(sets, 85))))
+
+
 @pytest.mark.parametrize("tile_side", [1024, 16])
 def test_every_link_between_different_sets_is_listed_with_its_overlap(spark, corpus, monkeypatch, tile_side):
     monkeypatch.setattr(jaccard_join, "_TILE_SIDE", tile_side)

@@ -17,9 +17,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studypace.frames import join_null_safe
 from studypace.llm.rows import document_identity, whole_row
 from studypace.llm.spans import bind, find_matches, replace_spans
+from studypace.operators.large_groups import CrowdedKeys
 from studypace.sources.workspace import WorkingCopy, drafts, materialize
 
 
@@ -94,27 +94,31 @@ def bootstrap(
 
     A pattern's confidence for a kind is the summed confidence of its identifiers of that kind, over all that it
     extracts. An identifier takes the confidence of its best pattern, so trust fades with each step away from the seeds.
-    Between equally confident kinds the later name wins.
+    Between equally confident kinds the later name wins. A pattern or identifier may be all over the corpus, as a footer
+    is; the joins then split it over tasks.
     """
     with drafts(documents.sparkSession) as store:
         mentions = store(_mentions(documents), "mentions")
         edges = mentions.select(F.explode("patterns").alias("pattern"), "identifier", "rule_kind").distinct()
         edges = store(edges, "edges")
         degrees = edges.groupBy("pattern").agg(F.count("*").alias("extracted"))
+        unruled = edges.where(F.col("rule_kind").isNull())
+        by_pattern, by_identifier = CrowdedKeys(unruled, "pattern"), CrowdedKeys(unruled, "identifier")
         given = mentions.select("identifier", F.col("rule_kind").alias("kind")).limit(0) if seeds is None else seeds
         given = _most_confident(given.select("identifier", "kind", F.lit(1.0).alias("confidence")).dropna())
 
         pattern_state, identifier_state = WorkingCopy("patterns"), WorkingCopy("identifiers")
         identifiers, known = given, given.count()
         for _ in range(max(rounds, 1)):
-            patterns = pattern_state.replace(_trusted_patterns(edges, degrees, identifiers, min_confidence))
-            extracted = edges.where(F.col("rule_kind").isNull()).join(patterns, "pattern").select(*given.columns)
+            inferred = by_identifier.join(unruled, identifiers, salt_by=["pattern"])
+            patterns = pattern_state.replace(_trusted_patterns(edges, inferred, degrees, min_confidence))
+            extracted = by_pattern.join(unruled, patterns, salt_by=["identifier"]).select(*given.columns)
             identifiers = identifier_state.replace(_most_confident(extracted.union(given)))
             earlier, known = known, identifiers.count()
             if known == earlier:
                 break
 
-        found = mentions.join(identifiers, "identifier").groupBy("identity")
+        found = CrowdedKeys(mentions, "identifier").join(mentions, identifiers, ["identity"]).groupBy("identity")
         spans = found.agg(F.collect_set(_span(F.col("place"), F.col("kind"))).alias("discovered"))
         return Discoveries(patterns, identifiers, materialize(spans, "discovered-spans"))
 
@@ -170,9 +174,8 @@ def _mentions(documents: DataFrame) -> DataFrame:
     return described.select("identity", "place", value, _rule_kind(value).alias("rule_kind"), patterns)
 
 
-def _trusted_patterns(edges: DataFrame, degrees: DataFrame, identifiers: DataFrame, min_confidence: float) -> DataFrame:
+def _trusted_patterns(edges: DataFrame, inferred: DataFrame, degrees: DataFrame, min_confidence: float) -> DataFrame:
     seeded = edges.select("pattern", F.col("rule_kind").alias("kind"), F.lit(1.0).alias("confidence")).dropna()
-    inferred = join_null_safe(edges.where(F.col("rule_kind").isNull()), identifiers, ["identifier"])
     # Decimals add up to the same total in any order.
     support = F.sum(F.col("confidence").cast("decimal(7,6)")).cast("double").alias("support")
     supported = seeded.union(inferred.select(*seeded.columns)).groupBy("pattern", "kind").agg(support)

@@ -9,6 +9,7 @@ import pytest
 
 from studypace.llm.personal_data import KINDS, bootstrap, find_personal_data, mask_personal_data
 from studypace.llm.queries import personal_data_spans
+from studypace.operators.large_groups import CrowdedKeys
 from studypace.sources.tables import table_path
 from tests.llm.corpora import assert_extras_survive, corpus_table, document
 from tests.support import frame_of, rows_of
@@ -102,6 +103,16 @@ def test_discovered_spans_are_counted_apart_from_those_that_a_rule_nearly_missed
     assert rows_of(found, "doc_id", "n_discovered", "n_rescued") == [(-5, 0, 0), (-3, 0, 1), (-2, 2, 0)]
 
 
+def test_a_pattern_and_an_identifier_that_are_everywhere_are_split_without_loss(spark, monkeypatch):
+    monkeypatch.setattr(CrowdedKeys, "MIN_SHARE", 2)
+    texts = [f"ring +1 202 555 0{number:03d}" for number in range(100)]
+    texts += [f"ring 555-01{number:02d}" for number in range(20)]
+    texts += [f"{'x' * length} 555-0100" for length in range(1, 31)]
+    documents = corpus_table(spark, "documents", [document(*row) for row in enumerate(texts)])
+    found = find_personal_data(documents, bootstrap(documents))
+    assert rows_of(found, "doc_id", "n_discovered") == [(number, int(number >= 100)) for number in range(150)]
+
+
 def test_between_equally_confident_kinds_the_later_name_wins(spark):
     seeds = frame_of(spark, "identifier string, kind string", [("ID-0001", "ticket"), ("ID-0001", "badge")])
     discoveries = bootstrap(corpus_table(spark, "documents", [document(1, "See ID-0001")]), seeds)

@@ -12,6 +12,8 @@ import numpy as np
 
 _NONE = -1
 _LONG_MAX = np.iinfo(np.int64).max
+# The queues of the vectors that are searched together hold at most so many nodes, at 12 bytes each.
+_QUEUED_NODES = 1 << 21
 
 
 class Nearest(NamedTuple):
@@ -53,16 +55,24 @@ class VantageTree:
         """Search best first. Every vector has a queue of its own, and all take their next node together.
 
         A node is opened while its bound is at most the best distance so far, since a centroid at exactly that distance
-        wins if it has the smaller number.
+        wins if it has the smaller number. Where little can be pruned a queue grows as long as the tree is large, so the
+        more centroids there are, the fewer vectors are searched at once.
         """
-        kind = np.result_type(_exact_type(vectors), self.centroids.dtype)
-        vectors, closed = vectors.astype(kind, copy=False), math.inf if kind == object else _LONG_MAX
+        vectors = vectors.astype(np.result_type(_exact_type(vectors), self.centroids.dtype), copy=False)
+        at_once = max(1, _QUEUED_NODES // len(self.centroids))
+        parts = np.split(vectors, range(at_once, len(vectors), at_once))
+        clusters, distances, measured = zip(*map(self._search, parts))
+        return Nearest(np.concatenate(clusters), np.concatenate(distances), sum(measured))
+
+    def _search(self, vectors: np.ndarray) -> Nearest:
+        kind = vectors.dtype
+        closed = math.inf if kind == object else _LONG_MAX
         cluster, best = np.full(len(vectors), _NONE, np.int32), np.full(len(vectors), closed, kind)
         searching, measured = np.arange(len(vectors)), 0
-        queued, bounds = np.zeros((len(vectors), 1), int), np.zeros((len(vectors), 1), kind)
+        queued, bounds = (np.zeros((len(vectors), len(self.centroids) + 1), own) for own in (np.int32, kind))
+        front, length = np.zeros(len(vectors), int), 1
         while len(searching):
-            each, front = np.arange(len(searching)), bounds.argmin(axis=1)
-            nodes = queued[each, front]
+            nodes = queued[searching, front]
             # The first member comes last, which leaves the distances to the vantage points.
             for members in self._members[nodes].T[::-1]:
                 rows, numbers = searching[members != _NONE], members[members != _NONE]
@@ -74,11 +84,13 @@ class VantageTree:
             below, above = (root[:, None] for root in _roots(distances))
             gaps = np.maximum(np.maximum(self._inner[nodes] - above, below - self._outer[nodes]), 0)
             children = self._children[nodes]
-            opened = np.where(children == _NONE, closed, np.maximum(gaps * gaps, bounds[each, front, None]))
-            queued[each, front], bounds[each, front] = children[:, 0], opened[:, 0]
-            queued, bounds = np.hstack([queued, children[:, 1:]]), np.hstack([bounds, opened[:, 1:]])
-            goes_on = bounds.min(axis=1) <= best[searching]
-            searching, queued, bounds = searching[goes_on], queued[goes_on], bounds[goes_on]
+            opened = np.where(children == _NONE, closed, np.maximum(gaps * gaps, bounds[searching, front, None]))
+            for side, slot in enumerate((front, length)):
+                queued[searching, slot], bounds[searching, slot] = children[:, side], opened[:, side]
+            length += 1
+            front = bounds[searching, :length].argmin(axis=1)
+            goes_on = bounds[searching, front] <= best[searching]
+            searching, front = searching[goes_on], front[goes_on]
         return Nearest(cluster, best, measured)
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -56,6 +57,22 @@ def test_most_centroids_are_never_measured():
     assert (cluster == np.arange(2048) // 4).all() and measured < 0.25 * len(vectors) * len(centroids)
 
 
+def test_the_queues_stay_bounded_where_nothing_can_be_pruned(monkeypatch):
+    monkeypatch.setattr("studypace.llm.vantage_tree._QUEUED_NODES", 1 << 15)
+    chance = np.random.default_rng(2)
+    centroids, vectors = (chance.integers(-1000, 1000, (count, 32)) for count in (256, 2000))
+    tree = VantageTree(centroids)
+    tracemalloc.start()
+    try:
+        cluster, distance, _ = tree.nearest(vectors)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    squares = np.array([((vectors - centroid) ** 2).sum(axis=1) for centroid in centroids])
+    assert (cluster == squares.argmin(axis=0)).all() and (distance == squares.min(axis=0)).all()
+    assert peak < 1 << 20 and not len(tree.nearest(vectors[:0]).cluster)
+
+
 def blobs() -> list[tuple]:
     chance = np.random.default_rng(1)
     vectors = np.repeat(chance.normal(size=(5, 3)), 40, axis=0) + chance.normal(0, 0.4, (200, 3))

@@ -15,20 +15,21 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from studypace.frames import shuffle_width, spread
+from studypace.frames import shuffle_width, spread, union_all
 from studypace.llm.arrays import binary_array, bytes_of, in_portions, list_array, offsets_of, owners_of, run_starts
 from studypace.llm.list_merging import Leaders, Postings, offer_best
 from studypace.llm.words import Words, split_words
+from studypace.sources.storage import Table
 from studypace.sources.workspace import drafts, materialize
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -67,7 +68,29 @@ class LexicalIndex:
                 yield from (_filled_up(columns, shard, arrow_schema) for columns in _inverted(portion))
 
         texts = documents.select(F.col("doc_id").cast("long"), "text")
-        stored = materialize(texts.mapInArrow(index, schema), "lexical-index")
+        self._open(materialize(texts.mapInArrow(index, schema), "lexical-index"))
+
+    def save(self, path: str, delivery: str = "all") -> None:
+        """Publish this as the index of one ``delivery`` of a corpus, in place of any saved under that name before."""
+        Table(self._stored.sparkSession, path).write(self._stored, delivery)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """One index of all deliveries saved in ``path``; ``FileNotFoundError`` if there are none.
+
+        Shards hold counts and no weights, so it ranks exactly as if all those documents had been indexed together.
+        """
+        table = Table(spark, path, _INDEX)
+        deliveries = [table.load([folder]) for folder in table.parts().values()]
+        if not deliveries:
+            raise FileNotFoundError(f"No index has been saved in {path}")
+        shard = F.col("shard") * len(deliveries)
+        index = cls.__new__(cls)
+        index._open(union_all(*(rows.withColumn("shard", shard + place) for place, rows in enumerate(deliveries))))
+        return index
+
+    def _open(self, stored: DataFrame) -> None:
+        self._stored = stored
         self._postings = stored.where(F.col("term").isNotNull()).select("shard", "term", "holders", "places", "times")
         self._shards = stored.where(F.col("documents") > 0)
         counts = self._shards.agg(F.count("*"), F.sum("documents"), F.sum("terms")).first()

@@ -101,6 +101,15 @@ def test_queries_too_many_to_broadcast_find_the_same(spark, index, corpus, items
     assert rows_of(index.search(corpus_table(spark, "benchmark", items), 5)) == best_by_brute_force(corpus, items, 5)
 
 
+def test_deliveries_indexed_apart_rank_like_one_corpus(spark, corpus, items, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        LexicalIndex.load(spark, str(tmp_path))
+    for delivery, rows in [("may", corpus[:9]), ("june", corpus[1::2]), ("july", []), ("may", corpus[::2])]:
+        LexicalIndex(corpus_table(spark, "documents", rows)).save(str(tmp_path), delivery)
+    found = LexicalIndex.load(spark, str(tmp_path)).search(corpus_table(spark, "benchmark", items), 5)
+    assert rows_of(found) == best_by_brute_force(corpus, items, 5)
+
+
 def test_nothing_is_found_without_queries_or_terms(spark, index, items):
     assert index.search(corpus_table(spark, "benchmark", [])).isEmpty()
     blank = LexicalIndex(corpus_table(spark, "documents", [document(1, None), document(2, "...")]))

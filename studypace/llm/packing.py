@@ -6,6 +6,7 @@ are then formed over all pools, from the lengths alone.
 """
 
 import math
+import random
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -23,6 +24,7 @@ CONTEXTS = (256, 512, 1024, 2048)
 
 # What a row weighs in a pool beside its text, so that a pool of empty texts is bounded too.
 _ROW_BYTES = 64
+_GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 _SEQUENCES = (
     "sequence_id long, context int, token_ids binary, "
     "pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
@@ -70,8 +72,9 @@ def balance_steps(sequences: DataFrame, workers: int = 8, worker_tokens: int = 2
 
     The cost is that of attention within the pieces: the sum of their squared lengths. A step has sequences of one
     context and of similar cost, ``worker_tokens`` for each worker, dealt forth and back so that none waits for another.
-    Only the last step of a context can be short. Steps are numbered from 0 by falling context and cost, so shuffle them
-    for training. Equal costs go by ``sequence_id``. All columns are sorted along; leave out ``token_ids`` to save that.
+    Only the last step of a context can be short. Steps are numbered from 0 by falling context and cost, and equal costs
+    go by ``sequence_id``; :func:`interleave_steps` orders them for training. All columns are sorted along, so leave out
+    ``token_ids`` to save that.
     """
     cost = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, piece: total + piece["length"] * piece["length"])
     with drafts(sequences.sparkSession) as store:
@@ -94,6 +97,32 @@ def balance_steps(sequences: DataFrame, workers: int = 8, worker_tokens: int = 2
     return numbered.withColumns({"step": step, "worker": worker.cast("int")})
 
 
+def interleave_steps(steps: DataFrame, seed: int = 0) -> DataFrame:
+    """Renumber the result of :func:`balance_steps` so that every stretch of a run has the same blend of contexts.
+
+    Training walks round the sorted steps in equal strides, from a start drawn from the ``seed``. A stride near the
+    golden section spreads any run of visits evenly over the circle, and so over the tiers and costs. Steps stay whole,
+    no row is shuffled, and an empty table stays empty.
+    """
+    count = (steps.agg(F.max("step")).first()[0] or 0) + 1
+    start, turns = random.Random(seed).randrange(count), pow(_even_stride(count), -1, count)
+    return steps.withColumn("step", F.pmod((F.col("step") - start).cast("decimal(19,0)") * turns, count).cast("long"))
+
+
+def _even_stride(count: int) -> int:
+    """A stride that visits all ``count`` places of a circle before any twice, and leaves small gaps on the way.
+
+    The gaps are the more even, the smaller the quotients are in Euclid's algorithm on the count and the stride.
+    """
+
+    def quotients(stride: int, length: int = count) -> int:
+        return length // stride + quotients(length % stride, stride) if stride else 0
+
+    golden = round(count / _GOLDEN_RATIO)
+    nearby = range(max(1, golden - 1000), golden + 1000)
+    return min((stride for stride in nearby if math.gcd(stride, count) == 1), key=quotients)
+
+
 def _in_pools(texts: DataFrame, pool_bytes: int, seed: int) -> DataFrame:
     """Deal the rows by their ``draw``, each with its ``pool`` and the number of ``copies`` that it stands for there.
 

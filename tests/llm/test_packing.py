@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from studypace.llm.packing import CONTEXTS, balance_steps, pack_documents
+from studypace.llm.packing import CONTEXTS, balance_steps, interleave_steps, pack_documents
 from studypace.llm.queries import packed_pieces
 from studypace.llm.tiers import pack_pool
 from studypace.llm.token_ids import ByteLevelEncoder
@@ -133,6 +133,16 @@ def test_steps_have_one_context_and_workers_of_even_cost(sequences):
     assert costs.max(axis=1).sum() < 1.01 * costs.mean(axis=1).sum()
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 1000, 2310])
+def test_interleaved_steps_stay_whole_and_blend_the_contexts_throughout(spark, count):
+    steps = spark.range(2 * count).selectExpr("id DIV 2 AS step", "id DIV 2 AS sorted_step")
+    rows = sorted(set(interleave_steps(steps, seed=4).collect()))
+    assert [row.step for row in rows] == sorted(row.sorted_step for row in rows) == list(range(count))
+    is_long = [row.sorted_step < 0.3 * count for row in rows]
+    assert all(abs(sum(is_long[first : first + 50]) - 15) <= 3 for first in range(count - 50))
+    assert count <= 2 or sorted(set(interleave_steps(steps, seed=5).collect())) != rows
+
+
 def test_the_query_accounts_for_every_token_with_little_padding(spark, medium_dir, library):
     texts = pq.read_table(table_path(medium_dir, "documents"), columns=["doc_id", "text"]).to_pydict()
     encoded = library.encode_batch([text or "" for text in texts["text"]], add_special_tokens=False)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studypace.llm.arrays import list_array, run_starts
+from studypace.llm.broadcasts import broadcast_with_code
 from studypace.llm.vantage_tree import VantageTree
 from studypace.llm.vectors import is_finite, whole_numbers
 from studypace.sources.workspace import drafts, materialize
@@ -58,7 +59,7 @@ class CentroidClustering:
         """Each row's ``vec_id``, nearest ``cluster`` and squared ``distance``, which is null if beyond 64 bits."""
         if not len(self.centroids):
             return vectors.selectExpr("vec_id", "int(NULL) AS cluster", "bigint(NULL) AS distance")
-        tree = vectors.sparkSession.sparkContext.broadcast(VantageTree(self.centroids))
+        tree = broadcast_with_code(vectors.sparkSession, VantageTree(self.centroids))
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -100,7 +101,7 @@ def _first_centroids(vectors: DataFrame, clusters: int, seed: int) -> np.ndarray
 
 
 def _moved_centroids(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    tree = vectors.sparkSession.sparkContext.broadcast(VantageTree(centroids))
+    tree = broadcast_with_code(vectors.sparkSession, VantageTree(centroids))
     count, width = centroids.shape
 
     def sum_by_cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

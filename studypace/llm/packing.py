@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from studypace.frames import deal_in_turn, join_null_safe
 from studypace.llm.arrays import binary_array, list_array, offsets_of, owners_of
+from studypace.llm.broadcasts import broadcast_with_code
 from studypace.llm.tiers import pack_pool
 from studypace.operators.large_groups import number_sorted_rows
 from studypace.sources.workspace import drafts, materialize
@@ -52,7 +53,7 @@ def pack_documents(
     """
     if min(contexts, default=0) < 1:
         raise ValueError("Packing needs a context, and each holds at least one token")
-    encoder = documents.sparkSession.sparkContext.broadcast(encode)
+    encoder = broadcast_with_code(documents.sparkSession, encode)
     end = np.array([end_id], "<u4")
 
     def pack(pool: pa.Table) -> pa.Table:

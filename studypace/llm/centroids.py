@@ -11,13 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studypace.llm.arrays import list_array, run_starts
 from studypace.llm.broadcasts import broadcast_with_code
 from studypace.llm.vantage_tree import VantageTree
 from studypace.llm.vectors import is_finite, whole_numbers
+from studypace.sources.storage import Table
 from studypace.sources.workspace import drafts, materialize
 
 # The centroids pass through the driver and reach every task, at eight bytes a component.
@@ -41,14 +42,18 @@ class CentroidClustering:
     The centroids start as the vectors with the smallest SHA-256 of ``SEED:ID``, those without an id last, and are fewer
     than ``clusters`` only if the vectors are. A round moves each to the mean of its vectors, rounded down; one without
     vectors stays. Once a round moves none, the remaining ``rounds`` could change nothing and are spared.
+
+    In place of a number, ``clusters`` may be the centroids to start from, such as those of :func:`load_centroids`. The
+    clusters then keep their numbers, even with no vectors at all, and ``rounds=0`` only assigns the vectors to them.
     """
 
-    def __init__(self, vectors: DataFrame, clusters: int, rounds: int = 10, seed: int = 0):
-        if clusters < 1:
+    def __init__(self, vectors: DataFrame, clusters: int | np.ndarray, rounds: int = 10, seed: int = 0):
+        is_given = isinstance(clusters, np.ndarray)
+        if (len(clusters) if is_given else clusters) < 1:
             raise ValueError("There is at least one cluster")
         with drafts(vectors.sparkSession) as store:
             vectors = store(vectors.select("vec_id", "vector"), "vectors")
-            self.centroids = _first_centroids(vectors, clusters, seed)
+            self.centroids = _suited_to(vectors, clusters) if is_given else _first_centroids(vectors, clusters, seed)
             for _ in range(rounds if len(self.centroids) else 0):
                 earlier, self.centroids = self.centroids, _moved_centroids(vectors, self.centroids)
                 if (earlier == self.centroids).all():
@@ -89,11 +94,33 @@ class CentroidClustering:
             F.sum(summed).over(Window.partitionBy()).try_cast("long").alias("inertia"),
         )
 
+    def save(self, path: str) -> None:
+        """Publish the :meth:`summary`, in place of any saved there before."""
+        Table(self.members.sparkSession, path).write(self.summary())
+
+
+def load_centroids(spark: SparkSession, path: str) -> np.ndarray:
+    """The centroids that a clustering saved in ``path``, by number; ``FileNotFoundError`` if none did."""
+    saved = Table(spark, path).read().select("cluster", "centroid")
+    _require_bounded(saved.agg(F.sum(F.size("centroid"))).first()[0] or 0)
+    return np.array([centroid for _, centroid in sorted(saved.collect())], np.int64)
+
+
+def _require_bounded(components: int) -> None:
+    if components > MAX_COMPONENTS:
+        raise ValueError(f"The centroids may have {MAX_COMPONENTS} components in all")
+
+
+def _suited_to(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
+    _require_bounded(centroids.size)
+    if any(centroids.shape[1:] != (len(vector),) for (vector,) in vectors.select("vector").take(1)):
+        raise ValueError("The centroids must have as many components as the vectors")
+    return centroids.astype(np.int64, casting="safe")
+
 
 def _first_centroids(vectors: DataFrame, clusters: int, seed: int) -> np.ndarray:
     widths = [len(vector) for (vector,) in vectors.select("vector").take(1)]
-    if clusters * sum(widths) > MAX_COMPONENTS:
-        raise ValueError(f"The centroids may have {MAX_COMPONENTS} components in all")
+    _require_bounded(clusters * sum(widths))
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     first = vectors.select(draw.alias("draw"), "vector").orderBy(F.asc_nulls_last("draw"), "vector").limit(clusters)
     rows = [row.vector for row in first.collect()]

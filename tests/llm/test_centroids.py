@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from studypace.llm.centroids import CentroidClustering, integer_vectors
+from studypace.llm.centroids import CentroidClustering, integer_vectors, load_centroids
 from studypace.llm.vantage_tree import VantageTree
 from tests.llm.corpora import corpus_table
 from tests.support import in_order, rows_of
@@ -108,3 +108,24 @@ def test_too_many_centroids_to_broadcast_are_refused(spark):
     vectors = integer_vectors(corpus_table(spark, "embeddings", [(1, [0.5] * 64)]), dimensions=64)
     with pytest.raises(ValueError, match="components"):
         CentroidClustering(vectors, clusters=1 << 20)
+
+
+def test_rounds_continued_from_saved_centroids_equal_those_of_one_run(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(5).normal(size=(150, 3)).tolist()))
+    vectors = integer_vectors(corpus_table(spark, "embeddings", rows + UNUSABLE), dimensions=3)
+    CentroidClustering(vectors, clusters=5, rounds=1).save(str(tmp_path))
+    saved = load_centroids(spark, str(tmp_path))
+    continued, (centroids, members) = CentroidClustering(vectors, saved, rounds=2), lloyd(rows, clusters=5, rounds=3)
+    assert saved.tolist() != centroids == continued.centroids.tolist()
+    assert rows_of(continued.members) == in_order(members)
+
+
+def test_given_centroids_stay_without_vectors_and_must_suit_those_there_are(spark, tmp_path):
+    vectors = integer_vectors(corpus_table(spark, "embeddings", [(1, [0.0, 0.0])]), dimensions=2)
+    equally_near = np.array([[0, 3], [3, 0]])
+    assert rows_of(CentroidClustering(vectors, equally_near, rounds=0).members) == [(1, 0, 9)]
+    assert CentroidClustering(vectors.limit(0), equally_near).centroids.tolist() == equally_near.tolist()
+    with pytest.raises(ValueError, match="as many components"):
+        CentroidClustering(vectors, np.array([[1, 2, 3]]))
+    with pytest.raises(FileNotFoundError):
+        load_centroids(spark, str(tmp_path))

@@ -7,7 +7,7 @@ are then formed over all pools, from the lengths alone.
 
 import math
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,8 @@ def pack_documents(
     A null text is empty, and a very long one spans as many sequences as it needs. Every row is a document, even if its
     id is null or repeated. Documents of equal length are taken in an order drawn from the ``seed``, so the result does
     not depend on the order or partitioning of the rows. Other columns are ignored, and no rows give no sequences.
+
+    If ``encode`` also has a method ``encode_all``, that gets the texts of a pool together, as an Arrow array.
     """
     if min(contexts, default=0) < 1:
         raise ValueError("Packing needs a context, and each holds at least one token")
@@ -58,7 +60,7 @@ def pack_documents(
 
     def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
-        encoded = [np.append(np.asarray(encoder.value(text.as_py() or ""), end.dtype), end) for text in pool["text"]]
+        encoded = [np.append(np.asarray(ids, end.dtype), end) for ids in _encoded(pool["text"], encoder.value)]
         rows = owners_of(pool["copies"].to_numpy())
         sequences = _sequences([encoded[row] for row in rows], pool["doc_id"].take(rows), contexts, end_id)
         first_id = pool["pool"][0].as_py() << 32
@@ -149,6 +151,12 @@ def _in_pools(texts: DataFrame, pool_bytes: int, seed: int) -> DataFrame:
     return deal_in_turn(dealt.withColumn("pool", pool).drop("share"), "pool", pools)
 
 
+def _encoded(texts: pa.ChunkedArray, encode: Callable[[str], Sequence[int]]) -> Iterable[Sequence[int]]:
+    if hasattr(encode, "encode_all"):
+        return encode.encode_all(texts.cast(pa.large_string()).combine_chunks())
+    return (encode(text.as_py() or "") for text in texts)
+
+
 def _sequences(
     documents: list[np.ndarray], doc_ids: pa.ChunkedArray, contexts: Sequence[int], padding: int
 ) -> pa.Table:

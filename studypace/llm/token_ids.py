@@ -6,9 +6,11 @@ from pathlib import Path
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 import tokenizers
 
+from studypace.llm.arrays import binary_array, bytes_of, list_array, offsets_of, owners_of
 from studypace.llm.bpe import byte_letters
 
 # How a byte-level pre-tokenizer cuts a text into words.
@@ -48,6 +50,46 @@ class ByteLevelEncoder:
             # The word pattern gives up on a run of about a million blanks.
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text, null being empty. A word that recurs between their seams is merged only once."""
+        data, offsets = bytes_of(texts)
+        seams = self._seams(data)
+        first_seams = np.searchsorted(seams, offsets)
+        counts = np.diff(first_seams)
+        words = binary_array(seams, data) if len(seams) else pa.array([], pa.large_binary())
+        merged = self._merged_once(words.filter(np.diff(owners_of(counts)) == 0))
+        ends = merged.offsets.to_numpy()[np.cumsum(np.maximum(counts - 1, 0))]
+
+        def ids_of(start: int, end: int) -> np.ndarray:
+            return self(data[start:end].tobytes().decode())
+
+        def whole(number: int, middle: np.ndarray) -> np.ndarray:
+            own, (start, end) = seams[first_seams[number] : first_seams[number + 1]], offsets[number : number + 2]
+            if not len(own):
+                return ids_of(start, end)
+            return np.concatenate([ids_of(start, own[0]), middle, ids_of(own[-1], end)])
+
+        return [whole(*numbered) for numbered in enumerate(np.split(merged.values.to_numpy(), ends)[:-1])]
+
+    def _seams(self, data: np.ndarray) -> np.ndarray:
+        """The places of the spaces that follow a visible ASCII character. What lies on either side is encoded alone."""
+        if any(" " in token for token in self._special_ids):
+            return np.empty(0, np.int64)
+        return np.flatnonzero((data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))) + 1
+
+    def _merged_once(self, words: pa.Array) -> pa.ListArray:
+        """The ids of words that reach from seam to seam. Such words meet at seams in any order, so one text has all."""
+        numbered = words.dictionary_encode()
+        data, offsets = bytes_of(numbered.dictionary.view(pa.large_string()))
+        ids = self(data.tobytes().decode())
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return list_array(np.diff(bounds), ids).take(numbered.indices)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        tokens = [*self._ranks.items(), *((token.encode(), number) for token, number in self._special_ids.items())]
+        return np.bincount([number for _, number in tokens], [len(token) for token, _ in tokens]).astype(np.int64)
+
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("own", pat_str=_WORDS, mergeable_ranks=self._ranks, special_tokens=self._special_ids)

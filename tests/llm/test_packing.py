@@ -1,5 +1,6 @@
 """Packed sequences read back to their documents, waste next to nothing, and form steps of even cost."""
 
+import json
 import os
 import random
 import zlib
@@ -7,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -45,6 +47,22 @@ def test_ids_are_those_of_the_library(encoder, library, text):
     assert encoder(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=500, deadline=None)
+@given(texts=st.lists(st.none() | st.lists(FRAGMENTS | st.text("a1.' \n") | st.text(max_size=4)).map("".join)))
+def test_texts_encoded_together_get_the_ids_that_the_library_gives_each(encoder, library, texts):
+    expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in encoder.encode_all(pa.array(texts, pa.string()))] == expected
+
+
+def test_a_special_token_with_a_space_stays_whole(library):
+    definition = json.loads(library.to_str())
+    added = definition["added_tokens"]
+    added.append(added[-1] | {"id": library.get_vocab_size(), "content": "<end of turn>"})
+    text, extended = "one <end of turn> two <end of turn> three", json.dumps(definition)
+    (ids,) = ByteLevelEncoder(extended).encode_all(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(extended).encode(text, add_special_tokens=False).ids
+
+
 def test_a_million_blanks_are_encoded_and_other_vocabularies_refused(encoder, library):
     text = " " * 1_100_000 + "end"
     assert encoder(text).tolist() == library.encode(text, add_special_tokens=False).ids

@@ -2,9 +2,12 @@
 
 A shingle's ``rank`` is its place in that order: a band of document frequencies in the top byte, then 56 bits of hash.
 Shingles are compared by this hash. A fragment is a range of ranks, and a set's segment is its part of one fragment.
+
+Most sets have too many shingles of their own to be similar to any other. A set's ``probe``, its shingles at the low end
+of the hashes, usually proves that, so only the sets that pass their probe are ranked in full. No link is lost by this.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,11 +15,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from studypace.frames import shuffle_width
-from studypace.llm.arrays import in_portions, list_array, look_up, offsets_of, owners_of, places_of, run_starts
+from studypace.llm.arrays import (
+    binary_array,
+    bytes_of,
+    in_portions,
+    list_array,
+    look_up,
+    offsets_of,
+    owners_of,
+    places_of,
+    run_starts,
+)
 from studypace.llm.rows import document_identity
 from studypace.llm.words import split_words
 from studypace.sources.workspace import Store
@@ -30,8 +44,14 @@ _POSTINGS_PER_GROUP = 1 << 20
 # A shingle is crowded if it makes up this part of all postings, so at most this many are.
 _CROWDED_ONE_IN = 1 << 21
 _HOLDERS_PER_TALLY = 8
+# A probe is about so many times as long as the most private shingles that a set with a link can have.
+_PROBE_MARGIN = 1.75
+_SETS_PER_BITMAP_WORD = 4
+_MAX_BITMAP_WORDS = 1 << 21
 _PARCELS = "destination long, postings binary"
 
+_Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 class RankedSets(NamedTuple):
     """The tables that a similarity join starts from.
@@ -39,7 +59,7 @@ class RankedSets(NamedTuple):
     - ``members``: for each input row its ``identity``, ``size`` and the ``fingerprint`` of its set.
     - ``classes``: for each distinct set its ``fingerprint``, a number ``node`` and the ``first`` identity that has it.
     - ``contenders``: the sets that share enough shingles with the rest of the corpus to be similar to any other, with
-      ``node``, ``size``, the number of ``private`` shingles that no other document has, the shared ranks as
+      ``node``, ``size``, the number of ``private`` shingles that no possible partner has, the shared ranks as
       ``segments``, the ``prefix`` of them that any similar set must meet, and a parity ``sketch`` of them.
     """
 
@@ -49,23 +69,21 @@ class RankedSets(NamedTuple):
 
 
 def ranked_sets(documents: DataFrame, width: int, percent: int, store: Store) -> RankedSets:
-    """Rank every shingle of every document. What is shuffled is not text but postings, of about eight bytes each."""
+    """Rank the shingles of all sets that can have a link. Not text is shuffled but postings, of about eight bytes."""
     numbered = _with_node(documents, store)
-    described = store(_describe_sets(numbered, width), "sets")
+    described = store(_describe_sets(numbered, width, percent), "sets")
     per_class = F.min("node").alias("node"), F.min("identity").alias("first"), F.min_by("lot", "node").alias("lot")
-    classes = store(described.groupBy("fingerprint", "size").agg(*per_class), "classes")
+    classes = store(described.groupBy("fingerprint", "size", "probed").agg(*per_class), "classes")
+    crowded = documents.sparkSession.sparkContext.broadcast(_crowded_ranks(described))
 
-    postings = described.agg(F.sum("size")).first()[0] or 0
-    groups = max(postings // _POSTINGS_PER_GROUP, shuffle_width(documents))
-    shared = _shared_postings(numbered, width, groups, _crowded_ranks(described, postings))
-    sizes = classes.select("node", "size", (F.col("lot") % groups).alias("destination"))
-    contenders = (
-        shared.groupBy("destination")
-        .cogroup(sizes.groupBy("destination"))
-        .applyInArrow(
-            lambda parcels, sets: _assemble_contenders(parcels, sets, percent),
-            "node long, size long, private long, segments array<array<long>>, prefix array<long>, sketch array<long>",
-        )
+    passed = _with_shared_postings(classes, "probed", described, "probe", _probe_sets, crowded).applyInArrow(
+        lambda parcels, sets: _pass_probes(parcels, sets, percent), "node long, lot long, size long, probed long"
+    )
+    contenders = _with_shared_postings(
+        store(passed, "passed"), "size", numbered, "text", lambda texts: shingle_sets(texts, width), crowded
+    ).applyInArrow(
+        lambda parcels, sets: _assemble_contenders(parcels, sets, percent),
+        "node long, size long, private long, segments array<array<long>>, prefix array<long>, sketch array<long>",
     )
     members = described.select("identity", "size", "fingerprint")
     return RankedSets(members, classes.select("fingerprint", "node", "first"), store(contenders, "contenders"))
@@ -99,8 +117,12 @@ def _with_node(documents: DataFrame, store: Store) -> DataFrame:
     return marked.select("identity", node.alias("node"), "text")
 
 
-def _describe_sets(numbered: DataFrame, width: int) -> DataFrame:
-    """Size and fingerprint each set. The last row of a portion also carries ``tallies`` of its frequent shingles."""
+def _describe_sets(numbered: DataFrame, width: int, percent: int) -> DataFrame:
+    """Size and fingerprint each set, and cut its ``probe`` of ``probed`` shingles.
+
+    The last row of a portion also carries ``tallies`` of its frequent shingles.
+    """
+    probe_end = int((1 << _HASH_BITS) * _PROBE_MARGIN * (101 - percent) / 100)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in in_portions(batches):
@@ -113,6 +135,8 @@ def _describe_sets(numbered: DataFrame, width: int) -> DataFrame:
             ]
             marks = np.sort(hashes)[::_HOLDERS_PER_TALLY]
             tallies = marks[1:][marks[1:] == marks[:-1]]
+            in_probes = np.flatnonzero(hashes < probe_end)
+            probe_offsets = np.searchsorted(in_probes, offsets_of(sizes))
             yield pa.record_batch(
                 {
                     "identity": portion["identity"],
@@ -120,35 +144,74 @@ def _describe_sets(numbered: DataFrame, width: int) -> DataFrame:
                     "lot": _lots(nodes),
                     "size": sizes,
                     "fingerprint": pa.array(fingerprints, pa.binary()),
+                    "probed": np.diff(probe_offsets),
+                    "probe": binary_array(probe_offsets * hashes.itemsize, hashes[in_probes]).cast(pa.binary()),
                     "tallies": list_array(np.append(np.zeros(len(nodes) - 1, int), len(tallies)), tallies),
                 }
             )
 
     identity = numbered.schema["identity"].dataType.simpleString()
-    return numbered.mapInArrow(
-        describe, f"identity {identity}, node long, lot long, size long, fingerprint binary, tallies array<long>"
-    )
+    measures = "size long, fingerprint binary, probed long, probe binary, tallies array<long>"
+    return numbered.mapInArrow(describe, f"identity {identity}, node long, lot long, {measures}")
+
 
+def _probe_sets(probes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Stored probes in the form of :func:`shingle_sets`."""
+    data, offsets = bytes_of(probes)
+    hashes = data.copy().view(np.int64)
+    return hashes, np.diff(offsets) // hashes.itemsize
 
-def _crowded_ranks(described: DataFrame, postings: int) -> np.ndarray:
+
+def _crowded_ranks(described: DataFrame) -> np.ndarray:
     """The ranks of the shingles with too many holders to count in one place: ``_CROWDED_ONE_IN`` of them at most."""
+    postings = described.agg(F.sum("size")).first()[0] or 0
     tallies = described.select(F.explode("tallies").alias("shingle")).groupBy("shingle")
     estimates = tallies.agg((F.count("*") * _HOLDERS_PER_TALLY).alias("holders"))
     crowded = estimates.where(F.col("holders") > postings // _CROWDED_ONE_IN).toArrow()
     return _ranks(crowded["shingle"].to_numpy(), crowded["holders"].to_numpy())
 
 
-def _shared_postings(numbered: DataFrame, width: int, groups: int, crowded_ranks: np.ndarray) -> DataFrame:
-    """Count the holders of each shingle, one range of hashes at a time, and address the shared ones to their sets."""
-    crowded = numbered.sparkSession.sparkContext.broadcast(crowded_ranks)
+def _with_shared_postings(
+    sets: DataFrame, length: str, rows: DataFrame, content: str, shingles_of: _Shingler, crowded: Broadcast
+) -> PandasCogroupedOps:
+    """Group stored ``sets`` with the shingles that they share, of the ``length`` that their rows' ``content`` has."""
+    count, postings = sets.agg(F.count("*"), F.sum(length)).first()
+    groups = max((postings or 0) // _POSTINGS_PER_GROUP, shuffle_width(sets))
+    wanted = sets.sparkSession.sparkContext.broadcast(_lot_bitmap(sets, count))
+    shared = _shared_postings(rows, content, shingles_of, groups, wanted, crowded)
+    addressed = sets.select("node", "lot", "size", "probed", (F.col("lot") % groups).alias("destination"))
+    return shared.groupBy("destination").cogroup(addressed.groupBy("destination"))
+
+
+def _lot_bitmap(sets: DataFrame, count: int) -> np.ndarray:
+    """A bitmap of bounded size by which the sets' rows are picked without being shuffled.
+
+    It lets some other rows through as well. Those only make a private shingle look shared, which is always safe.
+    """
+    bitmap = np.zeros(min(count // _SETS_PER_BITMAP_WORD + 1, _MAX_BITMAP_WORDS), np.int64)
+    word = (F.shiftright("lot", 6) % len(bitmap)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("lot") % 64).cast("int"))
+    marked = sets.groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap[marked["word"].to_numpy()] = marked["bits"].to_numpy()
+    return bitmap
+
+
+def _shared_postings(
+    rows: DataFrame, content: str, shingles_of: _Shingler, groups: int, wanted: Broadcast, crowded: Broadcast
+) -> DataFrame:
+    """Count the holders of each shingle, one group of hashes at a time, and address the shared ones to their sets."""
+
+    def pick(batch: pa.RecordBatch) -> pa.RecordBatch:
+        lots, bitmap = _lots(batch["node"].to_numpy()), wanted.value
+        return batch.filter((bitmap[(lots >> 6) % len(bitmap)] >> (lots & 63) & 1).astype(bool))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crowded_hashes = crowded.value & ((1 << _HASH_BITS) - 1)
-        for portion in in_portions(batches):
-            distinct_nodes, rows = np.unique(portion["node"].to_numpy(), return_index=True)
-            hashes, sizes = shingle_sets(portion["text"].take(rows), width)
+        for portion in in_portions(map(pick, batches)):
+            distinct_nodes, firsts = np.unique(portion["node"].to_numpy(), return_index=True)
+            hashes, sizes = shingles_of(portion["text"].take(firsts))
             nodes = np.repeat(distinct_nodes, sizes)
-            destinations = ((hashes >> (_HASH_BITS - 31)) * groups) >> 31
+            destinations = ((hashes & ((1 << 31) - 1)) * groups) >> 31
             # A crowded shingle already has its rank, so its holders need not meet.
             known = look_up(crowded_hashes, hashes)
             is_crowded = known >= 0
@@ -164,10 +227,18 @@ def _shared_postings(numbered: DataFrame, width: int, groups: int, crowded_ranks
         ranks = np.where(is_ranked[shared], hashes[shared], _ranks(hashes[shared], holders[shared]))
         return pa.Table.from_batches([_pack(_lots(nodes[shared]) % groups, ranks, nodes[shared])])
 
-    dealt = numbered.select("node", "text").mapInArrow(deal, _PARCELS)
+    dealt = rows.select("node", F.col(content).alias("text")).mapInArrow(deal, _PARCELS)
     return dealt.groupBy("destination").applyInArrow(rank, _PARCELS)
 
 
+def _pass_probes(parcels: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
+    """The sets that would share enough for a link if all their shingles outside the probe were shared."""
+    sizes = sets["size"].to_numpy()
+    owners = look_up(sets["node"].to_numpy(), _unpack(parcels)[1])
+    private = sets["probed"].to_numpy() - np.bincount(owners[owners >= 0], minlength=len(sets))
+    return sets.drop_columns("destination").filter((sizes > 0) & (100 * (sizes - private) >= percent * sizes))
+
+
 def _assemble_contenders(parcels: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
     nodes, sizes = sets["node"].to_numpy(), sets["size"].to_numpy()
     least_overlap = -(-percent * sizes // 100)

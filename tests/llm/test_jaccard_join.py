@@ -8,10 +8,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from studypace.llm import jaccard_join
+from studypace.llm import jaccard_join, shingles
 from studypace.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
-from studypace.llm.shingles import shingle_sets
+from studypace.llm.shingles import ranked_sets, shingle_sets
 from studypace.operators.large_groups import CrowdedKeys
+from studypace.sources.workspace import drafts
 from tests.llm.corpora import (
     assert_extras_survive,
     corpus_table,
@@ -85,6 +86,27 @@ def test_every_link_between_different_sets_is_listed_with_its_overlap(spark, cor
     assert len(expected) > 1000 and rows_of(similar_pairs(corpus_table(spark, "documents", rows))) == expected
 
 
+def test_exact_copies_alone_do_not_make_a_set_contend(spark):
+    chance = random.Random(3)
+    texts = [" ".join(invented_words(chance, 300)) for _ in range(200)]
+    rows = [document(number, text) for number, text in enumerate([*texts, *texts, f"{texts[0]} more"])]
+    with drafts(spark) as store:
+        contenders = rows_of(ranked_sets(corpus_table(spark, "documents", rows), 4, 85, store).contenders, "node")
+    assert {(0,), (400,)} <= set(contenders) and len(contenders) < 20
+
+
+@pytest.mark.parametrize(("setting", "value"), [("_MAX_BITMAP_WORDS", 1), ("_PROBE_MARGIN", 0), ("_PROBE_MARGIN", 9)])
+def test_no_link_depends_on_the_size_of_bitmaps_or_probes(spark, corpus, monkeypatch, setting, value):
+    monkeypatch.setattr(shingles, setting, value)
+    rows = corpus[:-5]
+    first = {shingles_of(text, 4): doc_id for doc_id, text, *_ in sorted(rows, reverse=True)}
+    sets = list(first)
+    linked = {(first[sets[end]],) for link in all_links(sets, 85) for end in link}
+    with drafts(spark) as store:
+        contenders = rows_of(ranked_sets(corpus_table(spark, "documents", rows), 4, 85, store).contenders, "node")
+    assert linked and linked <= set(contenders)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(invented_words(random.Random(1), 80))
     rows = [(3, text), (2, text + " more"), (None, text), (4, "other"), (4, "other"), (4, "else"), (5, ""), (6, None)]

@@ -10,6 +10,9 @@ from pyspark.sql.types import DecimalType
 
 ColumnOrName = Column | str
 
+# A sieve has 64 places to a word. A hash table of so many words takes about 25 MB.
+SIEVE_WORDS = 1 << 19
+
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
@@ -64,6 +67,20 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, part the rows into those that may have the keys of a ``wanted`` row and those that don't.
+
+    The wanted keys are hashed into a bitmap of bounded size, which is broadcast. The more there are, the more other
+    rows pass too, so an exact step has to follow. Null matches null.
+    """
+    place = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(place, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_marked, "left_semi"), rows.join(bitmap, is_marked, "left_anti")
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -1,12 +1,13 @@
 """What the log said at any past moment: the versions of its entries, and the reports that they have overtaken."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studypace.frames import join_null_safe, union_all
-from studypace.functions.measures import total
+from studypace.frames import join_null_safe, sieve, union_all
+from studypace.functions.dates import month_start
+from studypace.functions.measures import or_zero, total
 from studypace.operators.activity import ENTRY_VALUES, dated_activity, is_known_edit
-from studypace.operators.large_groups import with_running_total
+from studypace.operators.large_groups import MAX_ROWS_IN_WINDOW, with_running_total
 from studypace.operators.ranges import PIECE, join_pieces, split_by_months_in_use
 from studypace.operators.summaries import change_kind
 from studypace.sources.workspace import Store
@@ -26,15 +27,30 @@ def entry_events(log: DataFrame, edits: DataFrame) -> DataFrame:
 def deciding_events(events: DataFrame) -> DataFrame:
     """One event per entry and moment: the edit with the highest id, or else the delivery."""
     last = F.max_by(F.struct("edit_id", "state"), F.struct("edit_id")).alias("last")
-    return events.groupBy("entry_id", "moment").agg(last).select("entry_id", "moment", "last.*")
+    contested, lone = sieve(events, _with_several_events(events), ["entry_id"])
+    return lone.unionByName(contested.groupBy("entry_id", "moment").agg(last).select("entry_id", "moment", "last.*"))
 
 
 def entry_versions(events: DataFrame, store: Store) -> DataFrame:
     """From :func:`deciding_events`, each longest stretch in which an entry was present with the same values.
 
-    ``valid_from`` is included and ``valid_to`` excluded, or null while the version is in force. Neighbours are found by
-    number rather than in a window, so an entry with a flood of edits is split over tasks.
+    ``valid_from`` is included and ``valid_to`` excluded, or null while the version is in force. Most entries have a
+    single event, which is their version as it stands. Only the events of the others are put in order.
     """
+    eventful = store(_with_several_events(events), "eventful-entries")
+    unsure, lone = sieve(events, eventful, ["entry_id"])
+    several, single = (join_null_safe(unsure, eventful, ["entry_id"], how) for how in ("left_semi", "left_anti"))
+    present = lone.union(single).where("state IS NOT NULL")
+    unchanged = present.select("entry_id", F.lit(1).alias("version"), F.col("moment").alias("valid_from"), "state.*")
+    return union_all(_stretches(store(several, "events"), store), unchanged)
+
+
+def _with_several_events(events: DataFrame) -> DataFrame:
+    return events.groupBy("entry_id").count().where(F.col("count") > 1).drop("count")
+
+
+def _stretches(events: DataFrame, store: Store) -> DataFrame:
+    """Neighbours are found by number rather than in a window, so an entry with a flood of edits is split over tasks."""
     edits, deliveries = events.where("edit_id IS NOT NULL"), events.where("edit_id IS NULL")
     edited = edits.groupBy("entry_id").agg(F.min("moment").alias("first_edit"))
     in_time = join_null_safe(deliveries, edited, ["entry_id"], "left_anti", F.col("first_edit") <= F.col("moment"))
@@ -56,23 +72,26 @@ def report_corrections(requests: DataFrame, versions: DataFrame, store: Store) -
     """For each valid request, the categories whose sums now differ from those at ``requested_at``.
 
     A version adds its hours when it begins and takes them away when it ends. Each distinct piece of a range keeps one
-    running total of that, which a request reads at its own moment, so requests are never paired with entries.
+    running total of that, which a request reads at its own moment, so requests are never paired with entries. What
+    moved before a piece was first asked for is one step of that total, and what moved after it was last asked for none.
     """
     ends = dated_activity(versions).select("*", F.posexplode(F.array("valid_from", "valid_to")).alias("end", "moment"))
-    sign = 1 - 2 * F.col("end")
-    signed = ends.dropna(subset="moment").withColumn("entries", F.lit(1))
-    moves = signed.groupBy("learner_id", "date", "category", "moment")
-    moves = store(moves.agg(*(total(F.col(name) * sign).alias(name) for name in _AMOUNTS)), "moves")
+    sign = (1 - 2 * F.col("end")).alias("sign")
+    signed = ends.dropna(subset="moment").select("learner_id", "date", "category", "moment", sign, "actual", "target")
+    moves = store(sieve(signed, requests, ["learner_id"])[0], "moves").withColumn("entries", F.lit(1))
 
     piece, group = ["learner_id", *PIECE], ["learner_id", *PIECE, "category"]
     pieces = split_by_months_in_use(requests, "first", "last", moves, ["learner_id"])
-    moves = join_pieces(moves, pieces.select(*piece).distinct(), ["learner_id"])
-    finals = moves.groupBy(*group).agg(*(F.sum(name).alias(f"new_{name}") for name in _AMOUNTS))
-    readings = pieces.select(*piece, "request_id", F.col("requested_at").alias("moment"))
-    timeline = running = store(union_all(moves, join_null_safe(readings, finals, piece)), "timeline")
-    for name in _AMOUNTS:
-        order = ["moment", "request_id", "date"]
-        running = with_running_total(running, f"old_{name}", F.col(name), group, order, sized_by=timeline)
+    readings = store(pieces.select(*piece, "request_id", F.col("requested_at").alias("moment")), "readings")
+    asked = readings.groupBy(*piece).agg(F.min("moment").alias("first_asked"), F.max("moment").alias("last_asked"))
+    moves, _ = sieve(moves.withColumn("month", month_start("date")), readings, ["learner_id", "month"])
+    read_from = F.when(F.col("moment") <= F.col("last_asked"), F.greatest("moment", "first_asked")).alias("moment")
+    steps = join_pieces(moves, asked, ["learner_id"]).groupBy(*group, read_from)
+    steps = store(steps.agg(*(total(F.col(name) * F.col("sign")).alias(name) for name in _AMOUNTS)), "steps")
+
+    finals = steps.groupBy(*group).agg(*(F.sum(name).alias(f"new_{name}") for name in _AMOUNTS))
+    timeline = union_all(steps.dropna(subset="moment"), join_null_safe(readings, finals, piece))
+    running = _with_old_sums(store(timeline, "timeline"), group, store)
 
     sums = [
         F.when(F.sum(f"{side}_entries") > 0, F.sum(f"{side}_{name}")).alias(f"{side}_{name}")
@@ -82,3 +101,19 @@ def report_corrections(requests: DataFrame, versions: DataFrame, store: Store) -
     reports = running.dropna(subset="request_id").groupBy("request_id", "category", "learner_id").agg(*sums)
     reports = reports.dropna(how="all", subset=["old_actual", "new_actual"])
     return reports.select(*reports.columns[:3], change_kind(), *reports.columns[3:]).dropna(subset="change_kind")
+
+
+def _with_old_sums(timeline: DataFrame, group: list[str], store: Store) -> DataFrame:
+    """Add each amount's running total. One window gives them all, except in the groups that are too large for it."""
+    order = ["moment", "request_id"]
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {f"old_{name}": or_zero(F.sum(name).over(so_far)) for name in _AMOUNTS}
+    large = store(timeline.groupBy(*group).count().where(F.col("count") > MAX_ROWS_IN_WINDOW), "large-groups")
+    if large.isEmpty():
+        return timeline.withColumns(sums)
+    crowded, ordinary = sieve(timeline, large, group)
+    running = crowded
+    for name in _AMOUNTS:
+        summed = with_running_total(running, f"old_{name}", F.col(name), group, order, MAX_ROWS_IN_WINDOW, crowded)
+        running = store(summed, "running-totals")
+    return ordinary.withColumns(sums).unionByName(running)

@@ -13,7 +13,9 @@ from studypace.operators.activity import (
     unknown_edits,
 )
 from studypace.operators.summaries import WEEKLY_GROUP, counted_detail
+from studypace.session import bounded_tasks
 from studypace.sources.storage import KeyedTable, Quarantine, ResolvedTable, Table
+from studypace.sources.workspace import Store, drafts
 
 
 class CurrentLog:
@@ -55,6 +57,7 @@ class WeeklyDetail:
     """Entries and hours per learner, week and category of a :class:`CurrentLog`, stored beside it."""
 
     def __init__(self, spark: SparkSession, output: str):
+        self._spark = spark
         self._log = CurrentLog(spark, output)
         self._touched = Table(spark, f"{output}/touched_groups")
         self._detail = KeyedTable(spark, f"{output}/weekly_detail", WEEKLY_GROUP)
@@ -66,16 +69,17 @@ class WeeklyDetail:
         their groups hold without them. If a refresh stops, the next one first settles that note.
         """
         is_built = self._detail.exists()
-        if is_built:
-            if self._note() in self._touched.parts():
+        with bounded_tasks(self._spark), drafts(self._spark) as store:
+            if is_built:
+                if self._note() in self._touched.parts():
+                    self._settle(batch)
+                self._touched.write(self._without_batch(log, edits.where(is_known_edit()), store), self._note())
+            self._log.add_entries(log, batch)
+            self._log.merge_edits(edits, batch)
+            if is_built:
                 self._settle(batch)
-            self._touched.write(self._without_batch(log, edits.where(is_known_edit())), self._note())
-        self._log.add_entries(log, batch)
-        self._log.merge_edits(edits, batch)
-        if is_built:
-            self._settle(batch)
-        else:
-            self._detail.merge(counted_detail(_amounts(self._log.read(), 1)), batch)
+            else:
+                self._detail.merge(counted_detail(_amounts(self._log.read(), 1)), batch)
 
     def read(self) -> DataFrame:
         return self._detail.read()
@@ -84,11 +88,12 @@ class WeeklyDetail:
         """A note holds for one state of the detail only."""
         return f"version{self._detail.version()}"
 
-    def _without_batch(self, log: DataFrame, edits: DataFrame) -> DataFrame:
+    def _without_batch(self, log: DataFrame, edits: DataFrame, store: Store) -> DataFrame:
         """Each ``entry_id`` of the batch, and for every group that they leave or may enter the sums of all others."""
         arrived = union_all(log, edits)
-        entry_ids = arrived.select("entry_id").distinct()
-        withdrawn = counted_detail(union_all(_amounts(self._log.read(matching=entry_ids), -1), _amounts(arrived, 0)))
+        entry_ids = store(arrived.select("entry_id").distinct(), "entry-ids")
+        amounts = union_all(_amounts(self._log.read(matching=entry_ids), -1), _amounts(arrived, 0))
+        withdrawn = store(counted_detail(amounts), "withdrawn")
         stored = self._detail.read(matching=withdrawn.select(*WEEKLY_GROUP))
         return union_all(counted_detail(union_all(stored, withdrawn)), entry_ids)
 

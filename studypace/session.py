@@ -1,6 +1,8 @@
 """Spark sessions for the command line and for work on one machine. Any other session works as well."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,13 @@ LOCAL_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Log rows take some twenty times their compressed size in a sort or a hash table.
+TASK_INPUT_BYTES = 16 << 20
+
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_BROADCAST_BY_ESTIMATE = "spark.sql.autoBroadcastJoinThreshold"
+_BROADCAST_BY_SIZE = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 
 def job_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whichever master ``spark-submit`` chose."""
@@ -38,3 +47,37 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     """A session on this machine with one shuffle partition per core."""
     sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     return job_session({**LOCAL_SETTINGS, **sizing, **(settings or {})})
+
+
+@contextmanager
+def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of the block. A stream started within it keeps its own copy."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def bounded_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a larger log makes more tasks rather than larger ones.
+
+    Spark sizes tasks and picks broadcasts by compressed bytes, which say little about the memory that short rows take.
+    So file splits and merged shuffle partitions are held to ``TASK_INPUT_BYTES``, and a table without a hint is
+    broadcast only once its true size is known.
+    """
+    settings = {key: str(min(_in_bytes(spark.conf.get(key)), TASK_INPUT_BYTES)) for key in _TASK_SIZES}
+    settings[_BROADCAST_BY_SIZE] = spark.conf.get(_BROADCAST_BY_SIZE, None) or spark.conf.get(_BROADCAST_BY_ESTIMATE)
+    return scoped_settings(spark, {**settings, _BROADCAST_BY_ESTIMATE: "-1"})
+
+
+def _in_bytes(size: str) -> int:
+    """A size as Spark's settings give it, such as ``64m`` or ``1024b``."""
+    number, unit = re.fullmatch(r"([0-9]+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")

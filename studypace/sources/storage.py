@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from studypace.frames import join_null_safe, union_all
+from studypace.frames import join_null_safe, sieve, union_all
 from studypace.functions.dates import falls_in
 from studypace.periods import Period
 from studypace.sources.key_filters import among, push_key_lists
@@ -274,18 +274,20 @@ class ResolvedTable(SortedTable):
     def resolved(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those of its keys.
 
-        The oldest part is the largest, and only its keys that come again are combined anew.
+        The oldest part is the largest, and only its keys that come again are shuffled and combined anew.
         """
         if matching is not None:
             wanted = matching.select(*self._keys).distinct()
-            return self._resolve(join_null_safe(self.read().where(self.near(wanted)), wanted, self._keys, "left_semi"))
+            likely, _ = sieve(self.read().where(self.near(matching)), matching, self._keys)
+            return self._resolve(join_null_safe(likely, wanted, self._keys, "left_semi"))
         parts = list(self.parts())
         if len(parts) <= 1:
             return self.read()
         base, changes = self.read(parts[0]), self.read(*parts[1:])
         changed = changes.select(*self._keys).distinct()
-        settled, reopened = (join_null_safe(base, changed, self._keys, how) for how in ("left_anti", "left_semi"))
-        return settled.unionByName(self._resolve(reopened.unionByName(changes)))
+        likely, untouched = sieve(base, changes, self._keys)
+        settled, reopened = (join_null_safe(likely, changed, self._keys, how) for how in ("left_anti", "left_semi"))
+        return untouched.union(settled).unionByName(self._resolve(reopened.unionByName(changes)))
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         return self._resolve(rows)

@@ -5,13 +5,13 @@ keeps its checkpoint and its tables under ``output``, and resumes when it is sta
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from studypace.session import scoped_settings
 from studypace.sources.tables import SCHEMAS
 
 # State lives off the heap, and sessions are merged before the shuffle.
@@ -68,7 +68,7 @@ class StreamingJob(ABC):
         settings = {key: value for key, value in self.state_settings.items() if self.spark.conf.get(key, None) is None}
         if partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
-        with _settings(self.spark, settings):
+        with scoped_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
     def close(self) -> None:
@@ -81,21 +81,5 @@ class StreamingJob(ABC):
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         # A stream plans without adaptive execution, but a handler's joins are batch work and need its skew handling.
-        with _settings(rows.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
+        with scoped_settings(rows.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
             self.handle(rows, f"batch{batch_id}")
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of the block. A query started within it keeps its own copy."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -95,6 +95,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Run a query and add up what its shuffles wrote."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleBytesWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(place)) for place in range(node.children().size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 def statement_of(query) -> str | None:
     """The SQL that lies beside a named query, if it has any."""
     module = f"{query.__module__}_sql"

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studypace.operators.history import deciding_events, entry_events, entry_versions, report_corrections
 from studypace.operators.requests import valid_requests
-from studypace.sources.storage import KeyedTable, Table
+from studypace.session import bounded_tasks
+from studypace.sources.storage import GrowingTable, KeyedTable, Table
 from studypace.sources.workspace import drafts
 
 
@@ -17,15 +18,16 @@ class EntryHistory:
 
     def __init__(self, spark: SparkSession, output: str):
         self._events = KeyedTable(spark, f"{output}/entry_events", ["entry_id"])
-        self._versions = KeyedTable(spark, f"{output}/entry_history", ["entry_id"], ranged=False)
+        self._versions = GrowingTable(spark, f"{output}/entry_history", ["entry_id"], ranged=False)
 
     def merge(self, log: DataFrame, edits: DataFrame, batch: str) -> None:
-        events = entry_events(log, edits)
-        if self._events.exists():
-            events = events.unionByName(self._events.read(matching=events.select("entry_id")))
-        events = self._events.merge(deciding_events(events), batch)
-        with drafts(log.sparkSession) as store:
-            self._versions.merge(entry_versions(events, store), batch, removed=events.where("state IS NULL"))
+        events, replaced = entry_events(log, edits), None
+        with bounded_tasks(log.sparkSession), drafts(log.sparkSession) as store:
+            if self._events.exists():
+                earlier = store(self._events.read(matching=events.select("entry_id")), "earlier-events")
+                events, replaced = events.unionByName(earlier), earlier.select("entry_id").distinct()
+            events = self._events.merge(deciding_events(events), batch)
+            self._versions.merge(entry_versions(events, store), batch, removed=replaced)
 
     def read(self) -> DataFrame:
         return self._versions.read()
@@ -33,7 +35,7 @@ class EntryHistory:
 
 def reissue_reports(requests: DataFrame, log: DataFrame, edits: DataFrame, output: str) -> DataFrame:
     """Publish in ``output/corrections`` the figures of each report that late entries or edits have since changed."""
-    with drafts(log.sparkSession) as store:
+    with bounded_tasks(log.sparkSession), drafts(log.sparkSession) as store:
         versions = entry_versions(store(deciding_events(entry_events(log, edits)), "events"), store)
         corrections = report_corrections(valid_requests(requests), versions, store)
         return Table(log.sparkSession, f"{output}/corrections").write(corrections)

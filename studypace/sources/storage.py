@@ -376,7 +376,8 @@ class KeyedTable:
         near = F.lit(True) if matching is None else self._table.near(matching)
         rows = self._table.read(*parts).where(near)
         if matching is not None:
-            rows = join_null_safe(rows, matching.distinct(), matching.columns, "left_semi")
+            likely, _ = sieve(rows, matching, matching.columns)
+            rows = join_null_safe(likely, matching.distinct(), matching.columns, "left_semi")
         return _unstamped(self._not_replaced_in(parts[1:], rows, near))
 
     def exists(self) -> bool:
@@ -412,7 +413,10 @@ class KeyedTable:
     def _not_replaced_in(self, parts: Sequence[str], rows: DataFrame, near: Column) -> DataFrame:
         if not parts:
             return rows
-        changed = self._table.read(*parts).where(near).groupBy(*self._keys).agg(F.max("_version").alias("_latest"))
+        return self._outliving(rows, self._table.read(*parts).where(near))
+
+    def _outliving(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        changed = changes.groupBy(*self._keys).agg(F.max("_version").alias("_latest"))
         return join_null_safe(rows, changed, self._keys, "left_anti", F.col("_version") < F.col("_latest"))
 
     def _compact(self) -> None:
@@ -424,6 +428,18 @@ class KeyedTable:
             self._table.write(_stamped(self.read().orderBy(*self._keys), self._table.next_number()), self._SNAPSHOT)
 
 
+class GrowingTable(KeyedTable):
+    """A keyed table whose merges mostly bring new keys. A merge must name in ``removed`` those that it replaces.
+
+    A read then has to check only the keys that were named, and leaves the other rows unshuffled.
+    """
+
+    def _outliving(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        named = changes.where("_removed")
+        likely, untouched = sieve(rows, named, self._keys)
+        return untouched.union(super()._outliving(likely, named))
+
+
 def _stamped(rows: DataFrame, version: int, removed: bool = False) -> DataFrame:
     return rows.withColumns({"_version": F.lit(version), "_removed": F.lit(removed)})
 

@@ -20,7 +20,7 @@ from studypace.streaming.log_tables import LiveWeeklyDetail
 from studypace.streaming.notices import PlanReached
 from studypace.streaming.refreshers import PlanRefresh, UploadReports
 from studypace.vocabulary import STUDY_HEADER
-from tests.support import change, edit, entry, frame_of, rows_of, settings, table, upload
+from tests.support import change, edit, entry, frame_of, rows_of, settings, shuffled_bytes, table, upload
 
 STORED = 120_000
 
@@ -78,6 +78,23 @@ def test_many_new_keys_and_a_few_old_ones(spark, tmp_path):
     assert rows_of(stored.read(batch)) == [(key,) for key in keys]
 
 
+def test_a_lookup_of_many_scattered_keys_does_not_shuffle_the_rows_between_them(spark, tmp_path):
+    stored, batch = KeyedTable(spark, str(tmp_path), ["id"]), spark.range(0, STORED, 20)
+    stored.merge(spark.range(STORED).withColumn("text", F.sha2(F.col("id").cast("string"), 512)), "all")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < shuffled_bytes(stored.read(batch)) < 16 * STORED
+    assert stored.read(batch).count() == STORED // 20
+
+
+def test_reading_a_history_does_not_shuffle_the_entries_that_were_merged_once(spark, tmp_path):
+    history, log = EntryHistory(spark, str(tmp_path)), table(spark, "study_log", *map(entry, range(10_000)))
+    history.merge(log.where("entry_id < 5000"), table(spark, "log_edits"), "first")
+    history.merge(log.where("entry_id >= 4999"), table(spark, "log_edits", edit(1, 7, actual=2)), "second")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < shuffled_bytes(history.read()) < 10_000
+    assert rows_of(history.read().groupBy("version").count()) == [(1, 10_000), (2, 1)]
+
+
 def scattered(spark, column: str, rows: int) -> DataFrame:
     return frame_of(spark, f"{column} long", [(key,) for key in random.Random(rows).sample(range(1, rows), 1000)])
 

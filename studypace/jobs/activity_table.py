@@ -9,10 +9,13 @@ from studypace.frames import union_all
 from studypace.functions.dates import falls_in
 from studypace.operators.activity import ACTIVITY_COLUMNS, undated_entries, with_log_date, with_week
 from studypace.periods import ALL_DAYS, Period
+from studypace.session import scoped_settings
 from studypace.sources.storage import DatedTable, Quarantine
 from studypace.sources.workspace import NewFolder
 
 _DATED_FILES = "rows/undated=false"
+# Unless a task may keep more files open than there are kinds of rows, Spark sorts all its rows by kind to write them.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def prepare_activity(log: DataFrame, period: Period, output: str) -> DataFrame:
@@ -29,7 +32,8 @@ def prepare_activity(log: DataFrame, period: Period, output: str) -> DataFrame:
     table = DatedTable(spark, f"{output}/activity", typed.schema)
     staging = NewFolder(spark, f"{output}/activity/_loading-{uuid.uuid4().hex}")
     try:
-        parted.write.partitionBy("undated").parquet(f"{staging.path}/rows")
+        with scoped_settings(spark, _UNSORTED_WRITE):
+            parted.write.partitionBy("undated").parquet(f"{staging.path}/rows")
         staged = spark.read.schema(parted.schema).parquet(f"{staging.path}/rows")
         Quarantine(spark, output).write(undated_entries(staged.where("undated").select("raw.*")))
         if not staging.contains(_DATED_FILES):

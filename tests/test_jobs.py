@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from studypace.cli import main
 from studypace.jobs.activity_table import prepare_activity, read_activity
@@ -170,6 +171,19 @@ def test_a_load_reads_the_log_once_and_sets_undated_rows_aside_as_they_came(spar
     assert rows_of(set_aside) == [(*undated[0], "null_date"), (*undated[1], "bad_date")]
 
 
+def test_a_load_writes_its_rows_as_they_come_instead_of_holding_them_all(spark, tmp_path):
+    ids = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(500_000)))
+    log = table(spark, "study_log", entry(1)).coalesce(1).withColumn("entry_id", ids)
+    files_begun = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        yield from batches
+        files_begun.add(len(list(tmp_path.rglob("*.parquet"))))
+
+    assert prepare_activity(log.mapInArrow(watched, log.schema), inputs.YEAR, str(tmp_path)).count() == 500_000
+    assert files_begun.value == 1
+
+
 def test_a_stopped_load_changes_nothing_and_an_empty_one_clears_its_days(spark, tmp_path):
     prepare_activity(table(spark, "study_log", entry(1)), inputs.YEAR, str(tmp_path))
     with stopped_at_write(1):

@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType
 
 LISTED_KEYS = 4096
 
+_FIRST_ROWS = 4 * LISTED_KEYS
 _KEYS_PER_LIST = 64
 _LONGEST_PUSHED_LIST = "spark.sql.parquet.pushdown.inFilterThreshold"
 _RANGES = 100
@@ -35,12 +36,23 @@ def among(batch: DataFrame, column: str) -> Column:
     if not isinstance(batch.schema[column].dataType, IntegralType):
         ends = batch.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
         return key.isNull() | key.between(*(F.lit(end).cast(batch.schema[column].dataType) for end in ends))
-    keys = sorted(value for (value,) in batch.select(key).dropna().distinct().take(LISTED_KEYS + 1))
+    keys = _some_keys(batch.select(key).dropna())
     if len(keys) <= LISTED_KEYS:
         return key.isNull() | F.expr(_search_tree(f"`{column}`", keys))
     return reduce(or_, (key.between(*ends) for ends in _occupied_ranges(batch, key)), key.isNull())
 
 
+def _some_keys(values: DataFrame) -> list[int]:
+    """The distinct values in order: all of them, or more than ``LISTED_KEYS``.
+
+    The first rows of a large batch usually hold that many, which spares a shuffle of all its keys.
+    """
+    rows = values.take(_FIRST_ROWS)
+    if len(rows) == _FIRST_ROWS and len(set(rows)) <= LISTED_KEYS:
+        rows = values.distinct().take(LISTED_KEYS + 1)
+    return sorted({value for (value,) in rows})
+
+
 def _search_tree(column: str, keys: list[int]) -> str:
     """SQL that finds a value among sorted keys by halving, so that a row is held against one short list only."""
     if len(keys) <= _KEYS_PER_LIST:

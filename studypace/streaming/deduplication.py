@@ -22,8 +22,8 @@ class Extent(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame, id_column: str = "entry_id", time_column: str = "received_at") -> Self:
-        day = F.to_date(time_column)
-        *ids, first, last = rows.agg(F.min(id_column), F.max(id_column), F.min(day), F.max(day)).first()
+        days = (F.to_date(end(time_column)) for end in (F.min, F.max))
+        *ids, first, last = rows.agg(F.min(id_column), F.max(id_column), *days).first()
         return cls(id_column, time_column, *ids, Period(first or date.max, last or date.min))
 
     def covers(self) -> Column:

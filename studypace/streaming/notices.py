@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studypace.frames import cached, union_all
+from studypace.frames import cached, sieve, union_all
 from studypace.functions.dates import day_literal, epoch_micros, week_start
 from studypace.functions.measures import achievement_rate, total
 from studypace.operators.activity import ENTRY_VALUES, dated_activity
@@ -14,7 +14,7 @@ from studypace.operators.progress import weekly_plan
 from studypace.operators.summaries import sum_actual_target
 from studypace.periods import Period
 from studypace.sources.storage import KeyedTable, Quarantine, SortedTable, Table
-from studypace.sources.workspace import new_folder
+from studypace.sources.workspace import drafts, new_folder
 from studypace.streaming.deduplication import AppendOnceTable, Extent
 from studypace.streaming.runtime import STATE_SETTINGS, StreamingJob
 
@@ -82,6 +82,8 @@ class PlanReached(StreamingJob):
     ``calendar`` is the plan calendar of ``year``. Each week's balance against its plan is kept in a table, and opens
     the running total of the next batch that touches the week. A stateful function would hand one task all of a shared
     account's week; here a large week's running total is split over tasks.
+
+    A batch is summed per week first. Only the weeks whose hours could make up their balance have their entries sorted.
     """
 
     inputs = {"study_log": ("entry_id", "learner_id", "date_text", "actual", "received_at")}
@@ -91,7 +93,9 @@ class PlanReached(StreamingJob):
     def __init__(self, spark: SparkSession, inbox: str, output: str, calendar: DataFrame, year: Period):
         super().__init__(spark, inbox, output)
         self._plan = SortedTable(spark, new_folder(spark, "weekly-plan"), self._WEEK)
-        self._plan.write(weekly_plan(calendar).where(F.col("planned") > 0))
+        # A ranged write reads its rows twice, which would generate all of the calendar's days twice.
+        with drafts(calendar.sparkSession) as store:
+            self._plan.write(store(weekly_plan(calendar).where(F.col("planned") > 0), "weekly-plan"))
         self._year = year
         self._entries = AppendOnceTable(spark, f"{output}/entries")
         self._balances = KeyedTable(spark, f"{output}/week_balances", self._WEEK)
@@ -102,7 +106,13 @@ class PlanReached(StreamingJob):
             return
         studied = dated_activity(rows, self._year).select(*self._WEEK, *self._ARRIVAL, "actual")
         entries = self._entries.append_new(studied, Extent.of(rows), batch)
-        with cached(self._progress(self._openings(entries), entries)) as weeks:
+        with drafts(self.spark) as store:
+            gained = F.sum(F.greatest("actual", F.lit(0))).alias("gained")
+            sums = store(entries.groupBy(*self._WEEK).agg(total("actual").alias("added"), gained), "week-sums")
+            openings = store(self._openings(sums), "openings")
+            may_reach = F.col("actual") + F.col("gained") >= 0
+            short = openings.where(~may_reach).select(*self._WEEK, (F.col("actual") + F.col("added")).alias("balance"))
+            weeks = store(self._progress(openings.where(may_reach).drop("added", "gained"), entries), "progress")
             is_reached = F.col("first").isNotNull()
             notices = weeks.where(is_reached).select(
                 *self._WEEK,
@@ -112,24 +122,25 @@ class PlanReached(StreamingJob):
                 "planned",
             )
             self._notices.append(notices, batch)
-            self._balances.merge(weeks.select(*self._WEEK, "balance", is_reached.alias("is_reached")), batch)
+            balances = union_all(weeks, short).select(*self._WEEK, "balance", is_reached.alias("is_reached"))
+            self._balances.merge(balances, batch)
 
     def read(self) -> DataFrame:
         return self._notices.read()
 
-    def _openings(self, entries: DataFrame) -> DataFrame:
-        """The entries' planned weeks that have no notice yet, with their balance so far in place of ``actual``."""
-        touched = entries.select(*self._WEEK)
-        planned = self._plan.read().where(self._plan.near(touched))
-        weeks = planned.join(touched.distinct(), list(self._WEEK), "left_semi")
+    def _openings(self, sums: DataFrame) -> DataFrame:
+        """The summed weeks that are planned and have no notice yet, with their balance so far as ``actual``."""
+        touched = sums.select(*self._WEEK)
+        weeks = self._plan.read().where(self._plan.near(touched)).join(sums, list(self._WEEK))
         opening = -F.col("planned")
         if self._balances.exists():
             weeks = weeks.join(self._balances.read(matching=touched), list(self._WEEK), "left")
             weeks, opening = weeks.where(~F.col("is_reached").eqNullSafe(True)), F.coalesce("balance", opening)
-        return weeks.select(*self._WEEK, "planned", opening.cast(_SUM_TYPE).alias("actual"))
+        return weeks.select(*self._WEEK, "planned", "added", "gained", opening.cast(_SUM_TYPE).alias("actual"))
 
     def _progress(self, openings: DataFrame, entries: DataFrame) -> DataFrame:
         """Each opened week's new ``balance``, and the ``first`` entry that brought it to 0. An opening sorts first."""
+        entries, _ = sieve(entries, openings, self._WEEK)
         amounts = union_all(openings, entries)
         running = with_running_total(amounts, "balance", F.col("actual"), self._WEEK, self._ARRIVAL, sized_by=entries)
         reaching = F.when(F.col("balance") >= 0, F.struct(*self._ARRIVAL, "balance"))

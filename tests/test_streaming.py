@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from studypace.cli import main
 from studypace.frames import with_double_hours
+from studypace.operators.large_groups import with_running_total
 from studypace.operators.schedules import learner_calendars
 from studypace.plans import incremental_sql, inputs
 from studypace.sources.storage import Table
@@ -18,7 +19,7 @@ from studypace.streaming.notices import InactivityAlerts, PlanReached, WeekClose
 from studypace.streaming.refreshers import PlanRefresh, UploadReports
 from studypace.streaming.replay import arrival_batches, deliver, replay
 from studypace.streaming.school_activity import SchoolActivity
-from tests.support import assert_matches_sql, edit, entry, moment, rows_of, stopped_at_write, table
+from tests.support import assert_matches_sql, edit, entry, frame_of, hours, moment, rows_of, stopped_at_write, table
 
 
 @pytest.fixture
@@ -106,6 +107,25 @@ def test_plan_reached(spark, awkward_dir, folders):
     assert_result(job, awkward_dir, incremental_sql.STREAM_PLAN_REACHED)
 
 
+def test_only_weeks_within_reach_of_their_plan_are_put_in_order(spark, folders, monkeypatch):
+    days = [(learner_id, inputs.YEAR.first, hours(5)) for learner_id in (1, 2)]
+    calendar = frame_of(spark, "learner_id long, date date, hours decimal(18,4)", days)
+    job = PlanReached(spark, *folders, calendar, inputs.YEAR)
+    falls_again = entry(1, actual=6), entry(2, actual=-4), entry(3, actual=None)
+    stays_short = [entry(number, learner_id=2, actual=0.01) for number in range(100, 400)]
+    ordered = []
+
+    def counted(rows, *arguments, **options):
+        ordered.append(rows.count())
+        return with_running_total(rows, *arguments, **options)
+
+    monkeypatch.setattr("studypace.streaming.notices.with_running_total", counted)
+    job.handle(table(spark, "study_log", *falls_again, *stays_short), "batch0")
+    job.handle(table(spark, "study_log", entry(500, learner_id=2, actual=2), entry(501, actual=9)), "batch1")
+    assert rows_of(job.read(), "learner_id", "entry_id", "actual") == [(1, 1, 6), (2, 500, 5)]
+    assert ordered == [4, 2]
+
+
 def test_school_activity(spark, awkward_dir, folders):
     learners, batches = load_table(spark, awkward_dir, "learners"), out_of_order(spark, awkward_dir, "study_log")
     job = run_with_stops(lambda: SchoolActivity(spark, *folders, learners), batches, 3)

Read each batch once and sort events once in log_entry_history

Symptom: The three merges read about 29 times as many rows as the log and its edits hold.
Evidence: On the large input a later merge scanned the whole log for its key ranges, its lookup, its count and its write, then counted events per entry again and ran each of two windows twice for a self-join.
Fix: Copy the batch's events to a draft once, count them once and mark the lone ones, and version the others in one sort with lag and lead; entries with over 100,000 events are still split over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1553 -> 1201 s, shuffle 3.70 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 15.85 -> 8.31 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 168 -> 145 MB; at 6 GB of input CPU 8502 -> 7356 s, shuffle 28.70 -> 22.34 GB, spill 0.00 -> 0.00 GB, read 96.72 -> 53.12 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 303 -> 268 MB; with hot keys, at 1 GB of input CPU 1771 -> 1001 s, shuffle 3.71 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 15.86 -> 8.34 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 168 -> 145 MB.

@@ -21,13 +21,14 @@ class EntryHistory:
         self._versions = GrowingTable(spark, f"{output}/entry_history", ["entry_id"], ranged=False)
 
     def merge(self, log: DataFrame, edits: DataFrame, batch: str) -> None:
-        events, replaced = entry_events(log, edits), None
         with bounded_tasks(log.sparkSession), drafts(log.sparkSession) as store:
+            events, replaced = store(entry_events(log, edits), "arrived-events"), None
             if self._events.exists():
-                earlier = store(self._events.read(matching=events.select("entry_id")), "earlier-events")
+                earlier = store(self._events.read(matching=events.select("entry_id")).drop("is_lone"), "earlier-events")
                 events, replaced = events.unionByName(earlier), earlier.select("entry_id").distinct()
-            events = self._events.merge(deciding_events(events), batch)
-            self._versions.merge(entry_versions(events, store), batch, removed=replaced)
+            events = deciding_events(events, store)
+            sorted_copy = self._events.merge(events, batch)
+            self._versions.merge(entry_versions(events, store, sorted_copy), batch, removed=replaced)
 
     def read(self) -> DataFrame:
         return self._versions.read()
@@ -36,6 +37,6 @@ class EntryHistory:
 def reissue_reports(requests: DataFrame, log: DataFrame, edits: DataFrame, output: str) -> DataFrame:
     """Publish in ``output/corrections`` the figures of each report that late entries or edits have since changed."""
     with bounded_tasks(log.sparkSession), drafts(log.sparkSession) as store:
-        versions = entry_versions(store(deciding_events(entry_events(log, edits)), "events"), store)
+        versions = entry_versions(store(deciding_events(entry_events(log, edits), store), "events"), store)
         corrections = report_corrections(valid_requests(requests), versions, store)
         return Table(log.sparkSession, f"{output}/corrections").write(corrections)

@@ -10,7 +10,7 @@ from studypace.operators.activity import ENTRY_VALUES, dated_activity, is_known_
 from studypace.operators.large_groups import MAX_ROWS_IN_WINDOW, with_running_total
 from studypace.operators.ranges import PIECE, join_pieces, split_by_months_in_use
 from studypace.operators.summaries import change_kind
-from studypace.sources.workspace import Store
+from studypace.sources.workspace import Store, materialize
 
 # One running total counts an entry's changes below this number, and its versions in multiples of it.
 _VERSION_UNIT = 1 << 32
@@ -24,32 +24,56 @@ def entry_events(log: DataFrame, edits: DataFrame) -> DataFrame:
     return rows.select("entry_id", F.coalesce("edited_at", "received_at").alias("moment"), "edit_id", state)
 
 
-def deciding_events(events: DataFrame) -> DataFrame:
-    """One event per entry and moment: the edit with the highest id, or else the delivery."""
+def deciding_events(events: DataFrame, store: Store = materialize) -> DataFrame:
+    """One event per entry and moment: the edit with the highest id, or else the delivery.
+
+    ``is_lone`` marks events known to be the only one of their entry. The few others are stored, so a filter on that
+    column reads either them or ``events``, and nothing is counted or decided twice.
+    """
     last = F.max_by(F.struct("edit_id", "state"), F.struct("edit_id")).alias("last")
-    contested, lone = sieve(events, _with_several_events(events), ["entry_id"])
-    return lone.unionByName(contested.groupBy("entry_id", "moment").agg(last).select("entry_id", "moment", "last.*"))
+    contested, lone = sieve(events, store(_with_several_events(events), "eventful-entries"), ["entry_id"])
+    decided = store(contested.groupBy("entry_id", "moment").agg(last).select("entry_id", "moment", "last.*"), "decided")
+    return lone.withColumn("is_lone", F.lit(True)).unionByName(decided.withColumn("is_lone", F.lit(False)))
 
 
-def entry_versions(events: DataFrame, store: Store) -> DataFrame:
+def entry_versions(events: DataFrame, store: Store, sorted_copy: DataFrame | None = None) -> DataFrame:
     """From :func:`deciding_events`, each longest stretch in which an entry was present with the same values.
 
     ``valid_from`` is included and ``valid_to`` excluded, or null while the version is in force. Most entries have a
-    single event, which is their version as it stands. Only the events of the others are put in order.
+    single event, which is their version as it stands. Only the events of the others are put in order. Lone events are
+    read from a ``sorted_copy`` of the events if there is one, so that their versions come in its files and order.
     """
-    eventful = store(_with_several_events(events), "eventful-entries")
-    unsure, lone = sieve(events, eventful, ["entry_id"])
-    several, single = (join_null_safe(unsure, eventful, ["entry_id"], how) for how in ("left_semi", "left_anti"))
-    present = lone.union(single).where("state IS NOT NULL")
+    present = (events if sorted_copy is None else sorted_copy).where("is_lone AND state IS NOT NULL")
     unchanged = present.select("entry_id", F.lit(1).alias("version"), F.col("moment").alias("valid_from"), "state.*")
-    return union_all(_stretches(store(several, "events"), store), unchanged)
-
-
-def _with_several_events(events: DataFrame) -> DataFrame:
-    return events.groupBy("entry_id").count().where(F.col("count") > 1).drop("count")
+    others = events.where("NOT is_lone").drop("is_lone")
+    flooded = _with_several_events(others, more_than=MAX_ROWS_IN_WINDOW)
+    if flooded.isEmpty():
+        return union_all(_stretches(others), unchanged)
+    flood, ordinary = sieve(others, store(flooded, "flooded-entries"), ["entry_id"])
+    return union_all(_stretches(ordinary), _sliced_stretches(store(flood, "events"), store), unchanged)
+
+
+def _with_several_events(events: DataFrame, more_than: int = 1) -> DataFrame:
+    return events.groupBy("entry_id").count().where(F.col("count") > more_than).drop("count")
+
+
+def _stretches(events: DataFrame) -> DataFrame:
+    """For entries whose events fit in a window: all steps share one shuffle and one sort."""
+    in_order = Window.partitionBy("entry_id").orderBy("moment")
+    is_edit, has_id = F.col("edit_id").isNotNull(), F.col("entry_id").isNotNull()
+    edited = events.withColumn("first_edit", F.min(F.when(is_edit, F.col("moment"))).over(in_order))
+    steps = edited.where(is_edit | F.col("first_edit").isNull())
+    # Events without an entry id neither repeat nor end one another.
+    steps = steps.withColumn("before", F.when(has_id, F.lag("state").over(in_order)))
+    changes = steps.where(~F.col("state").eqNullSafe(F.col("before")))
+    ended = changes.withColumn("valid_to", F.when(has_id, F.lead("moment").over(in_order))).where("state IS NOT NULL")
+    # The caller has set the large entries aside, so none are left to be counted.
+    stretches = with_running_total(ended, "version", F.lit(1), ["entry_id"], ["moment"], sized_by=events.limit(0))
+    version = F.col("version").cast("int")
+    return stretches.select("entry_id", version, F.col("moment").alias("valid_from"), "valid_to", "state.*")
 
 
-def _stretches(events: DataFrame, store: Store) -> DataFrame:
+def _sliced_stretches(events: DataFrame, store: Store) -> DataFrame:
     """Neighbours are found by number rather than in a window, so an entry with a flood of edits is split over tasks."""
     edits, deliveries = events.where("edit_id IS NOT NULL"), events.where("edit_id IS NULL")
     edited = edits.groupBy("entry_id").agg(F.min("moment").alias("first_edit"))

@@ -12,6 +12,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -110,6 +111,18 @@ def shuffled_bytes(frame: DataFrame) -> int:
     return written(frame._jdf.queryExecution().executedPlan())
 
 
+def with_read_count(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that goes up each time one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 def statement_of(query) -> str | None:
     """The SQL that lies beside a named query, if it has any."""
     module = f"{query.__module__}_sql"

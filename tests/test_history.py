@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studypace import frames
+from studypace.jobs.history import EntryHistory
 from studypace.operators import history
 from studypace.operators.history import deciding_events, entry_events, entry_versions, report_corrections
 from studypace.operators.requests import valid_requests
 from studypace.sources.workspace import materialize
-from tests.support import edit, entry, frame_of, moment, rows_of, table
+from tests.support import edit, entry, frame_of, moment, rows_of, table, with_read_count
 
 ENTRIES = 2000
 
@@ -41,6 +42,53 @@ def test_only_entries_with_several_events_are_put_in_order(events, monkeypatch,
     assert store.rows < 10
 
 
+def test_versions_take_one_sort_and_no_join_of_neighbours(events):
+    plan = entry_versions(events, materialize)._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange "), plan.count("Sort ["), plan.count("Join ")) == (1, 1, 0)
+
+
+def test_a_merge_reads_its_batch_once(spark, tmp_path):
+    stored = EntryHistory(spark, str(tmp_path))
+    for number in (1, 2):
+        log, log_reads = with_read_count(table(spark, "study_log", entry(number), entry(3)))
+        edits, edit_reads = with_read_count(table(spark, "log_edits", edit(number, 1, actual=number + 1)))
+        stored.merge(log, edits, f"batch{number}")
+        assert (log_reads.value, edit_reads.value) == (2, 1)
+    assert rows_of(stored.read(), "entry_id", "version", "actual") == [(1, 1, 1), (1, 2, 3), (2, 1, 1), (3, 1, 1)]
+
+
+@pytest.mark.parametrize("max_rows_in_window", [1, 3, 100_000], ids=["all flooded", "one flooded", "none flooded"])
+def test_versions_of_copies_late_deliveries_and_blank_ids_and_moments(spark, monkeypatch, max_rows_in_window):
+    monkeypatch.setattr(history, "MAX_ROWS_IN_WINDOW", max_rows_in_window)
+    log = [entry(1), entry(1), entry(2, at="2024-04-09"), (*entry(3)[:-1], None), entry(4), entry(5), entry(5)]
+    edits = [
+        edit(1, 1),
+        edit(2, 1, "delete", "2024-04-03"),
+        edit(3, 1, at="2024-04-04", actual=8),
+        edit(4, 1, at="2024-04-04", actual=None, category=None),
+        edit(5, 2, actual=2),
+        edit(6, 3, actual=2),
+        (*edit(7, 4, actual=2)[:-1], None),
+        edit(8, None),
+        edit(9, None, at="2024-04-03"),
+        edit(10, None, "delete", "2024-04-04"),
+    ]
+    decided = deciding_events(entry_events(table(spark, "study_log", *log), table(spark, "log_edits", *edits, *edits)))
+    versions = entry_versions(decided, materialize)
+    assert rows_of(versions.select("entry_id", "version", F.day("valid_from"), F.day("valid_to"), "actual")) == [
+        (None, 1, 2, None, 1),
+        (None, 2, 3, None, 1),
+        (1, 1, 1, 3, 1),
+        (1, 2, 4, None, None),
+        (2, 1, 2, None, 2),
+        (3, 1, None, 2, 1),
+        (3, 2, 2, None, 2),
+        (4, 1, None, 1, 2),
+        (4, 2, 1, None, 1),
+        (5, 1, 1, None, 1),
+    ]
+
+
 @pytest.mark.parametrize("max_rows_in_window", [50, 100_000], ids=["one sliced", "none sliced"])
 def test_overlapping_ranges_do_not_each_keep_every_entry(spark, events, monkeypatch, max_rows_in_window):
     monkeypatch.setattr(history, "MAX_ROWS_IN_WINDOW", max_rows_in_window)

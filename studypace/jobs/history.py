@@ -37,6 +37,6 @@ class EntryHistory:
 def reissue_reports(requests: DataFrame, log: DataFrame, edits: DataFrame, output: str) -> DataFrame:
     """Publish in ``output/corrections`` the figures of each report that late entries or edits have since changed."""
     with bounded_tasks(log.sparkSession), drafts(log.sparkSession) as store:
-        versions = entry_versions(store(deciding_events(entry_events(log, edits), store), "events"), store)
+        versions = entry_versions(deciding_events(entry_events(log, edits), store), store)
         corrections = report_corrections(valid_requests(requests), versions, store)
         return Table(log.sparkSession, f"{output}/corrections").write(corrections)

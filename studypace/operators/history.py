@@ -113,9 +113,12 @@ def report_corrections(requests: DataFrame, versions: DataFrame, store: Store) -
     steps = join_pieces(moves, asked, ["learner_id"]).groupBy(*group, read_from)
     steps = store(steps.agg(*(total(F.col(name) * F.col("sign")).alias(name) for name in _AMOUNTS)), "steps")
 
-    finals = steps.groupBy(*group).agg(*(F.sum(name).alias(f"new_{name}") for name in _AMOUNTS))
-    timeline = union_all(steps.dropna(subset="moment"), join_null_safe(readings, finals, piece))
-    running = _with_old_sums(store(timeline, "timeline"), group, store)
+    new_sums = (F.sum(name).alias(f"new_{name}") for name in _AMOUNTS)
+    finals = steps.groupBy(*group).agg(*new_sums, F.count("moment").alias("n_steps"))
+    readings = store(join_null_safe(readings, finals, piece), "readings-by-category")
+    timeline = union_all(steps.dropna(subset="moment"), readings.drop("n_steps"))
+    sizes = readings.groupBy(*group).agg((F.max("n_steps") + F.count("*")).alias("count"))
+    running = _with_old_sums(timeline, group, sizes, store)
 
     sums = [
         F.when(F.sum(f"{side}_entries") > 0, F.sum(f"{side}_{name}")).alias(f"{side}_{name}")
@@ -127,12 +130,15 @@ def report_corrections(requests: DataFrame, versions: DataFrame, store: Store) -
     return reports.select(*reports.columns[:3], change_kind(), *reports.columns[3:]).dropna(subset="change_kind")
 
 
-def _with_old_sums(timeline: DataFrame, group: list[str], store: Store) -> DataFrame:
-    """Add each amount's running total. One window gives them all, except in the groups that are too large for it."""
+def _with_old_sums(timeline: DataFrame, group: list[str], sizes: DataFrame, store: Store) -> DataFrame:
+    """Add each amount's running total. One window gives them all, except in the groups that are too large for it.
+
+    ``sizes`` holds the ``count`` of each group's rows in the timeline.
+    """
     order = ["moment", "request_id"]
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {f"old_{name}": or_zero(F.sum(name).over(so_far)) for name in _AMOUNTS}
-    large = store(timeline.groupBy(*group).count().where(F.col("count") > MAX_ROWS_IN_WINDOW), "large-groups")
+    large = store(sizes.where(F.col("count") > MAX_ROWS_IN_WINDOW), "large-groups")
     if large.isEmpty():
         return timeline.withColumns(sums)
     crowded, ordinary = sieve(timeline, large, group)

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studypace import frames
-from studypace.jobs.history import EntryHistory
+from studypace.jobs.history import EntryHistory, reissue_reports
 from studypace.operators import history
 from studypace.operators.history import deciding_events, entry_events, entry_versions, report_corrections
 from studypace.operators.requests import valid_requests
+from studypace.sources import workspace
 from studypace.sources.workspace import materialize
 from tests.support import edit, entry, frame_of, moment, rows_of, table, with_read_count
 
@@ -101,6 +102,36 @@ def test_overlapping_ranges_do_not_each_keep_every_entry(spark, events, monkeypa
     assert store.rows < 1.5 * ENTRIES
 
 
+def test_a_reissue_makes_no_copy_of_the_entries_that_nobody_asked_about(spark, tmp_path, monkeypatch):
+    real_copy, copied = workspace.stored_copy, []
+
+    def stored_copy(*arguments) -> DataFrame:
+        stored = real_copy(*arguments)
+        copied.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(workspace, "stored_copy", stored_copy)
+    log = table(spark, "study_log", *(entry(number, learner_id=number) for number in range(ENTRIES)))
+    asked = table(spark, "report_requests", (1, 1, "2024/4/1", "2024/4/7", moment("2024-04-02")))
+    corrections = reissue_reports(asked, log, table(spark, "log_edits", edit(1, 1, actual=3)), str(tmp_path))
+    assert rows_of(corrections) == [(1, "数学", 1, "changed", 1, 1, 3, 1)]
+    assert sum(copied) < 20
+
+
+@pytest.mark.parametrize("max_rows_in_window", [2, 100_000], ids=["sliced", "not sliced"])
+def test_corrections_of_repeated_rows_and_blank_learners_and_moments(spark, tmp_path, monkeypatch, max_rows_in_window):
+    monkeypatch.setattr(history, "MAX_ROWS_IN_WINDOW", max_rows_in_window)
+    week, day = ("2024/4/1", "2024/4/7"), moment("2024-04-02")
+    asked = table(spark, "report_requests", (1, 1, *week, day), (2, 1, *week, None), (3, None, *week, day))
+    log = table(spark, "study_log", entry(1), entry(1), entry(2, learner_id=None), entry(3, date_text=None))
+    edits = table(spark, "log_edits", edit(1, 1, actual=None), edit(1, 1, actual=None), edit(2, 2, "delete"))
+    assert rows_of(reissue_reports(asked, log, edits, str(tmp_path))) == [
+        (1, "数学", 1, "changed", 1, 1, 0, 1),
+        (2, "数学", 1, "added", None, None, 0, 1),
+        (3, "数学", None, "removed", 1, 1, None, None),
+    ]
+
+
 def test_a_sieve_passes_every_wanted_row_and_few_others(spark):
     rows = frame_of(spark, "id long", [(None,), *((number,) for number in range(-500, 500))])
     passed, others = map(rows_of, frames.sieve(rows, frame_of(spark, "id int", [(None,), (-3,), (8,), (8,)]), ["id"]))

Reuse the rows already read in refresh_weekly_detail

Symptom: One build and one refresh read almost ten times as many rows as the log and its edits hold.
Evidence: On the large input the refresh scanned the whole log three times and looked the same entries up in the stored log twice, and the first build scanned the stored log three times.
Fix: Copy a refresh's batch to a draft once and take its new states from the first lookup and the appended rows; the first build resolves all rows that pass the sieve instead of parting them with two joins.
Effect: at 1 GB of input CPU 1431 -> 1194 s, shuffle 5.92 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 9981 -> 7323 s, shuffle 41.53 -> 36.19 GB, spill 0.00 -> 0.00 GB, read 28.92 -> 19.85 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 1 GB of input CPU 1292 -> 1413 s, shuffle 5.73 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 3.14 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -23,14 +23,14 @@ class CurrentLog:
 
     Deleted entries stay as markers and every row remembers the edit that decided it; of an entry's rows, that with the
     latest edit counts. So a merge only appends and never reads the table. Entries and edits may be merged in any order
-    and any number of times, and the table ends up the same.
+    and any number of times, and the table ends up the same. A merge returns the states that it appended, as stored.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self._entries = ResolvedTable(spark, f"{output}/current_log", ["entry_id"], _last_states)
         self.quarantine = Quarantine(spark, output)
 
-    def add_entries(self, log: DataFrame, batch: str) -> None:
+    def add_entries(self, log: DataFrame, batch: str) -> DataFrame:
         """Insert the delivered entries. Any edit of one, merged earlier or later, overrules its delivery."""
         entries = distinct_entries(log, *ENTRY_VALUES).withColumns(
             {
@@ -39,18 +39,27 @@ class CurrentLog:
                 "is_deleted": F.lit(False),
             }
         )
-        self._append(entries, batch)
+        return self._append(entries, batch)
 
-    def merge_edits(self, edits: DataFrame, batch: str) -> None:
+    def merge_edits(self, edits: DataFrame, batch: str) -> DataFrame:
         """Apply the edits that are later than the one which last decided their entry."""
         self.quarantine.write(unknown_edits(edits).distinct(), batch)
-        self._append(deciding_edits(edits), batch)
+        return self._append(deciding_edits(edits), batch)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        return self._entries.resolved(matching).where(~F.col("is_deleted")).drop("edited_at", "is_deleted")
+    def read(self, matching: DataFrame | None = None, by_sieve: bool = False) -> DataFrame:
+        """The entries that are not deleted. The arguments are those of :meth:`ResolvedTable.resolved`."""
+        return _present(self._entries.resolved(matching, by_sieve))
 
-    def _append(self, states: DataFrame, batch: str) -> None:
-        self._entries.append(states, f"merge{self._entries.next_number()}.{batch}")
+    def states(self, matching: DataFrame) -> DataFrame:
+        """The last states of the given entries, with the markers of deleted ones."""
+        return self._entries.resolved(matching)
+
+    def entries_from(self, *states: DataFrame) -> DataFrame:
+        """What :meth:`read` gives for entries whose states are all at hand, without another lookup."""
+        return _present(self._entries.combined(*states))
+
+    def _append(self, states: DataFrame, batch: str) -> DataFrame:
+        return self._entries.append(states, f"merge{self._entries.next_number()}.{batch}")
 
 
 class WeeklyDetail:
@@ -68,18 +77,14 @@ class WeeklyDetail:
         Only the batch's own entries and groups are read. Before the log changes, a note records those entries and what
         their groups hold without them. If a refresh stops, the next one first settles that note.
         """
-        is_built = self._detail.exists()
         with bounded_tasks(self._spark), drafts(self._spark) as store:
-            if is_built:
-                if self._note() in self._touched.parts():
-                    self._settle(batch)
-                self._touched.write(self._without_batch(log, edits.where(is_known_edit()), store), self._note())
-            self._log.add_entries(log, batch)
-            self._log.merge_edits(edits, batch)
-            if is_built:
-                self._settle(batch)
+            if self._detail.exists():
+                self._settle_stopped(batch)
+                self._update(log, edits, batch, store)
             else:
-                self._detail.merge(counted_detail(_amounts(self._log.read(), 1)), batch)
+                self._log.add_entries(log, batch)
+                self._log.merge_edits(edits, batch)
+                self._detail.merge(counted_detail(_amounts(self._log.read(by_sieve=True), 1)), batch)
 
     def read(self) -> DataFrame:
         return self._detail.read()
@@ -88,21 +93,38 @@ class WeeklyDetail:
         """A note holds for one state of the detail only."""
         return f"version{self._detail.version()}"
 
-    def _without_batch(self, log: DataFrame, edits: DataFrame, store: Store) -> DataFrame:
-        """Each ``entry_id`` of the batch, and for every group that they leave or may enter the sums of all others."""
-        arrived = union_all(log, edits)
-        entry_ids = store(arrived.select("entry_id").distinct(), "entry-ids")
-        amounts = union_all(_amounts(self._log.read(matching=entry_ids), -1), _amounts(arrived, 0))
-        withdrawn = store(counted_detail(amounts), "withdrawn")
+    def _update(self, log: DataFrame, edits: DataFrame, batch: str, store: Store) -> None:
+        """The batch's entries are looked up once. Their new states follow from what was found and what is appended."""
+        arrived = store(union_all(log, edits.where(is_known_edit())), "arrived")
+        entry_ids = arrived.select("entry_id")
+        earlier = store(self._log.states(entry_ids), "earlier-states")
+        others = self._without_batch(_present(earlier), arrived, store)
+        note = self._touched.write(union_all(others, entry_ids.distinct()), self._note())
+        delivered = self._log.add_entries(arrived.where(F.col("edit_kind").isNull()), batch)
+        edited = self._log.merge_edits(edits, batch)
+        self._settle(note, self._log.entries_from(earlier, delivered, edited).dropna(subset="entry_id"), batch)
+
+    def _without_batch(self, earlier: DataFrame, arrived: DataFrame, store: Store) -> DataFrame:
+        """For every group that the batch's entries leave or may enter, the sums of all other entries."""
+        withdrawn = store(counted_detail(union_all(_amounts(earlier, -1), _amounts(arrived, 0))), "withdrawn")
         stored = self._detail.read(matching=withdrawn.select(*WEEKLY_GROUP))
-        return union_all(counted_detail(union_all(stored, withdrawn)), entry_ids)
+        return counted_detail(union_all(stored, withdrawn))
+
+    def _settle_stopped(self, batch: str) -> None:
+        """Settle the note of a refresh that stopped. Only the log knows how far it came."""
+        if self._note() in self._touched.parts():
+            note = self._touched.read(self._note())
+            self._settle(note, self._log.read(matching=note.select("entry_id").dropna()), batch)
 
-    def _settle(self, batch: str) -> None:
-        """Add the noted entries, as the log now has them, to the noted groups."""
-        note = self._touched.read(self._note())
+    def _settle(self, note: DataFrame, entries: DataFrame, batch: str) -> None:
+        """Add the noted ``entries``, as the log now has them, to the noted groups."""
         others = note.where(F.col("entry_id").isNull())
-        entries = _amounts(self._log.read(matching=note.select("entry_id").dropna()), 1)
-        self._detail.merge(counted_detail(union_all(others, entries)).where("entries > 0"), batch, removed=others)
+        sums = counted_detail(union_all(others, _amounts(entries, 1)))
+        self._detail.merge(sums.where("entries > 0"), batch, removed=others)
+
+
+def _present(states: DataFrame) -> DataFrame:
+    return states.where(~F.col("is_deleted")).drop("edited_at", "is_deleted")
 
 
 def _last_states(states: DataFrame) -> DataFrame:

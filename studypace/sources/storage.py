@@ -271,10 +271,11 @@ class ResolvedTable(SortedTable):
         super().__init__(spark, path, keys, ranged)
         self._resolve = resolve
 
-    def resolved(self, matching: DataFrame | None = None) -> DataFrame:
+    def resolved(self, matching: DataFrame | None = None, by_sieve: bool = False) -> DataFrame:
         """The current rows; with ``matching``, only those of its keys.
 
-        The oldest part is the largest, and only its keys that come again are shuffled and combined anew.
+        The oldest part is the largest, and only its keys that come again are shuffled and combined anew. With
+        ``by_sieve`` so are the other keys that pass the sieve, which gives the same rows for a scan and two joins less.
         """
         if matching is not None:
             wanted = matching.select(*self._keys).distinct()
@@ -284,11 +285,17 @@ class ResolvedTable(SortedTable):
         if len(parts) <= 1:
             return self.read()
         base, changes = self.read(parts[0]), self.read(*parts[1:])
-        changed = changes.select(*self._keys).distinct()
         likely, untouched = sieve(base, changes, self._keys)
+        if by_sieve:
+            return untouched.unionByName(self.combined(likely, changes))
+        changed = changes.select(*self._keys).distinct()
         settled, reopened = (join_null_safe(likely, changed, self._keys, how) for how in ("left_anti", "left_semi"))
         return untouched.union(settled).unionByName(self._resolve(reopened.unionByName(changes)))
 
+    def combined(self, *parts: DataFrame) -> DataFrame:
+        """Resolve rows taken from several parts. No part repeats a key, so nothing is combined before the shuffle."""
+        return self._resolve(union_all(*parts).repartition(*self._keys))
+
     def _folded(self, rows: DataFrame) -> DataFrame:
         return self._resolve(rows)
 

@@ -20,7 +20,18 @@ from studypace.streaming.log_tables import LiveWeeklyDetail
 from studypace.streaming.notices import PlanReached
 from studypace.streaming.refreshers import PlanRefresh, UploadReports
 from studypace.vocabulary import STUDY_HEADER
-from tests.support import change, edit, entry, frame_of, rows_of, settings, shuffled_bytes, table, upload
+from tests.support import (
+    change,
+    edit,
+    entry,
+    frame_of,
+    rows_of,
+    settings,
+    shuffled_bytes,
+    table,
+    upload,
+    with_read_count,
+)
 
 STORED = 120_000
 
@@ -61,6 +72,29 @@ def test_a_refresh_of_one_entry_and_one_edit(spark, tmp_path):
     assert rows_of(detail.read().where("learner_id IN (500, 501)"), "learner_id", "entries", "actual") == [(500, 3, 6)]
 
 
+def test_a_refresh_reads_its_deliveries_once_and_searches_each_table_once(spark, tmp_path):
+    detail = WeeklyDetail(spark, str(tmp_path))
+    detail.refresh(table(spark, "study_log", entry(1)), table(spark, "log_edits"), "first")
+    log, reads = with_read_count(table(spark, "study_log", entry(2)))
+    with mock.patch.object(SortedTable, "near", autospec=True, side_effect=SortedTable.near) as lookups:
+        detail.refresh(log, table(spark, "log_edits", edit(1, 1, actual=4)), "later")
+    assert (reads.value, lookups.call_count) == (1, 2)
+    assert rows_of(detail.read(), "entries", "actual") == [(2, 5)]
+
+
+def test_a_refresh_with_copies_blank_keys_and_rows_that_earlier_edits_overrule(spark, tmp_path):
+    detail = WeeklyDetail(spark, str(tmp_path))
+    log = entry(1), entry(1), entry(2, category=None), entry(3, learner_id=None), entry(4, date_text=None)
+    edits = edit(1, 5, "delete"), edit(2, 1, actual=3, at="2024-04-09")
+    detail.refresh(table(spark, "study_log", *log), table(spark, "log_edits", *edits), "first")
+    log = entry(1), entry(5), entry(6, learner_id=None), entry(6, learner_id=None), entry(None)
+    edits = edit(3, 1, actual=9), edit(4, 2, "delete"), edit(5, 4, actual=None), edit(6, 7, None), edit(7, None)
+    for batch, (delivered, edited) in {"later": (log, edits * 2), "empty": ((), ())}.items():
+        detail.refresh(table(spark, "study_log", *delivered), table(spark, "log_edits", *edited), batch)
+        groups = rows_of(detail.read(), "learner_id", "category", "entries", "actual")
+        assert groups == [(None, "数学", 2, 2), (1, "数学", 2, 3)]
+
+
 def test_a_merge_of_one_learners_file(spark, tmp_path):
     merged, text = MergedUploads(spark, str(tmp_path)), f"{STUDY_HEADER}\n2024/04/01,数学,1,1"
     merged.merge(for_many_learners(table(spark, "study_files", upload(1, text)), "file_id"), "all")

@@ -4,7 +4,7 @@ from unittest import mock
 
 from pyspark.sql import functions as F
 
-from studypace import session
+from studypace import frames, session
 from studypace.jobs.current_log import CurrentLog, WeeklyDetail
 from studypace.sources.storage import Table
 from studypace.sources.workspace import materialize
@@ -45,3 +45,13 @@ def test_reading_the_current_log_does_not_shuffle_and_sort_its_unedited_entries(
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert 0 < shuffled_bytes(current.read()) < ENTRIES
     assert rows_of(current.read().groupBy("actual").count()) == [(1, ENTRIES - 2), (2, 1)]
+
+
+def test_reading_by_sieve_needs_no_shuffled_join_and_keeps_the_entries_that_pass_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "SIEVE_WORDS", 1)
+    current = CurrentLog(spark, str(tmp_path))
+    current.add_entries(table(spark, "study_log", *map(entry, [None, *range(500)])), "all")
+    current.merge_edits(table(spark, "log_edits", edit(1, 5, actual=2), edit(2, 6, "delete"), edit(3, None)), "edits")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "SortMergeJoin" not in current.read(by_sieve=True)._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(current.read(by_sieve=True)) == rows_of(current.read())
